@@ -1,0 +1,120 @@
+"""Parquet tables that are partitioned by calendar years and changed a few partitions at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from capweave.functions.dates import Day, as_date, in_date_range
+from capweave.sources import files
+
+PARTITION = "from_year"
+
+
+@dataclass(frozen=True)
+class YearPartitionedTable:
+    """A table with one partition for every ``years_per_partition`` years of its ``date`` column.
+
+    Spark's dynamic partition overwrite drops old files before the new ones are in place, so a
+    stop at that moment would lose rows. ``replace`` therefore first stages the new rows beside
+    the table and leaves a note; ``recover`` finishes any replacement whose note is still open.
+    One writer at a time is assumed.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    years_per_partition: int = 1
+
+    def exists(self) -> bool:
+        """True once the table has been written in full."""
+        return bool(files.read_note(self.spark, self._note_path))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        files.write_note(self.spark, self._note_path, {})
+        self._write(rows, overwrite_mode="static")
+        self._set_pending([])
+
+    def read(self, start: Day | None = None, end: Day | None = None) -> DataFrame:
+        """The rows from ``start`` through ``end``, opening only the partitions that hold them."""
+        rows = self._scan()
+        if start is not None:
+            rows = rows.where(F.col(PARTITION) >= self._partition_of(as_date(start).year))
+        if end is not None:
+            rows = rows.where(F.col(PARTITION) <= as_date(end).year)
+        return rows.where(in_date_range("date", start, end)).drop(PARTITION)
+
+    def read_partitions(self, years: Iterable[int]) -> DataFrame:
+        """All rows of the partitions that hold these years."""
+        return self._scan().where(F.col(PARTITION).isin(self._partitions_of(years))).drop(PARTITION)
+
+    def replace(self, years: Iterable[int], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions that hold these years.
+
+        ``rows`` may be derived from the table itself, once ``recover`` has been called.
+        """
+        partitions = self._partitions_of(years)
+        if not partitions:
+            return
+        if self._pending():
+            raise RuntimeError(f"{self.path} has an unfinished replacement; recover it first")
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._staging_path)
+        self._set_pending(partitions)
+        self.recover()
+
+    def recover(self) -> None:
+        """Finish a replacement that was staged but not completed. Safe to call at any time."""
+        partitions = self._pending()
+        if not partitions:
+            return
+        staged = self.spark.read.schema(self.schema).parquet(self._staging_path)
+        self._write(staged, overwrite_mode="dynamic")
+        # A dynamic overwrite leaves a partition alone when there are no new rows for it.
+        for emptied in sorted(set(partitions) - set(self._partitions_of(years_of(staged)))):
+            nothing = staged.where(F.lit(False))
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{PARTITION}={emptied}")
+        self._set_pending([])
+
+    @property
+    def _staging_path(self) -> str:
+        return f"{self.path}.staging"
+
+    @property
+    def _note_path(self) -> str:
+        return f"{self.path}.state.json"
+
+    def _pending(self) -> list[int]:
+        note = files.read_note(self.spark, self._note_path)
+        return note["pending"] if note else []
+
+    def _set_pending(self, partitions: list[int]) -> None:
+        files.write_note(self.spark, self._note_path, {"pending": partitions})
+
+    def _partition_of(self, year: int) -> int:
+        return year - year % self.years_per_partition
+
+    def _partitions_of(self, years: Iterable[int]) -> list[int]:
+        return sorted({self._partition_of(year) for year in years})
+
+    def _scan(self) -> DataFrame:
+        schema = StructType([*self.schema.fields, StructField(PARTITION, IntegerType())])
+        paths = [self.path] if files.exists(self.spark, self.path) else []
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        year = F.year("date")
+        partition = (year - year % self.years_per_partition).alias(PARTITION)
+        # Rebalancing splits a large year over many tasks and keeps a small one in a single file.
+        sized = rows.select(*self.schema.names, partition).hint("rebalance", PARTITION)
+        writer = sized.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy(PARTITION).parquet(self.path)
+
+
+def years_of(rows: DataFrame) -> list[int]:
+    """The calendar years that occur in the ``date`` column."""
+    return sorted(rows.agg(F.collect_set(F.year("date"))).first()[0])

@@ -1,0 +1,13 @@
+"""Every job whose result is stated in SQL must return exactly that."""
+
+from __future__ import annotations
+
+import pytest
+
+from capweave.plans.catalog import all_jobs, stated_jobs
+from tests.support import assert_matches_statement, duck
+
+
+@pytest.mark.parametrize("name", stated_jobs())
+def test_on_sample_tables(spark, medium_dir, name):
+    assert_matches_statement(all_jobs()[name](spark, medium_dir), name, duck(medium_dir))
