@@ -33,10 +33,3 @@ def cusip_check_digit(cusip8: ColumnOrName) -> Column:
 def cusip9(cusip8: ColumnOrName) -> Column:
     """The code followed by its check digit, or null for an invalid code."""
     return F.concat(cusip8, cusip_check_digit(cusip8).cast("string"))
-
-
-def cusip_stem(code: ColumnOrName) -> Column:
-    """A nine-character code without its check digit, or null unless that digit is right."""
-    code = as_column(code)
-    stem = code.substr(1, CUSIP_STEM_LENGTH)
-    return F.when(cusip9(stem) == code, stem)

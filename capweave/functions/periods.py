@@ -24,17 +24,16 @@ from pyspark.sql import functions as F
 from capweave.functions.columns import ColumnOrName, as_column
 
 _FRIDAY = 4
+_MINUTE = 60_000_000
 _DAYS_FROM_MONDAY_TO_EPOCH = 3
 
 
 def _floor_div(number: Column, divisor: int) -> Column:
-    if divisor == 1:
-        return number
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
+    return number if divisor == 1 else F.floor(number / divisor)
 
 
 def _day_number(time: Column) -> Column:
-    return F.unix_date(F.to_date(time))
+    return F.unix_date(time.cast("date"))
 
 
 def _day_from_number(number: Column) -> Column:
@@ -109,10 +108,10 @@ class _ClockSteps:
     def ordinal(self, time: Column) -> Column:
         time = time.cast("timestamp_ntz")
         minutes = (_day_number(time).cast("long") * 24 + F.hour(time)) * 60 + F.minute(time)
-        if self.microseconds >= 60_000_000:
-            return _floor_div(minutes, self.microseconds // 60_000_000)
+        if self.microseconds >= _MINUTE:
+            return _floor_div(minutes, self.microseconds // _MINUTE)
         rest = (F.date_part(F.lit("SECOND"), time) * 1_000_000).cast("long")
-        return _floor_div(minutes * 60_000_000 + rest, self.microseconds)
+        return minutes * (_MINUTE // self.microseconds) + _floor_div(rest, self.microseconds)
 
     def label(self, ordinal: Column) -> Column:
         step = F.expr(f"INTERVAL {self.microseconds} MICROSECONDS")
@@ -135,8 +134,8 @@ _FREQUENCIES: dict[tuple[str, ...], _Frequency] = {
     ("BQS",): _BusinessMonths(_Months(3, at_end=False)),
     ("BYE", "BY", "BA"): _BusinessMonths(_Months(12, at_end=True)),
     ("BYS", "BAS"): _BusinessMonths(_Months(12, at_end=False)),
-    ("h", "H"): _ClockSteps(3_600_000_000),
-    ("min", "T"): _ClockSteps(60_000_000),
+    ("h", "H"): _ClockSteps(60 * _MINUTE),
+    ("min", "T"): _ClockSteps(_MINUTE),
     ("s", "S"): _ClockSteps(1_000_000),
     ("ms", "L"): _ClockSteps(1_000),
     ("us", "U"): _ClockSteps(1),

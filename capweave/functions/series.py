@@ -27,6 +27,11 @@ def before(series: WindowSpec) -> WindowSpec:
     return series.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def whole(series: WindowSpec) -> WindowSpec:
+    """All rows, in the same order, so that the other frames' sort and operator are shared."""
+    return series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def is_first(series: WindowSpec) -> Column:
     """True on the first row of the series."""
     return F.row_number().over(series) == 1

@@ -22,6 +22,8 @@ SPECIAL_DIVIDEND_YIELD = 0.02
 # Adjustment factors and share counts that differ by less than this fraction count as unchanged.
 UNCHANGED_WITHIN = 1e-9
 
+_ACTION_EVIDENCE = ("float_cap", "ret", "retx", "shrout", "cfacshr", "cfacpr")
+
 
 def with_float_caps(prices: DataFrame, float_factors: DataFrame) -> DataFrame:
     """Add each price row's investable fraction ``iwf`` and its ``float_cap``."""
@@ -91,9 +93,8 @@ def divisor_adjustments(
     * ``addition``, ``removal``: a stay in the index began or ended.
     * ``suspension``, ``resumption``: a member's cap became unknown, or known again.
     """
-    members = materialize(
-        _constituents(prices, membership, float_factors).where("float_cap > 0").drop("cusip", "vol")
-    )
+    valued = _constituents(prices, membership, float_factors).where("float_cap > 0")
+    members = materialize(valued.select("indno", "permno", "date", START, END, *_ACTION_EVIDENCE))
     levels = _levels(members, divisors).where("divisor > 0 AND index_level > 0")
     openings = levels.selectExpr("indno", "caldt AS previous_date", "divisor", "index_level")
     actions = _actions(members, prices.select("date").distinct(), special_yield)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capweave.functions import caps
-from capweave.functions.columns import record, rows_of
+from capweave.functions.columns import named, record, rows_of
 from capweave.functions.dates import QUARTER_END_MONTHS, is_rebalance_month
 from capweave.functions.series import before, blank_first, growth, is_first, so_far, timeline
 from capweave.indices.market import official_series
@@ -102,16 +102,17 @@ def _positions(panel: DataFrame, schedules: Schedules) -> DataFrame:
         return F.coalesce(scheduled.over(earlier), F.first(offer).over(earlier))
 
     purchases = {f"purchase_{i}": purchase(months) for i, months in enumerate(schedules.values())}
-    variants = rows_of(
-        record(
-            schedule=F.lit(name),
-            scheduled=is_rebalance_month("date", months),
-            bought_on=f"{column}.date",
-            stake=f"{column}.cap",
-        )
+    variants = [
+        {
+            "schedule": F.lit(name),
+            "scheduled": is_rebalance_month("date", months),
+            "bought_on": f"{column}.date",
+            "stake": f"{column}.cap",
+        }
         for column, (name, months) in zip(purchases, schedules.items())
-    )
-    return rows.withColumns(purchases).select("permno", "date", "retx", "cap", "market_cap", variants)
+    ]
+    chosen = named(variants[0]) if len(variants) == 1 else [rows_of(record(**v) for v in variants)]
+    return rows.withColumns(purchases).select("permno", "date", "retx", "cap", "market_cap", *chosen)
 
 
 def _ledger(

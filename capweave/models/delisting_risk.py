@@ -2,12 +2,16 @@
 
 A logistic regression on the signs of distress in a security's own recent prices. The adjustment
 factors are never used, because they are restated after later corporate actions.
+
+Features lie on a coarse grid. The training rows thus reduce, in one pass, to a count per grid cell,
+and the optimiser's many iterations run over those counts alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -25,14 +29,20 @@ TOLERANCE = 1e-4
 
 _LAST_YEAR = "OVER (PARTITION BY permno ORDER BY date ROWS 11 PRECEDING)"
 
-# Each feature's SQL, and the neutral value that stands in where it is unknown.
+
+class Feature(NamedTuple):
+    """A feature's SQL, the value that stands in where it is unknown, and its grid's step."""
+
+    sql: str
+    neutral: float
+    step: float
+
+
 FEATURES = {
-    "log_price": ("ln(price)", 2.5),
-    "log_cap": ("ln(price * shrout)", 11.0),
-    "log_volatility": (f"ln(stddev(ret) {_LAST_YEAR} + 0.01D)", -2.3),
-    "mean_return": (f"avg(ret) {_LAST_YEAR}", 0.0),
-    "drawdown": (f"try_divide(price, max(price) {_LAST_YEAR})", 1.0),
-    "untraded_share": (f"avg(int(prc < 0 OR vol = 0)) {_LAST_YEAR}", 0.0),
+    "log_price": Feature("ln(price)", 2.5, 0.5),
+    "log_cap": Feature("ln(price * shrout)", 11.0, 0.5),
+    "log_volatility": Feature(f"ln(avg(abs(ret)) {_LAST_YEAR} + 0.01D)", -2.5, 0.1),
+    "drawdown": Feature(f"try_divide(price, max(price) {_LAST_YEAR})", 1.0, 0.1),
 }
 
 
@@ -57,19 +67,26 @@ def labelled_features(prices: DataFrame, delistings: DataFrame) -> DataFrame:
         "permno",
         "date",
         f"IF(datediff(dlstdt, date) BETWEEN 1 AND {HORIZON_DAYS}, 1, 0) AS label",
-        *(f"coalesce({sql}, {neutral}D) AS {name}" for name, (sql, neutral) in FEATURES.items()),
+        *(
+            f"rint(coalesce({sql}, {neutral}D) / {step}D) * {step}D AS {name}"
+            for name, (sql, neutral, step) in FEATURES.items()
+        ),
     )
 
 
 def fit_risk_model(training: DataFrame) -> RiskModel:
     """Fit the model on ``labelled_features`` rows. Without any, every risk is one half."""
-    if training.isEmpty():
+    cells = materialize(training.groupBy(*FEATURES, "label").count())
+    if cells.isEmpty():
         return RiskModel(0.0, {})
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
-    regression = LogisticRegression(
-        family="binomial", regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE
-    )
-    fitted = regression.fit(vectors)
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(cells)
+    fitted = LogisticRegression(
+        family="binomial",
+        weightCol="count",
+        regParam=REGULARISATION,
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+    ).fit(vectors)
     return RiskModel(fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist())))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capweave.functions.columns import ColumnOrName, all_of, as_column, named
-from capweave.functions.series import before
+from capweave.functions.series import before, whole
 from capweave.operators.joins import broadcast_by_date
 from capweave.operators.tuning import HOT_GROUP_ROWS
 
@@ -45,11 +45,10 @@ def with_sums_of_others(
     own = {name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()}
     rows = _set_hot_groups_apart(df, by, {name: F.sum(amount) for name, amount in own.items()})
     by_size = Window.partitionBy(*by, "_salt").orderBy(F.abs(next(iter(own.values()))))
-    whole = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     others = {}
     for name, amount in own.items():
         smaller = F.coalesce(F.sum(amount).over(before(by_size)), F.lit(0))
-        larger = _choose(name, F.sum(amount).over(whole)) - (smaller + amount)
+        larger = _choose(name, F.sum(amount).over(whole(by_size))) - (smaller + amount)
         others[name] = smaller + larger
     return rows.select(*df.columns, *named(others))
 

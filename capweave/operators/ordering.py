@@ -1,9 +1,10 @@
 """Running totals, row numbers and ranks over groups of any size.
 
-A window sends each group to one task. Here the table is instead cut, in the order of group and
-sort key, into blocks of about equal size, and the window runs inside each block. Only a group
-that straddles a cut needs more: the totals of its earlier blocks. A block has at most two such
-groups, so these carry-overs are few enough to broadcast, and the rows are shuffled once.
+A window sends each group to one task, and is used as long as no group is too large for that.
+Otherwise the table is cut, in the order of group and sort key, into blocks of about equal size,
+and the window runs inside each block. Only a group that straddles a cut needs more: the totals of
+its earlier blocks. A block has at most two such groups, so these carry-overs are few enough to
+broadcast, and the rows are still shuffled only once.
 
 The input is read several times. Give a plain table scan or a materialized DataFrame.
 """
@@ -16,13 +17,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from capweave.functions.columns import ColumnOrName, as_column, named
-from capweave.functions.series import before, so_far
+from capweave.functions.columns import ColumnOrName, as_column, named, record
+from capweave.functions.series import before, so_far, whole
 from capweave.operators.joins import join_null_safe
 from capweave.operators.tuning import MIN_BLOCK_ROWS, SHUFFLE_PARTITIONS
 from capweave.sources.scratch import materialize
 
 MAX_BLOCKS = 65_536
+BLOCKS_PER_PARTITION = 4
 ROWS_PER_LARGE_BLOCK = 5_000_000
 PROBES_PER_BLOCK = 32
 MIN_PROBES = 2_000
@@ -63,37 +65,35 @@ def with_running_totals(
     order: Sequence[ColumnOrName],
     running: Mapping[str, ColumnOrName],
     overall: Mapping[str, ColumnOrName] | None = None,
+    copies: str | None = None,
 ) -> DataFrame:
     """Add sums through each row (``running``) and over its whole group (``overall``).
 
     Both map a new column's name to the amount to add up; null amounts count as 0. ``order`` holds
-    plain values, sorted ascending with nulls first; negate a number to reverse it. Rows that tie
-    are added one at a time but share a task, so count large sets of copies beforehand.
+    plain values, sorted ascending with nulls first; negate a number to reverse it.
+
+    Rows that tie are added one at a time, but no cut can part them. If many rows may be identical,
+    name a new column as ``copies``: such rows may then be merged, and the amounts can use that
+    column for how many each row stands for.
     """
     overall = overall or {}
-    blocks = _Blocks(df, by, order)
-    if blocks.count == 1:
-        return df.withColumns(_sums(Window.partitionBy(*by).orderBy(*order), running, overall))
-
-    amounts = {**running, **overall}
-    block_sums = (
-        blocks.assign(blocks.rows_of_cut_groups())
-        .groupBy("_block", *by)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    )
-    across = Window.partitionBy(*by).orderBy("_block")
-    outside = {name: F.sum(name).over(before(across)) for name in running}
-    outside |= {name: F.sum(name).over(_whole(across)) for name in overall}
-    carried = {name: f"_carried_{name}" for name in amounts}
-    carry_overs = block_sums.select("_block", *by, *(outside[n].alias(carried[n]) for n in amounts))
-
+    rows = df.withColumn(copies, F.lit(1).cast("long")) if copies else df
+    size, block_count = _blocks_needed(df, by)
+    if block_count == 1:
+        return rows.withColumns(_sums(Window.partitionBy(*by).orderBy(*order), running, overall))
+
+    blocks = _Blocks(df, by, order, size, block_count)
+    carry_overs = _carry_overs(blocks.assign(blocks.in_cut_groups(rows)), by, running, overall)
+    merged = df.groupBy(*df.columns).agg(F.count("*").alias(copies)) if copies else df
+    spread = blocks.assign(merged).repartitionById(block_count, "_block")
     within = Window.partitionBy("_block", *by).orderBy(*order)
-    spread = blocks.assign(df).repartitionById(blocks.count, "_block")
     local = spread.withColumns(_sums(within, running, overall))
+
     joined = join_null_safe(local, F.broadcast(carry_overs), ["_block", *by], "left")
+    carried = F.col("_carried")
     complete = {name: F.coalesce(carried[name], F.lit(0)) + F.col(name) for name in running}
     complete |= {name: F.coalesce(carried[name], name) for name in overall}
-    return joined.withColumns(complete).drop("_block", *carried.values())
+    return joined.withColumns(complete).drop("_block", "_carried")
 
 
 def with_row_numbers(
@@ -101,8 +101,8 @@ def with_row_numbers(
 ) -> DataFrame:
     """Number each group's rows from 1.
 
-    Partitions of the result hold consecutive ranges of group and order, so sorting within
-    partitions is enough to write it as files that are ordered by their names.
+    Without groups, the partitions of the result hold consecutive numbers, so sorting within them
+    is enough to write it as files that are ordered by their names.
     """
     return with_running_totals(df, by, order, running={name: F.lit(1)})
 
@@ -122,20 +122,49 @@ def with_ranks(
     return join_null_safe(keyed, ranks, [*by, *keys], "inner").drop(*keys)
 
 
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
 def _sums(
     window: WindowSpec, running: Mapping[str, ColumnOrName], overall: Mapping[str, ColumnOrName]
 ) -> dict[str, Column]:
     return {
         name: F.coalesce(F.sum(amount).over(frame), F.lit(0))
-        for frame, amounts in ((so_far(window), running), (_whole(window), overall))
+        for frame, amounts in ((so_far(window), running), (whole(window), overall))
         for name, amount in amounts.items()
     }
 
 
+def _carry_overs(
+    rows: DataFrame,
+    by: Sequence[str],
+    running: Mapping[str, ColumnOrName],
+    overall: Mapping[str, ColumnOrName],
+) -> DataFrame:
+    """Per block and group, ``_carried``: the sums over its earlier blocks, or over all of them."""
+    sums = {name: F.sum(amount) for name, amount in {**running, **overall}.items()}
+    across = Window.partitionBy(*by).orderBy("_block")
+    carried = {name: F.sum(name).over(before(across)) for name in running}
+    carried |= {name: F.sum(name).over(whole(across)) for name in overall}
+    per_block = rows.groupBy("_block", *by).agg(*named(sums))
+    return per_block.select("_block", *by, record(**carried).alias("_carried"))
+
+
+def _blocks_needed(df: DataFrame, by: Sequence[str]) -> tuple[float, int]:
+    """The table's size, judged from probe rows, and the power of two to cut it by.
+
+    That is 1 if no group is larger than a block would be.
+    """
+    spark = df.sparkSession
+    min_rows = MIN_BLOCK_ROWS.of(spark)
+    share = min(1.0, PROBES_PER_BLOCK / min_rows)
+    sizes = df.sample(share, seed=0).groupBy(*by).agg((F.count("*") / share).alias("_rows"))
+    rows, largest = sizes.selectExpr("coalesce(sum(_rows), 0)", "max(_rows)").first()
+    wanted = max(BLOCKS_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark), rows / ROWS_PER_LARGE_BLOCK)
+    allowed = int(min(wanted, rows / min_rows, MAX_BLOCKS))
+    if allowed < 2:
+        return rows, 1
+    count = 1 << (allowed.bit_length() - 1)
+    return rows, count if largest > rows / count else 1
+
+
 class _Blocks:
     """Cuts that divide a table, in the order of group and sort key, into equal blocks.
 
@@ -143,17 +172,23 @@ class _Blocks:
     position decides only how even the blocks are, and a retried task assigns the same blocks.
     """
 
-    def __init__(self, df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> None:
-        self._df, self._by = df, by
+    def __init__(
+        self,
+        df: DataFrame,
+        by: Sequence[str],
+        order: Sequence[ColumnOrName],
+        size: float,
+        count: int,
+    ) -> None:
+        self._by, self._count = by, count
         self._key = F.struct(*by, *named({f"_order_{i}": key for i, key in enumerate(order)}))
         self._keys = df.select(self._key.alias("key"))
-        self._cuts = self._find_cuts()
-        self.count = len(self._cuts) + 1
+        self._cuts = self._find_cuts(min(1.0, max(MIN_PROBES, PROBES_PER_BLOCK * count) / size))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``_block``, by a binary search over the cuts with one step per column."""
         rows = rows.withColumns({"_key": self._key, "_block": F.lit(0)})
-        stride = self.count
+        stride = self._count
         while stride > 1:
             middle_cuts = self._constant(self._cuts[stride // 2 - 1 :: stride])
             upper_half = F.when(F.col("_key") >= F.get(middle_cuts, "_block"), 1).otherwise(0)
@@ -161,26 +196,19 @@ class _Blocks:
             stride //= 2
         return rows.drop("_key")
 
-    def rows_of_cut_groups(self) -> DataFrame:
+    def in_cut_groups(self, rows: DataFrame) -> DataFrame:
         """The rows of all groups that may lie in more than one block."""
         if not self._by:
-            return self._df
-        cuts = self._df.sparkSession.tvf.inline(self._constant(self._cuts)).select(*self._by)
-        return join_null_safe(self._df, F.broadcast(cuts), self._by, "left_semi")
-
-    def _find_cuts(self) -> list[str]:
-        spark, rows = self._df.sparkSession, self._df.count()
-        wanted = max(2 * SHUFFLE_PARTITIONS.of(spark) - 1, rows // ROWS_PER_LARGE_BLOCK)
-        allowed = min(wanted, rows // MIN_BLOCK_ROWS.of(spark), MAX_BLOCKS)
-        if allowed < 2:
-            return []
-        blocks = 1 << (allowed.bit_length() - 1)
-        share = min(1.0, max(MIN_PROBES, PROBES_PER_BLOCK * blocks) / rows)
-        probes = self._keys.sample(share, seed=0).agg(F.sort_array(F.collect_list("key")).alias("p"))
-        cuts = F.transform(
-            F.expr(f"sequence(1L, {blocks - 1}L)"),
-            lambda i: F.to_json(F.get("p", (i * F.size("p") / blocks).cast("int")), _EXACT_JSON),
-        )
+            return rows
+        cuts = rows.sparkSession.tvf.inline(self._constant(self._cuts)).select(*self._by)
+        return join_null_safe(rows, F.broadcast(cuts), self._by, "left_semi")
+
+    def _find_cuts(self, share: float) -> list[str]:
+        """Evenly spaced keys among this share of the rows, as JSON."""
+        probes = self._keys.sample(share, seed=0).selectExpr("sort_array(collect_list(key)) AS p")
+        n = self._count
+        spaced = F.expr(f"transform(sequence(1L, {n - 1}), i -> p[int(i * size(p) div {n})])")
+        cuts = F.transform(spaced, lambda key: F.to_json(key, _EXACT_JSON))
         return probes.select(cuts).first()[0]
 
     def _constant(self, cuts: Sequence[str]) -> Column:

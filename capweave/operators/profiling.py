@@ -5,6 +5,7 @@ The exact ones start by counting each distinct value, which flattens a dominant
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import product
 
@@ -33,25 +34,27 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         column_name=[field.name for _, field in fields],
         data_type=[field.dataType.simpleString() for _, field in fields],
     )
-    # Each type has a slot of its own, so that values are compared as they are and not as text.
-    slots = list(dict.fromkeys(field.dataType.simpleString() for _, field in fields))
-
-    def cells(table_name: str) -> DataFrame:
-        structs = []
-        for number, (owner, field) in enumerate(fields):
-            if owner == table_name:
-                values = [f"CAST(NULL AS {slot})" for slot in slots]
-                values[slots.index(field.dataType.simpleString())] = f"`{field.name}`"
-                filled = ", ".join(f"{value} AS _slot_{i}" for i, value in enumerate(values))
-                present = f"`{field.name}` IS NOT NULL AS _filled"
-                structs.append(F.expr(f"struct({number}L AS _column, {present}, {filled})"))
-        return tables[table_name].select(rows_of(structs))
-
-    values = stack([cells(name) for name in tables])
-    counts = values.groupBy(*values.columns).count().groupBy("_column").agg(
-        F.sum("count").alias("n_rows"),
-        F.expr("sum(IF(_filled, count, 0))").alias("n_filled"),
-        F.count_if("_filled").alias("n_distinct"),
+    # Columns of one type are counted together, so that values are compared as they are.
+    cells_by_type = defaultdict(list)
+    for table_name, table in tables.items():
+        own = {i: field for i, (owner, field) in enumerate(fields) if owner == table_name}
+        for kind in dict.fromkeys(field.dataType for field in own.values()):
+            alike = {i: field.name for i, field in own.items() if field.dataType == kind}
+            cells = ", ".join(f"{i}L, `{name}`" for i, name in alike.items())
+            cells_by_type[kind].append(
+                table.selectExpr(f"stack({len(alike)}, {cells}) AS (_column, value)")
+            )
+    distinct_values = [
+        stack(cells)
+        .groupBy("_column", "value")
+        .count()
+        .selectExpr("_column", "count", "value IS NOT NULL AS filled")
+        for cells in cells_by_type.values()
+    ]
+    counts = stack(distinct_values).groupBy("_column").agg(
+        F.expr("sum(count) AS n_rows"),
+        F.expr("sum(IF(filled, count, 0)) AS n_filled"),
+        F.expr("count_if(filled) AS n_distinct"),
     )
     return catalogue.join(counts, "_column", "left").drop("_column").fillna(0)
 
@@ -92,8 +95,8 @@ def value_counts(df: DataFrame, columns: Sequence[str], distinct: str | None = N
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``variable``: count, mean, sample deviation, extremes and exact quartiles."""
-    values = unpivot_long(df, [], columns, as_type="double")
-    return _summarise(values, literal_table(df.sparkSession, variable=columns))
+    lines = literal_table(df.sparkSession, line=range(len(columns)), variable=columns)
+    return _summarise(_count_numbers(df, columns).withColumnRenamed("position", "line"), lines)
 
 
 def describe_by_period(
@@ -103,14 +106,16 @@ def describe_by_period(
     date: str = "date",
 ) -> DataFrame:
     """``describe`` for each named range of dates. The ranges may overlap."""
-    covering = F.array(
-        *(F.when(in_date_range(date, *bounds), name) for name, bounds in periods.items())
-    )
-    dated = df.select(*columns, F.explode(covering).alias("period_name"))
-    values = unpivot_long(dated, ["period_name"], columns, as_type="double")
+    flags = {f"_in_{i}": in_date_range(date, *bounds) for i, bounds in enumerate(periods.values())}
+    # Values are counted once, per combination of periods, and only the counts are then repeated.
+    counts = _count_numbers(df.withColumns(flags), columns, by=list(flags))
+    per_period = counts.select("*", F.posexplode(F.array(*flags)).alias("period", "inside"))
     period_names, variables = zip(*product(periods, columns))
-    keys = literal_table(df.sparkSession, period_name=period_names, variable=variables)
-    return _summarise(values, keys)
+    lines = literal_table(
+        df.sparkSession, line=range(len(variables)), period_name=period_names, variable=variables
+    )
+    line = f"period * {len(columns)} + position AS line"
+    return _summarise(per_period.where("inside").selectExpr(line, "value", "copies"), lines)
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -132,17 +137,23 @@ def _values(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> D
     return unpivot_long(df, ids, columns, "column_name", as_type="string" if mixed else None)
 
 
-def _summarise(values: DataFrame, keys: DataFrame) -> DataFrame:
-    """Statistics of ``value`` for every row of ``keys``, also those without any value.
+def _count_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The ``copies`` of each non-null ``value`` in the column at each ``position``."""
+    numbers = ", ".join(f"double(`{name}`)" for name in columns)
+    cells = df.selectExpr(*by, f"posexplode(array({numbers})) AS (position, value)")
+    groups = cells.where("value IS NOT NULL").groupBy(*cells.columns)
+    return materialize(groups.agg(F.count("*").alias("copies")))
+
+
+def _summarise(counts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Statistics of the counted values for every ``line`` of the report, also the empty ones.
 
-    Spark's own exact percentile gathers a group's values in one task. Here the counted values are
-    ordered across the cluster, and each quartile is read off their running count.
+    Spark's own exact percentile gathers a group's values in one task. Here they are ordered
+    across the cluster, and each quartile is read off their running count.
     """
-    by = keys.columns
-    counts = materialize(values.dropna().groupBy(*by, "value").agg(F.count("*").alias("copies")))
     placed = with_running_totals(
         counts,
-        by,
+        ["line"],
         ["value"],
         running={"through": "copies"},
         overall={"size": "copies", "total": F.expr("value * copies")},
@@ -157,10 +168,10 @@ def _summarise(values: DataFrame, keys: DataFrame) -> DataFrame:
     measures = {
         "n": "max(size)",
         "mean": "max(total / size)",
-        "std": f"sqrt(try_divide(IF(count(*) > 1, {squares}, 0), max(size) - 1))",
+        "std": f"sqrt(try_divide(IF(min(value) < max(value), {squares}, 0), max(size) - 1))",
         "min": "min(value)",
         **{name: quartile(q) for name, q in QUARTILES.items()},
         "max": "max(value)",
     }
-    summary = placed.groupBy(*by).agg(*(F.expr(sql).alias(name) for name, sql in measures.items()))
-    return keys.join(summary, by, "left").fillna(0, "n")
+    summary = placed.groupBy("line").agg(*(F.expr(f"{sql} AS {n}") for n, sql in measures.items()))
+    return lines.join(summary, "line", "left").drop("line").fillna(0, "n")

@@ -1,6 +1,7 @@
 """Weighted quantiles: exact ones from a distributed sort, and estimates that need no sort.
 
 Rows with a null value, weight or group key, or with a negative weight, take no part.
+The input is read several times. Give a plain table scan or a materialized DataFrame.
 """
 
 from __future__ import annotations
@@ -47,21 +48,20 @@ def weighted_quantiles(
 
     Rows are ordered by value, then weight. A quantile interpolates between the two rows around
     it, is the first or last value outside them, and is null if the positions have no extent.
-    Without ``weight`` all rows weigh 1. Identical rows are counted rather than sorted.
+    Without ``weight`` all rows weigh 1.
     """
     wanted = {n: q if isinstance(q, Quantile) else Quantile(q) for n, q in quantiles.items()}
     rows = _usable(df, value, weight, by)
-    runs = materialize(rows.groupBy(*by, "_value", "_weight").agg(F.count("*").alias("_copies")))
     mass = F.expr("_weight * _copies")
     placed = with_running_totals(
-        runs, by, ["_value", "_weight"], running={"_through": mass}, overall={"_total": mass}
+        rows, by, ["_value", "_weight"], {"_through": mass}, {"_total": mass}, copies="_copies"
     ).selectExpr(
         "*",
         "_through - _weight * (_copies - 0.5D) AS _first_middle",
         "_through - _weight * 0.5D AS _last_middle",
     )
     if any(quantile.old_style for quantile in wanted.values()):
-        placed = _with_outer_weights(placed, runs, by)
+        placed = _with_outer_weights(placed, rows, by)
     brackets = placed.groupBy(*by).agg(
         F.expr("coalesce(sum(_copies), 0)").alias("n_used"),
         *(F.expr(_bracket(quantile)).alias(name) for name, quantile in wanted.items()),
@@ -142,7 +142,7 @@ def _attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str], name: str)
     return rows.withColumn(name, per_group.select(name).scalar())
 
 
-def _with_outer_weights(placed: DataFrame, runs: DataFrame, by: Sequence[str]) -> DataFrame:
+def _with_outer_weights(placed: DataFrame, rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``_outer``: half the weight of the group's first row, and of its last."""
     outer = F.expr(
         """struct(
@@ -150,7 +150,7 @@ def _with_outer_weights(placed: DataFrame, runs: DataFrame, by: Sequence[str]) -
             max_by(_weight, struct(_value, _weight)) * 0.5D AS tail
         )"""
     )
-    return _attach(placed, runs.groupBy(*by).agg(outer.alias("_outer")), by, "_outer")
+    return _attach(placed, rows.groupBy(*by).agg(outer.alias("_outer")), by, "_outer")
 
 
 def _bracket(quantile: Quantile) -> str:

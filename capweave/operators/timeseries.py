@@ -5,13 +5,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from capweave.functions.columns import ColumnOrName, as_column, record, rows_of
+from capweave.functions.columns import ColumnOrName, as_column
 from capweave.functions.periods import period_label, period_ordinal
 from capweave.functions.series import is_first
 
@@ -68,29 +70,75 @@ def with_calendar_lag(
 ) -> DataFrame:
     """Add a column's last known value from exactly ``lags`` periods earlier, and ``added``.
 
-    A lag that lands in a period without a row adds one, dated with the period's label, but only
-    within the periods spanned by the dates of ``span`` (by default the table's own). Rows with
-    neither a value nor a lag are dropped. ``align="label"`` also drops the rows that are not
-    dated exactly on their period's label, so that the result lies on a regular grid.
+    ``df`` has one row per id and date. A lag that lands in a period without a row adds one, dated
+    with the period's label, but only within the periods spanned by the dates of ``span`` (by
+    default the table's own). Rows without an id or date, or with neither a value nor a lag, are
+    dropped. ``align="label"`` also drops the rows that are not dated exactly on their period's
+    label, so that the result lies on a regular grid.
     """
     if align not in ("period", "label"):
         raise ValueError(f"align must be 'period' or 'label', not {align!r}")
-    name = lag_name(column, lags, prefix)
-    label = period_label("_period", freq).cast(df.schema[date].dataType)
     first, last = _period_bounds(df if span is None else span, date, freq)
-
-    moved = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(*ids, (period_ordinal(date, freq) + lags).alias("_period"))
-        .agg(F.max_by(column, date).alias(name))
-        .where(F.col("_period") <= last if lags >= 0 else F.col("_period") >= first)
+    lag = _CalendarLag(
+        column=column,
+        name=lag_name(column, lags, prefix),
+        ids=ids,
+        date=date,
+        lags=lags,
+        label=lambda period: period_label(period, freq).cast(df.schema[date].dataType),
+        in_span=lambda period: period <= last if lags >= 0 else period >= first,
     )
-    rows = df.withColumn("_period", period_ordinal(date, freq))
-    if align == "label":
-        rows = rows.where(F.col(date) == label)
-    joined = rows.join(moved, [*ids, "_period"], "full").dropna(how="all", subset=[column, name])
-    dated = joined.withColumns({date: F.coalesce(date, label), "added": F.col(date).isNull()})
-    return dated.select(*df.columns, name, "added")
+    kept = F.col(date) == lag.label(F.col("_period")) if align == "label" else F.lit(True)
+    rows = df.dropna(subset=[*ids, date]).withColumn("_period", period_ordinal(date, freq))
+    bounded_by_calendar = isinstance(df.schema[date].dataType, DateType)
+    lagged = lag.by_window(rows, kept) if bounded_by_calendar else lag.by_join(rows, kept)
+    return lagged.select(*df.columns, lag.name, "added").dropna(how="all", subset=[column, lag.name])
+
+
+@dataclass(frozen=True)
+class _CalendarLag:
+    """Two plans for one lag, over rows that have their ``_period``."""
+
+    column: str
+    name: str
+    ids: Sequence[str]
+    date: str
+    lags: int
+    label: Callable[[Column], Column]
+    in_span: Callable[[Column], Column]
+
+    def by_window(self, rows: DataFrame, kept: Column) -> DataFrame:
+        """One shuffle, by id. The row that closes a period also emits any row to be added."""
+        value, date, target = F.col(self.column), F.col(self.date), F.col("_period") + self.lags
+        series = Window.partitionBy(*self.ids).orderBy("_period")
+        closing_date = F.max(F.when(value.isNotNull(), date)).over(series.rangeBetween(0, 0))
+        receivers = F.count_if(kept).over(series.rangeBetween(self.lags, self.lags))
+        linked = rows.withColumns(
+            {
+                self.name: value_periods_ago(value, self.ids, "_period", self.date, self.lags),
+                "_unreceived": (date == closing_date) & (receivers == 0),
+            }
+        )
+        adds_row = F.col("_unreceived") & self.in_span(target)
+        emitted = F.when(adds_row, F.lit([False, True])).otherwise(F.lit([False]))
+        added = F.col("added")
+        own = [name for name in rows.columns if name not in self.ids]
+        changed = {name: F.when(~added, F.col(name)) for name in own}
+        changed[self.date] = F.when(added, self.label(target)).otherwise(date)
+        changed[self.name] = F.when(added, value).otherwise(F.col(self.name))
+        return linked.withColumn("added", F.explode(emitted)).where(added | kept).withColumns(changed)
+
+    def by_join(self, rows: DataFrame, kept: Column) -> DataFrame:
+        """Two shuffles, by id and period, since timestamps put no bound on the rows of one id."""
+        moved = (
+            rows.dropna(subset=self.column)
+            .groupBy(*self.ids, (F.col("_period") + self.lags).alias("_period"))
+            .agg(F.max_by(self.column, self.date).alias(self.name))
+            .where(self.in_span(F.col("_period")))
+        )
+        joined = rows.where(kept).join(moved, [*self.ids, "_period"], "full")
+        dated = F.coalesce(self.date, self.label(F.col("_period")))
+        return joined.withColumns({self.date: dated, "added": F.isnull(self.date)})
 
 
 def resample_last(
@@ -128,11 +176,10 @@ def resample_last_nested(
         closes_it = ~period.eqNullSafe(period_ordinal("_next", freq))
         return F.when(closes_it, period_label(period, freq).cast("timestamp_ntz"))
 
-    periods = rows_of(
-        record(frequency=F.lit(name), period_label=closed_period(freq))
-        for name, freq in freqs.items()
-    )
-    return linked.select(*ids, periods, column).dropna(subset="period_label")
+    labelled = linked.withColumn("_labels", F.array(*map(closed_period, freqs.values())))
+    periods = labelled.select(*ids, F.posexplode_outer("_labels").alias("frequency", "period_label"), column)
+    name = F.get(F.lit(list(freqs)), "frequency")
+    return periods.where("period_label IS NOT NULL").withColumn("frequency", name)
 
 
 def fill_calendar_grid(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from capweave.functions import caps, stats
 from capweave.functions.dates import month_end, month_start
-from capweave.functions.identifiers import cusip_stem
+from capweave.functions.identifiers import cusip9
 from capweave.operators.ordering import with_running_totals
 from capweave.operators.timeseries import resample_last, with_calendar_lag
 from capweave.sources.scratch import materialize
@@ -62,17 +62,18 @@ def closing_rates_with_lag(trades: DataFrame, lags: int) -> DataFrame:
 def lending_per_security(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """The month's lending against each price row whose security served as collateral.
 
-    Trades are totalled per code and month before the join, and check digits are verified on those
-    totals rather than computed for every price row. Only months with trades are read.
+    Trades are totalled per code and month before the join, so a popular collateral costs one row
+    a month. Only the prices of the months with trades take part.
     """
     unique = distinct_trades(trades.dropna(subset="cusip"), ["cusip", "trade_ts", "rate", AMOUNT])
     monthly = unique.groupBy(F.col("cusip").alias("cusip9"), month_start("trade_ts").alias("month"))
-    lending = monthly.agg(*lending_totals()).withColumn("cusip", cusip_stem("cusip9"))
 
     first_day = trades.agg(month_start(F.min("trade_ts"))).scalar()
     last_day = trades.agg(month_end(F.max("trade_ts"))).scalar()
-    traded = prices.where(F.col("date").between(first_day, last_day))
-    matched = traded.withColumn("month", month_start("date")).join(lending, ["cusip", "month"])
+    coded = prices.where(F.col("date").between(first_day, last_day)).withColumns(
+        {"cusip9": cusip9("cusip"), "month": month_start("date")}
+    )
+    matched = coded.join(monthly.agg(*lending_totals()), ["cusip9", "month"])
     share = F.try_divide("total_amount", caps.plain_cap() * caps.SHARES_PER_UNIT)
     return matched.select(
         "permno",

@@ -11,6 +11,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One job generates more classes than the default cache holds, so each would be compiled anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds jars of its own, and a class loader per session slows that compilation down.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import json
+import re
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -47,6 +53,21 @@ def fingerprint(spark: SparkSession, path: str) -> dict[str, int | None] | None:
     }
 
 
+def parquet_columns(spark: SparkSession, path: str) -> set[str]:
+    """The plain columns named in the footer of one of a table's files; none without a file."""
+    file_system, location = _locate(spark, path)
+    listing = file_system.listFiles(location, True) if file_system.exists(location) else None
+    while listing is not None and listing.hasNext():
+        file = listing.next()
+        if file.getPath().getName().endswith(".parquet"):
+            source = _java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+            reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+            with closing(reader.open(source.fromStatus(file, file_system.getConf()))) as opened:
+                columns = opened.getFileMetaData().getSchema().getColumns().toString()
+            return set(re.findall(r"\[(\w+)\]", columns))
+    return set()
+
+
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
     """Store a small JSON document, replacing the earlier one."""
     file_system, location = _locate(spark, path)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from capweave.sources import files
 from capweave.sources.schemas import SOURCES, require_columns
 from capweave.sources.scratch import scratch_folder
 
@@ -21,10 +22,12 @@ def table_path(folder: str, name: str) -> str:
 def load_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """Read a table with a declared schema, stopping if it lacks one of the columns.
 
-    Without the check Spark would fill an absent column with nulls.
+    Without the check Spark would fill an absent column with nulls. One footer usually settles it;
+    only if that falls short is the table listed a second time, to find any partition columns.
     """
     path = table_path(folder, name)
-    require_columns(spark.read.parquet(path), schema.names, name)
+    if not files.parquet_columns(spark, path).issuperset(schema.names):
+        require_columns(spark.read.parquet(path), schema.names, name)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -10,7 +10,7 @@ from capweave.sources import files
 from capweave.sources.schemas import SOURCES
 from capweave.sources.tables import read_source, table_path
 
-BYTES_PER_FILE = 128 * 2**20
+MAX_ROWS_PER_FILE = 250_000
 
 
 def read_feed(
@@ -28,15 +28,15 @@ def backfill_feed(
 ) -> DataFrame:
     """Stream a whole source table in about this many batches.
 
-    A table with enough files is streamed where it lies. Otherwise its rows are first dealt out,
-    once, into files under ``landing``, so that a restart finds the files it has already read.
+    A table with enough files is streamed where it lies. Otherwise it is first copied, once, into
+    smaller files under ``landing``, where a restart finds the files it has already read.
     """
-    table, folder = read_source(spark, source_dir, name), table_path(source_dir, name)
-    if files.exists(spark, f"{landing}/_SUCCESS"):
-        folder = landing
-    elif len(table.inputFiles()) < batches:
-        full_files = files.fingerprint(spark, folder)["bytes"] // BYTES_PER_FILE
-        table.repartition(max(batches, full_files)).write.mode("overwrite").parquet(landing)
-        folder = landing
+    table, folder = read_source(spark, source_dir, name), landing
+    if not files.exists(spark, f"{landing}/_SUCCESS"):
+        if len(table.inputFiles()) >= max(batches, 2):
+            folder = table_path(source_dir, name)
+        else:
+            rows_per_file = min(math.ceil(table.count() / batches), MAX_ROWS_PER_FILE)
+            table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(landing)
     file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return read_feed(spark, folder, name, math.ceil(file_count / batches))

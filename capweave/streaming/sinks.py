@@ -2,14 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have queries started in this block keep their state in RocksDB, as it may outgrow the heap.
+
+    A query copies the settings when it starts. Those that the session makes itself are respected.
+    """
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_ON_DISK[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 @dataclass(frozen=True)
@@ -26,7 +49,7 @@ class StreamTarget:
 
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Append each row exactly once; Spark's log in the table hides any unfinished files."""
-        return self._start(rows, rows.writeStream.format("parquet").option("path", self.path))
+        return self._start(rows.writeStream.format("parquet").option("path", self.path))
 
     def mirror(self, aggregate: DataFrame) -> StreamingQuery:
         """Rewrite the table from the aggregate's state after each batch.
@@ -37,23 +60,12 @@ class StreamTarget:
         def rewrite(state: DataFrame, _batch_id: int) -> None:
             state.write.mode("overwrite").parquet(self.path)
 
-        writer = aggregate.writeStream.outputMode("complete").foreachBatch(rewrite)
-        return self._start(aggregate, writer)
+        return self._start(aggregate.writeStream.outputMode("complete").foreachBatch(rewrite))
 
     def merge(self, rows: DataFrame, apply: Callable[[DataFrame], None]) -> StreamingQuery:
         """Hand each batch to ``apply``, which must give the same table if it gets one twice."""
-        return self._start(rows, rows.writeStream.foreachBatch(lambda batch, _id: apply(batch)))
+        return self._start(rows.writeStream.foreachBatch(lambda batch, _id: apply(batch)))
 
-    def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", self.checkpoint)
-        settings = rows.sparkSession.conf
-        if settings.get(_STATE_STORE, None) is not None:
-            return writer.start()
-        # State that never expires outgrows the heap, so it goes to disk unless the session says
-        # otherwise. A query copies the settings when it starts.
-        settings.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            settings.unset(_STATE_STORE)
+        return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()

@@ -9,7 +9,8 @@ import pytest
 
 from capweave.operators import tuning
 from capweave.session import create_session
-from tests.support import session_settings
+from tests.awkward import awkward_tables
+from tests.support import session_settings, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +19,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # Test queries are too short to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -41,6 +44,11 @@ def medium_dir(sample_root) -> str:
     return str(sample_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_sources(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Make a handful of rows take the paths that are meant for very large tables."""
@@ -48,6 +56,7 @@ def as_if_huge(spark):
         tuning.MIN_BLOCK_ROWS.key: "1",
         tuning.HOT_GROUP_ROWS.key: "3",
         tuning.FINAL_GRAPH_EDGES.key: "2",
+        tuning.SHUFFLE_PARTITIONS.key: "2",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     with session_settings(spark, settings):

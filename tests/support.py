@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -75,6 +76,13 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+def physical_plan(df) -> str:
+    """The plan that Spark would start with, as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
 def assert_rows(actual, expected, tolerance: float = 1e-12) -> None:
     """The same rows in any order, with floats equal but for rounding."""
     got, wanted = _ordered(actual), _ordered(expected)

@@ -5,9 +5,21 @@ from __future__ import annotations
 import pytest
 
 from capweave.plans.catalog import all_jobs, stated_jobs
-from tests.support import assert_matches_statement, duck
+from tests.support import assert_matches_statement, duck, physical_plan, session_settings
 
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+
+@pytest.mark.parametrize("name", stated_jobs())
+def test_on_sample_tables(spark, small_dir, name):
+    assert_matches_statement(all_jobs()[name](spark, small_dir), name, duck(small_dir))
+
+
+@pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", stated_jobs())
-def test_on_sample_tables(spark, medium_dir, name):
-    assert_matches_statement(all_jobs()[name](spark, medium_dir), name, duck(medium_dir))
+def test_on_awkward_tables_with_the_plans_for_large_ones(spark, awkward_dir, name):
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        result = all_jobs()[name](spark, awkward_dir)
+        plan = physical_plan(result)
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+        assert_matches_statement(result, name, duck(awkward_dir))
