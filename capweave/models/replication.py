@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from capweave.sources.scratch import materialize
 
 MAX_COMPONENTS = 1000
+LEAST_PROGRESS = 1e-13
 
 
 def tracking_mix(returns: DataFrame, component: str, ret: str, target: DataFrame) -> DataFrame:
@@ -57,12 +58,13 @@ def closest_mix(products: np.ndarray) -> np.ndarray:
         return weights
     products = products / (products.diagonal().max() or 1.0)
     weights[products.diagonal().argmin()] = 1.0
+    least = products.diagonal().min()
     while True:
-        slopes = products @ weights
-        improved = _descend(products, weights, newcomer=slopes.argmin())
-        if improved @ products @ improved >= weights @ slopes:
+        candidate = _descend(products, weights, newcomer=(products @ weights).argmin())
+        reached = candidate @ products @ candidate
+        if not reached < least * (1 - LEAST_PROGRESS) or least <= 0:
             return weights
-        weights = improved
+        weights, least = candidate, reached
 
 
 def _descend(products: np.ndarray, weights: np.ndarray, newcomer: int) -> np.ndarray:

@@ -34,7 +34,7 @@ DATE_COLUMNS = {PANEL: "date", BENCHMARK: "caldt", MEMBERSHIP: "mbrstartdt", IND
 class _Step:
     table: str
     inputs: Sequence[str]
-    settings: Sequence[Day]
+    settings: dict[str, str]
     write: Callable[[], DataFrame]
 
 
@@ -71,8 +71,8 @@ def run_build(
     for step in _steps(spark, source_dir, data_dir, start, end, index_start):
         path = table_path(data_dir, step.table)
         recipe = {
-            "settings": [as_date(day).isoformat() for day in step.settings],
-            "inputs": {source: files.fingerprint(spark, source) for source in step.inputs},
+            "settings": step.settings,
+            "inputs": [files.fingerprint(spark, source) for source in step.inputs],
         }
         receipt = _receipt(spark, data_dir, step.table)
         if receipt.get("recipe") == recipe and receipt["table"] == files.fingerprint(spark, path):
@@ -108,29 +108,31 @@ def _steps(
     spark: SparkSession, source_dir: str, data_dir: str, start: Day, end: Day, index_start: Day
 ) -> list[_Step]:
     """The steps in dependency order."""
+    source = {"source_dir": str(source_dir).rstrip("/")}
+    window = {**source, "start": str(as_date(start)), "end": str(as_date(end))}
     return [
         _Step(
             PANEL,
             [table_path(source_dir, name) for name in ("msf", "msenames", "msedelist")],
-            [start, end],
+            window,
             lambda: extracts.security_panel(spark, source_dir, data_dir, start, end),
         ),
         _Step(
             BENCHMARK,
             [table_path(source_dir, "msix")],
-            [start, end],
+            window,
             lambda: extracts.benchmark_extract(spark, source_dir, data_dir, start, end),
         ),
         _Step(
             MEMBERSHIP,
             [table_path(source_dir, "membership")],
-            [],
+            source,
             lambda: extracts.membership_extract(spark, source_dir, data_dir),
         ),
         _Step(
             INDEX,
             [table_path(data_dir, name) for name in (PANEL, BENCHMARK, MEMBERSHIP)],
-            [index_start],
+            {"start": str(as_date(index_start))},
             lambda: index_from_extracts(spark, data_dir, index_start),
         ),
     ]

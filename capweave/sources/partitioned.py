@@ -56,13 +56,12 @@ class YearPartitionedTable:
     def replace(self, years: Iterable[int], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that hold these years.
 
-        ``rows`` may be derived from the table itself, once ``recover`` has been called.
+        ``rows`` may be derived from the table itself.
         """
         partitions = self._partitions_of(years)
         if not partitions:
             return
-        if self._pending():
-            raise RuntimeError(f"{self.path} has an unfinished replacement; recover it first")
+        self._require_settled()
         rows.select(*self.schema.names).write.mode("overwrite").parquet(self._staging_path)
         self._set_pending(partitions)
         self.recover()
@@ -92,6 +91,10 @@ class YearPartitionedTable:
         note = files.read_note(self.spark, self._note_path)
         return note["pending"] if note else []
 
+    def _require_settled(self) -> None:
+        if self._pending():
+            raise RuntimeError(f"{self.path} has an unfinished replacement; recover it first")
+
     def _set_pending(self, partitions: list[int]) -> None:
         files.write_note(self.spark, self._note_path, {"pending": partitions})
 
@@ -102,6 +105,7 @@ class YearPartitionedTable:
         return sorted({self._partition_of(year) for year in years})
 
     def _scan(self) -> DataFrame:
+        self._require_settled()
         schema = StructType([*self.schema.fields, StructField(PARTITION, IntegerType())])
         paths = [self.path] if files.exists(self.spark, self.path) else []
         return self.spark.read.schema(schema).parquet(*paths)

@@ -26,9 +26,11 @@ def load_table(spark: SparkSession, folder: str, name: str, schema: StructType)
     only if that falls short is the table listed a second time, to find any partition columns.
     """
     path = table_path(folder, name)
-    if not files.parquet_columns(spark, path).issuperset(schema.names):
-        require_columns(spark.read.parquet(path), schema.names, name)
-    return spark.read.schema(schema).parquet(path)
+    declared = spark.read.schema(schema).parquet(path)
+    if files.parquet_columns(spark, path).issuperset(schema.names):
+        return declared
+    require_columns(spark.read.parquet(path), schema.names, name)
+    return declared.select(*schema.names)
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

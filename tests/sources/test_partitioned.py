@@ -1,0 +1,51 @@
+"""Replacing partitions of a stored table, also across a stop."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import pytest
+from pyspark.sql.types import StructType
+
+from capweave.sources.partitioned import YearPartitionedTable
+from tests.support import Stopped, assert_rows, physical_plan, stop_at_call, table
+
+SCHEMA = "date date, x int"
+
+
+@pytest.fixture
+def stored(spark, tmp_path):
+    years = YearPartitionedTable(spark, str(tmp_path / "years"), StructType.fromDDL(SCHEMA))
+    assert not years.exists()
+    assert years.read().isEmpty()
+    years.overwrite(table(spark, SCHEMA, [("2001-06-01", 1), ("2002-06-01", 2), ("2003-06-01", 3)]))
+    assert years.exists()
+    return years
+
+
+def test_a_date_range_prunes_partitions(stored):
+    rows = stored.read("2002-01-01", "2003-05-31")
+    assert_rows(rows.select("x"), [(2,)])
+    assert "PartitionFilters: [isnotnull(from_year" in physical_plan(rows)
+
+
+def test_only_the_named_years_are_rewritten_and_one_may_become_empty(stored):
+    untouched = set(Path(stored.path, "from_year=2001").iterdir())
+    rows = stored.read_partitions([2002, 2003]).where("x = 2").selectExpr("date", "x * 10 AS x")
+    stored.replace([2002, 2003], rows)
+    assert_rows(stored.read().select("x"), [(1,), (20,)])
+    assert set(Path(stored.path, "from_year=2001").iterdir()) == untouched
+
+
+def test_a_stop_between_dropping_and_moving_files_loses_nothing(stored):
+    rows = stored.read_partitions([2002]).selectExpr("date", "x * 10 AS x")
+    with stop_at_call(YearPartitionedTable, "_write"), pytest.raises(Stopped):
+        stored.replace([2002], rows)
+    for file in Path(stored.path, "from_year=2002").iterdir():
+        file.unlink()
+
+    with pytest.raises(RuntimeError, match="unfinished"):
+        stored.read()
+    stored.recover()
+
+    assert_rows(stored.read().select("x"), [(1,), (20,), (3,)])

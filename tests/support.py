@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import itertools
 import math
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -76,6 +78,26 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands in for the loss of the whole application."""
+
+
+@contextmanager
+def stop_at_call(owner, name: str, call: int = 1, after: bool = False):
+    """Raise ``Stopped`` at the given call of a function, before it or ``after`` it has run."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped(name)
+
+    with mock.patch.object(owner, name, stopping):
+        yield
+
+
 def physical_plan(df) -> str:
     """The plan that Spark would start with, as text."""
     with redirect_stdout(io.StringIO()) as text:
