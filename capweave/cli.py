@@ -87,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[common], help="run one job")
     run.add_argument("job", choices=list(all_jobs()), metavar="JOB")
     run.add_argument("--set", help="a setting of the job", **repeatable)
-    run.add_argument("--output", help="new Parquet table for the result, instead of showing its top")
+    run.add_argument("--output", help="new Parquet table for the result; else its top is shown")
     run.set_defaults(command=_run_job)
 
     build = commands.add_parser("build", parents=[common, window], help="run or resume the build")

@@ -1,8 +1,4 @@
-"""Index levels as market value over a divisor, and the upkeep of that divisor.
-
-A divisor absorbs every change in the index's market value that no investor earned. Valued at the
-previous close, such a change moves it by ``change in value / index level``.
-"""
+"""Index levels as market value over a divisor, either published or maintained here."""
 
 from __future__ import annotations
 
@@ -10,19 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capweave.functions import caps, stats
-from capweave.functions.columns import record, rows_of
 from capweave.functions.series import so_far, timeline
-from capweave.indices.membership import END, START, in_stay, with_stays
-from capweave.operators.joins import broadcast_by_date
-from capweave.operators.ordering import with_running_totals
-from capweave.sources.scratch import materialize
+from capweave.indices.membership import in_stay, with_stays
 
 BASE_LEVEL = 100.0
-SPECIAL_DIVIDEND_YIELD = 0.02
-# Adjustment factors and share counts that differ by less than this fraction count as unchanged.
-UNCHANGED_WITHIN = 1e-9
-
-_ACTION_EVIDENCE = ("float_cap", "ret", "retx", "shrout", "cfacshr", "cfacpr")
 
 
 def with_float_caps(prices: DataFrame, float_factors: DataFrame) -> DataFrame:
@@ -31,11 +18,22 @@ def with_float_caps(prices: DataFrame, float_factors: DataFrame) -> DataFrame:
     return prices.join(float_factors, "permno", "left").withColumn("float_cap", cap)
 
 
-def published_levels(
-    prices: DataFrame, membership: DataFrame, float_factors: DataFrame, divisors: DataFrame
+def float_constituents(
+    prices: DataFrame, membership: DataFrame, float_factors: DataFrame
 ) -> DataFrame:
+    """The price rows of each index's members, with their stay and their free-float cap."""
+    return with_float_caps(with_stays(prices, membership, ["indno"], how="inner"), float_factors)
+
+
+def published_levels(constituents: DataFrame, divisors: DataFrame) -> DataFrame:
     """For each published divisor, its index's free-float cap on that date and the level."""
-    return _levels(_constituents(prices, membership, float_factors), divisors)
+    totals = constituents.groupBy("indno", F.col("date").alias("caldt")).agg(
+        F.count("*").alias("n_constituents"), F.sum("float_cap").alias("float_cap")
+    )
+    matched = divisors.join(totals, ["indno", "caldt"], "left")
+    return matched.fillna(0, ["n_constituents", "float_cap"]).selectExpr(
+        *totals.columns, "divisor", "try_divide(float_cap, divisor) AS index_level"
+    )
 
 
 def chained_levels(panel: DataFrame, membership: DataFrame, base: float = BASE_LEVEL) -> DataFrame:
@@ -70,117 +68,3 @@ def chained_levels(panel: DataFrame, membership: DataFrame, base: float = BASE_L
         level.alias("index_level"),
     )
     return levels.withColumn("divisor", F.try_divide("index_market_cap", "index_level"))
-
-
-def divisor_adjustments(
-    prices: DataFrame,
-    membership: DataFrame,
-    float_factors: DataFrame,
-    divisors: DataFrame,
-    special_yield: float = SPECIAL_DIVIDEND_YIELD,
-) -> DataFrame:
-    """A journal with one divisor adjustment per index, date, security and ``action``.
-
-    Each date starts from the divisor published for the price date before it; without a positive
-    divisor and level there, it has no entries. ``cap_change`` is the action's effect on the
-    free-float cap at that earlier close. Entries apply in order of security and action, and each
-    leaves ``index_level`` as it was. The actions are read from the price table:
-
-    * ``split``: the share factor changed. The cap, and so the divisor, stays the same.
-    * ``spin_off``: the price factor changed by more than the share factor.
-    * ``special_dividend``: the month's dividend yield reached ``special_yield``.
-    * ``share_change``: shares were issued or bought back.
-    * ``addition``, ``removal``: a stay in the index began or ended.
-    * ``suspension``, ``resumption``: a member's cap became unknown, or known again.
-    """
-    valued = _constituents(prices, membership, float_factors).where("float_cap > 0")
-    members = materialize(valued.select("indno", "permno", "date", START, END, *_ACTION_EVIDENCE))
-    levels = _levels(members, divisors).where("divisor > 0 AND index_level > 0")
-    openings = levels.selectExpr("indno", "caldt AS previous_date", "divisor", "index_level")
-    actions = _actions(members, prices.select("date").distinct(), special_yield)
-    entries = actions.join(openings, ["indno", "previous_date"]).withColumn(
-        "divisor_change", F.expr("cap_change / index_level")
-    )
-    journal = with_running_totals(
-        materialize(entries), ["indno", "date"], ["permno", "action"], {"so_far": "divisor_change"}
-    )
-    return journal.selectExpr(
-        "indno",
-        "date",
-        "permno",
-        "action",
-        "cap_change",
-        "index_level",
-        "divisor + (so_far - divisor_change) AS divisor_before",
-        "divisor + so_far AS divisor_after",
-    )
-
-
-def _constituents(prices: DataFrame, membership: DataFrame, float_factors: DataFrame) -> DataFrame:
-    return with_float_caps(with_stays(prices, membership, ["indno"], how="inner"), float_factors)
-
-
-def _levels(constituents: DataFrame, divisors: DataFrame) -> DataFrame:
-    totals = constituents.groupBy("indno", F.col("date").alias("caldt")).agg(
-        F.count("*").alias("n_constituents"), F.sum("float_cap").alias("float_cap")
-    )
-    matched = divisors.join(totals, ["indno", "caldt"], "left")
-    return matched.fillna(0, ["n_constituents", "float_cap"]).selectExpr(
-        *totals.columns, "divisor", "try_divide(float_cap, divisor) AS index_level"
-    )
-
-
-def _actions(members: DataFrame, dates: DataFrame, special_yield: float) -> DataFrame:
-    """What happened to each member between consecutive price dates, with its ``cap_change``."""
-    days, history = timeline(), timeline("indno", "permno")
-    calendar = dates.withColumns(
-        {"date_before": F.lag("date").over(days), "date_after": F.lead("date").over(days)}
-    )
-    linked = members.join(broadcast_by_date(calendar), "date").withColumns(
-        {
-            "old": F.lag(F.struct("date", "float_cap", "shrout", "cfacshr", "cfacpr")).over(history),
-            "next_date": F.lead("date").over(history),
-        }
-    )
-    # An unknown factor counts as unchanged. The effects apply one after another, each to the
-    # value that the one before has left.
-    measured = linked.selectExpr(
-        "*",
-        "old.date <=> date_before AS continues",
-        "coalesce(try_divide(nullif(old.cfacshr, 0), cfacshr), 1) AS split_ratio",
-        "coalesce(try_divide(nullif(old.cfacpr, 0), cfacpr), split_ratio) AS price_ratio",
-        "split_ratio / price_ratio AS retained",
-        f"IF(ret - retx >= {float(special_yield)!r}D, ret - retx, 0) AS paid_out",
-        "shrout / (old.shrout * split_ratio) AS issued",
-    )
-
-    def differs(ratio: str) -> str:
-        return f"continues AND abs({ratio} - 1) > {UNCHANGED_WITHIN}"
-
-    since_previous = {
-        f"IF({differs('split_ratio')}, 'split', NULL)": "0D",
-        f"IF({differs('retained')}, 'spin_off', NULL)": "old.float_cap * (retained - 1)",
-        "IF(continues AND paid_out > 0, 'special_dividend', NULL)": (
-            "-old.float_cap * retained * paid_out"
-        ),
-        f"IF({differs('issued')}, 'share_change', NULL)": (
-            "old.float_cap * retained * (1 - paid_out) * (issued - 1)"
-        ),
-        f"IF(continues, NULL, IF({START} <= date_before, 'resumption', 'addition'))": (
-            "float_cap / IF(retx > -1, 1 + retx, 1)"
-        ),
-    }
-    entries = [
-        record(previous_date="date_before", date="date", action=F.expr(a), cap_change=F.expr(c))
-        for a, c in since_previous.items()
-    ]
-    leaving = f"IF(next_date <=> date_after, NULL, IF(date_after <= {END}, 'suspension', 'removal'))"
-    entries.append(
-        record(
-            previous_date="date",
-            date="date_after",
-            action=F.expr(leaving),
-            cap_change=-F.col("float_cap"),
-        )
-    )
-    return measured.select("indno", "permno", rows_of(entries)).dropna(subset="action")

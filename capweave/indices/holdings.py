@@ -130,7 +130,7 @@ def _calendar(rows: DataFrame, months: Sequence[int]) -> DataFrame:
 
 
 def _holdings(rows: DataFrame, calendar: DataFrame, moment: str) -> DataFrame:
-    """For each date, the weights set by the rebalance in force at its ``opening`` or ``closing``."""
+    """Per date, the weights of the rebalance in force at its ``opening`` or ``closing``."""
     in_force = calendar.selectExpr("date", f"{moment}.date AS rebalanced_on", f"{moment}.total")
     purchases = rows.selectExpr("permno", "date AS rebalanced_on", "member_cap")
     held = purchases.join(broadcast_by_date(in_force.where("total <> 0")), "rebalanced_on")

@@ -41,7 +41,8 @@ def with_prior_cap(
     rows = panel.withColumns({"cap": cap, "_period": period_ordinal("date", freq)})
     if check_repeats:
         rows = reject_repeats(rows, ["permno"], period="_period")
-    return rows.withColumn("weight", value_periods_ago("cap", ["permno"], "_period")).drop("_period")
+    weight = value_periods_ago("cap", ["permno"], "_period")
+    return rows.withColumn("weight", weight).drop("_period")
 
 
 def equal_weighted_measures() -> dict[str, Column]:

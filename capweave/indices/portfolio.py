@@ -112,7 +112,8 @@ def _positions(panel: DataFrame, schedules: Schedules) -> DataFrame:
         for column, (name, months) in zip(purchases, schedules.items())
     ]
     chosen = named(variants[0]) if len(variants) == 1 else [rows_of(record(**v) for v in variants)]
-    return rows.withColumns(purchases).select("permno", "date", "retx", "cap", "market_cap", *chosen)
+    linked = rows.withColumns(purchases)
+    return linked.select("permno", "date", "retx", "cap", "market_cap", *chosen)
 
 
 def _ledger(

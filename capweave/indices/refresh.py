@@ -70,8 +70,8 @@ class MarketIndexStore:
         return YearPartitionedTable(spark, self.path, MARKET_INDICES, YEARS_PER_PARTITION)
 
     def _compute(self, prices: DataFrame) -> DataFrame:
-        panel = build_panel(with_lookback(prices, self.start, self.end), self.names, self.delistings)
-        return market_indices(with_prior_cap(panel))
+        in_window = with_lookback(prices, self.start, self.end)
+        return market_indices(with_prior_cap(build_panel(in_window, self.names, self.delistings)))
 
 
 def _first_day(month_ordinal: int) -> dt.date:

@@ -58,7 +58,7 @@ def size_decile_indices(panel: DataFrame, groups: int = 10) -> DataFrame:
 
 
 def return_bands(panel: DataFrame) -> DataFrame:
-    """Per date, the quartiles and the deviation of returns, weighted by the previous month's cap."""
+    """Per date, the quartiles and deviation of returns, weighted by the previous month's cap."""
     weighted = with_prior_cap(panel).selectExpr("date", "ret", "abs(weight) AS weight")
     rows = materialize(weighted.where("ret IS NOT NULL AND weight > 0"))
     quartiles = {"lower": 0.25, "median": 0.5, "upper": 0.75}

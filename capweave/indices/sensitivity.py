@@ -67,6 +67,7 @@ def delisting_bias(rows: DataFrame) -> DataFrame:
             for name, ret in return_treatments().items()
         )
     )
-    indices = rows.groupBy("date").agg(outcomes.alias("outcomes")).select("date", F.inline("outcomes"))
+    per_date = rows.groupBy("date").agg(outcomes.alias("outcomes"))
+    indices = per_date.select("date", F.inline("outcomes"))
     grown = growth("ewretd", timeline("treatment")).alias("growth")
     return indices.select("treatment", "date", "n_returns", "ewretd", grown)

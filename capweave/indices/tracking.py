@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from capweave.functions import stats
 from capweave.functions.columns import record, rows_of
 from capweave.functions.series import growth, timeline
+from capweave.operators.timeseries import last_known
 from capweave.sources.tables import literal_table
 
 DAYS_PER_YEAR = 365.25
@@ -36,7 +37,8 @@ METHOD_LIMITS = {
 def market_tracking(comparison: DataFrame, years: float) -> DataFrame:
     """Per market series, its gaps to the ``_manual`` twin over a study window of ``years``."""
     twins = rows_of(
-        record(series=F.lit(name), official=name, rebuilt=f"{name}_manual") for name in MARKET_SERIES
+        record(series=F.lit(name), official=name, rebuilt=f"{name}_manual")
+        for name in MARKET_SERIES
     )
     history = timeline("series")
     paired = comparison.select("date", "totcnt", "totcnt_manual", twins).withColumn(
@@ -65,6 +67,24 @@ def market_tracking(comparison: DataFrame, years: float) -> DataFrame:
     )
 
 
+def level_tracking(approximations: DataFrame) -> DataFrame:
+    """For the official index and each method: how its level grew, and how it follows the official.
+
+    ``peak_growth_per_year`` is the highest growth of one unit over the years the series spans.
+    """
+    series = {"official": "sprtrn", "a": "ret_approx_a", "b": "ret_approx_b"}
+    each = rows_of(record(series=F.lit(name), ret=ret) for name, ret in series.items())
+    returns = approximations.select("date", "spindx", each)
+    grown = returns.withColumn("growth", growth("ret", timeline("series")))
+    years = F.datediff(F.max("date"), F.min("date")) / DAYS_PER_YEAR
+    return grown.groupBy("series").agg(
+        last_known("growth", "date").alias("final_growth"),
+        F.max("growth").alias("peak_growth"),
+        F.try_divide(F.max("growth"), years).alias("peak_growth_per_year"),
+        stats.correlation("growth", "spindx").alias("level_correlation"),
+    )
+
+
 def method_tracking(approximations: DataFrame) -> DataFrame:
     """Per reconstruction method: its coverage, and how its returns match the official ones."""
     methods = rows_of(

@@ -8,8 +8,9 @@ follow from that small matrix alone.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from capweave.sources.scratch import materialize
 
@@ -23,23 +24,19 @@ def tracking_mix(returns: DataFrame, component: str, ret: str, target: DataFrame
     ``returns`` has one row per component and date, and a missing return counts as 0. ``target``
     has the columns ``date`` and ``target``. Without a date in common there are no rows.
     """
-    returns = materialize(returns.select(component, "date", ret))
-    listed = returns.select(component).distinct().orderBy(component).take(MAX_COMPONENTS + 1)
+    returns = materialize(returns.selectExpr(f"{component} AS component", "date", f"{ret} AS ret"))
+    listed = returns.select("component").distinct().sort("component").take(MAX_COMPONENTS + 1)
     if len(listed) > MAX_COMPONENTS:
         raise ValueError(f"cannot mix more than {MAX_COMPONENTS} values of {component}")
-    kind = returns.schema[component].dataType.simpleString()
-    components = F.lit([row[0] for row in listed]).cast(f"array<{kind}>")
+    components = F.lit([row.component for row in listed]).cast(
+        ArrayType(returns.schema["component"].dataType)
+    )
 
-    by_component = F.map_from_entries(F.collect_list(F.struct(component, ret))).alias("returns")
-    days = returns.groupBy("date").agg(by_component).join(target.dropna(), "date")
-    gap_to_target = F.transform(components, lambda c: F.zeroifnull(F.col("returns")[c]) - F.col("target"))
-    gaps = days.select(gap_to_target.alias("gaps"))
-
-    products = _cross_products(gaps, len(listed))
-    mix = F.lit(closest_mix(products).tolist()).cast("array<double>")
-    miss = F.aggregate(F.zip_with("gaps", mix, lambda g, w: g * w), F.lit(0.0), lambda a, b: a + b)
-    fit = gaps.select(miss.alias("miss")).selectExpr(
-        "count(*) AS n_dates", "sqrt(avg(miss * miss)) AS tracking_error"
+    gaps = _gaps_per_date(returns, target, components)
+    mix = F.lit(closest_mix(_cross_products(gaps, len(listed))).tolist()).cast("array<double>")
+    miss = "aggregate(zip_with(gaps, mix, (gap, share) -> gap * share), 0D, (a, b) -> a + b)"
+    fit = gaps.withColumn("mix", mix).selectExpr(
+        "count(*) AS n_dates", f"sqrt(avg(pow({miss}, 2))) AS tracking_error"
     )
     weights = F.inline(F.arrays_zip(components, mix)).alias(component, "weight")
     listing = fit.where("n_dates > 0").select("*", weights)
@@ -84,6 +81,14 @@ def _descend(products: np.ndarray, weights: np.ndarray, newcomer: int) -> np.nda
         admitted[negative[reach.argmin()]] = False
 
 
+def _gaps_per_date(returns: DataFrame, target: DataFrame, components: Column) -> DataFrame:
+    """Per date with a target, the array ``gaps`` of each component's return less that target."""
+    by_component = F.expr("map_from_entries(collect_list(struct(component, ret))) AS returns")
+    days = returns.groupBy("date").agg(by_component).join(target.dropna(), "date")
+    gaps = "transform(components, c -> coalesce(returns[c], 0) - target) AS gaps"
+    return days.withColumn("components", components).selectExpr(gaps)
+
+
 def _cross_products(gaps: DataFrame, size: int) -> np.ndarray:
     sums = ", ".join(f"sum(gap * gaps[{other}])" for other in range(size))
     rows = gaps.selectExpr("gaps", "posexplode(gaps) AS (position, gap)").groupBy("position")

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capweave.functions import stats
-from capweave.functions.columns import record, rows_of
 from capweave.functions.dates import Day, in_date_range
 from capweave.operators.joins import stack
 from capweave.operators.ordering import nulls_last, with_ranks, with_running_totals
@@ -121,15 +120,21 @@ def describe_by_period(
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ordered pair of columns, ``n_pairs`` and ``correlation`` over the rows that have both."""
     first, second = zip(*product(columns, repeat=2))
-    pairs = rows_of(
-        F.expr(f"struct({cell} AS _cell, double(`{a}`) AS a, double(`{b}`) AS b)")
-        for cell, (a, b) in enumerate(zip(first, second))
+    cells = literal_table(df.sparkSession, cell=range(len(first)), series_a=first, series_b=second)
+    pairs = (
+        df.selectExpr(f"{_number_array(columns)} AS numbers")
+        .selectExpr("numbers", "posexplode(numbers) AS (i, a)")
+        .selectExpr("i", "a", "posexplode(numbers) AS (j, b)")
     )
-    matrix = literal_table(df.sparkSession, _cell=range(len(first)), series_a=first, series_b=second)
-    measured = df.select(pairs).groupBy("_cell").agg(
-        stats.pair_count("a", "b").alias("n_pairs"), stats.correlation("a", "b").alias("correlation")
+    measured = pairs.groupBy(F.expr(f"i * {len(columns)} + j AS cell")).agg(
+        stats.pair_count("a", "b").alias("n_pairs"),
+        stats.correlation("a", "b").alias("correlation"),
     )
-    return matrix.join(measured, "_cell", "left").drop("_cell").fillna(0, "n_pairs")
+    return cells.join(measured, "cell", "left").drop("cell").fillna(0, "n_pairs")
+
+
+def _number_array(columns: Sequence[str]) -> str:
+    return f"array({', '.join(f'double(`{name}`)' for name in columns)})"
 
 
 def _values(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
@@ -139,8 +144,7 @@ def _values(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> D
 
 def _count_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The ``copies`` of each non-null ``value`` in the column at each ``position``."""
-    numbers = ", ".join(f"double(`{name}`)" for name in columns)
-    cells = df.selectExpr(*by, f"posexplode(array({numbers})) AS (position, value)")
+    cells = df.selectExpr(*by, f"posexplode({_number_array(columns)}) AS (position, value)")
     groups = cells.where("value IS NOT NULL").groupBy(*cells.columns)
     return materialize(groups.agg(F.count("*").alias("copies")))
 

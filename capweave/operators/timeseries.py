@@ -92,7 +92,8 @@ def with_calendar_lag(
     rows = df.dropna(subset=[*ids, date]).withColumn("_period", period_ordinal(date, freq))
     bounded_by_calendar = isinstance(df.schema[date].dataType, DateType)
     lagged = lag.by_window(rows, kept) if bounded_by_calendar else lag.by_join(rows, kept)
-    return lagged.select(*df.columns, lag.name, "added").dropna(how="all", subset=[column, lag.name])
+    informative = lagged.dropna(how="all", subset=[column, lag.name])
+    return informative.select(*df.columns, lag.name, "added")
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,8 @@ class _CalendarLag:
         changed = {name: F.when(~added, F.col(name)) for name in own}
         changed[self.date] = F.when(added, self.label(target)).otherwise(date)
         changed[self.name] = F.when(added, value).otherwise(F.col(self.name))
-        return linked.withColumn("added", F.explode(emitted)).where(added | kept).withColumns(changed)
+        doubled = linked.withColumn("added", F.explode(emitted))
+        return doubled.where(added | kept).withColumns(changed)
 
     def by_join(self, rows: DataFrame, kept: Column) -> DataFrame:
         """Two shuffles, by id and period, since timestamps put no bound on the rows of one id."""
@@ -177,7 +179,9 @@ def resample_last_nested(
         return F.when(closes_it, period_label(period, freq).cast("timestamp_ntz"))
 
     labelled = linked.withColumn("_labels", F.array(*map(closed_period, freqs.values())))
-    periods = labelled.select(*ids, F.posexplode_outer("_labels").alias("frequency", "period_label"), column)
+    # With a plain explode, Spark would compute the labels again to test the array for emptiness.
+    each = F.posexplode_outer("_labels").alias("frequency", "period_label")
+    periods = labelled.select(*ids, each, column)
     name = F.get(F.lit(list(freqs)), "frequency")
     return periods.where("period_label IS NOT NULL").withColumn("frequency", name)
 

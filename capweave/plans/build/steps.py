@@ -89,19 +89,19 @@ def run_build(
 
 
 def build_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per table of a finished build: its rows, its first and last date, and the run that wrote it."""
-    return stack(
-        [
-            spark.read.parquet(table_path(data_dir, table)).agg(
-                F.lit(table).alias("table_name"),
-                F.count("*").alias("n_rows"),
-                F.min(date).alias("first_date"),
-                F.max(date).alias("last_date"),
-                F.lit(_receipt(spark, data_dir, table).get("run")).cast("int").alias("built_in_run"),
-            )
-            for table, date in DATE_COLUMNS.items()
-        ]
-    )
+    """Per table of a finished build: its rows, first and last date, and the run that wrote it."""
+
+    def line(table: str, date: str) -> DataFrame:
+        run = _receipt(spark, data_dir, table).get("run")
+        return spark.read.parquet(table_path(data_dir, table)).agg(
+            F.lit(table).alias("table_name"),
+            F.count("*").alias("n_rows"),
+            F.min(date).alias("first_date"),
+            F.max(date).alias("last_date"),
+            F.lit(run).cast("int").alias("built_in_run"),
+        )
+
+    return stack([line(table, date) for table, date in DATE_COLUMNS.items()])
 
 
 def _steps(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from capweave.functions.dates import Day
 from capweave.indices import divisor
+from capweave.indices.corporate_actions import SPECIAL_DIVIDEND_YIELD, divisor_adjustments
 from capweave.plans import inputs
 from capweave.plans.inputs import EXTRACT_END, INDEX_START
 from capweave.sources.tables import read_source
@@ -13,7 +14,8 @@ from capweave.sources.tables import read_source
 
 def divisor_index_level(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute levels by the official method: free-float cap over the published divisor."""
-    return divisor.published_levels(*_official_inputs(spark, source_dir))
+    divisors = read_source(spark, source_dir, "divisors")
+    return divisor.published_levels(_constituents(spark, source_dir), divisors)
 
 
 def chained_divisor(
@@ -24,18 +26,20 @@ def chained_divisor(
 
 
 def corporate_action_divisor(
-    spark: SparkSession, source_dir: str, special_yield: float = divisor.SPECIAL_DIVIDEND_YIELD
+    spark: SparkSession, source_dir: str, special_yield: float = SPECIAL_DIVIDEND_YIELD
 ) -> DataFrame:
     """Adjust the published divisor for each split, special dividend, spin-off and member change."""
-    return divisor.divisor_adjustments(*_official_inputs(spark, source_dir), special_yield)
+    return divisor_adjustments(
+        _constituents(spark, source_dir),
+        read_source(spark, source_dir, "msf").select("date").distinct(),
+        read_source(spark, source_dir, "divisors"),
+        special_yield,
+    )
 
 
-def _official_inputs(
-    spark: SparkSession, source_dir: str
-) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    return (
+def _constituents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return divisor.float_constituents(
         read_source(spark, source_dir, "msf"),
         inputs.membership(spark, source_dir),
         read_source(spark, source_dir, "float_factors"),
-        read_source(spark, source_dir, "divisors"),
     )

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from capweave.functions.dates import Day, in_date_range
 from capweave.operators import ordering
-from capweave.operators.reshape import move_to_front
+from capweave.operators.reshape import drop_repeated_columns, move_to_front
 from capweave.plans import inputs
 from capweave.plans.inputs import EXTRACT_END, EXTRACT_START
 from capweave.securities import companies
 from capweave.sources.sql import query_sources
 from capweave.sources.tables import read_source, store_table
 
-TICKER_QUERY = "SELECT datadate, gvkey, cusip FROM {funda} WHERE array_contains(:tickers, tic)"
+TICKER_QUERY = "SELECT datadate, gvkey, cusip FROM {funda} WHERE tic IN :tickers"
 WATCH_LIST = ("QAAAAA", "QAALSP", "QAAXLE", "QABJDT", "QABUWI", "QAAAAA", "Q'ZZ")
 PRICE_COLUMNS = ("cusip", "permno", "date", "shrout", "prc", "ret", "retx")
 
@@ -69,7 +69,7 @@ def ticker_list_extract(
     query: str = TICKER_QUERY,
 ) -> DataFrame:
     """Run a SQL query over the sources, with a list of tickers safely bound as ``:tickers``."""
-    return query_sources(spark, source_dir, query, {"tickers": tickers})
+    return drop_repeated_columns(query_sources(spark, source_dir, query, {"tickers": tickers}))
 
 
 def price_window_extract(

@@ -58,7 +58,12 @@ def stream_hourly_weighted_rate(
 
 
 def _open(
-    spark: SparkSession, source_dir: str, source: str, data_dir: str | None, table: str, batches: int
+    spark: SparkSession,
+    source_dir: str,
+    source: str,
+    data_dir: str | None,
+    table: str,
+    batches: int,
 ) -> tuple[DataFrame, StreamTarget]:
     path = table_path(data_dir or scratch_folder(spark), table)
     feed = backfill_feed(spark, source_dir, source, f"{path}.landing", batches)

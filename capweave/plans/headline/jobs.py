@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from capweave.functions.dates import Day
 from capweave.indices import approximations, membership, portfolio, tracking
+from capweave.operators import profiling
 from capweave.plans import inputs
 from capweave.plans.inputs import EXTRACT_END, INDEX_START
 from capweave.sources.tables import read_source
@@ -52,6 +53,29 @@ def method_comparison_series(
     return approximations.compare_methods(_both_methods(spark, source_dir, start, end))
 
 
+def method_gap_summary(
+    spark: SparkSession, source_dir: str, start: Day = INDEX_START, end: Day = EXTRACT_END
+) -> DataFrame:
+    """Summarise the monthly gaps of method B to the official return, and of method A to B."""
+    gaps = method_comparison_series(spark, source_dir, start, end)
+    return profiling.describe(gaps, ["diff", "diff_a_less_b"])
+
+
+def method_correlation_matrix(
+    spark: SparkSession, source_dir: str, start: Day = INDEX_START, end: Day = EXTRACT_END
+) -> DataFrame:
+    """Correlate the official return and those of both methods with one another."""
+    returns = ["sprtrn", "ret_approx_a", "ret_approx_b"]
+    return profiling.correlation_matrix(_both_methods(spark, source_dir, start, end), returns)
+
+
+def index_growth_report(
+    spark: SparkSession, source_dir: str, start: Day = INDEX_START, end: Day = EXTRACT_END
+) -> DataFrame:
+    """Show how far small monthly gaps carry each method's level from the official one."""
+    return tracking.level_tracking(_both_methods(spark, source_dir, start, end))
+
+
 def index_family_returns(
     spark: SparkSession, source_dir: str, start: Day = INDEX_START, end: Day = EXTRACT_END
 ) -> DataFrame:

@@ -5,7 +5,9 @@ WITH deciles AS (
             // count(*) OVER (PARTITION BY date) AS decile
     FROM weighted_panel
     WHERE abs(prc) * shrout > 0
-        AND date IN (SELECT max(date) FROM weighted_panel WHERE month(date) = 12 GROUP BY year(date))
+        AND date IN (
+            SELECT max(date) FROM weighted_panel WHERE month(date) = 12 GROUP BY year(date)
+        )
 )
 SELECT decile::INT AS decile, date, count(*) AS n_securities, avg(ret) AS ewretd,
     sum(weight * ret) / nullif(sum(weight) FILTER (ret IS NOT NULL), 0) AS vwretd

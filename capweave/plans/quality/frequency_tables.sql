@@ -4,5 +4,6 @@ WITH counts AS (
     FROM repo_trades UNPIVOT INCLUDE NULLS (value FOR column_name IN (bus_tenor_bin, cusip))
     GROUP BY column_name, value
 )
-SELECT *, sum(freq) OVER (PARTITION BY column_name ORDER BY n_rows DESC, value NULLS LAST) AS cum_freq
+SELECT *,
+    sum(freq) OVER (PARTITION BY column_name ORDER BY n_rows DESC, value NULLS LAST) AS cum_freq
 FROM counts

@@ -7,7 +7,9 @@ WITH RECURSIVE ties AS (
     SELECT DISTINCT permno, permno FROM ties
     UNION ALL
     SELECT ties.permno, min(offered)
-    FROM (SELECT company, min(group_id) AS offered FROM smallest JOIN ties USING (permno) GROUP BY 1)
+    FROM (
+        SELECT company, min(group_id) AS offered FROM smallest JOIN ties USING (permno) GROUP BY 1
+    )
     JOIN ties USING (company)
     JOIN recurring.smallest AS known ON known.permno = ties.permno AND offered < known.group_id
     GROUP BY ties.permno

@@ -112,9 +112,7 @@ def _owner_spells(links: DataFrame, first_day: Day, last_day: Day) -> DataFrame:
     Within a year most pieces share their bounds, and only the best of those is kept. That bounds
     the pieces to be compared even if one security has most of the links.
     """
-    claim = record(
-        secondary=F.col("linkprim") != "P", age=-F.unix_date("linkdt"), gvkey="gvkey"
-    )
+    claim = record(secondary=F.col("linkprim") != "P", age=-F.unix_date("linkdt"), gvkey="gvkey")
     claims = links.dropna(subset="permno").select(
         "permno",
         F.col("linkdt").alias("first_day"),
@@ -122,7 +120,8 @@ def _owner_spells(links: DataFrame, first_day: Day, last_day: Day) -> DataFrame:
         claim.alias("claim"),
     )
     pieces = _yearly_pieces(claims, first_day, last_day)
-    best = pieces.groupBy("permno", "year", "first_day", "last_day").agg(F.min("claim").alias("claim"))
+    alike = pieces.groupBy("permno", "year", "first_day", "last_day")
+    best = alike.agg(F.min("claim").alias("claim"))
     settled = resolve_overlaps(best, ["permno", "year"], "first_day", "last_day", ["claim"])
     return settled.withColumn("gvkey", F.col("claim.gvkey")).drop("claim")
 

@@ -37,6 +37,6 @@ def backfill_feed(
             folder = table_path(source_dir, name)
         else:
             rows_per_file = min(math.ceil(table.count() / batches), MAX_ROWS_PER_FILE)
-            table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(landing)
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing, "overwrite")
     file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return read_feed(spark, folder, name, math.ceil(file_count / batches))

@@ -23,6 +23,7 @@ ACTIONS = {
     "resumption": ({"prc": None}, {"ret": None, "retx": None}),
     "nothing": ({}, {}),
 }
+SPELLS = {"addition": (DATE, DATE), "removal": (EVE, EVE)}
 
 
 def test_each_action_is_absorbed_by_the_divisor(spark, tmp_path):
@@ -34,7 +35,7 @@ def test_each_action_is_absorbed_by_the_divisor(spark, tmp_path):
             for date, change in zip([EVE, DATE], changes)
         ],
         membership=[
-            (security, 1, DATE if action == "addition" else EVE, EVE if action == "removal" else DATE)
+            (security, 1, *SPELLS.get(action, (EVE, DATE)))
             for security, action in enumerate(ACTIONS)
         ],
         divisors=[(1, EVE, 700.0), (1, DATE, None)],

@@ -31,7 +31,7 @@ def test_only_well_formed_real_days_are_parsed(spark):
 
 def test_calendar_tags_drop_the_time_of_day(spark):
     times = table(spark, "t timestamp_ntz", [("2019-10-21",), ("2023-03-31 12:00",)])
-    tags = (dates.month_end, dates.quarter_end, dates.previous_quarter_end, dates.next_quarter_start)
+    tags = dates.month_end, dates.quarter_end, dates.previous_quarter_end, dates.next_quarter_start
     assert_rows(
         times.select(*(dates.format_date(tag("t")) for tag in tags), dates.is_rebalance_month("t")),
         [

@@ -26,8 +26,10 @@ def test_change_carries_the_last_known_value(spark):
 
 def test_rolling_mean_needs_enough_values(spark):
     values = [1.0, 2.0, 6.0, None, None]
-    assert along(spark, values, lambda w: series.rolling_mean("x", w, 3)) == [None, None, 3, None, None]
-    assert along(spark, values, lambda w: series.rolling_mean("x", w, 3, 2)) == [None, 1.5, 3, 4, None]
+    full = along(spark, values, lambda w: series.rolling_mean("x", w, 3))
+    relaxed = along(spark, values, lambda w: series.rolling_mean("x", w, 3, min_count=2))
+    assert full == [None, None, 3, None, None]
+    assert relaxed == [None, 1.5, 3, 4, None]
 
 
 @pytest.mark.usefixtures("spark")

@@ -40,7 +40,8 @@ def test_older_versions_in_a_later_merge_change_nothing(spark, awkward_dir, tmp_
     deliveries = read_source(spark, awkward_dir, "msf_updates")
     updates.merge_deliveries(prices, deliveries.where("day(issued_at) > 1"))
     updates.merge_deliveries(prices, deliveries.where("day(issued_at) = 1"))
-    assert_matches_statement(updates.current_prices(prices), "price_updates_upsert", duck(awkward_dir))
+    merged = updates.current_prices(prices)
+    assert_matches_statement(merged, "price_updates_upsert", duck(awkward_dir))
 
 
 def test_refreshing_once_or_twice_equals_a_full_rebuild(spark, awkward_dir, tmp_path):

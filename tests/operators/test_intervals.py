@@ -38,8 +38,8 @@ def test_every_day_goes_to_the_preferred_spell_exactly_once(spark, spells):
         winners |= {(key, date): priority for date in days_of(first, last)}
     pieces = intervals.resolve_overlaps(
         table(spark, SCHEMA, spells), ["id"], "opens", "closes", ["priority"]
-    )
-    covered = [((p.id, d), p.priority) for p in pieces.collect() for d in days_of(p.opens, p.closes)]
+    ).collect()
+    covered = [((p.id, d), p.priority) for p in pieces for d in days_of(p.opens, p.closes)]
     assert sorted(covered) == sorted(winners.items())
 
 
@@ -54,7 +54,7 @@ def test_merged_spells_cover_the_same_days_and_never_touch(spark, spells):
 def test_depth_counts_the_spells_over_each_day(spark, spells):
     depth = Counter((key, date) for key, _, first, last in spells for date in days_of(first, last))
     stretches = intervals.spell_depth(table(spark, SCHEMA, spells), ["id"], "opens", "closes")
-    found = [((s.id, d), s.n_spells) for s in stretches.collect() for d in days_of(s.opens, s.closes)]
+    found = [((key, d), n) for key, *bounds, n in stretches.collect() for d in days_of(*bounds)]
     assert sorted(found) == sorted(depth.items())
 
 

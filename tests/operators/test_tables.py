@@ -24,7 +24,8 @@ def test_the_first_of_same_named_columns_stays(spark):
 
 def test_unpivot_and_pivot_undo_each_other(spark):
     cells = [(1, 0.5, None), (2, None, None)]
-    long = reshape.unpivot_long(table(spark, "id int, x double, y double", cells), ["id"], ["x", "y"])
+    wide = table(spark, "id int, x double, y double", cells)
+    long = reshape.unpivot_long(wide, ["id"], ["x", "y"])
     assert long.count() == 4
     assert_rows(reshape.pivot_wide(long, ["id"], "variable", "value", {"x": "x", "y": "y"}), cells)
 
@@ -81,10 +82,10 @@ def test_describe_matches_pandas(spark):
 
 
 def test_profiles_compare_numbers_by_value_and_text_exactly(spark):
-    cells = [(0.0, "é"), (-0.0, "é"), (None, "")]
-    tables = {"full": table(spark, "x double, s string", cells), "empty": table(spark, "d date", [])}
+    cells = [(0.0, "\u00e9"), (-0.0, "e\u0301"), (None, "")]
+    full, empty = table(spark, "x double, s string", cells), table(spark, "d date", [])
     assert_rows(
-        profiling.profile_tables(tables),
+        profiling.profile_tables({"full": full, "empty": empty}),
         [
             ("full", "x", "double", 3, 2, 1),
             ("full", "s", "string", 3, 3, 3),

@@ -68,14 +68,20 @@ def test_trading_days_match_by_period(series_of):
     lagged = timeseries.with_calendar_lag(series_of(TRADING_DAYS), "value", ["id"], "ME")
     assert_rows(
         by_day(lagged).drop("id", "added"),
-        [("2020-01-15", 1, None), ("2020-01-30", 2, None), ("2020-02-28", 3, 2), ("2020-03-31", 4, 3)],
+        [
+            ("2020-01-15", 1, None),
+            ("2020-01-30", 2, None),
+            ("2020-02-28", 3, 2),
+            ("2020-03-31", 4, 3),
+        ],
     )
 
 
 def test_aligning_by_label_keeps_only_the_grid(series_of):
     rows = series_of(TRADING_DAYS)
     lagged = timeseries.with_calendar_lag(rows, "value", ["id"], "ME", align="label")
-    assert_rows(by_day(lagged), [("A", "2020-02-29", None, 2, True), ("A", "2020-03-31", 4, 3, False)])
+    on_grid = [("A", "2020-02-29", None, 2, True), ("A", "2020-03-31", 4, 3, False)]
+    assert_rows(by_day(lagged), on_grid)
 
 
 def test_a_lag_by_the_hour(spark):
@@ -87,7 +93,8 @@ def test_a_lag_by_the_hour(spark):
 
 def test_resampling_takes_the_last_known_value(series_of):
     months = timeseries.resample_last(series_of(TRADING_DAYS), ["value"], ["id"], "ME")
-    assert_rows(by_day(months).drop("id"), [("2020-01-31", 2), ("2020-02-29", 3), ("2020-03-31", 4)])
+    expected = [("2020-01-31", 2), ("2020-02-29", 3), ("2020-03-31", 4)]
+    assert_rows(by_day(months).drop("id"), expected)
 
 
 def test_the_grid_includes_periods_that_nobody_has(series_of):

@@ -52,6 +52,6 @@ def test_a_cluster_must_name_its_shared_folder():
 )
 def test_bound_values_are_never_read_as_sql(spark, tickers, expected):
     accounts = table(spark, "tic string", [("A",), ("a",), ("O'B",), (None,)])
-    query = "SELECT tic FROM {funda} WHERE array_contains(:tickers, tic)"
+    query = "SELECT tic FROM {funda} WHERE tic IN :tickers"
     found = run_query(spark, query, {"funda": accounts}, {"tickers": tickers})
     assert_rows(found, [(ticker,) for ticker in expected])

@@ -58,7 +58,8 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SOURCES:
         path = Path(source_dir) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 

@@ -23,7 +23,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_a_job_takes_settings_and_stores_its_result(spark, awkward_dir, tmp_path):
     settings = ["--set", 'columns=["date"]', "--set", "start=1990-04-01", "--set", "end=1990-04-30"]
     output = str(tmp_path / "april")
-    cli.main(["run", "price_window_extract", "--source", awkward_dir, *settings, "--output", output])
+    folders = ["--source", awkward_dir, "--output", output]
+    cli.main(["run", "price_window_extract", *folders, *settings])
     assert_rows(spark.read.parquet(output).distinct(), [(day("1990-04-30"),)])
 
 
