@@ -32,6 +32,11 @@ def rows_of(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def number_array(columns: Iterable[ColumnOrName]) -> Column:
+    """An array of numeric columns, as doubles."""
+    return F.array(*(as_column(column).cast("double") for column in columns))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
     return reduce(operator.and_, conditions)

@@ -1,4 +1,4 @@
-"""Aggregate expressions. Each reduces map-side, so a hot group costs no more than any other."""
+"""Statistical expressions. The aggregates reduce map-side, so a hot group costs no extra."""
 
 from __future__ import annotations
 
@@ -9,10 +9,23 @@ from pyspark.sql import functions as F
 
 from capweave.functions.columns import ColumnOrName, as_column
 
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+
 # 2**16 registers give distinct counts a standard error of 0.4%, in 64 KB per sketch.
 SKETCH_BITS = 16
 # An estimated quantile is off by at most one part in this many of the rows.
 RANK_ACCURACY = 1000
+# No positive double is as small as 2**-1075.
+_LEAST_EXPONENT = -1075
+
+
+def log_bin(value: ColumnOrName, per_doubling: int) -> Column:
+    """A histogram bin, numbered in the order of the values, that needs no knowledge of their range.
+
+    Bins are of equal relative width, so the range of doubles bounds how many there can be.
+    """
+    doublings = F.log2(F.abs(value)) - _LEAST_EXPONENT
+    return F.coalesce((F.signum(value) * doublings * per_doubling).cast("int"), F.lit(0))
 
 
 def total(value: ColumnOrName) -> Column:

@@ -1,6 +1,6 @@
-"""Summaries that describe a table: profiles, frequencies, statistics and correlations.
+"""Summaries that describe a table: profiles, frequencies and correlations.
 
-The exact ones start by counting each distinct value, which flattens a dominant value map-side.
+Counting each distinct value comes first, which flattens a dominant value map-side.
 """
 
 from __future__ import annotations
@@ -13,15 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capweave.functions import stats
-from capweave.functions.dates import Day, in_date_range
+from capweave.functions.columns import number_array
 from capweave.operators.joins import stack
 from capweave.operators.ordering import nulls_last, with_ranks, with_running_totals
 from capweave.operators.reshape import unpivot_long
 from capweave.sources.scratch import materialize
 from capweave.sources.tables import literal_table
 
-QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column of each named table: its type, and its row, non-null and distinct counts."""
@@ -92,37 +90,12 @@ def value_counts(df: DataFrame, columns: Sequence[str], distinct: str | None = N
     return with_ranks(counts, ["column_name"], [-F.col("n_rows")], "count_rank")
 
 
-def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per ``variable``: count, mean, sample deviation, extremes and exact quartiles."""
-    lines = literal_table(df.sparkSession, line=range(len(columns)), variable=columns)
-    return _summarise(_count_numbers(df, columns).withColumnRenamed("position", "line"), lines)
-
-
-def describe_by_period(
-    df: DataFrame,
-    columns: Sequence[str],
-    periods: Mapping[str, tuple[Day, Day]],
-    date: str = "date",
-) -> DataFrame:
-    """``describe`` for each named range of dates. The ranges may overlap."""
-    flags = {f"_in_{i}": in_date_range(date, *bounds) for i, bounds in enumerate(periods.values())}
-    # Values are counted once, per combination of periods, and only the counts are then repeated.
-    counts = _count_numbers(df.withColumns(flags), columns, by=list(flags))
-    per_period = counts.select("*", F.posexplode(F.array(*flags)).alias("period", "inside"))
-    period_names, variables = zip(*product(periods, columns))
-    lines = literal_table(
-        df.sparkSession, line=range(len(variables)), period_name=period_names, variable=variables
-    )
-    line = f"period * {len(columns)} + position AS line"
-    return _summarise(per_period.where("inside").selectExpr(line, "value", "copies"), lines)
-
-
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ordered pair of columns, ``n_pairs`` and ``correlation`` over the rows that have both."""
     first, second = zip(*product(columns, repeat=2))
     cells = literal_table(df.sparkSession, cell=range(len(first)), series_a=first, series_b=second)
     pairs = (
-        df.selectExpr(f"{_number_array(columns)} AS numbers")
+        df.select(number_array(columns).alias("numbers"))
         .selectExpr("numbers", "posexplode(numbers) AS (i, a)")
         .selectExpr("i", "a", "posexplode(numbers) AS (j, b)")
     )
@@ -133,49 +106,6 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cells.join(measured, "cell", "left").drop("cell").fillna(0, "n_pairs")
 
 
-def _number_array(columns: Sequence[str]) -> str:
-    return f"array({', '.join(f'double(`{name}`)' for name in columns)})"
-
-
 def _values(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
     mixed = len({df.schema[name].dataType for name in columns}) > 1
     return unpivot_long(df, ids, columns, "column_name", as_type="string" if mixed else None)
-
-
-def _count_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The ``copies`` of each non-null ``value`` in the column at each ``position``."""
-    cells = df.selectExpr(*by, f"posexplode({_number_array(columns)}) AS (position, value)")
-    groups = cells.where("value IS NOT NULL").groupBy(*cells.columns)
-    return materialize(groups.agg(F.count("*").alias("copies")))
-
-
-def _summarise(counts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Statistics of the counted values for every ``line`` of the report, also the empty ones.
-
-    Spark's own exact percentile gathers a group's values in one task. Here they are ordered
-    across the cluster, and each quartile is read off their running count.
-    """
-    placed = with_running_totals(
-        counts,
-        ["line"],
-        ["value"],
-        running={"through": "copies"},
-        overall={"size": "copies", "total": F.expr("value * copies")},
-    )
-
-    def quartile(q: float) -> str:
-        below = f"min(IF(through > floor({q}D * (size - 1)), value, NULL))"
-        above = f"min(IF(through > ceil({q}D * (size - 1)), value, NULL))"
-        return f"{below} + ({above} - {below}) * ({q}D * (max(size) - 1) % 1)"
-
-    squares = "sum(copies * pow(value - total / size, 2))"
-    measures = {
-        "n": "max(size)",
-        "mean": "max(total / size)",
-        "std": f"sqrt(try_divide(IF(min(value) < max(value), {squares}, 0), max(size) - 1))",
-        "min": "min(value)",
-        **{name: quartile(q) for name, q in QUARTILES.items()},
-        "max": "max(value)",
-    }
-    summary = placed.groupBy("line").agg(*(F.expr(f"{sql} AS {n}") for n, sql in measures.items()))
-    return lines.join(summary, "line", "left").drop("line").fillna(0, "n")

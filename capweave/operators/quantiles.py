@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capweave.functions.series import before, rolling_mean, timeline
+from capweave.functions.stats import log_bin
 from capweave.operators.joins import join_null_safe
 from capweave.operators.ordering import with_running_totals
 from capweave.sources.scratch import materialize
@@ -105,10 +106,9 @@ def approx_weighted_quantiles(
     """
     _check_fractions(quantiles)
     rows = _usable(df, value, weight, by).where("_weight > 0")
-    coarse = f"struct(signum(_value), floor(log2(abs(_value)) * {BINS_PER_DOUBLING}))"
     group = Window.partitionBy(*by)
     bins = (
-        _histogram(rows, by, coarse)
+        _histogram(rows, by, log_bin("_value", BINS_PER_DOUBLING))
         .withColumns({"n_used": F.sum("_rows").over(group), "_total": F.sum("_mass").over(group)})
         .withColumn("quantile", F.explode(F.lit(sorted({float(q) for q in quantiles}))))
         .withColumn("_below", F.lit(0.0))
@@ -180,8 +180,8 @@ def _interpolate(b: str) -> str:
     END"""
 
 
-def _histogram(rows: DataFrame, keys: Sequence[str], bin_of_value: str) -> DataFrame:
-    return rows.groupBy(*keys, F.expr(bin_of_value).alias("_bin")).agg(
+def _histogram(rows: DataFrame, keys: Sequence[str], bin_of_value: Column) -> DataFrame:
+    return rows.groupBy(*keys, bin_of_value.alias("_bin")).agg(
         F.count("*").alias("_rows"),
         F.sum("_weight").alias("_mass"),
         F.min("_value").alias("_low"),
@@ -209,5 +209,5 @@ def _refine(rows: DataFrame, wide_bins: DataFrame, by: Sequence[str]) -> DataFra
         .select(*rows.columns, F.inline("_wide"))
         .where("_value BETWEEN _low AND _high")
     )
-    fine = f"floor((_value - _low) / (_high - _low) * {BINS_PER_REFINEMENT})"
+    fine = F.expr(f"floor((_value - _low) / (_high - _low) * {BINS_PER_REFINEMENT})")
     return _histogram(inside, [*by, *search], fine)

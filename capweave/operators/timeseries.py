@@ -16,6 +16,7 @@ from pyspark.sql.types import DateType
 from capweave.functions.columns import ColumnOrName, as_column
 from capweave.functions.periods import period_label, period_ordinal
 from capweave.functions.series import is_first
+from capweave.operators.checks import reject_repeats
 
 
 def lag_name(column: str, lags: int, prefix: str = "L") -> str:
@@ -70,7 +71,7 @@ def with_calendar_lag(
 ) -> DataFrame:
     """Add a column's last known value from exactly ``lags`` periods earlier, and ``added``.
 
-    ``df`` has one row per id and date. A lag that lands in a period without a row adds one, dated
+    No id may have a date twice. A lag that lands in a period without a row adds one, dated
     with the period's label, but only within the periods spanned by the dates of ``span`` (by
     default the table's own). Rows without an id or date, or with neither a value nor a lag, are
     dropped. ``align="label"`` also drops the rows that are not dated exactly on their period's
@@ -114,7 +115,7 @@ class _CalendarLag:
         series = Window.partitionBy(*self.ids).orderBy("_period")
         closing_date = F.max(F.when(value.isNotNull(), date)).over(series.rangeBetween(0, 0))
         receivers = F.count_if(kept).over(series.rangeBetween(self.lags, self.lags))
-        linked = rows.withColumns(
+        linked = reject_repeats(rows, self.ids, self.date, "_period").withColumns(
             {
                 self.name: value_periods_ago(value, self.ids, "_period", self.date, self.lags),
                 "_unreceived": (date == closing_date) & (receivers == 0),

@@ -14,7 +14,7 @@ from capweave.sources.schemas import PANEL, PRICE_DELIVERIES
 from capweave.sources.scratch import scratch_folder
 from capweave.sources.tables import read_source, table_path
 from capweave.streaming import queries
-from capweave.streaming.feeds import backfill_feed
+from capweave.streaming.feeds import backfill_feed, state_partitions
 from capweave.streaming.sinks import StreamTarget
 
 BATCHES = 3
@@ -67,7 +67,8 @@ def _open(
 ) -> tuple[DataFrame, StreamTarget]:
     path = table_path(data_dir or scratch_folder(spark), table)
     feed = backfill_feed(spark, source_dir, source, f"{path}.landing", batches)
-    return feed, StreamTarget(path, checkpoint=f"{path}.checkpoint")
+    partitions = state_partitions(spark, source_dir, source)
+    return feed, StreamTarget(path, f"{path}.checkpoint", partitions=partitions)
 
 
 def _lookups(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from capweave.functions.dates import Day
 from capweave.indices import approximations, membership, portfolio, tracking
-from capweave.operators import profiling
+from capweave.operators.describe import describe
+from capweave.operators.profiling import correlation_matrix
 from capweave.plans import inputs
 from capweave.plans.inputs import EXTRACT_END, INDEX_START
+from capweave.sources.scratch import materialize
 from capweave.sources.tables import read_source
 
 
@@ -58,7 +60,7 @@ def method_gap_summary(
 ) -> DataFrame:
     """Summarise the monthly gaps of method B to the official return, and of method A to B."""
     gaps = method_comparison_series(spark, source_dir, start, end)
-    return profiling.describe(gaps, ["diff", "diff_a_less_b"])
+    return describe(materialize(gaps), ["diff", "diff_a_less_b"])
 
 
 def method_correlation_matrix(
@@ -66,7 +68,7 @@ def method_correlation_matrix(
 ) -> DataFrame:
     """Correlate the official return and those of both methods with one another."""
     returns = ["sprtrn", "ret_approx_a", "ret_approx_b"]
-    return profiling.correlation_matrix(_both_methods(spark, source_dir, start, end), returns)
+    return correlation_matrix(_both_methods(spark, source_dir, start, end), returns)
 
 
 def index_growth_report(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from capweave.functions import stats
 from capweave.functions.dates import Day
-from capweave.operators import profiling, sets
+from capweave.operators import describe, profiling, sets
 from capweave.operators.joins import broadcast_by_date, stack
 from capweave.plans import inputs
 from capweave.securities import validation
@@ -61,9 +61,9 @@ def approx_yearly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count("ret").alias("n_returns"),
         stats.approx_distinct("permno").alias("approx_securities"),
         stats.approx_distinct("permco").alias("approx_issuers"),
-        stats.approx_quantiles("ret", list(profiling.QUARTILES.values())).alias("quartiles"),
+        stats.approx_quantiles("ret", list(stats.QUARTILES.values())).alias("quartiles"),
     )
-    quartiles = {name: F.get("quartiles", i) for i, name in enumerate(profiling.QUARTILES)}
+    quartiles = {name: F.get("quartiles", i) for i, name in enumerate(stats.QUARTILES)}
     return sketched.withColumns(quartiles).drop("quartiles")
 
 
@@ -71,7 +71,7 @@ def describe_columns(
     spark: SparkSession, source_dir: str, table: str = "msf", columns: Sequence[str] = PRICE_FIGURES
 ) -> DataFrame:
     """Summarise numeric columns: count, mean, deviation, extremes and exact quartiles."""
-    return profiling.describe(read_source(spark, source_dir, table), columns)
+    return describe.describe(read_source(spark, source_dir, table), columns)
 
 
 def describe_by_period(
@@ -79,7 +79,7 @@ def describe_by_period(
 ) -> DataFrame:
     """Summarise monthly returns for the full sample and for named, overlapping periods."""
     prices = read_source(spark, source_dir, "msf")
-    return profiling.describe_by_period(prices, ["ret", "retx"], periods)
+    return describe.describe_by_period(prices, ["ret", "retx"], periods)
 
 
 def frequency_tables(

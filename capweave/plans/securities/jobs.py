@@ -9,11 +9,11 @@ from capweave.functions import caps
 from capweave.functions.dates import Day, month_before
 from capweave.functions.delisting import return_treatments
 from capweave.functions.identifiers import cusip9
+from capweave.functions.stats import QUARTILES
 from capweave.indices.divisor import with_float_caps
 from capweave.operators.groups import with_leave_one_out_sum
 from capweave.operators.intervals import join_spells
 from capweave.operators.joins import broadcast_by_date
-from capweave.operators.profiling import QUARTILES
 from capweave.operators.quantiles import weighted_quantiles
 from capweave.operators.weighted import with_weighted_mean
 from capweave.plans import inputs

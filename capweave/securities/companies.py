@@ -84,9 +84,7 @@ def security_families(prices: DataFrame, links: DataFrame) -> DataFrame:
     Two securities are connected if they ever share either vendor's company identifier. Each is
     tied only to the smallest security of that company, never to all its siblings.
     """
-    by_issuer = prices.select("permno", F.concat(F.lit("permco:"), "permco").alias("company"))
-    by_link = usable_links(links).select("permno", F.concat(F.lit("gvkey:"), "gvkey"))
-    ties = materialize(by_issuer.union(by_link).dropna(subset="permno").distinct())
+    ties = materialize(_ties(prices, "permco").union(_ties(usable_links(links), "gvkey")))
     stars = with_group_aggregates(ties, ["company"], {"hub": F.min("permno")})
     components = connected_components(stars, "permno", "hub").withColumnRenamed("node", "permno")
     placed = ties.select("permno").distinct().join(components, "permno", "left")
@@ -95,6 +93,12 @@ def security_families(prices: DataFrame, links: DataFrame) -> DataFrame:
     return with_group_aggregates(families, ["component"], measures).drop("component")
 
 
+def _ties(rows: DataFrame, identifier: str) -> DataFrame:
+    """The distinct pairs of a security and a ``company``, named with its kind of identifier."""
+    pairs = rows.select("permno", identifier).dropna().distinct()
+    return pairs.selectExpr("permno", f"concat('{identifier} ', {identifier}) AS company")
+
+
 def _yearly_pieces(spells: DataFrame, first_day: Day, last_day: Day) -> DataFrame:
     """Clip spells to the span, closing open ends, and cut them at each new year."""
     clipped = spells.dropna(subset="first_day").withColumns(

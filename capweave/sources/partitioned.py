@@ -31,14 +31,13 @@ class YearPartitionedTable:
     years_per_partition: int = 1
 
     def exists(self) -> bool:
-        """True once the table has been written in full."""
-        return bool(files.read_note(self.spark, self._note_path))
+        """True once an ``overwrite`` has run to its end."""
+        return files.exists(self.spark, f"{self.path}/_SUCCESS")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        files.write_note(self.spark, self._note_path, {})
-        self._write(rows, overwrite_mode="static")
         self._set_pending([])
+        self._write(rows, overwrite_mode="static")
 
     def read(self, start: Day | None = None, end: Day | None = None) -> DataFrame:
         """The rows from ``start`` through ``end``, opening only the partitions that hold them."""

@@ -6,11 +6,13 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from capweave.operators.tuning import SHUFFLE_PARTITIONS
 from capweave.sources import files
 from capweave.sources.schemas import SOURCES
 from capweave.sources.tables import read_source, table_path
 
-MAX_ROWS_PER_FILE = 250_000
+MIN_ROWS_PER_FILE = 25_000
+BYTES_PER_PARTITION = 64 * 2**20
 
 
 def read_feed(
@@ -36,7 +38,20 @@ def backfill_feed(
         if len(table.inputFiles()) >= max(batches, 2):
             folder = table_path(source_dir, name)
         else:
-            rows_per_file = min(math.ceil(table.count() / batches), MAX_ROWS_PER_FILE)
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing, "overwrite")
+            _deal_into_files(table, landing, batches)
     file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return read_feed(spark, folder, name, math.ceil(file_count / batches))
+
+
+def state_partitions(spark: SparkSession, source_dir: str, name: str) -> int:
+    """Enough partitions for the cores and for a source table's size, up to the session's number."""
+    by_size = files.fingerprint(spark, table_path(source_dir, name))["bytes"] // BYTES_PER_PARTITION
+    return min(max(spark.sparkContext.defaultParallelism, by_size), SHUFFLE_PARTITIONS.of(spark))
+
+
+def _deal_into_files(table: DataFrame, folder: str, batches: int) -> None:
+    """Copy a table, without a shuffle, into files small enough to give every batch several."""
+    per_batch = math.ceil(table.count() / batches)
+    per_core = math.ceil(per_batch / table.sparkSession.sparkContext.defaultParallelism)
+    per_file = min(per_batch, max(per_core, MIN_ROWS_PER_FILE))
+    table.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(folder)

@@ -10,7 +10,7 @@ from capweave.indices.market import equal_weighted_index
 from capweave.securities.collateral import AMOUNT, lending_totals
 from capweave.securities.panel import build_panel
 from capweave.securities.updates import merge_deliveries, price_table
-from capweave.streaming.sinks import StreamTarget, state_on_disk
+from capweave.streaming.sinks import StreamTarget
 
 DELIVERY_COLUMNS = ("update_id", "issued_at")
 
@@ -40,8 +40,7 @@ def append_panel_rows(
     """Append a panel row for each standing delivery. The state is the ids seen so far."""
     standing = deliveries.where("NOT withdrawn")
     panel = build_panel(standing, names, delistings, keep=DELIVERY_COLUMNS)
-    with state_on_disk(deliveries.sparkSession):
-        return target.append(panel.dropDuplicates(["update_id"]))
+    return target.append(panel.dropDuplicates(["update_id"]), large_state=True)
 
 
 def keep_hourly_rates(trades: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -50,5 +49,4 @@ def keep_hourly_rates(trades: DataFrame, target: StreamTarget) -> StreamingQuery
     directed = trades.dropna(subset="trade_direction")
     needed = directed.select("trade_id", hour, "trade_direction", "rate", AMOUNT)
     hours = needed.dropDuplicates(["trade_id"]).groupBy("hour_start", "trade_direction")
-    with state_on_disk(trades.sparkSession):
-        return target.mirror(hours.agg(*lending_totals()))
+    return target.mirror(hours.agg(*lending_totals()), large_state=True)

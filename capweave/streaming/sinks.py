@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from capweave.operators.tuning import SHUFFLE_PARTITIONS
+from capweave.session import session_settings
+
 _STATE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STATE}.providerClass": (
@@ -19,39 +21,26 @@ _STATE_ON_DISK = {
 }
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started in this block keep their state in RocksDB, as it may outgrow the heap.
-
-    A query copies the settings when it starts. Those that the session makes itself are respected.
-    """
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class StreamTarget:
     """Where a stream keeps its table and its checkpoint; both must be on shared storage.
 
     With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped. Without one it
-    works through the files that are there and ends.
+    works through the files that are there and ends. ``partitions`` is the number of parts its
+    state has for life, each committed in every batch; by default the session's shuffle partitions.
     """
 
     path: str
     checkpoint: str
     interval: str | None = None
+    partitions: int | None = None
 
-    def append(self, rows: DataFrame) -> StreamingQuery:
+    def append(self, rows: DataFrame, large_state: bool = False) -> StreamingQuery:
         """Append each row exactly once; Spark's log in the table hides any unfinished files."""
-        return self._start(rows.writeStream.format("parquet").option("path", self.path))
+        writer = rows.writeStream.format("parquet").option("path", self.path)
+        return self._start(rows.sparkSession, writer, large_state)
 
-    def mirror(self, aggregate: DataFrame) -> StreamingQuery:
+    def mirror(self, aggregate: DataFrame, large_state: bool = False) -> StreamingQuery:
         """Rewrite the table from the aggregate's state after each batch.
 
         This suits aggregates by calendar period, which stay small however many rows arrive.
@@ -60,12 +49,25 @@ class StreamTarget:
         def rewrite(state: DataFrame, _batch_id: int) -> None:
             state.write.mode("overwrite").parquet(self.path)
 
-        return self._start(aggregate.writeStream.outputMode("complete").foreachBatch(rewrite))
+        writer = aggregate.writeStream.outputMode("complete").foreachBatch(rewrite)
+        return self._start(aggregate.sparkSession, writer, large_state)
 
     def merge(self, rows: DataFrame, apply: Callable[[DataFrame], None]) -> StreamingQuery:
         """Hand each batch to ``apply``, which must give the same table if it gets one twice."""
-        return self._start(rows.writeStream.foreachBatch(lambda batch, _id: apply(batch)))
-
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        writer = rows.writeStream.foreachBatch(lambda batch, _batch_id: apply(batch))
+        return self._with_trigger(writer).start()
+
+    def _start(
+        self, spark: SparkSession, writer: DataStreamWriter, large_state: bool
+    ) -> StreamingQuery:
+        """Start a stateful query. State that may outgrow the heap is kept on disk."""
+        settings = dict(_STATE_ON_DISK) if large_state else {}
+        if self.partitions is not None:
+            settings[SHUFFLE_PARTITIONS.key] = str(self.partitions)
+        # A query copies the session's settings when it starts.
+        with session_settings(spark, settings):
+            return self._with_trigger(writer).start()
+
+    def _with_trigger(self, writer: DataStreamWriter) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
+        return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint)

@@ -7,10 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from capweave.operators import tuning
-from capweave.session import create_session
+from capweave.session import create_session, session_settings
 from tests.awkward import awkward_tables
-from tests.support import session_settings, write_sources
+from tests.support import AS_IF_HUGE, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -51,15 +50,7 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make a handful of rows take the paths that are meant for very large tables."""
-    settings = {
-        tuning.MIN_BLOCK_ROWS.key: "1",
-        tuning.HOT_GROUP_ROWS.key: "3",
-        tuning.FINAL_GRAPH_EDGES.key: "2",
-        tuning.SHUFFLE_PARTITIONS.key: "2",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from capweave.functions import dates
 from capweave.functions.periods import period_label, period_ordinal
-from tests.support import assert_rows, day, moment, session_settings, table
+from capweave.session import session_settings
+from tests.support import assert_rows, day, moment, table
 
 LABELLED_AT_END = ["D", "W", "ME", "QE", "YE", "BME", "BQE", "BYE"]
 LABELLED_AT_START = ["B", "MS", "QS", "YS", "BMS", "BQS", "BYS"]

@@ -2,24 +2,46 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from capweave.plans.catalog import all_jobs, stated_jobs
-from tests.support import assert_matches_statement, duck, physical_plan, session_settings
+from capweave.session import session_settings
+from tests.support import AS_IF_HUGE, assert_matches_statement, duck, physical_plan
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+SETTINGS = {
+    "sample": {},
+    "awkward": {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/New_York"},
+}
 
 
-@pytest.mark.parametrize("name", stated_jobs())
-def test_on_sample_tables(spark, small_dir, name):
-    assert_matches_statement(all_jobs()[name](spark, small_dir), name, duck(small_dir))
+def compare(spark, name, source_dir, settings):
+    with session_settings(spark, settings):
+        result = all_jobs()[name](spark, source_dir)
+        plan = physical_plan(result)
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+        assert_matches_statement(result, name, duck(source_dir))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, awkward_dir):
+    """The selected comparisons, started side by side, since one alone leaves most cores idle."""
+    folders = {"sample": small_dir, "awkward": awkward_dir}
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(
+            compare, spark.newSession(), name, folders[tables], SETTINGS[tables]
+        )
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", stated_jobs())
-def test_on_awkward_tables_with_the_plans_for_large_ones(spark, awkward_dir, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        result = all_jobs()[name](spark, awkward_dir)
-        plan = physical_plan(result)
-        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
-        assert_matches_statement(result, name, duck(awkward_dir))
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_job_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()

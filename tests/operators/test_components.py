@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from capweave.operators import tuning
 from capweave.operators.components import connected_components
-from tests.support import session_settings, table
+from capweave.session import session_settings
+from tests.support import table
 
 
 @pytest.mark.parametrize("final_edges", [0, 100, 10_000])

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from capweave.operators import ordering, tuning
-from tests.support import assert_rows, physical_plan, session_settings, table
+from capweave.session import session_settings
+from tests.support import assert_rows, physical_plan, table
 
 SCHEMA = "g string, at timestamp_ntz, id int, amount double"
 

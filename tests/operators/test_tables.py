@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from capweave.operators import joins, profiling, reshape, sets
+from capweave.operators.describe import describe
 from tests.support import assert_rows, table
 
 
@@ -71,7 +72,7 @@ def test_describe_matches_pandas(spark):
     schema = "tied int, far double, constant double, lone double, empty double"
     numbers = table(spark, schema, rows)
     assert_rows(
-        profiling.describe(numbers, numbers.columns),
+        describe(numbers, numbers.columns),
         [
             *((name, 102, *frame[name].describe().tolist()[1:]) for name in frame),
             ("constant", 102, 0.1, 0.0, *[0.1] * 5),

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import io
 import itertools
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -16,12 +15,22 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
+from capweave.operators import tuning
 from capweave.plans.catalog import sql_statement
 from capweave.sources.schemas import SOURCES
 
 day = dt.date.fromisoformat
 moment = dt.datetime.fromisoformat
 
+# Settings under which a handful of rows takes the paths that are meant for very large tables.
+AS_IF_HUGE = {
+    tuning.MIN_BLOCK_ROWS.key: "1",
+    tuning.HOT_GROUP_ROWS.key: "3",
+    tuning.FINAL_GRAPH_EDGES.key: "2",
+    tuning.SHUFFLE_PARTITIONS.key: "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -63,22 +72,6 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-@contextmanager
-def session_settings(spark, settings):
-    """Change session settings for the length of a block."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class Stopped(Exception):
     """Stands in for the loss of the whole application."""
 
@@ -101,9 +94,7 @@ def stop_at_call(owner, name: str, call: int = 1, after: bool = False):
 
 def physical_plan(df) -> str:
     """The plan that Spark would start with, as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain()
-    return text.getvalue()
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_rows(actual, expected, tolerance: float = 1e-12) -> None:
