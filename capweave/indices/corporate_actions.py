@@ -83,7 +83,7 @@ def divisor_adjustments(
     openings = levels.selectExpr("indno", "caldt AS previous_date", "divisor", "index_level")
 
     actions = _find_actions(_compare_with_neighbours(members, dates, special_yield))
-    entries = actions.join(openings, ["indno", "previous_date"])
+    entries = actions.join(materialize(openings), ["indno", "previous_date"])
     steps = materialize(entries.withColumn("step", F.expr("cap_change / index_level")))
     journal = with_running_totals(steps, ["indno", "date"], ["permno", "action"], {"moved": "step"})
     return journal.selectExpr(

@@ -63,17 +63,19 @@ def lending_per_security(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """The month's lending against each price row whose security served as collateral.
 
     Trades are totalled per code and month before the join, so a popular collateral costs one row
-    a month. Only the prices of the months with trades take part.
+    a month. The totals are written out, which lets Spark's skew join split a code that many price
+    rows share. Only the prices of the months with trades take part.
     """
     unique = distinct_trades(trades.dropna(subset="cusip"), ["cusip", "trade_ts", "rate", AMOUNT])
     monthly = unique.groupBy(F.col("cusip").alias("cusip9"), month_start("trade_ts").alias("month"))
+    lending = materialize(monthly.agg(*lending_totals()))
 
-    first_day = trades.agg(month_start(F.min("trade_ts"))).scalar()
-    last_day = trades.agg(month_end(F.max("trade_ts"))).scalar()
+    first_day = lending.agg(F.min("month")).scalar()
+    last_day = lending.agg(month_end(F.max("month"))).scalar()
     coded = prices.where(F.col("date").between(first_day, last_day)).withColumns(
         {"cusip9": cusip9("cusip"), "month": month_start("date")}
     )
-    matched = coded.join(monthly.agg(*lending_totals()), ["cusip9", "month"])
+    matched = coded.join(lending, ["cusip9", "month"])
     share = F.try_divide("total_amount", caps.plain_cap() * caps.SHARES_PER_UNIT)
     return matched.select(
         "permno",

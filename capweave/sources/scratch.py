@@ -1,7 +1,8 @@
 """Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
 
-A written table outlives any executor, is read back column by column, and tells Spark its true
-size, so Spark broadcasts it exactly when it is small.
+A written table outlives any executor and is read back column by column. As one side of a join it
+tells Spark its true size, so it is broadcast when small. Otherwise it gets a shuffle of its own,
+without which Spark cannot split a skewed key on the other side.
 """
 
 from __future__ import annotations
