@@ -15,6 +15,7 @@ Frequencies go by the offset aliases known from pandas:
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -157,3 +158,9 @@ def period_ordinal(time: ColumnOrName, freq: str) -> Column:
 def period_label(ordinal: ColumnOrName, freq: str) -> Column:
     """The date that names a numbered period, or its starting time for periods below a day."""
     return _frequency(freq).label(as_column(ordinal))
+
+
+def first_day_of_month(ordinal: int) -> dt.date:
+    """The first day of the month with this ordinal."""
+    year, month = divmod(ordinal, 12)
+    return dt.date(year, month + 1, 1)

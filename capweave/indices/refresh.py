@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from capweave.functions.dates import Day
-from capweave.functions.periods import period_ordinal
+from capweave.functions.dates import Day, in_date_range
+from capweave.functions.periods import first_day_of_month, period_ordinal
 from capweave.indices.market import market_indices, with_prior_cap, without_first_date
 from capweave.securities.panel import build_panel, with_lookback
-from capweave.sources.partitioned import YearPartitionedTable
+from capweave.sources.partitioned import DatePartitionedTable, months_of
 from capweave.sources.schemas import MARKET_INDICES
 
-YEARS_PER_PARTITION = 10
+MONTHS_PER_PARTITION = 120
 
 
 @dataclass(frozen=True)
@@ -48,32 +47,27 @@ class MarketIndexStore:
         """
         self._table.recover()
         month = period_ordinal("date", "ME")
-        changed = with_lookback(changes, self.start, self.end).agg(F.collect_set(month)).first()[0]
+        changed = months_of(with_lookback(changes, self.start, self.end))
         if not changed:
             return
         affected = sorted({m + step for m in changed for step in (0, 1)})
         needed = sorted({m - step for m in affected for step in (0, 1)})
         # The plain range is implied by the list, but only a range can skip Parquet row groups.
-        nearby = F.col("date").between(_first_day(needed[0]), _first_day(needed[-1] + 1))
+        bounds = first_day_of_month(needed[0]), first_day_of_month(needed[-1] + 1)
+        nearby = in_date_range("date", *bounds)
         fresh = self._compute(prices.where(nearby & month.isin(needed))).where(month.isin(affected))
-        years = {_first_day(m).year for m in affected}
-        unaffected = self._table.read_partitions(years).where(~month.isin(affected))
-        self._table.replace(years, unaffected.unionByName(fresh))
+        unaffected = self._table.read_partitions(affected).where(~month.isin(affected))
+        self._table.replace(affected, unaffected.unionByName(fresh))
 
     def load(self) -> DataFrame:
         """The stored indices."""
         return without_first_date(self._table.read())
 
-    @property
-    def _table(self) -> YearPartitionedTable:
+    @cached_property
+    def _table(self) -> DatePartitionedTable:
         spark = self.names.sparkSession
-        return YearPartitionedTable(spark, self.path, MARKET_INDICES, YEARS_PER_PARTITION)
+        return DatePartitionedTable(spark, self.path, MARKET_INDICES, MONTHS_PER_PARTITION)
 
     def _compute(self, prices: DataFrame) -> DataFrame:
         in_window = with_lookback(prices, self.start, self.end)
         return market_indices(with_prior_cap(build_panel(in_window, self.names, self.delistings)))
-
-
-def _first_day(month_ordinal: int) -> dt.date:
-    year, month = divmod(month_ordinal, 12)
-    return dt.date(year, month + 1, 1)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from capweave.functions import caps, stats
 from capweave.indices.market import market_indices, with_prior_cap
 from capweave.operators.groups import with_date_aggregates, with_sums_of_others
+from capweave.operators.intervals import join_spells
 from capweave.operators.joins import broadcast_by_date
 from capweave.operators.ordering import with_running_totals
 from capweave.operators.quantiles import weighted_quantiles
@@ -30,7 +31,7 @@ def industry_indices(panel: DataFrame) -> DataFrame:
 
 
 def size_groups(panel: DataFrame, groups: int = 10) -> DataFrame:
-    """Each security's ``decile`` for a ``year``, by its cap on the previous December's last date.
+    """Each security's ``decile`` by its cap on December's last date, as a spell of the next year.
 
     Group 1 holds the smallest securities.
     """
@@ -45,14 +46,17 @@ def size_groups(panel: DataFrame, groups: int = 10) -> DataFrame:
         overall={"n_ranked": F.lit(1)},
     )
     return ranked.join(broadcast_by_date(year_ends), "date", "left_semi").selectExpr(
-        "permno", "year(date) + 1 AS year", f"int(1 + {groups} * (rank - 1) div n_ranked) AS decile"
+        "permno",
+        "make_date(year(date) + 1, 1, 1) AS first_day",
+        "make_date(year(date) + 1, 12, 31) AS last_day",
+        f"int(1 + {groups} * (rank - 1) div n_ranked) AS decile",
     )
 
 
 def size_decile_indices(panel: DataFrame, groups: int = 10) -> DataFrame:
     """Both indices per size group, with the groups formed anew every December."""
-    rows = with_prior_cap(panel).withColumn("year", F.year("date"))
-    grouped = rows.join(size_groups(panel, groups), ["permno", "year"])
+    rows, spells = with_prior_cap(panel), size_groups(panel, groups)
+    grouped = join_spells(rows, spells, ["permno"], "first_day", "last_day", how="inner")
     indices = market_indices(grouped, by=["decile"])
     return indices.selectExpr("decile", "date", "totcnt AS n_securities", "ewretd", "vwretd")
 

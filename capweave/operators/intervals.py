@@ -106,8 +106,8 @@ def resolve_overlaps(
 
     A spell may be shortened, vanish, or fall into several pieces. Settling overlaps here, on the
     small table, means that a join to the result never multiplies rows and needs no deduplication.
-    An id's spells are compared within one task, so ``by`` must bound their number: give a table
-    with one spell per starting day, or one that ``split_by_year`` has cut.
+    An id's spells are compared with one another in one task, so ``by`` must bound their number:
+    give a table with one spell per starting day, or one that ``split_by_year`` has cut.
     """
     usable = spells.where(F.col(start) <= F.col(end))
     preferred = before(Window.partitionBy(*by).orderBy(*prefer))

@@ -162,7 +162,9 @@ def _bracket(quantile: Quantile) -> str:
     origin, extent = "0D", "_total"
     if quantile.old_style:
         origin, extent = "_outer.head", "(_total - _outer.tail - _outer.head)"
-    reached = f"try_divide(_first_middle - {origin}, {extent}) <= {q}"
+    # Rounding may push the last positions just past 1, which the maximum must still include.
+    limit = "double('infinity')" if quantile.q == 1 else q
+    reached = f"try_divide(_first_middle - {origin}, {extent}) <= {limit}"
     return f"""struct(
         max({origin}) + {q} * max({extent}) AS target,
         max(IF({reached}, _last_middle, NULL)) AS low_at,

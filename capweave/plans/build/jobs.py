@@ -19,7 +19,11 @@ def index_approximations(
     end: Day = EXTRACT_END,
     index_start: Day = INDEX_START,
 ) -> DataFrame:
-    """The main job: store the extracts, then both reconstructions beside the official index."""
+    """The main job: store the extracts, then both reconstructions beside the official index.
+
+    Returns one row per month that the benchmark also has, with method A's columns and
+    ``ret_approx_b``. Tables in ``data_dir`` that are already up to date are not rebuilt.
+    """
     data_dir = data_dir or scratch_folder(spark)
     steps.run_build(spark, source_dir, data_dir, start, end, index_start)
     return spark.read.parquet(table_path(data_dir, steps.INDEX))
@@ -32,7 +36,11 @@ def full_build_with_restart(
     start: Day = EXTRACT_START,
     end: Day = EXTRACT_END,
 ) -> DataFrame:
-    """Build in two runs, stopping after the extracts, and report which run wrote each table."""
+    """Build in two runs, stopping after the extracts, and report which run wrote each table.
+
+    This is a drill for a new environment: the second run must add only the index. In an empty
+    folder, ``built_in_run`` is therefore 1 for the three extracts and 2 for the index.
+    """
     data_dir = data_dir or scratch_folder(spark)
     steps.run_build(spark, source_dir, data_dir, start, end, stop_after=steps.MEMBERSHIP)
     steps.run_build(spark, source_dir, data_dir, start, end)

@@ -15,19 +15,29 @@ from capweave.plans.inputs import EXTRACT_END, INDEX_START
 def members_as_of(
     spark: SparkSession, source_dir: str, days: Sequence[Day] = ("2019-03-01", "2019-04-01")
 ) -> DataFrame:
-    """List every index's members on given days, ranked by when their spell began and ends."""
+    """List every index's members on given days, ranked by when their spell began and ends.
+
+    One row per day and covering spell, copies included. Equal spells share a ``sort_rank``.
+    """
     return membership.members_on(inputs.membership(spark, source_dir), days)
 
 
 def membership_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Turn raw spells into each index's history of additions, removals and returns."""
+    """Turn raw spells into each index's history of additions, removals and returns.
+
+    One row per unbroken stay. Spells that overlap or touch are one stay, so a relabelled spell is
+    not mistaken for a removal and an addition.
+    """
     return membership.membership_history(inputs.membership(spark, source_dir))
 
 
 def member_weights(
     spark: SparkSession, source_dir: str, start: Day = INDEX_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Give each member its market-cap weight on every month end."""
+    """Give each member its market-cap weight on every month end.
+
+    One row per member and date. A date's known weights add up to 1.
+    """
     return holdings.member_weights(*inputs.index_inputs(spark, source_dir, start, end))
 
 
@@ -38,26 +48,40 @@ def capped_member_weights(
     end: Day = EXTRACT_END,
     multiple: float = 3.0,
 ) -> DataFrame:
-    """Limit each member to a multiple of the equal weight and hand the excess to the others."""
+    """Limit each member to a multiple of the equal weight and hand the excess to the others.
+
+    One row per member with a positive weight. Members below the limit keep their proportions, as in
+    the capped indices that funds with concentration limits follow.
+    """
     return holdings.capped_weights(member_weights(spark, source_dir, start, end), multiple)
 
 
 def held_portfolio_weights(
     spark: SparkSession, source_dir: str, start: Day = INDEX_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """List what the quarterly portfolio holds at each month end, and since which rebalance."""
+    """List what the quarterly portfolio holds at each month end, and since which rebalance.
+
+    One row per date and holding. A leaver stays, and a joiner waits, until the next rebalance.
+    """
     return holdings.held_weights(*inputs.index_inputs(spark, source_dir, start, end))
 
 
 def rebalance_turnover(
     spark: SparkSession, source_dir: str, start: Day = INDEX_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Report how many securities and how much weight each rebalance exchanges."""
+    """Report how many securities and how much weight each rebalance exchanges.
+
+    One row per rebalance but the first. ``turnover`` is the one-way fraction that is traded.
+    """
     return holdings.turnover(*inputs.index_inputs(spark, source_dir, start, end))
 
 
 def index_return_attribution(
     spark: SparkSession, source_dir: str, start: Day = INDEX_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Attribute each year's portfolio return to the securities that were held."""
+    """Attribute each year's portfolio return to the securities that were held.
+
+    One row per year and security. Contributions are not compounded, so a year's add up to the sum
+    of its monthly returns.
+    """
     return holdings.return_attribution(*inputs.index_inputs(spark, source_dir, start, end))

@@ -13,7 +13,10 @@ from capweave.sources.tables import read_source
 
 
 def divisor_index_level(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compute levels by the official method: free-float cap over the published divisor."""
+    """Compute levels by the official method: free-float cap over the published divisor.
+
+    One row per published divisor, counting members of every share type.
+    """
     divisors = read_source(spark, source_dir, "divisors")
     return divisor.published_levels(_constituents(spark, source_dir), divisors)
 
@@ -21,14 +24,22 @@ def divisor_index_level(spark: SparkSession, source_dir: str) -> DataFrame:
 def chained_divisor(
     spark: SparkSession, source_dir: str, start: Day = INDEX_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Maintain a divisor so that additions, removals and share changes never move the level."""
+    """Maintain a divisor so that additions, removals and share changes never move the level.
+
+    One row per panel date. The level starts at 100 and follows the adjusted prices of the
+    securities that were members on both dates.
+    """
     return divisor.chained_levels(*inputs.index_inputs(spark, source_dir, start, end))
 
 
 def corporate_action_divisor(
     spark: SparkSession, source_dir: str, special_yield: float = SPECIAL_DIVIDEND_YIELD
 ) -> DataFrame:
-    """Adjust the published divisor for each split, special dividend, spin-off and member change."""
+    """Adjust the published divisor for each split, special dividend, spin-off and member change.
+
+    One row per index, date, security and action, with the divisor before and after. This is the
+    audit trail behind a divisor; see ``indices.corporate_actions`` for the rules.
+    """
     return divisor_adjustments(
         _constituents(spark, source_dir),
         read_source(spark, source_dir, "msf").select("date").distinct(),

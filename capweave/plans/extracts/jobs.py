@@ -28,7 +28,12 @@ def security_panel(
     start: Day = EXTRACT_START,
     end: Day = EXTRACT_END,
 ) -> DataFrame:
-    """Build and store the monthly panel of eligible securities that the indices are made from."""
+    """Build and store the monthly panel of eligible securities that the indices are made from.
+
+    One row per security and date, from a month before ``start`` so that the first month has
+    weights. Each has the name and share type in force, returns that account for delistings, and a
+    market cap adjusted for corporate actions. ``shrout`` is converted to single shares.
+    """
     return store_table(inputs.panel(spark, source_dir, start, end), data_dir, "security_panel")
 
 
@@ -39,7 +44,10 @@ def benchmark_extract(
     start: Day = EXTRACT_START,
     end: Day = EXTRACT_END,
 ) -> DataFrame:
-    """Store the official index series of the study window."""
+    """Store the official index series of the study window.
+
+    Rows are kept as delivered, gaps and nulls included, since they are the yardstick.
+    """
     series = inputs.benchmark(spark, source_dir, start, end)
     return store_table(series, data_dir, "benchmark_extract")
 
@@ -47,17 +55,26 @@ def benchmark_extract(
 def membership_extract(
     spark: SparkSession, source_dir: str, data_dir: str | None = None
 ) -> DataFrame:
-    """Store all index membership spells, with their text bounds turned into dates."""
+    """Store all index membership spells, with their text bounds turned into dates.
+
+    No row is dropped or merged. An unreadable bound becomes null, and such a spell covers no day.
+    """
     return store_table(inputs.membership(spark, source_dir), data_dir, "membership_extract")
 
 
 def link_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the usable primary links between securities and companies."""
+    """List the usable primary links between securities and companies.
+
+    These are the bridge from prices to accounts. Copies and overlaps stay as delivered.
+    """
     return companies.usable_links(read_source(spark, source_dir, "company_links"))
 
 
 def fundamentals_with_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Set each company's annual accounts beside its share prices at the fiscal year end."""
+    """Set each company's annual accounts beside its share prices at the fiscal year end.
+
+    One row per company, year end and share issue. Accounts without a price that day give none.
+    """
     accounts = read_source(spark, source_dir, "funda")
     return companies.accounts_with_prices(accounts, read_source(spark, source_dir, "secm"))
 
@@ -68,7 +85,10 @@ def ticker_list_extract(
     tickers: Sequence[str] = WATCH_LIST,
     query: str = TICKER_QUERY,
 ) -> DataFrame:
-    """Run a SQL query over the sources, with a list of tickers safely bound as ``:tickers``."""
+    """Run a SQL query over the sources, with a list of tickers safely bound as ``:tickers``.
+
+    By default, one row per filing of those companies, with its date and identifiers.
+    """
     return drop_repeated_columns(query_sources(spark, source_dir, query, {"tickers": tickers}))
 
 
@@ -81,7 +101,10 @@ def price_window_extract(
     end: Day = "2023-12-31",
     date: str = "date",
 ) -> DataFrame:
-    """Read chosen columns of a table for a range of dates, with date and security in front."""
+    """Read chosen columns of a table for a range of dates, with date and security in front.
+
+    Values are unchanged. Both the columns and the dates are pushed down to the scan.
+    """
     rows = read_source(spark, source_dir, table).where(in_date_range(date, start, end))
     keys = [name for name in (date, "permno") if name in columns]
     return move_to_front(rows.select(*columns), keys)
@@ -90,7 +113,10 @@ def price_window_extract(
 def sorted_price_export(
     spark: SparkSession, source_dir: str, data_dir: str | None = None
 ) -> DataFrame:
-    """Export all prices, numbered by code and date, as files whose names follow that order."""
+    """Export all prices, numbered by code and date, as files whose names follow that order.
+
+    ``place`` runs from 1 without gaps. Rows without a code come last; ties go by security.
+    """
     prices = read_source(spark, source_dir, "msf").select("cusip", "date", "permno", "prc", "ret")
     order = [*ordering.nulls_last("cusip"), "date", "permno"]
     numbered = move_to_front(ordering.with_row_numbers(prices, [], order), ["place"])
@@ -98,7 +124,10 @@ def sorted_price_export(
 
 
 def first_and_latest_rows(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
-    """Show the earliest and the latest rows of the price table."""
+    """Show the earliest and the latest rows of the price table.
+
+    ``place`` counts from the start on side ``first`` and from the end on side ``latest``.
+    """
     prices = read_source(spark, source_dir, "msf").select("date", "permno", "prc", "ret")
     head = ordering.first_rows(prices, ["date", "permno"], n).withColumn("side", F.lit("first"))
     tail = ordering.last_rows(prices, ["date", "permno"], n).withColumn("side", F.lit("latest"))

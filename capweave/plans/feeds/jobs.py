@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from capweave.securities.updates import price_table
+from capweave.sources.partitioned import partition_months_for
 from capweave.sources.schemas import PANEL, PRICE_DELIVERIES
 from capweave.sources.scratch import scratch_folder
-from capweave.sources.tables import read_source, table_path
+from capweave.sources.tables import read_source, table_bytes, table_path
 from capweave.streaming import queries
 from capweave.streaming.feeds import backfill_feed, state_partitions
 from capweave.streaming.sinks import StreamTarget
@@ -23,16 +24,23 @@ BATCHES = 3
 def stream_price_upsert(
     spark: SparkSession, source_dir: str, data_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep the current version of each delivered security month as deliveries stream in."""
+    """Keep the current version of each delivered security month as deliveries stream in.
+
+    Withdrawals stay as rows, so that an older version arriving later cannot revive them.
+    """
     feed, target = _open(spark, source_dir, "msf_updates", data_dir, "delivered_prices", batches)
-    queries.keep_prices_current(feed, target).awaitTermination()
+    months = partition_months_for(table_bytes(spark, source_dir, "msf_updates"))
+    queries.keep_prices_current(feed, target, months).awaitTermination()
     return price_table(spark, target.path).read()
 
 
 def stream_equal_weighted_index(
     spark: SparkSession, source_dir: str, data_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep the equal-weighted market index current as price rows stream in, however late."""
+    """Keep the equal-weighted market index current as price rows stream in, however late.
+
+    One row per date, by the panel's rules but without its date limits.
+    """
     feed, target = _open(spark, source_dir, "msf", data_dir, "live_market_index", batches)
     queries.keep_equal_weighted_index(feed, *_lookups(spark, source_dir), target).awaitTermination()
     return spark.read.parquet(target.path)
@@ -41,7 +49,10 @@ def stream_equal_weighted_index(
 def stream_panel_enrichment(
     spark: SparkSession, source_dir: str, data_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Turn streaming price deliveries into panel rows, and append each exactly once."""
+    """Turn streaming price deliveries into panel rows, and append each exactly once.
+
+    One row per ``update_id`` that is eligible and not withdrawn. All versions of a month stay.
+    """
     feed, target = _open(spark, source_dir, "msf_updates", data_dir, "delivered_panel", batches)
     queries.append_panel_rows(feed, *_lookups(spark, source_dir), target).awaitTermination()
     delivery = [PRICE_DELIVERIES[name] for name in queries.DELIVERY_COLUMNS]
@@ -51,7 +62,10 @@ def stream_panel_enrichment(
 def stream_hourly_weighted_rate(
     spark: SparkSession, source_dir: str, data_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep hourly counts, amounts and weighted rates current as trades arrive late or twice."""
+    """Keep hourly counts, amounts and weighted rates current as trades arrive late or twice.
+
+    One row per hour and trade direction.
+    """
     feed, target = _open(spark, source_dir, "repo_trades", data_dir, "hourly_rates", batches)
     queries.keep_hourly_rates(feed, target).awaitTermination()
     return spark.read.parquet(target.path)

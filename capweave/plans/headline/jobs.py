@@ -17,14 +17,21 @@ from capweave.sources.tables import read_source
 def member_market_cap(
     spark: SparkSession, source_dir: str, start: Day = INDEX_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Total the members' adjusted market cap and count them on every month end."""
+    """Total the members' adjusted market cap and count them on every month end.
+
+    One row per panel date. A security counts once, however many spells cover it.
+    """
     return membership.member_market_cap(*inputs.index_inputs(spark, source_dir, start, end))
 
 
 def index_method_a(
     spark: SparkSession, source_dir: str, start: Day = INDEX_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Approximate the index by its members' total cap, rebased to the official level."""
+    """Approximate the index by its members' total cap, rebased to the official level.
+
+    One row per date that the benchmark also has. The method is simple, but mistakes every change of
+    membership or share count for a return.
+    """
     member_caps = member_market_cap(spark, source_dir, start, end)
     return approximations.method_a(member_caps, inputs.benchmark(spark, source_dir, start, end))
 
@@ -36,7 +43,10 @@ def index_method_b(
     end: Day = EXTRACT_END,
     initial: portfolio.Start = "invest",
 ) -> DataFrame:
-    """Approximate the index's return by a portfolio of its members, rebalanced every quarter."""
+    """Approximate the index's return by a portfolio of its members, rebalanced every quarter.
+
+    One row per panel date, null on the first. Returns exclude dividends, as the index does.
+    """
     panel, spells = inputs.index_inputs(spark, source_dir, start, end)
     return portfolio.rebalanced_index(panel, spells, initial=initial).select("date", "ret_approx_b")
 
@@ -44,21 +54,30 @@ def index_method_b(
 def index_tracking_report(
     spark: SparkSession, source_dir: str, start: Day = INDEX_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Score both methods against the official return and say which meet the acceptance limits."""
+    """Score both methods against the official return and say which meet the acceptance limits.
+
+    One row per method, with its coverage, its gap in mean return and its correlation.
+    """
     return tracking.method_tracking(_both_methods(spark, source_dir, start, end))
 
 
 def method_comparison_series(
     spark: SparkSession, source_dir: str, start: Day = INDEX_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Compare both methods month by month: their return gaps and the levels they imply."""
+    """Compare both methods month by month: their return gaps and the levels they imply.
+
+    ``diff`` is method B less the official return. Both levels start at the official one.
+    """
     return approximations.compare_methods(_both_methods(spark, source_dir, start, end))
 
 
 def method_gap_summary(
     spark: SparkSession, source_dir: str, start: Day = INDEX_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Summarise the monthly gaps of method B to the official return, and of method A to B."""
+    """Summarise the monthly gaps of method B to the official return, and of method A to B.
+
+    A mean away from 0 points to a bias; wide extremes point to single bad months.
+    """
     gaps = method_comparison_series(spark, source_dir, start, end)
     return describe(materialize(gaps), ["diff", "diff_a_less_b"])
 
@@ -66,7 +85,10 @@ def method_gap_summary(
 def method_correlation_matrix(
     spark: SparkSession, source_dir: str, start: Day = INDEX_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Correlate the official return and those of both methods with one another."""
+    """Correlate the official return and those of both methods with one another.
+
+    One row per ordered pair, over the months in which both series have a value.
+    """
     returns = ["sprtrn", "ret_approx_a", "ret_approx_b"]
     return correlation_matrix(_both_methods(spark, source_dir, start, end), returns)
 
@@ -74,14 +96,20 @@ def method_correlation_matrix(
 def index_growth_report(
     spark: SparkSession, source_dir: str, start: Day = INDEX_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Show how far small monthly gaps carry each method's level from the official one."""
+    """Show how far small monthly gaps carry each method's level from the official one.
+
+    One row each for the official series and the two methods.
+    """
     return tracking.level_tracking(_both_methods(spark, source_dir, start, end))
 
 
 def index_family_returns(
     spark: SparkSession, source_dir: str, start: Day = INDEX_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Build every index of the membership table in one run: members, total cap and return."""
+    """Build every index of the membership table in one run: members, total cap and return.
+
+    One row per index and panel date, with zeros where an index has no members.
+    """
     panel, spells = inputs.index_inputs(spark, source_dir, start, end)
     return portfolio.rebalanced_index(panel, spells, by=["indno"])
 
@@ -89,7 +117,10 @@ def index_family_returns(
 def rebalance_frequency_study(
     spark: SparkSession, source_dir: str, start: Day = INDEX_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Show how monthly, quarterly and annual rebalancing track the official index."""
+    """Show how monthly, quarterly and annual rebalancing track the official index.
+
+    One row per schedule and date, to weigh closer tracking against more trading.
+    """
     panel, spells = inputs.index_inputs(spark, source_dir, start, end)
     return portfolio.compare_schedules(panel, spells, read_source(spark, source_dir, "msix"))
 
@@ -97,7 +128,11 @@ def rebalance_frequency_study(
 def self_financing_portfolio(
     spark: SparkSession, source_dir: str, start: Day = INDEX_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Follow one unit that buys the index each quarter and lets its holdings drift in between."""
+    """Follow one unit that buys the index each quarter and lets its holdings drift in between.
+
+    One row per panel date. Unlike method B, this needs no trades between rebalances. If a rebalance
+    finds nothing to buy, the money waits in cash.
+    """
     return portfolio.self_financing_portfolio(*inputs.index_inputs(spark, source_dir, start, end))
 
 

@@ -19,7 +19,10 @@ FREQUENCIES = {"hour": "h", "day": "D", "week": "W", "month": "ME", "quarter": "
 
 
 def overall_weighted_mean(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compute the weighted mean rate of all trades, strictly and over the complete rows."""
+    """Compute the weighted mean rate of all trades, strictly and over the complete rows.
+
+    One row. The strict mean is null if any rate or amount is missing, which flags a partial answer.
+    """
     return _trades(spark, source_dir).agg(
         F.count("*").alias("n_rows"),
         stats.pair_count("rate", AMOUNT).alias("n_complete"),
@@ -29,13 +32,19 @@ def overall_weighted_mean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def grouped_weighted_mean(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compute the weighted mean rate for each business day and trade direction."""
+    """Compute the weighted mean rate for each business day and trade direction.
+
+    ``n_used`` counts the trades that have both a rate and an amount.
+    """
     by = ["bus_dt", "trade_direction"]
     return weighted.weighted_means(_trades(spark, source_dir), "rate", AMOUNT, by, "weighted_rate")
 
 
 def grouped_weighted_std(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Measure how widely rates vary for each collateral, as weighted standard deviations."""
+    """Measure how widely rates vary for each collateral, as weighted standard deviations.
+
+    One row per collateral, with the sample and the population form. Negative amounts are left out.
+    """
     ddof = {"std_sample": 1, "std_population": 0}
     return weighted.weighted_deviations(_trades(spark, source_dir), "rate", AMOUNT, ["cusip"], ddof)
 
@@ -45,7 +54,10 @@ def overall_weighted_quantiles(
     source_dir: str,
     percents: Sequence[int] = (0, 1, 5, 25, 50, 75, 95, 99, 100),
 ) -> DataFrame:
-    """Compute exact weighted percentiles of the rate over all trades, in both styles."""
+    """Compute exact weighted percentiles of the rate over all trades, in both styles.
+
+    One row per percent. ``operators.quantiles.Quantile`` explains the styles.
+    """
     wanted = {f"new_{p}": Quantile(p / 100) for p in percents}
     wanted |= {f"old_{p}": Quantile(p / 100, old_style=True) for p in percents}
     wide = quantiles.weighted_quantiles(_trades(spark, source_dir), "rate", AMOUNT, wanted)
@@ -63,7 +75,10 @@ def approx_weighted_quantiles(
     percents: Sequence[int] = (1, 25, 50, 75, 99),
     error: float = 0.0025,
 ) -> DataFrame:
-    """Estimate weighted rate percentiles per loan term, within an error in rank, without a sort."""
+    """Estimate weighted rate percentiles per loan term, within an error in rank, without a sort.
+
+    One row per term and percent. ``error`` is a fraction of the term's total amount.
+    """
     fractions = [percent / 100 for percent in percents]
     estimates = quantiles.approx_weighted_quantiles(
         _trades(spark, source_dir), "rate", AMOUNT, fractions, ["bus_tenor_bin"], error
@@ -81,14 +96,21 @@ def rate_quantile_bands(
     min_count: int | None = None,
     scale: float = 100.0,
 ) -> DataFrame:
-    """Give the daily weighted median rate and a band around it, smoothed, in basis points."""
+    """Give the daily weighted median rate and a band around it, smoothed, in basis points.
+
+    One row per business day. Quantiles resist the outliers that distort a daily mean.
+    """
     return quantiles.quantile_bands(
         _trades(spark, source_dir), "rate", AMOUNT, "bus_dt", band, window, min_count, scale
     )
 
 
 def resample_last(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reduce trades to each collateral's last rate per hour, day, week, month, quarter and year."""
+    """Reduce trades to each collateral's last rate per hour, day, week, month, quarter and year.
+
+    One row per frequency, collateral and period with a rated trade. An hour is labelled by its
+    start and a longer period by its last day.
+    """
     trades = _trades(spark, source_dir).dropna(subset="cusip")
     closes = timeseries.resample_last_nested(
         trades, "rate", ["cusip"], FREQUENCIES, "trade_ts", tie_break=["trade_id"]
@@ -97,23 +119,35 @@ def resample_last(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lag_business_day(spark: SparkSession, source_dir: str, lags: int = 5) -> DataFrame:
-    """Set each collateral's closing rate beside that of exactly five business days earlier."""
+    """Set each collateral's closing rate beside that of exactly five business days earlier.
+
+    One row per collateral and day with either rate. Weekend trades count for the Friday before.
+    """
     return collateral.closing_rates_with_lag(_trades(spark, source_dir), lags)
 
 
 def running_collateral_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keep a running total of the amount lent against each collateral, trade by trade."""
+    """Keep a running total of the amount lent against each collateral, trade by trade.
+
+    One row per trade with a collateral code; copies count once. Equal times go by ``trade_id``.
+    """
     return collateral.running_volume(_trades(spark, source_dir))
 
 
 def collateral_to_securities(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Match collateral to listed securities and total the lending against each security month."""
+    """Match collateral to listed securities and total the lending against each security month.
+
+    One row per price row with a match. ``share_of_cap`` shows how much of the security is pledged.
+    """
     prices = read_source(spark, source_dir, "msf")
     return collateral.lending_per_security(_trades(spark, source_dir), prices)
 
 
 def calendar_tags(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tag every trade with its month end, its quarter's boundaries and the rebalance flag."""
+    """Tag every trade with its month end, its quarter's boundaries and the rebalance flag.
+
+    Loan rates move around period ends, so most studies of them start from these tags.
+    """
     return _trades(spark, source_dir).select(
         "trade_id",
         dates.month_end("trade_ts").alias("month_end"),

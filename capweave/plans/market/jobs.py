@@ -16,21 +16,32 @@ from capweave.sources.tables import read_source
 def equal_weighted_index(
     spark: SparkSession, source_dir: str, start: Day = EXTRACT_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Compute each month's mean return, with and without dividends, and count the securities."""
+    """Compute each month's mean return, with and without dividends, and count the securities.
+
+    Every security counts the same, so this shows how the typical, small company fared. ``totcnt``
+    includes the securities whose return is missing.
+    """
     return market.equal_weighted_index(inputs.panel(spark, source_dir, start, end))
 
 
 def value_weighted_index(
     spark: SparkSession, source_dir: str, start: Day = EXTRACT_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Compute each month's return weighted by the caps of the month before, and the total cap."""
+    """Compute each month's return weighted by the caps of the month before, and the total cap.
+
+    This is what holding the whole market earned. The first date has no row, and a security has no
+    weight in the month after a gap.
+    """
     return market.value_weighted_index(inputs.panel(spark, source_dir, start, end))
 
 
 def market_index_compare(
     spark: SparkSession, source_dir: str, start: Day = EXTRACT_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Set the rebuilt market indices beside the official ones, month by month."""
+    """Set the rebuilt market indices beside the official ones, month by month.
+
+    One row per date that both have exactly. The rebuilt columns end in ``_manual``.
+    """
     panel = inputs.panel(spark, source_dir, start, end)
     return market.compare_with_benchmark(panel, inputs.benchmark(spark, source_dir, start, end))
 
@@ -38,7 +49,11 @@ def market_index_compare(
 def market_tracking_report(
     spark: SparkSession, source_dir: str, start: Day = EXTRACT_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Score the four rebuilt market series and say which meet the acceptance limits."""
+    """Score the four rebuilt market series and say which meet the acceptance limits.
+
+    One row per series: its gaps, share of equal signs, drift, correlation and difference in the
+    number of securities. ``passed`` means all five limits in ``indices.tracking`` hold.
+    """
     years = (as_date(end) - as_date(start)).days / tracking.DAYS_PER_YEAR
     return tracking.market_tracking(market_index_compare(spark, source_dir, start, end), years)
 
@@ -46,7 +61,10 @@ def market_tracking_report(
 def market_correlation_matrix(
     spark: SparkSession, source_dir: str, start: Day = EXTRACT_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Correlate every official and rebuilt market return series with every other."""
+    """Correlate every official and rebuilt market return series with every other.
+
+    One row per ordered pair, over the months in which both series have a value.
+    """
     series = [*tracking.MARKET_SERIES, *(f"{name}_manual" for name in tracking.MARKET_SERIES)]
     return correlation_matrix(market_index_compare(spark, source_dir, start, end), series)
 
@@ -54,35 +72,52 @@ def market_correlation_matrix(
 def industry_indices(
     spark: SparkSession, source_dir: str, start: Day = EXTRACT_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Build equal-weighted and value-weighted indices for every two-digit industry."""
+    """Build equal-weighted and value-weighted indices for every two-digit industry.
+
+    One row per industry and date. A security counts for the industry it had at the time, which
+    keeps later reclassifications out of the history.
+    """
     return segments.industry_indices(inputs.panel(spark, source_dir, start, end))
 
 
 def size_decile_indices(
     spark: SparkSession, source_dir: str, start: Day = EXTRACT_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Sort securities into size deciles each December and follow them through the next year."""
+    """Sort securities into size deciles each December and follow them through the next year.
+
+    One row per decile and date; decile 1 is the smallest. This exposes the size premium.
+    """
     return segments.size_decile_indices(inputs.panel(spark, source_dir, start, end))
 
 
 def cross_section_return_bands(
     spark: SparkSession, source_dir: str, start: Day = EXTRACT_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Show how returns spread across the market each month, weighted by cap."""
+    """Show how returns spread across the market each month, weighted by cap.
+
+    One row per date, with the quartiles and the standard deviation that an index return hides.
+    """
     return segments.return_bands(inputs.panel(spark, source_dir, start, end))
 
 
 def peer_return_leave_one_out(
     spark: SparkSession, source_dir: str, start: Day = EXTRACT_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Give each security its industry's return without itself, as a shift-share instrument."""
+    """Give each security its industry's return without itself, as a shift-share instrument.
+
+    One row per panel row. Peers are weighted by their absolute cap of the month before.
+    """
     return segments.peer_returns(inputs.panel(spark, source_dir, start, end))
 
 
 def universe_sensitivity(
     spark: SparkSession, source_dir: str, start: Day = EXTRACT_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Show how the choice of share types moves the market indices and their tracking gap."""
+    """Show how the choice of share types moves the market indices and their tracking gap.
+
+    The vendor does not publish its universe. One row per candidate (common stock, the standard
+    share types, all types) and date shows which comes closest.
+    """
     panel = inputs.panel(spark, source_dir, start, end, share_codes=None)
     return sensitivity.universe_indices(panel, read_source(spark, source_dir, "msix"))
 
@@ -90,6 +125,9 @@ def universe_sensitivity(
 def delisting_bias_study(
     spark: SparkSession, source_dir: str, start: Day = EXTRACT_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Measure survivorship bias: the market's growth under each treatment of delistings."""
+    """Measure survivorship bias: the market's growth under each treatment of delistings.
+
+    One row per treatment and date, for the equal-weighted index, where failures weigh most.
+    """
     rows = eligible_rows(*inputs.panel_sources(spark, source_dir, start, end))
     return sensitivity.delisting_bias(rows)

@@ -18,7 +18,10 @@ logger = logging.getLogger(__name__)
 
 
 def security_benchmark_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Correlate each security's returns with the official value-weighted market return."""
+    """Correlate each security's returns with the official value-weighted market return.
+
+    One row per security; null where there are too few months or a side never moves.
+    """
     index = market.official_series(read_source(spark, source_dir, "msix"))
     return market_model.market_correlations(read_source(spark, source_dir, "msf"), index)
 
@@ -26,7 +29,10 @@ def security_benchmark_correlation(spark: SparkSession, source_dir: str) -> Data
 def market_beta_model(
     spark: SparkSession, source_dir: str, start: Day = EXTRACT_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Fit every security's alpha and beta against the rebuilt value-weighted index."""
+    """Fit every security's alpha and beta against the rebuilt value-weighted index.
+
+    One row per security with at least three usable months, with the line's fit.
+    """
     panel = inputs.panel(spark, source_dir, start, end)
     return market_model.market_models(panel, market.value_weighted_index(panel))
 
@@ -34,7 +40,10 @@ def market_beta_model(
 def benchmark_replication_model(
     spark: SparkSession, source_dir: str, start: Day = EXTRACT_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Learn the long-only mix of industry indices that best tracks the official market return."""
+    """Learn the long-only mix of industry indices that best tracks the official market return.
+
+    One row per industry. The weights add up to 1, and ``tracking_error`` is measured in sample.
+    """
     industries = segments.industry_indices(inputs.panel(spark, source_dir, start, end))
     target = read_source(spark, source_dir, "msix").selectExpr("caldt AS date", "vwretd AS target")
     return replication.tracking_mix(industries, "industry", "vwretd", target)

@@ -34,7 +34,10 @@ MERGES = {
 def input_validation(
     spark: SparkSession, source_dir: str, data_dir: str | None = None
 ) -> DataFrame:
-    """Count the source rows that a build would lose or misread, and store their keys."""
+    """Count the source rows that a build would lose or misread, and store their keys.
+
+    One row per check. Failures do not stop the job; the table ``validation_failures`` lists them.
+    """
     checks = validation.inspections(
         read_source(spark, source_dir, "msf"),
         read_source(spark, source_dir, "msenames"),
@@ -49,12 +52,19 @@ def input_validation(
 def table_profile(
     spark: SparkSession, source_dir: str, tables: Sequence[str] = BUILD_TABLES
 ) -> DataFrame:
-    """Profile each column of the build's tables: type, and row, non-null and distinct counts."""
+    """Profile each column of the build's tables: type, and row, non-null and distinct counts.
+
+    One row per column, with exact counts. Run it on a new delivery to spot emptied columns.
+    """
     return profiling.profile_tables({name: read_source(spark, source_dir, name) for name in tables})
 
 
 def approx_yearly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Profile each year of the prices in one pass, with sketches in place of exact figures."""
+    """Profile each year of the prices in one pass, with sketches in place of exact figures.
+
+    Row counts are exact. Distinct counts are typically within 1%, and quartiles within 0.1% in
+    rank.
+    """
     years = read_source(spark, source_dir, "msf").groupBy(F.year("date").alias("year"))
     sketched = years.agg(
         F.count("*").alias("n_rows"),
@@ -70,14 +80,20 @@ def approx_yearly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def describe_columns(
     spark: SparkSession, source_dir: str, table: str = "msf", columns: Sequence[str] = PRICE_FIGURES
 ) -> DataFrame:
-    """Summarise numeric columns: count, mean, deviation, extremes and exact quartiles."""
+    """Summarise numeric columns: count, mean, deviation, extremes and exact quartiles.
+
+    One row per column, over its own non-null values.
+    """
     return describe.describe(read_source(spark, source_dir, table), columns)
 
 
 def describe_by_period(
     spark: SparkSession, source_dir: str, periods: Mapping[str, tuple[Day, Day]] = SAMPLE_PERIODS
 ) -> DataFrame:
-    """Summarise monthly returns for the full sample and for named, overlapping periods."""
+    """Summarise monthly returns for the full sample and for named, overlapping periods.
+
+    One row per period and variable, to show whether the distribution has shifted.
+    """
     prices = read_source(spark, source_dir, "msf")
     return describe.describe_by_period(prices, ["ret", "retx"], periods)
 
@@ -88,29 +104,44 @@ def frequency_tables(
     table: str = "repo_trades",
     columns: Sequence[str] = ("bus_tenor_bin", "cusip"),
 ) -> DataFrame:
-    """Show how rows spread over a column's values, with plain and cumulative percentages."""
+    """Show how rows spread over a column's values, with plain and cumulative percentages.
+
+    One row per column and value. Null is a value of its own, so the percentages reach 100.
+    """
     return profiling.frequency_table(read_source(spark, source_dir, table), columns)
 
 
 def membership_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the spells and securities under each membership flag, index family and index."""
+    """Count the spells and securities under each membership flag, index family and index.
+
+    One row per column and non-null value, ranked by its number of spells.
+    """
     spells = read_source(spark, source_dir, "membership")
     counts = profiling.value_counts(spells, ["mbrflg", "indfam", "indno"], distinct="permno")
     return counts.withColumnRenamed("n_distinct", "n_securities")
 
 
 def merge_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Measure how completely pairs of tables would match, before merging them."""
+    """Measure how completely pairs of tables would match, before merging them.
+
+    One row per entry of ``MERGES``, counting distinct keys on either side and on both.
+    """
     return _for_each_merge(spark, source_dir, sets.merge_stats)
 
 
 def approx_merge_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate how many keys pairs of tables share, without shuffling the keys."""
+    """Estimate how many keys pairs of tables share, without shuffling the keys.
+
+    One row per entry of ``MERGES``. Each count is typically within 1% of the union's size.
+    """
     return _for_each_merge(spark, source_dir, sets.approx_merge_stats)
 
 
 def security_month_key_sets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the security months of the prices and their deliveries, and say where each is found."""
+    """List the security months of the prices and their deliveries, and say where each is found.
+
+    Keys in both are corrections or withdrawals; those only in the deliveries are new.
+    """
     prices = read_source(spark, source_dir, "msf")
     deliveries = read_source(spark, source_dir, "msf_updates")
     return sets.key_presence(prices, deliveries, ["permno", "date"]).selectExpr(
@@ -119,7 +150,10 @@ def security_month_key_sets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def row_difference(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find the delivered rows that have no equal row in the stored prices."""
+    """Find the delivered rows that have no equal row in the stored prices.
+
+    These are the deliveries that really change something. Null equals null.
+    """
     deliveries = read_source(spark, source_dir, "msf_updates").select("update_id", *PRICES.names)
     # Deliveries touch few dates, and only the prices of those need to be shuffled.
     delivered = broadcast_by_date(deliveries.select("date").distinct())

@@ -24,7 +24,10 @@ from capweave.sources.tables import read_source
 
 
 def market_cap_variants(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give every security month its signed, plain, adjusted and free-float market cap."""
+    """Give every security month its signed, plain, adjusted and free-float market cap.
+
+    The indices use different definitions; this shows side by side where they part.
+    """
     prices = read_source(spark, source_dir, "msf")
     shares = caps.single_shares()
     return with_float_caps(prices, read_source(spark, source_dir, "float_factors")).select(
@@ -39,7 +42,10 @@ def market_cap_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delisting_return_variants(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give every security month its return under each treatment of delistings."""
+    """Give every security month its return under each treatment of delistings.
+
+    Only a row in the month of its delisting differs. ``functions.delisting`` has the rules.
+    """
     prices = read_source(spark, source_dir, "msf")
     rows = with_delistings(prices, read_source(spark, source_dir, "msedelist"))
     treated = (ret.alias(f"ret_{name}") for name, ret in return_treatments().items())
@@ -47,7 +53,10 @@ def delisting_return_variants(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def returns_with_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Attach to every return each company name valid on its date, keeping those without one."""
+    """Attach to every return each company name valid on its date, keeping those without one.
+
+    Unlike in the panel, overlapping names each give a row, which makes the overlaps visible.
+    """
     prices = read_source(spark, source_dir, "msf")
     names = read_source(spark, source_dir, "msenames")
     named = join_spells(prices, names, ["permno"], "namedt", "nameendt")
@@ -55,30 +64,45 @@ def returns_with_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cusip_check_digits(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upgrade the security codes to nine characters, so that other vendors' tables match."""
+    """Upgrade the security codes to nine characters, so that other vendors' tables match.
+
+    One row per price row. A malformed code gives null rather than a guess.
+    """
     prices = read_source(spark, source_dir, "msf")
     return prices.select("permno", "date", "cusip", cusip9("cusip").alias("cusip9"))
 
 
 def company_market_cap(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Roll share classes up to their issuer: total cap, largest security and peak so far."""
+    """Roll share classes up to their issuer: total cap, largest security and peak so far.
+
+    One row per issuer and date, since a company's size is that of all its share classes.
+    """
     return companies.issuer_market_caps(read_source(spark, source_dir, "msf"))
 
 
 def weighted_mean_on_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Put each issuer's volume-weighted mean return on every one of its security months."""
+    """Put each issuer's volume-weighted mean return on every one of its security months.
+
+    The mean covers all the issuer's dates, and is also given to rows that lack a return.
+    """
     prices = read_source(spark, source_dir, "msf").select("permno", "date", "permco", "ret", "vol")
     return with_weighted_mean(prices, "ret", "vol", ["permco"], "issuer_mean_ret").drop("vol")
 
 
 def grouped_weighted_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compute each issuer's exact volume-weighted quartiles of monthly returns."""
+    """Compute each issuer's exact volume-weighted quartiles of monthly returns.
+
+    One row per issuer. Months of heavy trading count more; without any volume the result is null.
+    """
     prices = read_source(spark, source_dir, "msf")
     return weighted_quantiles(prices, "ret", "vol", QUARTILES, by=["permco"])
 
 
 def leave_one_out_sums(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each security month the volume of its issuer's other securities, and of all others."""
+    """Give each security month the volume of its issuer's other securities, and of all others.
+
+    Both are for the same date and leave the row itself out; they are null if its volume is.
+    """
     volumes = read_source(spark, source_dir, "msf").select("permno", "date", "permco", "vol")
     market = volumes.groupBy("date").agg(F.sum("vol").alias("market_vol"))
     siblings = with_leave_one_out_sum(volumes, ["permco", "date"], "vol", "issuer_others_vol")
@@ -90,7 +114,10 @@ def leave_one_out_sums(spark: SparkSession, source_dir: str) -> DataFrame:
 def linked_fundamentals_panel(
     spark: SparkSession, source_dir: str, start: Day = EXTRACT_START, end: Day = EXTRACT_END
 ) -> DataFrame:
-    """Give each panel row its company, that company's latest accounts and book-to-market."""
+    """Give each panel row its company, that company's latest accounts and book-to-market.
+
+    One row per panel row. Accounts count from their fiscal year end, however old they grow.
+    """
     linked = companies.with_book_values(
         inputs.panel(spark, source_dir, start, end),
         read_source(spark, source_dir, "company_links"),
@@ -104,6 +131,9 @@ def linked_fundamentals_panel(
 
 
 def linked_security_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Resolve securities into corporate families, connected by chains of any length."""
+    """Resolve securities into corporate families, connected by chains of any length.
+
+    One row per security. ``group_id`` is the smallest security of its family.
+    """
     prices = read_source(spark, source_dir, "msf")
     return companies.security_families(prices, read_source(spark, source_dir, "company_links"))

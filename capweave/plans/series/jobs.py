@@ -17,7 +17,10 @@ PRICE_VARIABLES = ("ret", "retx", "prc", "altprc", "vol", "shrout")
 
 
 def lag_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Add the prices and returns of earlier and later rows of a security, regardless of gaps."""
+    """Add the prices and returns of earlier and later rows of a security, regardless of gaps.
+
+    Lags are of 1 and 12 rows, the lead of 1. Use ``lag_calendar_month`` where gaps matter.
+    """
     prices = read_source(spark, source_dir, "msf").select("permno", "date", "prc", "ret")
     lagged = timeseries.with_row_lags(prices, ["prc", "ret"], ["permno"], ["date"], (1, 12), "l")
     return lagged.withColumn("lead1_ret", F.lead("ret").over(series.timeline("permno")))
@@ -31,13 +34,20 @@ def lag_calendar_month(
     lags: int = 1,
     freq: str = "ME",
 ) -> DataFrame:
-    """Add the value of exactly one calendar month earlier, so a gap never passes for last month."""
+    """Add the value of exactly one calendar month earlier, so a gap never passes for last month.
+
+    A month that has a lagged value but no row gets one, marked as ``added``.
+    """
     prices = read_source(spark, source_dir, "msf").select(id_column, "date", column)
     return timeseries.with_calendar_lag(prices, column, [id_column], freq, lags=lags, prefix="l")
 
 
 def price_pct_change(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Derive returns from split-adjusted prices, carrying the last known price over gaps."""
+    """Derive returns from split-adjusted prices, carrying the last known price over gaps.
+
+    A row without a price shows 0, and the next priced row the whole move. This is a cross-check on
+    the vendor's own returns.
+    """
     prices = read_source(spark, source_dir, "msf")
     adjusted = prices.select("permno", "date", caps.adjusted_price().alias("adj_prc"))
     change = series.pct_change("adj_prc", series.timeline("permno"))
@@ -45,7 +55,10 @@ def price_pct_change(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cumulative_return(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compound each security's returns into the growth of one unit, with and without dividends."""
+    """Compound each security's returns into the growth of one unit, with and without dividends.
+
+    A missing return gives null on its row and is skipped afterwards. A total loss is final.
+    """
     history = series.timeline("permno")
     return read_source(spark, source_dir, "msf").select(
         "permno",
@@ -56,7 +69,10 @@ def cumulative_return(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rolling_mean_return(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Smooth each security's returns over twelve rows, requiring all or half of the values."""
+    """Smooth each security's returns over twelve rows, requiring all or half of the values.
+
+    The window trails, so no row depends on a later one.
+    """
     history = series.timeline("permno")
     return read_source(spark, source_dir, "msf").select(
         "permno",
@@ -68,19 +84,29 @@ def rolling_mean_return(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def calendar_grid_fill(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Balance the price panel, with a row for every security in every month."""
+    """Balance the price panel, with a row for every security in every month.
+
+    For methods that need a rectangular panel. Filled-in rows are not ``observed`` and have no
+    return; nothing is carried forward.
+    """
     prices = read_source(spark, source_dir, "msf")
     grid = timeseries.fill_calendar_grid(prices, ["ret"], ["permno"], "ME")
     return grid.withColumnRenamed("date", "month_end")
 
 
 def quarter_boundaries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the quarter ends that frame the price table, with each quarter's number of rows."""
+    """List the quarter ends that frame the price table, with each quarter's number of rows.
+
+    These are the grid lines of a chart, and a quick check for quarters with thin coverage.
+    """
     return timeseries.quarter_boundaries(read_source(spark, source_dir, "msf"))
 
 
 def series_outer_align(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Set mean stock return, official return and mean loan rate side by side on all their dates."""
+    """Set mean stock return, official return and mean loan rate side by side on all their dates.
+
+    One row per date on which any of the three has a value. Nothing is carried forward.
+    """
     prices = read_source(spark, source_dir, "msf")
     trades = read_source(spark, source_dir, "repo_trades").dropna(subset="bus_dt")
     return align_outer(
@@ -93,13 +119,19 @@ def series_outer_align(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def returns_pivot_wide(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reshape returns to one row per security and year, with a column for each month."""
+    """Reshape returns to one row per security and year, with a column for each month.
+
+    A month with several dates shows its latest return. A repeated date stops the job.
+    """
     prices = reject_repeats(read_source(spark, source_dir, "msf"), ["permno"])
     dated = prices.withColumns({"year": F.year("date"), "month": F.month("date")})
     return reshape.pivot_wide(dated, ["permno", "year"], "month", "ret", MONTH_COLUMNS, "date")
 
 
 def prices_unpivot_long(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reshape prices to one row per security, date and variable, keeping missing cells."""
+    """Reshape prices to one row per security, date and variable, keeping missing cells.
+
+    Nothing is lost, so the six variables can be pivoted back.
+    """
     prices = read_source(spark, source_dir, "msf")
     return reshape.unpivot_long(prices, ["permno", "date"], PRICE_VARIABLES)

@@ -1,7 +1,8 @@
 """Jobs that bring stored tables up to date after the vendor's later deliveries.
 
 Each first stores its table from the price history, unless ``data_dir`` already holds it. Run
-again with the same ``data_dir``, it only applies the deliveries.
+again with the same ``data_dir``, it only applies the deliveries. The index refresh stores no
+prices, so it needs ``msf_updates`` to hold all deliveries since the history.
 """
 
 from __future__ import annotations
@@ -12,15 +13,21 @@ from capweave.functions.dates import Day
 from capweave.indices.refresh import MarketIndexStore
 from capweave.plans.inputs import EXTRACT_START
 from capweave.securities import updates
+from capweave.sources.partitioned import partition_months_for
 from capweave.sources.scratch import scratch_folder
-from capweave.sources.tables import read_source, table_path
+from capweave.sources.tables import read_source, table_bytes, table_path
 
 
 def price_updates_upsert(
     spark: SparkSession, source_dir: str, data_dir: str | None = None
 ) -> DataFrame:
-    """Merge deliveries into the stored prices: add new rows, correct and withdraw old ones."""
-    table = updates.price_table(spark, table_path(data_dir or scratch_folder(spark), "prices"))
+    """Merge deliveries into the stored prices: add new rows, correct and withdraw old ones.
+
+    Returns the standing rows. The version issued last wins, whatever the order of arrival.
+    """
+    path = table_path(data_dir or scratch_folder(spark), "prices")
+    months = partition_months_for(table_bytes(spark, source_dir, "msf"))
+    table = updates.price_table(spark, path, months)
     if not table.exists():
         updates.load_history(table, read_source(spark, source_dir, "msf"))
     updates.merge_deliveries(table, read_source(spark, source_dir, "msf_updates"))
@@ -34,7 +41,10 @@ def incremental_index_refresh(
     start: Day = EXTRACT_START,
     end: Day = "2024-03-31",
 ) -> DataFrame:
-    """Update the stored market indices, redoing only the months that deliveries affect."""
+    """Update the stored market indices, redoing only the months that deliveries affect.
+
+    Returns one row per date, equal to a full rebuild from the merged prices.
+    """
     store = MarketIndexStore(
         table_path(data_dir or scratch_folder(spark), f"market_indices_{start}_{end}"),
         read_source(spark, source_dir, "msenames"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from capweave.sources.partitioned import YearPartitionedTable, years_of
+from capweave.sources.partitioned import DatePartitionedTable, months_of
 from capweave.sources.schemas import PRICE_DELIVERIES, PRICES
 
 PRICE_KEY = ["permno", "date"]
@@ -33,12 +33,12 @@ def apply_deliveries(prices: DataFrame, deliveries: DataFrame) -> DataFrame:
     return standing.select(*prices.columns).unionByName(untouched)
 
 
-def price_table(spark: SparkSession, path: str) -> YearPartitionedTable:
+def price_table(spark: SparkSession, path: str, partition_months: int = 12) -> DatePartitionedTable:
     """The stored table of price versions at a path; it need not exist yet."""
-    return YearPartitionedTable(spark, path, PRICE_DELIVERIES)
+    return DatePartitionedTable(spark, path, PRICE_DELIVERIES, partition_months)
 
 
-def load_history(table: YearPartitionedTable, prices: DataFrame) -> None:
+def load_history(table: DatePartitionedTable, prices: DataFrame) -> None:
     """Start the table afresh from a full history, which any delivery supersedes."""
     original = {
         "update_id": F.lit(None).cast("bigint"),
@@ -48,14 +48,14 @@ def load_history(table: YearPartitionedTable, prices: DataFrame) -> None:
     table.overwrite(prices.withColumns(original))
 
 
-def merge_deliveries(table: YearPartitionedTable, deliveries: DataFrame) -> None:
-    """Merge deliveries into the table, reading and rewriting only the years that they touch."""
+def merge_deliveries(table: DatePartitionedTable, deliveries: DataFrame) -> None:
+    """Merge deliveries into the table, rewriting only the partitions that they touch."""
     table.recover()
-    years = years_of(deliveries)
-    versions = table.read_partitions(years).unionByName(deliveries.select(*table.schema.names))
-    table.replace(years, latest_versions(versions))
+    months = months_of(deliveries)
+    versions = table.read_partitions(months).unionByName(deliveries.select(*table.schema.names))
+    table.replace(months, latest_versions(versions))
 
 
-def current_prices(table: YearPartitionedTable) -> DataFrame:
+def current_prices(table: DatePartitionedTable) -> DataFrame:
     """The table's standing rows, each with the ``update_id`` that supplied it, if any."""
     return table.read().where("NOT withdrawn").select(*PRICES.names, "update_id")

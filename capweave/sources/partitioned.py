@@ -1,34 +1,46 @@
-"""Parquet tables that are partitioned by calendar years and changed a few partitions at a time."""
+"""Parquet tables that are partitioned by date and changed a few partitions at a time.
+
+Months are given as their ordinals (see ``functions.periods``).
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
-from capweave.functions.dates import Day, as_date, in_date_range
+from capweave.functions.dates import Day, date_literal, in_date_range
+from capweave.functions.periods import first_day_of_month, period_label, period_ordinal
 from capweave.sources import files
 
-PARTITION = "from_year"
+PARTITION = "from_date"
+
+# The sizes from which a table is partitioned by year and by month, instead of by decade.
+YEARLY_FROM_BYTES = 16 * 2**20
+MONTHLY_FROM_BYTES = 64 * 2**30
+
 
+class DatePartitionedTable:
+    """A table with a partition for every ``months_per_partition`` months of its ``date`` column.
 
-@dataclass(frozen=True)
-class YearPartitionedTable:
-    """A table with one partition for every ``years_per_partition`` years of its ``date`` column.
+    That number is fixed when the table is first written. One writer at a time is assumed.
 
     Spark's dynamic partition overwrite drops old files before the new ones are in place, so a
     stop at that moment would lose rows. ``replace`` therefore first stages the new rows beside
     the table and leaves a note; ``recover`` finishes any replacement whose note is still open.
-    One writer at a time is assumed.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    years_per_partition: int = 1
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, months_per_partition: int
+    ) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
+        self._staging = f"{path}.staging"
+        self._pending_note = f"{path}.pending.json"
+        self._layout_note = f"{path}.layout.json"
+        layout = files.read_note(spark, self._layout_note) or {}
+        self.months_per_partition = layout.get("months_per_partition", months_per_partition)
 
     def exists(self) -> bool:
         """True once an ``overwrite`` has run to its end."""
@@ -41,27 +53,27 @@ class YearPartitionedTable:
 
     def read(self, start: Day | None = None, end: Day | None = None) -> DataFrame:
         """The rows from ``start`` through ``end``, opening only the partitions that hold them."""
-        rows = self._scan()
+        rows = self._scan().where(in_date_range(PARTITION, None, end))
         if start is not None:
-            rows = rows.where(F.col(PARTITION) >= self._partition_of(as_date(start).year))
-        if end is not None:
-            rows = rows.where(F.col(PARTITION) <= as_date(end).year)
+            next_partition = F.add_months(PARTITION, self.months_per_partition)
+            rows = rows.where(next_partition > date_literal(start))
         return rows.where(in_date_range("date", start, end)).drop(PARTITION)
 
-    def read_partitions(self, years: Iterable[int]) -> DataFrame:
-        """All rows of the partitions that hold these years."""
-        return self._scan().where(F.col(PARTITION).isin(self._partitions_of(years))).drop(PARTITION)
+    def read_partitions(self, months: Iterable[int]) -> DataFrame:
+        """All rows of the partitions that hold these months."""
+        wanted = period_ordinal(PARTITION, "MS").isin(self._first_months(months))
+        return self._scan().where(wanted).drop(PARTITION)
 
-    def replace(self, years: Iterable[int], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that hold these years.
+    def replace(self, months: Iterable[int], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the partitions that hold these months.
 
         ``rows`` may be derived from the table itself.
         """
-        partitions = self._partitions_of(years)
+        partitions = self._first_months(months)
         if not partitions:
             return
         self._require_settled()
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._staging_path)
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._staging)
         self._set_pending(partitions)
         self.recover()
 
@@ -70,54 +82,52 @@ class YearPartitionedTable:
         partitions = self._pending()
         if not partitions:
             return
-        staged = self.spark.read.schema(self.schema).parquet(self._staging_path)
+        staged = self.spark.read.schema(self.schema).parquet(self._staging)
         self._write(staged, overwrite_mode="dynamic")
         # A dynamic overwrite leaves a partition alone when there are no new rows for it.
-        for emptied in sorted(set(partitions) - set(self._partitions_of(years_of(staged)))):
-            nothing = staged.where(F.lit(False))
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{PARTITION}={emptied}")
+        for emptied in sorted(set(partitions) - set(self._first_months(months_of(staged)))):
+            folder = f"{self.path}/{PARTITION}={first_day_of_month(emptied)}"
+            staged.where(F.lit(False)).write.mode("overwrite").parquet(folder)
         self._set_pending([])
 
-    @property
-    def _staging_path(self) -> str:
-        return f"{self.path}.staging"
-
-    @property
-    def _note_path(self) -> str:
-        return f"{self.path}.state.json"
-
     def _pending(self) -> list[int]:
-        note = files.read_note(self.spark, self._note_path)
-        return note["pending"] if note else []
+        return (files.read_note(self.spark, self._pending_note) or {}).get("partitions", [])
+
+    def _set_pending(self, partitions: list[int]) -> None:
+        files.write_note(self.spark, self._pending_note, {"partitions": partitions})
 
     def _require_settled(self) -> None:
         if self._pending():
             raise RuntimeError(f"{self.path} has an unfinished replacement; recover it first")
 
-    def _set_pending(self, partitions: list[int]) -> None:
-        files.write_note(self.spark, self._note_path, {"pending": partitions})
-
-    def _partition_of(self, year: int) -> int:
-        return year - year % self.years_per_partition
-
-    def _partitions_of(self, years: Iterable[int]) -> list[int]:
-        return sorted({self._partition_of(year) for year in years})
+    def _first_months(self, months: Iterable[int]) -> list[int]:
+        return sorted({month - month % self.months_per_partition for month in months})
 
     def _scan(self) -> DataFrame:
         self._require_settled()
-        schema = StructType([*self.schema.fields, StructField(PARTITION, IntegerType())])
+        schema = StructType([*self.schema.fields, StructField(PARTITION, DateType())])
         paths = [self.path] if files.exists(self.spark, self.path) else []
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        year = F.year("date")
-        partition = (year - year % self.years_per_partition).alias(PARTITION)
-        # Rebalancing splits a large year over many tasks and keeps a small one in a single file.
+        if files.read_note(self.spark, self._layout_note) is None:
+            layout = {"months_per_partition": self.months_per_partition}
+            files.write_note(self.spark, self._layout_note, layout)
+        month = period_ordinal("date", "MS")
+        partition = period_label(month - month % self.months_per_partition, "MS").alias(PARTITION)
+        # Rebalancing splits a large partition over many tasks and keeps a small one in one file.
         sized = rows.select(*self.schema.names, partition).hint("rebalance", PARTITION)
         writer = sized.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(PARTITION).parquet(self.path)
 
 
-def years_of(rows: DataFrame) -> list[int]:
-    """The calendar years that occur in the ``date`` column."""
-    return sorted(rows.agg(F.collect_set(F.year("date"))).first()[0])
+def months_of(rows: DataFrame) -> list[int]:
+    """The calendar months that occur in the ``date`` column."""
+    return sorted(rows.agg(F.collect_set(period_ordinal("date", "MS"))).first()[0])
+
+
+def partition_months_for(table_bytes: int) -> int:
+    """Fine partitions make changes cheap in a large table, but tiny files in a small one."""
+    if table_bytes >= MONTHLY_FROM_BYTES:
+        return 1
+    return 12 if table_bytes >= YEARLY_FROM_BYTES else 120

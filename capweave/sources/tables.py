@@ -19,6 +19,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def table_bytes(spark: SparkSession, folder: str, name: str) -> int:
+    """A table's size in storage; 0 if it is not there."""
+    found = files.fingerprint(spark, table_path(folder, name))
+    return found["bytes"] if found else 0
+
+
 def load_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """Read a table with a declared schema, stopping if it lacks one of the columns.
 

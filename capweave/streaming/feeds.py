@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from capweave.operators.tuning import SHUFFLE_PARTITIONS
 from capweave.sources import files
 from capweave.sources.schemas import SOURCES
-from capweave.sources.tables import read_source, table_path
+from capweave.sources.tables import read_source, table_bytes, table_path
 
 MIN_ROWS_PER_FILE = 25_000
 BYTES_PER_PARTITION = 64 * 2**20
@@ -45,7 +45,7 @@ def backfill_feed(
 
 def state_partitions(spark: SparkSession, source_dir: str, name: str) -> int:
     """Enough partitions for the cores and for a source table's size, up to the session's number."""
-    by_size = files.fingerprint(spark, table_path(source_dir, name))["bytes"] // BYTES_PER_PARTITION
+    by_size = table_bytes(spark, source_dir, name) // BYTES_PER_PARTITION
     return min(max(spark.sparkContext.defaultParallelism, by_size), SHUFFLE_PARTITIONS.of(spark))
 
 

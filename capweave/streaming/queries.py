@@ -15,14 +15,16 @@ from capweave.streaming.sinks import StreamTarget
 DELIVERY_COLUMNS = ("update_id", "issued_at")
 
 
-def keep_prices_current(deliveries: DataFrame, target: StreamTarget) -> StreamingQuery:
+def keep_prices_current(
+    deliveries: DataFrame, target: StreamTarget, partition_months: int = 12
+) -> StreamingQuery:
     """Keep the latest version of each security and date, withdrawals included.
 
-    The stored table is the only state, and a batch rewrites only the years that it touches.
+    The stored table is the only state, and a batch rewrites only the partitions that it touches.
     """
 
     def merge(batch: DataFrame) -> None:
-        merge_deliveries(price_table(batch.sparkSession, target.path), batch)
+        merge_deliveries(price_table(batch.sparkSession, target.path, partition_months), batch)
 
     return target.merge(deliveries, merge)
 

@@ -7,15 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
-from capweave.sources.partitioned import YearPartitionedTable
+from capweave.sources.partitioned import DatePartitionedTable
 from tests.support import Stopped, assert_rows, physical_plan, stop_at_call, table
 
 SCHEMA = "date date, x int"
+MARCH_2002 = 2002 * 12 + 2
 
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    years = YearPartitionedTable(spark, str(tmp_path / "years"), StructType.fromDDL(SCHEMA))
+    years = DatePartitionedTable(spark, str(tmp_path / "years"), StructType.fromDDL(SCHEMA), 12)
     assert not years.exists()
     assert years.read().isEmpty()
     years.overwrite(table(spark, SCHEMA, [("2001-06-01", 1), ("2002-06-01", 2), ("2003-06-01", 3)]))
@@ -26,22 +27,27 @@ def stored(spark, tmp_path):
 def test_a_date_range_prunes_partitions(stored):
     rows = stored.read("2002-01-01", "2003-05-31")
     assert_rows(rows.select("x"), [(2,)])
-    assert "PartitionFilters: [isnotnull(from_year" in physical_plan(rows)
+    assert "PartitionFilters: [isnotnull(from_date" in physical_plan(rows)
 
 
 def test_only_the_named_years_are_rewritten_and_one_may_become_empty(stored):
-    untouched = set(Path(stored.path, "from_year=2001").iterdir())
-    rows = stored.read_partitions([2002, 2003]).where("x = 2").selectExpr("date", "x * 10 AS x")
-    stored.replace([2002, 2003], rows)
+    untouched = set(Path(stored.path, "from_date=2001-01-01").iterdir())
+    months = [MARCH_2002, MARCH_2002 + 12]
+    rows = stored.read_partitions(months).where("x = 2").selectExpr("date", "x * 10 AS x")
+    stored.replace(months, rows)
     assert_rows(stored.read().select("x"), [(1,), (20,)])
-    assert set(Path(stored.path, "from_year=2001").iterdir()) == untouched
+    assert set(Path(stored.path, "from_date=2001-01-01").iterdir()) == untouched
+
+
+def test_a_table_keeps_the_layout_it_was_first_written_with(spark, stored):
+    assert DatePartitionedTable(spark, stored.path, stored.schema, 1).months_per_partition == 12
 
 
 def test_a_stop_between_dropping_and_moving_files_loses_nothing(stored):
-    rows = stored.read_partitions([2002]).selectExpr("date", "x * 10 AS x")
-    with stop_at_call(YearPartitionedTable, "_write"), pytest.raises(Stopped):
-        stored.replace([2002], rows)
-    for file in Path(stored.path, "from_year=2002").iterdir():
+    rows = stored.read_partitions([MARCH_2002]).selectExpr("date", "x * 10 AS x")
+    with stop_at_call(DatePartitionedTable, "_write"), pytest.raises(Stopped):
+        stored.replace([MARCH_2002], rows)
+    for file in Path(stored.path, "from_date=2002-01-01").iterdir():
         file.unlink()
 
     with pytest.raises(RuntimeError, match="unfinished"):
