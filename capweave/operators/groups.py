@@ -65,8 +65,8 @@ def with_date_aggregates(
     df: DataFrame, aggregates: Mapping[str, Column], date: str = "date"
 ) -> DataFrame:
     """Add aggregates taken over all rows of each date. The rows themselves are not shuffled."""
-    per_date = df.groupBy(date).agg(*named(aggregates))
-    return df.join(broadcast_by_date(per_date), date, "left").select(*df.columns, *aggregates)
+    per_date = broadcast_by_date(df.groupBy(date).agg(*named(aggregates)), date)
+    return df.join(per_date, date, "left").select(*df.columns, *aggregates)
 
 
 def _set_hot_groups_apart(

@@ -7,16 +7,19 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from capweave.functions.columns import all_of
 
 
-def broadcast_by_date(per_date: DataFrame) -> DataFrame:
-    """Mark a table with at most one row per date for broadcast.
+def broadcast_by_date(per_date: DataFrame, date: str = "date") -> DataFrame:
+    """Mark a table with at most one row per ``date`` for broadcast.
 
     The calendar bounds it, at 36,525 rows a century, however many securities or trades there are.
+    That does not hold for a column of any other type, for which Spark's own size check decides.
     """
-    return F.broadcast(per_date)
+    is_date = isinstance(per_date.schema[date].dataType, DateType)
+    return F.broadcast(per_date) if is_date else per_date
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

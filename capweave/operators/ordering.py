@@ -28,6 +28,7 @@ BLOCKS_PER_PARTITION = 4
 ROWS_PER_LARGE_BLOCK = 5_000_000
 PROBES_PER_BLOCK = 32
 MIN_PROBES = 2_000
+MANY_TIES = 0.02
 
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -84,8 +85,9 @@ def with_running_totals(
 
     blocks = _Blocks(df, by, order, size, block_count)
     carry_overs = _carry_overs(blocks.assign(blocks.in_cut_groups(rows)), by, running, overall)
-    merged = df.groupBy(*df.columns).agg(F.count("*").alias(copies)) if copies else df
-    spread = blocks.assign(merged).repartitionById(block_count, "_block")
+    if copies and blocks.many_ties:
+        rows = df.groupBy(*df.columns).agg(F.count("*").alias(copies))
+    spread = blocks.assign(rows).repartitionById(block_count, "_block")
     within = Window.partitionBy("_block", *by).orderBy(*order)
     local = spread.withColumns(_sums(within, running, overall))
 
@@ -183,7 +185,10 @@ class _Blocks:
         self._by, self._count = by, count
         self._key = F.struct(*by, *named({f"_order_{i}": key for i, key in enumerate(order)}))
         self._keys = df.select(self._key.alias("key"))
-        self._cuts = self._find_cuts(min(1.0, max(MIN_PROBES, PROBES_PER_BLOCK * count) / size))
+        probes = max(MIN_PROBES, PROBES_PER_BLOCK * count)
+        self._cuts, tied_share = self._probe(min(1.0, probes / size))
+        # Equal cuts mean that one tie is larger than a block.
+        self.many_ties = tied_share > MANY_TIES or len(set(self._cuts)) < len(self._cuts)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``_block``, by a binary search over the cuts with one step per column."""
@@ -203,13 +208,14 @@ class _Blocks:
         cuts = rows.sparkSession.tvf.inline(self._constant(self._cuts)).select(*self._by)
         return join_null_safe(rows, F.broadcast(cuts), self._by, "left_semi")
 
-    def _find_cuts(self, share: float) -> list[str]:
-        """Evenly spaced keys among this share of the rows, as JSON."""
+    def _probe(self, share: float) -> tuple[list[str], float]:
+        """Among this share of the rows: evenly spaced keys as JSON, and the fraction that tie."""
         probes = self._keys.sample(share, seed=0).selectExpr("sort_array(collect_list(key)) AS p")
         n = self._count
         spaced = F.expr(f"transform(sequence(1L, {n - 1}), i -> p[int(i * size(p) div {n})])")
         cuts = F.transform(spaced, lambda key: F.to_json(key, _EXACT_JSON))
-        return probes.select(cuts).first()[0]
+        tied = F.expr("size(filter(p, (key, i) -> key = get(p, i - 1))) / size(p)")
+        return tuple(probes.select(cuts, tied).first())
 
     def _constant(self, cuts: Sequence[str]) -> Column:
         cut_list = ArrayType(self._keys.schema["key"].dataType)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from capweave.plans.feeds import jobs
 from capweave.securities.panel import build_panel
-from capweave.sources.tables import read_source, table_path
+from capweave.sources.tables import read_source, store_table, table_path
 from capweave.streaming import queries
 from capweave.streaming.feeds import read_feed
 from capweave.streaming.sinks import StreamTarget
@@ -83,3 +83,15 @@ def test_a_running_stream_updates_its_table_as_late_files_arrive(spark, awkward_
     hours = spark.read.parquet(target.path)
     assert_matches_statement(hours, "stream_hourly_weighted_rate", duck(awkward_dir))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
+    source_dir, data_dir = str(tmp_path / "in"), tmp_path / "out"
+    deliveries = read_source(spark, awkward_dir, "msf_updates")
+    store_table(deliveries.repartition(6), source_dir, "msf_updates")
+
+    current = jobs.stream_price_upsert(spark, source_dir, str(data_dir))
+
+    assert not list(data_dir.glob("*.landing"))
+    assert len(commits(data_dir)) == jobs.BATCHES
+    assert_matches_statement(current, "stream_price_upsert", duck(awkward_dir))
