@@ -14,7 +14,7 @@ from capweave.sources.tables import literal_table
 DAYS_PER_YEAR = 365.25
 MARKET_SERIES = ("vwretd", "vwretx", "ewretd", "ewretx")
 
-# Acceptance limits for the market series. Returns with dividends are judged by their mean gap,
+# Acceptance limits for the market series. Returns with dividends are rated by their mean gap,
 # and those without by their largest.
 MIN_SAME_SIGN_SHARE = 0.95
 MAX_COUNT_GAP = 0.3
@@ -61,8 +61,8 @@ def market_tracking(comparison: DataFrame, years: float) -> DataFrame:
         "mean_abs_gap < mean_gap_limit OR max_abs_gap < max_gap_limit",
     )
     met = " + ".join(f"IF({limit}, 1, 0)" for limit in limits)
-    judged = literal_table(comparison.sparkSession, **MARKET_LIMITS).join(scores, "series", "left")
-    return judged.fillna(0, "n_dates").selectExpr(
+    rated = literal_table(comparison.sparkSession, **MARKET_LIMITS).join(scores, "series", "left")
+    return rated.fillna(0, "n_dates").selectExpr(
         *scores.columns, f"{met} AS limits_met", f"{met} = {len(limits)} AS passed"
     )
 

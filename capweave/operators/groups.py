@@ -82,7 +82,7 @@ def _set_hot_groups_apart(
 
 
 def _hot_keys(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The largest groups' keys, judged from probe rows. A misjudgement only costs time."""
+    """The largest groups' keys, estimated from probe rows. A wrong guess only costs time."""
     hot_rows = HOT_GROUP_ROWS.of(df.sparkSession)
     share = min(1.0, PROBES_PER_HOT_GROUP / hot_rows)
     sizes = df.select(*by).sample(share, seed=0).groupBy(*by).agg(F.count("*").alias("_probes"))

@@ -150,7 +150,7 @@ def _carry_overs(
 
 
 def _blocks_needed(df: DataFrame, by: Sequence[str]) -> tuple[float, int]:
-    """The table's size, judged from probe rows, and the power of two to cut it by.
+    """The table's size, estimated from probe rows, and the power of two to cut it by.
 
     That is 1 if no group is larger than a block would be.
     """

@@ -56,16 +56,28 @@ def fingerprint(spark: SparkSession, path: str) -> dict[str, int | None] | None:
 def parquet_columns(spark: SparkSession, path: str) -> set[str]:
     """The plain columns named in the footer of one of a table's files; none without a file."""
     file_system, location = _locate(spark, path)
-    listing = file_system.listFiles(location, True) if file_system.exists(location) else None
-    while listing is not None and listing.hasNext():
+    file = _any_data_file(file_system, location)
+    if file is None:
+        return set()
+    source = _java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(reader.open(source.fromStatus(file, file_system.getConf()))) as opened:
+        columns = opened.getFileMetaData().getSchema().getColumns().toString()
+    return set(re.findall(r"\[(\w+)\]", columns))
+
+
+def _any_data_file(file_system: Any, location: Any) -> Any:
+    """The status of a Parquet file, passing over the hidden leftovers of unfinished writes."""
+    if not file_system.exists(location):
+        return None
+    root = file_system.makeQualified(location).toString()
+    listing = file_system.listFiles(location, True)
+    while listing.hasNext():
         file = listing.next()
-        if file.getPath().getName().endswith(".parquet"):
-            source = _java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
-            reader = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
-            with closing(reader.open(source.fromStatus(file, file_system.getConf()))) as opened:
-                columns = opened.getFileMetaData().getSchema().getColumns().toString()
-            return set(re.findall(r"\[(\w+)\]", columns))
-    return set()
+        path = file.getPath().toString()
+        if path.endswith(".parquet") and not re.search(r"/[._]", path.removeprefix(root)):
+            return file
+    return None
 
 
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:

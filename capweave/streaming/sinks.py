@@ -43,11 +43,15 @@ class StreamTarget:
     def mirror(self, aggregate: DataFrame, large_state: bool = False) -> StreamingQuery:
         """Rewrite the table from the aggregate's state after each batch.
 
-        This suits aggregates by calendar period, which stay small however many rows arrive.
+        This suits aggregates by calendar period, which stay small however many rows arrive. The
+        batch is computed into a staging folder, so that the table stays readable meanwhile.
         """
+        staging = f"{self.path}.staging"
 
         def rewrite(state: DataFrame, _batch_id: int) -> None:
-            state.write.mode("overwrite").parquet(self.path)
+            state.write.mode("overwrite").parquet(staging)
+            staged = state.sparkSession.read.schema(state.schema).parquet(staging)
+            staged.write.mode("overwrite").parquet(self.path)
 
         writer = aggregate.writeStream.outputMode("complete").foreachBatch(rewrite)
         return self._start(aggregate.sparkSession, writer, large_state)

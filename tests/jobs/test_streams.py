@@ -23,17 +23,12 @@ def commits(data_dir):
 
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize(
-    ("job", "second_batch_write"),
-    [
-        (jobs.stream_equal_weighted_index, 3),
-        (jobs.stream_hourly_weighted_rate, 3),
-        (jobs.stream_price_upsert, 5),
-    ],
+    "job",
+    [jobs.stream_equal_weighted_index, jobs.stream_hourly_weighted_rate, jobs.stream_price_upsert],
 )
-def test_a_batch_that_was_written_but_not_committed_counts_once(
-    spark, awkward_dir, tmp_path, job, second_batch_write
-):
-    stop = stop_at_call(DataFrameWriter, "parquet", call=second_batch_write, after=True)
+def test_a_batch_that_was_written_but_not_committed_counts_once(spark, awkward_dir, tmp_path, job):
+    # After the landing files each batch writes twice, so the fifth write ends the second batch.
+    stop = stop_at_call(DataFrameWriter, "parquet", call=5, after=True)
     with stop, pytest.raises(StreamingQueryException):
         job(spark, awkward_dir, str(tmp_path))
     assert len(commits(tmp_path)) == 1

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from capweave.sources import scratch
+from capweave.sources import files, scratch
 from capweave.sources.schemas import MissingColumnsError
 from capweave.sources.sql import run_query
 from capweave.sources.tables import read_source, store_table, table_path
@@ -25,6 +25,15 @@ def test_extra_reordered_and_partition_columns_are_accepted(spark, tmp_path):
     assert_rows(read_source(spark, tmp_path, "float_factors"), [(7, 0.5)])
 
 
+def test_leftovers_of_an_unfinished_write_are_ignored(spark, tmp_path):
+    # A made-up fragment, as a task that was lost in mid-write leaves behind.
+    (tmp_path / "_temporary").mkdir()
+    (tmp_path / "_temporary" / "part-0.parquet").write_bytes(b"PAR1")
+    assert files.parquet_columns(spark, str(tmp_path)) == set()
+    spark.range(1).write.parquet(str(tmp_path / "year=2020"))
+    assert files.parquet_columns(spark, str(tmp_path)) == {"id"}
+
+
 def test_storing_replaces_the_earlier_table(spark, tmp_path):
     store_table(spark.range(5), tmp_path / "new" / "folder", "numbers")
     assert_rows(store_table(spark.range(1), tmp_path / "new" / "folder", "numbers"), [(0,)])
