@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from capweave.operators.tuning import SHUFFLE_PARTITIONS
@@ -25,6 +28,21 @@ def read_feed(
     return reader.parquet(folder)
 
 
+def thin_out_copies(feed: DataFrame, key: str) -> DataFrame:
+    """Drop the copies that lie close together, going by a whole-number key that is never null.
+
+    A stream's ``dropDuplicates`` has no map-side step, so a row that is delivered millions of
+    times would flood one task. After this, each Arrow batch sends it there only once.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch.column(key).to_numpy(), return_index=True)
+            yield batch.take(first)
+
+    return feed.mapInArrow(first_of_each, feed.schema)
+
+
 def backfill_feed(
     spark: SparkSession, source_dir: str, name: str, landing: str, batches: int
 ) -> DataFrame:

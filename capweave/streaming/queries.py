@@ -10,6 +10,7 @@ from capweave.indices.market import equal_weighted_index
 from capweave.securities.collateral import AMOUNT, lending_totals
 from capweave.securities.panel import build_panel
 from capweave.securities.updates import merge_deliveries, price_table
+from capweave.streaming.feeds import thin_out_copies
 from capweave.streaming.sinks import StreamTarget
 
 DELIVERY_COLUMNS = ("update_id", "issued_at")
@@ -40,7 +41,7 @@ def append_panel_rows(
     deliveries: DataFrame, names: DataFrame, delistings: DataFrame, target: StreamTarget
 ) -> StreamingQuery:
     """Append a panel row for each standing delivery. The state is the ids seen so far."""
-    standing = deliveries.where("NOT withdrawn")
+    standing = thin_out_copies(deliveries.where("NOT withdrawn"), "update_id")
     panel = build_panel(standing, names, delistings, keep=DELIVERY_COLUMNS)
     return target.append(panel.dropDuplicates(["update_id"]), large_state=True)
 
@@ -50,5 +51,6 @@ def keep_hourly_rates(trades: DataFrame, target: StreamTarget) -> StreamingQuery
     hour = period_label(period_ordinal("trade_ts", "h"), "h").alias("hour_start")
     directed = trades.dropna(subset="trade_direction")
     needed = directed.select("trade_id", hour, "trade_direction", "rate", AMOUNT)
-    hours = needed.dropDuplicates(["trade_id"]).groupBy("hour_start", "trade_direction")
+    unique = thin_out_copies(needed, "trade_id").dropDuplicates(["trade_id"])
+    hours = unique.groupBy("hour_start", "trade_direction")
     return target.mirror(hours.agg(*lending_totals()), large_state=True)

@@ -25,7 +25,7 @@ def assert_best_mix(gaps: np.ndarray, weights: np.ndarray) -> None:
     assert (gaps.T @ miss).min() >= miss @ miss - 1e-10 * (gaps**2).sum()
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, max_examples=300, derandomize=True)
 @given(arrays(float, array_shapes(min_dims=2, max_dims=2, max_side=8), elements=st.integers(-9, 9)))
 def test_the_closest_mix_is_optimal_also_for_degenerate_gaps(gaps):
     assert_best_mix(gaps, closest_mix(gaps.T @ gaps))

@@ -12,7 +12,7 @@ from capweave.plans.feeds import jobs
 from capweave.securities.panel import build_panel
 from capweave.sources.tables import read_source, store_table, table_path
 from capweave.streaming import queries
-from capweave.streaming.feeds import read_feed
+from capweave.streaming.feeds import read_feed, thin_out_copies
 from capweave.streaming.sinks import StreamTarget
 from tests.support import assert_matches_statement, assert_rows, duck, stop_at_call
 
@@ -90,3 +90,9 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp
     assert not list(data_dir.glob("*.landing"))
     assert len(commits(data_dir)) == jobs.BATCHES
     assert_matches_statement(current, "stream_price_upsert", duck(awkward_dir))
+
+
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    rows = spark.range(0, 60_000, 1, 2).selectExpr("IF(id % 3 = 0, -1, id) AS id")
+    counts = thin_out_copies(rows, "id").selectExpr("count_if(id = -1)", "count_if(id > 0)")
+    assert_rows(counts, [(6, 40_000)])
