@@ -53,26 +53,24 @@ def closest_mix(products: np.ndarray) -> np.ndarray:
     weights = np.zeros(size)
     if size == 0:
         return weights
-    products = products / (products.diagonal().max() or 1.0)
     weights[products.diagonal().argmin()] = 1.0
     least = products.diagonal().min()
-    while True:
-        candidate = _descend(products, weights, newcomer=(products @ weights).argmin())
+    while least > 0:
+        helpfulness = (least - products @ weights) / np.sqrt(products.diagonal())
+        candidate = _descend(products, weights, newcomer=helpfulness.argmax())
         reached = candidate @ products @ candidate
-        if not reached < least * (1 - LEAST_PROGRESS) or least <= 0:
-            return weights
+        if not reached < least * (1 - LEAST_PROGRESS):
+            break
         weights, least = candidate, reached
+    return weights
 
 
 def _descend(products: np.ndarray, weights: np.ndarray, newcomer: int) -> np.ndarray:
-    weights, admitted = weights.copy(), weights > 0
+    admitted = weights > 0
     admitted[newcomer] = True
     while True:
-        # Adding 1 everywhere shifts the objective by a constant and keeps the system solvable.
-        system = products[np.ix_(admitted, admitted)] + 1.0
         goal = np.zeros_like(weights)
-        goal[admitted] = np.linalg.lstsq(system, np.ones(admitted.sum()), rcond=None)[0]
-        goal /= goal.sum()
+        goal[admitted] = _unconstrained_mix(products[np.ix_(admitted, admitted)])
         negative = np.flatnonzero(goal < 0)
         if len(negative) == 0:
             return goal
@@ -81,6 +79,16 @@ def _descend(products: np.ndarray, weights: np.ndarray, newcomer: int) -> np.nda
         admitted[negative[reach.argmin()]] = False
 
 
+def _unconstrained_mix(products: np.ndarray) -> np.ndarray:
+    """The best weights that add up to 1, of either sign."""
+    # A constant added everywhere leaves the optimum in place and keeps the system solvable, and
+    # scaling evens out components of very different size.
+    shifted = products + products.diagonal().min()
+    scale = 1 / np.sqrt(shifted.diagonal())
+    mix = scale * np.linalg.lstsq(shifted * np.outer(scale, scale), scale, rcond=None)[0]
+    return mix / mix.sum()
+
+
 def _gaps_per_date(returns: DataFrame, target: DataFrame, components: Column) -> DataFrame:
     """Per date with a target, the array ``gaps`` of each component's return less that target."""
     by_component = F.expr("map_from_entries(collect_list(struct(component, ret))) AS returns")
