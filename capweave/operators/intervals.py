@@ -91,12 +91,8 @@ def merge_spells(spells: DataFrame, by: Sequence[str], start: str, end: str) ->
     """
     usable = spells.where(F.col(start) <= F.col(end))
     longest = usable.groupBy(*by, start).agg(F.max(end).alias(end))
-    history = Window.partitionBy(*by).orderBy(start)
-    continues = F.datediff(start, F.max(end).over(before(history))) <= 1
-    flagged = longest.withColumn("_opens", F.when(continues, 0).otherwise(1))
-    numbered = flagged.withColumn("_run", F.sum("_opens").over(so_far(history)))
-    merged = numbered.groupBy(*by, "_run").agg(F.min(start).alias(start), F.max(end).alias(end))
-    return merged.drop("_run")
+    runs = _with_runs(longest, by, start, end, slack=1).groupBy(*by, "_run")
+    return runs.agg(F.min(start).alias(start), F.max(end).alias(end)).drop("_run")
 
 
 def resolve_overlaps(
@@ -106,13 +102,13 @@ def resolve_overlaps(
 
     A spell may be shortened, vanish, or fall into several pieces. Settling overlaps here, on the
     small table, means that a join to the result never multiplies rows and needs no deduplication.
-    An id's spells are compared with one another in one task, so ``by`` must bound their number:
-    give a table with one spell per starting day, or one that ``split_by_year`` has cut.
+    Only spells in one run of overlaps are compared, but that is done in one task. So ``by`` must
+    bound their number: give one spell per starting day, or spells that ``split_by_year`` has cut.
     """
     usable = spells.where(F.col(start) <= F.col(end))
-    preferred = before(Window.partitionBy(*by).orderBy(*prefer))
+    preferred = before(Window.partitionBy(*by, "_run").orderBy(*prefer))
     rivals = F.collect_list(record(_first=start, _last=end)).over(preferred)
-    compared = usable.withColumn("_rivals", rivals)
+    compared = _with_runs(usable, by, start, end, slack=0).withColumn("_rivals", rivals)
     bounded = compared.withColumnsRenamed({start: "_first", end: "_last"})
     stretches = F.inline(F.expr(_UNCOVERED)).alias(start, end)
     return bounded.select("*", stretches).select(*spells.columns)
@@ -152,3 +148,11 @@ def spell_depth(
         F.sum("_step").over(so_far(history)).alias(name),
     )
     return stretches.where(F.col(name) > 0)
+
+
+def _with_runs(spells: DataFrame, by: Sequence[str], start: str, end: str, slack: int) -> DataFrame:
+    """Number each id's runs. A spell joins one if it starts at most ``slack`` days after it."""
+    history = Window.partitionBy(*by).orderBy(start, end)
+    continues = F.datediff(start, F.max(end).over(before(history))) <= slack
+    flagged = spells.withColumn("_run", F.when(continues, 0).otherwise(1))
+    return flagged.withColumn("_run", F.sum("_run").over(history))
