@@ -40,3 +40,8 @@ def number_array(columns: Iterable[ColumnOrName]) -> Column:
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
     return reduce(operator.and_, conditions)
+
+
+def all_known(names: Iterable[str]) -> Column:
+    """True if none of the columns is null, and so also if there are none."""
+    return all_of([F.lit(True), *map(F.isnotnull, names)])

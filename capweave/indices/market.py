@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capweave.functions import caps, stats
-from capweave.functions.columns import named
+from capweave.functions.columns import all_known, named
 from capweave.functions.periods import period_ordinal
 from capweave.functions.series import is_first, timeline
 from capweave.operators.checks import reject_repeats
@@ -72,7 +72,7 @@ def without_first_date(index: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def equal_weighted_index(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``ewretd``, ``ewretx`` and ``totcnt`` for every date."""
-    return panel.groupBy(*by, "date").agg(*named(equal_weighted_measures()))
+    return _per_date(panel, by, equal_weighted_measures())
 
 
 def value_weighted_index(
@@ -83,14 +83,13 @@ def value_weighted_index(
     missing: MissingReturns = "skip",
 ) -> DataFrame:
     """``vwretd``, ``vwretx`` and ``totval`` for every date but the first."""
-    dates = with_prior_cap(panel, cap, freq).groupBy(*by, "date")
-    return without_first_date(dates.agg(*named(value_weighted_measures(missing))), by)
+    index = _per_date(with_prior_cap(panel, cap, freq), by, value_weighted_measures(missing))
+    return without_first_date(index, by)
 
 
 def market_indices(weighted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Both indices from one pass over ``with_prior_cap`` rows, the first date included."""
-    measures = value_weighted_measures() | equal_weighted_measures()
-    return weighted.groupBy(*by, "date").agg(*named(measures))
+    return _per_date(weighted, by, value_weighted_measures() | equal_weighted_measures())
 
 
 def compare_with_benchmark(panel: DataFrame, benchmark: DataFrame, freq: str = "ME") -> DataFrame:
@@ -99,3 +98,7 @@ def compare_with_benchmark(panel: DataFrame, benchmark: DataFrame, freq: str = "
     require_columns(benchmark, OFFICIAL_COLUMNS, "the benchmark")
     rebuilt = market_indices(with_prior_cap(panel, freq=freq, check_repeats=True))
     return align_series(official_series(benchmark), without_first_date(rebuilt))
+
+
+def _per_date(rows: DataFrame, by: Sequence[str], measures: dict[str, Column]) -> DataFrame:
+    return rows.where(all_known(by)).groupBy(*by, "date").agg(*named(measures))

@@ -48,7 +48,7 @@ def universe_indices(
         record(universe=F.when(member, name), weight=f"weight_{i}")
         for i, (name, member) in enumerate(inside.items())
     )
-    members = weighted.select("date", "ret", "retx", "cap", variants).dropna(subset="universe")
+    members = weighted.select("date", "ret", "retx", "cap", variants)
     indices = without_first_date(market_indices(members, ["universe"]), ["universe"])
     official = official_series(benchmark, "vwretd")
     return align_series(indices, official, suffix="_official", how="left").selectExpr(

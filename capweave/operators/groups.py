@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from capweave.functions.columns import ColumnOrName, all_of, as_column, named
+from capweave.functions.columns import ColumnOrName, all_known, as_column, named
 from capweave.functions.series import before, whole
 from capweave.operators.joins import broadcast_by_date
 from capweave.operators.tuning import HOT_GROUP_ROWS
@@ -75,7 +75,7 @@ def _set_hot_groups_apart(
     """Add ``_hot``, a hot group's aggregates, and ``_salt``, which is null in ordinary groups."""
     hot_rows = df.join(F.broadcast(_hot_keys(df, by)), list(by), "left_semi")
     hot = hot_rows.groupBy(*by).agg(F.struct(*named(aggregates)).alias("_hot"))
-    ordinary = all_of([F.col("_hot").isNull(), *(F.col(name).isNotNull() for name in by)])
+    ordinary = F.isnull("_hot") & all_known(by)
     # The input partition is a salt that also splits identical rows, and that a retry reproduces.
     salt = F.when(~ordinary, F.spark_partition_id())
     return df.join(F.broadcast(hot), list(by), "left").withColumn("_salt", salt)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from capweave.functions.columns import ColumnOrName, as_column
+from capweave.functions.columns import ColumnOrName, all_known, as_column
 from capweave.functions.periods import period_label, period_ordinal
 from capweave.functions.series import is_first
 from capweave.operators.checks import reject_repeats
@@ -41,8 +41,13 @@ def with_row_lags(
 ) -> DataFrame:
     """Add each column's value from some rows earlier, ignoring gaps. A negative lag is a lead."""
     series = Window.partitionBy(*ids).orderBy(*order)
+    identified = all_known(ids)
     return df.withColumns(
-        {lag_name(c, n, prefix): F.lag(c, n).over(series) for n in lags for c in columns}
+        {
+            lag_name(column, n, prefix): F.when(identified, F.lag(column, n).over(series))
+            for n in lags
+            for column in columns
+        }
     )
 
 
@@ -90,7 +95,7 @@ def with_calendar_lag(
         in_span=lambda period: period <= last if lags >= 0 else period >= first,
     )
     kept = F.col(date) == lag.label(F.col("_period")) if align == "label" else F.lit(True)
-    rows = df.dropna(subset=[*ids, date]).withColumn("_period", period_ordinal(date, freq))
+    rows = df.where(all_known([*ids, date])).withColumn("_period", period_ordinal(date, freq))
     bounded_by_calendar = isinstance(df.schema[date].dataType, DateType)
     lagged = lag.by_window(rows, kept) if bounded_by_calendar else lag.by_join(rows, kept)
     informative = lagged.dropna(how="all", subset=[column, lag.name])
@@ -244,7 +249,8 @@ def _last_per_period(
     time: str,
     tie_break: Sequence[str] = (),
 ) -> DataFrame:
-    periods = df.dropna(subset=time).groupBy(*ids, period_ordinal(time, freq).alias("_period"))
+    known = df.where(all_known([*ids, time]))
+    periods = known.groupBy(*ids, period_ordinal(time, freq).alias("_period"))
     return periods.agg(*(last_known(name, time, *tie_break).alias(name) for name in columns))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capweave.functions import stats
-from capweave.functions.columns import named
+from capweave.functions.columns import all_known, named
 from capweave.operators.groups import with_group_aggregates
 
 
@@ -17,7 +17,7 @@ def weighted_means(
 ) -> DataFrame:
     """Per group, the number of complete rows (``n_used``) and their weighted mean."""
     return (
-        df.dropna(subset=list(by))
+        df.where(all_known(by))
         .groupBy(*by)
         .agg(
             stats.pair_count(value, weight).alias("n_used"),

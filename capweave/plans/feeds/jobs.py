@@ -1,7 +1,8 @@
 """Jobs that run a whole source table through a streaming job and return the table it keeps.
 
 The table and the stream's checkpoint lie in ``data_dir``. Run again with the same one, a job
-resumes where it stopped. For a feed that never ends, use ``capweave.streaming`` directly.
+resumes where it stopped. These jobs are backfills of a table as it stood at their first run; for a
+feed that keeps growing, use ``capweave.streaming`` directly.
 """
 
 from __future__ import annotations

@@ -111,9 +111,8 @@ def resample_last(spark: SparkSession, source_dir: str) -> DataFrame:
     One row per frequency, collateral and period with a rated trade. An hour is labelled by its
     start and a longer period by its last day.
     """
-    trades = _trades(spark, source_dir).dropna(subset="cusip")
     closes = timeseries.resample_last_nested(
-        trades, "rate", ["cusip"], FREQUENCIES, "trade_ts", tie_break=["trade_id"]
+        _trades(spark, source_dir), "rate", ["cusip"], FREQUENCIES, "trade_ts", ["trade_id"]
     )
     return closes.selectExpr("frequency", "cusip", "period_label", "rate AS last_rate")
 

@@ -51,6 +51,12 @@ def test_equal_caps_give_the_equal_weighted_return(spark):
     assert_rows(index.select("date", "vwretd"), [(FEBRUARY, -0.2), (MARCH, 0.55)])
 
 
+def test_a_security_without_a_group_is_in_no_index(spark):
+    panel = panel_of(spark, ROWS).withColumn("exchange", F.expr("IF(permno = 2, 'X', NULL)"))
+    index = market.value_weighted_index(panel, by=["exchange"])
+    assert_rows(index.select("exchange", "vwretd"), [("X", 0.1), ("X", 0.1)])
+
+
 def test_a_skipped_month_leaves_no_weight(spark):
     index = market.value_weighted_index(panel_of(spark, [ROWS[0], *ROWS[2:]]))
     assert_rows(index.select("date", "vwretd"), [(FEBRUARY, 0.1), (MARCH, 0.1)])

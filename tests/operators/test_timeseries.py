@@ -45,6 +45,13 @@ def test_a_lag_by_rows_ignores_gaps(series_of):
     assert_rows(by_day(lagged), [row[:4] for row in MONTHLY])
 
 
+def test_rows_without_an_id_do_not_form_a_series(series_of):
+    rows = series_of([(None, "2020-01-31", 1), (None, "2020-02-29", 2)])
+    lagged = timeseries.with_row_lags(rows, ["value"], ["id"], ["date"])
+    assert_rows(lagged.select("L1_value"), [(None,), (None,)])
+    assert timeseries.resample_last(rows, ["value"], ["id"], "ME").isEmpty()
+
+
 def test_a_lag_by_calendar_respects_gaps_and_adds_rows(series_of):
     lagged = timeseries.with_calendar_lag(series_of(MONTHLY), "value", ["id"], "MS")
     added = [("A", "1990-04-01", None, 3, True), ("B", "1990-05-01", None, 4, True)]
