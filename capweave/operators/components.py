@@ -1,54 +1,60 @@
 """Connected components by randomised contraction.
 
-See Bögeholz, Brand and Todor, *In-database connected component analysis* (2020). Each pass merges
-every node into the neighbour with the smallest hash, which shrinks the graph by a constant factor
-however long its chains are.
+See Łącki, Mirrokni and Włodarczyk, *Connected components at scale via local contractions* (2018).
+Each pass merges every node into the one with the smallest hash within two steps. Stars and cliques
+vanish at once, and chains shrink to about a third.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capweave.functions.columns import record, rows_of
-from capweave.operators.tuning import FINAL_GRAPH_EDGES
-from capweave.sources.scratch import materialize
+from capweave.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """For each ``node`` that has an edge to another, one node that names its ``component``.
 
-    Nodes are whole numbers. Every pass is written out, so lineage stays short and a lost
-    executor costs one task.
+    Nodes are numbers or strings; edges with a null end are ignored. Every pass is written out, so
+    lineage stays short and a lost executor costs one task.
     """
     graph = materialize(_simplify(edges.select(F.col(a).alias("a"), F.col(b).alias("b"))))
     merges = []
-    while graph.count() > FINAL_GRAPH_EDGES.of(edges.sparkSession):
+    while not graph.isEmpty():
         merges.append(materialize(_choose_leaders(graph, seed=len(merges))))
-        graph = materialize(_simplify(_rename(_rename(graph, "a", merges[-1]), "b", merges[-1])))
+        smaller = materialize(_simplify(_rename(_rename(graph, "a", merges[-1]), "b", merges[-1])))
+        release(graph)
+        graph = smaller
 
-    labels = _label_small_graph(graph)
+    labels = merges.pop() if merges else graph
     for merge in reversed(merges):
-        labels = _rename(merge, "leader", materialize(labels))
-    return labels.select("node", F.col("leader").alias("component"))
+        wider = materialize(_rename(merge, "leader", labels).select("node", "leader"))
+        release(merge, labels)
+        labels = wider
+    return labels.toDF("node", "component")
 
 
 def _simplify(graph: DataFrame) -> DataFrame:
-    proper = graph.where("a <> b")
-    return proper.selectExpr("bigint(least(a, b)) AS a", "bigint(greatest(a, b)) AS b").distinct()
+    return graph.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _choose_leaders(graph: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+    def ranked(node: str) -> Column:
+        return record(priority=F.xxhash64(F.lit(seed), node), node=node)
+
+    def best_offers(offers: DataFrame) -> DataFrame:
+        best = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
+        return offers.groupBy("node").agg(best.alias("leader"))
 
-    winner = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    offers = graph.select(rows_of(record(node=end, leader=winner) for end in ("a", "b")))
-    return offers.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader"))
+    steps = graph.select(rows_of([record(node="a", other="b"), record(node="b", other="a")]))
+    winner = F.least(ranked("node"), ranked("other"))["node"]
+    nearest = best_offers(steps.select("node", winner.alias("leader")))
+    # Joining on a hash as well gives the aggregate a shuffle of its own, so a hub can be split.
+    offers = nearest.toDF("via", "leader")
+    same = (F.col("other") == F.col("via")) & (F.xxhash64("other") == F.xxhash64("via"))
+    return best_offers(steps.join(offers, same))
 
 
 def _rename(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -60,22 +66,3 @@ def _rename(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
     joined = df.join(lookup, column, "left")
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
-
-
-def _label_small_graph(graph: DataFrame) -> DataFrame:
-    """Finish a graph whose size has been checked, in one task instead of many tiny passes."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not parts:
-            return
-        nodes, ends = np.unique(np.hstack(parts).ravel(), return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "leader": nodes[root]})
-
-    return graph.coalesce(1).mapInArrow(label, "node bigint, leader bigint")

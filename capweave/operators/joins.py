@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from capweave.functions.columns import all_of
+from capweave.operators.tuning import BROADCAST_ROWS
 
 
 def broadcast_by_date(per_date: DataFrame, date: str = "date") -> DataFrame:
@@ -22,6 +23,15 @@ def broadcast_by_date(per_date: DataFrame, date: str = "date") -> DataFrame:
     return F.broadcast(per_date) if is_date else per_date
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Mark a table of short rows for broadcast if a count shows that it is small.
+
+    A larger one is joined by a shuffle, in which Spark splits hot keys. The count runs at once,
+    so the table should be a written one.
+    """
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS.of(keys.sparkSession) else keys
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on equal keys, where null equals null. The left side's key columns are kept."""
     renames = {name: f"_right_{name}" for name in on}

@@ -27,5 +27,5 @@ MIN_BLOCK_ROWS = Setting("spark.capweave.minBlockRows", 20_000)
 # A group of about this many rows or more is kept away from a single task.
 HOT_GROUP_ROWS = Setting("spark.capweave.hotGroupRows", 50_000)
 
-# A graph is contracted across the cluster until it has no more edges than this.
-FINAL_GRAPH_EDGES = Setting("spark.capweave.finalGraphEdges", 50_000)
+# A table of short keys is broadcast if it has no more rows than this.
+BROADCAST_ROWS = Setting("spark.capweave.broadcastRows", 1_000_000)

@@ -34,6 +34,13 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder early, but only if ``create_temporary_folder`` made it in this run."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def fingerprint(spark: SparkSession, path: str) -> dict[str, int | None] | None:
     """File count, size and time of writing of a file or table folder; None if it is not there.
 

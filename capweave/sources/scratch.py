@@ -7,8 +7,8 @@ without which Spark cannot split a skewed key on the other side.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,16 +16,18 @@ from capweave.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder. Only a local session may fall back to a temporary one."""
+    """The shared folder or, where none is set, the warehouse if every executor can reach it."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="capweave-"))
-    return spark.sparkContext.getCheckpointDir()
+    return warehouse
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -38,6 +40,15 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once and return it with its lineage cut."""
     spark = df.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = scratch_folder(spark)
+    df.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(df.schema).parquet(f"{folder}/rows")
+    _FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            files.remove_temporary_folder(table.sparkSession, folder)

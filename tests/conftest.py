@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # Test queries are too short to repay the optimising compiler.
@@ -30,6 +31,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

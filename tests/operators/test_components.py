@@ -4,18 +4,16 @@ from __future__ import annotations
 
 import random
 from itertools import pairwise
+from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
-from capweave.operators import tuning
 from capweave.operators.components import connected_components
-from capweave.session import session_settings
+from capweave.sources.scratch import scratch_root
 from tests.support import table
 
 
-@pytest.mark.parametrize("final_edges", [0, 100, 10_000])
-def test_long_chains_a_hub_and_a_ring(spark, final_edges):
+def test_long_chains_a_hub_and_a_ring(spark, either_size):
     shuffled = random.Random(7).sample(range(1000, 1200), 200)
     chains = [list(range(150)), shuffled, [-5, 2**62]]
     star, ring = list(range(2000, 2200)), [3000, 3001, 3002]
@@ -23,9 +21,29 @@ def test_long_chains_a_hub_and_a_ring(spark, final_edges):
     edges += [(leaf, star[50]) for leaf in star] + list(pairwise(ring * 2))
     edges += [(9000, 9000), (9001, None)]
 
-    with session_settings(spark, {tuning.FINAL_GRAPH_EDGES.key: str(final_edges)}):
-        labels = connected_components(table(spark, "x bigint, y bigint", edges), "x", "y")
+    labels = connected_components(table(spark, "x bigint, y bigint", edges), "x", "y")
 
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in found) == sorted(map(sorted, [*chains, star, ring]))
     assert all(component in nodes for component, nodes in found)
+
+
+def test_nodes_may_be_strings(spark):
+    edges = table(spark, "x string, y string", [("a", "b"), ("c", "b"), ("d", "e"), ("f", "f")])
+    labels = dict(connected_components(edges, "x", "y").collect())
+    assert labels["a"] == labels["b"] == labels["c"] != labels["d"] == labels["e"]
+    assert "f" not in labels
+
+
+def test_no_edges_give_no_labels(spark):
+    labels = connected_components(table(spark, "x bigint, y bigint", []), "x", "y")
+    assert labels.dtypes == [("node", "bigint"), ("component", "bigint")]
+    assert labels.isEmpty()
+
+
+def test_finished_passes_are_freed(spark):
+    root = Path(scratch_root(spark))
+    before = set(root.iterdir())
+    chain = table(spark, "x bigint, y bigint", list(pairwise(range(200))))
+    assert connected_components(chain, "x", "y").count() == 200
+    assert len(set(root.iterdir()) - before) <= 2

@@ -46,8 +46,25 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    local_warehouse = {"spark.sql.warehouse.dir": "file:/home/user/spark-warehouse"}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.scratch_root(SimpleNamespace(conf={}, sparkContext=context))
+        scratch.scratch_root(SimpleNamespace(conf=local_warehouse, sparkContext=context))
+
+
+def test_a_shared_warehouse_stands_in_for_the_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:/w"}, sparkContext=context)
+    assert scratch.scratch_root(session) == "hdfs:/w"
+
+
+def test_only_materialized_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    own, made = spark.read.parquet(str(tmp_path / "own")), scratch.materialize(spark.range(3))
+    written = made.inputFiles()
+    scratch.release(own, made.select("id"))
+    assert own.count() == made.count() == 3
+    scratch.release(made, made)
+    assert not any(files.exists(spark, path) for path in written)
 
 
 @pytest.mark.parametrize(

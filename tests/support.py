@@ -26,7 +26,7 @@ moment = dt.datetime.fromisoformat
 AS_IF_HUGE = {
     tuning.MIN_BLOCK_ROWS.key: "1",
     tuning.HOT_GROUP_ROWS.key: "3",
-    tuning.FINAL_GRAPH_EDGES.key: "2",
+    tuning.BROADCAST_ROWS.key: "0",
     tuning.SHUFFLE_PARTITIONS.key: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
