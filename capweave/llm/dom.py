@@ -1,0 +1,204 @@
+"""A page as a tree of blocks, in which what the markup declares to be furniture has no text."""
+
+from __future__ import annotations
+
+import json
+import re
+import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from html.parser import HTMLParser
+
+TEXT = "#text"
+MAX_DEPTH = 100
+
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that start a new block of text.
+BLOCKS = HEADINGS | frozenset(
+    "address article blockquote caption center dd details div dl dt fieldset figcaption figure form"
+    " header hgroup li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
+)
+# Elements whose content is not for reading. They do not interrupt a block.
+UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title"
+    " video".split()
+)
+# Elements without an end tag, and those that a page has only once and need not close.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+IMPLIED = frozenset("body head html".split())
+# The open elements that a start tag closes, besides a paragraph.
+CLOSES = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
+
+# Elements, roles, and words in a class or id, that mark what surrounds an article.
+FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation"
+    " search".split()
+)
+FURNITURE_WORDS = frozenset(
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent"
+    " cookie cookies copyright disqus foot footer gdpr login masthead menu modal nav navbar"
+    " navigation newsletter notice pager pagination popup promo recommended related replies reply"
+    " share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+)
+ARTICLE_WORDS = frozenset("article content entry post story".split())
+
+# Classes such as "has-sidebar" or "tag-social" say something about an element, not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
+
+@dataclass(eq=False)
+class Node:
+    """A block element, or a run of text with the number of its characters that are in links."""
+
+    tag: str
+    name: str = ""
+    text: str = ""
+    link_chars: int = 0
+    children: list[Node] = field(default_factory=list)
+
+    def walk(self) -> Iterator[Node]:
+        """This node and all below it, in page order."""
+        pending = [self]
+        while pending:
+            node = pending.pop()
+            yield node
+            pending += reversed(node.children)
+
+    def blocks(self) -> list[Node]:
+        """The runs of text, in page order."""
+        return [node for node in self.walk() if node.text]
+
+    def pack(self) -> bytes:
+        """A compact form to shuffle."""
+
+        def fields(node: Node) -> list:
+            return [node.tag, node.name, node.text, node.link_chars, node.children]
+
+        return zlib.compress(json.dumps(self, default=fields, ensure_ascii=False).encode(), 1)
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> Node:
+        """The inverse of ``pack``."""
+
+        def build(fields: list) -> Node:
+            return cls(*fields[:-1], [build(child) for child in fields[-1]])
+
+        return build(json.loads(zlib.decompress(packed)))
+
+
+def parse_page(markup: str) -> Node:
+    """The tree of any markup, however broken. Text below ``MAX_DEPTH`` joins its ancestor there.
+
+    Furniture stays in the tree as empty elements, which still help to align pages.
+    """
+    builder = _TreeBuilder()
+    builder.feed(markup)
+    builder.close()
+    total = _prose(builder.root)
+    for node in [*builder.declared, *(n for n in builder.suspected if not _wraps_page(n, total))]:
+        node.children = []
+    return builder.root
+
+
+def _prose(node: Node) -> int:
+    return sum(len(block.text) - block.link_chars for block in node.blocks())
+
+
+def _wraps_page(node: Node, total: int) -> bool:
+    """Whether an element holds the article although it is a form or is named like furniture."""
+    tags, prose = {inner.tag for inner in node.walk()}, _prose(node)
+    return "main" in tags or bool(tags & {"h1"}) and "p" in tags and 2 * prose > total
+
+
+class _TreeBuilder(HTMLParser):
+    def __init__(self) -> None:
+        super().__init__()
+        self.root = Node("body")
+        self.declared: list[Node] = []
+        self.suspected: list[Node] = []
+        self._open = [self.root]
+        self._pieces: list[str] = []
+        self._link_chars = 0
+        self._link_depth = 0
+        self._unread: list[str] = []
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in UNREAD:
+            self._unread.append(tag)
+        if self._unread or tag in IMPLIED:
+            return
+        if tag in VOID:
+            self._pieces += " " * (tag in ("br", "hr"))
+            return
+        attributes = {key: value or "" for key, value in attrs}
+        names = _MODIFIER.sub("", f"{attributes.get('id', '')} {attributes.get('class', '')}")
+        words = {word.lower() for word in _WORD.findall(names)}
+        furniture = self._furniture_list(tag, attributes, words)
+        if tag in BLOCKS or "-" in tag or furniture is not None:
+            self._end_text()
+            while tag in BLOCKS and self._open[-1].tag in ("p", *CLOSES.get(tag, ())):
+                self._close_from(len(self._open) - 1)
+            if len(self._open) < MAX_DEPTH:
+                node = Node(tag, " ".join(sorted(words)))
+                self._open[-1].children.append(node)
+                self._open.append(node)
+                if furniture is not None:
+                    furniture.append(node)
+        elif tag == "a" and "href" in attributes:
+            self._link_depth = len(self._open)
+
+    def handle_endtag(self, tag: str) -> None:
+        tags = [node.tag for node in self._open]
+        if self._unread and tag == self._unread[-1]:
+            self._unread.pop()
+        elif tag in tags[1:]:
+            self._unread.clear()
+            self._close_from(len(tags) - 1 - tags[::-1].index(tag))
+        elif tag == "a":
+            self._link_depth = 0
+        elif tag in BLOCKS:
+            self._end_text()
+
+    def handle_data(self, data: str) -> None:
+        if not self._unread:
+            self._pieces.append(data)
+            self._link_chars += len(data.strip()) if self._link_depth else 0
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        return self.parse_bogus_comment(i)
+
+    def close(self) -> None:
+        super().close()
+        self._end_text()
+
+    def _furniture_list(self, tag: str, attributes: dict, words: set[str]) -> list[Node] | None:
+        style = attributes.get("style", "").replace(" ", "").lower()
+        hidden = "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
+        if tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES or hidden:
+            return self.declared
+        if tag == "form" or words & FURNITURE_WORDS:
+            return None if self._open[-1].tag == "pre" else self.suspected
+        if (tag == "header" or "header" in words) and not words & ARTICLE_WORDS:
+            in_article = any(node.tag in ("article", "main") for node in self._open)
+            return None if in_article else self.suspected
+        return None
+
+    def _close_from(self, depth: int) -> None:
+        self._end_text()
+        del self._open[depth:]
+        if self._link_depth > depth:
+            self._link_depth = 0
+
+    def _end_text(self) -> None:
+        if text := " ".join("".join(self._pieces).split()):
+            self._open[-1].children.append(Node(TEXT, "", text, min(self._link_chars, len(text))))
+        self._pieces, self._link_chars = [], 0

@@ -1,0 +1,64 @@
+"""The main text of web pages, by wrappers induced from the pages of each host.
+
+A host's pages are dealt into cohorts of a few dozen, which is plenty to tell template from
+content. Every page takes part in the induction of its own cohort, and a host with a third of the
+crawl spreads over the cluster like any other. Pages are parsed first, so that only their compact
+trees are shuffled.
+"""
+
+from __future__ import annotations
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from capweave.llm.batches import in_slices, whole_text
+from capweave.llm.dom import Node, parse_page
+from capweave.llm.urls import url_host
+from capweave.llm.wrappers import extract_site
+from capweave.operators.joins import broadcast_if_small
+from capweave.sources.scratch import materialize
+
+COHORT_PAGES = 48
+
+
+def extract_main_text(
+    pages: DataFrame,
+    cohort_pages: int = COHORT_PAGES,
+    page_id: str = "page_id",
+    url: str = "url",
+    markup: str = "html",
+) -> DataFrame:
+    """For each row: its id, its URL and the ``text`` of its article.
+
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are
+    left out. Character references are decoded, white space becomes single spaces, and blocks are
+    joined in page order. Null markup gives an empty text. A page that is alone on its host is
+    judged by its markup; pages without a host are treated as one site. Repeated rows each get a
+    row, and other columns are ignored.
+    """
+    rows = pages.select(
+        F.struct(page_id, url).alias("page"),
+        F.xxhash64(url_host(url)).alias("host"),
+        whole_text(markup).alias("markup"),
+    )
+    cohorts = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
+    large_hosts = broadcast_if_small(materialize(cohorts.where("cohorts > 1")))
+
+    parsed = rows.select("page", "host", in_slices(_parse, "binary", "markup").alias("tree"))
+    cohort = F.pmod(F.xxhash64("page", "tree"), F.coalesce("cohorts", F.lit(1))).alias("cohort")
+    dealt = parsed.join(large_hosts, "host", "left").select("host", cohort, "page", "tree")
+    schema = StructType([dealt.schema["page"]]).add("text", "string")
+    return dealt.groupBy("host", "cohort").applyInArrow(_extract, schema).select("page.*", "text")
+
+
+def _parse(markup: pa.Array) -> pa.Array:
+    return pa.array([parse_page(page).pack() for page in markup.to_pylist()], pa.binary())
+
+
+def _extract(cohort: pa.Table) -> pa.Table:
+    trees = cohort["tree"].to_pylist()
+    distinct = sorted(set(trees))
+    texts = dict(zip(distinct, extract_site([Node.unpack(tree) for tree in distinct])))
+    return pa.table({"page": cohort["page"], "text": [texts[tree] for tree in trees]})

@@ -1,0 +1,243 @@
+"""Wrapper induction: what the pages of a site have in common is template, the rest is content.
+
+Pages are aligned with a representative of their layout by simple tree matching (Yang, *Identifying
+syntactic differences between two programs*, 1991). Aligned nodes share a *slot*, and the texts that
+a slot takes on different pages show whether it is constant or varies.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from itertools import groupby
+
+from capweave.llm.dom import HEADINGS, Node
+
+# The share of the smaller of two trees that must match for them to be one layout.
+SAME_LAYOUT = 0.5
+# Longer rows of siblings are matched piece by piece, which keeps the work linear.
+SIBLINGS_PER_PIECE = 64
+# A slot is constant, or a menu, if this share of its texts recurs, or is in links.
+MOSTLY = 0.7
+# So many different pages are trusted to be more than versions of one article.
+ENOUGH_PAGES = 5
+# The share of an element's varying text that makes one child the article, or if it has the title.
+DOMINANT, TITLED = 0.6, 0.2
+
+# Elements that divide a page, where others divide an article.
+CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
+
+
+@dataclass(eq=False)
+class Slot:
+    """A place in a layout, and what the pages have put there."""
+
+    children: dict[int | str, Slot] = field(default_factory=dict)
+    texts: Counter[str] = field(default_factory=Counter)
+    chars: int = 0
+    link_chars: int = 0
+    constant: bool = False
+    varying_chars: int = 0
+
+
+class TreeMatcher:
+    """Simple tree matching between *shapes*: trees without text, whose equal siblings are one."""
+
+    def __init__(self) -> None:
+        self._numbers: dict[tuple[str, tuple[int, ...]], int] = {}
+        self._shapes: list[tuple[str, tuple[int, ...]]] = []
+        self._sizes: list[int] = []
+        self._of_node: dict[Node, int] = {}
+        self._matches: dict[tuple[int, int], tuple[int, dict[int, int]]] = {}
+
+    def shape(self, node: Node) -> int:
+        """A number that trees of the same shape share."""
+        if node not in self._of_node:
+            children = tuple(shape for shape, _ in groupby(map(self.shape, node.children)))
+            key = (f"{node.tag} {node.name}", children)
+            if key not in self._numbers:
+                self._numbers[key] = len(self._shapes)
+                self._shapes.append(key)
+                self._sizes.append(1 + sum(self._sizes[child] for child in children))
+            self._of_node[node] = self._numbers[key]
+        return self._of_node[node]
+
+    def similarity(self, left: int, right: int) -> float:
+        """The share of the smaller shape's nodes that match."""
+        return self.match(left, right)[0] / min(self._sizes[left], self._sizes[right])
+
+    def match(self, left: int, right: int) -> tuple[int, dict[int, int]]:
+        """The most nodes that match in order and level, and which children are then paired."""
+        (label, ours), (other_label, theirs) = self._shapes[left], self._shapes[right]
+        if label != other_label:
+            return 0, {}
+        if (left, right) not in self._matches:
+            total, pairs = 1, {}
+            for start in range(0, min(len(ours), len(theirs)), SIBLINGS_PER_PIECE):
+                piece = slice(start, start + SIBLINGS_PER_PIECE)
+                score, paired = self._match_siblings(ours[piece], theirs[piece])
+                total += score
+                pairs.update((start + own, start + other) for own, other in paired)
+            self._matches[left, right] = total, pairs
+        return self._matches[left, right]
+
+    def align(self, node: Node, template: int | None, slot: Slot, slots: dict[Node, Slot]) -> None:
+        """Put a tree's nodes in slots. Those that the template lacks share one by their label."""
+        slots[node] = slot
+        pairs = {} if template is None else self.match(self.shape(node), template)[1]
+        for position, (shape, run) in enumerate(groupby(node.children, self.shape)):
+            partner = pairs.get(position)
+            key = self._shapes[shape][0] if partner is None else partner
+            inner = slot.children.get(key) or slot.children.setdefault(key, Slot())
+            counterpart = None if partner is None else self._shapes[template][1][partner]
+            for child in run:
+                self.align(child, counterpart, inner, slots)
+
+    def _match_siblings(
+        self, ours: Sequence[int], theirs: Sequence[int]
+    ) -> tuple[int, list[tuple[int, int]]]:
+        best = [[0] * (len(theirs) + 1)]
+        for own in ours:
+            above, row = best[-1], [0]
+            for at, other in enumerate(theirs):
+                row.append(max(row[at], above[at + 1], above[at] + self.match(own, other)[0]))
+            best.append(row)
+        paired, own, other = [], len(ours), len(theirs)
+        while own and other:
+            if best[own][other] == best[own - 1][other]:
+                own -= 1
+            elif best[own][other] == best[own][other - 1]:
+                other -= 1
+            else:
+                own, other = own - 1, other - 1
+                paired.append((own, other))
+        return best[-1][-1], paired
+
+
+class Wrapper:
+    """What the pages of one layout teach about it."""
+
+    def __init__(self, pages: Sequence[Node], template: int, matcher: TreeMatcher) -> None:
+        self._slots: dict[Node, Slot] = {}
+        root = Slot()
+        for page in pages:
+            matcher.align(page, template, root, self._slots)
+
+        # Copies of a page are heard once, or their article would pass for template.
+        distinct = {tuple(b.text for b in blocks): blocks for blocks in map(Node.blocks, pages)}
+        self._n_pages = len(distinct)
+        for blocks in distinct.values():
+            for (slot, text), block in {(self._slots[b], b.text): b for b in blocks}.items():
+                slot.texts[text] += 1
+                slot.chars += len(text)
+                slot.link_chars += block.link_chars
+        for slot in set(self._slots.values()):
+            recurring = sum(count for count in slot.texts.values() if count > 1)
+            slot.constant = recurring >= max(MOSTLY * slot.texts.total(), TITLED * self._n_pages)
+        self._varying: dict[Node, int] = {}
+        for page in pages:
+            self._weigh(page)
+
+    def extract(self, page: Node) -> str:
+        """The main text of one of the pages: its article without template and lists of links."""
+        region = self._article(page) or self._descend(page)
+        blocks = [block for part in region for block in part.blocks()]
+        headings = (node for part in region for node in part.walk() if node.tag in HEADINGS)
+        levels = {block: heading.tag for heading in headings for block in heading.blocks()}
+        template = {block for block in blocks if self._is_template(block)}
+        if region[-1].tag == "article" or self._n_pages < ENOUGH_PAGES:
+            # Versions of one article share their title and most of their text.
+            if region != [page]:
+                template -= {block for block, level in levels.items() if level == "h1"}
+            if _length(template) > MOSTLY * _length(blocks):
+                template.clear()
+        return " ".join(
+            block.text
+            for block in blocks
+            if block not in template and (block in levels or not self._is_menu(block))
+        )
+
+    def _is_template(self, block: Node) -> bool:
+        slot = self._slots[block]
+        count = slot.texts[block.text]
+        return count > 1 if slot.constant else count == self._n_pages >= ENOUGH_PAGES
+
+    def _is_menu(self, block: Node) -> bool:
+        slot = self._slots[block]
+        return block.link_chars > 0 and slot.link_chars >= MOSTLY * slot.chars
+
+    def _weigh(self, node: Node) -> int:
+        """Note how much varying text outside links lies below each node and each slot."""
+        own = len(node.text) - node.link_chars if node.text and not self._is_template(node) else 0
+        self._varying[node] = own + sum(map(self._weigh, node.children))
+        self._slots[node].varying_chars += self._varying[node]
+        return self._varying[node]
+
+    def _has_title(self, node: Node) -> bool:
+        return any(inner.tag == "h1" and self._varying[inner] for inner in node.walk())
+
+    def _article(self, page: Node) -> list[Node]:
+        """The best ``<article>``, unless such elements are only teasers beside the content."""
+        ranked = [
+            (self._has_title(node), self._varying[node], node)
+            for node in page.walk()
+            if node.tag == "article" and node.children
+        ]
+        if not ranked:
+            return []
+        titled, varying, best = max(ranked, key=lambda entry: entry[:2])
+        return [best] if titled or varying >= TITLED * self._varying[page] else []
+
+    def _descend(self, node: Node) -> list[Node]:
+        """Follow the slots with most of the site's varying text, keeping a title on the way."""
+        lead: list[Node] = []
+        while inner := self._dominant_child(node):
+            before = node.children[: node.children.index(inner)]
+            titled = [at for at, sibling in enumerate(before) if self._has_title(sibling)]
+            if lead or titled and not self._has_title(inner):
+                lead += before if lead else before[titled[-1] :]
+            node = inner
+        return [*lead, node]
+
+    def _dominant_child(self, node: Node) -> Node | None:
+        filled = [child for child in node.children if self._varying[child]]
+        if not filled or any(child.tag == "p" for child in filled):
+            return None
+        total = self._slots[node].varying_chars
+        shares = {child: self._slots[child].varying_chars / total for child in filled}
+        containers = [child for child in filled if child.tag in CONTAINERS]
+        leading = [c for c in containers if c.tag == "main"]
+        leading += [c for c in containers if shares[c] >= TITLED and self._has_title(c)]
+        if leading and (leading[0].tag == "main" or len(leading[0].blocks()) > 1):
+            best = leading[0]
+        else:
+            best = next((child for child in containers if shares[child] >= DOMINANT), None)
+        # Siblings of one kind are the sections of an article, not rivals for it.
+        alike = [
+            child
+            for child in containers
+            if best and child.tag == best.tag and child.name == best.name
+            if best.name or best.tag == "section" or self._slots[child] is self._slots[best]
+        ]
+        return best if len(alike) == 1 else None
+
+
+def extract_site(pages: Sequence[Node]) -> list[str]:
+    """The main text of each of a site's pages. The commonest shapes become the templates."""
+    matcher = TreeMatcher()
+    template_of: dict[int, int] = {}
+    for shape, _ in Counter(map(matcher.shape, pages)).most_common():
+        known = dict.fromkeys(template_of.values())
+        similar = (other for other in known if matcher.similarity(shape, other) >= SAME_LAYOUT)
+        template_of[shape] = next(similar, shape)
+
+    layouts: dict[int, list[Node]] = {}
+    for page in pages:
+        layouts.setdefault(template_of[matcher.shape(page)], []).append(page)
+    wrappers = {shape: Wrapper(members, shape, matcher) for shape, members in layouts.items()}
+    return [wrappers[template_of[matcher.shape(page)]].extract(page) for page in pages]
+
+
+def _length(blocks: Sequence[Node] | set[Node]) -> int:
+    return sum(len(block.text) for block in blocks)
