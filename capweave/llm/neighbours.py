@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from statistics import NormalDist
 
 import numpy as np
@@ -55,6 +55,20 @@ class Hashing:
         return radius * self.growth * min(max(self.half_width / spread, 1.0), _FASTEST_GROWTH)
 
 
+@dataclass
+class _Search:
+    """One query's progress: its radius, which vectors it has verified, and the best of them."""
+
+    id: int
+    query: np.ndarray
+    norm: float
+    centre: np.ndarray
+    radius: float = _FIRST_RADIUS
+    verified: np.ndarray | np.bool_ = np.False_
+    best: np.ndarray = field(default_factory=lambda: np.empty(0, np.intp))
+    scores: np.ndarray = field(default_factory=lambda: np.empty(0))
+
+
 class CollisionIndex:
     """The sorted projections of one block of vectors."""
 
@@ -71,6 +85,7 @@ class CollisionIndex:
         self._cells = np.empty(order.shape, np.uint8)
         np.put_along_axis(self._cells, order, self._cell(np.arange(len(ids))), axis=1)
         self._buffer = np.empty_like(self._cells)
+        self._threshold = hashing.collision_threshold
         self.verified = 0
 
     def search(
@@ -82,28 +97,38 @@ class CollisionIndex:
         """
         norms = np.hypot.reduce(np.abs(queries), axis=1)
         centres = self._directions[:, :-1] @ (queries / norms[:, None]).T
-        threshold = self._hashing.collision_threshold
-        radii = dict.fromkeys(range(len(ids)), _FIRST_RADIUS)
-        while radii:
-            windows = self._windows(centres[:, list(radii)], np.array(list(radii.values())))
-            for query, first, span in zip(list(radii), *windows):
-                radius, others = radii.pop(query), self._ids != ids[query]
-                wanted, collisions = min(k, others.sum()), self._collisions(first, span) * others
-                frequent = np.flatnonzero(others & (collisions >= threshold))
-                found, scores = self._verify(frequent, queries[query], wanted)
-                distance = self._distance(scores, norms[query]) if len(found) == wanted else np.inf
-                if distance <= radius:
-                    yield np.full(wanted, ids[query]), found, scores
+        pending = [_Search(*parts) for parts in zip(ids, queries, norms, centres.T)]
+        while pending:
+            windows = self._windows(pending)
+            waiting, pending = pending, []
+            for search, first, span in zip(waiting, *windows):
+                if self._advance(search, self._collisions(first, span), k):
+                    found = self._ids[search.best]
+                    yield np.full(len(found), search.id), found, search.scores
                 else:
-                    kth_count = int(np.partition(collisions.astype(np.int32), -wanted)[-wanted])
-                    radii[query] = min(self._hashing.next_radius(radius, kth_count), distance)
+                    pending.append(search)
+
+    def _advance(self, search: _Search, collisions: np.ndarray, k: int) -> bool:
+        """Verify the vectors that have newly passed the threshold, then finish or widen."""
+        others = self._ids != search.id
+        wanted = min(k, others.sum())
+        frequent = others & (collisions >= self._threshold)
+        self._verify(search, np.flatnonzero(frequent & ~search.verified), wanted)
+        search.verified = frequent
+        distance = self._distance(search) if len(search.best) == wanted else math.inf
+        if distance <= search.radius:
+            return True
+        kth_count = np.partition(collisions[others].astype(np.int32), -wanted)[-wanted]
+        search.radius = min(self._hashing.next_radius(search.radius, int(kth_count)), distance)
+        return False
 
     def _cell(self, places: np.ndarray) -> np.ndarray:
         return np.clip(places * _CELLS // len(self._ids), 0, _CELLS - 1).astype(np.uint8)
 
-    def _windows(self, centres: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _windows(self, searches: list[_Search]) -> tuple[np.ndarray, np.ndarray]:
         """Per query and projection, the window's first cell and the number of cells after it."""
-        reach = self._hashing.half_width * radii
+        centres = np.column_stack([search.centre for search in searches])
+        reach = self._hashing.half_width * np.array([search.radius for search in searches])
         starts = np.array([*map(np.searchsorted, self._sorted, centres - reach)])
         stops = np.array([*map(np.searchsorted, self._sorted, centres + reach)])
         first, last = self._cell(starts), self._cell(np.maximum(stops - 1, starts))
@@ -115,16 +140,17 @@ class CollisionIndex:
         np.less_equal(self._buffer, span[:, None], out=self._buffer.view(bool))
         return self._buffer.sum(axis=0, dtype=np.min_scalar_type(len(first)))
 
-    def _verify(self, rows: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def _verify(self, search: _Search, rows: np.ndarray, k: int) -> None:
         self.verified += len(rows)
         # A matrix product may round equal vectors differently, which would break their tie.
-        scores = (self._vectors[rows] * query).sum(axis=1)
-        best = np.lexsort((self._ids[rows], -scores))[:k]
-        return self._ids[rows[best]], scores[best]
-
-    def _distance(self, scores: np.ndarray, query_norm: float) -> float:
-        """How far the worst of the scored vectors is from the query, on the sphere."""
-        cosine = scores[-1] / query_norm / self._scale if len(scores) else 1.0
+        scores = np.append(search.scores, (self._vectors[rows] * search.query).sum(axis=1))
+        rows = np.append(search.best, rows)
+        order = np.lexsort((self._ids[rows], -scores))[:k]
+        search.best, search.scores = rows[order], scores[order]
+
+    def _distance(self, search: _Search) -> float:
+        """How far the worst of the best vectors is from the query, on the sphere."""
+        cosine = search.scores[-1] / search.norm / self._scale if len(search.best) else 1.0
         return math.sqrt(max(0.0, 2.0 - 2.0 * max(-1.0, cosine)))
 
 
