@@ -65,7 +65,7 @@ def route(
     for step in range(1, max_epochs * STEPS_PER_EPOCH + 1):
         unblocked = []
         for pattern in patterns:
-            due = capacities[pattern] * step // STEPS_PER_EPOCH
+            due = (capacities[pattern] * step + STEPS_PER_EPOCH // 2) // STEPS_PER_EPOCH
             while sent[pattern] < due and (more := network.push(pattern, due - sent[pattern])):
                 sent[pattern] += more
             if sent[pattern] == due:
