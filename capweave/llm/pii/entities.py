@@ -13,16 +13,20 @@ _GIVEN = frozenset(name for names in GIVEN_NAMES.values() for name in names)
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 _EMAIL = re.compile(r"(?<![\w.%+-])[.%+-]*(?P<email>\w[\w.%+-]*@(?:[^\W_][\w-]*\.)+[^\W\d_]{2,})")
+_IPV4 = rf"(?<![0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.[0-9])"
+_CARD = r"[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}|[0-9]{13,19}"
+_SSN = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
+_PHONE = r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|\+1[0-9]{10}"
+# A number outside North America has no fixed length, so it stops where another entity starts.
+_WORLD_PHONE = rf"\+[2-9](?:(?! (?:{_IPV4}|{_CARD}|{_SSN})\b)\)?[ .-]?\(?[0-9]){{7,14}}"
 _NUMBER_PATTERNS = {
-    "ipv4": rf"(?<![0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.[0-9])",
+    "ipv4": _IPV4,
     "ipv6": r"(?<!:)[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}",
     "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?",
-    "card": r"[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}|[0-9]{13,19}",
-    "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
-    "phone": (
-        r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|\+1[0-9]{10}"
-    ),
-    "world_phone": r"\+[2-9](?:[ .-]?\(?[0-9]\)?){6,12}[0-9]",
+    "card": _CARD,
+    "ssn": _SSN,
+    "phone": _PHONE,
+    "world_phone": _WORLD_PHONE,
 }
 _ANY_NUMBER = "|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _NUMBER_PATTERNS.items())
 _NUMBER = re.compile(rf"(?=[0-9A-Za-f+(])(?<!\w)(?:{_ANY_NUMBER})(?!\w)")
