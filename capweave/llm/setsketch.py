@@ -88,7 +88,8 @@ class SketchPairs:
         """Which pairs may be that similar. One that is, fails with a chance below ``risk``."""
         best = self.estimate()
         shortfall = self.log_likelihood(best) - self.log_likelihood(similarity)
-        return (best >= similarity) | (shortfall <= -math.log(risk))
+        possible = similarity <= self._highest + 1e-9
+        return possible & ((best >= similarity) | (shortfall <= -math.log(risk)))
 
 
 def _exceeds(own_share: np.ndarray) -> np.ndarray:
