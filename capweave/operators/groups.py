@@ -13,9 +13,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from capweave.functions.columns import ColumnOrName, all_known, as_column, named
-from capweave.functions.series import before, whole
 from capweave.operators.joins import broadcast_by_date
 from capweave.operators.tuning import HOT_GROUP_ROWS
 
@@ -24,13 +24,27 @@ PROBES_PER_HOT_GROUP = 50
 
 
 def with_group_aggregates(
-    df: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]
+    df: DataFrame, by: Sequence[str], *stages: Mapping[str, Column]
 ) -> DataFrame:
-    """Add plain aggregate calls, such as ``F.sum("x")``, taken over each row's group."""
-    rows = _set_hot_groups_apart(df, by, aggregates)
+    """Add plain aggregate calls, such as ``F.sum("x")``, taken over each row's group.
+
+    The calls of a stage may use the columns that earlier stages add. All share one shuffle.
+    """
+    rows = _set_hot_groups_apart(df, by, stages)
     group = Window.partitionBy(*by, "_salt")
-    values = {name: _choose(name, call.over(group)) for name, call in aggregates.items()}
-    return rows.select(*df.columns, *named(values))
+    for calls in stages:
+        rows = rows.withColumns({name: _choose(name, calls[name].over(group)) for name in calls})
+    return rows.select(*df.columns, *(name for calls in stages for name in calls))
+
+
+def with_date_aggregates(
+    df: DataFrame, *stages: Mapping[str, Column], date: str = "date"
+) -> DataFrame:
+    """Add aggregates taken over all rows of each date. The rows themselves are not shuffled."""
+    for calls in stages:
+        per_date = broadcast_by_date(df.groupBy(date).agg(*named(calls)), date)
+        df = df.join(per_date, date, "left").select(*df.columns, *calls)
+    return df
 
 
 def with_sums_of_others(
@@ -39,18 +53,23 @@ def with_sums_of_others(
     """Add the sum of each amount over the other rows of the group; null amounts count as 0.
 
     Subtracting a row from its group's total leaves only rounding noise if that row dwarfs the
-    rest. So rows are added in order of the first amount's size, and the largest takes the sum
-    reached before it.
+    rest. So in groups of any size, the amounts of the greatest magnitude are counted and only the
+    smaller ones are added up.
     """
-    own = {name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()}
-    rows = _set_hot_groups_apart(df, by, {name: F.sum(amount) for name, amount in own.items()})
-    by_size = Window.partitionBy(*by, "_salt").orderBy(F.abs(next(iter(own.values()))))
-    others = {}
-    for name, amount in own.items():
-        smaller = F.coalesce(F.sum(amount).over(before(by_size)), F.lit(0))
-        larger = _choose(name, F.sum(amount).over(whole(by_size))) - (smaller + amount)
-        others[name] = smaller + larger
-    return rows.select(*df.columns, *named(others))
+    peaks, parts, others = {}, {}, {}
+    for name, amount in amounts.items():
+        peak, smaller, count = (f"_{part}_{name}" for part in ("peak", "smaller", "count"))
+        own = F.coalesce(amount, F.lit(0))
+        own_smaller = F.when(F.abs(own) < F.col(peak), own).otherwise(0)
+        own_count = F.when(own == F.col(peak), 1).when(own == -F.col(peak), -1).otherwise(0)
+        peaks[peak] = F.max(F.abs(own))
+        parts |= {smaller: F.sum(own_smaller), count: F.sum(own_count)}
+        others[name] = (F.col(smaller) - own_smaller) + F.col(peak) * (F.col(count) - own_count)
+    if len(by) == 1 and isinstance(df.schema[by[0]].dataType, DateType):
+        summed = with_date_aggregates(df, peaks, parts, date=by[0])
+    else:
+        summed = with_group_aggregates(df, by, peaks, parts)
+    return summed.select(*df.columns, *named(others))
 
 
 def with_leave_one_out_sum(
@@ -61,20 +80,15 @@ def with_leave_one_out_sum(
     return summed.withColumn(name, F.when(as_column(value).isNotNull(), F.col(name)))
 
 
-def with_date_aggregates(
-    df: DataFrame, aggregates: Mapping[str, Column], date: str = "date"
-) -> DataFrame:
-    """Add aggregates taken over all rows of each date. The rows themselves are not shuffled."""
-    per_date = broadcast_by_date(df.groupBy(date).agg(*named(aggregates)), date)
-    return df.join(per_date, date, "left").select(*df.columns, *aggregates)
-
-
 def _set_hot_groups_apart(
-    df: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]
+    df: DataFrame, by: Sequence[str], stages: Sequence[Mapping[str, Column]]
 ) -> DataFrame:
     """Add ``_hot``, a hot group's aggregates, and ``_salt``, which is null in ordinary groups."""
-    hot_rows = df.join(F.broadcast(_hot_keys(df, by)), list(by), "left_semi")
-    hot = hot_rows.groupBy(*by).agg(F.struct(*named(aggregates)).alias("_hot"))
+    totals = _hot_keys(df, by)
+    for calls in stages:
+        hot_rows = df.join(F.broadcast(totals), list(by))
+        totals = hot_rows.groupBy(*totals.columns).agg(*named(calls))
+    hot = totals.select(*by, F.struct(*totals.columns[len(by) :]).alias("_hot"))
     ordinary = F.isnull("_hot") & all_known(by)
     # The input partition is a salt that also splits identical rows, and that a retry reproduces.
     salt = F.when(~ordinary, F.spark_partition_id())

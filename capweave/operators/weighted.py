@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capweave.functions import stats
 from capweave.functions.columns import all_known, named
 from capweave.operators.groups import with_group_aggregates
 
+ANCHOR_BITS = 18
+
 
 def weighted_means(
     df: DataFrame, value: str, weight: str, by: Sequence[str] = (), name: str = "weighted_mean"
@@ -43,24 +45,46 @@ def weighted_deviations(
 ) -> DataFrame:
     """Per group, ``n_used``, ``weighted_mean`` and one standard deviation per entry of ``ddof``.
 
-    Rows need a value and a weight of at least 0. Deviations are taken from the finished mean,
-    because the one-pass sum of squares cancels when values lie close together.
+    Rows need a value and a weight of at least 0. A plain sum of squares cancels when values lie
+    close together. So rows are reduced map-side to moments about their own leading bits, and only
+    those are shuffled and merged. The range of doubles bounds how many a group can have.
     """
-    usable = df.select(*by, value, weight).dropna().where(F.col(weight) >= 0)
-    centred = with_weighted_mean(usable, value, weight, by, "_mean")
-    deviations = {
-        name: weighted_std(value, weight, "_mean", correction) for name, correction in ddof.items()
-    }
+    x, w = F.col(value).cast("double"), F.col(weight).cast("double")
+    # Veltkamp's splitting: the rounding error of this product cuts off the trailing bits.
+    stretched = x * (2.0 ** (53 - ANCHOR_BITS) + 1)
+    anchor = stretched - (stretched - x)
+    gap = x - anchor
+    usable = df.select(*by, value, weight).dropna().where(w >= 0)
+    parts = usable.groupBy(*by, anchor.alias("_anchor")).agg(
+        F.count("*").alias("_n"),
+        F.sum(w).alias("_weight"),
+        stats.weighted_mean(gap, w).alias("_gap"),
+        F.sum(w * gap * gap).alias("_squares"),
+        stats.varies(F.when(w > 0, x)).alias("_varies"),
+    )
+
+    group = Window.partitionBy(*by)
+    offset = F.expr("_anchor - _origin + _gap")
+    centred = parts.withColumn("_origin", F.max_by("_anchor", "_weight").over(group)).withColumn(
+        "_shift",
+        F.try_divide(F.sum(offset * F.col("_weight")).over(group), F.sum("_weight").over(group)),
+    )
+    within = F.expr("IF(_varies, greatest(_squares - _weight * _gap * _gap, 0), 0)")
+    squares = F.sum(within + F.col("_weight") * (offset - F.col("_shift")) ** 2)
+    n = F.sum("_n")
     return centred.groupBy(*by).agg(
-        F.count("*").alias("n_used"), F.max("_mean").alias("weighted_mean"), *named(deviations)
+        F.zeroifnull(n).alias("n_used"),
+        F.expr("max(_origin + _shift) AS weighted_mean"),
+        *named({name: _deviation(squares, F.sum("_weight"), n, ddof[name]) for name in ddof}),
     )
 
 
 def weighted_std(value: str, weight: str, mean: str, ddof: int = 1) -> Column:
-    """The aggregate deviation around a known mean; null with no more rows than ``ddof``.
+    """The aggregate deviation around a known mean; null with no more rows than ``ddof``."""
+    gap = F.col(value) - F.col(mean)
+    return _deviation(F.sum(F.col(weight) * gap * gap), F.sum(weight), F.count("*"), ddof)
 
-    The total weight is scaled by ``(n - ddof) / n``, so equal weights give the usual statistic.
-    """
-    gap, n = F.col(value) - F.col(mean), F.count("*")
-    variance = F.try_divide(F.sum(F.col(weight) * gap * gap), F.sum(weight) * (n - ddof) / n)
-    return F.when(n > ddof, F.sqrt(variance))
+
+def _deviation(squares: Column, weight: Column, n: Column, ddof: int) -> Column:
+    """The total weight is scaled by ``(n - ddof) / n``, so equal weights give the usual figure."""
+    return F.when(n > ddof, F.sqrt(F.try_divide(squares, weight * (n - ddof) / n)))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from capweave.functions import caps
 from capweave.functions.dates import Day, month_before
@@ -13,7 +12,6 @@ from capweave.functions.stats import QUARTILES
 from capweave.indices.divisor import with_float_caps
 from capweave.operators.groups import with_leave_one_out_sum
 from capweave.operators.intervals import join_spells
-from capweave.operators.joins import broadcast_by_date
 from capweave.operators.quantiles import weighted_quantiles
 from capweave.operators.weighted import with_weighted_mean
 from capweave.plans import inputs
@@ -104,11 +102,9 @@ def leave_one_out_sums(spark: SparkSession, source_dir: str) -> DataFrame:
     Both are for the same date and leave the row itself out; they are null if its volume is.
     """
     volumes = read_source(spark, source_dir, "msf").select("permno", "date", "permco", "vol")
-    market = volumes.groupBy("date").agg(F.sum("vol").alias("market_vol"))
-    siblings = with_leave_one_out_sum(volumes, ["permco", "date"], "vol", "issuer_others_vol")
-    return siblings.join(broadcast_by_date(market), "date").selectExpr(
-        *siblings.columns, "market_vol - vol AS market_others_vol"
-    )
+    market = with_leave_one_out_sum(volumes, ["date"], "vol", "market_others_vol")
+    both = with_leave_one_out_sum(market, ["permco", "date"], "vol", "issuer_others_vol")
+    return both.select(*volumes.columns, "issuer_others_vol", "market_others_vol")
 
 
 def linked_fundamentals_panel(
