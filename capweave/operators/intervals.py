@@ -11,37 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from capweave.functions.columns import ColumnOrName, all_of, record, rows_of
+from capweave.functions.columns import ColumnOrName, all_of, named, record, rows_of
 from capweave.functions.dates import Day, date_literal, month_end, month_start
 from capweave.functions.series import before, so_far
 
-# The stretches of [_first, _last] that the spells in _rivals leave uncovered. It sweeps over the
-# rivals in order of their start; a one-day rival just past the end closes the last stretch.
-_UNCOVERED = """
-    aggregate(
-        array_append(
-            sort_array(filter(_rivals, r -> r._first <= _last AND r._last >= _first)),
-            named_struct('_first', date_add(_last, 1), '_last', date_add(_last, 1))
-        ),
-        named_struct(
-            'free_from', _first,
-            'stretches', CAST(array() AS ARRAY<STRUCT<first_day: DATE, last_day: DATE>>)
-        ),
-        (sweep, r) -> named_struct(
-            'free_from', greatest(sweep.free_from, date_add(r._last, 1)),
-            'stretches', IF(
-                r._first > sweep.free_from,
-                array_append(
-                    sweep.stretches,
-                    named_struct('first_day', sweep.free_from, 'last_day', date_sub(r._first, 1))
-                ),
-                sweep.stretches
-            )
-        ),
-        sweep -> sweep.stretches
-    )
-"""
-
 
 def join_spells(
     rows: DataFrame,
@@ -91,7 +64,7 @@ def merge_spells(spells: DataFrame, by: Sequence[str], start: str, end: str) ->
     """
     usable = spells.where(F.col(start) <= F.col(end))
     longest = usable.groupBy(*by, start).agg(F.max(end).alias(end))
-    runs = _with_runs(longest, by, start, end, slack=1).groupBy(*by, "_run")
+    runs = _with_runs(longest, by, start, end).groupBy(*by, "_run")
     return runs.agg(F.min(start).alias(start), F.max(end).alias(end)).drop("_run")
 
 
@@ -102,16 +75,36 @@ def resolve_overlaps(
 
     A spell may be shortened, vanish, or fall into several pieces. Settling overlaps here, on the
     small table, means that a join to the result never multiplies rows and needs no deduplication.
-    Only spells in one run of overlaps are compared, but that is done in one task. So ``by`` must
-    bound their number: give one spell per starting day, or spells that ``split_by_year`` has cut.
+
+    The spells' bounds cut time into numbered stretches. As in a segment tree, a spell claims a few
+    aligned blocks of 1, 2, 4, ... stretches, and a stretch goes to the best claim on any block
+    that holds it. That takes one shuffle and n log n steps for n spells, however they overlap.
+    An id's spells meet in one task, so give one per starting day, or cut them by ``split_by_year``.
     """
+    history = Window.partitionBy(*by)
+    carried = [name for name in spells.columns if name not in (*by, start, end)]
+
+    def best_claims(claims: DataFrame, *place: str) -> DataFrame:
+        winner = {name: F.min_by(name, "_rank") for name in carried}
+        winner |= {"_rank": F.min("_rank"), "_day": F.min("_day")}
+        return claims.groupBy(*by, *place).agg(*named(winner))
+
     usable = spells.where(F.col(start) <= F.col(end))
-    preferred = before(Window.partitionBy(*by, "_run").orderBy(*prefer))
-    rivals = F.collect_list(record(_first=start, _last=end)).over(preferred)
-    compared = _with_runs(usable, by, start, end, slack=0).withColumn("_rivals", rivals)
-    bounded = compared.withColumnsRenamed({start: "_first", end: "_last"})
-    stretches = F.inline(F.expr(_UNCOVERED)).alias(start, end)
-    return bounded.select("*", stretches).select(*spells.columns)
+    bounds = (
+        usable.withColumn("_rank", F.row_number().over(history.orderBy(*prefer)))
+        .withColumn("_day", F.explode(F.array(start, F.date_add(end, 1))))
+        .withColumn("_from", F.dense_rank().over(history.orderBy("_day")))
+        .withColumn("_to", F.max("_from").over(Window.partitionBy(*by, "_rank")))
+    )
+    blocks = best_claims(_claimed_blocks(bounds), "_at", "_size")
+    each_stretch = F.expr("explode(sequence(_at, _at + _size - 1))")
+    stretches = best_claims(blocks.withColumn("_at", each_stretch), "_at")
+
+    in_order = history.orderBy("_at")
+    continued = F.lag("_rank").over(in_order).eqNullSafe(F.col("_rank"))
+    turns = stretches.withColumn("_continued", continued).where("NOT _continued")
+    pieces = turns.withColumns({start: F.col("_day"), end: F.lead("_day").over(in_order) - 1})
+    return pieces.where("_rank IS NOT NULL").select(*spells.columns)
 
 
 def split_by_year(spells: DataFrame, start: str, end: str, name: str = "year") -> DataFrame:
@@ -150,9 +143,24 @@ def spell_depth(
     return stretches.where(F.col(name) > 0)
 
 
-def _with_runs(spells: DataFrame, by: Sequence[str], start: str, end: str, slack: int) -> DataFrame:
-    """Number each id's runs. A spell joins one if it starts at most ``slack`` days after it."""
+def _claimed_blocks(bounds: DataFrame) -> DataFrame:
+    """The first and last aligned block of each ``_size`` that fits from ``_from`` up to ``_to``.
+
+    Every bound also tells its stretch the ``_day`` on which it begins. A closing bound does only
+    that, and has no ``_rank``.
+    """
+    sizes = "explode(transform(sequence(0, int(log2(_to - _from + 1))), n -> shiftleft(1, n)))"
+    firsts = "explode(array(_from + pmod(-_from, _size), _to - _to % _size - _size))"
+    fits, own = F.expr("_from <= _at AND _at + _size <= _to"), F.expr("_at = _from AND _size = 1")
+    blocks = bounds.withColumn("_size", F.expr(sizes)).withColumn("_at", F.expr(firsts))
+    return blocks.where(fits | own).withColumns(
+        {"_rank": F.when(fits, F.col("_rank")), "_day": F.when(own, F.col("_day"))}
+    )
+
+
+def _with_runs(spells: DataFrame, by: Sequence[str], start: str, end: str) -> DataFrame:
+    """Number each id's runs. A spell joins one if it starts at most a day after it."""
     history = Window.partitionBy(*by).orderBy(start, end)
-    continues = F.datediff(start, F.max(end).over(before(history))) <= slack
+    continues = F.datediff(start, F.max(end).over(before(history))) <= 1
     flagged = spells.withColumn("_run", F.when(continues, 0).otherwise(1))
     return flagged.withColumn("_run", F.sum("_run").over(history))

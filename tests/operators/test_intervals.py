@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from capweave.operators import intervals
 from tests.support import assert_rows, day, table
@@ -43,6 +44,23 @@ def test_every_day_goes_to_the_preferred_spell_exactly_once(spark, spells):
     assert sorted(covered) == sorted(winners.items())
 
 
+@pytest.mark.parametrize("last_day", ["2 * 20000 - 2 - id", "id + 400"], ids=["nested", "chained"])
+def test_twenty_thousand_overlapping_spells_of_one_id(spark, last_day):
+    spells = spark.range(20_000).selectExpr(
+        "1 AS key",
+        "int(id) AS number",
+        "date_from_unix_date(int(id)) AS opens",
+        f"date_from_unix_date(int({last_day})) AS closes",
+    )
+    pieces = intervals.resolve_overlaps(spells, ["key"], "opens", "closes", [F.desc("opens")])
+    expected = [(number, number, number) for number in range(19_999)]
+    if last_day == "id + 400":
+        expected.append((19_999, 19_999, 20_399))
+    else:
+        expected += [(number, 39_998 - number, 39_998 - number) for number in range(20_000)]
+    assert_rows(pieces.selectExpr("number", "unix_date(opens)", "unix_date(closes)"), expected)
+
+
 def test_merged_spells_cover_the_same_days_and_never_touch(spark, spells):
     covered = {(key, date) for key, _, first, last in spells for date in days_of(first, last)}
     doubled = table(spark, SCHEMA, spells * 2)
