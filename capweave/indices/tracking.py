@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from capweave.functions import stats
 from capweave.functions.columns import record, rows_of
-from capweave.functions.series import growth, timeline
+from capweave.functions.series import growth, is_first, timeline
 from capweave.operators.timeseries import last_known
 from capweave.sources.tables import literal_table
 
@@ -70,18 +70,28 @@ def market_tracking(comparison: DataFrame, years: float) -> DataFrame:
 def level_tracking(approximations: DataFrame) -> DataFrame:
     """For the official index and each method: how its level grew, and how it follows the official.
 
-    ``peak_growth_per_year`` is the highest growth of one unit over the years the series spans.
+    All three start from 1 on the first date, whose return is left out. ``peak_growth_per_year`` is
+    the highest growth over the years the series spans. Drift is a method's growth relative to the
+    official one, less 1, over the months in which both have a return.
     """
     series = {"official": "sprtrn", "a": "ret_approx_a", "b": "ret_approx_b"}
     each = rows_of(record(series=F.lit(name), ret=ret) for name, ret in series.items())
-    returns = approximations.select("date", "spindx", each)
-    grown = returns.withColumn("growth", growth("ret", timeline("series")))
+    history = timeline("series")
+    returns = approximations.select("date", "spindx", "sprtrn", each).withColumns(
+        {name: F.when(is_first(history), 0.0).otherwise(F.col(name)) for name in ("ret", "sprtrn")}
+    )
+    lead = F.expr("try_divide(ret - sprtrn, 1 + sprtrn)")
+    grown = returns.withColumns(
+        {"growth": growth("ret", history), "drift": growth(lead, history) - 1}
+    )
     years = F.datediff(F.max("date"), F.min("date")) / DAYS_PER_YEAR
     return grown.groupBy("series").agg(
         last_known("growth", "date").alias("final_growth"),
         F.max("growth").alias("peak_growth"),
         F.try_divide(F.max("growth"), years).alias("peak_growth_per_year"),
         stats.correlation("growth", "spindx").alias("level_correlation"),
+        last_known("drift", "date").alias("final_drift"),
+        F.max(F.abs("drift")).alias("max_abs_drift"),
     )
 
 
