@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, run the build, or pull the sources from a database."""
+"""The command line: list or run jobs, run the build, or fill a source folder."""
 
 from __future__ import annotations
 
@@ -6,29 +6,55 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from capweave.functions.dates import as_date
 from capweave.plans.build.steps import build_report, run_build
 from capweave.plans.catalog import all_jobs
-from capweave.plans.extracts.pull import pull_sources
+from capweave.plans.extracts.pull import ACCOUNT_SOURCES, INDEX_SOURCES, Pull, pull_sources
 from capweave.plans.inputs import EXTRACT_END, EXTRACT_START, INDEX_START
 from capweave.session import create_session
 from capweave.sources.database import Database
+from capweave.sources.imports import import_file
+from capweave.sources.schemas import SOURCES
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given by ``argv``, or by the process's own arguments."""
+    run_command(_parser(), argv)
+
+
+def job_parser(
+    program: str, description: str, jobs: Mapping[str, Callable[..., DataFrame]]
+) -> tuple[argparse.ArgumentParser, Any]:
+    """A parser with the commands ``list`` and ``run`` for these jobs, and its set of commands."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
+    parser.set_defaults(jobs=jobs)
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="describe all jobs").set_defaults(command=_list_jobs)
+
+    run = commands.add_parser("run", parents=[_common_options()], help="run one job")
+    run.add_argument("job", choices=list(jobs), metavar="JOB")
+    run.add_argument("--set", help="a setting of the job", **_repeatable())
+    run.add_argument("--output", help="new Parquet table for the result; else its top is shown")
+    run.set_defaults(command=_run_job)
+    return parser, commands
+
+
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
+    """Run the command that the parser finds in the arguments, logging its progress."""
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("capweave").setLevel(logging.INFO)
-    arguments = _parser().parse_args(argv)
+    arguments = parser.parse_args(argv)
     arguments.command(arguments)
 
 
-def _list_jobs(_arguments: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
+def _list_jobs(arguments: argparse.Namespace) -> None:
+    for name, job in arguments.jobs.items():
         print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
         settings = list(inspect.signature(job).parameters)[2:]
         if settings:
@@ -36,7 +62,7 @@ def _list_jobs(_arguments: argparse.Namespace) -> None:
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    job, settings = all_jobs()[arguments.job], dict(arguments.set)
+    job, settings = arguments.jobs[arguments.job], dict(arguments.set)
     unknown = set(settings) - set(list(inspect.signature(job).parameters)[2:])
     if unknown:
         raise SystemExit(f"{arguments.job} has no setting {', '.join(sorted(unknown))}")
@@ -57,7 +83,15 @@ def _build(arguments: argparse.Namespace) -> None:
 def _pull(arguments: argparse.Namespace) -> None:
     options = json.loads(arguments.connection.read_text(encoding="utf-8"))
     database = Database(create_session(arguments.master), options.pop("url"), options)
-    pull_sources(database, arguments.source, arguments.start, arguments.end, dict(arguments.table))
+    known = INDEX_SOURCES | ACCOUNT_SOURCES
+    pulls = {name: known.get(name, Pull()) for name in arguments.only}
+    pulls |= {name: Pull(**fields) for name, fields in arguments.fetch}
+    window = arguments.start, arguments.end
+    pull_sources(database, arguments.source, *window, dict(arguments.table), pulls)
+
+
+def _import(arguments: argparse.Namespace) -> None:
+    import_file(create_session(arguments.master), arguments.file, arguments.table, arguments.source)
 
 
 def _assignment(text: str) -> tuple[str, Any]:
@@ -71,24 +105,23 @@ def _assignment(text: str) -> tuple[str, Any]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _repeatable() -> dict[str, Any]:
+    return {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+
+
+def _common_options() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--source", required=True, help="folder of the source tables")
     common.add_argument("--master", help="Spark master; leave out under spark-submit")
+    return common
+
+
+def _parser() -> argparse.ArgumentParser:
+    common, repeatable = _common_options(), _repeatable()
     window = argparse.ArgumentParser(add_help=False)
     window.add_argument("--start", type=as_date, default=EXTRACT_START, help="first day")
     window.add_argument("--end", type=as_date, default=EXTRACT_END, help="last day")
-    repeatable = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
-
-    parser = argparse.ArgumentParser(prog="capweave", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="describe all jobs").set_defaults(command=_list_jobs)
-
-    run = commands.add_parser("run", parents=[common], help="run one job")
-    run.add_argument("job", choices=list(all_jobs()), metavar="JOB")
-    run.add_argument("--set", help="a setting of the job", **repeatable)
-    run.add_argument("--output", help="new Parquet table for the result; else its top is shown")
-    run.set_defaults(command=_run_job)
+    parser, commands = job_parser("capweave", __doc__, all_jobs())
 
     build = commands.add_parser("build", parents=[common, window], help="run or resume the build")
     build.add_argument("--data", required=True, help="folder of the built tables")
@@ -100,5 +133,12 @@ def _parser() -> argparse.ArgumentParser:
         "--connection", type=Path, required=True, help="JSON file with url and other JDBC options"
     )
     pull.add_argument("--table", help="a source's name in the database", **repeatable)
+    pull.add_argument("--only", nargs="+", default=[], help="tables to pull instead of the build's")
+    pull.add_argument("--fetch", help="a table, with its query or columns as JSON", **repeatable)
     pull.set_defaults(command=_pull)
+
+    own = commands.add_parser("import", parents=[common], help="store a Parquet file as a source")
+    own.add_argument("table", choices=list(SOURCES), metavar="TABLE")
+    own.add_argument("file", help="Parquet file or folder, in which NaN means missing")
+    own.set_defaults(command=_import)
     return parser

@@ -15,13 +15,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capweave.functions.dates import Day, as_date, in_date_range
+from capweave.functions.dates import Day, as_date
 from capweave.indices.approximations import both_methods
 from capweave.operators.joins import stack
 from capweave.plans.extracts import jobs as extracts
 from capweave.plans.inputs import EXTRACT_END, EXTRACT_START, INDEX_START
 from capweave.sources import files, schemas
-from capweave.sources.tables import load_table, store_table, table_path
+from capweave.sources.tables import load_dates, load_table, store_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -42,9 +42,8 @@ def index_from_extracts(
     spark: SparkSession, data_dir: str, start: Day = INDEX_START, end: Day | None = None
 ) -> DataFrame:
     """Rebuild the headline index by both methods from the stored extracts, and store it."""
-    panel = load_table(spark, data_dir, PANEL, schemas.PANEL)
     index = both_methods(
-        panel.where(in_date_range("date", start, end)),
+        load_dates(spark, data_dir, PANEL, schemas.PANEL, start, end),
         load_table(spark, data_dir, MEMBERSHIP, schemas.MEMBERSHIP),
         load_table(spark, data_dir, BENCHMARK, schemas.BENCHMARK),
     )
@@ -93,7 +92,7 @@ def build_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def line(table: str, date: str) -> DataFrame:
         run = _receipt(spark, data_dir, table).get("run")
-        return spark.read.parquet(table_path(data_dir, table)).agg(
+        return spark.read.schema(f"{date} date").parquet(table_path(data_dir, table)).agg(
             F.lit(table).alias("table_name"),
             F.count("*").alias("n_rows"),
             F.min(date).alias("first_date"),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,16 @@ from capweave.plans import inputs
 from capweave.plans.inputs import EXTRACT_END, EXTRACT_START
 from capweave.securities import companies
 from capweave.sources.sql import query_sources
-from capweave.sources.tables import read_source, store_table
-
-TICKER_QUERY = "SELECT datadate, gvkey, cusip FROM {funda} WHERE tic IN :tickers"
+from capweave.sources.tables import read_source, store_by_decade, store_table
+
+TICKER_QUERY = "SELECT datadate, gvkey, cusip FROM funda WHERE tic IN (:tickers)"
+RETURNS_BY_EXCHANGE = """
+    SELECT p.date, n.exchcd, count(*) AS n_rows, avg(p.ret) AS avg_return,
+        count_if(p.cusip RLIKE '^[0-9A-Z]{8}' AND length(p.cusip) = 8) AS n_plain_cusips
+    FROM msf AS p
+    LEFT JOIN msenames AS n ON p.permno = n.permno AND p.date BETWEEN n.namedt AND n.nameendt
+    GROUP BY p.date, n.exchcd
+"""
 WATCH_LIST = ("QAAAAA", "QAALSP", "QAAXLE", "QABJDT", "QABUWI", "QAAAAA", "Q'ZZ")
 PRICE_COLUMNS = ("cusip", "permno", "date", "shrout", "prc", "ret", "retx")
 
@@ -32,9 +40,10 @@ def security_panel(
 
     One row per security and date, from a month before ``start`` so that the first month has
     weights. Each has the name and share type in force, returns that account for delistings, and a
-    market cap adjusted for corporate actions. ``shrout`` is converted to single shares.
+    market cap adjusted for corporate actions. ``shrout`` is converted to single shares. The
+    table is partitioned by decade, so a study of later years does not read the earlier ones.
     """
-    return store_table(inputs.panel(spark, source_dir, start, end), data_dir, "security_panel")
+    return store_by_decade(inputs.panel(spark, source_dir, start, end), data_dir, "security_panel")
 
 
 def benchmark_extract(
@@ -92,6 +101,19 @@ def ticker_list_extract(
     return drop_repeated_columns(query_sources(spark, source_dir, query, {"tickers": tickers}))
 
 
+def user_sql_query(
+    spark: SparkSession,
+    source_dir: str,
+    query: str = RETURNS_BY_EXCHANGE,
+    params: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """Run a user's own SQL, in which every table of the folder goes by its plain name.
+
+    By default, one row per date and exchange with its mean return and its well-formed codes.
+    """
+    return drop_repeated_columns(query_sources(spark, source_dir, query, params))
+
+
 def price_window_extract(
     spark: SparkSession,
     source_dir: str,

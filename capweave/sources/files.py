@@ -25,6 +25,33 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True if a folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, without the hidden ones."""
+    file_system, location = _locate(spark, folder)
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def publish(spark: SparkSession, staged: str, path: str) -> None:
+    """Give a finished file its final name, which must be free."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, staged)[1], location):
+        raise OSError(f"could not move {staged} to {path}")
+
+
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that disappears when the application ends."""
     file_system, location = _locate(spark, path)

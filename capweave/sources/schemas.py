@@ -166,6 +166,12 @@ PANEL = _schema(
     market_cap=_DOUBLE,
 )
 
+# Announced splits and payouts. ratio is a split's new shares per old share, and amount a payout's
+# value per share on its ex-date. Rows with the same action_id are copies of one another.
+CORPORATE_ACTIONS = _schema(
+    action_id=_BIGINT, permno=_BIGINT, exdt=_DATE, kind=_STRING, ratio=_DOUBLE, amount=_DOUBLE
+)
+
 # The rebuilt market indices, one row per date.
 MARKET_INDICES = _schema(
     date=_DATE,
@@ -177,6 +183,20 @@ MARKET_INDICES = _schema(
     totcnt=_BIGINT,
 )
 
+EQUAL_WEIGHTED_INDEX = _schema(date=_DATE, ewretd=_DOUBLE, ewretx=_DOUBLE, totcnt=_BIGINT)
+
+# Lending per hour as sums that later trades can be added to, and the trades already in them.
+# rated_amount is the amount of the trades that have a rate.
+HOURLY_SUMS = _schema(
+    hour_start=_TIMESTAMP,
+    trade_direction=_STRING,
+    n_trades=_BIGINT,
+    total_amount=_DOUBLE,
+    rated_amount=_DOUBLE,
+    rate_times_amount=_DOUBLE,
+)
+COUNTED_TRADES = _schema(date=_DATE, trade_id=_BIGINT)
+
 # The vendors' tables, by the names they have in a source folder.
 SOURCES = {
     "msf": PRICES,
@@ -191,6 +211,7 @@ SOURCES = {
     "secm": ISSUE_PRICES,
     "company_links": COMPANY_LINKS,
     "repo_trades": TRADES,
+    "corporate_actions": CORPORATE_ACTIONS,
 }
 
 

@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from capweave.functions.dates import Day, as_date, in_date_range
 from capweave.sources import files
 from capweave.sources.schemas import SOURCES, require_columns
 from capweave.sources.scratch import scratch_folder
 
+DECADE = "decade"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps the named table."""
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def table_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's tables."""
+    entries = files.entries(spark, str(folder))
+    return [name.removesuffix(".parquet") for name in entries if name.endswith(".parquet")]
+
+
 def table_bytes(spark: SparkSession, folder: str, name: str) -> int:
     """A table's size in storage; 0 if it is not there."""
     found = files.fingerprint(spark, table_path(folder, name))
@@ -33,7 +44,7 @@ def load_table(spark: SparkSession, folder: str, name: str, schema: StructType)
     """
     path = table_path(folder, name)
     declared = spark.read.schema(schema).parquet(path)
-    if files.parquet_columns(spark, path).issuperset(schema.names):
+    if files.parquet_columns(spark, path).issuperset(schema.names) or not declared.inputFiles():
         return declared
     require_columns(spark.read.parquet(path), schema.names, name)
     return declared.select(*schema.names)
@@ -57,6 +68,32 @@ def store_table(df: DataFrame, folder: str | None, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def store_by_decade(df: DataFrame, folder: str | None, name: str) -> DataFrame:
+    """``store_table`` with a partition for each decade of ``date``. This takes no shuffle."""
+    spark = df.sparkSession
+    path = table_path(folder or scratch_folder(spark), name)
+    writer = df.withColumn(DECADE, F.expr("year(date) - year(date) % 10")).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "static").partitionBy(DECADE).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).drop(DECADE)
+
+
+def load_dates(
+    spark: SparkSession, folder: str, name: str, schema: StructType, start: Day, end: Day | None
+) -> DataFrame:
+    """The rows of a range of dates. Of a table stored by decade, only those needed are opened."""
+    rows = load_table(spark, folder, name, schema).where(in_date_range("date", start, end))
+    if DECADE not in rows.columns:
+        return rows
+    last_year = as_date(end).year if end else dt.MAXYEAR
+    return rows.where(F.col(DECADE).between(as_date(start).year - 9, last_year)).drop(DECADE)
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimiser knows to be empty."""
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema.fields)
+    return spark.range(1).select(*columns).limit(0)
+
+
 def literal_table(spark: SparkSession, **columns: Sequence[Any]) -> DataFrame:
     """A few constant rows, given column by column, that become part of the plan itself."""
     return spark.createDataFrame(pa.table({name: list(cells) for name, cells in columns.items()}))

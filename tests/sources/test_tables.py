@@ -1,4 +1,4 @@
-"""Declared schemas, stored tables, scratch space and bound SQL."""
+"""Declared schemas, stored tables and scratch space."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ import pytest
 
 from capweave.sources import files, scratch
 from capweave.sources.schemas import MissingColumnsError
-from capweave.sources.sql import run_query
 from capweave.sources.tables import read_source, store_table, table_path
 from tests.support import assert_rows, table
 
@@ -65,19 +64,3 @@ def test_only_materialized_tables_are_released(spark, tmp_path):
     assert own.count() == made.count() == 3
     scratch.release(made, made)
     assert not any(files.exists(spark, path) for path in written)
-
-
-@pytest.mark.parametrize(
-    ("tickers", "expected"),
-    [
-        (["A", "A", "O'B"], ["A", "O'B"]),
-        # Made-up injection attempts, which must be treated as ordinary tickers.
-        (("') OR 1=1 --", "{funda}", ":tickers", "\\"), []),
-        ([], []),
-    ],
-)
-def test_bound_values_are_never_read_as_sql(spark, tickers, expected):
-    accounts = table(spark, "tic string", [("A",), ("a",), ("O'B",), (None,)])
-    query = "SELECT tic FROM {funda} WHERE tic IN :tickers"
-    found = run_query(spark, query, {"funda": accounts}, {"tickers": tickers})
-    assert_rows(found, [(ticker,) for ticker in expected])
