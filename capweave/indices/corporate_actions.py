@@ -1,18 +1,18 @@
 """Adjusting a published divisor for corporate actions and changes of membership.
 
 A divisor absorbs every change in the index's market value that no investor earned. Valued at the
-previous close, such a change moves it by ``change in value / index level``. There is no feed of
-corporate actions, so they are inferred from consecutive rows of the price table.
+previous close, such a change moves it by ``change in value / index level``. Actions are inferred
+from the price rows of consecutive month ends; announcements supply those that prices do not show.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from capweave.functions.columns import rows_of
+from capweave.functions.columns import record, rows_of
 from capweave.functions.series import timeline
 from capweave.indices.divisor import published_levels
 from capweave.indices.membership import END, START
@@ -40,7 +40,7 @@ def _changed(ratio: str) -> str:
 
 # The effects on a continuing member apply in this order, each to the value that is left.
 ACTIONS = {
-    "split": Action(_changed("split_ratio"), "0D"),
+    "split": Action(f"{_changed('split_ratio')} OR {_changed('announced_split')}", "0D"),
     "spin_off": Action(_changed("retained"), "old.float_cap * (retained - 1)"),
     "special_dividend": Action(
         "continues AND paid_out > 0", "-old.float_cap * retained * paid_out"
@@ -57,33 +57,36 @@ ACTIONS = {
 
 def divisor_adjustments(
     constituents: DataFrame,
-    dates: DataFrame,
     divisors: DataFrame,
+    announcements: DataFrame,
     special_yield: float = SPECIAL_DIVIDEND_YIELD,
 ) -> DataFrame:
     """A journal with one divisor adjustment per index, date, security and ``action``.
 
-    ``constituents`` come from ``divisor.float_constituents``, and ``dates`` are the distinct dates
-    of the price table. Each date starts from the divisor published for the one before; without a
-    positive divisor and level there, it has no entries. ``cap_change`` is the action's effect on
-    the free-float cap at that earlier close. Entries apply in order of security and action, and
-    each leaves ``index_level`` as it was.
+    ``constituents`` come from ``divisor.float_constituents``. A month closes on the date on which
+    most of them have a price; rows of other dates are ignored. Each close starts from the divisor
+    published for the one before, and ``cap_change`` is the action's effect on the free-float cap
+    there. Entries apply in order of security and action, and each leaves ``index_level`` as it
+    was. After a close without a positive divisor and level, they have null divisors and level.
 
-    * ``split``: the share factor changed. The cap, and so the divisor, stays the same.
-    * ``spin_off``: the price factor changed by another ratio than the share factor.
-    * ``special_dividend``: the month's dividend yield reached ``special_yield``.
+    * ``split``: the share factor changed, or a split was announced. The divisor stays the same.
+    * ``spin_off``: the price factor changed by another ratio than the share factor, or else the
+      announced value was spun off.
+    * ``special_dividend``: one was announced, or else the month's yield reached ``special_yield``.
     * ``share_change``: shares were issued or bought back.
     * ``addition``, ``removal``: a stay in the index began or ended.
     * ``suspension``, ``resumption``: a member's cap became unknown, or known again.
     """
-    evidence = ("float_cap", "ret", "retx", "shrout", "cfacshr", "cfacpr", START, END)
-    valued = constituents.where("float_cap > 0").select("indno", "permno", "date", *evidence)
-    members = materialize(valued)
+    evidence = ("float_cap", "prc", "ret", "retx", "shrout", "cfacshr", "cfacpr", START, END)
+    priced = materialize(constituents.select("indno", "permno", "date", *evidence))
+    members, calendar = priced.where("float_cap > 0"), _monthly_closes(priced)
     levels = published_levels(members, divisors).where("divisor > 0 AND index_level > 0")
     openings = levels.selectExpr("indno", "caldt AS previous_date", "divisor", "index_level")
 
-    actions = _find_actions(_compare_with_neighbours(members, dates, special_yield))
-    entries = actions.join(materialize(openings), ["indno", "previous_date"])
+    closing = members.join(broadcast_by_date(calendar), "date")
+    informed = closing.join(_announced(announcements, calendar), ["permno", "date"], "left")
+    actions = _find_actions(_compare_with_neighbours(informed, special_yield))
+    entries = actions.join(materialize(openings), ["indno", "previous_date"], "left")
     steps = materialize(entries.withColumn("step", F.expr("cap_change / index_level")))
     journal = with_running_totals(steps, ["indno", "date"], ["permno", "action"], {"moved": "step"})
     return journal.selectExpr(
@@ -98,25 +101,72 @@ def divisor_adjustments(
     )
 
 
-def _compare_with_neighbours(members: DataFrame, dates: DataFrame, min_yield: float) -> DataFrame:
-    """Relate each member's row to its previous and next. An unknown factor counts as unchanged."""
-    days, history = timeline(), timeline("indno", "permno")
-    calendar = dates.withColumns(
+def _monthly_closes(members: DataFrame) -> DataFrame:
+    """Each month's closing ``date``, with the ``date_before`` and the ``date_after``."""
+    counts = members.groupBy("date").count()
+    busiest = F.max_by("date", record(rows="count", date="date")).alias("date")
+    closes = counts.groupBy(F.trunc("date", "month")).agg(busiest).select("date")
+    days = timeline()
+    return closes.withColumns(
         {"date_before": F.lag("date").over(days), "date_after": F.lead("date").over(days)}
     )
-    state = F.struct("date", "float_cap", "shrout", "cfacshr", "cfacpr")
-    linked = members.join(broadcast_by_date(calendar), "date").withColumns(
+
+
+def _announced(announcements: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per security and close, what took effect since the close before, per share held then.
+
+    Announcements without a date or a positive figure are ignored, and copies count once.
+    """
+    figure = F.expr("IF(kind = 'split', ratio, amount)")
+    stated = announcements.withColumn("kind", F.lower(F.trim("kind")))
+    usable = stated.where(F.col("kind").isin("split", "spinoff", "special_dividend") & (figure > 0))
+    daily = usable.distinct().groupBy("permno", "exdt").agg(
+        F.product(F.expr("IF(kind = 'split', ratio, 1)")).alias("ratio"),
+        F.expr("sum(amount) FILTER (WHERE kind = 'spinoff') AS spun_off"),
+        F.expr("sum(amount) FILTER (WHERE kind = 'special_dividend') AS paid"),
+    )
+    days = calendar.selectExpr("date", "explode(sequence(date_before + 1, date)) AS exdt")
+    shares = F.product("ratio").over(Window.partitionBy("permno", "date").orderBy("exdt"))
+    placed = daily.join(broadcast_by_date(days, "exdt"), "exdt").withColumn("shares", shares)
+    return placed.groupBy("permno", "date").agg(
+        F.product("ratio").alias("announced_split"),
+        F.expr("sum(spun_off * shares) AS announced_spin_off"),
+        F.expr("sum(paid * shares) AS announced_payout"),
+    )
+
+
+def _compare_with_neighbours(members: DataFrame, min_yield: float) -> DataFrame:
+    """Relate each member's row to its previous and next. An unknown factor counts as unchanged.
+
+    No payout takes more than the value that is left.
+    """
+    history = timeline("indno", "permno")
+    state = F.struct("date", "float_cap", "prc", "shrout", "cfacshr", "cfacpr")
+    linked = members.withColumns(
         {"old": F.lag(state).over(history), "next_date": F.lead("date").over(history)}
     )
     return linked.selectExpr(
         "*",
-        "old.date <=> date_before AS continues",
+        "(old.date = date_before) IS TRUE AS continues",
         "next_date <=> date_after AS carries_on",
-        "coalesce(try_divide(nullif(old.cfacshr, 0), cfacshr), 1) AS split_ratio",
-        "coalesce(try_divide(nullif(old.cfacpr, 0), cfacpr), split_ratio) AS price_ratio",
-        "split_ratio / price_ratio AS retained",
-        f"IF(ret - retx >= {float(min_yield)!r}D, ret - retx, 0) AS paid_out",
-        "shrout / (old.shrout * split_ratio) AS issued",
+        "coalesce(try_divide(nullif(old.cfacshr, 0), cfacshr), 1) AS share_ratio",
+        "coalesce(try_divide(nullif(old.cfacpr, 0), cfacpr), share_ratio) AS price_ratio",
+        "shrout / old.shrout AS grown",
+        f"""IF(
+            NOT ({_changed("share_ratio")}) AND abs(ln(grown / announced_split)) < abs(ln(grown)),
+            announced_split, share_ratio
+        ) AS split_ratio""",
+        f"""IF(
+            {_changed("share_ratio / price_ratio")} OR announced_spin_off IS NULL,
+            share_ratio / price_ratio, greatest(1 - announced_spin_off / abs(old.prc), 0)
+        ) AS retained""",
+        f"""CASE
+            WHEN announced_payout > 0
+                THEN least(try_divide(announced_payout, abs(old.prc) * retained), 1)
+            WHEN ret - retx >= {float(min_yield)!r}D THEN ret - retx
+            ELSE 0
+        END AS paid_out""",
+        "grown / split_ratio AS issued",
         "float_cap / IF(retx > -1, 1 + retx, 1) AS cap_before_return",
     )
 

@@ -9,7 +9,9 @@ from capweave.indices import divisor
 from capweave.indices.corporate_actions import SPECIAL_DIVIDEND_YIELD, divisor_adjustments
 from capweave.plans import inputs
 from capweave.plans.inputs import EXTRACT_END, INDEX_START
-from capweave.sources.tables import read_source
+from capweave.sources import files
+from capweave.sources.schemas import CORPORATE_ACTIONS
+from capweave.sources.tables import empty_table, read_source, table_path
 
 
 def divisor_index_level(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,13 +40,16 @@ def corporate_action_divisor(
     """Adjust the published divisor for each split, special dividend, spin-off and member change.
 
     One row per index, date, security and action, with the divisor before and after. This is the
-    audit trail behind a divisor; see ``indices.corporate_actions`` for the rules.
+    audit trail behind a divisor; see ``indices.corporate_actions`` for the rules. Announcements
+    are used if the folder has a ``corporate_actions`` table.
     """
+    if files.exists(spark, table_path(source_dir, "corporate_actions")):
+        announcements = read_source(spark, source_dir, "corporate_actions")
+    else:
+        announcements = empty_table(spark, CORPORATE_ACTIONS)
+    divisors = read_source(spark, source_dir, "divisors")
     return divisor_adjustments(
-        _constituents(spark, source_dir),
-        read_source(spark, source_dir, "msf").select("date").distinct(),
-        read_source(spark, source_dir, "divisors"),
-        special_yield,
+        _constituents(spark, source_dir), divisors, announcements, special_yield
     )
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import groupby
 
 import pytest
 
+from capweave.indices.membership import with_stays
+from capweave.plans import inputs
 from capweave.plans.divisors.jobs import corporate_action_divisor, divisor_index_level
+from capweave.sources.tables import read_source
 from tests.support import assert_rows, write_sources
 
 EVE, DATE = "2020-01-31", "2020-02-28"
@@ -58,13 +62,76 @@ def test_each_action_is_absorbed_by_the_divisor(spark, tmp_path):
     assert closing.float_cap / 920 == 100
 
 
+def journal_of(spark, folder, later, divisor=200.0, **tables):
+    """The journal of an index of two members worth 10,000 each, the first changed by ``later``."""
+    prices = [
+        {"permno": security, "permco": 1, "date": date, **UNCHANGED}
+        for security in (1, 2)
+        for date in (EVE, DATE)
+    ]
+    prices[1] |= later
+    source_dir = write_sources(
+        folder,
+        msf=prices + tables.pop("msf", []),
+        membership=[(1, 1, EVE, DATE), (2, 1, EVE, DATE)],
+        divisors=[] if divisor == "absent" else [(1, EVE, divisor)],
+        **tables,
+    )
+    if not tables:
+        (folder / "corporate_actions.parquet").unlink()
+    columns = ("action", "cap_change", "divisor_before", "divisor_after")
+    return corporate_action_divisor(spark, source_dir).select(*columns)
+
+
+@pytest.mark.parametrize("security", [2, 9], ids=["member", "non-member"])
+@pytest.mark.parametrize("stray_date", ["2020-02-14", "2020-02-29"])
+def test_a_row_off_the_closing_date_changes_nothing(spark, tmp_path, security, stray_date):
+    stray = {"permno": security, "permco": 1, "date": stray_date, **UNCHANGED}
+    journal = journal_of(spark, tmp_path, {"shrout": 1.5}, msf=[stray])
+    assert_rows(journal, [("share_change", 5_000.0, 200.0, 250.0)])
+
+
+@pytest.mark.parametrize("divisor", ["absent", None, 0.0])
+def test_an_action_after_an_unusable_divisor_still_has_its_row(spark, tmp_path, divisor):
+    journal = journal_of(spark, tmp_path, {"shrout": 1.5}, divisor)
+    assert_rows(journal, [("share_change", 5_000.0, None, None)])
+
+
+def test_announcements_supply_what_the_factors_do_not_show(spark, tmp_path):
+    announcements = [
+        (1, 1, "2020-02-03", "spinoff", None, 2.0),
+        (2, 1, "2020-02-10", " SPLIT", 2.0, 7.0),
+        *[(3, 1, DATE, "special_dividend", None, 0.5)] * 2,
+        (4, 1, EVE, "special_dividend", None, 3.0),
+        (5, 1, "2020-02-11", "dividend", None, 3.0),
+        (6, 2, None, "special_dividend", None, 3.0),
+        (7, 2, "2020-02-11", "special_dividend", None, -3.0),
+    ]
+    later = {"prc": 3.5, "shrout": 2.0}
+    assert_rows(
+        journal_of(spark, tmp_path, later, corporate_actions=announcements),
+        [
+            ("special_dividend", -1_000.0, 200.0, 190.0),
+            ("spin_off", -2_000.0, 190.0, 170.0),
+            ("split", 0.0, 170.0, 170.0),
+        ],
+    )
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_entries_chain_from_the_published_divisor_and_keep_the_level(spark, awkward_dir):
-    published = divisor_index_level(spark, awkward_dir).orderBy("caldt").collect()
-    journal = sorted(corporate_action_divisor(spark, awkward_dir).collect())
-    assert {entry.action for entry in journal} == set(ACTIONS) - {"nothing"}
+    levels = divisor_index_level(spark, awkward_dir).collect()
+    published = {(row.indno, row.caldt): row for row in levels}
+    prices, spells = read_source(spark, awkward_dir, "msf"), inputs.membership(spark, awkward_dir)
+    members = Counter(row.date for row in with_stays(prices, spells, ["indno"], "inner").collect())
+    busiest_last = sorted(members, key=lambda date: (members[date], date))
+    closes = sorted({(date.year, date.month): date for date in busiest_last}.values())
+    entries = corporate_action_divisor(spark, awkward_dir)
+    assert {entry.action for entry in entries.collect()} == set(ACTIONS) - {"nothing"}
+    journal = sorted(entries.where("index_level IS NOT NULL").collect())
+    assert journal
     for (index, date), entries in groupby(journal, key=lambda entry: (entry.indno, entry.date)):
-        eve = [row for row in published if row.indno == index and row.caldt < date][-1]
+        eve = published[index, closes[closes.index(date) - 1]]
         cap, divisor = eve.float_cap, eve.divisor
         for entry in entries:
             assert entry.divisor_before == pytest.approx(divisor, abs=1e-6)
