@@ -1,89 +1,103 @@
 """Jobs that run a whole source table through a streaming job and return the table it keeps.
 
 The table and the stream's checkpoint lie in ``data_dir``. Run again with the same one, a job
-resumes where it stopped. These jobs are backfills of a table as it stood at their first run; for a
-feed that keeps growing, use ``capweave.streaming`` directly.
+resumes where it stopped and takes in the files delivered since. A batch reads about
+``batch_bytes``, which is what a stop can cost; a table smaller than that is read in thirds.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from capweave.securities.updates import price_table
 from capweave.sources.partitioned import partition_months_for
-from capweave.sources.schemas import PANEL, PRICE_DELIVERIES
 from capweave.sources.scratch import scratch_folder
 from capweave.sources.tables import read_source, table_bytes, table_path
 from capweave.streaming import queries
-from capweave.streaming.feeds import backfill_feed, state_partitions
+from capweave.streaming.feeds import MAX_BATCH_BYTES, follow_table, state_partitions
 from capweave.streaming.sinks import StreamTarget
 
-BATCHES = 3
+FEWEST_BATCHES = 3
 
 
 def stream_price_upsert(
-    spark: SparkSession, source_dir: str, data_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    source_dir: str,
+    data_dir: str | None = None,
+    batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep the current version of each delivered security month as deliveries stream in.
 
     Withdrawals stay as rows, so that an older version arriving later cannot revive them.
     """
-    feed, target = _open(spark, source_dir, "msf_updates", data_dir, "delivered_prices", batches)
-    months = partition_months_for(table_bytes(spark, source_dir, "msf_updates"))
-    queries.keep_prices_current(feed, target, months).awaitTermination()
-    return price_table(spark, target.path).read()
+    path = table_path(data_dir or scratch_folder(spark), "delivered_prices")
+    feed, target = _open(spark, source_dir, "msf_updates", path, batch_bytes)
+    queries.keep_prices_current(feed, target).awaitTermination()
+    return price_table(spark, path).read()
 
 
 def stream_equal_weighted_index(
-    spark: SparkSession, source_dir: str, data_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    source_dir: str,
+    data_dir: str | None = None,
+    batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep the equal-weighted market index current as price rows stream in, however late.
 
     One row per date, by the panel's rules but without its date limits.
     """
-    feed, target = _open(spark, source_dir, "msf", data_dir, "live_market_index", batches)
+    path = table_path(data_dir or scratch_folder(spark), "live_market_index")
+    feed, target = _open(spark, source_dir, "msf", path, batch_bytes)
     queries.keep_equal_weighted_index(feed, *_lookups(spark, source_dir), target).awaitTermination()
-    return spark.read.parquet(target.path)
+    return queries.index_table(spark, path).read()
 
 
 def stream_panel_enrichment(
-    spark: SparkSession, source_dir: str, data_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    source_dir: str,
+    data_dir: str | None = None,
+    batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Turn streaming price deliveries into panel rows, and append each exactly once.
 
     One row per ``update_id`` that is eligible and not withdrawn. All versions of a month stay.
     """
-    feed, target = _open(spark, source_dir, "msf_updates", data_dir, "delivered_panel", batches)
+    path = table_path(data_dir or scratch_folder(spark), "delivered_panel")
+    feed, target = _open(spark, source_dir, "msf_updates", path, batch_bytes)
     queries.append_panel_rows(feed, *_lookups(spark, source_dir), target).awaitTermination()
-    delivery = [PRICE_DELIVERIES[name] for name in queries.DELIVERY_COLUMNS]
-    return spark.read.schema(StructType(delivery + PANEL.fields)).parquet(target.path)
+    return queries.panel_table(spark, path).read()
 
 
 def stream_hourly_weighted_rate(
-    spark: SparkSession, source_dir: str, data_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    source_dir: str,
+    data_dir: str | None = None,
+    batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Keep hourly counts, amounts and weighted rates current as trades arrive late or twice.
 
     One row per hour and trade direction.
     """
-    feed, target = _open(spark, source_dir, "repo_trades", data_dir, "hourly_rates", batches)
+    path = table_path(data_dir or scratch_folder(spark), "hourly_rates")
+    feed, target = _open(spark, source_dir, "repo_trades", path, batch_bytes)
     queries.keep_hourly_rates(feed, target).awaitTermination()
-    return spark.read.parquet(target.path)
+    return queries.hourly_rates(spark, path)
 
 
 def _open(
-    spark: SparkSession,
-    source_dir: str,
-    source: str,
-    data_dir: str | None,
-    table: str,
-    batches: int,
+    spark: SparkSession, source_dir: str, source: str, path: str, batch_bytes: int
 ) -> tuple[DataFrame, StreamTarget]:
-    path = table_path(data_dir or scratch_folder(spark), table)
-    feed = backfill_feed(spark, source_dir, source, f"{path}.landing", batches)
-    partitions = state_partitions(spark, source_dir, source)
-    return feed, StreamTarget(path, f"{path}.checkpoint", partitions=partitions)
+    size = table_bytes(spark, source_dir, source)
+    batch_bytes = min(batch_bytes, math.ceil(size / FEWEST_BATCHES) or batch_bytes)
+    target = StreamTarget(
+        path,
+        f"{path}.checkpoint",
+        partitions=state_partitions(spark, source_dir, source),
+        partition_months=partition_months_for(size),
+    )
+    return follow_table(spark, source_dir, source, f"{path}.landing", batch_bytes), target
 
 
 def _lookups(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:

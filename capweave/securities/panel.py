@@ -32,35 +32,41 @@ def with_delistings(prices: DataFrame, delistings: DataFrame) -> DataFrame:
     return join_same_month(prices, delistings, ["permno"], "dlstdt")
 
 
-def eligible_rows(
-    prices: DataFrame,
-    names: DataFrame,
-    delistings: DataFrame,
-    share_codes: Sequence[int] | None = ELIGIBLE_SHARE_CODES,
+def eligible_spells(
+    names: DataFrame, share_codes: Sequence[int] | None = ELIGIBLE_SHARE_CODES
 ) -> DataFrame:
-    """Price rows of the chosen share types (None: any known type), with name and delisting.
-
-    Both joins are on the security alone, so the prices are shuffled at most once.
-    """
+    """The stretches in which the name in force has a chosen share type (None: any known type)."""
     code = F.col("shrcd")
     wanted = code.isNotNull() if share_codes is None else code.isin(*share_codes)
-    spells = names_in_force(names).where(wanted)
+    return names_in_force(names).where(wanted)
+
+
+def with_attributes(prices: DataFrame, spells: DataFrame, delistings: DataFrame) -> DataFrame:
+    """The price rows that ``eligible_spells`` cover, with their name and their delisting.
+
+    Both joins are on the security alone, so the prices are shuffled at most once. Each row is
+    treated on its own, so ``prices`` may also be a stream.
+    """
     named = join_spells(prices, spells, ["permno"], "namedt", "nameendt", how="inner")
     return with_delistings(named, delistings)
 
 
-def build_panel(
+def eligible_rows(
     prices: DataFrame,
     names: DataFrame,
     delistings: DataFrame,
     share_codes: Sequence[int] | None = ELIGIBLE_SHARE_CODES,
-    other_return: float | None = delisting.TOTAL_LOSS,
-    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The panel's columns for every eligible price row, after the columns named in ``keep``.
+    """Price rows of the chosen share types (None: any known type), with name and delisting."""
+    return with_attributes(prices, eligible_spells(names, share_codes), delistings)
+
+
+def panel_columns(
+    rows: DataFrame, other_return: float | None = delisting.TOTAL_LOSS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The panel's columns for ``eligible_rows``, after the columns named in ``keep``.
 
     Missing delisting returns are imputed (see ``functions.delisting``) and fill missing returns.
-    Each row is treated on its own, so ``prices`` may also be a stream.
     """
     assumed = delisting.assumed_delisting_return(other_return=other_return)
     shares = caps.single_shares()
@@ -74,5 +80,15 @@ def build_panel(
         "adj_prc": caps.adjusted_price(),
         "market_cap": caps.adjusted_cap(shares),
     }
-    rows = eligible_rows(prices, names, delistings, share_codes)
     return rows.withColumns(derived).selectExpr(*keep, *PANEL.names)
+
+
+def build_panel(
+    prices: DataFrame,
+    names: DataFrame,
+    delistings: DataFrame,
+    share_codes: Sequence[int] | None = ELIGIBLE_SHARE_CODES,
+    other_return: float | None = delisting.TOTAL_LOSS,
+) -> DataFrame:
+    """The panel: ``panel_columns`` for every eligible price row."""
+    return panel_columns(eligible_rows(prices, names, delistings, share_codes), other_return)

@@ -64,6 +64,28 @@ class DatePartitionedTable:
         wanted = period_ordinal(PARTITION, "MS").isin(self._first_months(months))
         return self._scan().where(wanted).drop(PARTITION)
 
+    def without_stored(self, rows: DataFrame, key: str) -> DataFrame:
+        """The distinct rows whose ``key`` the table lacks. Rows with one key must be copies.
+
+        Only the stored keys of the rows' own partitions and range of keys are read.
+        """
+        extent = F.collect_set(period_ordinal("date", "MS")), F.min(key), F.max(key)
+        months, low, high = rows.agg(*extent).first()
+        stored = self.read_partitions(months).select(key).where(F.col(key).between(low, high))
+        return rows.distinct().join(stored, key, "left_anti")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, which may be derived from the table itself, writing them once.
+
+        They are staged and then moved in file by file. A stop may leave only some of them added,
+        but never half a file, so that ``without_stored`` finds the rest.
+        """
+        self._write(rows, overwrite_mode="static", path=self._staging)
+        for partition in files.entries(self.spark, self._staging):
+            for name in files.entries(self.spark, f"{self._staging}/{partition}"):
+                file = f"{partition}/{name}"
+                files.publish(self.spark, f"{self._staging}/{file}", f"{self.path}/{file}")
+
     def replace(self, months: Iterable[int], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that hold these months.
 
@@ -109,7 +131,7 @@ class DatePartitionedTable:
         paths = [self.path] if files.exists(self.spark, self.path) else []
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _write(self, rows: DataFrame, overwrite_mode: str, path: str | None = None) -> None:
         if files.read_note(self.spark, self._layout_note) is None:
             layout = {"months_per_partition": self.months_per_partition}
             files.write_note(self.spark, self._layout_note, layout)
@@ -118,7 +140,7 @@ class DatePartitionedTable:
         # Rebalancing splits a large partition over many tasks and keeps a small one in one file.
         sized = rows.select(*self.schema.names, partition).hint("rebalance", PARTITION)
         writer = sized.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(PARTITION).parquet(self.path)
+        writer.partitionBy(PARTITION).parquet(path or self.path)
 
 
 def months_of(rows: DataFrame) -> list[int]:

@@ -1,0 +1,49 @@
+"""Small Parquet tables that are rewritten whole and stay readable throughout."""
+
+from __future__ import annotations
+
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from capweave.sources import files
+
+SLOTS = 2
+
+
+class VersionedTable:
+    """A table that is written to two folders in turn. One writer at a time is assumed.
+
+    A version counts once its note has been written, which happens last. A stop before that leaves
+    the other folder, with the previous version, as the current one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def read(self) -> DataFrame:
+        """The rows of the current version; none before the first."""
+        note = self._current()
+        folders = [self._folder(note["version"])] if note else []
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def batch_id(self) -> int | None:
+        """The batch that wrote the current version."""
+        return self._current().get("batch_id")
+
+    def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make ``rows``, which may be derived from the current version, the next one."""
+        version = self._current().get("version", -1) + 1
+        folder = self._folder(version)
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(folder)
+        note = {"version": version, "batch_id": batch_id}
+        files.write_note(self.spark, f"{folder}/_version.json", note)
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/slot-{version % SLOTS}"
+
+    def _current(self) -> dict[str, Any]:
+        paths = (f"{self._folder(slot)}/_version.json" for slot in range(SLOTS))
+        notes = filter(None, (files.read_note(self.spark, path) for path in paths))
+        return max(notes, key=lambda note: note["version"], default={})

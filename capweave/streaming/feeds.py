@@ -3,62 +3,55 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from capweave.operators.tuning import SHUFFLE_PARTITIONS
 from capweave.sources import files
 from capweave.sources.schemas import SOURCES
 from capweave.sources.tables import read_source, table_bytes, table_path
 
+MAX_BATCH_BYTES = 16 * 2**30
 MIN_ROWS_PER_FILE = 25_000
 BYTES_PER_PARTITION = 64 * 2**20
 
 
 def read_feed(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, name: str, batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Stream the files in a folder, with the declared schema of the source table ``name``."""
-    reader = spark.readStream.schema(SOURCES[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
-def thin_out_copies(feed: DataFrame, key: str) -> DataFrame:
-    """Drop the copies that lie close together, going by a whole-number key that is never null.
+    """Stream the files in a folder, with the declared schema of the source table ``name``.
 
-    A stream's ``dropDuplicates`` has no map-side step, so a row that is delivered millions of
-    times would flood one task. After this, each Arrow batch sends it there only once.
+    A batch takes as many files as fit in ``batch_bytes``, and at least one.
     """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first = np.unique(batch.column(key).to_numpy(), return_index=True)
-            yield batch.take(first)
-
-    return feed.mapInArrow(first_of_each, feed.schema)
+    reader = spark.readStream.schema(SOURCES[name]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder)
 
 
-def backfill_feed(
-    spark: SparkSession, source_dir: str, name: str, landing: str, batches: int
+def follow_table(
+    spark: SparkSession, source_dir: str, name: str, landing: str, batch_bytes: int
 ) -> DataFrame:
-    """Stream a whole source table in about this many batches.
+    """Stream every file that a source table has now; a resumed stream gets those added since.
 
-    A table with enough files is streamed where it lies. Otherwise it is first copied, once, into
-    smaller files under ``landing``, where a restart finds the files it has already read.
+    Files are read where they lie, except that one which exceeds a batch is first cut into pieces
+    under ``landing``. Both places are always followed. The first run fixes the size from which
+    files are cut, so that none is ever read from both.
     """
-    table, folder = read_source(spark, source_dir, name), landing
-    if not files.exists(spark, f"{landing}/_SUCCESS"):
-        if len(table.inputFiles()) >= max(batches, 2):
-            folder = table_path(source_dir, name)
-        else:
-            _deal_into_files(table, landing, batches)
-    file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return read_feed(spark, folder, name, math.ceil(file_count / batches))
+    note = f"{landing}.json"
+    if files.read_note(spark, note) is None:
+        files.write_note(spark, note, {"largest_whole_file": batch_bytes})
+    oversized = F.col("_metadata.file_size") > files.read_note(spark, note)["largest_whole_file"]
+
+    path = table_path(source_dir, name)
+    # A file stream takes a folder or a pattern, so a single file is given as a pattern.
+    pattern = path if files.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
+    files.create_folder(spark, landing)
+    if piece_rows := _piece_rows(read_source(spark, source_dir, name), oversized, batch_bytes):
+        cutter = read_feed(spark, pattern, name).where(oversized).writeStream.format("parquet")
+        cutter = cutter.options(checkpointLocation=f"{landing}.log", maxRecordsPerFile=piece_rows)
+        cutter.trigger(availableNow=True).start(landing).awaitTermination()
+    in_place = read_feed(spark, pattern, name, batch_bytes).where(~oversized)
+    return in_place.unionByName(read_feed(spark, landing, name, batch_bytes))
 
 
 def state_partitions(spark: SparkSession, source_dir: str, name: str) -> int:
@@ -67,9 +60,10 @@ def state_partitions(spark: SparkSession, source_dir: str, name: str) -> int:
     return min(max(spark.sparkContext.defaultParallelism, by_size), SHUFFLE_PARTITIONS.of(spark))
 
 
-def _deal_into_files(table: DataFrame, folder: str, batches: int) -> None:
-    """Copy a table, without a shuffle, into files small enough to give every batch several."""
-    per_batch = math.ceil(table.count() / batches)
+def _piece_rows(table: DataFrame, oversized: Column, batch_bytes: int) -> int:
+    """So many rows per piece that a batch gets one for each core; 0 if there is nothing to cut."""
+    per_file = table.where(oversized).groupBy("_metadata.file_path", "_metadata.file_size").count()
+    rows_per_byte = per_file.agg(F.expr("min(count / file_size)")).first()[0] or 0
+    per_batch = math.ceil(rows_per_byte * batch_bytes)
     per_core = math.ceil(per_batch / table.sparkSession.sparkContext.defaultParallelism)
-    per_file = min(per_batch, max(per_core, MIN_ROWS_PER_FILE))
-    table.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(folder)
+    return min(per_batch, max(per_core, MIN_ROWS_PER_FILE))

@@ -1,56 +1,117 @@
-"""The streaming jobs. Each applies the batch code's own rules to a stream and starts a query."""
+"""The streaming jobs. Each applies the batch code's own rules to a stream and starts a query.
+
+Copies are dropped by comparing a batch with the ids already stored for its dates, so no state grows
+with the feed. Name histories are settled once, when a stream starts.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from capweave.functions import stats
 from capweave.functions.periods import period_label, period_ordinal
 from capweave.indices.market import equal_weighted_index
-from capweave.securities.collateral import AMOUNT, lending_totals
-from capweave.securities.panel import build_panel
+from capweave.securities.collateral import AMOUNT
+from capweave.securities.panel import eligible_spells, panel_columns, with_attributes
 from capweave.securities.updates import merge_deliveries, price_table
-from capweave.streaming.feeds import thin_out_copies
+from capweave.sources import schemas
+from capweave.sources.partitioned import DatePartitionedTable
+from capweave.sources.scratch import materialize, release
+from capweave.sources.versioned import VersionedTable
 from capweave.streaming.sinks import StreamTarget
 
 DELIVERY_COLUMNS = ("update_id", "issued_at")
+HOUR_KEY = ("hour_start", "trade_direction")
 
 
-def keep_prices_current(
-    deliveries: DataFrame, target: StreamTarget, partition_months: int = 12
-) -> StreamingQuery:
+def keep_prices_current(deliveries: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep the latest version of each security and date, withdrawals included.
 
     The stored table is the only state, and a batch rewrites only the partitions that it touches.
     """
 
-    def merge(batch: DataFrame) -> None:
-        merge_deliveries(price_table(batch.sparkSession, target.path, partition_months), batch)
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        table = price_table(batch.sparkSession, target.path, target.partition_months)
+        merge_deliveries(table, batch)
 
-    return target.merge(deliveries, merge)
+    return target.start(deliveries, merge)
 
 
 def keep_equal_weighted_index(
     prices: DataFrame, names: DataFrame, delistings: DataFrame, target: StreamTarget
 ) -> StreamingQuery:
     """Keep the equal-weighted market index. The state is a few sums per date."""
-    return target.mirror(equal_weighted_index(build_panel(prices, names, delistings)))
+    panel = panel_columns(with_attributes(prices, materialize(eligible_spells(names)), delistings))
+    table = index_table(prices.sparkSession, target.path)
+    return target.start(equal_weighted_index(panel), table.write, "complete")
 
 
 def append_panel_rows(
     deliveries: DataFrame, names: DataFrame, delistings: DataFrame, target: StreamTarget
 ) -> StreamingQuery:
-    """Append a panel row for each standing delivery. The state is the ids seen so far."""
-    standing = thin_out_copies(deliveries.where("NOT withdrawn"), "update_id")
-    panel = build_panel(standing, names, delistings, keep=DELIVERY_COLUMNS)
-    return target.append(panel.dropDuplicates(["update_id"]), large_state=True)
+    """Append a panel row for each standing delivery that the table does not have yet."""
+    spells = materialize(eligible_spells(names))
+
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        table = panel_table(batch.sparkSession, target.path, target.partition_months)
+        unseen = table.without_stored(batch, "update_id")
+        rows = with_attributes(unseen, spells, delistings)
+        table.append(panel_columns(rows, keep=DELIVERY_COLUMNS))
+
+    return target.start(deliveries.where("NOT withdrawn"), append)
 
 
 def keep_hourly_rates(trades: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keep lending totals per hour and direction. The state is the ids seen and sums per hour."""
-    hour = period_label(period_ordinal("trade_ts", "h"), "h").alias("hour_start")
-    directed = trades.dropna(subset="trade_direction")
-    needed = directed.select("trade_id", hour, "trade_direction", "rate", AMOUNT)
-    unique = thin_out_copies(needed, "trade_id").dropDuplicates(["trade_id"])
-    hours = unique.groupBy("hour_start", "trade_direction")
-    return target.mirror(hours.agg(*lending_totals()), large_state=True)
+    """Keep lending totals per hour and direction; ``hourly_rates`` reads them.
+
+    A batch first adds its new trades to the sums and then stores their ids. If it is run again
+    after the first step, the sums already carry its number and are left alone.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        sums = VersionedTable(spark, target.path, schemas.HOURLY_SUMS)
+        counted = DatePartitionedTable(
+            spark, f"{target.path}.trades", schemas.COUNTED_TRADES, target.partition_months
+        )
+        unseen = materialize(counted.without_stored(batch, "trade_id"))
+        if sums.batch_id() != batch_id:
+            parts = sums.read().unionByName(unseen.select(*sums.schema.names))
+            totals = (stats.total(name).alias(name) for name in parts.columns[len(HOUR_KEY) :])
+            sums.write(parts.groupBy(*HOUR_KEY).agg(*totals), batch_id)
+        counted.append(unseen)
+        release(unseen)
+
+    parts = trades.dropna(subset="trade_direction").select(
+        "trade_id",
+        F.to_date("trade_ts").alias("date"),
+        period_label(period_ordinal("trade_ts", "h"), "h").alias("hour_start"),
+        "trade_direction",
+        F.lit(1).cast("long").alias("n_trades"),
+        F.col(AMOUNT).alias("total_amount"),
+        F.expr(f"IF(rate IS NULL, NULL, {AMOUNT}) AS rated_amount"),
+        F.expr(f"rate * {AMOUNT} AS rate_times_amount"),
+    )
+    return target.start(parts, add)
+
+
+def index_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that ``keep_equal_weighted_index`` keeps."""
+    return VersionedTable(spark, path, schemas.EQUAL_WEIGHTED_INDEX)
+
+
+def panel_table(spark: SparkSession, path: str, partition_months: int = 12) -> DatePartitionedTable:
+    """The table that ``append_panel_rows`` keeps."""
+    delivery = [schemas.PRICE_DELIVERIES[name] for name in DELIVERY_COLUMNS]
+    schema = StructType(delivery + schemas.PANEL.fields)
+    return DatePartitionedTable(spark, path, schema, partition_months)
+
+
+def hourly_rates(spark: SparkSession, path: str) -> DataFrame:
+    """The count, amount and weighted rate per hour and direction, from the sums at a path."""
+    sums = VersionedTable(spark, path, schemas.HOURLY_SUMS).read()
+    rate = F.try_divide("rate_times_amount", "rated_amount").alias("weighted_rate")
+    return sums.select(*HOUR_KEY, "n_trades", "total_amount", rate)

@@ -1,25 +1,16 @@
-"""The three ways in which a stream keeps a Parquet table current."""
+"""Where a stream keeps its table, and how it is started."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from capweave.operators.tuning import SHUFFLE_PARTITIONS
 from capweave.session import session_settings
 
-_STATE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
-    f"{_STATE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -27,51 +18,23 @@ class StreamTarget:
 
     With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped. Without one it
     works through the files that are there and ends. ``partitions`` is the number of parts its
-    state has for life, each committed in every batch; by default the session's shuffle partitions.
+    shuffles and its state have for life; by default the session's shuffle partitions. A table that
+    is partitioned by date gets a partition for every ``partition_months``.
     """
 
     path: str
     checkpoint: str
     interval: str | None = None
     partitions: int | None = None
+    partition_months: int = 12
 
-    def append(self, rows: DataFrame, large_state: bool = False) -> StreamingQuery:
-        """Append each row exactly once; Spark's log in the table hides any unfinished files."""
-        writer = rows.writeStream.format("parquet").option("path", self.path)
-        return self._start(rows.sparkSession, writer, large_state)
-
-    def mirror(self, aggregate: DataFrame, large_state: bool = False) -> StreamingQuery:
-        """Rewrite the table from the aggregate's state after each batch.
-
-        This suits aggregates by calendar period, which stay small however many rows arrive. The
-        batch is computed into a staging folder, so that the table stays readable meanwhile.
-        """
-        staging = f"{self.path}.staging"
-
-        def rewrite(state: DataFrame, _batch_id: int) -> None:
-            state.write.mode("overwrite").parquet(staging)
-            staged = state.sparkSession.read.schema(state.schema).parquet(staging)
-            staged.write.mode("overwrite").parquet(self.path)
-
-        writer = aggregate.writeStream.outputMode("complete").foreachBatch(rewrite)
-        return self._start(aggregate.sparkSession, writer, large_state)
-
-    def merge(self, rows: DataFrame, apply: Callable[[DataFrame], None]) -> StreamingQuery:
-        """Hand each batch to ``apply``, which must give the same table if it gets one twice."""
-        writer = rows.writeStream.foreachBatch(lambda batch, _batch_id: apply(batch))
-        return self._with_trigger(writer).start()
-
-    def _start(
-        self, spark: SparkSession, writer: DataStreamWriter, large_state: bool
+    def start(
+        self, rows: DataFrame, store: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Start a stateful query. State that may outgrow the heap is kept on disk."""
-        settings = dict(_STATE_ON_DISK) if large_state else {}
-        if self.partitions is not None:
-            settings[SHUFFLE_PARTITIONS.key] = str(self.partitions)
-        # A query copies the session's settings when it starts.
-        with session_settings(spark, settings):
-            return self._with_trigger(writer).start()
-
-    def _with_trigger(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Hand each batch and its id to ``store``, which must cope with getting one twice."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint)
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(store).trigger(**trigger)
+        settings = {SHUFFLE_PARTITIONS.key: str(self.partitions)} if self.partitions else {}
+        # A query copies the session's settings when it starts.
+        with session_settings(rows.sparkSession, settings):
+            return writer.option("checkpointLocation", self.checkpoint).start()

@@ -1,65 +1,146 @@
-"""Streams that are stopped in mid-run must resume to the result of the batch rules."""
+"""Streams must reach the result of the batch rules, whatever the stops and deliveries."""
 
 from __future__ import annotations
 
+import json
 import shutil
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from capweave.plans.feeds import jobs
-from capweave.securities.panel import build_panel
-from capweave.sources.tables import read_source, store_table, table_path
+from capweave.sources import files
+from capweave.sources.partitioned import DatePartitionedTable
+from capweave.sources.tables import read_source, table_bytes, table_path
+from capweave.sources.versioned import VersionedTable
 from capweave.streaming import queries
-from capweave.streaming.feeds import read_feed, thin_out_copies
+from capweave.streaming.feeds import read_feed
 from capweave.streaming.sinks import StreamTarget
+from tests.awkward import awkward_tables
+from tests.by_hand import panel_rows
 from tests.support import assert_matches_statement, assert_rows, duck, stop_at_call
 
+pytestmark = pytest.mark.usefixtures("as_if_huge")
+
+FEEDS = {
+    jobs.stream_price_upsert: "msf_updates",
+    jobs.stream_equal_weighted_index: "msf",
+    jobs.stream_panel_enrichment: "msf_updates",
+    jobs.stream_hourly_weighted_rate: "repo_trades",
+}
+
 
 def commits(data_dir):
     return sorted(data_dir.glob("*.checkpoint/commits/[0-9]*"))
 
 
-@pytest.mark.usefixtures("as_if_huge")
+def assert_complete(result, job, awkward_dir):
+    if job is not jobs.stream_panel_enrichment:
+        assert_matches_statement(result, job.__name__, duck(awkward_dir))
+        return
+    tables = awkward_tables()
+    standing = {row["update_id"]: row for row in tables["msf_updates"] if not row["withdrawn"]}
+    expected = panel_rows(standing.values(), tables["msenames"], tables["msedelist"])
+    assert len(result.columns) == 25
+    assert_rows(result, [[row[name] for name in result.columns] for row in expected])
+
+
+def as_folder(awkward_dir, tmp_path, name):
+    """A copy of the sources in which one table is an empty folder, and that table's rows."""
+    source_dir = str(shutil.copytree(awkward_dir, tmp_path / "in"))
+    folder = Path(table_path(source_dir, name))
+    rows = pq.read_table(folder)
+    folder.unlink()
+    folder.mkdir()
+    return source_dir, folder, rows
+
+
 @pytest.mark.parametrize(
-    "job",
-    [jobs.stream_equal_weighted_index, jobs.stream_hourly_weighted_rate, jobs.stream_price_upsert],
+    ("job", "owner", "step"),
+    [
+        (jobs.stream_price_upsert, DatePartitionedTable, "replace"),
+        (jobs.stream_equal_weighted_index, VersionedTable, "write"),
+        (jobs.stream_panel_enrichment, DatePartitionedTable, "append"),
+        (jobs.stream_hourly_weighted_rate, VersionedTable, "write"),
+        (jobs.stream_hourly_weighted_rate, DatePartitionedTable, "append"),
+    ],
 )
-def test_a_batch_that_was_written_but_not_committed_counts_once(spark, awkward_dir, tmp_path, job):
-    # After the landing files each batch writes twice, so the fifth write ends the second batch.
-    stop = stop_at_call(DataFrameWriter, "parquet", call=5, after=True)
-    with stop, pytest.raises(StreamingQueryException):
+def test_a_batch_that_was_written_but_not_committed_counts_once(
+    spark, awkward_dir, tmp_path, job, owner, step
+):
+    with stop_at_call(owner, step, call=2, after=True), pytest.raises(StreamingQueryException):
         job(spark, awkward_dir, str(tmp_path))
     assert len(commits(tmp_path)) == 1
 
     resumed = job(spark, awkward_dir, str(tmp_path))
 
-    assert len(commits(tmp_path)) == jobs.BATCHES
-    assert_matches_statement(resumed, job.__name__, duck(awkward_dir))
+    assert len(commits(tmp_path)) == jobs.FEWEST_BATCHES
+    assert_complete(resumed, job, awkward_dir)
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_panel_rows_are_appended_once_across_a_replay_and_a_repeated_delivery(
-    spark, awkward_dir, tmp_path
-):
-    lookups = [read_source(spark, awkward_dir, name) for name in ("msenames", "msedelist")]
-    standing = read_source(spark, awkward_dir, "msf_updates").where("NOT withdrawn").distinct()
-    expected = build_panel(standing, *lookups, keep=queries.DELIVERY_COLUMNS)
-
-    jobs.stream_panel_enrichment(spark, awkward_dir, str(tmp_path))
-    last_commit = commits(tmp_path)[-1]
-    for file in last_commit.parent.glob(f"*{last_commit.name}*"):
-        file.unlink()
-    shutil.copy(table_path(awkward_dir, "msf_updates"), next(tmp_path.glob("*.landing")))
+def test_a_half_appended_batch_is_completed(spark, awkward_dir, tmp_path):
+    with stop_at_call(files, "publish", call=2), pytest.raises(StreamingQueryException):
+        jobs.stream_panel_enrichment(spark, awkward_dir, str(tmp_path))
     resumed = jobs.stream_panel_enrichment(spark, awkward_dir, str(tmp_path))
+    assert_complete(resumed, jobs.stream_panel_enrichment, awkward_dir)
+
+
+@pytest.mark.parametrize("n_files", [1, 2, 6])
+@pytest.mark.parametrize("job", FEEDS)
+def test_files_delivered_after_a_run_reach_the_table(spark, awkward_dir, tmp_path, job, n_files):
+    source_dir, folder, rows = as_folder(awkward_dir, tmp_path, FEEDS[job])
+    early = len(rows) // 2
+    for number in range(n_files):
+        pq.write_table(rows[number:early:n_files], folder / f"early-{number}.parquet")
+    job(spark, source_dir, str(tmp_path / "out"))
+
+    pq.write_table(rows[early:], folder / "late.parquet")
+
+    assert_complete(job(spark, source_dir, str(tmp_path / "out")), job, awkward_dir)
+
+
+def test_a_repeated_delivery_adds_no_panel_row(spark, awkward_dir, tmp_path):
+    source_dir, folder, rows = as_folder(awkward_dir, tmp_path, "msf_updates")
+    for name in ("first", "again"):
+        pq.write_table(rows, folder / f"{name}.parquet")
+        stored = jobs.stream_panel_enrichment(spark, source_dir, str(tmp_path / "out"))
+        assert_complete(stored, jobs.stream_panel_enrichment, awkward_dir)
 
-    assert len(commits(tmp_path)) == jobs.BATCHES + 1
-    assert resumed.dtypes == expected.dtypes
-    assert_rows(resumed, expected)
+
+def test_batches_are_bounded_by_bytes_and_small_files_are_not_copied(spark, awkward_dir, tmp_path):
+    source_dir, folder, rows = as_folder(awkward_dir, tmp_path, "msf")
+    for number in range(8):
+        pq.write_table(rows[number::8], folder / f"part-{number}.parquet")
+    limit = int(table_bytes(spark, source_dir, "msf") * 0.3)
+
+    index = jobs.stream_equal_weighted_index(spark, source_dir, str(tmp_path / "out"), limit)
+
+    assert not list(tmp_path.glob("out/*.landing/*.parquet"))
+    logs = list(tmp_path.glob("out/*.checkpoint/sources/0/[0-9]*"))
+    assert len(logs) == 4
+    for log in logs:
+        read = [json.loads(line)["path"] for line in log.read_text().splitlines()[1:]]
+        assert sum(Path(path.removeprefix("file://")).stat().st_size for path in read) <= limit
+    assert_complete(index, jobs.stream_equal_weighted_index, awkward_dir)
+
+
+def test_a_stop_in_mid_rewrite_leaves_the_previous_table_readable(spark, awkward_dir, tmp_path):
+    stored = queries.index_table(spark, table_path(tmp_path, "live_market_index"))
+    with stop_at_call(VersionedTable, "write", call=3), pytest.raises(StreamingQueryException):
+        jobs.stream_equal_weighted_index(spark, awkward_dir, str(tmp_path))
+    before = stored.read().collect()
+
+    stop = stop_at_call(DataFrameWriter, "parquet", call=2, after=True)
+    with stop, pytest.raises(StreamingQueryException):
+        jobs.stream_equal_weighted_index(spark, awkward_dir, str(tmp_path))
+
+    assert before
+    assert_rows(stored.read(), before)
 
 
-@pytest.mark.usefixtures("as_if_huge")
 def test_a_running_stream_updates_its_table_as_late_files_arrive(spark, awkward_dir, tmp_path):
     trades, feed = read_source(spark, awkward_dir, "repo_trades"), str(tmp_path / "feed")
     trades.where("month(trade_ts) = 3").write.parquet(feed)
@@ -68,31 +149,13 @@ def test_a_running_stream_updates_its_table_as_late_files_arrive(spark, awkward_
     query = queries.keep_hourly_rates(read_feed(spark, feed, "repo_trades"), target)
     try:
         query.processAllAvailable()
-        months = spark.read.parquet(target.path).selectExpr("month(hour_start)").distinct()
-        assert_rows(months, [(3,)])
+        hours = queries.hourly_rates(spark, target.path)
+        assert_rows(hours.selectExpr("month(hour_start)").distinct(), [(3,)])
         trades.write.mode("append").parquet(feed)
         query.processAllAvailable()
+        assert not query.lastProgress.stateOperators
     finally:
         query.stop()
 
-    hours = spark.read.parquet(target.path)
+    hours = queries.hourly_rates(spark, target.path)
     assert_matches_statement(hours, "stream_hourly_weighted_rate", duck(awkward_dir))
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
-
-
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
-    source_dir, data_dir = str(tmp_path / "in"), tmp_path / "out"
-    deliveries = read_source(spark, awkward_dir, "msf_updates")
-    store_table(deliveries.repartition(6), source_dir, "msf_updates")
-
-    current = jobs.stream_price_upsert(spark, source_dir, str(data_dir))
-
-    assert not list(data_dir.glob("*.landing"))
-    assert len(commits(data_dir)) == jobs.BATCHES
-    assert_matches_statement(current, "stream_price_upsert", duck(awkward_dir))
-
-
-def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
-    rows = spark.range(0, 60_000, 1, 2).selectExpr("IF(id % 3 = 0, -1, id) AS id")
-    counts = thin_out_copies(rows, "id").selectExpr("count_if(id = -1)", "count_if(id > 0)")
-    assert_rows(counts, [(6, 40_000)])

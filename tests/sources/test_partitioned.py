@@ -55,3 +55,19 @@ def test_a_stop_between_dropping_and_moving_files_loses_nothing(stored):
     stored.recover()
 
     assert_rows(stored.read().select("x"), [(1,), (20,), (3,)])
+
+
+def test_only_rows_that_are_not_stored_yet_are_appended(spark, stored):
+    delivered = table(spark, SCHEMA, [("2002-06-01", 2), ("2002-07-01", 4), ("2005-01-01", 5)] * 2)
+    unseen = stored.without_stored(delivered, "x")
+    assert "PartitionFilters: [" in physical_plan(unseen) and "Python" not in physical_plan(unseen)
+    stored.append(unseen)
+    stored.append(stored.without_stored(delivered, "x"))
+    assert_rows(stored.read().select("x"), [(1,), (2,), (3,), (4,), (5,)])
+
+
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, stored):
+    rows = spark.range(0, 60_000, 1, 2).selectExpr("DATE '2002-01-01' AS date", "int(id % 3) AS x")
+    unseen = stored.without_stored(rows, "x")
+    assert "HashAggregate" in physical_plan(unseen).split("Range")[0].rsplit("Exchange", 1)[1]
+    assert_rows(unseen.select("x"), [(0,), (1,)])
