@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from capweave.functions.dates import Day, as_date
-from capweave.indices import market, segments, sensitivity, tracking
+from capweave.indices import factors, market, segments, sensitivity, tracking
 from capweave.operators.profiling import correlation_matrix
 from capweave.plans import inputs
 from capweave.plans.inputs import EXTRACT_END, EXTRACT_START
+from capweave.plans.securities.jobs import linked_fundamentals_panel
 from capweave.securities.panel import eligible_rows
 from capweave.sources.tables import read_source
 
@@ -90,6 +91,17 @@ def size_decile_indices(
     return segments.size_decile_indices(inputs.panel(spark, source_dir, start, end))
 
 
+def size_value_factors(
+    spark: SparkSession, source_dir: str, start: Day = EXTRACT_START, end: Day = EXTRACT_END
+) -> DataFrame:
+    """Form six portfolios by size and book-to-market each June, and measure both premiums.
+
+    One row per date. Book values are half a year old at formation, so they were public by then.
+    """
+    groups = factors.size_value_groups(linked_fundamentals_panel(spark, source_dir, start, end))
+    return factors.size_value_factors(inputs.panel(spark, source_dir, start, end), groups)
+
+
 def cross_section_return_bands(
     spark: SparkSession, source_dir: str, start: Day = EXTRACT_START, end: Day = EXTRACT_END
 ) -> DataFrame:
