@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ URL_RULES = (
 )
 HOLD_OUT_FOLDS = 5
 
+# The result of ``near_duplicates`` by comparing all pairs, for DuckDB.
+NEAR_DUPLICATES_SQL = Path(__file__).with_name("near_duplicates.sql").read_text(encoding="utf-8")
+
 # Spark hides the values of settings with "secret" in their name from its logs.
 SURROGATE_KEY_SETTING = "spark.capweave.surrogateSecret"
 TRIAL_KEY = "capweave-trial"

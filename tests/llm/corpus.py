@@ -7,7 +7,8 @@ import re
 
 SYLLABLES = "ba co de fi gu ha jo ki lu me no pa qui ra se ti vo wa xe zu an er in on".split()
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "a\u00a0b\x1fc\x00d", "😀 Ünï ΣΑΣ 漢字", "x" * 300_000]
+WORDLESS = [None, "", " \t\n\x0b\x0c\r"]
+ODD_TEXTS = [*WORDLESS, "one", "a\u00a0b\x1fc\x00d", "😀 Ünï ΣΑΣ 漢字", "x" * 300_000]
 
 
 class Writer(random.Random):

@@ -95,8 +95,8 @@ def test_simple_tree_matching_counts_the_nodes_that_match_in_order():
     ("markup", "text"),
     [
         ("<p>A&amp;B &lt;i&gt; &#233;&#x41;&eacute;\n\t x</p>", "A&B <i> éAé x"),
-        ("<p>un<b>brok</b>en<br>line<p>next <a href=/>link</a> here", "unbroken line next link here"),
-        ("<h2>a</h2><ul><li>b<li>c</ul><table><tr><td>d<td>e</table><pre>f\ng</pre>", "a b c d e f g"),
+        ("<p>un<b>brok</b>en<br>line<p>and <a href=/>link</a> too", "unbroken line and link too"),
+        ("<h2>a</h2><ul><li>b<li>c</ul><table><tr><td>d<td>e</table><pre>f\ng", "a b c d e f g"),
         ("<p>a<!-- <p>b --><span hidden>c</span><svg><text>d</text></svg></p></div>", "a"),
         ("plain 1 < 2 text", "plain 1 < 2 text"),
         ("<![odd[x]]><?php y ?><p>a<script>never closed", "a"),

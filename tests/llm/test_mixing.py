@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from capweave.llm import mixing, quotas
 from capweave.llm.mixing import mix_sources, repeating_weights
@@ -52,7 +53,7 @@ def test_the_flow_is_the_largest_and_then_the_cheapest(seed):
 def test_sources_meet_their_targets_to_within_half_a_document(spark):
     dice = random.Random(1)
     sources = ["hot"] * 3000 + ["b"] * 1500 + [None] * 900 + ["a"] * 60
-    docs = table(spark, DOCS, [(n, source, dice.randint(1, 80)) for n, source in enumerate(sources)])
+    docs = table(spark, DOCS, [(*doc, dice.randint(1, 80)) for doc in enumerate(sources)])
     mix = mix_sources(docs, repeating_weights(5, 2, 1), "size")
     rows, report = mix.documents.collect(), {row.source: row for row in mix.sources.collect()}
 
@@ -83,7 +84,7 @@ def test_shared_documents_go_where_they_spare_the_most_repetition(spark):
     docs = table(spark, "doc_id bigint, source array<string>, size int", rows)
     copies = mix_sources(docs, {"code": 3, "web": 1}, "size").repeated()
     assert_rows(
-        copies.groupBy("source", "drawn_for").count().selectExpr("size(source)", "drawn_for", "count"),
+        copies.groupBy(F.size("source"), "drawn_for").count(),
         [(1, "code", 200), (3, "code", 400), (1, "web", 200)],
     )
 

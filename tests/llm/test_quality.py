@@ -59,8 +59,10 @@ def test_logistic_regression_reaches_the_optimum():
     dense = dice.standard_normal((4000, 3))
     targets = (dice.random(4000) < sigmoid(dense @ [2.0, -1.0, 0.0] + 0.5)).astype(float)
     rows, columns = np.indices(dense.shape).reshape(2, -1)
-    weights, bias = fit_logistic(SparseRows(rows, columns, dense.ravel(), dense.shape), targets, 0.1)
-    assert np.abs(dense.T @ (sigmoid(dense @ weights + bias) - targets) + 0.1 * weights).max() < 0.01
+    matrix = SparseRows(rows, columns, dense.ravel(), dense.shape)
+    weights, bias = fit_logistic(matrix, targets, ridge=0.1)
+    gradient = dense.T @ (sigmoid(dense @ weights + bias) - targets) + 0.1 * weights
+    assert np.abs(gradient).max() < 0.01
     assert [*weights, bias] == pytest.approx([2.0, -1.0, 0.0, 0.5], abs=0.15)
 
 
@@ -84,8 +86,8 @@ def test_probabilities_are_calibrated_to_noisy_labels(spark, unseen):
 
 def test_fixed_limits_overrule_the_model_and_odd_rows_fail(spark, ngram_model):
     words = [f"{word}{n}" for n, word in enumerate(Writer(1).words(100))]
-    limits = {49: words[:49], 50: words[:50], 100: words[:75] + words[:25], 99: words[:74] + words[:25]}
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *map(" ".join, limits.values())]
+    limits = [words[:49], words[:50], words[:75] + words[:25], words[:74] + words[:25]]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *map(" ".join, limits)]
     docs = table(spark, "text string, kept int, n_words string", [(text, 1, "x") for text in texts])
     judged = with_quality_verdict(docs, ngram_model)
     assert_rows(judged.select(*COUNTS), map(plain_counts, texts))
@@ -130,12 +132,13 @@ def test_odd_texts_get_a_score(spark, training):
     assert all(0 <= score <= 1 for score in scores)
 
 
-@pytest.mark.parametrize(("condition", "low", "high"), [("false", 0.5, 0.5), ("quality = 1", 0.9, 1)])
-def test_no_labels_and_labels_of_one_kind(training, unseen, condition, low, high):
-    labels = training.where(condition)
+@pytest.mark.parametrize(("which", "low", "high"), [("false", 0.5, 0.5), ("quality = 1", 0.9, 1)])
+def test_no_labels_and_labels_of_one_kind(training, unseen, which, low, high):
+    labels = training.where(which)
     judged = with_quality_verdict(unseen, train_ngram_model(training, labels))
     judged = quality_trees.with_quality_score(judged, train_quality_forest(training, labels))
-    assert all(low <= value <= high for row in judged.collect() for value in (row.score, row.probability))
+    chances = judged.select("score", "probability").collect()
+    assert low <= np.min(chances) and np.max(chances) <= high
 
 
 def test_the_sample_is_bounded_and_leaves_out_unusable_labels(spark, training):

@@ -14,7 +14,8 @@ ALIASES = "url string, target string"
 
 def judge(spark, addresses, aliases=(), rules=URL_RULES):
     pages = table(spark, "url string, rule int, node int", [(url, 1, 2) for url in addresses])
-    return urls.with_url_verdict(pages, urls.rule_table(spark, rules), table(spark, ALIASES, aliases))
+    edges = table(spark, ALIASES, aliases)
+    return urls.with_url_verdict(pages, urls.rule_table(spark, rules), edges)
 
 
 @pytest.mark.usefixtures("either_size")
@@ -45,8 +46,9 @@ def test_an_allow_beats_an_equally_long_block(spark):
 def test_a_block_reaches_every_alias_but_those_explicitly_allowed(spark):
     blocked = "https://shop.com/de/1"
     chain = [f"http://hop{n}.net/" for n in range(30)]
-    aliases = [*zip(chain, [*chain[1:], blocked]), ("http://fine.org/a", chain[3]), (None, blocked)]
-    aliases += [("http://p.net/", "http://q.net/"), ("http://q.net/", "http://p.net/"), ("", blocked)]
+    aliases = [*zip(chain, [*chain[1:], blocked]), ("http://fine.org/a", chain[3])]
+    aliases += [("http://p.net/", "http://q.net/"), ("http://q.net/", "http://p.net/")]
+    aliases += [(None, blocked), ("", blocked)]
     expected = [
         (chain[0], BLOCK, blocked),
         ("https://user@HOP7.net:443?utm_source=feed#top", BLOCK, blocked),
