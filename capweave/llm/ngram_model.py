@@ -31,6 +31,9 @@ N_FEATURES = (len(WORD_GRAMS) + len(CHARACTER_GRAMS)) << FAMILY_BITS
 SHARD_CHARS = 4_000_000
 CALIBRATION_FOLDS = 5
 
+# Weights are added up as whole numbers of this, so that the order of the shards does not matter.
+_WEIGHT_UNIT = 2.0**-20
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -145,15 +148,18 @@ def _fit_in_shards(sample: DataFrame, ridge: float) -> NgramModel:
         shard = shard.sort_by([("text", "ascending"), ("label", "ascending")])
         matrix = ngram_features(shard["text"].combine_chunks())
         point = np.append(*fit_logistic(matrix, shard["label"].to_numpy(), ridge))
-        return pa.table({"total": [(len(shard) * point).tobytes()]})
+        units = np.rint(len(shard) * point / _WEIGHT_UNIT).astype(np.int64)
+        return pa.table({"feature": np.flatnonzero(units), "units": units[units != 0]})
 
     rows, chars = sample.agg(F.count("*"), F.sum(F.length("text") + 1)).first()
     if not rows:
         return NgramModel(np.zeros(N_FEATURES))
     shards = math.ceil(chars / SHARD_CHARS)
     dealt = sample.withColumn("shard", F.pmod(F.hash("text"), F.lit(shards)))
-    fitted = dealt.groupBy("shard").applyInArrow(fit, "total binary").collect()
-    mean = sum(np.frombuffer(total) for total in sorted(row.total for row in fitted)) / rows
+    fitted = dealt.groupBy("shard").applyInArrow(fit, "feature bigint, units bigint")
+    totals = fitted.groupBy("feature").agg(F.sum("units").alias("units")).toArrow()
+    mean = np.zeros(N_FEATURES + 1)
+    mean[totals["feature"].to_numpy()] = totals["units"].to_numpy() * _WEIGHT_UNIT / rows
     return NgramModel(mean[:-1], float(mean[-1]))
 
 
