@@ -48,6 +48,9 @@ FURNITURE_WORDS = frozenset(
     " navigation newsletter notice pager pagination popup promo recommended related replies reply"
     " share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Words in the short label with which a box of furniture may open.
+LABEL_WORDS = frozenset("advertisement comments related replies responses sponsored".split())
+LONGEST_LABEL = 25
 ARTICLE_WORDS = frozenset("article content entry post story".split())
 
 # Classes such as "has-sidebar" or "tag-social" say something about an element, not what it is.
@@ -104,7 +107,8 @@ def parse_page(markup: str) -> Node:
     builder.feed(markup)
     builder.close()
     total = _prose(builder.root)
-    for node in [*builder.declared, *(n for n in builder.suspected if not _wraps_page(n, total))]:
+    suspected = [*builder.suspected, *filter(_is_labelled_box, builder.root.walk())]
+    for node in [*builder.declared, *(n for n in suspected if not _wraps_page(n, total))]:
         node.children = []
     return builder.root
 
@@ -113,10 +117,19 @@ def _prose(node: Node) -> int:
     return sum(len(block.text) - block.link_chars for block in node.blocks())
 
 
+def _is_labelled_box(node: Node) -> bool:
+    if node.tag not in ("div", "section") or len(node.children) < 2:
+        return False
+    first = node.children[0]
+    label = first.text or "".join(child.text for child in first.children)
+    fits = first.tag not in ("h1", "p") and len(label) <= LONGEST_LABEL
+    return fits and not LABEL_WORDS.isdisjoint(_WORD.findall(label.lower()))
+
+
 def _wraps_page(node: Node, total: int) -> bool:
     """Whether an element holds the article although it is a form or is named like furniture."""
     tags, prose = {inner.tag for inner in node.walk()}, _prose(node)
-    return "main" in tags or bool(tags & {"h1"}) and "p" in tags and 2 * prose > total
+    return "main" in tags or tags >= {"h1", "p"} and 2 * prose > total
 
 
 class _TreeBuilder(HTMLParser):
@@ -174,6 +187,7 @@ class _TreeBuilder(HTMLParser):
             self._link_chars += len(data.strip()) if self._link_depth else 0
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Skip ``<![...>`` as browsers do; some versions of the base class raise on it."""
         return self.parse_bogus_comment(i)
 
     def close(self) -> None:

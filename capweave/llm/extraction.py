@@ -40,15 +40,20 @@ def extract_main_text(
     """
     rows = pages.select(
         F.struct(page_id, url).alias("page"),
+        F.xxhash64(page_id, url).alias("key"),
         F.xxhash64(url_host(url)).alias("host"),
-        whole_text(markup).alias("markup"),
+        in_slices(_parse, "binary", whole_text(markup)).alias("tree"),
     )
-    cohorts = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
-    large_hosts = broadcast_if_small(materialize(cohorts.where("cohorts > 1")))
+    sized = rows.withColumn("place", F.monotonically_increasing_id())
+    for group in ("host", "key"):
+        cohorts = F.ceil(F.count("*") / cohort_pages).alias(f"{group}_cohorts")
+        large = materialize(rows.groupBy(group).agg(cohorts).where(f"{group}_cohorts > 1"))
+        sized = sized.join(broadcast_if_small(large), group, "left")
 
-    parsed = rows.select("page", "host", in_slices(_parse, "binary", "markup").alias("tree"))
-    cohort = F.pmod(F.xxhash64("page", "tree"), F.coalesce("cohorts", F.lit(1))).alias("cohort")
-    dealt = parsed.join(large_hosts, "host", "left").select("host", cohort, "page", "tree")
+    # Only their place tells a flood of repeated rows apart. Other rows do not depend on theirs.
+    draw = F.xxhash64("key", F.when(F.isnotnull("key_cohorts"), F.col("place")))
+    cohort = F.pmod(draw, F.coalesce("host_cohorts", F.lit(1))).alias("cohort")
+    dealt = sized.select("host", cohort, "page", "tree")
     schema = StructType([dealt.schema["page"]]).add("text", "string")
     return dealt.groupBy("host", "cohort").applyInArrow(_extract, schema).select("page.*", "text")
 

@@ -8,7 +8,7 @@ a slot takes on different pages show whether it is constant or varies.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 
@@ -24,6 +24,8 @@ MOSTLY = 0.7
 ENOUGH_PAGES = 5
 # The share of an element's varying text that makes one child the article, or if it has the title.
 DOMINANT, TITLED = 0.6, 0.2
+# Text in a list of records, such as comments or teasers, counts this much in those shares.
+RECORD_WEIGHT = 0.25
 
 # Elements that divide a page, where others divide an article.
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
@@ -38,13 +40,18 @@ class Slot:
     chars: int = 0
     link_chars: int = 0
     constant: bool = False
-    varying_chars: int = 0
+    holds_records: bool = False
+    weight: float = 0.0
 
 
 class TreeMatcher:
-    """Simple tree matching between *shapes*: trees without text, whose equal siblings are one."""
+    """Simple tree matching between *shapes*: trees without text, whose equal siblings are one.
 
-    def __init__(self) -> None:
+    Nodes match if they have the same tag and the same names, not counting ``passing_names``.
+    """
+
+    def __init__(self, passing_names: Container[str] = ()) -> None:
+        self._passing_names = passing_names
         self._numbers: dict[tuple[str, tuple[int, ...]], int] = {}
         self._shapes: list[tuple[str, tuple[int, ...]]] = []
         self._sizes: list[int] = []
@@ -55,7 +62,8 @@ class TreeMatcher:
         """A number that trees of the same shape share."""
         if node not in self._of_node:
             children = tuple(shape for shape, _ in groupby(map(self.shape, node.children)))
-            key = (f"{node.tag} {node.name}", children)
+            names = (word for word in node.name.split() if word not in self._passing_names)
+            key = (" ".join([node.tag, *names]), children)
             if key not in self._numbers:
                 self._numbers[key] = len(self._shapes)
                 self._shapes.append(key)
@@ -136,8 +144,11 @@ class Wrapper:
             recurring = sum(count for count in slot.texts.values() if count > 1)
             slot.constant = recurring >= max(MOSTLY * slot.texts.total(), TITLED * self._n_pages)
         self._varying: dict[Node, int] = {}
+        for page in pages:
+            self._measure(page)
         for page in pages:
             self._weigh(page)
+        self._titled = {node for page in pages for node in self._way_to_title(page)}
 
     def extract(self, page: Node) -> str:
         """The main text of one of the pages: its article without template and lists of links."""
@@ -167,20 +178,42 @@ class Wrapper:
         slot = self._slots[block]
         return block.link_chars > 0 and slot.link_chars >= MOSTLY * slot.chars
 
-    def _weigh(self, node: Node) -> int:
-        """Note how much varying text outside links lies below each node and each slot."""
+    def _measure(self, node: Node) -> int:
+        """Note the varying text outside links below each node, and which slots hold records.
+
+        Records are siblings in one slot that have several parts each, but no heading.
+        """
         own = len(node.text) - node.link_chars if node.text and not self._is_template(node) else 0
-        self._varying[node] = own + sum(map(self._weigh, node.children))
-        self._slots[node].varying_chars += self._varying[node]
+        self._varying[node] = own + sum(map(self._measure, node.children))
+        compound = Counter(
+            self._slots[child]
+            for child in node.children
+            if len(child.children) > 1 and HEADINGS.isdisjoint(part.tag for part in child.children)
+        )
+        for slot, count in compound.items():
+            slot.holds_records |= count > 1
         return self._varying[node]
 
-    def _has_title(self, node: Node) -> bool:
-        return any(inner.tag == "h1" and self._varying[inner] for inner in node.walk())
+    def _weigh(self, node: Node) -> float:
+        slot = self._slots[node]
+        weight = sum(map(self._weigh, node.children)) if node.children else self._varying[node]
+        weight *= RECORD_WEIGHT if slot.holds_records else 1
+        slot.weight += weight
+        return weight
+
+    def _way_to_title(self, page: Node) -> list[Node]:
+        """The first varying heading of the highest rank, and the elements around it."""
+        parents = {child: node for node in page.walk() for child in node.children}
+        headings = (node for node in page.walk() if node.tag in ("h1", "h2"))
+        way = sorted(filter(self._varying.get, headings), key=lambda heading: heading.tag)[:1]
+        while way and way[-1] in parents:
+            way.append(parents[way[-1]])
+        return way
 
     def _article(self, page: Node) -> list[Node]:
         """The best ``<article>``, unless such elements are only teasers beside the content."""
         ranked = [
-            (self._has_title(node), self._varying[node], node)
+            (node in self._titled, self._varying[node], node)
             for node in page.walk()
             if node.tag == "article" and node.children
         ]
@@ -194,8 +227,8 @@ class Wrapper:
         lead: list[Node] = []
         while inner := self._dominant_child(node):
             before = node.children[: node.children.index(inner)]
-            titled = [at for at, sibling in enumerate(before) if self._has_title(sibling)]
-            if lead or titled and not self._has_title(inner):
+            titled = [at for at, sibling in enumerate(before) if sibling in self._titled]
+            if lead or titled:
                 lead += before if lead else before[titled[-1] :]
             node = inner
         return [*lead, node]
@@ -204,11 +237,11 @@ class Wrapper:
         filled = [child for child in node.children if self._varying[child]]
         if not filled or any(child.tag == "p" for child in filled):
             return None
-        total = self._slots[node].varying_chars
-        shares = {child: self._slots[child].varying_chars / total for child in filled}
+        total = self._slots[node].weight
+        shares = {child: self._slots[child].weight / total for child in filled}
         containers = [child for child in filled if child.tag in CONTAINERS]
         leading = [c for c in containers if c.tag == "main"]
-        leading += [c for c in containers if shares[c] >= TITLED and self._has_title(c)]
+        leading += [c for c in containers if shares[c] >= TITLED and c in self._titled]
         if leading and (leading[0].tag == "main" or len(leading[0].blocks()) > 1):
             best = leading[0]
         else:
@@ -225,7 +258,8 @@ class Wrapper:
 
 def extract_site(pages: Sequence[Node]) -> list[str]:
     """The main text of each of a site's pages. The commonest shapes become the templates."""
-    matcher = TreeMatcher()
+    names = Counter(word for page in pages for word in _names_on(page))
+    matcher = TreeMatcher({word for word, count in names.items() if count < max(2, len(pages) / 8)})
     template_of: dict[int, int] = {}
     for shape, _ in Counter(map(matcher.shape, pages)).most_common():
         known = dict.fromkeys(template_of.values())
@@ -239,5 +273,9 @@ def extract_site(pages: Sequence[Node]) -> list[str]:
     return [wrappers[template_of[matcher.shape(page)]].extract(page) for page in pages]
 
 
+def _names_on(page: Node) -> set[str]:
+    return {word for node in page.walk() for word in node.name.split()}
+
+
 def _length(blocks: Sequence[Node] | set[Node]) -> int:
     return sum(len(block.text) for block in blocks)

@@ -33,6 +33,18 @@ LAYOUTS = {
         f"<table><tr><td colspan=2>{NOTICE}<tr><td>{LINKS}<td><h1>{{title}}</h1>{{body}}"
         "<tr><td>Imprint</table>"
     ),
+    "unmarked comments": (
+        f"<div>{LINKS}</div><div><div><h2>{{title}}</h2>{{body}}</div><div>"
+        + "<div><div>{one}</div><p>{remark}</p></div>" * 2
+        + "</div></div>"
+    ),
+    "labelled boxes": (
+        "<div><h1>{title}</h1><div><small>Advertisement</small><p>{aside}</p></div>{body}"
+        "<div><h3>2 Comments</h3><p>{remark}</p></div></div>"
+    ),
+    "generated classes": (
+        f"<div class=x{{one}}{{two}}><h1>{{title}}</h1>{{body}}<div class=y{{two}}{{one}}>{NOTICE}"
+    ),
     "wrapped in a form": (
         f"<form><div class='page has-sidebar'><div id=menu>{LINKS}</div><div class=post>"
         "<h1>{title}</h1>{body}</div><div id=sideBarRight class=sidebar>{remark}</div></div></form>"
@@ -116,7 +128,7 @@ def test_a_hot_host_is_split_into_cohorts_and_odd_rows_get_a_row(spark):
     pages += [(f"http://small.net/{n}", *page) for n, page in enumerate(site("table", 3, 1))]
     pages += [(None, "<p>lost", "lost"), ("no url", None, ""), ("http://hot.net/", "", "")]
     rows = [(n or None, *page) for n, page in enumerate(pages)]
-    rows += rows[5:7]
+    rows += rows[5:7] + rows[9:10] * 45
     crawl = table(spark, "page_id bigint, url string, html string, text string", rows)
     assert_rows(extract_main_text(crawl, cohort_pages=20), crawl.drop("html"))
     assert extract_main_text(crawl.limit(0)).isEmpty()
