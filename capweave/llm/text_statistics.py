@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from capweave.llm.words import Items, first_appearances, split_lines, split_words
 
 SYMBOLS = "#*$%&|<>"
+PROSE_PUNCTUATION = ".,;:?\"'()"
 REPEAT_WINDOW = 3
 LONG_WORD = 20
 SHORT_LINE = 30
@@ -29,6 +30,7 @@ CHARACTER_CLASSES = {
 
 # Each feature is one count over another.
 RATIOS = (
+    ("n_prose_words", "n_words"),
     ("word_chars", "n_words"),
     ("word_chars", "n_chars"),
     ("n_bytes", "n_chars"),
@@ -75,12 +77,14 @@ def _word_counts(words: Items) -> dict[str, np.ndarray]:
     first = first_appearances(numbers)
     commonest = np.zeros(words.n_texts, np.int64)
     np.maximum.at(commonest, words.owners[first], np.bincount(numbers))
+    doubled = np.diff(numbers, prepend=-1) == 0
     return {
         "n_words": words.per_text(),
+        "n_prose_words": words.per_text(words.lookup(_reads_as_prose(words.vocabulary)) & ~doubled),
         "word_chars": words.per_text(lengths),
         "n_distinct_words": words.per_text(first),
         "n_commonest_word": commonest,
-        "n_doubled_words": words.per_text(np.diff(numbers, prepend=-1) == 0),
+        "n_doubled_words": words.per_text(doubled),
         "n_repeat_words": words.per_text(_in_repeated_run(words)),
         "n_alphabetic_words": words.per_text(words.lookup(pc.utf8_is_alpha(words.vocabulary))),
         "n_upper_words": words.per_text(words.lookup(pc.utf8_is_upper(words.vocabulary))),
@@ -88,6 +92,13 @@ def _word_counts(words: Items) -> dict[str, np.ndarray]:
     }
 
 
+def _reads_as_prose(words: pa.Array) -> pa.Array:
+    """Letters that are not all capitals, with at most ordinary punctuation around them."""
+    cores = pc.utf8_trim(words, PROSE_PUNCTUATION)
+    shouted = pc.and_(pc.utf8_is_upper(cores), pc.greater(pc.utf8_length(cores), 1))
+    return pc.and_not(pc.utf8_is_alpha(cores), shouted)
+
+
 def _in_repeated_run(words: Items) -> np.ndarray:
     starts, numbers = words.runs(REPEAT_WINDOW)
     repeated = starts[np.bincount(numbers)[numbers] > 1]
