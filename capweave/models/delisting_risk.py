@@ -3,8 +3,9 @@
 A logistic regression on the signs of distress in a security's own recent prices. The adjustment
 factors are never used, because they are restated after later corporate actions.
 
-Features lie on a coarse grid. The training rows thus reduce, in one pass, to a count per grid cell,
-and the optimiser's many iterations run over those counts alone.
+For fitting, features are rounded to a coarse grid. The training rows thus reduce, in one pass, to a
+count per grid cell, and the optimiser's many iterations run over those counts alone. Scores use the
+features as they are.
 """
 
 from __future__ import annotations
@@ -67,16 +68,14 @@ def labelled_features(prices: DataFrame, delistings: DataFrame) -> DataFrame:
         "permno",
         "date",
         f"IF(datediff(dlstdt, date) BETWEEN 1 AND {HORIZON_DAYS}, 1, 0) AS label",
-        *(
-            f"rint(coalesce({sql}, {neutral}D) / {step}D) * {step}D AS {name}"
-            for name, (sql, neutral, step) in FEATURES.items()
-        ),
+        *(f"coalesce({sql}, {neutral}D) AS {name}" for name, (sql, neutral, _) in FEATURES.items()),
     )
 
 
 def fit_risk_model(training: DataFrame) -> RiskModel:
     """Fit the model on ``labelled_features`` rows. Without any, every risk is one half."""
-    cells = materialize(training.groupBy(*FEATURES, "label").count())
+    grid = {name: F.rint(F.col(name) / step) * step for name, (*_, step) in FEATURES.items()}
+    cells = materialize(training.withColumns(grid).groupBy(*FEATURES, "label").count())
     if cells.isEmpty():
         return RiskModel(0.0, {})
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(cells)

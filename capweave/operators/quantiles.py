@@ -16,7 +16,7 @@ from capweave.functions.series import before, rolling_mean, timeline
 from capweave.functions.stats import log_bin
 from capweave.operators.joins import join_null_safe
 from capweave.operators.ordering import with_running_totals
-from capweave.sources.scratch import materialize
+from capweave.sources.scratch import materialize, release
 
 BINS_PER_DOUBLING = 4096
 BINS_PER_REFINEMENT = 4096
@@ -117,7 +117,8 @@ def approx_weighted_quantiles(
     found = materialize(_bin_of_quantile(bins, by))
     while not found.where(too_wide).isEmpty():
         narrowed = _bin_of_quantile(_refine(rows, found.where(too_wide), by), by)
-        found = materialize(found.where(~too_wide).unionByName(narrowed))
+        coarser, found = found, materialize(found.where(~too_wide).unionByName(narrowed))
+        release(coarser)
     return found.select(*by, "quantile", "n_used", F.col("_low").alias("estimate"))
 
 

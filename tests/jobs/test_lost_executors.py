@@ -7,22 +7,7 @@ import pytest
 from capweave.plans.catalog import all_jobs
 from capweave.session import session_settings
 from capweave.sources.tables import read_source, store_table
-from tests.support import AS_IF_HUGE, assert_rows
-
-
-def lose_half_of_every_shuffle(spark) -> int:
-    """Make Spark forget every other map output, as when an executor dies; return how many."""
-    environment = spark.sparkContext._jsc.sc().env()
-    tracker = environment.mapOutputTracker()
-    location = environment.blockManager().blockManagerId()
-    shuffles, lost = tracker.shuffleStatuses().valuesIterator(), 0
-    while shuffles.hasNext():
-        shuffle = shuffles.next()
-        for task in range(0, shuffle.numAvailableMapOutputs(), 2):
-            shuffle.removeMapOutput(task, location)
-            lost += 1
-    tracker.incrementEpoch()
-    return lost
+from tests.support import AS_IF_HUGE, assert_rows, lose_half_of_every_shuffle
 
 
 @pytest.fixture(scope="module")

@@ -69,6 +69,7 @@ def test_delisting_risk_ranks_held_out_years_well(spark, medium_dir, tmp_path):
     keys = scored[["permno", "date", "label"]].itertuples(index=False)
     assert_rows(keys, duck(medium_dir).sql(labels).fetchall())
     assert scored["risk"].between(0, 1).all()
+    assert scored["risk"].nunique() > 0.95 * len(scored)
 
     failed, survived = (scored["risk"][scored["label"] == label].to_numpy() for label in (1, 0))
     auc = (np.sign(failed[:, None] - survived).mean() + 1) / 2
