@@ -7,7 +7,7 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from capweave.llm.pii.names import GIVEN_NAMES, SURNAME_ENDINGS, TITLES
+from capweave.llm.pii.names import GIVEN_NAMES, STREET_TYPES, SURNAME_ENDINGS, TITLES
 
 _GIVEN = frozenset(name for names in GIVEN_NAMES.values() for name in names)
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
@@ -27,9 +27,11 @@ _NUMBER_PATTERNS = {
     "ssn": _SSN,
     "phone": _PHONE,
     "world_phone": _WORLD_PHONE,
+    "national_phone": r"0[1-9](?:(?:[ .][0-9]{2}){4}|[0-9]{1,3}[ /-][0-9]{3,4} ?[0-9]{3,4})",
 }
 _ANY_NUMBER = "|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _NUMBER_PATTERNS.items())
 _NUMBER = re.compile(rf"(?=[0-9A-Za-f+(])(?<!\w)(?:{_ANY_NUMBER})(?!\w)")
+_STREET = re.compile(rf"\b([0-9]{{1,5}}(?: [A-Z][a-z]+){{1,3}}) (?:{'|'.join(STREET_TYPES)})\b")
 _CAPITALISED = re.compile(r"(?<![\w@-])(?![a-z])[^\W\d_]+(?:['’-](?![a-z])[^\W\d_]+)*(?![\w@])")
 
 # Every text with a mention matches this. It suits a linear-time engine, which spares most texts
@@ -38,6 +40,7 @@ CUE = "|".join(
     [
         r"@|(?:[0-9][ .()-]{0,3}){4}|[0-9A-Fa-f]::?[0-9A-Fa-f]|[A-Z]{2}[0-9]{2}",
         rf"(?:{'|'.join(sorted({*_GIVEN, *TITLES}))})\.? [^a-z]",
+        *STREET_TYPES,
     ]
 )
 
@@ -75,12 +78,18 @@ def iban_remainder(account: str) -> int:
 def _addresses(text: str) -> Iterator[Mention]:
     for match in _EMAIL.finditer(text) if "@" in text else ():
         yield Mention(*match.span("email"), "email", match["email"].lower())
+    for match in _STREET.finditer(text):
+        yield Mention(*match.span(1), "street", match[1].lower())
 
 
 def _numbers(text: str) -> Iterator[Mention]:
     for match in _NUMBER.finditer(text):
-        if value := _canonical(match.lastgroup, match[0]):
-            yield Mention(*match.span(), match.lastgroup, value)
+        kind, written = match.lastgroup, match[0]
+        # Only its check digits tell where an account number in groups ends.
+        while kind == "iban" and written.count(" ") > 3 and not _canonical(kind, written):
+            written = written.rpartition(" ")[0]
+        if value := _canonical(kind, written):
+            yield Mention(match.start(), match.start() + len(written), kind, value)
 
 
 def _canonical(kind: str, written: str) -> str | None:

@@ -1,4 +1,4 @@
-"""What the detector and the surrogate generator know about personal names."""
+"""What the detector and the surrogate generator know about the names of people and streets."""
 
 # Common given names by script and gender. A name is only ever exchanged within its own list.
 GIVEN_NAMES = {
@@ -25,6 +25,9 @@ GIVEN_NAMES = {
 # Forms of address that announce a name.
 TITLES = "Dr Frau Herr Herrn Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
+# Words that end an English street address.
+STREET_TYPES = "Avenue Boulevard Drive Lane Road Street".split()
+
 # Endings that tell the gender of a Russian or Greek surname. A surrogate keeps them.
 SURNAME_ENDINGS = "ова ева ина ская ов ев ин ский ος ου ης ας".split()
 

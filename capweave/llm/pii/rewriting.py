@@ -21,7 +21,7 @@ _ENTITIES = pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()}))
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
-    """Replace names, e-mail and IP addresses, and phone, card, account and US tax numbers.
+    """Replace names, street, e-mail and IP addresses, and phone, card, account and US id numbers.
 
     An entity gets the same surrogate in every text, however it is formatted, and no two entities
     get the same. ``n_replaced`` is added, replacing a column of that name. Every row comes back

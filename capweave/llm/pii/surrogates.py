@@ -15,8 +15,8 @@ from capweave.llm.pii.names import GIVEN_NAMES, LETTERS
 # After so many collisions, a surrogate is drawn from a wider range.
 ATTEMPTS_PER_WIDENING = 3
 
-# Country calling codes have one, three or else two digits, as told by their first digits.
-_CALLING_CODE = re.compile(r"7|(?:2[1-69]|3[578]|42|5[09]|6[7-9]|8[058]|9[679]).|..")
+# A trunk prefix, or a country's calling code of one, three or else two digits.
+_CALLING_CODE = re.compile(r"[07]|(?:2[1-69]|3[578]|42|5[09]|6[7-9]|8[058]|9[679]).|..")
 
 
 def draw_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
@@ -27,12 +27,14 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     match kind:
         case "surname":
             return _respell(value + value[-1] * widening, chance)
+        case "street":
+            return f"{chance.randint(1, 9)}{_respell(value[1:] + value[-1] * widening, chance)}"
         case "email":
             mailbox, _, domain = value.rpartition("@")
             return f"{_respell(mailbox + '0' * widening, chance)}@{_domain(key, domain)}"
         case "phone":
             return f"{chance.randint(200, 999)}{chance.randint(200, 999)}{_respell('0000', chance)}"
-        case "world_phone":
+        case "world_phone" | "national_phone":
             code = _CALLING_CODE.match(value)[0]
             return f"{code}{chance.randint(1, 9)}{_respell(value[len(code) + 1 :], chance)}"
         case "ssn":
@@ -58,9 +60,10 @@ def in_format_of(written: str, kind: str, surrogate: str) -> str:
         return surrogate
     if kind == "ipv6" and len(written) < len(surrogate):
         surrogate = ipaddress.IPv6Address(surrogate).compressed
-    if kind in ("ipv6", "given_name") or kind in ("email", "surname") and written.isupper():
+    spelled = kind in ("email", "surname", "street")
+    if kind in ("ipv6", "given_name") or spelled and written.isupper():
         return surrogate.upper() if written.isupper() else surrogate
-    if kind in ("email", "surname"):
+    if spelled:
         model = written.partition("@")[0].ljust(len(surrogate))
         return "".join(new.upper() if old.isupper() else new for old, new in zip(model, surrogate))
     # Filling from the right leaves a leading country code, which is no part of the value, in place.

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import string
+from itertools import combinations
 
 SYLLABLES = "ba co de fi gu ha jo ki lu me no pa qui ra se ti vo wa xe zu an er in on".split()
+LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 WORDLESS = [None, "", " \t\n\x0b\x0c\r"]
 ODD_TEXTS = [*WORDLESS, "one", "a\u00a0b\x1fc\x00d", "😀 Ünï ΣΑΣ 漢字", "x" * 300_000]
@@ -51,3 +54,18 @@ def labelled_corpus(count: int, seed: int = 0) -> list[tuple[int, str, int]]:
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def groups_of_all_pairs(rows, length, percent=80):
+    """Per id: its shingles, the smallest id that links reach, and whether that is its own."""
+    sets = {}
+    for doc_id, text in rows:
+        words = words_of((text or "").translate(LOWER))
+        starts = range(max(len(words) - length, 0) + 1) if words else ()
+        sets[doc_id] = {tuple(words[at : at + length]) for at in starts}
+    groups = {doc_id: {doc_id} for doc_id in sets}
+    for a, b in combinations(sets, 2):
+        shared = len(sets[a] & sets[b])
+        if shared and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
+            groups.update(dict.fromkeys(merged := groups[a] | groups[b], merged))
+    return [(n, len(sets[n]), min(groups[n]), min(groups[n]) == n) for n in sets]

@@ -18,10 +18,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from capweave.llm import cli, jobs
 from capweave.sources.scratch import materialize
-from tests.jobs.test_lost_executors import lose_half_of_every_shuffle
-from tests.llm.corpus import ODD_TEXTS
-from tests.llm.test_near_duplicates import brute_force
-from tests.support import assert_rows, physical_plan, table
+from tests.llm.corpus import ODD_TEXTS, groups_of_all_pairs
+from tests.support import assert_rows, lose_half_of_every_shuffle, physical_plan, table
 
 TABLES = ("documents", "labels", "pages", "embeddings")
 LEADING_COLUMNS = {
@@ -70,10 +68,10 @@ def test_columns_plans_and_tables_without_rows(spark, empty_dir, job):
 
 
 def test_token_digests(spark, small_dir):
-    reference, expected = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{jobs.TOKENIZER}"), []
+    package, expected = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{jobs.TOKENIZER}"), []
     for doc_id, text in by_id(small_dir, "documents", "text").items():
-        ids = reference.encode(text, add_special_tokens=False).ids
-        forms = np.array(ids, "<u4").tobytes(), reference.decode(ids, False).encode()
+        ids = package.encode(text, add_special_tokens=False).ids
+        forms = np.array(ids, "<u4").tobytes(), package.decode(ids, False).encode()
         expected.append((doc_id, len(ids), *(hashlib.sha256(form).hexdigest() for form in forms)))
     assert_rows(jobs.token_digests(spark, small_dir), expected)
 
@@ -129,7 +127,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_dir):
 
     labels, kept = by_id(small_dir, "labels", "quality"), {row.doc_id for row in good}
     assert np.mean([(doc_id in kept) == label for doc_id, label in labels.items()]) >= 0.95
-    firsts = {row[0] for row in brute_force([row[:2] for row in good], 5) if row[3]}
+    firsts = {row[0] for row in groups_of_all_pairs([row[:2] for row in good], 5) if row[3]}
     assert sorted(row.doc_id for row in unique) == sorted(firsts) != sorted(kept)
     addresses = {mail for row in unique for mail in re.findall(r"\S+@\S+", row.text)}
     assert addresses and not any(mail in row.text for row in private for mail in addresses)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import string
-from itertools import combinations
 from unittest import mock
 
 import numpy as np
@@ -13,25 +11,10 @@ from capweave.llm import near_duplicates
 from capweave.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from capweave.llm.setsketch import SketchPairs, merge_sketches, sketch_sets
 from capweave.llm.shingles import Similarity
-from tests.llm.corpus import ODD_TEXTS, Writer, words_of
+from tests.llm.corpus import ODD_TEXTS, Writer, groups_of_all_pairs
 from tests.support import assert_rows, table
 
 DOCS = "doc_id bigint, text string"
-LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-
-
-def brute_force(rows, length, percent=80):
-    sets = {}
-    for doc_id, text in rows:
-        words = words_of((text or "").translate(LOWER))
-        starts = range(max(len(words) - length, 0) + 1) if words else ()
-        sets[doc_id] = {tuple(words[at : at + length]) for at in starts}
-    groups = {doc_id: {doc_id} for doc_id in sets}
-    for a, b in combinations(sets, 2):
-        shared = len(sets[a] & sets[b])
-        if shared and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
-            groups.update(dict.fromkeys(merged := groups[a] | groups[b], merged))
-    return [(n, len(sets[n]), min(groups[n]), min(groups[n]) == n) for n in sets]
 
 
 def sketches(sets, size=276):
@@ -81,14 +64,14 @@ def test_joint_estimates_are_unbiased_and_spare_pairs_at_the_threshold(shared, o
 def test_groups_equal_those_of_all_pairs(spark, length, percent):
     rows = hard_corpus()
     found = near_duplicate_groups(table(spark, DOCS, rows), Similarity(length, percent / 100))
-    assert_rows(found, brute_force(rows, length, percent))
+    assert_rows(found, groups_of_all_pairs(rows, length, percent))
 
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_one_row_of_each_group_stays_also_without_broadcasts(spark):
     rows = hard_corpus()
     docs = table(spark, f"{DOCS}, kept int, digest int", [(*row, 1, 2) for row in rows + rows[:40]])
-    firsts = {row[0] for row in brute_force(rows, 5) if row[3]}
+    firsts = {row[0] for row in groups_of_all_pairs(rows, 5) if row[3]}
     assert_rows(drop_near_duplicates(docs), [(*row, 1, 2) for row in rows if row[0] in firsts])
 
 

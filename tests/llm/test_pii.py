@@ -23,6 +23,8 @@ SHAPES = {
     "9807915762804491": r"9\d{15}",
     "078-05-1120": r"9\d\d-\d\d-\d{4}",
     "DE89 3704 0044 0532 0130 00": r"DE\d\d( \d{4}){4} \d\d",
+    "020 7946 0958": r"0[1-9]\d \d{4} \d{4}",
+    "12 Old Mill Road": r"[1-9]\d [A-Z][a-z]{2} [A-Z][a-z]{3} Road",
     "192.0.2.17": r"2[45]\d(\.\d{1,3}){3}",
     "2a02:1810::9c1f": r"2001:db8:[0-9a-f:]+",
 }
@@ -95,7 +97,9 @@ def test_given_names_are_permuted_within_their_lists():
 
 def test_neighbouring_entities_are_told_apart_and_all_pass_the_cue():
     text = " ".join(SHAPES)
-    assert [text[start:end] for start, end, *_ in find_mentions(text)] == list(SHAPES)
+    private_parts = [value.removesuffix(" Road") for value in SHAPES]
+    assert [text[start:end] for start, end, *_ in find_mentions(text)] == private_parts
+    assert find_mentions("BE68 5390 0754 7034 SWIFT BE68 5390 0754 7034 12")[1][:2] == (26, 45)
     assert all(re.search(CUE, value) for value in [*SHAPES, "Mr. Ünal", "Анна Ким"])
 
 
