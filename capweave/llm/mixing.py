@@ -84,8 +84,10 @@ def mix_sources(
     listed = F.col(source) if overlapping else F.array(source)
     pattern = F.sort_array(F.array_distinct(listed.cast("array<string>")))
     amount = F.greatest(as_column(size).cast("long"), F.lit(0))
-    draw = F.shiftright(F.xxhash64(F.lit(seed), doc_id, amount), 1)
-    measured = docs.select(pattern.alias("pattern"), amount.alias("size"), draw.alias("draw"))
+    own_size, draw = spare_name(), spare_name()
+    place = F.shiftright(F.xxhash64(F.lit(seed), doc_id, own_size), 1)
+    drawn = docs.withColumn(own_size, amount).withColumn(draw, F.when(F.col(own_size) > 0, place))
+    measured = drawn.select(pattern, own_size, draw).toDF("pattern", "size", "draw")
     measured = materialize(measured.where(F.size("pattern") > 0))
 
     capacities, most_rows = _capacities(measured)
@@ -102,7 +104,8 @@ def mix_sources(
         for name, flow in given.items():
             routed[name] += flow
     report = [(name, sizes[name], float(targets[name]), routed[name]) for name in sizes]
-    return Mix(_apply_cuts(docs, cuts, pattern, amount, draw), _table(spark, report, _REPORT))
+    chosen = _apply_cuts(drawn, cuts, pattern, F.col(draw)).drop(own_size, draw)
+    return Mix(chosen, _table(spark, report, _REPORT))
 
 
 def _table(spark: SparkSession, rows: list[tuple], row_type: pa.StructType) -> DataFrame:
@@ -154,21 +157,19 @@ def _cuts(measured: DataFrame, stretches: DataFrame, most_rows: int) -> DataFram
     return ends.groupBy("pattern").agg(cuts.alias("cuts"))
 
 
-def _apply_cuts(
-    docs: DataFrame, cuts: DataFrame, pattern: Column, size: Column, draw: Column
-) -> DataFrame:
-    key, ends, place = spare_name(), spare_name(), spare_name()
+def _apply_cuts(docs: DataFrame, cuts: DataFrame, pattern: Column, draw: Column) -> DataFrame:
+    """Add ``drawn_for`` and ``copies``. A document without a draw lies in no stretch."""
+    key, ends = spare_name(), spare_name()
 
     def copies_before(cut: Column) -> Column:
-        return F.coalesce(cut["epoch"] + (F.col(place) < cut["draw"]).cast("int"), F.lit(0))
+        return F.coalesce(cut["epoch"] + (draw < cut["draw"]).cast("int"), F.lit(0))
 
     def stretch(cut: Column, at: Column) -> Column:
         copies = copies_before(cut) - copies_before(F.get(ends, at - 1))
         return F.array_repeat(cut["source"], copies)
 
-    placed = docs.withColumn(place, F.when(size > 0, draw))
     # There is a row per pattern, and their number has been checked.
-    joined = placed.join(F.broadcast(cuts.toDF(key, ends)), pattern == F.col(key), "left")
+    joined = docs.join(F.broadcast(cuts.toDF(key, ends)), pattern == F.col(key), "left")
     drawn_for = F.coalesce(F.flatten(F.transform(ends, stretch)), F.array())
     chosen = joined.withColumn("drawn_for", drawn_for).withColumn("copies", F.size("drawn_for"))
-    return chosen.drop(key, ends, place)
+    return chosen.drop(key, ends)
