@@ -7,7 +7,9 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from typing import NamedTuple
+
+from capweave.llm.markup import RAW_TEXT, Tag, scan
 
 TEXT = "#text"
 MAX_DEPTH = 100
@@ -18,11 +20,10 @@ BLOCKS = HEADINGS | frozenset(
     "address article blockquote caption center dd details div dl dt fieldset figcaption figure form"
     " header hgroup li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-# Elements whose content is not for reading. They do not interrupt a block.
-UNREAD = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title"
-    " video".split()
-)
+# Elements whose content is not for reading. They do not interrupt a block. Sealed ones hold markup
+# of their own, whose end tags close nothing outside.
+SEALED = frozenset("audio button canvas noscript object template video".split())
+UNREAD = SEALED | frozenset([*RAW_TEXT, "select", "svg"])
 # Elements without an end tag, and those that a page has only once and need not close.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 IMPLIED = frozenset("body head html".split())
@@ -55,6 +56,7 @@ ARTICLE_WORDS = frozenset("article content entry post story".split())
 
 # Classes such as "has-sidebar" or "tag-social" say something about an element, not what it is.
 _MODIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
+_TELLING_TAGS = frozenset(("h1", "main", "p"))
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -104,17 +106,41 @@ def parse_page(markup: str) -> Node:
     Furniture stays in the tree as empty elements, which still help to align pages.
     """
     builder = _TreeBuilder()
-    builder.feed(markup)
-    builder.close()
-    total = _prose(builder.root)
-    suspected = [*builder.suspected, *filter(_is_labelled_box, builder.root.walk())]
-    for node in [*builder.declared, *(n for n in suspected if not _wraps_page(n, total))]:
+    for token in scan(markup):
+        if isinstance(token, str):
+            builder.add_text(token)
+        elif token.closes:
+            builder.close(token.name)
+        else:
+            builder.open(token)
+    builder.end_text()
+
+    contents: dict[Node, _Content] = {}
+    page = _take_stock(builder.root, contents)
+    suspected = [*builder.suspected, *filter(_is_labelled_box, contents)]
+    for node in [*builder.declared, *(n for n in suspected if not contents[n].is_most_of(page))]:
         node.children = []
     return builder.root
 
 
-def _prose(node: Node) -> int:
-    return sum(len(block.text) - block.link_chars for block in node.blocks())
+class _Content(NamedTuple):
+    """What lies in an element: its characters outside links, and which telling tags."""
+
+    prose: int
+    tags: frozenset[str]
+
+    def is_most_of(self, page: _Content) -> bool:
+        """Whether it is the article, although the element is a form or is named like furniture."""
+        return "main" in self.tags or self.tags >= {"h1", "p"} and 2 * self.prose > page.prose
+
+
+def _take_stock(node: Node, contents: dict[Node, _Content]) -> _Content:
+    prose, tags = len(node.text) - node.link_chars, _TELLING_TAGS & {node.tag}
+    for child in node.children:
+        inner = _take_stock(child, contents)
+        prose, tags = prose + inner.prose, tags | inner.tags
+    contents[node] = _Content(prose, tags)
+    return contents[node]
 
 
 def _is_labelled_box(node: Node) -> bool:
@@ -126,15 +152,10 @@ def _is_labelled_box(node: Node) -> bool:
     return fits and not LABEL_WORDS.isdisjoint(_WORD.findall(label.lower()))
 
 
-def _wraps_page(node: Node, total: int) -> bool:
-    """Whether an element holds the article although it is a form or is named like furniture."""
-    tags, prose = {inner.tag for inner in node.walk()}, _prose(node)
-    return "main" in tags or tags >= {"h1", "p"} and 2 * prose > total
-
+class _TreeBuilder:
+    """Builds the tree, and lists the elements ``declared`` or ``suspected`` to be furniture."""
 
-class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
-        super().__init__()
         self.root = Node("body")
         self.declared: list[Node] = []
         self.suspected: list[Node] = []
@@ -144,55 +165,64 @@ class _TreeBuilder(HTMLParser):
         self._link_depth = 0
         self._unread: list[str] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in UNREAD:
-            self._unread.append(tag)
-        if self._unread or tag in IMPLIED:
+    def open(self, tag: Tag) -> None:
+        if tag.name in UNREAD:
+            self._unread.append(tag.name)
+        if self._unread or tag.name in IMPLIED:
             return
-        if tag in VOID:
-            self._pieces += " " * (tag in ("br", "hr"))
+        if tag.name in VOID:
+            self._pieces.append(" " if tag.name in ("br", "hr") else "")
             return
-        attributes = {key: value or "" for key, value in attrs}
+        attributes = tag.attributes()
         names = _MODIFIER.sub("", f"{attributes.get('id', '')} {attributes.get('class', '')}")
         words = {word.lower() for word in _WORD.findall(names)}
-        furniture = self._furniture_list(tag, attributes, words)
-        if tag in BLOCKS or "-" in tag or furniture is not None:
-            self._end_text()
-            while tag in BLOCKS and self._open[-1].tag in ("p", *CLOSES.get(tag, ())):
-                self._close_from(len(self._open) - 1)
-            if len(self._open) < MAX_DEPTH:
-                node = Node(tag, " ".join(sorted(words)))
-                self._open[-1].children.append(node)
-                self._open.append(node)
-                if furniture is not None:
-                    furniture.append(node)
-        elif tag == "a" and "href" in attributes:
+        furniture = self._furniture_list(tag.name, attributes, words)
+        # An inline element inside furniture of its own kind must not close that furniture.
+        nested = self._open[-1].tag == tag.name
+        if tag.name in BLOCKS or "-" in tag.name or furniture is not None or nested:
+            self._open_node(Node(tag.name, " ".join(sorted(words))), furniture)
+        elif tag.name == "a" and "href" in attributes:
             self._link_depth = len(self._open)
 
-    def handle_endtag(self, tag: str) -> None:
-        tags = [node.tag for node in self._open]
-        if self._unread and tag == self._unread[-1]:
+    def close(self, name: str) -> None:
+        names = [node.tag for node in self._open]
+        if self._unread and name == self._unread[-1]:
             self._unread.pop()
-        elif tag in tags[1:]:
+        elif self._unread and self._unread[-1] in SEALED:
+            return
+        elif name in names[1:]:
             self._unread.clear()
-            self._close_from(len(tags) - 1 - tags[::-1].index(tag))
-        elif tag == "a":
+            self._close_from(len(names) - 1 - names[::-1].index(name))
+        elif name == "a":
             self._link_depth = 0
-        elif tag in BLOCKS:
-            self._end_text()
+        elif name in BLOCKS:
+            self.end_text()
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         if not self._unread:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._link_depth else 0
+            self._pieces.append(text)
+            self._link_chars += len(text.strip()) if self._link_depth else 0
 
-    def parse_marked_section(self, i: int, report: bool = True) -> int:
-        """Skip ``<![...>`` as browsers do; some versions of the base class raise on it."""
-        return self.parse_bogus_comment(i)
+    def end_text(self) -> None:
+        if text := " ".join("".join(self._pieces).split()):
+            self._open[-1].children.append(Node(TEXT, "", text, min(self._link_chars, len(text))))
+        self._pieces, self._link_chars = [], 0
 
-    def close(self) -> None:
-        super().close()
-        self._end_text()
+    def _open_node(self, node: Node, furniture: list[Node] | None) -> None:
+        self.end_text()
+        while node.tag in BLOCKS and self._open[-1].tag in ("p", *CLOSES.get(node.tag, ())):
+            self._close_from(len(self._open) - 1)
+        if len(self._open) < MAX_DEPTH:
+            self._open[-1].children.append(node)
+            self._open.append(node)
+            if furniture is not None:
+                furniture.append(node)
+
+    def _close_from(self, depth: int) -> None:
+        self.end_text()
+        del self._open[depth:]
+        if self._link_depth > depth:
+            self._link_depth = 0
 
     def _furniture_list(self, tag: str, attributes: dict, words: set[str]) -> list[Node] | None:
         style = attributes.get("style", "").replace(" ", "").lower()
@@ -200,19 +230,8 @@ class _TreeBuilder(HTMLParser):
         if tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES or hidden:
             return self.declared
         if tag == "form" or words & FURNITURE_WORDS:
-            return None if self._open[-1].tag == "pre" else self.suspected
+            return None if self._open[-1].tag == "pre" or tag in HEADINGS else self.suspected
         if (tag == "header" or "header" in words) and not words & ARTICLE_WORDS:
             in_article = any(node.tag in ("article", "main") for node in self._open)
             return None if in_article else self.suspected
         return None
-
-    def _close_from(self, depth: int) -> None:
-        self._end_text()
-        del self._open[depth:]
-        if self._link_depth > depth:
-            self._link_depth = 0
-
-    def _end_text(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            self._open[-1].children.append(Node(TEXT, "", text, min(self._link_chars, len(text))))
-        self._pieces, self._link_chars = [], 0

@@ -7,7 +7,6 @@ holds a blocked one.
 
 from __future__ import annotations
 
-import html
 import re
 import string
 from collections.abc import Iterable, Iterator
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from capweave.functions.columns import ColumnOrName, record
 from capweave.llm.batches import in_slices, spare_name, whole_text
+from capweave.llm.markup import scan
 from capweave.operators.components import connected_components
 from capweave.sources.scratch import materialize
 
@@ -32,7 +32,6 @@ _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 _HEAD_TAGS = (
     r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:base|link|meta)\s[^<>]*)>)"
 )
-_ATTRIBUTE = re.compile(r"""(?<![\w-])([\w-]+)\s*=\s*("[^"]*"|'[^']*'|\S*)""")
 _REFRESH_TARGET = re.compile(r"""\s*[\d.]+\s*[;,]\s*(?:url\s*=\s*)?["']?([^"']+)""", re.IGNORECASE)
 
 
@@ -161,12 +160,8 @@ def _targets(urls: pa.Array, tags: pa.Array) -> pa.Array:
 
 
 def _page_targets(base: str, tags: list[str]) -> Iterator[str]:
-    for tag in tags:
-        name, link = tag[:4].lower(), None
-        attributes = {
-            key.lower(): html.unescape(value[1:-1] if value[:1] in ("'", '"') else value).strip()
-            for key, value in reversed(_ATTRIBUTE.findall(tag))
-        }
+    for tag in (next(scan(f"<{written}>")) for written in tags):
+        name, attributes, link = tag.name, tag.attributes(), None
         if name == "base" or name == "link" and "canonical" in attributes.get("rel", "").lower():
             link = attributes.get("href")
         elif attributes.get("http-equiv", "").lower() == "refresh":

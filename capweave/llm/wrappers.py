@@ -80,6 +80,8 @@ class TreeMatcher:
         (label, ours), (other_label, theirs) = self._shapes[left], self._shapes[right]
         if label != other_label:
             return 0, {}
+        if left == right and (left, right) not in self._matches:
+            self._matches[left, right] = self._sizes[left], {at: at for at in range(len(ours))}
         if (left, right) not in self._matches:
             total, pairs = 1, {}
             for start in range(0, min(len(ours), len(theirs)), SIBLINGS_PER_PIECE):

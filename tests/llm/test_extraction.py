@@ -112,6 +112,10 @@ def test_simple_tree_matching_counts_the_nodes_that_match_in_order():
         ("<p>a<!-- <p>b --><span hidden>c</span><svg><text>d</text></svg></p></div>", "a"),
         ("plain 1 < 2 text", "plain 1 < 2 text"),
         ("<![odd[x]]><?php y ?><p>a<script>never closed", "a"),
+        ("<div>a<noscript><div>b</div>c</noscript> d<svg/> e</div>", "a d e"),
+        ("<p title='x>y'>a <span class=ad><span>b</span>c</span>d", "a d"),
+        ("a &#" + "9" * 5_000 + ";", "a \ufffd"),
+        *((f"kept{unclosed * 100_000}", "kept") for unclosed in ("<a ", "<!--", "<a b='")),
         ("<nav>only a menu</nav>", ""),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<article>" + "<p>a</p><h2>b</h2>" * 20_000, " ".join("ab" * 20_000)),
