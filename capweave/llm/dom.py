@@ -231,6 +231,8 @@ class _TreeBuilder:
             return self.declared
         if tag == "form" or words & FURNITURE_WORDS:
             return None if self._open[-1].tag == "pre" or tag in HEADINGS else self.suspected
+        if tag == "article" and any(node.tag == "article" for node in self._open):
+            return self.suspected
         if (tag == "header" or "header" in words) and not words & ARTICLE_WORDS:
             in_article = any(node.tag in ("article", "main") for node in self._open)
             return None if in_article else self.suspected

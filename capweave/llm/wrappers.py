@@ -22,8 +22,12 @@ SIBLINGS_PER_PIECE = 64
 MOSTLY = 0.7
 # So many different pages are trusted to be more than versions of one article.
 ENOUGH_PAGES = 5
-# The share of an element's varying text that makes one child the article, or if it has the title.
+# Recurring texts make a slot constant only if they are on this share of the pages.
+WIDESPREAD = 0.2
+# The share of an element's varying text that makes one child the article. Less is enough for the
+# child with the title, provided that it has more blocks than a mere heading with a byline.
 DOMINANT, TITLED = 0.6, 0.2
+HEADING_BLOCKS = 3
 # Text in a list of records, such as comments or teasers, counts this much in those shares.
 RECORD_WEIGHT = 0.25
 
@@ -41,6 +45,7 @@ class Slot:
     link_chars: int = 0
     constant: bool = False
     holds_records: bool = False
+    most_blocks: int = 0
     weight: float = 0.0
 
 
@@ -144,7 +149,8 @@ class Wrapper:
                 slot.link_chars += block.link_chars
         for slot in set(self._slots.values()):
             recurring = sum(count for count in slot.texts.values() if count > 1)
-            slot.constant = recurring >= max(MOSTLY * slot.texts.total(), TITLED * self._n_pages)
+            needed = max(MOSTLY * slot.texts.total(), WIDESPREAD * self._n_pages)
+            slot.constant = recurring >= needed
         self._varying: dict[Node, int] = {}
         for page in pages:
             self._measure(page)
@@ -196,12 +202,14 @@ class Wrapper:
             slot.holds_records |= count > 1
         return self._varying[node]
 
-    def _weigh(self, node: Node) -> float:
+    def _weigh(self, node: Node) -> tuple[float, int]:
+        """Add a node's varying text to the weight of its slot, and count its varying blocks."""
+        own = [(self._varying[node], int(self._varying[node] > 0))]
+        weight, blocks = map(sum, zip(*(map(self._weigh, node.children) if node.children else own)))
         slot = self._slots[node]
-        weight = sum(map(self._weigh, node.children)) if node.children else self._varying[node]
         weight *= RECORD_WEIGHT if slot.holds_records else 1
-        slot.weight += weight
-        return weight
+        slot.weight, slot.most_blocks = slot.weight + weight, max(slot.most_blocks, blocks)
+        return weight, blocks
 
     def _way_to_title(self, page: Node) -> list[Node]:
         """The first varying heading of the highest rank, and the elements around it."""
@@ -242,17 +250,18 @@ class Wrapper:
         total = self._slots[node].weight
         shares = {child: self._slots[child].weight / total for child in filled}
         containers = [child for child in filled if child.tag in CONTAINERS]
-        leading = [c for c in containers if c.tag == "main"]
-        leading += [c for c in containers if shares[c] >= TITLED and c in self._titled]
-        if leading and (leading[0].tag == "main" or len(leading[0].blocks()) > 1):
-            best = leading[0]
-        else:
-            best = next((child for child in containers if shares[child] >= DOMINANT), None)
+        bodies = [child for child in containers if self._slots[child].most_blocks > HEADING_BLOCKS]
+        ranked = [child for child in containers if child.tag == "main"]
+        ranked += [child for child in bodies if child in self._titled and shares[child] >= TITLED]
+        ranked += [child for child in containers if shares[child] >= DOMINANT]
+        if not ranked:
+            return None
+        best = ranked[0]
         # Siblings of one kind are the sections of an article, not rivals for it.
         alike = [
             child
             for child in containers
-            if best and child.tag == best.tag and child.name == best.name
+            if child.tag == best.tag and child.name == best.name
             if best.name or best.tag == "section" or self._slots[child] is self._slots[best]
         ]
         return best if len(alike) == 1 else None

@@ -86,6 +86,12 @@ def test_only_alignment_finds_a_template_without_markup():
     assert extract(markup) == [f"{article} Send this to a friend"]
 
 
+def test_a_long_introduction_beside_the_title_does_not_displace_the_body():
+    writer, layout = Writer(3), "<div><h1>{}</h1><p>{}</p></div><div><p>{}<p>{}</div>"
+    parts = [[writer.sentence(), *(writer.paragraph() for _ in range(3))] for _ in range(6)]
+    assert extract(*(layout.format(*page) for page in parts)) == list(map(" ".join, parts))
+
+
 def test_versions_of_one_article_and_a_common_line_are_kept():
     markup, article = site("semantic", 1)[0]
     versions = [markup.replace("</p><div", f" v{n}</p><div") for n in range(8)]
@@ -116,6 +122,7 @@ def test_simple_tree_matching_counts_the_nodes_that_match_in_order():
         ("<p title='x>y'>a <span class=ad><span>b</span>c</span>d", "a d"),
         ("a &#" + "9" * 5_000 + ";", "a \ufffd"),
         *((f"kept{unclosed * 100_000}", "kept") for unclosed in ("<a ", "<!--", "<a b='")),
+        ("<article><p>a</p><article><p>a reader's remark</p></article></article>", "a"),
         ("<nav>only a menu</nav>", ""),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<article>" + "<p>a</p><h2>b</h2>" * 20_000, " ".join("ab" * 20_000)),
