@@ -7,7 +7,8 @@
    and joined into connected components.
 4. A crowded bucket within one component is finished. The members of any other are searched by
    prefix and position filters (Xiao et al., *Efficient similarity joins for near duplicate
-   detection*, 2008), which is exact, for the links between different components.
+   detection*, 2008), which is exact, for the links between different components. They meet their
+   partners in portions, so that those which get linked early are spared the rest.
 
 So neither a large family of near copies nor a passage that many texts share is expanded into pairs.
 """
@@ -28,6 +29,10 @@ from capweave.sources.scratch import materialize, release
 
 SMALL_BUCKET = 8
 COUNTED_SHINGLES = 100_000
+FIRST_PARTNERS = 8
+PORTION_GROWTH = 8
+
+_WITHIN_LIMITS = "least_size <= least(size, reach) AND size <= most_reach"
 
 
 @dataclass(frozen=True)
@@ -114,10 +119,9 @@ def _find_groups(docs: DataFrame, similarity: Similarity, doc_id: str, text: str
 
     unsettled = materialize(_unsettled(crowds, labels))
     if not unsettled.isEmpty():
-        proposals = _pairs_across_components(texts.join(unsettled, "node"), similarity)
-        further = _confirm(proposals, texts, similarity)
-        if not further.isEmpty():
-            labels = connected_components(links.union(further), "a", "b")
+        entries = _prefix_entries(texts.join(unsettled, "node"), similarity)
+        labels = _settle(entries, labels, texts, similarity)
+        release(entries)
 
     linked = materialize(_with_leaders(labels, texts))
     release(members, texts, links, unsettled)
@@ -190,23 +194,24 @@ def _confirm(proposals: DataFrame, texts: DataFrame, similarity: Similarity) ->
     return materialize(spelled.where(similarity.texts_linked("text_a", "text_b")).select("a", "b"))
 
 
+def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    placed = rows.join(labels, "node", "left")
+    return placed.withColumn("component", F.coalesce("component", "node"))
+
+
 def _unsettled(crowds: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each ``node``, with its ``component``, of the crowded buckets that span several."""
-    placed = crowds.join(labels, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
-    spans = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    mixed = materialize(spans.where("mixed"))
-    return placed.join(mixed, "bucket", "left_semi").select("node", "component").distinct()
+    """Each ``node`` of the crowded buckets that span several components."""
+    spans = _with_component(crowds, labels).groupBy("bucket")
+    mixed = spans.agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
+    return crowds.join(materialize(mixed), "bucket", "left_semi").select("node").distinct()
 
 
-def _pairs_across_components(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every pair from different components that may be a link.
+def _prefix_entries(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` under those of its rarest shingles through which it may have a link.
 
     Linked sets share one of their rarest shingles. From the first that they share, each must have
-    enough shingles left, which limits the size of its partner to its ``reach``. The smaller of
-    two linked sets is within its own reach; such sets are summed up by component first, so that
-    members of one component never meet in a join.
+    enough shingles left, which limits the ``size`` of its partner to its ``reach``. The smaller
+    of two linked sets is thus within its own reach.
     """
     numerator, denominator = similarity.ratio
     shingles = texts.select(F.explode(similarity.hashes("text")).alias("shingle"))
@@ -216,20 +221,62 @@ def _pairs_across_components(texts: DataFrame, similarity: Similarity) -> DataFr
 
     rarest = F.posexplode(similarity.rarest_hashes("text", counts)).alias("rank", "shingle")
     reach = F.expr(f"(size - rank) * {numerator + denominator} div {numerator} - size")
-    entries = texts.select("node", "component", "size", rarest).withColumn("reach", reach)
-    entries = materialize(entries.drop("rank"))
+    entries = materialize(texts.select("node", "size", rarest).withColumn("reach", reach))
+    limits = materialize(_limits(entries.where("size <= reach"), "shingle"))
+    viable = entries.join(limits, "shingle").where(_WITHIN_LIMITS)
+    viable = materialize(viable.select("node", "size", "reach", "shingle"))
+    release(entries, limits)
+    return viable
+
+
+def _limits(entries: DataFrame, *by: str) -> DataFrame:
+    extremes = F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
+    return entries.groupBy(*by).agg(*extremes)
+
 
-    smaller = entries.where("size <= reach")
-    smaller = smaller.toDF("a", "component_a", "size_a", "shingle", "reach_a")
-    sides = smaller.groupBy("shingle", "component_a").agg(
-        F.min("size_a").alias("least_size"), F.max("reach_a").alias("most_reach")
+def _settle(
+    entries: DataFrame, labels: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The labels once every entry has met all smaller sets of other components.
+
+    The smaller sets take their turn in a random order, in portions that grow until none is left.
+    """
+    turn, done = F.xxhash64("node") / 2.0**64 + 0.5, 0.0
+    while done <= 1:
+        placed = materialize(_with_component(entries, labels))
+        upto = max(done * PORTION_GROWTH, done + FIRST_PARTNERS / max(_mean_partners(placed), 1))
+        smaller = placed.where("size <= reach").where((done <= turn) & (turn < upto))
+        links = _confirm(_pairs_across_components(placed, smaller), texts, similarity)
+        if not links.isEmpty():
+            labels = connected_components(links.union(labels), "a", "b")
+        release(placed, links)
+        done = upto
+    return labels
+
+
+def _mean_partners(entries: DataFrame) -> float:
+    """How many sets of other components an entry has yet to meet, at most and on average."""
+    sides = entries.groupBy("shingle", "component").agg(
+        F.expr("double(count(*)) AS n"), F.expr("count_if(size <= reach) AS smaller")
     )
-    facing = entries.join(sides, "shingle").where(
-        "component <> component_a AND least_size <= least(size, reach) AND size <= most_reach"
+    shingles = sides.groupBy("shingle").agg(
+        F.expr("sum(n) AS n_entries"), F.expr("sum(n) * sum(smaller) - sum(n * smaller) AS n_pairs")
     )
-    pairs = facing.join(smaller, ["shingle", "component_a"]).where(
-        "size_a <= least(size, reach) AND size <= reach_a"
+    return shingles.selectExpr("sum(n_pairs) / sum(n_entries)").first()[0] or 0.0
+
+
+def _pairs_across_components(entries: DataFrame, smaller: DataFrame) -> DataFrame:
+    """The pairs of an entry and a smaller set of another component that may be links.
+
+    The smaller sets are summed up by component first, so that members of one never meet in a join.
+    """
+    sides = _limits(smaller, "shingle", "component").withColumnRenamed("component", "side")
+    facing = entries.join(materialize(sides), "shingle").where(_WITHIN_LIMITS)
+    partners = smaller.selectExpr(
+        "shingle", "component AS side", "node AS a", "size AS least_size", "reach AS most_reach"
     )
+    apart = facing.where("component <> side").drop("least_size", "most_reach")
+    pairs = apart.join(partners, ["shingle", "side"]).where(_WITHIN_LIMITS)
     return pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
 
 

@@ -82,11 +82,8 @@ def test_the_threshold_itself_links(spark):
     assert_rows(found, [(0, 100, 0, True), (1, 80, 0, False), (2, 79, 2, True)])
 
 
-def test_large_families_and_common_passages_are_not_expanded_into_pairs(spark):
-    writer = Writer(3)
-    original, passage = writer.words(120), writer.words(90)
-    texts = [original] * 500 + [writer.edited(original, 1) for _ in range(600)]
-    texts += [writer.edited(original, 9), *(passage + writer.words(20) for _ in range(600))]
+def kept_and_proposed(spark, texts):
+    """The ids that are kept, and the number of pairs that each step proposed."""
     docs = table(spark, DOCS, [(n, " ".join(words)) for n, words in enumerate(texts)])
     proposed, confirm = [], near_duplicates._confirm
 
@@ -95,11 +92,29 @@ def test_large_families_and_common_passages_are_not_expanded_into_pairs(spark):
         return confirm(proposals, *others)
 
     with mock.patch.object(near_duplicates, "_confirm", counting):
-        kept = near_duplicate_groups(docs, Similarity(2)).where("kept").select("doc_id")
-    assert_rows(kept, [(n,) for n in (0, *range(1100, 1701))])
+        kept = near_duplicate_groups(docs, Similarity(2)).where("kept").collect()
+    return sorted(row.doc_id for row in kept), proposed
+
+
+def test_large_families_and_common_passages_are_not_expanded_into_pairs(spark):
+    writer = Writer(3)
+    original, passage = writer.words(120), writer.words(90)
+    texts = [original] * 500 + [writer.edited(original, 1) for _ in range(600)]
+    texts += [writer.edited(original, 9), *(passage + writer.words(20) for _ in range(600))]
+    kept, proposed = kept_and_proposed(spark, texts)
+    assert kept == [0, *range(1100, 1701)]
     assert len(proposed) == 2 and sum(proposed) < 5 * len(texts)
 
 
+def test_a_family_without_a_centre_is_linked_long_before_all_its_pairs_are_tried(spark):
+    writer = Writer(4)
+    original = writer.words(100)
+    texts = [writer.edited(original, 3) for _ in range(1500)]
+    kept, proposed = kept_and_proposed(spark, texts)
+    assert kept == [0]
+    assert sum(proposed) < 30 * len(texts)
+
+
 def test_null_ids_repeated_rows_and_no_rows(spark):
     rows = [(None, "a b"), (7, "A b"), (7, "A b"), (None, "c"), (None, None), (7, "d")]
     assert_rows(
