@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 _CELLS = 256
 _FIRST_RADIUS = 0.25
 _FASTEST_GROWTH = 8.0
+_PILOT_QUERIES = 16
 
 
 @dataclass(frozen=True)
@@ -89,37 +90,46 @@ class CollisionIndex:
         self.verified = 0
 
     def search(
-        self, ids: np.ndarray, queries: np.ndarray, k: int
+        self, ids: np.ndarray, queries: np.ndarray, k: int, depth: int | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each query its id, and the ids and scores of the ``k`` best vectors but its own.
 
-        A query is finished once its k-th best verified vector lies within its radius.
+        A query is finished once ``depth`` (default: ``k``) verified vectors lie within its radius.
+        A few queries go first, and the others start from a radius that those needed.
         """
         norms = np.hypot.reduce(np.abs(queries), axis=1)
         centres = self._directions[:, :-1] @ (queries / norms[:, None]).T
-        pending = [_Search(*parts) for parts in zip(ids, queries, norms, centres.T)]
+        searches = [_Search(*parts) for parts in zip(ids, queries, norms, centres.T)]
+        pilots, others = searches[:_PILOT_QUERIES], searches[_PILOT_QUERIES:]
+        self._finish(pilots, k, depth or k)
+        usual_radius = np.quantile([search.radius for search in pilots], 0.25)
+        for search in others:
+            search.radius = usual_radius
+        self._finish(others, k, depth or k)
+        for search in searches:
+            yield np.full(len(search.best), search.id), self._ids[search.best], search.scores
+
+    def _finish(self, pending: list[_Search], k: int, depth: int) -> None:
         while pending:
-            windows = self._windows(pending)
-            waiting, pending = pending, []
-            for search, first, span in zip(waiting, *windows):
-                if self._advance(search, self._collisions(first, span), k):
-                    found = self._ids[search.best]
-                    yield np.full(len(found), search.id), found, search.scores
-                else:
-                    pending.append(search)
-
-    def _advance(self, search: _Search, collisions: np.ndarray, k: int) -> bool:
+            pending = [
+                search
+                for search, first, span in zip(pending, *self._windows(pending))
+                if not self._advance(search, self._collisions(first, span), k, depth)
+            ]
+
+    def _advance(self, search: _Search, collisions: np.ndarray, k: int, depth: int) -> bool:
         """Verify the vectors that have newly passed the threshold, then finish or widen."""
         others = self._ids != search.id
-        wanted = min(k, others.sum())
+        candidates = np.count_nonzero(others)
+        needed = depth if candidates > k else candidates
         frequent = others & (collisions >= self._threshold)
-        self._verify(search, np.flatnonzero(frequent & ~search.verified), wanted)
-        search.verified = frequent
-        distance = self._distance(search) if len(search.best) == wanted else math.inf
+        self._verify(search, np.flatnonzero(frequent & ~search.verified), k)
+        search.verified = search.verified | frequent
+        distance = self._distance(search, needed)
         if distance <= search.radius:
             return True
-        kth_count = np.partition(collisions[others].astype(np.int32), -wanted)[-wanted]
-        search.radius = min(self._hashing.next_radius(search.radius, int(kth_count)), distance)
+        count = np.partition(collisions[others].astype(np.int32), -needed)[-needed]
+        search.radius = min(self._hashing.next_radius(search.radius, int(count)), distance)
         return False
 
     def _cell(self, places: np.ndarray) -> np.ndarray:
@@ -135,7 +145,7 @@ class CollisionIndex:
         return first.T, (last - first).T
 
     def _collisions(self, first: np.ndarray, span: np.ndarray) -> np.ndarray:
-        # Cells before the window wrap round to large bytes, so one comparison tests both ends.
+        # Cells before the window wrap around to large bytes, so one comparison tests both ends.
         np.subtract(self._cells, first[:, None], out=self._buffer)
         np.less_equal(self._buffer, span[:, None], out=self._buffer.view(bool))
         return self._buffer.sum(axis=0, dtype=np.min_scalar_type(len(first)))
@@ -143,14 +153,18 @@ class CollisionIndex:
     def _verify(self, search: _Search, rows: np.ndarray, k: int) -> None:
         self.verified += len(rows)
         # A matrix product may round equal vectors differently, which would break their tie.
-        scores = np.append(search.scores, (self._vectors[rows] * search.query).sum(axis=1))
+        products = self._vectors[rows]
+        products *= search.query
+        scores = np.append(search.scores, products.sum(axis=1))
         rows = np.append(search.best, rows)
         order = np.lexsort((self._ids[rows], -scores))[:k]
         search.best, search.scores = rows[order], scores[order]
 
-    def _distance(self, search: _Search) -> float:
-        """How far the worst of the best vectors is from the query, on the sphere."""
-        cosine = search.scores[-1] / search.norm / self._scale if len(search.best) else 1.0
+    def _distance(self, search: _Search, rank: int) -> float:
+        """How far the verified vector of that rank is from the query, on the sphere."""
+        if rank > len(search.best):
+            return math.inf
+        cosine = search.scores[rank - 1] / search.norm / self._scale if rank else 1.0
         return math.sqrt(max(0.0, 2.0 - 2.0 * max(-1.0, cosine)))
 
 
@@ -175,7 +189,7 @@ def largest_inner_products(
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(asked) and len(indexed):
             index = CollisionIndex(*_as_arrays(indexed.sort_by("id")), hashing)
-            found += index.search(*_as_arrays(asked), k)
+            found += index.search(*_as_arrays(asked.sort_by("id")), k, _depth(k, vector_blocks))
         return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
 
     asked, indexed = _usable(queries, vec_id, vector), _usable(vectors, vec_id, vector)
@@ -198,6 +212,12 @@ def largest_inner_products(
     return ranked.where(F.col("rank") <= k)
 
 
+def _depth(k: int, blocks: int) -> int:
+    """How many of a query's best ``k`` one block may hold, as blocks are dealt at random."""
+    expected = k / blocks
+    return min(k, math.ceil(expected + 2 * math.sqrt(expected)))
+
+
 def _usable(df: DataFrame, vec_id: str, vector: str) -> DataFrame:
     rows = df.select(
         F.col(vec_id).cast("long").alias("id"),
