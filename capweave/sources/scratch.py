@@ -7,6 +7,7 @@ without which Spark cannot split a skewed key on the other side.
 
 from __future__ import annotations
 
+import os
 import uuid
 from weakref import WeakKeyDictionary
 
@@ -15,17 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from capweave.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_VARIABLE = "CAPWEAVE_LOCAL_SCRATCH"
 
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder or, where none is set, the warehouse if every executor can reach it."""
+    """The shared folder or, where none is set, the warehouse if every executor can reach it.
+
+    A local session prefers the folder in the environment variable ``CAPWEAVE_LOCAL_SCRATCH`` to
+    the warehouse.
+    """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith("file:") and spark.sparkContext.master.partition("[")[0] != "local":
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return os.environ.get(LOCAL_VARIABLE, warehouse)
+    if warehouse.startswith("file:"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return warehouse
 

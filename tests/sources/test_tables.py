@@ -43,7 +43,10 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_cluster_must_name_its_shared_folder(monkeypatch):
+    monkeypatch.setenv(scratch.LOCAL_VARIABLE, "/own/disk")
+    local = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert scratch.scratch_root(SimpleNamespace(conf={}, sparkContext=local)) == "/own/disk"
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     local_warehouse = {"spark.sql.warehouse.dir": "file:/home/user/spark-warehouse"}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
