@@ -24,7 +24,7 @@ from capweave.functions.columns import record
 from capweave.llm.batches import spare_name, whole_text
 from capweave.llm.shingles import Similarity
 from capweave.operators.components import connected_components
-from capweave.operators.joins import broadcast_if_small
+from capweave.operators.joins import broadcast_if_small, join_null_safe
 from capweave.sources.scratch import materialize, release
 
 SMALL_BUCKET = 8
@@ -151,9 +151,13 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _texts_of(members: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
-    """The nodes that share a bucket, each with its ``text``."""
+    """The nodes that share a bucket, each with its ``text``.
+
+    Only the first row of a text is looked up, so that its copies do not meet in one task.
+    """
     wanted = materialize(nodes.join(members.select("node").distinct(), "node"))
-    found = rows.join(broadcast_if_small(wanted.select("digest")), "digest", "left_semi")
+    firsts = broadcast_if_small(wanted.selectExpr("digest", "first_id AS id"))
+    found = join_null_safe(rows, firsts, ["digest", "id"], "left_semi")
     texts = materialize(found.select("digest", "text").distinct().join(wanted, "digest"))
     release(wanted)
     return texts
