@@ -123,11 +123,16 @@ def assert_rows(actual, expected, tolerance: float = 1e-12) -> None:
 
 def assert_matches_statement(result, name: str, connection) -> None:
     """The result has the columns, types and rows that the job's SQL statement gives."""
-    stated = connection.sql(sql_statement(name))
+    # A residual deviation is the root of a difference, which turns 1e-16 of rounding into 1e-8.
+    tolerance = 1e-7 if name == "market_beta_model" else 1e-12
+    assert_matches_relation(result, connection.sql(sql_statement(name)), tolerance)
+
+
+def assert_matches_relation(result, stated, tolerance: float = 1e-12) -> None:
+    """The result has the columns, types and rows of a DuckDB relation."""
     kinds = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in stated.types]
     assert result.dtypes == list(zip(stated.columns, kinds))
-    # A residual deviation is the root of a difference, which turns 1e-16 of rounding into 1e-8.
-    assert_rows(result, stated.fetchall(), 1e-7 if name == "market_beta_model" else 1e-12)
+    assert_rows(result, stated.fetchall(), tolerance)
 
 
 def _ordered(rows) -> list[tuple]:
