@@ -24,8 +24,9 @@ def read_feed(
 
     A batch takes as many files as fit in ``batch_bytes``, and at least one.
     """
-    reader = spark.readStream.schema(SOURCES[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(folder)
+    # By default Spark ignores a file dated more than a week before the newest that it has seen.
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.schema(SOURCES[name]).parquet(folder)
 
 
 def follow_table(

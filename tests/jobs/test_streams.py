@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import shutil
 from pathlib import Path
 
@@ -98,6 +99,7 @@ def test_files_delivered_after_a_run_reach_the_table(spark, awkward_dir, tmp_pat
     job(spark, source_dir, str(tmp_path / "out"))
 
     pq.write_table(rows[early:], folder / "late.parquet")
+    os.utime(folder / "late.parquet", (0, 0))
 
     assert_complete(job(spark, source_dir, str(tmp_path / "out")), job, awkward_dir)
 
