@@ -46,6 +46,8 @@ def in_slices(function: Callable[..., pa.Array], returns: str, *columns: ColumnO
             arrays = batch if isinstance(batch, tuple) else (batch,)
             for start, stop in slice_bounds(arrays[0]):
                 yield function(*(array[start:stop] for array in arrays))
+        # The worker process outlives the task, and would keep this memory while it is idle.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)(*columns)
 

@@ -194,7 +194,8 @@ def _confirm(proposals: DataFrame, texts: DataFrame, similarity: Similarity) ->
     likely = sketched.where(similarity.sizes_allow(F.col("size_a"), F.col("size_b"))).where(
         similarity.sketches_allow("registers_a", "registers_b", "size_a", "size_b")
     )
-    spelled = with_both(likely.select("a", "b"), "text")
+    # Writing the survivors keeps the two Python steps apart, so a task needs one worker process.
+    spelled = with_both(materialize(likely.select("a", "b")), "text")
     return materialize(spelled.where(similarity.texts_linked("text_a", "text_b")).select("a", "b"))
 
 
