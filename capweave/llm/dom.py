@@ -5,9 +5,9 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from enum import Enum, auto
 
 from capweave.llm.markup import RAW_TEXT, Tag, scan
 
@@ -44,20 +44,36 @@ FURNITURE_ROLES = frozenset(
     " search".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent"
-    " cookie cookies copyright disqus foot footer gdpr login masthead menu modal nav navbar"
+    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments"
+    " consent cookie cookies copyright disqus foot footer gdpr login masthead menu modal nav navbar"
     " navigation newsletter notice pager pagination popup promo recommended related replies reply"
     " share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-# Words in the short label with which a box of furniture may open.
-LABEL_WORDS = frozenset("advertisement comments related replies responses sponsored".split())
+# Words that only give the shape or the place of furniture, as in "comment-list" or "adbox".
+LAYOUT_WORDS = frozenset(
+    "area bar block body bottom box buttons container form inner item items links list panel posts"
+    " reader section site slot text thread top unit user wrap wrapper".split()
+)
+POST_WORDS = frozenset("article entry post story".split())
+ARTICLE_WORDS = POST_WORDS | {"content"}
+# Words in the short label that opens a box of furniture, in English, French, German and Spanish.
+LABEL_WORDS = (
+    "advertisement anzeige comentarios commentaires comments kommentare publicidad publicité"
+    " related replies responses sponsored werbung".split()
+)
 LONGEST_LABEL = 25
-ARTICLE_WORDS = frozenset("article content entry post story".split())
 
-# Classes such as "has-sidebar" or "tag-social" say something about an element, not what it is.
-_MODIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
-_TELLING_TAGS = frozenset(("h1", "main", "p"))
+# Without a title, an article has so many blocks, and so many times the text of the page around it.
+UNTITLED_BLOCKS, UNTITLED_FACTOR = 3, 5
+
+# Classes such as "has-sidebar" or "nav-open" say something about an element, not what it is.
+_MODIFIER = re.compile(
+    r"(?<![a-z])(?:(?:category|has|no|tag|with)[-_]\S*|[a-z]+[-_](?:closed|enabled|open)(?!\S))"
+)
+_LABEL = re.compile(rf"\b(?:{'|'.join(LABEL_WORDS)})\b(?! work)", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_FURNITURE_NAMES = FURNITURE_WORDS | {a + b for a in FURNITURE_WORDS for b in LAYOUT_WORDS}
+_PLAIN_NAMES = _FURNITURE_NAMES | LAYOUT_WORDS
 
 
 @dataclass(eq=False)
@@ -115,56 +131,112 @@ def parse_page(markup: str) -> Node:
             builder.open(token)
     builder.end_text()
 
-    contents: dict[Node, _Content] = {}
-    page = _take_stock(builder.root, contents)
-    suspected = [*builder.suspected, *filter(_is_labelled_box, contents)]
-    for node in [*builder.declared, *(n for n in suspected if not contents[n].is_most_of(page))]:
+    marks = builder.marks()
+    for node in builder.root.walk():
+        for box in _labelled_boxes(node):
+            if marks.get(box) is not _Mark.DECLARED:
+                marks[box] = _Mark.NAMED
+    for node in marks.keys() - _around_the_article(builder.root, marks):
         node.children = []
     return builder.root
 
 
-class _Content(NamedTuple):
-    """What lies in an element: its characters outside links, and which telling tags."""
-
-    prose: int
-    tags: frozenset[str]
-
-    def is_most_of(self, page: _Content) -> bool:
-        """Whether it is the article, although the element is a form or is named like furniture."""
-        return "main" in self.tags or self.tags >= {"h1", "p"} and 2 * self.prose > page.prose
+class _Mark(Enum):
+    """Why an element counts as furniture: by its tag or role, its name, or a word of its name."""
+
+    DECLARED = auto()
+    NAMED = auto()
+    HINTED = auto()
+
+
+@dataclass
+class _Region:
+    """What lies within some marked elements, outermost first, and within no further one."""
+
+    within: tuple[Node, ...]
+    tags: set[str] = field(default_factory=set)
+    prose: int = 0
+    blocks: int = 0
+
+
+def _regions(root: Node, marks: Mapping[Node, _Mark]) -> list[_Region]:
+    """The page's regions, the unmarked one first. Links and headings do not count as prose."""
+    regions = [_Region(())]
+    pending = [(root, regions[0])]
+    while pending:
+        node, region = pending.pop()
+        if node in marks:
+            regions.append(region := _Region((*region.within, node)))
+        region.tags.add(node.tag)
+        region.prose += len(node.text) - node.link_chars
+        region.blocks += len(node.text) > node.link_chars
+        if node.tag not in HEADINGS:
+            pending += ((child, region) for child in node.children)
+    return regions
+
+
+def _around_the_article(root: Node, marks: Mapping[Node, _Mark]) -> set[Node]:
+    """The marked elements that must stay because the article lies within them."""
+    free, *marked = regions = _regions(root, marks)
+    total = sum(region.prose for region in regions)
+
+    def is_article(region: _Region) -> bool:
+        reasons = {marks[node] for node in region.within}
+        if _Mark.DECLARED in reasons:
+            return False
+        if "main" in region.tags or region.tags >= {"h1", "p"} and 2 * region.prose > total:
+            return True
+        substantial = region.blocks >= UNTITLED_BLOCKS
+        if "h1" in region.tags and free.tags.isdisjoint(("article", "h1")):
+            return region.prose > free.prose and (substantial or "article" in region.tags)
+        alone = "p" not in free.tags and region.prose > UNTITLED_FACTOR * free.prose
+        return reasons == {_Mark.HINTED} and substantial and alone
+
+    return {node for region in filter(is_article, marked) for node in region.within}
+
+
+def _labelled_boxes(node: Node) -> Iterator[Node]:
+    """The element if a label opens it, or else each heading that is a label, with its boxes."""
+    if len(node.children) < 2:
+        return
+    first = node.children[0]
+    if node.tag in ("div", "section") and first.tag not in ("h1", "p") and _is_label(first):
+        yield node
+        return
+    label = None
+    for child in node.children:
+        if label and child.tag in ("article", "div", "ol", "section", "ul"):
+            yield from (label, child)
+        else:
+            label = child if child.tag in HEADINGS - {"h1"} and _is_label(child) else None
 
 
-def _take_stock(node: Node, contents: dict[Node, _Content]) -> _Content:
-    prose, tags = len(node.text) - node.link_chars, _TELLING_TAGS & {node.tag}
-    for child in node.children:
-        inner = _take_stock(child, contents)
-        prose, tags = prose + inner.prose, tags | inner.tags
-    contents[node] = _Content(prose, tags)
-    return contents[node]
+def _is_label(node: Node) -> bool:
+    text = node.text or "".join(child.text for child in node.children)
+    return len(text) <= LONGEST_LABEL and _LABEL.search(text) is not None
 
 
-def _is_labelled_box(node: Node) -> bool:
-    if node.tag not in ("div", "section") or len(node.children) < 2:
-        return False
-    first = node.children[0]
-    label = first.text or "".join(child.text for child in first.children)
-    fits = first.tag not in ("h1", "p") and len(label) <= LONGEST_LABEL
-    return fits and not LABEL_WORDS.isdisjoint(_WORD.findall(label.lower()))
+def _words(names: str) -> set[str]:
+    return {word.lower() for word in _WORD.findall(names)}
 
 
 class _TreeBuilder:
-    """Builds the tree, and lists the elements ``declared`` or ``suspected`` to be furniture."""
+    """Builds the tree, and marks the elements that seem to be furniture."""
 
     def __init__(self) -> None:
         self.root = Node("body")
-        self.declared: list[Node] = []
-        self.suspected: list[Node] = []
+        self._marks: dict[Node, _Mark] = {}
         self._open = [self.root]
         self._pieces: list[str] = []
         self._link_chars = 0
         self._link_depth = 0
         self._unread: list[str] = []
 
+    def marks(self) -> dict[Node, _Mark]:
+        """The marks so far. Furniture that was never closed may have swallowed the article."""
+        unclosed = (node for node in self._open if self._marks.get(node) is _Mark.DECLARED)
+        return self._marks | dict.fromkeys(unclosed, _Mark.NAMED)
+
     def open(self, tag: Tag) -> None:
         if tag.name in UNREAD:
             self._unread.append(tag.name)
@@ -175,12 +247,11 @@ class _TreeBuilder:
             return
         attributes = tag.attributes()
         names = _MODIFIER.sub("", f"{attributes.get('id', '')} {attributes.get('class', '')}")
-        words = {word.lower() for word in _WORD.findall(names)}
-        furniture = self._furniture_list(tag.name, attributes, words)
+        mark = self._mark(tag.name, attributes, names)
         # An inline element inside furniture of its own kind must not close that furniture.
         nested = self._open[-1].tag == tag.name
-        if tag.name in BLOCKS or "-" in tag.name or furniture is not None or nested:
-            self._open_node(Node(tag.name, " ".join(sorted(words))), furniture)
+        if tag.name in BLOCKS or "-" in tag.name or mark or nested:
+            self._open_node(Node(tag.name, " ".join(sorted(_words(names)))), mark)
         elif tag.name == "a" and "href" in attributes:
             self._link_depth = len(self._open)
 
@@ -208,15 +279,15 @@ class _TreeBuilder:
             self._open[-1].children.append(Node(TEXT, "", text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
 
-    def _open_node(self, node: Node, furniture: list[Node] | None) -> None:
+    def _open_node(self, node: Node, mark: _Mark | None) -> None:
         self.end_text()
         while node.tag in BLOCKS and self._open[-1].tag in ("p", *CLOSES.get(node.tag, ())):
             self._close_from(len(self._open) - 1)
         if len(self._open) < MAX_DEPTH:
             self._open[-1].children.append(node)
             self._open.append(node)
-            if furniture is not None:
-                furniture.append(node)
+            if mark:
+                self._marks[node] = mark
 
     def _close_from(self, depth: int) -> None:
         self.end_text()
@@ -224,16 +295,27 @@ class _TreeBuilder:
         if self._link_depth > depth:
             self._link_depth = 0
 
-    def _furniture_list(self, tag: str, attributes: dict, words: set[str]) -> list[Node] | None:
+    def _mark(self, tag: str, attributes: dict[str, str], names: str) -> _Mark | None:
         style = attributes.get("style", "").replace(" ", "").lower()
         hidden = "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
-        if tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES or hidden:
-            return self.declared
-        if tag == "form" or words & FURNITURE_WORDS:
-            return None if self._open[-1].tag == "pre" or tag in HEADINGS else self.suspected
+        roles = attributes.get("role", "").lower().split()
+        if tag in FURNITURE_TAGS or not FURNITURE_ROLES.isdisjoint(roles) or hidden:
+            return _Mark.DECLARED
+        if self._open[-1].tag == "pre" or tag in HEADINGS:
+            return None
+        if tag == "form" or attributes.get("aria-hidden") == "true":
+            return _Mark.NAMED
+
+        spoken = attributes.get("aria-label", "") if tag in BLOCKS else ""
+        every = filter(None, [*names.split(), attributes.get("itemprop"), spoken])
+        telling = [words for words in map(_words, every) if words & _FURNITURE_NAMES]
+        if telling:
+            return _Mark.NAMED if any(words <= _PLAIN_NAMES for words in telling) else _Mark.HINTED
         if tag == "article" and any(node.tag == "article" for node in self._open):
-            return self.suspected
+            return _Mark.NAMED
+        words = _words(names)
         if (tag == "header" or "header" in words) and not words & ARTICLE_WORDS:
+            in_post = not POST_WORDS.isdisjoint(self._open[-1].name.split())
             in_article = any(node.tag in ("article", "main") for node in self._open)
-            return None if in_article else self.suspected
+            return None if in_post or in_article else _Mark.NAMED
         return None

@@ -7,8 +7,9 @@ a slot takes on different pages show whether it is constant or varies.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Container, Sequence
+from collections.abc import Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 
@@ -22,6 +23,8 @@ SIBLINGS_PER_PIECE = 64
 MOSTLY = 0.7
 # So many different pages are trusted to be more than versions of one article.
 ENOUGH_PAGES = 5
+# Pages with the same headings are versions of one article if they have this share of words alike.
+SAME_ARTICLE = 0.8
 # Recurring texts make a slot constant only if they are on this share of the pages.
 WIDESPREAD = 0.2
 # The share of an element's varying text that makes one child the article. Less is enough for the
@@ -34,6 +37,10 @@ RECORD_WEIGHT = 0.25
 # Elements that divide a page, where others divide an article.
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 
+# A line that is long enough to be known by its words alone, and short enough to be a notice.
+_NOTICE = re.compile(r"(?=.{0,200}\Z)(?:[\W\d_]*[^\W\d_]+\b){5}")
+_NUMBER = re.compile(r"\d+")
+
 
 @dataclass(eq=False)
 class Slot:
@@ -133,19 +140,27 @@ class TreeMatcher:
 class Wrapper:
     """What the pages of one layout teach about it."""
 
-    def __init__(self, pages: Sequence[Node], template: int, matcher: TreeMatcher) -> None:
+    def __init__(
+        self,
+        pages: Sequence[Node],
+        originals: Mapping[Node, Node],
+        template: int,
+        matcher: TreeMatcher,
+    ) -> None:
+        self._wordings = dict(pair for page in pages for pair in _wordings(page))
         self._slots: dict[Node, Slot] = {}
         root = Slot()
         for page in pages:
             matcher.align(page, template, root, self._slots)
 
-        # Copies of a page are heard once, or their article would pass for template.
-        distinct = {tuple(b.text for b in blocks): blocks for blocks in map(Node.blocks, pages)}
+        # Versions of a page are heard once, or their article would pass for template.
+        distinct = {originals[page]: page for page in pages}.values()
         self._n_pages = len(distinct)
-        for blocks in distinct.values():
-            for (slot, text), block in {(self._slots[b], b.text): b for b in blocks}.items():
-                slot.texts[text] += 1
-                slot.chars += len(text)
+        for page in distinct:
+            filled = {(self._slots[block], self._wordings[block]): block for block in page.blocks()}
+            for (slot, wording), block in filled.items():
+                slot.texts[wording] += 1
+                slot.chars += len(block.text)
                 slot.link_chars += block.link_chars
         for slot in set(self._slots.values()):
             recurring = sum(count for count in slot.texts.values() if count > 1)
@@ -179,7 +194,7 @@ class Wrapper:
 
     def _is_template(self, block: Node) -> bool:
         slot = self._slots[block]
-        count = slot.texts[block.text]
+        count = slot.texts[self._wordings[block]]
         return count > 1 if slot.constant else count == self._n_pages >= ENOUGH_PAGES
 
     def _is_menu(self, block: Node) -> bool:
@@ -269,8 +284,11 @@ class Wrapper:
 
 def extract_site(pages: Sequence[Node]) -> list[str]:
     """The main text of each of a site's pages. The commonest shapes become the templates."""
-    names = Counter(word for page in pages for word in _names_on(page))
-    matcher = TreeMatcher({word for word, count in names.items() if count < max(2, len(pages) / 8)})
+    originals = _originals(pages)
+    distinct = set(originals.values())
+    names = Counter(word for page in distinct for word in _names_on(page))
+    lasting = max(2, len(distinct) / 8)
+    matcher = TreeMatcher({word for word, count in names.items() if count < lasting})
     template_of: dict[int, int] = {}
     for shape, _ in Counter(map(matcher.shape, pages)).most_common():
         known = dict.fromkeys(template_of.values())
@@ -280,10 +298,46 @@ def extract_site(pages: Sequence[Node]) -> list[str]:
     layouts: dict[int, list[Node]] = {}
     for page in pages:
         layouts.setdefault(template_of[matcher.shape(page)], []).append(page)
-    wrappers = {shape: Wrapper(members, shape, matcher) for shape, members in layouts.items()}
+    wrappers = {shape: Wrapper(own, originals, shape, matcher) for shape, own in layouts.items()}
     return [wrappers[template_of[matcher.shape(page)]].extract(page) for page in pages]
 
 
+def _originals(pages: Sequence[Node]) -> dict[Node, Node]:
+    """For each page, the first one of which it is a copy or a near copy, or else itself."""
+    heard: dict[tuple[str, ...], dict[Node, set[str]]] = {}
+    originals = {}
+    for page in pages:
+        headings = (node for node in page.walk() if node.tag in ("h1", "h2"))
+        earlier = heard.setdefault(tuple(b.text for node in headings for b in node.blocks()), {})
+        prose = (block.text for block in page.blocks() if 2 * block.link_chars < len(block.text))
+        words = set(" ".join(prose).split())
+        alike = (other for other, known in earlier.items() if _are_alike(words, known))
+        originals[page] = next(alike, page)
+        earlier.setdefault(originals[page], words)
+    return originals
+
+
+def _are_alike(words: set[str], others: set[str]) -> bool:
+    shared = len(words & others)
+    return shared >= SAME_ARTICLE * (len(words) + len(others) - shared)
+
+
+def _wordings(node: Node, in_article: bool = False) -> Iterator[tuple[Node, str]]:
+    """Each block, with the text by which it is compared across pages.
+
+    A loose line outside any article goes without its numbers, so that a counter or a date does not
+    make a notice pass for content.
+    """
+    in_article |= node.tag == "article"
+    for child in node.children:
+        if child.children:
+            yield from _wordings(child, in_article)
+        elif node.tag == "div" and not in_article and _NOTICE.match(child.text):
+            yield child, _NUMBER.sub("0", child.text)
+        else:
+            yield child, child.text
+
+
 def _names_on(page: Node) -> set[str]:
     return {word for node in page.walk() for word in node.name.split()}
 

@@ -45,21 +45,52 @@ LAYOUTS = {
     "generated classes": (
         f"<div class=x{{one}}{{two}}><h1>{{title}}</h1>{{body}}<div class=y{{two}}{{one}}>{NOTICE}"
     ),
+    "notices with counters": (
+        "<div><div>Welcome back, you are visitor {count} today.</div><h1>{title}</h1>{body}"
+        "<div>{count} ms were spent making this page.</div></div>"
+    ),
     "wrapped in a form": (
         f"<form><div class='page has-sidebar'><div id=menu>{LINKS}</div><div class=post>"
         "<h1>{title}</h1>{body}</div><div id=sideBarRight class=sidebar>{remark}</div></div></form>"
     ),
 }
+# Layouts in which the article itself lies in something that looks like furniture.
+DISGUISED = {
+    "wrapper named after its sidebar": (
+        "<div class='layout sidebar-right'><div class=post><h2>{title}</h2>{body}</div>"
+        "<div class=sidebar><p>{aside}</p></div></div>"
+    ),
+    "state classes": (
+        "<div class='page nav-open'><article class='post comments-open'><h2>{title}</h2>{body}"
+        "</article><div class=comments><p>{remark}</p><p>{remark}</p></div></div>"
+    ),
+    "outweighed by comments": (
+        "<form><div class=ad-supported><h1>{title}</h1>{body}</div></form>"
+        "<div class=comments><p>{remark}</p><p>{remark}</p><p>{remark}</p></div>"
+    ),
+    "menu never closed": "<nav><a href=/>{one}</a><article><h1>{title}</h1>{body}</article>",
+    "section named by topic": "<article><h1>{title}</h1><section id=social-life>{body}</section>",
+    "title in a header": "<div class=post><header><h1>{title}</h1></header>{body}</div>",
+}
+# Furniture that lies within the article.
+INSERTS = [
+    "<div aria-label=Advertisement><p>{aside}</p></div>",
+    "<div aria-hidden=true><p>{aside}</p></div>",
+    "<div role='Complementary note'>{aside}</div>",
+    "<div itemprop=comment><p>{remark}</p></div>",
+    "<ol class=commentlist><li>{remark}</ol><div class=adbox>{one}</div><p id=cookiebar>{two}</p>",
+    "<h3>3 Kommentare</h3><div><b>{one}</b><p>{remark}</p></div><div><p>{aside}</p></div>",
+]
 
 
 def site(layout, count, seed=0):
-    """The markup of each page, and its article."""
-    writer, pages = Writer(seed), []
-    for _ in range(count):
+    """The markup of each page, and its article, for a layout or the name of one."""
+    writer, pages, layout = Writer(seed), [], LAYOUTS.get(layout, layout)
+    for number in range(count):
         title, paragraphs = writer.sentence(), writer.prose().split("\n")
         parts = {"one": writer.word(), "two": writer.word(), "aside": writer.sentence()}
         body = "".join(f"<p>{paragraph}" for paragraph in paragraphs) + "</p>"
-        markup = LAYOUTS[layout].format(title=title, body=body, remark=writer.prose(), **parts)
+        markup = layout.format(title=title, body=body, remark=writer.prose(), count=number, **parts)
         pages.append((markup, " ".join([title, *paragraphs])))
     return pages
 
@@ -75,6 +106,35 @@ def test_the_template_goes_and_the_article_stays(layout, count):
     assert extract(*markups) == list(articles)
 
 
+@pytest.mark.parametrize("count", [1, 3, 20])
+@pytest.mark.parametrize("layout", DISGUISED)
+def test_an_article_that_looks_like_furniture_stays(layout, count):
+    markups, articles = zip(*site(DISGUISED[layout], count))
+    assert extract(*markups) == list(articles)
+
+
+@pytest.mark.parametrize("count", [1, 20])
+@pytest.mark.parametrize("insert", INSERTS)
+def test_furniture_within_the_article_goes(insert, count):
+    markups, articles = zip(*site(f"<article><h1>{{title}}</h1>{{body}}{insert}</article>", count))
+    assert extract(*markups) == list(articles)
+
+
+@pytest.mark.parametrize("name", ["comments", "comment-list", "userComments", "sidebar left"])
+def test_furniture_does_not_stand_in_for_a_missing_article(name):
+    markups, _ = zip(*site(f"<article></article><div class='{name}'>{{body}}</div>", 6))
+    assert extract(*markups) == [""] * 6
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_flood_of_near_copies_does_not_turn_their_article_into_template(layout):
+    (markup, article), *others = site(layout, 7)
+    ending = " ".join(article.split()[-3:])
+    versions = [(markup.replace(ending, f"{ending} v{n}"), f"{article} v{n}") for n in range(40)]
+    markups, articles = zip(*versions, *others)
+    assert extract(*markups) == list(articles)
+
+
 def test_a_site_may_have_several_layouts_and_copies_of_a_page():
     pages = [page for n, layout in enumerate(LAYOUTS) for page in site(layout, 6, n)]
     markups, articles = zip(*pages, *[pages[7]] * 30)
@@ -124,6 +184,8 @@ def test_simple_tree_matching_counts_the_nodes_that_match_in_order():
         *((f"kept{unclosed * 100_000}", "kept") for unclosed in ("<a ", "<!--", "<a b='")),
         ("<article><p>a</p><article><p>a reader's remark</p></article></article>", "a"),
         ("<nav>only a menu</nav>", ""),
+        ("<p>a</p><section><h2>Related work</h2><p>b</p></section>", "a Related work b"),
+        ("<article><p>a</p><h2>Comments</h2><p>start with #</p>", "a Comments start with #"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<article>" + "<p>a</p><h2>b</h2>" * 20_000, " ".join("ab" * 20_000)),
     ],
