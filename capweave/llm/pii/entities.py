@@ -4,15 +4,41 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
-from capweave.llm.pii.names import GIVEN_NAMES, STREET_TYPES, SURNAME_ENDINGS, TITLES
+from capweave.llm.pii.names import (
+    FRENCH_STREET_TYPES,
+    GERMAN_STREET_TYPES,
+    GIVEN_NAMES,
+    PARTICLES,
+    SPANISH_STREET_TYPES,
+    STREET_TYPES,
+    SURNAME_ENDINGS,
+    TITLES,
+)
+
+# The most words of a name, and the most with its title and initials.
+NAME_PARTS, NAME_WORDS = 3, 6
+
+
+def any_of(words: Iterable[str]) -> str:
+    """A pattern that matches each of the words."""
+    return f"(?:{'|'.join(map(re.escape, sorted(words, reverse=True)))})"
+
 
 _GIVEN = frozenset(name for names in GIVEN_NAMES.values() for name in names)
+_OPENERS = frozenset([*_GIVEN, *map(str.upper, _GIVEN), *TITLES])
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
-_EMAIL = re.compile(r"(?<![\w.%+-])[.%+-]*(?P<email>\w[\w.%+-]*@(?:[^\W_][\w-]*\.)+[^\W\d_]{2,})")
+# How an e-mail address is spelled to hide it from crawlers.
+SPELLED_AT = re.compile(r" ?[\[(]at[\])] ?")
+SPELLED_DOT = re.compile(r" ?[\[(]dot[\])] ?")
+_EMAIL = re.compile(
+    rf"(?<![\w.%+-])[.%+-]*(?P<email>\w[\w.%+-]*(?:@|{SPELLED_AT.pattern})"
+    rf"(?:[^\W_][\w-]*(?:\.|{SPELLED_DOT.pattern}))+[^\W\d_]{{2,}})"
+)
 _IPV4 = rf"(?<![0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.[0-9])"
 _CARD = r"[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}|[0-9]{13,19}"
 _SSN = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
@@ -21,6 +47,7 @@ _PHONE = r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]
 _WORLD_PHONE = rf"\+[2-9](?:(?! (?:{_IPV4}|{_CARD}|{_SSN})\b)\)?[ .-]?\(?[0-9]){{7,14}}"
 _NUMBER_PATTERNS = {
     "ipv4": _IPV4,
+    "mac": r"(?:[0-9A-Fa-f]{2}[:-]){5}[0-9A-Fa-f]{2}(?![:-][0-9A-Fa-f:])",
     "ipv6": r"(?<!:)[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}",
     "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?",
     "card": _CARD,
@@ -31,16 +58,33 @@ _NUMBER_PATTERNS = {
 }
 _ANY_NUMBER = "|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _NUMBER_PATTERNS.items())
 _NUMBER = re.compile(rf"(?=[0-9A-Za-f+(])(?<!\w)(?:{_ANY_NUMBER})(?!\w)")
-_STREET = re.compile(rf"\b([0-9]{{1,5}}(?: [A-Z][a-z]+){{1,3}}) (?:{'|'.join(STREET_TYPES)})\b")
+
+_PROPER = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+"
+_PARTICLES = rf"(?:{any_of(PARTICLES)} ){{0,2}}"
+_STREET_NAME = rf"{_PARTICLES}{_PROPER}(?:[ -]{_PROPER}){{0,2}}"
+_GERMAN_TYPE = any_of([*GERMAN_STREET_TYPES, *(f" {word.title()}" for word in GERMAN_STREET_TYPES)])
+# A house number at the end must not be the start of a longer number.
+_LAST_NUMBER = r"[0-9]{1,4}[a-z]?(?!\w|[ .,:/-][0-9])"
+_STREET_PATTERNS = (
+    rf"[0-9]{{1,5}}(?: {_PROPER}){{1,3}}(?= {any_of(STREET_TYPES)}\b)",
+    rf"[0-9]{{1,4}},? (?i:{any_of(FRENCH_STREET_TYPES)}) {_STREET_NAME}\b",
+    rf"{any_of(SPANISH_STREET_TYPES)} {_STREET_NAME},? {_LAST_NUMBER}",
+    rf"{_PROPER}{_GERMAN_TYPE} {_LAST_NUMBER}",
+)
+_STREET = re.compile(rf"(?=[0-9A-ZÀ-Þ])\b(?:{'|'.join(_STREET_PATTERNS)})")
+_NAME_GAP = re.compile(f"(?: {_PARTICLES})?")
+_UNHYPHENATED = re.compile("[^-]+")
 _CAPITALISED = re.compile(r"(?<![\w@-])(?![a-z])[^\W\d_]+(?:['’-](?![a-z])[^\W\d_]+)*(?![\w@])")
 
 # Every text with a mention matches this. It suits a linear-time engine, which spares most texts
 # the patterns above.
 CUE = "|".join(
     [
-        r"@|(?:[0-9][ .()-]{0,3}){4}|[0-9A-Fa-f]::?[0-9A-Fa-f]|[A-Z]{2}[0-9]{2}",
-        rf"(?:{'|'.join(sorted({*_GIVEN, *TITLES}))})\.? [^a-z]",
-        *STREET_TYPES,
+        r"@|at[\])]|(?:[0-9][ .()-]{0,3}){4}|[A-Z]{2}[0-9]{2}",
+        r"[0-9A-Fa-f](?:::?|-[0-9A-Fa-f]{2}-)[0-9A-Fa-f]",
+        rf"{any_of(_OPENERS)}(?:[.-]| [^a-z]| {any_of(PARTICLES)} )",
+        rf" {any_of(STREET_TYPES)}\b|{any_of(SPANISH_STREET_TYPES)} ",
+        rf"[0-9],? (?i:{any_of(FRENCH_STREET_TYPES)}) |(?i:{any_of(GERMAN_STREET_TYPES)}) [0-9]",
     ]
 )
 
@@ -76,10 +120,11 @@ def iban_remainder(account: str) -> int:
 
 
 def _addresses(text: str) -> Iterator[Mention]:
-    for match in _EMAIL.finditer(text) if "@" in text else ():
-        yield Mention(*match.span("email"), "email", match["email"].lower())
+    for match in _EMAIL.finditer(text) if "@" in text or "at]" in text or "at)" in text else ():
+        plain = SPELLED_DOT.sub(".", SPELLED_AT.sub("@", match["email"]))
+        yield Mention(*match.span("email"), "email", plain.lower())
     for match in _STREET.finditer(text):
-        yield Mention(*match.span(1), "street", match[1].lower())
+        yield Mention(*match.span(), "street", match[0].lower())
 
 
 def _numbers(text: str) -> Iterator[Mention]:
@@ -102,6 +147,9 @@ def _canonical(kind: str, written: str) -> str | None:
             return None if plain.isalpha() else ipaddress.IPv6Address(written).exploded
         except ValueError:
             return None
+    if kind == "mac":
+        # Six plain numbers with hyphens are more often a time stamp or a lottery draw.
+        return None if plain.isdigit() and "-" in written else plain.lower()
     if kind == "iban":
         return plain if iban_remainder(plain) == 1 else None
     if kind == "card":
@@ -114,23 +162,43 @@ def _canonical(kind: str, written: str) -> str | None:
 def _names(text: str) -> Iterator[Mention]:
     """Names introduced by a title or a known given name, and their parts wherever they recur."""
     words = [word for word in _CAPITALISED.finditer(text) if word[0][0].isupper()]
-    parts: set[str] = set()
-    after_title = False
-    for before, word in zip(words, words[1:]):
-        gap = text[before.end() : word.start()]
-        fits = len(word[0]) > 1 and word[0] != before[0] and word[0] not in TITLES
-        titled = fits and before[0] in TITLES and gap in (" ", ". ")
-        if titled:
-            parts.add(word[0].lower())
-        elif fits and gap == " " and (after_title or before[0] in _GIVEN):
-            parts.update((before[0].lower(), word[0].lower()))
-        after_title = titled
-
+    parts = {
+        piece
+        for at, word in enumerate(words)
+        if not _OPENERS.isdisjoint(word[0].split("-"))
+        for part in _name_opened_by(words, at)
+        for piece in part.lower().split("-")
+    }
     for word in words if parts else ():
-        lower = word[0].lower()
-        if lower in parts and lower.capitalize() in _GIVEN:
-            yield Mention(*word.span(), "given_name", lower.capitalize())
-        elif lower in parts:
-            endings = (end for end in SURNAME_ENDINGS if lower.endswith(end, 2))
-            cut = len(next(endings, ""))
-            yield Mention(word.start(), word.end() - cut, "surname", lower[: len(lower) - cut])
+        for piece in _UNHYPHENATED.finditer(text, *word.span()):
+            lower = piece[0].lower()
+            if lower in parts and lower.capitalize() in _GIVEN:
+                yield Mention(*piece.span(), "given_name", lower.capitalize())
+            elif lower in parts:
+                endings = (end for end in SURNAME_ENDINGS if lower.endswith(end, 2))
+                stem = lower.removesuffix(ending := next(endings, ""))
+                yield Mention(piece.start(), piece.end() - len(ending), "surname", stem)
+
+
+def _name_opened_by(words: Sequence[re.Match[str]], at: int) -> list[str]:
+    """The parts of the name that starts at a title or given name, without initials or particles."""
+    opener = words[at][0]
+    titled = opener in TITLES
+    parts = [] if titled else [opener]
+    for before, word in pairwise(words[at : at + NAME_WORDS]):
+        ends = word[0] in TITLES or word[0] == before[0] or parts and word[0] in STREET_TYPES
+        if ends or not _in_one_name(before, word):
+            break
+        if len(word[0]) > 1:
+            parts.append(word[0])
+    if opener.isupper():
+        # In a passage of capitals, nothing tells a surname from any other word.
+        shouting = at > 0 and words[at - 1][0].isupper() and _in_one_name(words[at - 1], words[at])
+        return parts if len(parts) == 2 and parts[1].isupper() and not shouting else []
+    return parts[:NAME_PARTS] if titled or len(parts) > 1 else []
+
+
+def _in_one_name(before: re.Match[str], word: re.Match[str]) -> bool:
+    abbreviated = len(before[0]) == 1 or before[0] in TITLES
+    start = before.end() + (abbreviated and word.string.startswith(".", before.end()))
+    return _NAME_GAP.fullmatch(word.string, start, word.start()) is not None

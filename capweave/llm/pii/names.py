@@ -25,12 +25,22 @@ GIVEN_NAMES = {
 # Forms of address that announce a name.
 TITLES = "Dr Frau Herr Herrn Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
-# Words that end an English street address.
-STREET_TYPES = "Avenue Boulevard Drive Lane Road Street".split()
+# Small words between the parts of a name, or before the name of a street.
+PARTICLES = "bin da de del den der des di du la las le los van von".split()
+
+# Words that end an English street address, end a German street's name, or open a French or
+# Spanish one.
+STREET_TYPES = "Ave Avenue Blvd Boulevard Drive Lane Rd Road St Street".split()
+GERMAN_STREET_TYPES = "allee gasse platz str. strasse straße weg".split()
+FRENCH_STREET_TYPES = "allée avenue boulevard chemin impasse quai rue".split()
+SPANISH_STREET_TYPES = "Avenida Calle Camino Paseo Plaza".split()
 
 # Endings that tell the gender of a Russian or Greek surname. A surrogate keeps them.
 SURNAME_ENDINGS = "ова ева ина ская ов ев ин ский ος ου ης ας".split()
 
+# Last letters, Latin, Cyrillic and Greek, that hint at a name's gender. A surrogate keeps them too.
+GENDERED_VOWELS = "aeoаяαη"
+
 # The vowels and consonants that surrogates are spelled with, by Unicode script name.
 LETTERS = {
     "LATIN": ("aeiou", "bcdfghjklmnprstvz"),

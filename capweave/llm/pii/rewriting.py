@@ -21,7 +21,7 @@ _ENTITIES = pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()}))
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
-    """Replace names, street, e-mail and IP addresses, and phone, card, account and US id numbers.
+    """Replace names, street, e-mail and network addresses, and phone, card, account and id numbers.
 
     An entity gets the same surrogate in every text, however it is formatted, and no two entities
     get the same. ``n_replaced`` is added, replacing a column of that name. Every row comes back
@@ -72,7 +72,10 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         if winners.count() == pending.count():
             release(real, pending)
             return stack(settled)
-        pending = materialize(pending.join(winners, ["kind", "value"], "left_anti"))
+        losers = materialize(pending.join(winners, ["kind", "value"], "left_anti"))
+        if pending is not real:
+            release(pending)
+        pending = losers
     raise RuntimeError(f"some entities found no free surrogate in {MAX_ATTEMPTS} attempts")
 
 

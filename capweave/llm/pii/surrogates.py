@@ -9,8 +9,14 @@ import re
 import string
 import unicodedata
 
-from capweave.llm.pii.entities import iban_remainder, luhn_remainder
-from capweave.llm.pii.names import GIVEN_NAMES, LETTERS
+from capweave.llm.pii import names
+from capweave.llm.pii.entities import (
+    SPELLED_AT,
+    SPELLED_DOT,
+    any_of,
+    iban_remainder,
+    luhn_remainder,
+)
 
 # After so many collisions, a surrogate is drawn from a wider range.
 ATTEMPTS_PER_WIDENING = 3
@@ -18,6 +24,13 @@ ATTEMPTS_PER_WIDENING = 3
 # A trunk prefix, or a country's calling code of one, three or else two digits.
 _CALLING_CODE = re.compile(r"[07]|(?:2[1-69]|3[578]|42|5[09]|6[7-9]|8[058]|9[679]).|..")
 
+_STREET_WORDS = [*names.FRENCH_STREET_TYPES, *names.SPANISH_STREET_TYPES, *names.PARTICLES]
+_STREET_PIECE = re.compile(
+    rf"(?P<kept>(?:\b{any_of(_STREET_WORDS)}|{any_of(names.GERMAN_STREET_TYPES)}) )"
+    r"|(?P<first_digit>\b[0-9])|.",
+    re.IGNORECASE,
+)
+
 
 def draw_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The surrogate of an entity. Without the key, it cannot be traced back by guessing."""
@@ -26,9 +39,11 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     chance, widening = _keyed(key, kind, value, attempt), attempt // ATTEMPTS_PER_WIDENING
     match kind:
         case "surname":
-            return _respell(value + value[-1] * widening, chance)
+            # A last vowel often tells the gender of a name that is on no list.
+            ending = value[-1] if len(value) > 3 and value[-1] in names.GENDERED_VOWELS else ""
+            return _respell(value.removesuffix(ending) + value[-1] * widening, chance) + ending
         case "street":
-            return f"{chance.randint(1, 9)}{_respell(value[1:] + value[-1] * widening, chance)}"
+            return _street(value + value[-1] * widening, chance)
         case "email":
             mailbox, _, domain = value.rpartition("@")
             return f"{_respell(mailbox + '0' * widening, chance)}@{_domain(key, domain)}"
@@ -38,7 +53,8 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
             code = _CALLING_CODE.match(value)[0]
             return f"{code}{chance.randint(1, 9)}{_respell(value[len(code) + 1 :], chance)}"
         case "ssn":
-            return "9" + _respell(value[1:], chance)
+            # No social security number starts with 9, so those are used while they last.
+            return _respell(value, chance) if widening else "9" + _respell(value[1:], chance)
         case "card":
             body = value[0] + _respell(value[1:-1], chance)
             return f"{body}{(luhn_remainder(value) - luhn_remainder(body + '0')) % 10}"
@@ -49,6 +65,9 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
             # No host has an address from 240 upwards, so those are used while they last.
             first = chance.randint(1 if widening else 240, 254)
             return ".".join(map(str, [first, *chance.randbytes(3)]))
+        case "mac":
+            # No maker is given addresses that start with 02.
+            return "02" + chance.randbytes(5).hex()
         case "ipv6":
             return (ipaddress.IPv6Address("2001:db8::") + chance.getrandbits(96)).exploded
     raise ValueError(f"unknown kind of entity: {kind}")
@@ -58,6 +77,14 @@ def in_format_of(written: str, kind: str, surrogate: str) -> str:
     """Write a surrogate with the punctuation and the capitals of the mention that it replaces."""
     if kind == "ipv4":
         return surrogate
+    if kind == "email" and (at := SPELLED_AT.search(written)):
+        plain = in_format_of(written.replace(at[0], "@"), kind, surrogate)
+        return plain.replace("@", at[0])
+    if kind == "email" and (dot := SPELLED_DOT.search(written)):
+        mailbox, domain = in_format_of(SPELLED_DOT.sub(".", written), kind, surrogate).split("@")
+        return f"{mailbox}@{domain.replace('.', dot[0])}"
+    if kind == "mac" and written.isupper():
+        surrogate = surrogate.upper()
     if kind == "ipv6" and len(written) < len(surrogate):
         surrogate = ipaddress.IPv6Address(surrogate).compressed
     spelled = kind in ("email", "surname", "street")
@@ -77,11 +104,22 @@ def _keyed(key: bytes, *parts: object) -> random.Random:
 
 def _given_name(key: bytes, name: str) -> str:
     """The next name on a keyed ring of its list: never itself, and never another name's."""
-    group, names = next(item for item in GIVEN_NAMES.items() if name in item[1])
-    ring = _keyed(key, *group).sample(names, len(names))
+    group, listed = next(item for item in names.GIVEN_NAMES.items() if name in item[1])
+    ring = _keyed(key, *group).sample(listed, len(listed))
     return ring[ring.index(name) - 1]
 
 
+def _street(address: str, chance: random.Random) -> str:
+    """Another name and house number for the same type of street."""
+
+    def respelled(piece: re.Match[str]) -> str:
+        if piece["first_digit"]:
+            return str(chance.randint(1, 9))
+        return piece["kept"] or _respell(piece[0], chance)
+
+    return _STREET_PIECE.sub(respelled, address)
+
+
 def _domain(key: bytes, domain: str) -> str:
     """A host under a domain reserved for examples, so no surrogate is someone's mailbox."""
     name, _, ending = domain.rpartition(".")
@@ -100,8 +138,8 @@ def _alike(character: str) -> str:
     if not character.isalpha():
         return character
     script = _script(character)
-    if script in LETTERS:
-        vowels, consonants = LETTERS[script]
+    if script in names.LETTERS:
+        vowels, consonants = names.LETTERS[script]
         return vowels if unicodedata.normalize("NFD", character)[0] in vowels else consonants
     block = map(chr, range(ord(character) & ~0x7F, (ord(character) | 0x7F) + 1))
     return "".join(one for one in block if one.isalpha() and _script(one) == script).lower()

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from capweave.llm.pii.entities import CUE, find_mentions, iban_remainder, luhn_remainder
 from capweave.llm.pii.names import GIVEN_NAMES
 from capweave.llm.pii.rewriting import assign_surrogates, replace_personal_data
-from capweave.llm.pii.surrogates import draw_surrogate
+from capweave.llm.pii.surrogates import ATTEMPTS_PER_WIDENING, draw_surrogate, in_format_of
 from tests.llm.corpus import ODD_TEXTS, Writer
 from tests.support import assert_rows, table
 
@@ -27,11 +31,29 @@ SHAPES = {
     "12 Old Mill Road": r"[1-9]\d [A-Z][a-z]{2} [A-Z][a-z]{3} Road",
     "192.0.2.17": r"2[45]\d(\.\d{1,3}){3}",
     "2a02:1810::9c1f": r"2001:db8:[0-9a-f:]+",
+    "Mühlenstraße 12a": r"[A-Z][a-z]{5}straße [1-9]\d[a-z]",
+    "Berliner Str. 5": r"[A-Z][a-z]{7} Str\. [1-9]",
+    "Calle de la Luna, 40": r"Calle de la [A-Z][a-z]{3}, [1-9]\d",
+    "Jo [at] acme [dot] org": r"[A-Z][a-z] \[at\] [a-z]{4} \[dot\] example \[dot\] org",
+    "8, rue des Érables": r"[1-9], rue des [A-Z][a-z]{6}",
+    "00:1A:2B:3C:4D:5E": r"02(:[0-9A-F]{2}){5}",
+    "aa-bb-cc-dd-ee-0f": r"02(-[0-9a-f]{2}){5}",
+}
+NAMES = {
+    "John F. Holloway spoke": "John Holloway",
+    "Dr. J.R. Quist spoke": "Quist",
+    "John Fenwick Holloway spoke": "John Fenwick Holloway",
+    "Hans von der Quist kam. Quist ging": "Hans Quist Quist",
+    "Anna-Lena Quist-Holloway, or just Holloway": "Anna Lena Quist Holloway Holloway",
+    "signed JOHN HOLLOWAY, for Holloway": "JOHN HOLLOWAY Holloway",
+    "Ask Maria Quist. Then Go": "Maria Quist",
 }
 CLEAN = [
     "Version 2.0 of 1999-12-31 costs 1,250.50 at 12:30:45, see 1.2.3.4.5 or 999.1.1.1.",
     "Order 1700000000000 and hash 1234567890123456abcdef; write to @team about std::vec::Vec.",
     "Anna went to New York. Paul Paul Paul said so, Dr and all.",
+    "WE SAW PAUL TODAY. ANNA IS NOT HERE. The draw was 04-11-23-31-38-45, in 2 Steps.",
+    "Ein Umweg 3,5 km lang; look (at) this. On the Plaza Mayor we met.",
 ]
 
 
@@ -100,7 +122,31 @@ def test_neighbouring_entities_are_told_apart_and_all_pass_the_cue():
     private_parts = [value.removesuffix(" Road") for value in SHAPES]
     assert [text[start:end] for start, end, *_ in find_mentions(text)] == private_parts
     assert find_mentions("BE68 5390 0754 7034 SWIFT BE68 5390 0754 7034 12")[1][:2] == (26, 45)
-    assert all(re.search(CUE, value) for value in [*SHAPES, "Mr. Ünal", "Анна Ким"])
+    assert all(re.search(CUE, value) for value in [*SHAPES, *NAMES, "Mr. Ünal", "Анна Ким"])
+
+
+@pytest.mark.parametrize("text", NAMES)
+def test_every_part_of_a_name_is_found(text):
+    assert [text[start:end] for start, end, *_ in find_mentions(text)] == NAMES[text].split()
+
+
+def test_a_name_on_no_list_keeps_its_last_vowel():
+    assert re.fullmatch("[a-z]{4}a", draw_surrogate(KEY, "surname", "zelda"))
+    assert re.fullmatch("[a-z]{4}o", draw_surrogate(KEY, "surname", "bruno"))
+
+
+def test_id_numbers_leave_their_reserved_range_once_it_is_crowded():
+    attempts = range(ATTEMPTS_PER_WIDENING, 30)
+    assert len({draw_surrogate(KEY, "ssn", "078051120", attempt)[0] for attempt in attempts}) > 1
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(" ".join([*SHAPES, *NAMES, *CLEAN]).split()), max_size=6))
+def test_the_cue_misses_no_mention_and_every_mention_can_be_rewritten(words):
+    text = " ".join(words)
+    for start, end, kind, value in find_mentions(text):
+        assert pc.match_substring_regex(pa.scalar(text), CUE).as_py()
+        assert in_format_of(text[start:end], kind, draw_surrogate(KEY, kind, value))
 
 
 def test_clean_and_odd_rows_come_back_unchanged(spark):
