@@ -1,9 +1,8 @@
 """The main text of web pages, by wrappers induced from the pages of each host.
 
-A host's pages are dealt into cohorts of a few dozen, which is plenty to tell template from
-content. Every page takes part in the induction of its own cohort, and a host with a third of the
-crawl spreads over the cluster like any other. Pages are parsed first, so that only their compact
-trees are shuffled.
+Every page is judged on all the pages of its host. A host with a few dozen is one cohort, which a
+single task learns from. Larger hosts are counted across the cluster by the same rules, so the
+result does not depend on which way a host takes.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from capweave.llm.batches import in_slices, whole_text
 from capweave.llm.dom import Node, parse_page
+from capweave.llm.large_sites import digest, extract_large_sites
 from capweave.llm.urls import url_host
 from capweave.llm.wrappers import extract_site
 from capweave.operators.joins import broadcast_if_small
@@ -36,26 +36,26 @@ def extract_main_text(
     left out. Character references are decoded, white space becomes single spaces, and blocks are
     joined in page order. Null markup gives an empty text. A page that is alone on its host is
     judged by its markup; pages without a host are treated as one site. Repeated rows each get a
-    row, and other columns are ignored.
+    row, and other columns are ignored. ``cohort_pages`` is the most pages that one task compares
+    with one another; it does not change the result.
     """
     rows = pages.select(
         F.struct(page_id, url).alias("page"),
-        F.xxhash64(page_id, url).alias("key"),
         F.xxhash64(url_host(url)).alias("host"),
-        in_slices(_parse, "binary", whole_text(markup)).alias("tree"),
+        whole_text(markup).alias("markup"),
     )
-    sized = rows.withColumn("place", F.monotonically_increasing_id())
-    for group in ("host", "key"):
-        cohorts = F.ceil(F.count("*") / cohort_pages).alias(f"{group}_cohorts")
-        large = materialize(rows.groupBy(group).agg(cohorts).where(f"{group}_cohorts > 1"))
-        sized = sized.join(broadcast_if_small(large), group, "left")
+    sizes = rows.groupBy("host").count()
+    large = materialize(sizes.where(F.col("count") > cohort_pages).select("host"))
+    hosts = broadcast_if_small(large)
 
-    # Only their place tells a flood of repeated rows apart. Other rows do not depend on theirs.
-    draw = F.xxhash64("key", F.when(F.isnotnull("key_cohorts"), F.col("place")))
-    cohort = F.pmod(draw, F.coalesce("host_cohorts", F.lit(1))).alias("cohort")
-    dealt = sized.select("host", cohort, "page", "tree")
-    schema = StructType([dealt.schema["page"]]).add("text", "string")
-    return dealt.groupBy("host", "cohort").applyInArrow(_extract, schema).select("page.*", "text")
+    cohorts = rows.join(hosts, "host", "left_anti").select(
+        "host", "page", in_slices(_parse, "binary", "markup").alias("tree")
+    )
+    schema = StructType([rows.schema["page"]]).add("text", "string")
+    texts = cohorts.groupBy("host").applyInArrow(_extract, schema)
+    if not large.isEmpty():
+        texts = texts.union(extract_large_sites(rows.join(hosts, "host", "semi"), cohort_pages))
+    return texts.select("page.*", "text")
 
 
 def _parse(markup: pa.Array) -> pa.Array:
@@ -64,6 +64,6 @@ def _parse(markup: pa.Array) -> pa.Array:
 
 def _extract(cohort: pa.Table) -> pa.Table:
     trees = cohort["tree"].to_pylist()
-    distinct = sorted(set(trees))
+    distinct = sorted(set(trees), key=digest)
     texts = dict(zip(distinct, extract_site([Node.unpack(tree) for tree in distinct])))
     return pa.table({"page": cohort["page"], "text": [texts[tree] for tree in trees]})

@@ -1,0 +1,359 @@
+"""Wrapper induction for hosts that have too many pages for one task.
+
+The rules are those of ``wrappers.extract_site``, with each of its counts taken by an aggregation
+over all the distinct pages of a host. A page is parsed once and its tree is set aside. The counting
+runs on its *outline*, the tree with lengths in place of texts, and on digests of its blocks.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Container, Iterator
+from itertools import compress, groupby
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from capweave.llm.batches import in_slices, with_fields
+from capweave.llm.dom import Node, parse_page
+from capweave.llm.near_duplicates import near_duplicate_groups
+from capweave.llm.shingles import Similarity
+from capweave.llm.wrappers import (
+    ENOUGH_PAGES,
+    LASTING_PAGES,
+    LASTING_SHARE,
+    MOSTLY,
+    SAME_ARTICLE,
+    SAME_LAYOUT,
+    WIDESPREAD,
+    Slot,
+    TreeMatcher,
+    Wrapper,
+    compound_siblings,
+    find_originals,
+    frame,
+    main_headings,
+    names_on,
+    prose_words,
+    wordings,
+)
+from capweave.operators.joins import broadcast_if_small
+from capweave.sources.scratch import materialize, release
+
+_PAGE = ["host", "digest"]
+_SHAPE = ["host", "shape"]
+_SLOT = ["layout", "slot"]
+_READING = ["outline", "node_slots", "facts", "template_blocks", "n_pages"]
+
+_DESCRIBED = (
+    "tree binary, digest bigint, headings bigint, names array<string>, outline string,"
+    " blocks array<struct<node int, wording bigint, chars int, link_chars int>>"
+)
+_SHAPED = "shape string, frame bigint, places array<int>, compounds array<array<int>>"
+_WEIGHED = "kept binary, weights array<struct<slot bigint, weight double, most_blocks int>>"
+
+
+def extract_large_sites(rows: DataFrame, cohort_pages: int) -> DataFrame:
+    """The ``page`` and main ``text`` of each row of ``page``, ``host`` and ``markup``."""
+    parsed = materialize(with_fields(rows, _by_row(_describe, _DESCRIBED, "markup")).drop("markup"))
+    originals = _originals(parsed, cohort_pages)
+    shaped = materialize(_with_shapes(parsed, originals))
+    shapes = materialize(_aligned_shapes(shaped))
+    pages = shaped.join(shapes, _SHAPE).withColumn(
+        "node_slots", F.transform("places", lambda place: F.col("slots")[place])
+    )
+
+    sizes = pages.groupBy("layout").agg(F.count_distinct("original").alias("n_pages"))
+    texts = materialize(_count_texts(pages))
+    slots = materialize(_judge_slots(texts, sizes).join(_record_slots(pages), _SLOT, "full"))
+    pages = pages.join(_template_blocks(pages, texts, slots), _PAGE, "left").join(sizes, "layout")
+
+    facts = slots.select(*_SLOT, "is_menu", "holds_records")
+    weighed = with_fields(_with_facts(pages, shapes, facts), _by_row(_weigh, _WEIGHED, *_READING))
+    weighed = materialize(weighed.select(*_PAGE, "layout", "kept", "weights"))
+    kept = weighed.where(F.isnotnull("kept")).select(*_PAGE, "kept")
+
+    # Where no element declares the article, the weights of all pages lead the way to it.
+    undecided = weighed.where(F.isnull("kept"))
+    if not undecided.isEmpty():
+        weights = (
+            weighed.select("layout", F.inline("weights"))
+            .groupBy(*_SLOT)
+            .agg(F.sum("weight").alias("weight"), F.max("most_blocks").alias("most_blocks"))
+        )
+        rest = pages.join(undecided, _PAGE, "semi")
+        rest = _with_facts(rest, shapes, facts.join(weights, _SLOT, "full"))
+        kept = kept.union(rest.select(*_PAGE, _by_row(_choose, "binary", *_READING)))
+    kept = materialize(kept)
+    release(originals, shaped, shapes, texts, slots, weighed)
+    return parsed.join(broadcast_if_small(kept), _PAGE).select(
+        "page", _by_row(_text, "string", "tree", "kept").alias("text")
+    )
+
+
+def digest(content: bytes | str, seed: int = 0) -> int:
+    """A hash that fits a ``bigint``. That of its packed tree also orders the pages of a host."""
+    encoded = content.encode() if isinstance(content, str) else content
+    return xxhash.xxh3_64_intdigest(encoded, seed % 2**64) >> 1
+
+
+def _originals(parsed: DataFrame, cohort_pages: int) -> DataFrame:
+    """For each page that is a later version of an article, the digest of its ``original``."""
+    group = ["host", "headings"]
+    sizes = parsed.groupBy(*group).agg(F.count_distinct("digest").alias("size"))
+    shared = materialize(sizes.where("size > 1"))
+    trees = parsed.join(broadcast_if_small(shared), group).select(*group, "size", "digest", "tree")
+    crowded = F.col("size") > cohort_pages
+
+    cohorts = trees.where(~crowded).groupBy(*group).agg(F.collect_set("tree").alias("trees"))
+    versions = _by_row(_versions, "array<struct<digest bigint, original bigint>>", "trees")
+    found = cohorts.select("host", F.inline(versions))
+    if not shared.where(crowded).isEmpty():
+        words = _by_row(_own_words, "string", "tree", F.xxhash64(*group))
+        docs = trees.where(crowded).select(F.struct(*_PAGE).alias("doc_id"), words.alias("text"))
+        groups = near_duplicate_groups(docs, Similarity(1, SAME_ARTICLE))
+        found = found.union(groups.select("doc_id.*", "component_id.digest"))
+    originals = materialize(found.where("digest <> original").distinct())
+    release(shared)
+    return originals
+
+
+def _with_shapes(parsed: DataFrame, originals: DataFrame) -> DataFrame:
+    """The distinct pages, with their ``original`` and their shape by their host's lasting names."""
+    articles = parsed.select(*_PAGE, "names").distinct().join(originals, _PAGE, "left_anti")
+    needed = F.greatest(F.lit(LASTING_PAGES), LASTING_SHARE * F.count("*")).alias("needed")
+    lasting = (
+        articles.select("host", F.explode("names").alias("name"))
+        .groupBy("host", "name")
+        .count()
+        .join(articles.groupBy("host").agg(needed), "host")
+        .where("count >= needed")
+        .groupBy("host")
+        .agg(F.concat_ws(" ", F.collect_list("name")).alias("lasting"))
+    )
+    pages = (
+        parsed.select(*_PAGE, "outline", "blocks")
+        .dropDuplicates(_PAGE)
+        .join(originals, _PAGE, "left")
+        .withColumn("original", F.coalesce("original", "digest"))
+        .join(lasting, "host", "left")
+    )
+    return with_fields(pages, _by_row(_shape, _SHAPED, "outline", "lasting")).drop("lasting")
+
+
+def _aligned_shapes(shaped: DataFrame) -> DataFrame:
+    """Each distinct shape's ``layout`` and the ``slots`` of its nodes, the commonest first."""
+    articles = F.count_if(F.col("digest") == F.col("original")).alias("articles")
+    framed = F.sum("articles").over(Window.partitionBy("host", "frame"))
+    return (
+        shaped.groupBy(*_SHAPE, "frame")
+        .agg(F.count("*").alias("pages"), F.min("digest").alias("first"), articles)
+        .repartition("host")
+        .withColumn("apart", framed >= ENOUGH_PAGES)
+        .sortWithinPartitions("host", F.desc("pages"), "first")
+        .mapInArrow(_align, "host bigint, shape string, layout bigint, slots array<bigint>")
+    )
+
+
+def _blocks(pages: DataFrame) -> DataFrame:
+    def in_slot(block: Column) -> Column:
+        return block.withField("slot", F.col("slots")[F.col("places")[block["node"]]])
+
+    return pages.select(*_PAGE, "layout", F.inline(F.transform("blocks", in_slot)))
+
+
+def _count_texts(pages: DataFrame) -> DataFrame:
+    """On how many articles each slot has each wording. One version of an article is heard."""
+    heard = pages.groupBy("host", "layout", "original").agg(F.max("digest").alias("digest"))
+    lengths = ("chars", "link_chars")
+    return (
+        _blocks(pages.join(heard, _PAGE, "semi"))
+        .groupBy("digest", *_SLOT, "wording")
+        .agg(*(F.max_by(length, "node").alias(length) for length in lengths))
+        .groupBy(*_SLOT, "wording")
+        .agg(F.count("*").alias("count"), *(F.sum(length).alias(length) for length in lengths))
+    )
+
+
+def _judge_slots(texts: DataFrame, sizes: DataFrame) -> DataFrame:
+    totals = texts.groupBy(*_SLOT).agg(
+        F.sum("count").alias("total"),
+        F.sum(F.when(F.col("count") > 1, F.col("count")).otherwise(0)).alias("recurring"),
+        (F.sum("link_chars") >= MOSTLY * F.sum("chars")).alias("is_menu"),
+    )
+    needed = F.greatest(MOSTLY * F.col("total"), WIDESPREAD * F.col("n_pages"))
+    return totals.join(sizes, "layout").withColumn("constant", F.col("recurring") >= needed)
+
+
+def _record_slots(pages: DataFrame) -> DataFrame:
+    def in_slots(places: Column) -> Column:
+        return F.transform(places, lambda place: F.col("slots")[place])
+
+    return (
+        pages.select("digest", "layout", F.posexplode(F.transform("compounds", in_slots)))
+        .select("digest", "layout", "pos", F.explode("col").alias("slot"))
+        .groupBy("digest", "pos", *_SLOT)
+        .count()
+        .groupBy(*_SLOT)
+        .agg((F.max("count") > 1).alias("holds_records"))
+    )
+
+
+def _template_blocks(pages: DataFrame, texts: DataFrame, slots: DataFrame) -> DataFrame:
+    everywhere = (F.col("count") == F.col("n_pages")) & (F.col("n_pages") >= ENOUGH_PAGES)
+    template = texts.where("count > 1").join(slots, _SLOT).where(F.col("constant") | everywhere)
+    return (
+        _blocks(pages)
+        .join(template, [*_SLOT, "wording"], "semi")
+        .groupBy(*_PAGE)
+        .agg(F.collect_list("node").alias("template_blocks"))
+    )
+
+
+def _with_facts(pages: DataFrame, shapes: DataFrame, facts: DataFrame) -> DataFrame:
+    """Give each page what is known about its own slots, as fields of ``Slot`` in JSON."""
+    fields = F.struct(*facts.drop("layout").columns)
+    known = (
+        shapes.select("layout", F.md5("shape").alias("key"), F.array_distinct("slots").alias("own"))
+        .select("layout", "key", F.explode("own").alias("slot"))
+        .join(facts, _SLOT, "left")
+        .groupBy("layout", "key")
+        .agg(F.to_json(F.collect_list(fields)).alias("facts"))
+    )
+    return pages.withColumn("key", F.md5("shape")).join(known, ["layout", "key"])
+
+
+def _by_row(function: Callable, returns: str, *columns: Column | str) -> Column:
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def apply(*arrays: pa.Array) -> pa.Array:
+        return pa.array([*map(function, *(array.to_pylist() for array in arrays))], arrow_type)
+
+    return in_slices(apply, returns, *columns)
+
+
+def _describe(markup: str) -> tuple:
+    page = parse_page(markup)
+    tree, worded = page.pack(), dict(wordings(page))
+    blocks = [
+        (at, digest(worded[node]), len(node.text), node.link_chars)
+        for at, node in enumerate(page.walk())
+        if node.text
+    ]
+    headings = digest("\n".join(main_headings(page)))
+    return tree, digest(tree), headings, sorted(names_on(page)), json.dumps(_outline(page)), blocks
+
+
+def _outline(node: Node) -> list:
+    return [node.tag, node.name, len(node.text), node.link_chars, [*map(_outline, node.children)]]
+
+
+def _blank_page(outline: list) -> Node:
+    tag, name, chars, link_chars, children = outline
+    return Node(tag, name, " " * chars, link_chars, [*map(_blank_page, children)])
+
+
+def _versions(trees: list[bytes]) -> list[tuple[int, int]]:
+    digests = {Node.unpack(tree): digest(tree) for tree in sorted(trees, key=digest)}
+    return [(digests[page], digests[first]) for page, first in find_originals([*digests]).items()]
+
+
+def _own_words(tree: bytes, group: int) -> str:
+    """A page's words, spelled so that no other group has them. Pages without words are alike."""
+    words = sorted(prose_words(Node.unpack(tree))) or [""]
+    return " ".join(f"{digest(word, group):x}" for word in words)
+
+
+def _shape(outline: str, lasting: str | None) -> tuple:
+    page = _blank_page(json.loads(outline))
+    shape, places = _folded(page, set((lasting or "").split()))
+    place_of = dict(zip(page.walk(), places))
+    compounds = [[*map(place_of.get, siblings)] for siblings in compound_siblings(page)]
+    return json.dumps(shape), digest(frame(page)), places, compounds
+
+
+def _folded(node: Node, lasting: Container[str]) -> tuple[list, list[int]]:
+    """A tree's shape, and the place of each of its nodes in that shape, both in page order."""
+    shapes, places, size = [], [0], 1
+    folded = [_folded(child, lasting) for child in node.children]
+    for (shape, inner), run in groupby(folded):
+        shapes.append(shape)
+        places += [size + place for place in inner] * len([*run])
+        size += inner[-1] + 1
+    names = [word for word in node.name.split() if word in lasting]
+    return [" ".join([node.tag, *names]), shapes], places
+
+
+def _shape_tree(shape: list) -> Node:
+    return Node(shape[0], children=[*map(_shape_tree, shape[1])])
+
+
+def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shapes stream past, and only the templates of the current host are held."""
+    current, templates = None, {}
+    for batch in batches:
+        layouts, slots = [], []
+        columns = (batch[name].to_pylist() for name in (*_SHAPE, "frame", "apart"))
+        for host, shape, own_frame, apart in zip(*columns):
+            if host != current:
+                current, templates = host, {}
+            tree, matcher = _shape_tree(json.loads(shape)), TreeMatcher()
+            similar = (
+                other
+                for other, (other_frame, _) in templates.items()
+                if other_frame == own_frame or not apart
+                if matcher.similarity(matcher.shape(tree), matcher.shape(other)) >= SAME_LAYOUT
+            )
+            template = next(similar, tree)
+            root, placed = Slot(), {}
+            matcher.align(tree, matcher.shape(template), root, placed)
+            paths = dict(_paths(root))
+            _, layout = templates.setdefault(template, (own_frame, digest(shape, host)))
+            layouts.append(layout)
+            slots.append([paths[placed[node]] for node in tree.walk()])
+        found = pa.array(layouts, pa.int64()), pa.array(slots, pa.list_(pa.int64()))
+        yield pa.record_batch([batch["host"], batch["shape"], *found], [*_SHAPE, "layout", "slots"])
+
+
+def _paths(slot: Slot, path: int = 0) -> Iterator[tuple[Slot, int]]:
+    """Each slot with a digest of the way to it, which is the same in every task."""
+    yield slot, path
+    for key, inner in slot.children.items():
+        yield from _paths(inner, digest(repr(key), path))
+
+
+def _wrap(
+    outline: str, node_slots: list[int], facts: str, template: list[int] | None, n_pages: int
+) -> tuple[Node, Wrapper, dict[int, Slot]]:
+    page = _blank_page(json.loads(outline))
+    nodes = [*page.walk()]
+    slots = {fact.pop("slot"): Slot(**fact) for fact in json.loads(facts)}
+    placed = {node: slots[path] for node, path in zip(nodes, node_slots)}
+    return page, Wrapper([page], placed, {nodes[at] for at in template or ()}, n_pages), slots
+
+
+def _weigh(*reading: object) -> tuple:
+    page, wrapper, slots = _wrap(*reading)
+    wrapper.weigh(page)
+    weights = [(path, slot.weight, slot.most_blocks) for path, slot in slots.items() if slot.weight]
+    return _kept_bits(page, wrapper) if wrapper.article(page) else None, weights
+
+
+def _choose(*reading: object) -> bytes:
+    page, wrapper, _ = _wrap(*reading)
+    return _kept_bits(page, wrapper)
+
+
+def _kept_bits(page: Node, wrapper: Wrapper) -> bytes:
+    kept = set(wrapper.main_blocks(page))
+    return np.packbits(np.array([block in kept for block in page.blocks()], bool)).tobytes()
+
+
+def _text(tree: bytes, kept: bytes) -> str:
+    bits = np.unpackbits(np.frombuffer(kept, np.uint8))
+    return " ".join(block.text for block in compress(Node.unpack(tree).blocks(), bits))

@@ -27,6 +27,8 @@ ENOUGH_PAGES = 5
 SAME_ARTICLE = 0.8
 # Recurring texts make a slot constant only if they are on this share of the pages.
 WIDESPREAD = 0.2
+# A class or id tells layouts apart only if it is on so many pages, and on this share of them.
+LASTING_PAGES, LASTING_SHARE = 2, 1 / 8
 # The share of an element's varying text that makes one child the article. Less is enough for the
 # child with the title, provided that it has more blocks than a mere heading with a byline.
 DOMINANT, TITLED = 0.6, 0.2
@@ -51,6 +53,7 @@ class Slot:
     chars: int = 0
     link_chars: int = 0
     constant: bool = False
+    is_menu: bool = False
     holds_records: bool = False
     most_blocks: int = 0
     weight: float = 0.0
@@ -138,89 +141,98 @@ class TreeMatcher:
 
 
 class Wrapper:
-    """What the pages of one layout teach about it."""
+    """What the ``n_pages`` articles of one layout teach about it, applied to some of its pages."""
 
     def __init__(
         self,
         pages: Sequence[Node],
+        slots: Mapping[Node, Slot],
+        template_blocks: Container[Node],
+        n_pages: int,
+    ) -> None:
+        self._slots, self._template_blocks, self._n_pages = slots, template_blocks, n_pages
+        self._varying: dict[Node, int] = {}
+        for page in pages:
+            self._measure(page)
+        self._titled = {node for page in pages for node in self._way_to_title(page)}
+
+    @classmethod
+    def learn(
+        cls,
+        pages: Sequence[Node],
         originals: Mapping[Node, Node],
         template: int,
         matcher: TreeMatcher,
-    ) -> None:
-        self._wordings = dict(pair for page in pages for pair in _wordings(page))
-        self._slots: dict[Node, Slot] = {}
+    ) -> Wrapper:
+        """The wrapper of a layout whose pages are all at hand."""
+        worded = dict(pair for page in pages for pair in wordings(page))
+        slots: dict[Node, Slot] = {}
         root = Slot()
         for page in pages:
-            matcher.align(page, template, root, self._slots)
+            matcher.align(page, template, root, slots)
+            for siblings in compound_siblings(page):
+                for slot, count in Counter(map(slots.get, siblings)).items():
+                    slot.holds_records |= count > 1
 
         # Versions of a page are heard once, or their article would pass for template.
         distinct = {originals[page]: page for page in pages}.values()
-        self._n_pages = len(distinct)
         for page in distinct:
-            filled = {(self._slots[block], self._wordings[block]): block for block in page.blocks()}
+            filled = {(slots[block], worded[block]): block for block in page.blocks()}
             for (slot, wording), block in filled.items():
                 slot.texts[wording] += 1
                 slot.chars += len(block.text)
                 slot.link_chars += block.link_chars
-        for slot in set(self._slots.values()):
+        for slot in set(slots.values()):
             recurring = sum(count for count in slot.texts.values() if count > 1)
-            needed = max(MOSTLY * slot.texts.total(), WIDESPREAD * self._n_pages)
+            needed = max(MOSTLY * slot.texts.total(), WIDESPREAD * len(distinct))
             slot.constant = recurring >= needed
-        self._varying: dict[Node, int] = {}
-        for page in pages:
-            self._measure(page)
+            slot.is_menu = slot.link_chars >= MOSTLY * slot.chars
+
+        def is_template(block: Node) -> bool:
+            count = slots[block].texts[worded[block]]
+            return count > 1 if slots[block].constant else count == len(distinct) >= ENOUGH_PAGES
+
+        wrapper = cls(pages, slots, set(filter(is_template, worded)), len(distinct))
         for page in pages:
-            self._weigh(page)
-        self._titled = {node for page in pages for node in self._way_to_title(page)}
+            wrapper.weigh(page)
+        return wrapper
 
     def extract(self, page: Node) -> str:
-        """The main text of one of the pages: its article without template and lists of links."""
-        region = self._article(page) or self._descend(page)
+        """The main text of one of the pages."""
+        return " ".join(block.text for block in self.main_blocks(page))
+
+    def main_blocks(self, page: Node) -> list[Node]:
+        """The blocks of a page's article, without template and lists of links."""
+        region = self.article(page) or self._descend(page)
         blocks = [block for part in region for block in part.blocks()]
         headings = (node for part in region for node in part.walk() if node.tag in HEADINGS)
         levels = {block: heading.tag for heading in headings for block in heading.blocks()}
-        template = {block for block in blocks if self._is_template(block)}
+        template = {block for block in blocks if block in self._template_blocks}
         if region[-1].tag == "article" or self._n_pages < ENOUGH_PAGES:
             # Versions of one article share their title and most of their text.
             if region != [page]:
                 template -= {block for block, level in levels.items() if level == "h1"}
             if _length(template) > MOSTLY * _length(blocks):
                 template.clear()
-        return " ".join(
-            block.text
+        return [
+            block
             for block in blocks
             if block not in template and (block in levels or not self._is_menu(block))
-        )
-
-    def _is_template(self, block: Node) -> bool:
-        slot = self._slots[block]
-        count = slot.texts[self._wordings[block]]
-        return count > 1 if slot.constant else count == self._n_pages >= ENOUGH_PAGES
+        ]
 
     def _is_menu(self, block: Node) -> bool:
-        slot = self._slots[block]
-        return block.link_chars > 0 and slot.link_chars >= MOSTLY * slot.chars
+        return block.link_chars > 0 and self._slots[block].is_menu
 
     def _measure(self, node: Node) -> int:
-        """Note the varying text outside links below each node, and which slots hold records.
-
-        Records are siblings in one slot that have several parts each, but no heading.
-        """
-        own = len(node.text) - node.link_chars if node.text and not self._is_template(node) else 0
+        """Note the varying text outside links below each node."""
+        own = 0 if node in self._template_blocks else len(node.text) - node.link_chars
         self._varying[node] = own + sum(map(self._measure, node.children))
-        compound = Counter(
-            self._slots[child]
-            for child in node.children
-            if len(child.children) > 1 and HEADINGS.isdisjoint(part.tag for part in child.children)
-        )
-        for slot, count in compound.items():
-            slot.holds_records |= count > 1
         return self._varying[node]
 
-    def _weigh(self, node: Node) -> tuple[float, int]:
+    def weigh(self, node: Node) -> tuple[float, int]:
         """Add a node's varying text to the weight of its slot, and count its varying blocks."""
         own = [(self._varying[node], int(self._varying[node] > 0))]
-        weight, blocks = map(sum, zip(*(map(self._weigh, node.children) if node.children else own)))
+        weight, blocks = map(sum, zip(*(map(self.weigh, node.children) if node.children else own)))
         slot = self._slots[node]
         weight *= RECORD_WEIGHT if slot.holds_records else 1
         slot.weight, slot.most_blocks = slot.weight + weight, max(slot.most_blocks, blocks)
@@ -235,7 +247,7 @@ class Wrapper:
             way.append(parents[way[-1]])
         return way
 
-    def _article(self, page: Node) -> list[Node]:
+    def article(self, page: Node) -> list[Node]:
         """The best ``<article>``, unless such elements are only teasers beside the content."""
         ranked = [
             (node in self._titled, self._varying[node], node)
@@ -283,38 +295,87 @@ class Wrapper:
 
 
 def extract_site(pages: Sequence[Node]) -> list[str]:
-    """The main text of each of a site's pages. The commonest shapes become the templates."""
-    originals = _originals(pages)
+    """The main text of each of a site's pages. The commonest shapes become the templates.
+
+    A frame that enough articles share keeps to templates of its own, so that a rare layout is not
+    outvoted by a common one that resembles it.
+    """
+    originals = find_originals(pages)
     distinct = set(originals.values())
-    names = Counter(word for page in distinct for word in _names_on(page))
-    lasting = max(2, len(distinct) / 8)
+    names = Counter(word for page in distinct for word in names_on(page))
+    lasting = max(LASTING_PAGES, LASTING_SHARE * len(distinct))
     matcher = TreeMatcher({word for word, count in names.items() if count < lasting})
+    frames = {matcher.shape(page): frame(page) for page in pages}
+    framed = Counter(frames[matcher.shape(page)] for page in distinct)
     template_of: dict[int, int] = {}
     for shape, _ in Counter(map(matcher.shape, pages)).most_common():
-        known = dict.fromkeys(template_of.values())
+        known = [*dict.fromkeys(template_of.values())]
+        if framed[frames[shape]] >= ENOUGH_PAGES:
+            known = [other for other in known if frames[other] == frames[shape]]
         similar = (other for other in known if matcher.similarity(shape, other) >= SAME_LAYOUT)
         template_of[shape] = next(similar, shape)
 
     layouts: dict[int, list[Node]] = {}
     for page in pages:
         layouts.setdefault(template_of[matcher.shape(page)], []).append(page)
-    wrappers = {shape: Wrapper(own, originals, shape, matcher) for shape, own in layouts.items()}
+    wrappers = {
+        shape: Wrapper.learn(own, originals, shape, matcher) for shape, own in layouts.items()
+    }
     return [wrappers[template_of[matcher.shape(page)]].extract(page) for page in pages]
 
 
-def _originals(pages: Sequence[Node]) -> dict[Node, Node]:
-    """For each page, the first one of which it is a copy or a near copy, or else itself."""
-    heard: dict[tuple[str, ...], dict[Node, set[str]]] = {}
-    originals = {}
-    for page in pages:
-        headings = (node for node in page.walk() if node.tag in ("h1", "h2"))
-        earlier = heard.setdefault(tuple(b.text for node in headings for b in node.blocks()), {})
-        prose = (block.text for block in page.blocks() if 2 * block.link_chars < len(block.text))
-        words = set(" ".join(prose).split())
-        alike = (other for other, known in earlier.items() if _are_alike(words, known))
-        originals[page] = next(alike, page)
-        earlier.setdefault(originals[page], words)
-    return originals
+def frame(node: Node) -> str:
+    """How the filled containers of a tree are nested, down to any ``<article>``."""
+    parts = (
+        frame(child) if child.tag in CONTAINERS and child.children else ""
+        for child in (node.children if node.tag != "article" else ())
+    )
+    return f"{node.tag}({''.join(part for part, _ in groupby(parts))})"
+
+
+def find_originals(pages: Sequence[Node]) -> dict[Node, Node]:
+    """For each page, the first one that a chain of copies or near copies links it with."""
+    words = [prose_words(page) for page in pages]
+    heard: dict[tuple[str, ...], dict[int, list[int]]] = {}
+    for at, page in enumerate(pages):
+        families = heard.setdefault(main_headings(page), {})
+        alike = [
+            first
+            for first, family in families.items()
+            if any(_are_alike(words[at], words[other]) for other in family)
+        ]
+        merged = [other for first in alike for other in families.pop(first)]
+        families[min(alike, default=at)] = [*merged, at]
+    return {
+        pages[at]: pages[first]
+        for families in heard.values()
+        for first, family in families.items()
+        for at in family
+    }
+
+
+def main_headings(page: Node) -> tuple[str, ...]:
+    """The texts of the two highest ranks of headings, which versions of an article share."""
+    headings = (node for node in page.walk() if node.tag in ("h1", "h2"))
+    return tuple(block.text for node in headings for block in node.blocks())
+
+
+def prose_words(page: Node) -> set[str]:
+    """The words of the blocks that are not mostly links."""
+    prose = (block.text for block in page.blocks() if 2 * block.link_chars < len(block.text))
+    return set(" ".join(prose).split())
+
+
+def compound_siblings(page: Node) -> Iterator[list[Node]]:
+    """Siblings that have several parts each, but no heading. Those in one slot are records."""
+    for node in page.walk():
+        compound = [
+            child
+            for child in node.children
+            if len(child.children) > 1 and HEADINGS.isdisjoint(part.tag for part in child.children)
+        ]
+        if len(compound) > 1:
+            yield compound
 
 
 def _are_alike(words: set[str], others: set[str]) -> bool:
@@ -322,7 +383,7 @@ def _are_alike(words: set[str], others: set[str]) -> bool:
     return shared >= SAME_ARTICLE * (len(words) + len(others) - shared)
 
 
-def _wordings(node: Node, in_article: bool = False) -> Iterator[tuple[Node, str]]:
+def wordings(node: Node, in_article: bool = False) -> Iterator[tuple[Node, str]]:
     """Each block, with the text by which it is compared across pages.
 
     A loose line outside any article goes without its numbers, so that a counter or a date does not
@@ -331,14 +392,15 @@ def _wordings(node: Node, in_article: bool = False) -> Iterator[tuple[Node, str]
     in_article |= node.tag == "article"
     for child in node.children:
         if child.children:
-            yield from _wordings(child, in_article)
+            yield from wordings(child, in_article)
         elif node.tag == "div" and not in_article and _NOTICE.match(child.text):
             yield child, _NUMBER.sub("0", child.text)
         else:
             yield child, child.text
 
 
-def _names_on(page: Node) -> set[str]:
+def names_on(page: Node) -> set[str]:
+    """The words of all classes and ids."""
     return {word for node in page.walk() for word in node.name.split()}
 
 

@@ -196,7 +196,7 @@ def test_single_pages(markup, text):
 
 
 @pytest.mark.usefixtures("either_size")
-def test_a_hot_host_is_split_into_cohorts_and_odd_rows_get_a_row(spark):
+def test_a_hot_host_is_spread_over_tasks_and_odd_rows_get_a_row(spark):
     pages = [(f"http://hot.net/{n}", *page) for n, page in enumerate(site("nameless", 150))]
     pages += [(f"http://small.net/{n}", *page) for n, page in enumerate(site("table", 3, 1))]
     pages += [(None, "<p>lost", "lost"), ("no url", None, ""), ("http://hot.net/", "", "")]
@@ -205,3 +205,30 @@ def test_a_hot_host_is_split_into_cohorts_and_odd_rows_get_a_row(spark):
     crawl = table(spark, "page_id bigint, url string, html string, text string", rows)
     assert_rows(extract_main_text(crawl, cohort_pages=20), crawl.drop("html"))
     assert extract_main_text(crawl.limit(0)).isEmpty()
+
+
+def crawl_of(spark, **hosts):
+    rows = [
+        (n, f"http://{host}.net/{n}", *page)
+        for host, pages in hosts.items()
+        for n, page in enumerate(pages)
+    ]
+    return table(spark, "page_id bigint, url string, html string, text string", rows)
+
+
+def test_a_layout_on_one_page_in_a_hundred_loses_its_template(spark):
+    rare = site("nameless", 6, 1)
+    crawl = crawl_of(
+        spark, unlike=site("semantic", 600) + rare, alike=site("notices with counters", 600) + rare
+    )
+    assert_rows(extract_main_text(crawl), crawl.drop("html"))
+
+
+def test_a_host_counted_across_tasks_reads_as_it_does_in_one(spark):
+    layouts = [*LAYOUTS.values(), *DISGUISED.values(), f"<div>{{body}}<p>{NOTICE}</div>"]
+    hosts = {f"site{n}": [page[0] for page in site(one, 7, n)] for n, one in enumerate(layouts)}
+    for n, markups in enumerate(hosts.values()):
+        markups += [markups[0].replace("<p>", f"<p>v{v} ") for v in range(2 + n % 2 * 20)]
+    hosts["mixed"] = [markup for markups in hosts.values() for markup in markups]
+    crawl = crawl_of(spark, **{host: [(one, None) for one in own] for host, own in hosts.items()})
+    assert_rows(extract_main_text(crawl, 4), extract_main_text(crawl, len(hosts["mixed"])))
