@@ -90,38 +90,39 @@ class CollisionIndex:
         self.verified = 0
 
     def search(
-        self, ids: np.ndarray, queries: np.ndarray, k: int, depth: int | None = None
+        self, ids: np.ndarray, queries: np.ndarray, k: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each query its id, and the ids and scores of the ``k`` best vectors but its own.
 
-        A query is finished once ``depth`` (default: ``k``) verified vectors lie within its radius.
+        A query is finished once ``k`` verified vectors lie within its radius, since any one block
+        may hold all of its best.
         A few queries go first, and the others start from a radius that those needed.
         """
         norms = np.hypot.reduce(np.abs(queries), axis=1)
         centres = self._directions[:, :-1] @ (queries / norms[:, None]).T
         searches = [_Search(*parts) for parts in zip(ids, queries, norms, centres.T)]
         pilots, others = searches[:_PILOT_QUERIES], searches[_PILOT_QUERIES:]
-        self._finish(pilots, k, depth or k)
+        self._finish(pilots, k)
         usual_radius = np.quantile([search.radius for search in pilots], 0.25)
         for search in others:
             search.radius = usual_radius
-        self._finish(others, k, depth or k)
+        self._finish(others, k)
         for search in searches:
             yield np.full(len(search.best), search.id), self._ids[search.best], search.scores
 
-    def _finish(self, pending: list[_Search], k: int, depth: int) -> None:
+    def _finish(self, pending: list[_Search], k: int) -> None:
         while pending:
             pending = [
                 search
                 for search, first, span in zip(pending, *self._windows(pending))
-                if not self._advance(search, self._collisions(first, span), k, depth)
+                if not self._advance(search, self._collisions(first, span), k)
             ]
 
-    def _advance(self, search: _Search, collisions: np.ndarray, k: int, depth: int) -> bool:
+    def _advance(self, search: _Search, collisions: np.ndarray, k: int) -> bool:
         """Verify the vectors that have newly passed the threshold, then finish or widen."""
         others = self._ids != search.id
         candidates = np.count_nonzero(others)
-        needed = depth if candidates > k else candidates
+        needed = min(k, candidates)
         frequent = others & (collisions >= self._threshold)
         self._verify(search, np.flatnonzero(frequent & ~search.verified), k)
         search.verified = search.verified | frequent
@@ -189,7 +190,7 @@ def largest_inner_products(
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(asked) and len(indexed):
             index = CollisionIndex(*_as_arrays(indexed.sort_by("id")), hashing)
-            found += index.search(*_as_arrays(asked.sort_by("id")), k, _depth(k, vector_blocks))
+            found += index.search(*_as_arrays(asked.sort_by("id")), k)
         return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
 
     asked, indexed = _usable(queries, vec_id, vector), _usable(vectors, vec_id, vector)
@@ -212,12 +213,6 @@ def largest_inner_products(
     return ranked.where(F.col("rank") <= k)
 
 
-def _depth(k: int, blocks: int) -> int:
-    """How many of a query's best ``k`` one block may hold, as blocks are dealt at random."""
-    expected = k / blocks
-    return min(k, math.ceil(expected + 2 * math.sqrt(expected)))
-
-
 def _usable(df: DataFrame, vec_id: str, vector: str) -> DataFrame:
     rows = df.select(
         F.col(vec_id).cast("long").alias("id"),

@@ -6,7 +6,9 @@ from math import inf, nan
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from capweave.llm import neighbours
 from capweave.llm.neighbours import CollisionIndex, Hashing, largest_inner_products
 from tests.support import assert_rows, physical_plan, table
 
@@ -40,6 +42,19 @@ def test_recall_is_high_and_scores_are_exact_across_blocks(spark, kind):
     assert hits / len(rows) >= 0.95
 
 
+def test_neighbours_that_share_one_of_many_blocks_with_a_nearer_one_are_found(spark, monkeypatch):
+    points = cloud("sphere", 120 * 40, np.random.default_rng(3))
+    one_block = spark.range(1, len(points)).where("pmod(hash(id), 120) = 0")
+    planted = [row.id for row in one_block.collect()][:20]
+    for vec_id, spread in zip(planted, [0.01, *np.linspace(0.5, 0.8, 19)], strict=True):
+        near = points[0] + spread * points[vec_id]
+        points[vec_id] = near / np.linalg.norm(near)
+    vectors = table(spark, VECTORS, list(enumerate(points.tolist())))
+    monkeypatch.setattr(neighbours, "_own_block", lambda blocks: F.pmod(F.hash("id"), F.lit(blocks)))
+    found = largest_inner_products(vectors.where("vec_id = 0"), vectors, 20, block_vectors=40)
+    assert {row.vec_id for row in found.collect()} == set(planted)
+
+
 def test_only_a_small_share_of_the_vectors_is_verified():
     points = cloud("sphere", 8000, np.random.default_rng(2))
     index = CollisionIndex(np.arange(8000), points, Hashing())
