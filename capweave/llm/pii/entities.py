@@ -5,7 +5,6 @@ from __future__ import annotations
 import ipaddress
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 from capweave.llm.pii.names import (
@@ -19,9 +18,6 @@ from capweave.llm.pii.names import (
     TITLES,
 )
 
-# The most words of a name, and the most with its title and initials.
-NAME_PARTS, NAME_WORDS = 3, 6
-
 
 def any_of(words: Iterable[str]) -> str:
     """A pattern that matches each of the words."""
@@ -162,13 +158,14 @@ def _canonical(kind: str, written: str) -> str | None:
 def _names(text: str) -> Iterator[Mention]:
     """Names introduced by a title or a known given name, and their parts wherever they recur."""
     words = [word for word in _CAPITALISED.finditer(text) if word[0][0].isupper()]
-    parts = {
-        piece
-        for at, word in enumerate(words)
-        if not _OPENERS.isdisjoint(word[0].split("-"))
-        for part in _name_opened_by(words, at)
-        for piece in part.lower().split("-")
-    }
+    parts: set[str] = set()
+    covered = 0
+    for at, word in enumerate(words):
+        # A given name within a name opens nothing new. Passing over it keeps the work linear.
+        if word.start() >= covered and not _OPENERS.isdisjoint(word[0].split("-")):
+            for part in _name_opened_by(words, at):
+                parts.update(part[0].lower().split("-"))
+                covered = part.end()
     for word in words if parts else ():
         for piece in _UNHYPHENATED.finditer(text, *word.span()):
             lower = piece[0].lower()
@@ -180,22 +177,25 @@ def _names(text: str) -> Iterator[Mention]:
                 yield Mention(piece.start(), piece.end() - len(ending), "surname", stem)
 
 
-def _name_opened_by(words: Sequence[re.Match[str]], at: int) -> list[str]:
+def _name_opened_by(words: Sequence[re.Match[str]], at: int) -> list[re.Match[str]]:
     """The parts of the name that starts at a title or given name, without initials or particles."""
     opener = words[at][0]
     titled = opener in TITLES
-    parts = [] if titled else [opener]
-    for before, word in pairwise(words[at : at + NAME_WORDS]):
+    parts = [] if titled else [words[at]]
+    for place in range(at + 1, len(words)):
+        before, word = words[place - 1], words[place]
         ends = word[0] in TITLES or word[0] == before[0] or parts and word[0] in STREET_TYPES
         if ends or not _in_one_name(before, word):
             break
         if len(word[0]) > 1:
-            parts.append(word[0])
+            parts.append(word)
+        if opener.isupper() and len(parts) > 2:
+            break
     if opener.isupper():
         # In a passage of capitals, nothing tells a surname from any other word.
         shouting = at > 0 and words[at - 1][0].isupper() and _in_one_name(words[at - 1], words[at])
-        return parts if len(parts) == 2 and parts[1].isupper() and not shouting else []
-    return parts[:NAME_PARTS] if titled or len(parts) > 1 else []
+        return parts if len(parts) == 2 and parts[1][0].isupper() and not shouting else []
+    return parts if titled or len(parts) > 1 else []
 
 
 def _in_one_name(before: re.Match[str], word: re.Match[str]) -> bool:

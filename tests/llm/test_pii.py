@@ -47,6 +47,11 @@ NAMES = {
     "Anna-Lena Quist-Holloway, or just Holloway": "Anna Lena Quist Holloway Holloway",
     "signed JOHN HOLLOWAY, for Holloway": "JOHN HOLLOWAY Holloway",
     "Ask Maria Quist. Then Go": "Maria Quist",
+    "Maria Zelda Fenwick Quist spoke. Quist left": "Maria Zelda Fenwick Quist Quist",
+    "Dr. A. B. C. D. E. Quist spoke": "Quist",
+    "John Bruno Fenwick Osric Tamlin Wendel de la Quist Holloway spoke": (
+        "John Bruno Fenwick Osric Tamlin Wendel Quist Holloway"
+    ),
 }
 CLEAN = [
     "Version 2.0 of 1999-12-31 costs 1,250.50 at 12:30:45, see 1.2.3.4.5 or 999.1.1.1.",
@@ -130,6 +135,10 @@ def test_every_part_of_a_name_is_found(text):
     assert [text[start:end] for start, end, *_ in find_mentions(text)] == NAMES[text].split()
 
 
+def test_a_very_long_run_of_names_is_found_to_its_end():
+    assert len(find_mentions("Maria John " * 20_000 + "Zelda Fenwick Quist")) == 40_003
+
+
 def test_a_name_on_no_list_keeps_its_last_vowel():
     assert re.fullmatch("[a-z]{4}a", draw_surrogate(KEY, "surname", "zelda"))
     assert re.fullmatch("[a-z]{4}o", draw_surrogate(KEY, "surname", "bruno"))
