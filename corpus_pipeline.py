@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capweave.llm import jobs
-from capweave.llm.bpe import BpeCodec, with_token_ids
+from capweave.llm.bpe import BpeCodec, with_decoded_text, with_token_ids
 from capweave.llm.mixing import mix_sources, repeating_weights
 from capweave.llm.near_duplicates import drop_near_duplicates
 from capweave.llm.pii.rewriting import replace_personal_data
@@ -47,9 +47,14 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``. A null text has no tokens."""
-    encoded = with_token_ids(docs, BpeCodec.load(jobs.TOKENIZER))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Replace each text by its ``token_ids``, ``n_tokens`` and ``decoded_sha256``.
+
+    The digest is that of the text to which the ids decode. A null text has no tokens.
+    """
+    codec, digest = BpeCodec.load(jobs.TOKENIZER), "decoded_sha256"
+    encoded = with_token_ids(docs, codec).drop("text")
+    counted = encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return with_decoded_text(counted, codec, output=digest).withColumn(digest, F.sha2(digest, 256))
 
 
 STAGES = [

@@ -150,6 +150,17 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, small_dir, name,
     assert_rows(result.select(*clashes).distinct(), [clashes])
 
 
+def test_the_last_stage_decodes_the_ids_that_it_returns(spark, small_dir):
+    package, expected = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{jobs.TOKENIZER}"), []
+    texts = list(enumerate([None, "", *by_id(small_dir, "documents", "text").values()]))
+    for doc_id, text in texts:
+        ids = package.encode(text or "", add_special_tokens=False).ids
+        digest = hashlib.sha256(package.decode(ids, False).encode()).hexdigest()
+        expected.append((doc_id, ids, len(ids), digest))
+    docs = table(spark, "doc_id bigint, text string", texts)
+    assert sorted(corpus_pipeline.encode_tokens(spark, docs, small_dir).collect()) == expected
+
+
 def test_the_pipeline_takes_a_table_without_rows(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).collect() == []
 
