@@ -14,6 +14,7 @@ import re
 import struct
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, decoders, normalizers, pre_tokenizers
 
-from capweave.llm.batches import in_slices, list_array, share, whole_text
+from capweave.llm.batches import in_slices, list_array, share, struct_array, whole_text, with_fields
 
 ID_TYPE = np.dtype("<u4")
-CACHED_CHUNKS = 400_000
+CACHE_BYTES = 48 << 20
 LONGEST_CACHED_CHUNK = 48
+# What Python needs for an entry, besides its characters and its ids.
+_ENTRY_BYTES = 130
 
 # The Latin, Greek and Cyrillic letters.
 COMMON_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
@@ -104,18 +107,23 @@ class WordSplitter:
 
 
 class _ChunkCache(dict):
-    """The ids of short chunks. It is bounded, and starts afresh at times to follow the texts."""
+    """The ids of short chunks, in about ``CACHE_BYTES`` at most.
+
+    It starts afresh once it has been offered ten times as much, so as to follow the texts.
+    """
 
     def __init__(self, encode: Callable[[str], bytes]) -> None:
-        self._encode, self._misses = encode, 0
+        self._encode, self._offered = encode, 0
 
     def __missing__(self, chunk: str) -> bytes:
-        self._misses += 1
-        if self._misses % (10 * CACHED_CHUNKS) == 0:
-            self.clear()
         packed = self._encode(chunk)
-        if len(chunk) <= LONGEST_CACHED_CHUNK and len(self) < CACHED_CHUNKS:
-            self[chunk] = packed
+        if len(chunk) <= LONGEST_CACHED_CHUNK:
+            self._offered += _ENTRY_BYTES + len(chunk) + len(packed)
+            if self._offered <= CACHE_BYTES:
+                self[chunk] = packed
+            elif self._offered > 10 * CACHE_BYTES:
+                self.clear()
+                self._offered = 0
         return packed
 
 
@@ -135,7 +143,9 @@ class BpeCodec:
         self._spellings = pa.array(map(spelling.get, range(max(spelling) + 1)), pa.string())
         longest_first = sorted(self.added_tokens, key=len, reverse=True)
         self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._cache = _ChunkCache(self._encode_chunk)
+        # The cache must not refer back to the codec, or both would outlive the job in a worker.
+        tables = self.splitter, self.vocabulary, self.merges, self.word_end
+        self._cache = _ChunkCache(partial(_encode_chunk, *tables))
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> BpeCodec:
@@ -187,13 +197,6 @@ class BpeCodec:
             return pc.binary_join(tokens, " ")
         return pa.array(map(self.decoder.decode, tokens.to_pylist()), pa.string())
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        ids = []
-        for word in self.splitter.words(chunk):
-            symbols = map(self.vocabulary.get, (*word[:-1], word[-1] + self.word_end))
-            ids += merge_symbols([one for one in symbols if one is not None], self.merges)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
 
 def with_token_ids(
     docs: DataFrame,
@@ -206,7 +209,7 @@ def with_token_ids(
 
     They are an array of integers or, if ``packed``, the bytes that training shards hold:
     little-endian unsigned 32-bit integers. Null and empty texts have no tokens. No special token
-    is added and nothing is shuffled.
+    is added and nothing is shuffled. Every row stays, repeats included; no rows give none.
     """
     shared = share(docs.sparkSession, codec)
 
@@ -230,6 +233,39 @@ def with_decoded_text(
     return docs.withColumn(output, in_slices(decode, "string", token_ids))
 
 
+def with_round_trip(
+    docs: DataFrame, codec: BpeCodec, text: str = "text", packed: bool = False
+) -> DataFrame:
+    """Add ``token_ids`` as ``with_token_ids`` does, ``n_tokens``, and what those ids ``decoded`` to.
+
+    Columns of those names are replaced. Both directions run in one Python process per task, where
+    the two separate steps take one each, with a vocabulary of its own.
+    """
+    shared = share(docs.sparkSession, codec)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoded = pa.array(map(shared.value.encode, texts.to_pylist()), pa.binary())
+        ids = _unpack(encoded)
+        return struct_array(
+            token_ids=encoded if packed else ids,
+            n_tokens=pc.list_value_length(ids).cast(pa.int64()),
+            decoded=shared.value.decode(ids),
+        )
+
+    returns = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint, decoded string"
+    return with_fields(docs, in_slices(there_and_back, returns, whole_text(text)))
+
+
+def _encode_chunk(
+    splitter: WordSplitter, vocabulary: dict[str, int], merges: Merges, word_end: str, chunk: str
+) -> bytes:
+    ids = []
+    for word in splitter.words(chunk):
+        symbols = map(vocabulary.get, (*word[:-1], word[-1] + word_end))
+        ids += merge_symbols([one for one in symbols if one is not None], merges)
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _unpack(packed: pa.Array) -> pa.ListArray:
     rows = packed.fill_null(b"")
     ids = np.frombuffer(b"".join(rows.to_pylist()), ID_TYPE).astype(np.int32)
