@@ -37,13 +37,14 @@ def with_secret_spans(
     text: str = "text",
     output: str = "secrets",
 ) -> DataFrame:
-    """Add each whole text's secrets, an array of ``kind``, ``start`` and ``end``.
-
-    Every match of the ``KNOWN_SHAPES`` is reported; spans of different kinds may overlap, and that
-    of an assignment is its value. Any other token is reported as ``random`` if the model's
-    log-likelihood ratio reaches ``min_evidence``. Positions count code points from 0 and the end is
-    exclusive. The order is by start, then as in ``KINDS``. A null text has no secrets. A column
-    called ``output`` is replaced, and nothing is shuffled.
+    """Add each whole text's secrets, an array of ``kind``, ``start``, ``end`` and ``value_start``.
+
+    Every match of the ``KNOWN_SHAPES`` is reported whole, and spans of different kinds may overlap.
+    An assignment starts at its keyword, and the secret itself at ``value_start``. Any other token
+    is reported as ``random`` if the model's log-likelihood ratio reaches ``min_evidence``.
+    Positions count code points from 0 and the end is exclusive. The order is by start, then as in
+    ``KINDS``. A null text has no secrets. Every row stays, repeats included; no rows give none. A
+    column called ``output`` is replaced, and nothing is shuffled.
     """
 
     def is_random(span: Column) -> Column:
@@ -52,17 +53,16 @@ def with_secret_spans(
         return model.log_likelihood_ratio(token) >= needed
 
     def scan(content: Column) -> Column:
-        known = F.array(*(_places(_matches(content, *shape)) for shape in KNOWN_SHAPES.values()))
-        random = _places(F.filter(_matches(content, *TOKEN_SHAPE), is_random))
-        by_kind = _let(known, lambda it: F.array_append(it, F.array_except(random, F.flatten(it))))
-        return _spans(by_kind)
+        known = F.array(*(_matches(content, *shape) for shape in KNOWN_SHAPES.values()))
+        random = F.filter(_matches(content, *TOKEN_SHAPE), is_random)
+        return _spans(_let(known, lambda it: F.array_append(it, _others(random, F.flatten(it)))))
 
     return docs.withColumn(output, _let(whole_text(text), scan))
 
 
-def spans_as_text(spans: Column) -> Column:
+def spans_as_text(spans: Column, start: str = "start") -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    described = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    described = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span[start], span.end))
     return F.array_join(described, ",")
 
 
@@ -72,17 +72,22 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _matches(text: Column, pattern: str, least_length: int) -> Column:
-    """The ``token`` and the ``end`` of each match whose group is long enough.
+    """The ``token``, ``start`` and ``end`` of each match whose group is long enough.
 
     Spark reports no positions for all matches, so the lengths of matches and gaps are added up.
     """
 
     def locate(tokens: Column) -> Column:
-        whole = F.regexp_extract_all(text, F.lit(pattern), 0)
-        gaps = F.slice(F.split(text, pattern), 1, F.size(tokens))
-        steps = F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match))
-        ends = F.when(F.size(tokens) > 0, _let(steps, _running_sums)).otherwise(F.array())
-        return F.zip_with(tokens, ends, lambda token, end: record(token=token, end=end))
+        def placed(whole: Column) -> Column:
+            gaps = F.slice(F.split(text, pattern), 1, F.size(tokens))
+            steps = F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match))
+            return F.transform(
+                _let(steps, _running_sums),
+                lambda end, at: record(token=tokens[at], start=end - F.length(whole[at]), end=end),
+            )
+
+        found = _let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
+        return F.when(F.size(tokens) > 0, found).otherwise(F.array())
 
     found = _let(F.regexp_extract_all(text, F.lit(pattern), 1), locate)
     return F.filter(found, lambda match: F.length(match["token"]) >= least_length)
@@ -99,19 +104,31 @@ def _running_sums(values: Column) -> Column:
     return F.aggregate(powers, values, widen)
 
 
-def _places(matches: Column) -> Column:
-    """Start and end in one number, which set operations can hash."""
-    return F.transform(
-        matches, lambda one: (one.end - F.length(one.token)).cast("long") * 2**32 + one.end
-    )
+def _others(tokens: Column, known: Column) -> Column:
+    """The places of those tokens that are not the secret of a known match."""
+
+    def places(matches: Column) -> Column:
+        """Length and end in one number, which set operations can hash."""
+        return F.transform(matches, lambda one: F.length(one.token).cast("long") * 2**32 + one.end)
 
+    def match(both: Column) -> Column:
+        end = both % 2**32
+        return record(token=F.lit(None), start=end - F.shiftright(both, 32), end=end)
 
-def _spans(places_by_kind: Column) -> Column:
-    def tagged(places: Column, kind: Column) -> Column:
-        return F.transform(
-            places, lambda both: record(start=F.shiftright(both, 32), kind=kind, end=both % 2**32)
-        )
+    return F.transform(F.array_except(places(tokens), places(known)), match)
 
-    ordered = F.sort_array(F.flatten(F.transform(places_by_kind, tagged)))
+
+def _spans(matches_by_kind: Column) -> Column:
+    def tagged(matches: Column, kind: Column) -> Column:
+        def one(match: Column) -> Column:
+            value = F.coalesce(match.end - F.length(match.token), match.start)
+            return record(start=match.start, kind=kind, end=match.end, value=value)
+
+        return F.transform(matches, one)
+
+    ordered = F.sort_array(F.flatten(F.transform(matches_by_kind, tagged)))
     names = F.lit(list(KINDS))
-    return F.transform(ordered, lambda it: record(kind=names[it.kind], start=it.start, end=it.end))
+    return F.transform(
+        ordered,
+        lambda it: record(kind=names[it.kind], start=it.start, end=it.end, value_start=it.value),
+    )

@@ -40,12 +40,13 @@ def scan(spark, model, texts):
 def known_spans(text):
     shapes = [(f"(?ai){ASSIGN}", 2, 12), ("AKIA[A-Z0-9]+", 0, 18), ("[0-9a-f]+", 0, 16)]
     spans = [
-        (match.start(group), kind, match.end(group))
+        (match.start(), kind, match.end(), match.start(group))
         for kind, (pattern, group, least) in enumerate(shapes)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
     ]
-    return [(("assign", "access", "hex")[kind], start, end) for start, kind, end in sorted(spans)]
+    kinds = ("assign", "access", "hex")
+    return [(kinds[kind], start, end, value) for start, kind, end, value in sorted(spans)]
 
 
 def test_known_shapes_are_found_exactly_where_a_regex_search_finds_them(spark, model):
@@ -65,7 +66,7 @@ def test_unseen_random_strings_are_added_and_identifiers_are_not(spark, model):
     alphabets += [string.ascii_uppercase + "234567", "0123456789ABCDEF"]
     secrets = ["".join(dice.choices(one, k=dice.randint(24, 48))) for one in alphabets * 40]
     found = scan(spark, model, [f"é ({secret}) x" for secret in secrets] + IDENTIFIERS)
-    hits = [("random", 3, 3 + len(secret)) in spans for secret, spans in zip(secrets, found)]
+    hits = [("random", 3, 3 + len(secret), 3) in spans for secret, spans in zip(secrets, found)]
     assert sum(hits) >= 0.95 * len(secrets)
     assert found[len(secrets) :] == [[]] * len(IDENTIFIERS)
 
@@ -73,13 +74,13 @@ def test_unseen_random_strings_are_added_and_identifiers_are_not(spark, model):
 def test_prose_is_left_alone_and_known_spans_are_not_repeated(spark, model):
     secret = "q8Zr0XvK3mPw7LtB5nYc1HdG"
     prose, assigned = scan(spark, model, [Writer(9).prose(), f"password: {secret}"])
-    assert prose == [] and assigned == [("assign", 10, 34)]
+    assert prose == [] and assigned == [("assign", 0, 34, 10)]
 
 
 def test_a_model_learns_from_the_samples_that_it_is_given(spark):
     samples = [("xyxyxyxy", True), ("xxyyxxyy", False), (None, True), ("xyxy", None)] * 50
     own = train_secret_model(table(spark, "token string, is_random boolean", samples))
-    assert scan(spark, own, ["xy" * 30, "xxyy" * 15]) == [[("random", 0, 60)], []]
+    assert scan(spark, own, ["xy" * 30, "xxyy" * 15]) == [[("random", 0, 60, 0)], []]
 
 
 def test_tables_without_rows(spark):
