@@ -1,7 +1,8 @@
 """Runnable corpus jobs, each a function of a session and a source folder.
 
-The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality), ``pages``
-(page_id, url, html) and ``embeddings`` (vec_id, embedding). A job reads only those it needs.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
+``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id,
+turn, role, text). A job reads only those it needs.
 """
 
 from __future__ import annotations
@@ -13,7 +14,16 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capweave.llm import bpe, quality_rules, quality_trees, secret_scan, urls
+from capweave.llm import (
+    bpe,
+    filter_audit,
+    quality_rules,
+    quality_trees,
+    secret_scan,
+    toxicity,
+    urls,
+)
+from capweave.llm.conversations.repair import repair_conversations, repair_report
 from capweave.llm.extraction import extract_main_text
 from capweave.llm.mixing import mix_sources, repeating_weights
 from capweave.llm.near_duplicates import near_duplicate_groups
@@ -36,7 +46,8 @@ URL_RULES = (
     (urls.ALLOW, "com/fr/"),
     (urls.BLOCK, "com/de/"),
 )
-HOLD_OUT_FOLDS = 5
+# Documents fall into folds by the CRC-32 of their id. By label: how many, and which is held out.
+HELD_OUT_FOLDS = {"quality": (5, 0), "toxic": (4, 2)}
 
 # The result of ``near_duplicates`` by comparing all pairs, for DuckDB.
 NEAR_DUPLICATES_SQL = Path(__file__).with_name("near_duplicates.sql").read_text(encoding="utf-8")
@@ -49,10 +60,10 @@ TRIAL_KEY = "capweave-trial"
 def token_digests(spark: SparkSession, source_dir: str, tokenizer: str = TOKENIZER) -> DataFrame:
     """Encode and decode every document, and report its token count and a digest of each form."""
     codec = bpe.BpeCodec.load(tokenizer)
-    encoded = bpe.with_token_ids(read_table(spark, source_dir, "documents"), codec, packed=True)
-    return bpe.with_decoded_text(encoded, codec).select(
+    docs = read_table(spark, source_dir, "documents")
+    return bpe.with_round_trip(docs, codec, packed=True).select(
         "doc_id",
-        F.expr(f"length(token_ids) div {bpe.ID_TYPE.itemsize}").alias("n_tokens"),
+        "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
@@ -94,6 +105,7 @@ def secret_report(spark: SparkSession, source_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in known),
         F.sha2(secret_scan.spans_as_text(of_kinds(*known)), 256).alias("base_sha256"),
         secret_scan.spans_as_text(F.col("secrets")).alias("spans"),
+        secret_scan.spans_as_text(F.col("secrets"), "value_start").alias("value_spans"),
     )
 
 
@@ -130,7 +142,7 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the documents that are long and varied enough and that an n-gram model finds good."""
     docs = read_table(spark, source_dir, "documents")
-    model = train_ngram_model(docs, _training_labels(spark, source_dir))
+    model = train_ngram_model(docs, _training_labels(spark, source_dir, "quality"))
     return quality_rules.with_quality_verdict(docs, model).select(
         "doc_id", *quality_rules.COUNTS, *quality_rules.VERDICTS
     )
@@ -140,7 +152,41 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document with boosted trees, and mark those whose label was held out."""
     docs = read_table(spark, source_dir, "documents")
     scored = quality_trees.with_quality_score(docs, quality_forest(spark, source_dir))
-    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+    return scored.select("doc_id", _held_out("quality").alias("held_out"), "score", "predicted")
+
+
+def filter_interactions(spark: SparkSession, source_dir: str, part: str = "lang") -> DataFrame:
+    """Show, per language, what five filters remove at each step of each of their 120 orders.
+
+    A to D are ``filter_audit.text_filters``, and E drops exact copies. ``good_lost`` and
+    ``toxic_lost`` count the removed documents that are labelled so.
+    """
+    filters, docs = filter_audit.text_filters(), read_table(spark, source_dir, "documents")
+    marks = F.expr("max(quality = 1) AS good"), F.expr("max(toxic = 1) AS toxic")
+    labels = read_table(spark, source_dir, "labels").groupBy("doc_id").agg(*marks)
+    masks = filter_audit.failure_masks(docs, list(filters.values()), part)
+    tallies = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    counts = filter_audit.count_masks(masks.join(labels, "doc_id", "left"), len(filters), tallies)
+    return filter_audit.audit_orders(counts, "".join(filters) + "E")
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose label was held out."""
+    docs = read_table(spark, source_dir, "documents")
+    model = toxicity.train_toxicity_model(docs, _training_labels(spark, source_dir, "toxic"))
+    scored = toxicity.with_toxicity(docs, model)
+    return scored.select("doc_id", _held_out("toxic").alias("held_out"), "score", "predicted")
+
+
+def repaired_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rewrite every conversation, by the cheapest edits, so that its roles take turns."""
+    repaired = repair_conversations(read_table(spark, source_dir, "conversations"))
+    return repaired.select("conv_id", "piece", "turns")
+
+
+def conversation_faults(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report what is wrong with each conversation, and which edits would repair it."""
+    return repair_report(repair_conversations(read_table(spark, source_dir, "conversations")))
 
 
 JOBS = (
@@ -154,6 +200,10 @@ JOBS = (
     page_texts,
     quality_verdicts,
     quality_scores,
+    filter_interactions,
+    toxicity_scores,
+    repaired_conversations,
+    conversation_faults,
 )
 
 
@@ -165,7 +215,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def quality_forest(spark: SparkSession, source_dir: str) -> quality_trees.Forest:
     """The quality classifier, trained on the folder's labels that are not held out."""
     docs = read_table(spark, source_dir, "documents")
-    return quality_trees.train_quality_forest(docs, _training_labels(spark, source_dir))
+    return quality_trees.train_quality_forest(docs, _training_labels(spark, source_dir, "quality"))
 
 
 def surrogate_key(spark: SparkSession) -> bytes:
@@ -178,9 +228,10 @@ def surrogate_key(spark: SparkSession) -> bytes:
     return (key or TRIAL_KEY).encode()
 
 
-def _held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT_FOLDS).eqNullSafe(0)
+def _held_out(label: str) -> Column:
+    folds, held_out = HELD_OUT_FOLDS[label]
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(held_out)
 
 
-def _training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "labels").where(~_held_out())
+def _training_labels(spark: SparkSession, source_dir: str, label: str) -> DataFrame:
+    return read_table(spark, source_dir, "labels").where(~_held_out(label))

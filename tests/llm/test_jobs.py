@@ -21,7 +21,7 @@ from capweave.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, groups_of_all_pairs
 from tests.support import assert_rows, lose_half_of_every_shuffle, physical_plan, table
 
-TABLES = ("documents", "labels", "pages", "embeddings")
+TABLES = ("documents", "labels", "pages", "embeddings", "conversations")
 LEADING_COLUMNS = {
     jobs.token_digests: "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string",
     jobs.near_duplicates: "doc_id bigint, n_shingles bigint, component_id bigint, kept boolean",
@@ -39,6 +39,18 @@ LEADING_COLUMNS = {
         " n_repeat_words bigint, base_failed boolean, kept boolean"
     ),
     jobs.quality_scores: "doc_id bigint, held_out boolean, score double, predicted int",
+    jobs.filter_interactions: (
+        "part string, filter_order string, step int, kept bigint, removed bigint, redundant bigint,"
+        " unique_fails bigint, good_lost bigint, toxic_lost bigint, shapley bigint"
+    ),
+    jobs.toxicity_scores: "doc_id bigint, held_out boolean, score double, predicted int",
+    jobs.repaired_conversations: (
+        "conv_id bigint, piece bigint, turns array<struct<role:string,text:string>>"
+    ),
+    jobs.conversation_faults: (
+        "conv_id bigint, gaps bigint, blank bigint, duplicate bigint, truncated bigint,"
+        " illegal bigint, cost bigint, audit string, repaired_sha256 string"
+    ),
 }
 
 
@@ -87,11 +99,11 @@ def test_secret_report(spark, tmp_path):
     # The token is made up for this test.
     rows = {"doc_id": [1, 2], "text": ['é token = "0123456789abcdef"', None]}
     pq.write_table(pa.table(rows), tmp_path / "documents.parquet")
-    spans = ["assign:11:27,hex:11:27", ""]
+    spans, values = ["assign:2:27,hex:11:27", ""], "assign:11:27,hex:11:27"
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in spans]
     assert_rows(
         jobs.secret_report(spark, str(tmp_path)),
-        [(1, 1, 0, 1, digests[0], spans[0]), (2, 0, 0, 0, digests[1], spans[1])],
+        [(1, 1, 0, 1, digests[0], spans[0], values), (2, 0, 0, 0, digests[1], "", "")],
     )
 
 
