@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from capweave.functions.columns import named
 from capweave.llm import jobs
-from capweave.llm.bpe import BpeCodec, with_decoded_text, with_token_ids
+from capweave.llm.bpe import BpeCodec, with_round_trip
 from capweave.llm.mixing import mix_sources, repeating_weights
 from capweave.llm.near_duplicates import drop_near_duplicates
 from capweave.llm.pii.rewriting import replace_personal_data
@@ -20,17 +21,28 @@ from capweave.sources.scratch import materialize, release
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier, trained on the folder's labels, rejects. Null scores as empty."""
+    """Drop what the classifier, trained on the folder's labels, rejects.
+
+    A null text scores as empty, and repeated rows stay or go together. No column is touched.
+    """
     return keep_predicted_quality(docs, jobs.quality_forest(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents linked by 80% of their five-word shingles."""
+    """Keep the first of the documents linked by 80% of their five-word shingles.
+
+    Null and wordless texts are linked with nothing and all stay. Of other rows that are
+    repeated, one stays. No column is touched.
+    """
     return drop_near_duplicates(docs)
 
 
 def replace_personal_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and correct ``n_chars`` where a text changes."""
+    """Put surrogates in place of personal data, and correct ``n_chars`` where a text changes.
+
+    Every row stays, and repeated rows change alike. A null text stays null. No other column is
+    touched.
+    """
     rows = replace_personal_data(_boxed(docs, "text"), jobs.surrogate_key(spark))
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -40,7 +52,11 @@ def replace_personal_details(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document up to three times, or drop it, so that sources meet their weights."""
+    """Repeat each document up to three times, or drop it, so that sources meet their weights.
+
+    A null source is one of its own, and a null text has no words. Repeated rows each count, and get
+    the same number of copies. No column is touched.
+    """
     weights = repeating_weights(*jobs.SOURCE_WEIGHTS)
     mix = mix_sources(_boxed(docs, "doc_id", "source"), weights, word_count("document.text"))
     return mix.repeated().select("document.*")
@@ -49,12 +65,14 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, ``n_tokens`` and ``decoded_sha256``.
 
-    The digest is that of the text to which the ids decode. A null text has no tokens.
+    The digest is that of the text to which the ids decode. A null text has no tokens. Every row
+    stays. Columns that have one of those three names are replaced, and no other is touched.
     """
-    codec, digest = BpeCodec.load(jobs.TOKENIZER), "decoded_sha256"
-    encoded = with_token_ids(docs, codec).drop("text")
-    counted = encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
-    return with_decoded_text(counted, codec, output=digest).withColumn(digest, F.sha2(digest, 256))
+    encoded = with_round_trip(_boxed(docs, "text"), BpeCodec.load(jobs.TOKENIZER))
+    digest = F.sha2("decoded", 256)
+    added = {"token_ids": "token_ids", "n_tokens": "n_tokens", "decoded_sha256": digest}
+    others = (name for name in docs.columns if name.lower() not in ("text", *added))
+    return encoded.select(*named({name: F.col("document")[name] for name in others} | added))
 
 
 STAGES = [
