@@ -1,4 +1,4 @@
-"""The command line: list or run jobs, run the build, or fill a source folder."""
+"""The command line: list or run jobs, run the build, fill a source folder, or manage versions."""
 
 from __future__ import annotations
 
@@ -21,6 +21,7 @@ from capweave.session import create_session
 from capweave.sources.database import Database
 from capweave.sources.imports import import_file
 from capweave.sources.schemas import SOURCES
+from capweave.sources.tables import obsolete_folders, restore_table, table_versions
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -94,6 +95,17 @@ def _import(arguments: argparse.Namespace) -> None:
     import_file(create_session(arguments.master), arguments.file, arguments.table, arguments.source)
 
 
+def _versions(arguments: argparse.Namespace) -> None:
+    table = create_session(arguments.master), arguments.source, arguments.table
+    if arguments.restore is not None:
+        restore_table(*table, arguments.restore)
+    versions = table_versions(*table)
+    for number, note in enumerate(versions):
+        print(f"{number}\t{versions.folder(note['folder'])}")
+    for path in obsolete_folders(*table, arguments.keep):
+        print(f"obsolete\t{path}")
+
+
 def _assignment(text: str) -> tuple[str, Any]:
     """Read ``name=value``. The value is JSON if it parses as such, and text otherwise."""
     name, equals, value = text.partition("=")
@@ -141,4 +153,10 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("table", choices=list(SOURCES), metavar="TABLE")
     own.add_argument("file", help="Parquet file or folder, in which NaN means missing")
     own.set_defaults(command=_import)
+
+    versions = commands.add_parser("versions", parents=[common], help="list a table's versions")
+    versions.add_argument("table", metavar="TABLE")
+    versions.add_argument("--restore", type=int, help="first make this version the latest again")
+    versions.add_argument("--keep", type=int, default=1, help="versions that are not obsolete")
+    versions.set_defaults(command=_versions)
     return parser

@@ -17,6 +17,16 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """A name as Spark must be given it if it may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(text: str) -> str:
+    """A text as a literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     """Alias each column with its key."""
     return [as_column(column).alias(name) for name, column in columns.items()]

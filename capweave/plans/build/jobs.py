@@ -8,7 +8,7 @@ from capweave.functions.dates import Day
 from capweave.plans.build import steps
 from capweave.plans.inputs import EXTRACT_END, EXTRACT_START, INDEX_START
 from capweave.sources.scratch import scratch_folder
-from capweave.sources.tables import table_path
+from capweave.sources.tables import read_table
 
 
 def index_approximations(
@@ -26,7 +26,7 @@ def index_approximations(
     """
     data_dir = data_dir or scratch_folder(spark)
     steps.run_build(spark, source_dir, data_dir, start, end, index_start)
-    return spark.read.parquet(table_path(data_dir, steps.INDEX))
+    return read_table(spark, data_dir, steps.INDEX)
 
 
 def full_build_with_restart(

@@ -21,7 +21,7 @@ from capweave.operators.joins import stack
 from capweave.plans.extracts import jobs as extracts
 from capweave.plans.inputs import EXTRACT_END, EXTRACT_START, INDEX_START
 from capweave.sources import files, schemas
-from capweave.sources.tables import load_dates, load_table, store_table, table_path
+from capweave.sources.tables import load_dates, load_table, locate_table, store_table
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +33,7 @@ DATE_COLUMNS = {PANEL: "date", BENCHMARK: "caldt", MEMBERSHIP: "mbrstartdt", IND
 @dataclass(frozen=True)
 class _Step:
     table: str
+    input_dir: str
     inputs: Sequence[str]
     settings: dict[str, str]
     write: Callable[[], DataFrame]
@@ -68,18 +69,19 @@ def run_build(
     run = 1 + max(_receipt(spark, data_dir, table).get("run", 0) for table in DATE_COLUMNS)
     written = []
     for step in _steps(spark, source_dir, data_dir, start, end, index_start):
-        path = table_path(data_dir, step.table)
         recipe = {
             "settings": step.settings,
-            "inputs": [files.fingerprint(spark, source) for source in step.inputs],
+            "inputs": [_fingerprint(spark, step.input_dir, name) for name in step.inputs],
         }
         receipt = _receipt(spark, data_dir, step.table)
-        if receipt.get("recipe") == recipe and receipt["table"] == files.fingerprint(spark, path):
+        found = _fingerprint(spark, data_dir, step.table)
+        if receipt.get("recipe") == recipe and receipt["table"] == found:
             logger.info("%s is finished since run %d", step.table, receipt["run"])
         else:
             logger.info("building %s in run %d", step.table, run)
             step.write()
-            receipt = {"run": run, "recipe": recipe, "table": files.fingerprint(spark, path)}
+            found = _fingerprint(spark, data_dir, step.table)
+            receipt = {"run": run, "recipe": recipe, "table": found}
             files.write_note(spark, _receipt_path(data_dir, step.table), receipt)
             written.append(step.table)
         if step.table == stop_after:
@@ -92,7 +94,7 @@ def build_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def line(table: str, date: str) -> DataFrame:
         run = _receipt(spark, data_dir, table).get("run")
-        return spark.read.schema(f"{date} date").parquet(table_path(data_dir, table)).agg(
+        return spark.read.schema(f"{date} date").parquet(locate_table(spark, data_dir, table)).agg(
             F.lit(table).alias("table_name"),
             F.count("*").alias("n_rows"),
             F.min(date).alias("first_date"),
@@ -112,33 +114,42 @@ def _steps(
     return [
         _Step(
             PANEL,
-            [table_path(source_dir, name) for name in ("msf", "msenames", "msedelist")],
+            source_dir,
+            ["msf", "msenames", "msedelist"],
             window,
             lambda: extracts.security_panel(spark, source_dir, data_dir, start, end),
         ),
         _Step(
             BENCHMARK,
-            [table_path(source_dir, "msix")],
+            source_dir,
+            ["msix"],
             window,
             lambda: extracts.benchmark_extract(spark, source_dir, data_dir, start, end),
         ),
         _Step(
             MEMBERSHIP,
-            [table_path(source_dir, "membership")],
+            source_dir,
+            ["membership"],
             source,
             lambda: extracts.membership_extract(spark, source_dir, data_dir),
         ),
         _Step(
             INDEX,
-            [table_path(data_dir, name) for name in (PANEL, BENCHMARK, MEMBERSHIP)],
+            data_dir,
+            [PANEL, BENCHMARK, MEMBERSHIP],
             {"start": str(as_date(index_start))},
             lambda: index_from_extracts(spark, data_dir, index_start),
         ),
     ]
 
 
+def _fingerprint(spark: SparkSession, folder: str, table: str) -> dict[str, Any]:
+    path = locate_table(spark, folder, table)
+    return {"version": path.rpartition("/")[2], "content": files.fingerprint(spark, path)}
+
+
 def _receipt_path(data_dir: str, table: str) -> str:
-    return f"{table_path(data_dir, table)}.receipt.json"
+    return f"{str(data_dir).rstrip('/')}/{table}.receipt.json"
 
 
 def _receipt(spark: SparkSession, data_dir: str, table: str) -> dict[str, Any]:

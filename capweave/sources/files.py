@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from contextlib import closing
 from typing import Any
 
@@ -44,12 +45,10 @@ def create_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def publish(spark: SparkSession, staged: str, path: str) -> None:
-    """Give a finished file its final name, which must be free."""
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder to which the caller itself gave a new, random name in this run."""
     file_system, location = _locate(spark, path)
-    file_system.mkdirs(location.getParent())
-    if file_system.exists(location) or not file_system.rename(_locate(spark, staged)[1], location):
-        raise OSError(f"could not move {staged} to {path}")
+    file_system.delete(location, True)
 
 
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
@@ -124,6 +123,20 @@ def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
         stream.close()
 
 
+def create_note(spark: SparkSession, path: str, note: dict[str, Any]) -> bool:
+    """Store a small JSON document so that it appears whole or not at all; False if one is there."""
+    file_system, location = _locate(spark, path)
+    unfinished = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    write_note(spark, unfinished, note)
+    written = _locate(spark, unfinished)[1]
+    if not file_system.exists(location) and file_system.rename(written, location):
+        return True
+    file_system.delete(written, False)
+    if not file_system.exists(location):
+        raise OSError(f"could not create {path}")
+    return False
+
+
 def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """Load a small JSON document; None if it is absent or its writer was stopped halfway."""
     file_system, location = _locate(spark, path)

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +22,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LOCAL_VARIABLE = "CAPWEAVE_LOCAL_SCRATCH"
 
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -52,6 +56,7 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.parquet(f"{folder}/rows")
     table = spark.read.schema(df.schema).parquet(f"{folder}/rows")
     _FOLDERS[table] = folder
+    _add_to_scope(table)
     return table
 
 
@@ -60,3 +65,31 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         if folder := _FOLDERS.pop(table, None):
             files.remove_temporary_folder(table.sparkSession, folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free every table that is materialized within a block, also if the block fails.
+
+    The block gets a function that spares a table, which then belongs to any enclosing scope.
+    """
+    made: list[DataFrame] = []
+    spared: list[DataFrame] = []
+
+    def spare(table: DataFrame) -> DataFrame:
+        made.remove(table)
+        spared.append(table)
+        return table
+
+    entered = _SCOPE.set(made)
+    try:
+        yield spare
+    finally:
+        _SCOPE.reset(entered)
+        _add_to_scope(*spared)
+        release(*made)
+
+
+def _add_to_scope(*tables: DataFrame) -> None:
+    if (made := _SCOPE.get()) is not None:
+        made.extend(tables)

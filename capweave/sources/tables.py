@@ -1,8 +1,14 @@
-"""Parquet tables. A table called ``name`` is the file or folder ``<folder>/<name>.parquet``."""
+"""Parquet tables in a folder.
+
+A table that others deliver is the file or folder ``<name>.parquet``, and is never written to. One
+that is stored here has numbered versions under ``<name>.versions``, each a plain Parquet folder.
+Readers switch to a new version only once it is complete, and the earlier ones stay as they were.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Sequence
 from typing import Any
 
@@ -13,27 +19,52 @@ from pyspark.sql.types import StructType
 
 from capweave.functions.dates import Day, as_date, in_date_range
 from capweave.sources import files
+from capweave.sources.commits import CommitLog
 from capweave.sources.schemas import SOURCES, require_columns
 from capweave.sources.scratch import scratch_folder
 
 DECADE = "decade"
+DELIVERED, STORED = ".parquet", ".versions"
+
+
+class AmbiguousTableError(RuntimeError):
+    """A table was delivered anew after a version of it had been stored."""
 
 
 def table_path(folder: str, name: str) -> str:
-    """Where a folder keeps the named table."""
-    return f"{str(folder).rstrip('/')}/{name}.parquet"
+    """Where the named table is delivered to a folder."""
+    return f"{str(folder).rstrip('/')}/{name}{DELIVERED}"
+
+
+def table_versions(spark: SparkSession, folder: str, name: str) -> CommitLog:
+    """The stored versions of a table, numbered from 0."""
+    return CommitLog(spark, f"{str(folder).rstrip('/')}/{name}{STORED}")
+
+
+def locate_table(spark: SparkSession, folder: str, name: str, version: int | None = None) -> str:
+    """The path that any Parquet reader can open: the latest stored version, or else the delivery.
+
+    If the delivery has changed in size since that version was stored, neither is taken silently.
+    """
+    versions, delivery = table_versions(spark, folder, name), table_path(folder, name)
+    note = versions.latest() if version is None else versions[version]
+    if note is None:
+        return delivery
+    if version is None and _size(spark, delivery) not in (None, note["delivery_bytes"]):
+        raise AmbiguousTableError(f"{delivery} is newer than the stored table; import or move it")
+    return versions.folder(note["folder"])
 
 
 def table_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's tables."""
-    entries = files.entries(spark, str(folder))
-    return [name.removesuffix(".parquet") for name in entries if name.endswith(".parquet")]
+    entries = [os.path.splitext(entry) for entry in files.entries(spark, str(folder))]
+    stored = (name for name, kind in entries if kind == STORED and table_versions(spark, folder, name))
+    return sorted({*stored, *(name for name, kind in entries if kind == DELIVERED)})
 
 
 def table_bytes(spark: SparkSession, folder: str, name: str) -> int:
     """A table's size in storage; 0 if it is not there."""
-    found = files.fingerprint(spark, table_path(folder, name))
-    return found["bytes"] if found else 0
+    return _size(spark, locate_table(spark, folder, name)) or 0
 
 
 def load_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
@@ -42,7 +73,7 @@ def load_table(spark: SparkSession, folder: str, name: str, schema: StructType)
     Without the check Spark would fill an absent column with nulls. One footer usually settles it;
     only if that falls short is the table listed a second time, to find any partition columns.
     """
-    path = table_path(folder, name)
+    path = locate_table(spark, folder, name)
     declared = spark.read.schema(schema).parquet(path)
     if files.parquet_columns(spark, path).issuperset(schema.names) or not declared.inputFiles():
         return declared
@@ -57,24 +88,50 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return load_table(spark, source_dir, name, SOURCES[name])
 
 
-def store_table(df: DataFrame, folder: str | None, name: str) -> DataFrame:
-    """Write a table, replacing the earlier one, and return the stored rows.
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read any table: a vendor's with its declared schema, and another with the one that it has."""
+    if name in SOURCES:
+        return read_source(spark, folder, name)
+    return spark.read.parquet(locate_table(spark, folder, name))
 
+
+def store_table(
+    df: DataFrame, folder: str | None, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Write a table's next version, and return the stored rows.
+
+    They may be derived from the table itself. If the write fails, readers keep the earlier version.
     Without a folder the table goes to scratch space and lasts as long as the application.
     """
     spark = df.sparkSession
-    path = table_path(folder or scratch_folder(spark), name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = folder or scratch_folder(spark)
+    versions = table_versions(spark, folder, name)
+    with versions.draft() as draft:
+        df.write.partitionBy(*partition_by).parquet(versions.folder(draft))
+    _publish(versions, draft, table_path(folder, name))
+    return spark.read.schema(df.schema).parquet(versions.folder(draft))
 
 
 def store_by_decade(df: DataFrame, folder: str | None, name: str) -> DataFrame:
     """``store_table`` with a partition for each decade of ``date``. This takes no shuffle."""
-    spark = df.sparkSession
-    path = table_path(folder or scratch_folder(spark), name)
-    writer = df.withColumn(DECADE, F.expr("year(date) - year(date) % 10")).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "static").partitionBy(DECADE).parquet(path)
-    return spark.read.schema(df.schema).parquet(path).drop(DECADE)
+    by_decade = df.withColumn(DECADE, F.expr("year(date) - year(date) % 10"))
+    return store_table(by_decade, folder, name, [DECADE]).drop(DECADE)
+
+
+def restore_table(spark: SparkSession, folder: str, name: str, version: int) -> None:
+    """Make an earlier version the next one as well, without copying it."""
+    versions = table_versions(spark, folder, name)
+    earlier = versions[version]["folder"]
+    if not files.exists(spark, versions.folder(earlier)):
+        raise FileNotFoundError(f"version {version} of {name} has been removed")
+    _publish(versions, earlier, table_path(folder, name))
+
+
+def obsolete_folders(spark: SparkSession, folder: str, name: str, keep: int = 1) -> list[str]:
+    """What the latest ``keep`` versions do not need, for the owner to remove while nobody writes."""
+    versions = table_versions(spark, folder, name)
+    kept = range(len(versions))[-max(keep, 1) :]
+    return versions.folders_besides(versions[number]["folder"] for number in kept)
 
 
 def load_dates(
@@ -97,3 +154,13 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 def literal_table(spark: SparkSession, **columns: Sequence[Any]) -> DataFrame:
     """A few constant rows, given column by column, that become part of the plan itself."""
     return spark.createDataFrame(pa.table({name: list(cells) for name, cells in columns.items()}))
+
+
+def _publish(versions: CommitLog, written: str, delivery: str) -> None:
+    note = {"folder": written, "delivery_bytes": _size(versions.spark, delivery)}
+    versions.commit(lambda _: note)
+
+
+def _size(spark: SparkSession, path: str) -> int | None:
+    found = files.fingerprint(spark, path)
+    return found and found["bytes"]

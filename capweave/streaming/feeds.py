@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from capweave.operators.tuning import SHUFFLE_PARTITIONS
 from capweave.sources import files
 from capweave.sources.schemas import SOURCES
-from capweave.sources.tables import read_source, table_bytes, table_path
+from capweave.sources.tables import locate_table, read_source, table_bytes
 
 MAX_BATCH_BYTES = 16 * 2**30
 MIN_ROWS_PER_FILE = 25_000
@@ -43,7 +43,7 @@ def follow_table(
         files.write_note(spark, note, {"largest_whole_file": batch_bytes})
     oversized = F.col("_metadata.file_size") > files.read_note(spark, note)["largest_whole_file"]
 
-    path = table_path(source_dir, name)
+    path = locate_table(spark, source_dir, name)
     # A file stream takes a folder or a pattern, so a single file is given as a pattern.
     pattern = path if files.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
     files.create_folder(spark, landing)

@@ -13,7 +13,7 @@ from capweave.models import delisting_risk
 from capweave.models.replication import closest_mix
 from capweave.plans.catalog import sql_statement
 from capweave.plans.models.jobs import benchmark_replication_model, delisting_risk_model
-from capweave.sources.tables import read_source, table_path
+from capweave.sources.tables import read_source, read_table
 from tests.support import assert_rows, duck, table, write_sources
 
 
@@ -74,7 +74,7 @@ def test_delisting_risk_ranks_held_out_years_well(spark, medium_dir, tmp_path):
     failed, survived = (scored["risk"][scored["label"] == label].to_numpy() for label in (1, 0))
     auc = (np.sign(failed[:, None] - survived).mean() + 1) / 2
     assert auc > 0.85
-    report = spark.read.parquet(table_path(tmp_path, "delisting_risk_quality"))
+    report = read_table(spark, tmp_path, "delisting_risk_quality")
     assert_rows(report, [(len(scored), len(failed), float(auc))])
 
 

@@ -67,3 +67,12 @@ def test_only_materialized_tables_are_released(spark, tmp_path):
     assert own.count() == made.count() == 3
     scratch.release(made, made)
     assert not any(files.exists(spark, path) for path in written)
+
+
+def test_a_scope_frees_what_it_does_not_spare(spark):
+    with scratch.scratch_scope():
+        with scratch.scratch_scope() as spare:
+            step = scratch.materialize(spark.range(3))
+            result = spare(scratch.materialize(step.where("id > 0")))
+        assert not files.exists(spark, step.inputFiles()[0]) and result.count() == 2
+    assert not files.exists(spark, result.inputFiles()[0])
