@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capweave.functions import stats
-from capweave.functions.dates import Day, parse_date
+from capweave.functions.bloom import might_match
+from capweave.functions.dates import Day, date_literal, parse_date
 from capweave.functions.series import timeline
-from capweave.operators.intervals import join_spells, merge_spells, spells_as_of
+from capweave.operators.intervals import join_spells, merge_spells, spells_as_of, split_by_year
 from capweave.operators.ordering import with_ranks
 from capweave.sources.schemas import require_columns
 from capweave.sources.scratch import materialize
@@ -50,6 +51,18 @@ def member_rows(rows: DataFrame, membership: DataFrame) -> DataFrame:
     return with_stays(rows, membership, how="left_semi")
 
 
+def may_be_member(membership: DataFrame, start: Day, end: Day) -> Column:
+    """True for a row from ``start`` to ``end`` whose security is in an index during its year.
+
+    Few others pass this Bloom filter, so on the scan of the prices it keeps most rows of
+    non-members out of every shuffle, also where the spells are too many to broadcast.
+    """
+    within = {START: F.greatest(START, date_literal(start)), END: F.least(END, date_literal(end))}
+    spells = membership.dropna(subset=[START, END]).withColumns(within)
+    years = split_by_year(spells, START, END).select("permno", "year")
+    return might_match(years, ["permno", F.year("date")], years.count())
+
+
 def members_on(membership: DataFrame, days: Sequence[Day]) -> DataFrame:
     """The spells that cover each day, ranked within their index by start and then end."""
     covering = spells_as_of(membership, days, START, END)

@@ -38,7 +38,7 @@ def member_weights(
 
     One row per member and date. A date's known weights add up to 1.
     """
-    return holdings.member_weights(*inputs.index_inputs(spark, source_dir, start, end))
+    return holdings.member_weights(*inputs.member_inputs(spark, source_dir, start, end))
 
 
 def capped_member_weights(

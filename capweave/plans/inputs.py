@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from capweave.functions.dates import Day, in_date_range
-from capweave.indices.membership import parse_bounds
+from capweave.indices.membership import may_be_member, parse_bounds
 from capweave.securities.panel import ELIGIBLE_SHARE_CODES, build_panel, with_lookback
 from capweave.sources.tables import read_source
 
@@ -58,3 +58,13 @@ def index_inputs(
     """The panel within the window, here without look-back, and the membership spells."""
     rows = panel(spark, source_dir, start, end).where(in_date_range("date", start, None))
     return rows, membership(spark, source_dir)
+
+
+def member_inputs(
+    spark: SparkSession, source_dir: str, start: Day = INDEX_START, end: Day = EXTRACT_END
+) -> tuple[DataFrame, DataFrame]:
+    """``index_inputs`` for a job that needs only members' rows; most others go at the scan."""
+    prices, names, delistings = panel_sources(spark, source_dir, start, end)
+    spells = membership(spark, source_dir)
+    likely = prices.where(in_date_range("date", start, None) & may_be_member(spells, start, end))
+    return build_panel(likely, names, delistings), spells
