@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from capweave.functions.dates import Day, in_date_range
 from capweave.functions.periods import first_day_of_month, period_ordinal
 from capweave.indices.market import market_indices, with_prior_cap, without_first_date
 from capweave.securities.panel import build_panel, with_lookback
-from capweave.sources.partitioned import DatePartitionedTable, months_of
+from capweave.sources.layered import LayeredTable
 from capweave.sources.schemas import MARKET_INDICES
-
-MONTHS_PER_PARTITION = 120
+from capweave.sources.tables import literal_table
 
 
 @dataclass(frozen=True)
@@ -37,17 +39,16 @@ class MarketIndexStore:
 
     def build(self, prices: DataFrame) -> None:
         """Compute and store every month."""
-        self._table.overwrite(self._compute(prices))
+        self._table.replace(self._as_next_revision(self._compute(prices)))
 
     def refresh(self, prices: DataFrame, changes: DataFrame) -> None:
         """Redo the months that ``changes`` affect, given the ``prices`` as they now stand.
 
         A changed row affects its own month and, as a weight, the next. Only those months' prices
-        and the month before each are read.
+        and the month before each are read, and only those months are written.
         """
-        self._table.recover()
         month = period_ordinal("date", "ME")
-        changed = months_of(with_lookback(changes, self.start, self.end))
+        changed = with_lookback(changes, self.start, self.end).agg(F.collect_set(month)).first()[0]
         if not changed:
             return
         affected = sorted({m + step for m in changed for step in (0, 1)})
@@ -56,18 +57,29 @@ class MarketIndexStore:
         bounds = first_day_of_month(needed[0]), first_day_of_month(needed[-1] + 1)
         nearby = in_date_range("date", *bounds)
         fresh = self._compute(prices.where(nearby & month.isin(needed))).where(month.isin(affected))
-        unaffected = self._table.read_partitions(affected).where(~month.isin(affected))
-        self._table.replace(affected, unaffected.unionByName(fresh))
+        # A row without a date withdraws a month's earlier rows even if it gets no new ones.
+        redone = literal_table(prices.sparkSession, month=affected)
+        rows = fresh.unionByName(redone, allowMissingColumns=True)
+        self._table.append(self._as_next_revision(rows))
 
     def load(self) -> DataFrame:
         """The stored indices."""
-        return without_first_date(self._table.read())
+        dated = self._table.read().dropna(subset="date")
+        return without_first_date(dated.select(*MARKET_INDICES.names))
 
     @cached_property
-    def _table(self) -> DatePartitionedTable:
-        spark = self.names.sparkSession
-        return DatePartitionedTable(spark, self.path, MARKET_INDICES, MONTHS_PER_PARTITION)
+    def _table(self) -> LayeredTable:
+        schema = StructType([*MARKET_INDICES]).add("month", "long").add("revision", "long")
+        return LayeredTable(self.names.sparkSession, self.path, schema, ["month"], _last_revision)
 
     def _compute(self, prices: DataFrame) -> DataFrame:
-        in_window = with_lookback(prices, self.start, self.end)
-        return market_indices(with_prior_cap(build_panel(in_window, self.names, self.delistings)))
+        panel = build_panel(with_lookback(prices, self.start, self.end), self.names, self.delistings)
+        return market_indices(with_prior_cap(panel)).withColumn("month", period_ordinal("date", "ME"))
+
+    def _as_next_revision(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("revision", F.lit(self._table.snapshot().version + 1))
+
+
+def _last_revision(rows: DataFrame, month: Sequence[str]) -> DataFrame:
+    last = F.max("revision").over(Window.partitionBy(*month))
+    return rows.withColumn("_last", last).where("revision = _last").drop("_last")

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from capweave.securities.updates import price_table
-from capweave.sources.partitioned import partition_months_for
+from capweave.sources.layered import layered_path
 from capweave.sources.scratch import scratch_folder
 from capweave.sources.tables import read_source, table_bytes, table_path
 from capweave.streaming import queries
@@ -32,7 +32,7 @@ def stream_price_upsert(
 
     Withdrawals stay as rows, so that an older version arriving later cannot revive them.
     """
-    path = table_path(data_dir or scratch_folder(spark), "delivered_prices")
+    path = layered_path(data_dir or scratch_folder(spark), "delivered_prices")
     feed, target = _open(spark, source_dir, "msf_updates", path, batch_bytes)
     queries.keep_prices_current(feed, target).awaitTermination()
     return price_table(spark, path).read()
@@ -64,7 +64,7 @@ def stream_panel_enrichment(
 
     One row per ``update_id`` that is eligible and not withdrawn. All versions of a month stay.
     """
-    path = table_path(data_dir or scratch_folder(spark), "delivered_panel")
+    path = layered_path(data_dir or scratch_folder(spark), "delivered_panel")
     feed, target = _open(spark, source_dir, "msf_updates", path, batch_bytes)
     queries.append_panel_rows(feed, *_lookups(spark, source_dir), target).awaitTermination()
     return queries.panel_table(spark, path).read()
@@ -80,7 +80,7 @@ def stream_hourly_weighted_rate(
 
     One row per hour and trade direction.
     """
-    path = table_path(data_dir or scratch_folder(spark), "hourly_rates")
+    path = layered_path(data_dir or scratch_folder(spark), "hourly_rates")
     feed, target = _open(spark, source_dir, "repo_trades", path, batch_bytes)
     queries.keep_hourly_rates(feed, target).awaitTermination()
     return queries.hourly_rates(spark, path)
@@ -91,12 +91,8 @@ def _open(
 ) -> tuple[DataFrame, StreamTarget]:
     size = table_bytes(spark, source_dir, source)
     batch_bytes = min(batch_bytes, math.ceil(size / FEWEST_BATCHES) or batch_bytes)
-    target = StreamTarget(
-        path,
-        f"{path}.checkpoint",
-        partitions=state_partitions(spark, source_dir, source),
-        partition_months=partition_months_for(size),
-    )
+    partitions = state_partitions(spark, source_dir, source)
+    target = StreamTarget(path, f"{path}.checkpoint", partitions=partitions)
     return follow_table(spark, source_dir, source, f"{path}.landing", batch_bytes), target
 
 

@@ -13,9 +13,9 @@ from capweave.functions.dates import Day
 from capweave.indices.refresh import MarketIndexStore
 from capweave.plans.inputs import EXTRACT_START
 from capweave.securities import updates
-from capweave.sources.partitioned import partition_months_for
+from capweave.sources.layered import UpsertTable, layered_path
 from capweave.sources.scratch import scratch_folder
-from capweave.sources.tables import read_source, table_bytes, table_path
+from capweave.sources.tables import read_source
 
 
 def price_updates_upsert(
@@ -23,17 +23,32 @@ def price_updates_upsert(
 ) -> DataFrame:
     """Merge deliveries into the stored prices: add new rows, correct and withdraw old ones.
 
-    Returns the standing rows. The version issued last wins, whatever the order of arrival.
+    Returns the standing rows. The version issued last wins, whatever the order of arrival. Only the
+    deliveries are written.
     """
-    path = table_path(data_dir or scratch_folder(spark), "prices")
-    months = partition_months_for(table_bytes(spark, source_dir, "msf"))
-    table = updates.price_table(spark, path, months)
-    if not table.exists():
-        updates.load_history(table, read_source(spark, source_dir, "msf"))
-    updates.merge_deliveries(table, read_source(spark, source_dir, "msf_updates"))
+    table = _stored_prices(spark, source_dir, data_dir, "prices")
+    table.append(read_source(spark, source_dir, "msf_updates"))
     return updates.current_prices(table)
 
 
+def price_table_versions(
+    spark: SparkSession, source_dir: str, data_dir: str | None = None, drill: bool = True
+) -> DataFrame:
+    """Publish each month's deliveries as a version of the prices, on which studies can be repeated.
+
+    Version 0 is the history, and each month of issue gives the next. The latest is then compacted.
+    Returns one row per version and date, as read back. As a ``drill``, the last publication is
+    stopped once its files are written, and is then run again.
+    """
+    table = _stored_prices(spark, source_dir, data_dir, "monthly_prices")
+    deliveries = read_source(spark, source_dir, "msf_updates")
+    if drill:
+        updates.publish_months(table, deliveries, hold_back=1)
+    updates.publish_months(table, deliveries)
+    table.compact()
+    return updates.version_report(table)
+
+
 def incremental_index_refresh(
     spark: SparkSession,
     source_dir: str,
@@ -46,7 +61,7 @@ def incremental_index_refresh(
     Returns one row per date, equal to a full rebuild from the merged prices.
     """
     store = MarketIndexStore(
-        table_path(data_dir or scratch_folder(spark), f"market_indices_{start}_{end}"),
+        layered_path(data_dir or scratch_folder(spark), f"market_indices_{start}_{end}"),
         read_source(spark, source_dir, "msenames"),
         read_source(spark, source_dir, "msedelist"),
         start,
@@ -58,3 +73,12 @@ def incremental_index_refresh(
         store.build(prices)
     store.refresh(updates.apply_deliveries(prices, deliveries), changes=deliveries)
     return store.load()
+
+
+def _stored_prices(
+    spark: SparkSession, source_dir: str, data_dir: str | None, name: str
+) -> UpsertTable:
+    table = updates.price_table(spark, layered_path(data_dir or scratch_folder(spark), name))
+    if not table.exists():
+        updates.load_history(table, read_source(spark, source_dir, "msf"))
+    return table

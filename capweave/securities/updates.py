@@ -7,23 +7,23 @@ arrives in a later merge cannot bring the row back. Merges can thus be repeated
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capweave.sources.partitioned import DatePartitionedTable, months_of
+from capweave.functions import caps, stats
+from capweave.functions.periods import period_ordinal
+from capweave.sources.layered import UpsertTable, winners
+from capweave.sources.layers import Layer
 from capweave.sources.schemas import PRICE_DELIVERIES, PRICES
 
-PRICE_KEY = ["permno", "date"]
+# Stored layers are sorted by this key, so a reader of some dates skips the others.
+PRICE_KEY = ["date", "permno"]
+PRECEDENCE = ["issued_at", "update_id"]
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
-    """The version of each price row that was issued last; ties go to the later arrival.
-
-    Spark applies a top-1 window before the shuffle as well, so repeats never pile up in a task.
-    """
-    newest_first = Window.partitionBy(*PRICE_KEY).orderBy(F.desc("issued_at"), F.desc("update_id"))
-    ranked = versions.withColumn("_rank", F.row_number().over(newest_first))
-    return ranked.where("_rank = 1").drop("_rank")
+    """The version of each price row that was issued last; ties go to the later arrival."""
+    return winners(versions, PRICE_KEY, PRECEDENCE)
 
 
 def apply_deliveries(prices: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -33,29 +33,75 @@ def apply_deliveries(prices: DataFrame, deliveries: DataFrame) -> DataFrame:
     return standing.select(*prices.columns).unionByName(untouched)
 
 
-def price_table(spark: SparkSession, path: str, partition_months: int = 12) -> DatePartitionedTable:
-    """The stored table of price versions at a path; it need not exist yet."""
-    return DatePartitionedTable(spark, path, PRICE_DELIVERIES, partition_months)
+def price_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The stored table of prices at a path; it need not exist yet. ``append`` merges deliveries."""
+    return UpsertTable(spark, path, PRICE_DELIVERIES, PRICE_KEY, PRECEDENCE)
 
 
-def load_history(table: DatePartitionedTable, prices: DataFrame) -> None:
+def load_history(table: UpsertTable, prices: DataFrame) -> None:
     """Start the table afresh from a full history, which any delivery supersedes."""
-    original = {
-        "update_id": F.lit(None).cast("bigint"),
-        "issued_at": F.lit(None).cast("timestamp_ntz"),
-        "withdrawn": F.lit(False),
-    }
-    table.overwrite(prices.withColumns(original))
+    original = {"update_id": F.lit(None), "issued_at": F.lit(None), "withdrawn": F.lit(False)}
+    table.replace(prices.withColumns(original))
+
 
+def current_prices(table: UpsertTable, version: int | None = None) -> DataFrame:
+    """The standing rows, each with the ``update_id`` that supplied it, if any.
+
+    They are those of the given version of the table, by default of the latest.
+    """
+    return table.read(version).where("NOT withdrawn").select(*PRICES.names, "update_id")
 
-def merge_deliveries(table: DatePartitionedTable, deliveries: DataFrame) -> None:
-    """Merge deliveries into the table, rewriting only the partitions that they touch."""
-    table.recover()
-    months = months_of(deliveries)
-    versions = table.read_partitions(months).unionByName(deliveries.select(*table.schema.names))
-    table.replace(months, latest_versions(versions))
 
+def stage_months(table: UpsertTable, deliveries: DataFrame) -> dict[int, Layer]:
+    """Write a layer for each month of issue after the last one published, in one pass.
 
-def current_prices(table: DatePartitionedTable) -> DataFrame:
-    """The table's standing rows, each with the ``update_id`` that supplied it, if any."""
-    return table.read().where("NOT withdrawn").select(*PRICES.names, "update_id")
+    A published version never changes. So a delivery that arrives after its month was published
+    goes with the first new month, and waits if there is none.
+    """
+    issued, published = period_ordinal("issued_at", "MS"), table.snapshot().label
+    if published is None:
+        return table.stage_parts(deliveries, issued)
+    new = deliveries.where(issued > published)
+    first_new = new.agg(F.min(issued)).first()[0]
+    if first_new is None:
+        return {}
+    shown = table.read().select("update_id").dropna()
+    late = latest_versions(deliveries.where(issued <= published)).join(shown, "update_id", "anti")
+    return table.stage_parts(new.unionByName(late), F.greatest(issued, F.lit(first_new)))
+
+
+def publish_months(table: UpsertTable, deliveries: DataFrame, hold_back: int = 0) -> None:
+    """Make each month's deliveries the table's next version, passing over the published months.
+
+    The latest ``hold_back`` months are written but not published, as if the run had been stopped.
+    """
+    staged = sorted(stage_months(table, deliveries).items())
+    for month, layer in staged[: max(len(staged) - hold_back, 0)]:
+        table.commit(layer, label=month)
+
+
+def version_report(table: UpsertTable) -> DataFrame:
+    """Per version and date: its standing rows, the delivered ones, their mean return and total cap.
+
+    A row is read once for all the earlier versions that show it, and is added up with the others of
+    the same lifetime before those sums are handed to each version.
+    """
+    latest = table.snapshot().version
+    earlier = table.history().where(F.col("first_version") < latest)
+    earlier = earlier.withColumn("last_version", F.least("last_version", F.lit(latest - 1)))
+    now = table.read().withColumns(dict.fromkeys(["first_version", "last_version"], F.lit(latest)))
+    standing = earlier.unionByName(now).where("NOT withdrawn")
+    by_lifetime = standing.groupBy("date", "first_version", "last_version").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(update_id) AS n_updated"),
+        F.expr("count(ret) AS n_returns"),
+        F.expr("sum(ret) AS returns"),
+        F.sum(caps.plain_cap(shares=caps.single_shares())).alias("cap"),
+    )
+    by_version = by_lifetime.selectExpr("*", "explode(sequence(first_version, last_version)) version")
+    return by_version.groupBy("version", "date").agg(
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr("sum(n_updated) AS n_updated"),
+        F.expr("try_divide(sum(returns), sum(n_returns)) AS avg_return"),
+        stats.total("cap").alias("total_cap"),
+    )

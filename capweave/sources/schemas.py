@@ -195,7 +195,7 @@ HOURLY_SUMS = _schema(
     rated_amount=_DOUBLE,
     rate_times_amount=_DOUBLE,
 )
-COUNTED_TRADES = _schema(date=_DATE, trade_id=_BIGINT)
+COUNTED_TRADES = _schema(trade_id=_BIGINT)
 
 # The vendors' tables, by the names they have in a source folder.
 SOURCES = {

@@ -28,10 +28,6 @@ class VersionedTable:
         folders = [self._folder(note["version"])] if note else []
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def batch_id(self) -> int | None:
-        """The batch that wrote the current version."""
-        return self._current().get("batch_id")
-
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows``, which may be derived from the current version, the next one."""
         version = self._current().get("version", -1) + 1

@@ -1,11 +1,14 @@
 """The streaming jobs. Each applies the batch code's own rules to a stream and starts a query.
 
-Copies are dropped by comparing a batch with the ids already stored for its dates, so no state grows
-with the feed. Name histories are settled once, when a stream starts.
+A batch writes only its own rows, as a layer of the stored table. Copies are dropped by comparing it
+with those stored files whose range holds one of its ids. So a batch costs what it holds, and no
+state grows with the feed. Name histories are settled once, when a stream starts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,9 +19,9 @@ from capweave.functions.periods import period_label, period_ordinal
 from capweave.indices.market import equal_weighted_index
 from capweave.securities.collateral import AMOUNT
 from capweave.securities.panel import eligible_spells, panel_columns, with_attributes
-from capweave.securities.updates import merge_deliveries, price_table
+from capweave.securities.updates import price_table
 from capweave.sources import schemas
-from capweave.sources.partitioned import DatePartitionedTable
+from capweave.sources.layered import LayeredTable
 from capweave.sources.scratch import materialize, release
 from capweave.sources.versioned import VersionedTable
 from capweave.streaming.sinks import StreamTarget
@@ -30,12 +33,11 @@ HOUR_KEY = ("hour_start", "trade_direction")
 def keep_prices_current(deliveries: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep the latest version of each security and date, withdrawals included.
 
-    The stored table is the only state, and a batch rewrites only the partitions that it touches.
+    The stored table is the only state, and a batch does not even read it.
     """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        table = price_table(batch.sparkSession, target.path, target.partition_months)
-        merge_deliveries(table, batch)
+        price_table(batch.sparkSession, target.path).append(batch)
 
     return target.start(deliveries, merge)
 
@@ -56,9 +58,8 @@ def append_panel_rows(
     spells = materialize(eligible_spells(names))
 
     def append(batch: DataFrame, _batch_id: int) -> None:
-        table = panel_table(batch.sparkSession, target.path, target.partition_months)
-        unseen = table.without_stored(batch, "update_id")
-        rows = with_attributes(unseen, spells, delistings)
+        table = panel_table(batch.sparkSession, target.path)
+        rows = with_attributes(table.without_stored(batch), spells, delistings)
         table.append(panel_columns(rows, keep=DELIVERY_COLUMNS))
 
     return target.start(deliveries.where("NOT withdrawn"), append)
@@ -67,27 +68,24 @@ def append_panel_rows(
 def keep_hourly_rates(trades: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep lending totals per hour and direction; ``hourly_rates`` reads them.
 
-    A batch first adds its new trades to the sums and then stores their ids. If it is run again
-    after the first step, the sums already carry its number and are left alone.
+    A batch first adds its new trades to the sums, labelled with the version of the ids that it was
+    compared with, and then stores their ids. If it is run again after the first step, the sums
+    already carry that label and are left alone.
     """
 
-    def add(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
-        sums = VersionedTable(spark, target.path, schemas.HOURLY_SUMS)
-        counted = DatePartitionedTable(
-            spark, f"{target.path}.trades", schemas.COUNTED_TRADES, target.partition_months
-        )
-        unseen = materialize(counted.without_stored(batch, "trade_id"))
-        if sums.batch_id() != batch_id:
-            parts = sums.read().unionByName(unseen.select(*sums.schema.names))
-            totals = (stats.total(name).alias(name) for name in parts.columns[len(HOUR_KEY) :])
-            sums.write(parts.groupBy(*HOUR_KEY).agg(*totals), batch_id)
+        sums = _hourly_sums(spark, target.path)
+        counted = LayeredTable(spark, f"{target.path}.trades", schemas.COUNTED_TRADES, ["trade_id"])
+        compared_with = counted.snapshot().version
+        unseen = materialize(counted.without_stored(batch))
+        if sums.snapshot().label != compared_with:
+            sums.append(unseen, compared_with)
         counted.append(unseen)
         release(unseen)
 
     parts = trades.dropna(subset="trade_direction").select(
         "trade_id",
-        F.to_date("trade_ts").alias("date"),
         period_label(period_ordinal("trade_ts", "h"), "h").alias("hour_start"),
         "trade_direction",
         F.lit(1).cast("long").alias("n_trades"),
@@ -103,15 +101,21 @@ def index_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schemas.EQUAL_WEIGHTED_INDEX)
 
 
-def panel_table(spark: SparkSession, path: str, partition_months: int = 12) -> DatePartitionedTable:
+def panel_table(spark: SparkSession, path: str) -> LayeredTable:
     """The table that ``append_panel_rows`` keeps."""
     delivery = [schemas.PRICE_DELIVERIES[name] for name in DELIVERY_COLUMNS]
-    schema = StructType(delivery + schemas.PANEL.fields)
-    return DatePartitionedTable(spark, path, schema, partition_months)
+    return LayeredTable(spark, path, StructType(delivery + schemas.PANEL.fields), ["update_id"])
 
 
 def hourly_rates(spark: SparkSession, path: str) -> DataFrame:
     """The count, amount and weighted rate per hour and direction, from the sums at a path."""
-    sums = VersionedTable(spark, path, schemas.HOURLY_SUMS).read()
     rate = F.try_divide("rate_times_amount", "rated_amount").alias("weighted_rate")
-    return sums.select(*HOUR_KEY, "n_trades", "total_amount", rate)
+    return _hourly_sums(spark, path).read().select(*HOUR_KEY, "n_trades", "total_amount", rate)
+
+
+def _hourly_sums(spark: SparkSession, path: str) -> LayeredTable:
+    def add_up(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        totals = (stats.total(name).alias(name) for name in rows.columns if name not in key)
+        return rows.groupBy(*key).agg(*totals)
+
+    return LayeredTable(spark, path, schemas.HOURLY_SUMS, HOUR_KEY, add_up)

@@ -18,15 +18,13 @@ class StreamTarget:
 
     With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped. Without one it
     works through the files that are there and ends. ``partitions`` is the number of parts its
-    shuffles and its state have for life; by default the session's shuffle partitions. A table that
-    is partitioned by date gets a partition for every ``partition_months``.
+    shuffles and its state have for life; by default the session's shuffle partitions.
     """
 
     path: str
     checkpoint: str
     interval: str | None = None
     partitions: int | None = None
-    partition_months: int = 12
 
     def start(
         self, rows: DataFrame, store: Callable[[DataFrame, int], None], output_mode: str = "append"

@@ -13,8 +13,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from capweave.plans.feeds import jobs
-from capweave.sources import files
-from capweave.sources.partitioned import DatePartitionedTable
+from capweave.sources import files, layered
+from capweave.sources.layered import LayeredTable
 from capweave.sources.tables import read_source, table_bytes, table_path
 from capweave.sources.versioned import VersionedTable
 from capweave.streaming import queries
@@ -60,19 +60,20 @@ def as_folder(awkward_dir, tmp_path, name):
 
 
 @pytest.mark.parametrize(
-    ("job", "owner", "step"),
+    ("job", "owner", "step", "call"),
     [
-        (jobs.stream_price_upsert, DatePartitionedTable, "replace"),
-        (jobs.stream_equal_weighted_index, VersionedTable, "write"),
-        (jobs.stream_panel_enrichment, DatePartitionedTable, "append"),
-        (jobs.stream_hourly_weighted_rate, VersionedTable, "write"),
-        (jobs.stream_hourly_weighted_rate, DatePartitionedTable, "append"),
+        (jobs.stream_price_upsert, LayeredTable, "append", 2),
+        (jobs.stream_equal_weighted_index, VersionedTable, "write", 2),
+        (jobs.stream_panel_enrichment, LayeredTable, "append", 2),
+        (jobs.stream_hourly_weighted_rate, LayeredTable, "append", 3),
+        (jobs.stream_hourly_weighted_rate, LayeredTable, "append", 4),
     ],
 )
 def test_a_batch_that_was_written_but_not_committed_counts_once(
-    spark, awkward_dir, tmp_path, job, owner, step
+    spark, awkward_dir, tmp_path, monkeypatch, job, owner, step, call
 ):
-    with stop_at_call(owner, step, call=2, after=True), pytest.raises(StreamingQueryException):
+    monkeypatch.setattr(layered, "FAN_IN", 3)
+    with stop_at_call(owner, step, call, after=True), pytest.raises(StreamingQueryException):
         job(spark, awkward_dir, str(tmp_path))
     assert len(commits(tmp_path)) == 1
 
@@ -83,7 +84,7 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(
 
 
 def test_a_half_appended_batch_is_completed(spark, awkward_dir, tmp_path):
-    with stop_at_call(files, "publish", call=2), pytest.raises(StreamingQueryException):
+    with stop_at_call(files, "create_note", call=2), pytest.raises(StreamingQueryException):
         jobs.stream_panel_enrichment(spark, awkward_dir, str(tmp_path))
     resumed = jobs.stream_panel_enrichment(spark, awkward_dir, str(tmp_path))
     assert_complete(resumed, jobs.stream_panel_enrichment, awkward_dir)

@@ -10,7 +10,7 @@ from capweave.plans.catalog import sql_statement
 from capweave.plans.market.jobs import equal_weighted_index, value_weighted_index
 from capweave.plans.updates.jobs import incremental_index_refresh, price_updates_upsert
 from capweave.securities import updates
-from capweave.sources.partitioned import DatePartitionedTable
+from capweave.sources.layered import LayeredTable
 from capweave.sources.schemas import DELISTINGS, NAMES, PRICES
 from capweave.sources.tables import read_source, table_path
 from tests.awkward import awkward_tables
@@ -28,7 +28,7 @@ MONTHS = ["1999-11-30", "1999-12-31", "2000-01-31", "2000-02-29", "2000-03-31"]
 
 
 def test_a_stopped_merge_can_be_run_again(spark, awkward_dir, tmp_path):
-    with stop_at_call(DatePartitionedTable, "_write", call=2), pytest.raises(Stopped):
+    with stop_at_call(LayeredTable, "commit", call=2), pytest.raises(Stopped):
         price_updates_upsert(spark, awkward_dir, str(tmp_path))
     merged = price_updates_upsert(spark, awkward_dir, str(tmp_path))
     assert_matches_statement(merged, "price_updates_upsert", duck(awkward_dir))
@@ -38,8 +38,8 @@ def test_older_versions_in_a_later_merge_change_nothing(spark, awkward_dir, tmp_
     prices = updates.price_table(spark, str(tmp_path / "prices"))
     updates.load_history(prices, read_source(spark, awkward_dir, "msf"))
     deliveries = read_source(spark, awkward_dir, "msf_updates")
-    updates.merge_deliveries(prices, deliveries.where("day(issued_at) > 1"))
-    updates.merge_deliveries(prices, deliveries.where("day(issued_at) = 1"))
+    prices.append(deliveries.where("day(issued_at) > 1"))
+    prices.append(deliveries.where("day(issued_at) = 1"))
     merged = updates.current_prices(prices)
     assert_matches_statement(merged, "price_updates_upsert", duck(awkward_dir))
 
