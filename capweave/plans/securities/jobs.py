@@ -16,9 +16,11 @@ from capweave.operators.quantiles import weighted_quantiles
 from capweave.operators.weighted import with_weighted_mean
 from capweave.plans import inputs
 from capweave.plans.inputs import EXTRACT_END, EXTRACT_START
-from capweave.securities import companies
+from capweave.securities import companies, history
 from capweave.securities.panel import with_delistings
-from capweave.sources.tables import read_source
+from capweave.sources.bucketed import BucketedStore, buckets_for
+from capweave.sources.scratch import scratch_folder
+from capweave.sources.tables import read_source, table_bytes
 
 
 def market_cap_variants(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,3 +135,24 @@ def linked_security_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     prices = read_source(spark, source_dir, "msf")
     return companies.security_families(prices, read_source(spark, source_dir, "company_links"))
+
+
+def security_history_store(
+    spark: SparkSession,
+    source_dir: str,
+    data_dir: str | None = None,
+    start: Day = EXTRACT_START,
+    end: Day = EXTRACT_END,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Store the panel and the spells by security, and derive lags and membership without a shuffle.
+
+    One row per panel row, with last month's cap, next month's return, the past year's return and
+    whether it is in an index: the inputs of a momentum study. Further studies open the store,
+    ``by_security.buckets``, with ``securities.history.load_by_security``.
+    """
+    store = BucketedStore(spark, f"{data_dir or scratch_folder(spark)}/by_security.buckets")
+    panel, spells = inputs.panel(spark, source_dir, start, end), inputs.membership(spark, source_dir)
+    buckets = buckets or buckets_for(spark, table_bytes(spark, source_dir, "msf"))
+    history.store_by_security(store, history.SecurityTables(panel, spells), buckets)
+    return history.security_histories(*history.load_by_security(store))

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Buckets are stored as one sorted file each, which spares joins and lags their sort.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # One job generates more classes than the default cache holds, so each would be compiled anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No session adds jars of its own, and a class loader per session slows that compilation down.
