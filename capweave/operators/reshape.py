@@ -3,33 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from capweave.functions.columns import ColumnOrName, as_column
+from capweave.functions.columns import ColumnOrName, as_column, quoted
 from capweave.operators.timeseries import last_known
 from capweave.sources.schemas import require_columns
+from capweave.sources.scratch import materialize
+
+MAX_PIVOT_COLUMNS = 10_000
 
 
 def move_column(df: DataFrame, column: str, position: int = 0) -> DataFrame:
     """Move one column to a position counted from 0."""
     others = [name for name in df.columns if name != column]
-    return df.select(*others[:position], column, *others[position:])
+    return df.select(*map(quoted, [*others[:position], column, *others[position:]]))
 
 
 def move_to_front(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Put these columns first, in the given order. The rest keep theirs."""
     require_columns(df, columns, "the table")
-    return df.select(*columns, *(name for name in df.columns if name not in columns))
+    return df.select(*map(quoted, [*columns, *(name for name in df.columns if name not in columns)]))
 
 
 def drop_repeated_columns(df: DataFrame) -> DataFrame:
-    """Keep only the first of columns that share a name, as a ``SELECT *`` over a join has."""
-    names = df.columns
-    unique = [name if names.index(name) == i else f"_repeat_{i}" for i, name in enumerate(names)]
-    return df.toDF(*unique).select(*dict.fromkeys(names))
+    """Keep only the first of columns that share a name, as a ``SELECT *`` over a join has.
+
+    Like Spark, this ignores case. A name may hold any characters.
+    """
+    numbered = number_repeated_columns(df)
+    return numbered.select(*(quoted(new) for old, new in zip(df.columns, numbered.columns) if old == new))
+
+
+def number_repeated_columns(df: DataFrame) -> DataFrame:
+    """Keep all columns, and give a name's repeats the first free suffix of ``_2``, ``_3``, ..."""
+    taken, seen, names = {name.lower() for name in df.columns}, set(), []
+    for name in df.columns:
+        if name.lower() in seen:
+            name = next(new for n in count(2) if (new := f"{name}_{n}").lower() not in taken | seen)
+        seen.add(name.lower())
+        names.append(name)
+    return df.toDF(*names)
 
 
 def pivot_wide(
@@ -58,6 +75,24 @@ def pivot_wide(
     return df.groupBy(*index).agg(*cells)
 
 
+def pivot_on_found_keys(
+    df: DataFrame, index: Sequence[str], key: str, cell: Column, max_columns: int = MAX_PIVOT_COLUMNS
+) -> DataFrame:
+    """One row per ``index``, with a column for each key that occurs, named by it and in its order.
+
+    ``cell`` is an aggregate call, and a cell without rows is null. Rows with a null key are left
+    out. The table is read once and reduced to its cells, among which the keys are then looked for.
+    More than ``max_columns`` keys are refused.
+    """
+    cells = materialize(df.dropna(subset=key).groupBy(*index, key).agg(cell.alias("_cell")))
+    found = cells.select(key).distinct().orderBy(key).limit(max_columns + 1).collect()
+    if len(found) > max_columns:
+        raise ValueError(f"{key} has more than {max_columns} values; keep the table long")
+    if not found:
+        return cells.select(*index)
+    return cells.groupBy(*index).pivot(key, [row[0] for row in found]).agg(F.first("_cell"))
+
+
 def unpivot_long(
     df: DataFrame,
     ids: Sequence[str],

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from capweave.functions.dates import Day, in_date_range
 from capweave.operators import ordering
-from capweave.operators.reshape import drop_repeated_columns, move_to_front
+from capweave.operators.reshape import move_to_front, number_repeated_columns
 from capweave.plans import inputs
 from capweave.plans.inputs import EXTRACT_END, EXTRACT_START
 from capweave.securities import companies
+from capweave.sources.libraries import Libraries
 from capweave.sources.sql import query_sources
 from capweave.sources.tables import read_source, store_by_decade, store_table
 
@@ -25,6 +26,20 @@ RETURNS_BY_EXCHANGE = """
     LEFT JOIN msenames AS n ON p.permno = n.permno AND p.date BETWEEN n.namedt AND n.nameendt
     GROUP BY p.date, n.exchcd
 """
+PRICES_OF_BOTH_VENDORS = f"""
+    WITH linked AS (
+        SELECT DISTINCT p.permno, p.date, l.gvkey, abs(p.prc) AS price
+        FROM prices.msf AS p
+        JOIN prices.company_links AS l
+            ON p.permno = l.lpermno AND p.date BETWEEN l.linkdt AND coalesce(l.linkenddt, p.date)
+        WHERE {companies.USABLE_LINK}
+    )
+    SELECT permno, date, s.gvkey, iid, datadate, price, prccm,
+        try_divide(prccm, price) - 1 AS price_gap
+    FROM linked
+    JOIN accounts.secm AS s
+        ON s.gvkey = linked.gvkey AND trunc(datadate, 'month') = trunc(date, 'month')
+"""
 WATCH_LIST = ("QAAAAA", "QAALSP", "QAAXLE", "QABJDT", "QABUWI", "QAAAAA", "Q'ZZ")
 PRICE_COLUMNS = ("cusip", "permno", "date", "shrout", "prc", "ret", "retx")
 
@@ -98,7 +113,7 @@ def ticker_list_extract(
 
     By default, one row per filing of those companies, with its date and identifiers.
     """
-    return drop_repeated_columns(query_sources(spark, source_dir, query, {"tickers": tickers}))
+    return number_repeated_columns(query_sources(spark, source_dir, query, {"tickers": tickers}))
 
 
 def user_sql_query(
@@ -110,8 +125,39 @@ def user_sql_query(
     """Run a user's own SQL, in which every table of the folder goes by its plain name.
 
     By default, one row per date and exchange with its mean return and its well-formed codes.
+    Every column of a result stays, and a repeated name gets a number.
+    """
+    return number_repeated_columns(query_sources(spark, source_dir, query, params))
+
+
+def cross_library_sql(
+    spark: SparkSession,
+    source_dir: str,
+    query: str = PRICES_OF_BOTH_VENDORS,
+    libraries: Mapping[str, str] | None = None,
+    params: Mapping[str, Any] | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """Run a user's own SQL across several folders, whose tables go by ``library.table``.
+
+    ``libraries`` gives each name its folder; by default ``prices`` and ``accounts`` are both the
+    source folder. The default query sets the two vendors' prices of each linked security and month
+    side by side, with their relative gap. A repeated column name gets a number.
     """
-    return drop_repeated_columns(query_sources(spark, source_dir, query, params))
+    found = _libraries(spark, source_dir, libraries).query(query, params, limit=limit)
+    return number_repeated_columns(found)
+
+
+def library_table_extract(
+    spark: SparkSession,
+    source_dir: str,
+    table: str = "accounts.secm",
+    columns: Sequence[str] = ("gvkey", "iid", "datadate", "prccm"),
+    libraries: Mapping[str, str] | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """Read chosen columns of one ``library.table``, whole or, for a first look, up to a limit."""
+    return _libraries(spark, source_dir, libraries).table(table, columns, limit)
 
 
 def price_window_extract(
@@ -154,3 +200,7 @@ def first_and_latest_rows(spark: SparkSession, source_dir: str, n: int = 10) ->
     head = ordering.first_rows(prices, ["date", "permno"], n).withColumn("side", F.lit("first"))
     tail = ordering.last_rows(prices, ["date", "permno"], n).withColumn("side", F.lit("latest"))
     return move_to_front(head.union(tail), ["side", "place"])
+
+
+def _libraries(spark: SparkSession, source_dir: str, folders: Mapping[str, str] | None) -> Libraries:
+    return Libraries(spark, folders or {"prices": source_dir, "accounts": source_dir})

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from capweave.operators import joins, profiling, reshape, sets
 from capweave.operators.describe import describe
@@ -23,6 +24,25 @@ def test_the_first_of_same_named_columns_stays(spark):
     assert rows.first().asDict() == {"a": 1, "b": 2}
 
 
+def test_columns_may_have_any_names(spark):
+    rows = spark.sql("SELECT 2 * 1.5, 1 AS `a``b`, 2 AS x, 3 AS X, 4 AS x_2, 2 * 1.5")
+    assert reshape.drop_repeated_columns(rows).columns == ["(2 * 1.5)", "a`b", "x", "x_2"]
+    numbered = reshape.number_repeated_columns(rows)
+    assert numbered.columns == ["(2 * 1.5)", "a`b", "x", "X_3", "x_2", "(2 * 1.5)_2"]
+    moved = reshape.move_column(reshape.move_to_front(numbered, ["a`b"]), "(2 * 1.5)", 4)
+    assert_rows(moved, [(1, 2, 3, 4, 3, 3)])
+
+
+def test_a_pivot_finds_its_columns_in_the_data(spark):
+    cells = [(1, 10, 1.0), (1, 10, 2.0), (1, 9, None), (2, 0, 5.0), (3, None, 7.0)]
+    rows = table(spark, "day int, code int, x double", cells)
+    wide = reshape.pivot_on_found_keys(rows, ["day"], "code", F.avg("x"))
+    assert wide.columns == ["day", "0", "9", "10"]
+    assert_rows(wide, [(1, None, None, 1.5), (2, 5.0, None, None)])
+    with pytest.raises(ValueError, match="more than 2"):
+        reshape.pivot_on_found_keys(rows, ["day"], "code", F.avg("x"), max_columns=2)
+
+
 def test_unpivot_and_pivot_undo_each_other(spark):
     cells = [(1, 0.5, None), (2, None, None)]
     wide = table(spark, "id int, x double, y double", cells)
