@@ -6,16 +6,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from capweave.functions import dates, stats
 from capweave.functions.columns import record, rows_of
 from capweave.operators import quantiles, timeseries, weighted
+from capweave.operators.group_functions import (
+    GroupSummary,
+    RowTransform,
+    summarise_groups,
+    transform_groups,
+)
+from capweave.operators.moments import standard_scores, weighted_shape
 from capweave.operators.quantiles import Quantile
 from capweave.securities import collateral
 from capweave.securities.collateral import AMOUNT
-from capweave.sources.tables import read_source
+from capweave.sources.tables import read_source, read_table
 
 FREQUENCIES = {"hour": "h", "day": "D", "week": "W", "month": "ME", "quarter": "QE", "year": "YE"}
+RATE_SHAPE, RATE_SCORES = weighted_shape("rate", AMOUNT), standard_scores("rate")
 
 
 def overall_weighted_mean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -157,5 +166,40 @@ def calendar_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def user_group_function(
+    spark: SparkSession,
+    source_dir: str,
+    table: str = "repo_trades",
+    by: Sequence[str] = ("cusip",),
+    summary: GroupSummary = RATE_SHAPE,
+    transform: RowTransform = RATE_SCORES,
+    columns: Sequence[str] = ("trade_id", "cusip", "rate"),
+) -> DataFrame:
+    """Summarise each group with a user's own code, and transform its rows with that summary.
+
+    Every row comes back, with the chosen ``columns`` and the transform's. By default a loan's rate
+    is scored against the amount-weighted rates of all loans on its collateral, which shows up
+    mispriced and mistyped trades.
+    """
+    needed = dict.fromkeys([*columns, *by, *summary.columns, *transform.columns])
+    rows = read_table(spark, source_dir, table).select(*needed)
+    shown = dict.fromkeys([*columns, *StructType.fromDDL(transform.returns).names])
+    return transform_groups(rows, by, summary, transform).select(*shown)
+
+
+def user_group_summaries(
+    spark: SparkSession,
+    source_dir: str,
+    table: str = "repo_trades",
+    by: Sequence[str] = ("cusip",),
+    summary: GroupSummary = RATE_SHAPE,
+) -> DataFrame:
+    """Summarise each group with a user's own code, in one row per group.
+
+    By default, the amount-weighted mean, deviation and skewness of each collateral's rates.
+    """
+    return summarise_groups(read_table(spark, source_dir, table), by, summary)
+
+
 def _trades(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "repo_trades")
