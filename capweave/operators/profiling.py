@@ -1,4 +1,4 @@
-"""Summaries that describe a table: profiles, frequencies and correlations.
+"""Summaries that describe a table: profiles and frequencies.
 
 Counting each distinct value comes first, which flattens a dominant value map-side.
 """
@@ -7,13 +7,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capweave.functions import stats
-from capweave.functions.columns import number_array
 from capweave.operators.joins import stack
 from capweave.operators.ordering import nulls_last, with_ranks, with_running_totals
 from capweave.operators.reshape import unpivot_long
@@ -90,22 +87,6 @@ def value_counts(df: DataFrame, columns: Sequence[str], distinct: str | None = N
     return with_ranks(counts, ["column_name"], [-F.col("n_rows")], "count_rank")
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per ordered pair of columns, ``n_pairs`` and ``correlation`` over the rows that have both."""
-    first, second = zip(*product(columns, repeat=2))
-    cells = literal_table(df.sparkSession, cell=range(len(first)), series_a=first, series_b=second)
-    pairs = (
-        df.select(number_array(columns).alias("numbers"))
-        .selectExpr("numbers", "posexplode(numbers) AS (i, a)")
-        .selectExpr("i", "a", "posexplode(numbers) AS (j, b)")
-    )
-    measured = pairs.groupBy(F.expr(f"i * {len(columns)} + j AS cell")).agg(
-        stats.pair_count("a", "b").alias("n_pairs"),
-        stats.correlation("a", "b").alias("correlation"),
-    )
-    return cells.join(measured, "cell", "left").drop("cell").fillna(0, "n_pairs")
-
-
 def _values(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
     mixed = len({df.schema[name].dataType for name in columns}) > 1
     return unpivot_long(df, ids, columns, "column_name", as_type="string" if mixed else None)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from capweave.functions.dates import Day
 from capweave.indices import approximations, membership, portfolio, tracking
+from capweave.operators.correlations import correlation_matrix
 from capweave.operators.describe import describe
-from capweave.operators.profiling import correlation_matrix
 from capweave.plans import inputs
 from capweave.plans.inputs import EXTRACT_END, INDEX_START
 from capweave.sources.scratch import materialize

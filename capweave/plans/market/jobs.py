@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from capweave.functions.dates import Day, as_date
 from capweave.indices import factors, market, segments, sensitivity, tracking
-from capweave.operators.profiling import correlation_matrix
+from capweave.operators.correlations import correlation_matrix
+from capweave.operators.reshape import pivot_on_found_keys
 from capweave.plans import inputs
 from capweave.plans.inputs import EXTRACT_END, EXTRACT_START
 from capweave.plans.securities.jobs import linked_fundamentals_panel
 from capweave.securities.panel import eligible_rows
-from capweave.sources.tables import read_source
+from capweave.sources.tables import read_source, store_table
+
+# Mean returns that vary by less than this differ only by rounding.
+CONSTANT_RETURN_STD = 1e-7
 
 
 def equal_weighted_index(
@@ -81,6 +86,26 @@ def industry_indices(
     return segments.industry_indices(inputs.panel(spark, source_dir, start, end))
 
 
+def industry_return_matrix(
+    spark: SparkSession,
+    source_dir: str,
+    data_dir: str | None = None,
+    start: Day = EXTRACT_START,
+    end: Day = EXTRACT_END,
+) -> DataFrame:
+    """Store mean returns with a column for every industry code found, and correlate all columns.
+
+    Returns one row per ordered pair of full codes, measured on the dates on which both have a
+    return. The wide table, with a row per date, is stored as ``industry_returns``.
+    """
+    panel = inputs.panel(spark, source_dir, start, end)
+    wide = pivot_on_found_keys(panel, ["date"], "siccd", F.avg("ret"))
+    stored = store_table(wide, data_dir, "industry_returns")
+    return correlation_matrix(stored, stored.columns[1:], CONSTANT_RETURN_STD).selectExpr(
+        "int(series_a) AS siccd_a", "int(series_b) AS siccd_b", "n_pairs", "correlation"
+    )
+
+
 def size_decile_indices(
     spark: SparkSession, source_dir: str, start: Day = EXTRACT_START, end: Day = EXTRACT_END
 ) -> DataFrame:
