@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from capweave.functions.columns import all_of, quoted
 from capweave.functions.stats import SKETCH_BITS
 from capweave.operators.joins import join_null_safe
+from capweave.operators.reshape import number_repeated_columns
+from capweave.sources.scratch import materialize
 
 
 def key_presence(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -73,6 +76,43 @@ def row_difference(
     return join_null_safe(left, right.select(*shared), shared, "left_anti")
 
 
+def with_row_locations(stored: DataFrame) -> DataFrame:
+    """Put each row's ``source_folder``, ``source_file`` and ``row_number`` before its columns.
+
+    ``stored`` is a scan of Parquet files, which may be filtered. The number counts all rows of the
+    file from 0 and comes from the reader, so it does not depend on how the scan is split.
+    """
+    origin = stored.metadataColumn("_metadata")
+    path = F.url_decode(F.replace(origin["file_path"], F.lit("+"), F.lit("%2B")))
+    located = stored.select(
+        F.regexp_replace(path, "/[^/]*$", "").alias("source_folder"),
+        F.substring_index(path, "/", -1).alias("source_file"),
+        origin["row_index"].alias("row_number"),
+        "*",
+    )
+    return number_repeated_columns(located)
+
+
+def locate_missing_rows(
+    stored: DataFrame, other: DataFrame, renamed: Mapping[str, str] | None = None
+) -> DataFrame:
+    """``row_difference`` for a table without a key: each unmatched copy, with where it is stored.
+
+    All shared columns are compared. ``renamed`` gives the name that a stored column has in
+    ``other``, where it differs. Copies in ``other`` are thinned out before they are shuffled.
+    """
+    located = with_row_locations(stored)
+    own_names = located.columns[-len(stored.columns) :]
+    their_names = ((renamed or {}).get(name, name) for name in stored.columns)
+    shared = {own: their for own, their in zip(own_names, their_names) if their in other.columns}
+    if not shared:
+        raise ValueError("the tables have no column in common")
+    keys = [f"_compared_{at}" for at in range(len(shared))]
+    present = other.select(*map(quoted, shared.values())).toDF(*keys).distinct()
+    equal = all_of(F.col(quoted(name)).eqNullSafe(F.col(key)) for name, key in zip(shared, keys))
+    return located.join(materialize(present), equal, "left_anti")
+
+
 def _tagged_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     tagged = left.select(*on, F.lit(True).alias("_is_left"))
     return tagged.union(right.select(*on, F.lit(False)))

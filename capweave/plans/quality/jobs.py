@@ -12,9 +12,9 @@ from capweave.functions.dates import Day
 from capweave.operators import describe, profiling, sets
 from capweave.operators.joins import broadcast_by_date, stack
 from capweave.plans import inputs
-from capweave.securities import validation
+from capweave.securities import companies, validation
 from capweave.sources.schemas import PRICES
-from capweave.sources.tables import read_source, store_table
+from capweave.sources.tables import read_source, read_table, store_table
 
 BUILD_TABLES = ("msf", "msenames", "msedelist", "msix", "membership")
 PRICE_FIGURES = ("ret", "retx", "prc", "altprc", "vol", "shrout", "cfacshr", "cfacpr")
@@ -161,6 +161,26 @@ def row_difference(spark: SparkSession, source_dir: str) -> DataFrame:
     return sets.row_difference(deliveries, prices)
 
 
+def dropped_row_locations(
+    spark: SparkSession,
+    source_dir: str,
+    table: str = "company_links",
+    extract: DataFrame | str | None = None,
+    renamed: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Trace the rows that an extract lacks back to their file and row number; no key is needed.
+
+    ``extract`` is a DataFrame or the path of a Parquet table, and ``renamed`` gives the names that
+    the table's columns have there. By default, these are the company links that are not usable.
+    """
+    stored = read_table(spark, source_dir, table)
+    if extract is None:
+        extract, renamed = companies.usable_links(stored), {"lpermno": "permno"}
+    elif isinstance(extract, str):
+        extract = spark.read.parquet(extract)
+    return sets.locate_missing_rows(stored, extract, renamed).drop("source_folder")
+
+
 def _for_each_merge(
     spark: SparkSession,
     source_dir: str,
