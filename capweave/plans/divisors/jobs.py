@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from capweave.functions.dates import Day
 from capweave.indices import divisor
+from capweave.indices.announced_actions import announced_adjustments
 from capweave.indices.corporate_actions import SPECIAL_DIVIDEND_YIELD, divisor_adjustments
 from capweave.plans import inputs
 from capweave.plans.inputs import EXTRACT_END, INDEX_START
-from capweave.sources import files
 from capweave.sources.schemas import CORPORATE_ACTIONS
-from capweave.sources.tables import empty_table, read_source, table_path
+from capweave.sources.tables import empty_table, read_source, table_names
 
 
 def divisor_index_level(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,16 +34,31 @@ def chained_divisor(
     return divisor.chained_levels(*inputs.index_inputs(spark, source_dir, start, end))
 
 
-def corporate_action_divisor(
+def corporate_action_divisor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Adjust the published divisor for each split, special dividend, spin-off and member change.
+
+    One row per published divisor, security and action up to the next one, with the divisor before
+    and after. This is the audit trail behind a divisor; see ``indices.announced_actions``.
+    """
+    return announced_adjustments(
+        read_source(spark, source_dir, "msf"),
+        inputs.membership(spark, source_dir),
+        read_source(spark, source_dir, "float_factors"),
+        read_source(spark, source_dir, "divisors"),
+        read_source(spark, source_dir, "corporate_actions"),
+    )
+
+
+def inferred_divisor_journal(
     spark: SparkSession, source_dir: str, special_yield: float = SPECIAL_DIVIDEND_YIELD
 ) -> DataFrame:
-    """Adjust the published divisor for each split, special dividend, spin-off and member change.
+    """Adjust the published divisor for the actions that prices show, announced or not.
 
-    One row per index, date, security and action, with the divisor before and after. This is the
-    audit trail behind a divisor; see ``indices.corporate_actions`` for the rules. Announcements
-    are used if the folder has a ``corporate_actions`` table.
+    One row per index, date, security and action, with the divisor before and after. Share issues
+    and suspensions count too; see ``indices.corporate_actions`` for the rules. Announcements are
+    used if the folder has a ``corporate_actions`` table.
     """
-    if files.exists(spark, table_path(source_dir, "corporate_actions")):
+    if "corporate_actions" in table_names(spark, source_dir):
         announcements = read_source(spark, source_dir, "corporate_actions")
     else:
         announcements = empty_table(spark, CORPORATE_ACTIONS)

@@ -9,7 +9,7 @@ import pytest
 
 from capweave.indices.membership import with_stays
 from capweave.plans import inputs
-from capweave.plans.divisors.jobs import corporate_action_divisor, divisor_index_level
+from capweave.plans.divisors.jobs import divisor_index_level, inferred_divisor_journal
 from capweave.sources.tables import read_source
 from tests.support import assert_rows, write_sources
 
@@ -44,7 +44,7 @@ def test_each_action_is_absorbed_by_the_divisor(spark, tmp_path):
         ],
         divisors=[(1, EVE, 700.0), (1, DATE, None)],
     )
-    journal = corporate_action_divisor(spark, source_dir)
+    journal = inferred_divisor_journal(spark, source_dir)
     assert_rows(
         journal.select("action", "cap_change", "index_level", "divisor_before", "divisor_after"),
         [
@@ -80,7 +80,7 @@ def journal_of(spark, folder, later, divisor=200.0, **tables):
     if not tables:
         (folder / "corporate_actions.parquet").unlink()
     columns = ("action", "cap_change", "divisor_before", "divisor_after")
-    return corporate_action_divisor(spark, source_dir).select(*columns)
+    return inferred_divisor_journal(spark, source_dir).select(*columns)
 
 
 @pytest.mark.parametrize("security", [2, 9], ids=["member", "non-member"])
@@ -126,7 +126,7 @@ def test_entries_chain_from_the_published_divisor_and_keep_the_level(spark, awkw
     members = Counter(row.date for row in with_stays(prices, spells, ["indno"], "inner").collect())
     busiest_last = sorted(members, key=lambda date: (members[date], date))
     closes = sorted({(date.year, date.month): date for date in busiest_last}.values())
-    entries = corporate_action_divisor(spark, awkward_dir)
+    entries = inferred_divisor_journal(spark, awkward_dir)
     assert {entry.action for entry in entries.collect()} == set(ACTIONS) - {"nothing"}
     journal = sorted(entries.where("index_level IS NOT NULL").collect())
     assert journal
