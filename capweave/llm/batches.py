@@ -30,16 +30,21 @@ def whole_text(column: ColumnOrName) -> Column:
     return F.make_valid_utf8(F.coalesce(as_column(column).cast("string"), F.lit("")))
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Give a session that sets no size for Arrow batches one that suits long texts.
+
+    The operators work without it, but need less memory with it. Jobs call it when they start.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def in_slices(function: Callable[..., pa.Array], returns: str, *columns: ColumnOrName) -> Column:
     """Apply a function of Arrow arrays, one per column, that returns a value for each row.
 
     It sees about ``SLICE_BYTES`` of the first column at a time, so its memory depends on the
-    longest value and not on the size of a partition. Values are never cut. A session that sets no
-    size for Arrow batches is given one.
+    longest value and not on the size of a partition. Values are never cut.
     """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_SETTING, None) is None:
-        settings.set(BATCH_SETTING, str(BATCH_BYTES))
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -23,19 +23,20 @@ from capweave.llm import (
     toxicity,
     urls,
 )
+from capweave.llm.batches import bound_arrow_batches
 from capweave.llm.conversations.repair import repair_conversations, repair_report
-from capweave.llm.extraction import extract_main_text
 from capweave.llm.mixing import mix_sources, repeating_weights
 from capweave.llm.near_duplicates import near_duplicate_groups
 from capweave.llm.neighbours import largest_inner_products
 from capweave.llm.ngram_model import train_ngram_model
+from capweave.llm.pages.extraction import extract_main_text
 from capweave.llm.pii.rewriting import replace_personal_data
 from capweave.llm.secret_model import labelled_samples, train_secret_model
 from capweave.llm.shingles import Similarity
 from capweave.llm.words import word_count
 from capweave.operators.joins import join_null_safe
+from capweave.sources import tables
 from capweave.sources.scratch import materialize
-from capweave.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -208,8 +209,9 @@ JOBS = (
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables, with all its columns."""
-    return spark.read.parquet(table_path(source_dir, name))
+    """One of the corpus tables, with all its columns, in a session that is set up for texts."""
+    bound_arrow_batches(spark)
+    return tables.read_table(spark, source_dir, name)
 
 
 def quality_forest(spark: SparkSession, source_dir: str) -> quality_trees.Forest:

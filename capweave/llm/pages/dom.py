@@ -1,18 +1,16 @@
-"""A page as a tree of blocks, in which what the markup declares to be furniture has no text."""
+"""A page as a tree of blocks, with what its markup says about which of them are furniture."""
 
 from __future__ import annotations
 
-import json
 import re
-import zlib
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Container, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Enum, auto
 
 from capweave.llm.markup import RAW_TEXT, Tag, scan
 
 TEXT = "#text"
-MAX_DEPTH = 100
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that start a new block of text.
@@ -56,12 +54,13 @@ LAYOUT_WORDS = frozenset(
 )
 POST_WORDS = frozenset("article entry post story".split())
 ARTICLE_WORDS = POST_WORDS | {"content"}
-# Words in the short label that opens a box of furniture, in English, French, German and Spanish.
+# The label that opens a box of furniture, in English, French, German and Spanish.
 LABEL_WORDS = (
     "advertisement anzeige comentarios commentaires comments kommentare publicidad publicité"
     " related replies responses sponsored werbung".split()
 )
-LONGEST_LABEL = 25
+# Words that may stand beside it in a label, as in "Reader comments" or "Related posts".
+LABEL_FILLERS = "articles content links posts reader stories user".split()
 
 # Without a title, an article has so many blocks, and so many times the text of the page around it.
 UNTITLED_BLOCKS, UNTITLED_FACTOR = 3, 5
@@ -70,57 +69,37 @@ UNTITLED_BLOCKS, UNTITLED_FACTOR = 3, 5
 _MODIFIER = re.compile(
     r"(?<![a-z])(?:(?:category|has|no|tag|with)[-_]\S*|[a-z]+[-_](?:closed|enabled|open)(?!\S))"
 )
-_LABEL = re.compile(rf"\b(?:{'|'.join(LABEL_WORDS)})\b(?! work)", re.IGNORECASE)
+_FILLER = f"(?:{'|'.join(LABEL_FILLERS)})"
+_LABEL = re.compile(rf"(?i)[\W\d]*(?:{_FILLER} )?(?:{'|'.join(LABEL_WORDS)})(?: {_FILLER})?[\W\d]*")
+# A tag without any of these has no attribute that could mark it.
+_TELLING = re.compile(r"(?i)(?:class|id|itemprop|label|role|style)\s*=|hidden")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _FURNITURE_NAMES = FURNITURE_WORDS | {a + b for a in FURNITURE_WORDS for b in LAYOUT_WORDS}
-_PLAIN_NAMES = _FURNITURE_NAMES | LAYOUT_WORDS
+_PLAIN_NAMES = _FURNITURE_NAMES | LAYOUT_WORDS | POST_WORDS
 
 
 @dataclass(eq=False)
 class Node:
-    """A block element, or a run of text with the number of its characters that are in links."""
+    """A block element, or a run of text with the number of its characters that are in links.
+
+    Nodes are numbered in page order, and a node's descendants follow it up to ``end``. The markup
+    leaves no doubt about ``furniture``. Whether a ``suspect`` is furniture depends on its text.
+    """
 
     tag: str
+    at: int = 0
+    parent: int = 0
     name: str = ""
     text: str = ""
     link_chars: int = 0
+    end: int = 0
+    furniture: bool = False
+    suspect: bool = False
     children: list[Node] = field(default_factory=list)
 
-    def walk(self) -> Iterator[Node]:
-        """This node and all below it, in page order."""
-        pending = [self]
-        while pending:
-            node = pending.pop()
-            yield node
-            pending += reversed(node.children)
-
-    def blocks(self) -> list[Node]:
-        """The runs of text, in page order."""
-        return [node for node in self.walk() if node.text]
-
-    def pack(self) -> bytes:
-        """A compact form to shuffle."""
-
-        def fields(node: Node) -> list:
-            return [node.tag, node.name, node.text, node.link_chars, node.children]
-
-        return zlib.compress(json.dumps(self, default=fields, ensure_ascii=False).encode(), 1)
 
-    @classmethod
-    def unpack(cls, packed: bytes) -> Node:
-        """The inverse of ``pack``."""
-
-        def build(fields: list) -> Node:
-            return cls(*fields[:-1], [build(child) for child in fields[-1]])
-
-        return build(json.loads(zlib.decompress(packed)))
-
-
-def parse_page(markup: str) -> Node:
-    """The tree of any markup, however broken. Text below ``MAX_DEPTH`` joins its ancestor there.
-
-    Furniture stays in the tree as empty elements, which still help to align pages.
-    """
+def parse_page(markup: str) -> list[Node]:
+    """The nodes of any markup, however broken or deep, in page order. The first is the root."""
     builder = _TreeBuilder()
     for token in scan(markup):
         if isinstance(token, str):
@@ -129,60 +108,73 @@ def parse_page(markup: str) -> Node:
             builder.close(token.name)
         else:
             builder.open(token)
-    builder.end_text()
+    nodes, marks = builder.finish()
 
-    marks = builder.marks()
-    for node in builder.root.walk():
-        for box in _labelled_boxes(node):
+    for node in nodes:
+        for box in _labelled_boxes(node) if len(node.children) > 1 else ():
             if marks.get(box) is not _Mark.DECLARED:
                 marks[box] = _Mark.NAMED
-    for node in marks.keys() - _around_the_article(builder.root, marks):
-        node.children = []
-    return builder.root
+    for node in marks.keys() - _around_the_article(nodes, marks):
+        mark = marks[node]
+        node.suspect = mark is _Mark.ANCHORED or mark is _Mark.HINTED and _is_section(node)
+        node.furniture = not node.suspect
+    for node in nodes:
+        node.furniture |= nodes[node.parent].furniture
+    return nodes
+
+
+def innermost(nodes: Sequence[Node], tags: Container[str]) -> list[str]:
+    """For each node, the closest of these tags that it has or lies within; empty if none."""
+    found = [""] * len(nodes)
+    for node in nodes:
+        found[node.at] = node.tag if node.tag in tags else found[node.parent]
+    return found
 
 
 class _Mark(Enum):
-    """Why an element counts as furniture: by its tag or role, its name, or a word of its name."""
+    """Why an element looks like furniture: its tag or role, its name, a word of its class or id."""
 
     DECLARED = auto()
     NAMED = auto()
     HINTED = auto()
+    ANCHORED = auto()
 
 
 @dataclass
 class _Region:
-    """What lies within some marked elements, outermost first, and within no further one."""
+    """What lies within a marked element and within no further one, with the marks around it."""
 
-    within: tuple[Node, ...]
+    element: Node | None = None
+    outer: _Region | None = None
+    reasons: frozenset[_Mark] = frozenset()
     tags: set[str] = field(default_factory=set)
     prose: int = 0
     blocks: int = 0
 
 
-def _regions(root: Node, marks: Mapping[Node, _Mark]) -> list[_Region]:
+def _regions(nodes: Sequence[Node], marks: Mapping[Node, _Mark]) -> list[_Region]:
     """The page's regions, the unmarked one first. Links and headings do not count as prose."""
-    regions = [_Region(())]
-    pending = [(root, regions[0])]
-    while pending:
-        node, region = pending.pop()
+    regions = [_Region()]
+    region_of = [regions[0]] * len(nodes)
+    for node, heading in zip(nodes, innermost(nodes, HEADINGS)):
+        region = region_of[node.parent]
         if node in marks:
-            regions.append(region := _Region((*region.within, node)))
+            regions.append(region := _Region(node, region, region.reasons | {marks[node]}))
+        region_of[node.at] = region
         region.tags.add(node.tag)
-        region.prose += len(node.text) - node.link_chars
-        region.blocks += len(node.text) > node.link_chars
-        if node.tag not in HEADINGS:
-            pending += ((child, region) for child in node.children)
+        if len(node.text) > node.link_chars and not heading:
+            region.prose += len(node.text) - node.link_chars
+            region.blocks += 1
     return regions
 
 
-def _around_the_article(root: Node, marks: Mapping[Node, _Mark]) -> set[Node]:
-    """The marked elements that must stay because the article lies within them."""
-    free, *marked = regions = _regions(root, marks)
+def _around_the_article(nodes: Sequence[Node], marks: Mapping[Node, _Mark]) -> set[Node]:
+    """The marked elements that are no furniture, because the article lies within them."""
+    free, *marked = regions = _regions(nodes, marks)
     total = sum(region.prose for region in regions)
 
     def is_article(region: _Region) -> bool:
-        reasons = {marks[node] for node in region.within}
-        if _Mark.DECLARED in reasons:
+        if _Mark.DECLARED in region.reasons:
             return False
         if "main" in region.tags or region.tags >= {"h1", "p"} and 2 * region.prose > total:
             return True
@@ -190,15 +182,22 @@ def _around_the_article(root: Node, marks: Mapping[Node, _Mark]) -> set[Node]:
         if "h1" in region.tags and free.tags.isdisjoint(("article", "h1")):
             return region.prose > free.prose and (substantial or "article" in region.tags)
         alone = "p" not in free.tags and region.prose > UNTITLED_FACTOR * free.prose
-        return reasons == {_Mark.HINTED} and substantial and alone
+        return _Mark.NAMED not in region.reasons and substantial and alone
+
+    around: set[Node] = set()
+    for region in filter(is_article, marked):
+        while region.element and region.element not in around:
+            around.add(region.element)
+            region = region.outer
+    return around
 
-    return {node for region in filter(is_article, marked) for node in region.within}
+
+def _is_section(node: Node) -> bool:
+    return node.tag == "section" or any(child.tag in HEADINGS for child in node.children[:1])
 
 
 def _labelled_boxes(node: Node) -> Iterator[Node]:
     """The element if a label opens it, or else each heading that is a label, with its boxes."""
-    if len(node.children) < 2:
-        return
     first = node.children[0]
     if node.tag in ("div", "section") and first.tag not in ("h1", "p") and _is_label(first):
         yield node
@@ -213,7 +212,7 @@ def _labelled_boxes(node: Node) -> Iterator[Node]:
 
 def _is_label(node: Node) -> bool:
     text = node.text or "".join(child.text for child in node.children)
-    return len(text) <= LONGEST_LABEL and _LABEL.search(text) is not None
+    return _LABEL.fullmatch(text) is not None
 
 
 def _words(names: str) -> set[str]:
@@ -224,18 +223,21 @@ class _TreeBuilder:
     """Builds the tree, and marks the elements that seem to be furniture."""
 
     def __init__(self) -> None:
-        self.root = Node("body")
+        self._nodes = [Node("body")]
         self._marks: dict[Node, _Mark] = {}
-        self._open = [self.root]
+        self._open = self._nodes[:]
+        self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
         self._link_depth = 0
         self._unread: list[str] = []
 
-    def marks(self) -> dict[Node, _Mark]:
-        """The marks so far. Furniture that was never closed may have swallowed the article."""
-        unclosed = (node for node in self._open if self._marks.get(node) is _Mark.DECLARED)
-        return self._marks | dict.fromkeys(unclosed, _Mark.NAMED)
+    def finish(self) -> tuple[list[Node], dict[Node, _Mark]]:
+        """The nodes and marks. Furniture that was never closed may have swallowed the article."""
+        unclosed = [node for node in self._open if self._marks.get(node) is _Mark.DECLARED]
+        while self._open:
+            self._close_last()
+        return self._nodes, self._marks | dict.fromkeys(unclosed, _Mark.NAMED)
 
     def open(self, tag: Tag) -> None:
         if tag.name in UNREAD:
@@ -245,77 +247,102 @@ class _TreeBuilder:
         if tag.name in VOID:
             self._pieces.append(" " if tag.name in ("br", "hr") else "")
             return
-        attributes = tag.attributes()
-        names = _MODIFIER.sub("", f"{attributes.get('id', '')} {attributes.get('class', '')}")
+        attributes, names = {}, ""
+        if tag.rest and _TELLING.search(tag.rest):
+            attributes = tag.attributes()
+            names = _MODIFIER.sub("", f"{attributes.get('id', '')} {attributes.get('class', '')}")
         mark = self._mark(tag.name, attributes, names)
         # An inline element inside furniture of its own kind must not close that furniture.
         nested = self._open[-1].tag == tag.name
         if tag.name in BLOCKS or "-" in tag.name or mark or nested:
-            self._open_node(Node(tag.name, " ".join(sorted(_words(names)))), mark)
-        elif tag.name == "a" and "href" in attributes:
+            self._open_node(tag.name, names and " ".join(sorted(_words(names))), mark)
+        elif tag.name == "a" and "href" in tag.rest.lower():
             self._link_depth = len(self._open)
 
     def close(self, name: str) -> None:
-        names = [node.tag for node in self._open]
         if self._unread and name == self._unread[-1]:
             self._unread.pop()
         elif self._unread and self._unread[-1] in SEALED:
             return
-        elif name in names[1:]:
+        elif self._open_tags[name]:
             self._unread.clear()
-            self._close_from(len(names) - 1 - names[::-1].index(name))
+            while self._open[-1].tag != name:
+                self._close_last()
+            self._close_last()
         elif name == "a":
             self._link_depth = 0
         elif name in BLOCKS:
-            self.end_text()
+            self._end_text()
 
     def add_text(self, text: str) -> None:
         if not self._unread:
             self._pieces.append(text)
             self._link_chars += len(text.strip()) if self._link_depth else 0
 
-    def end_text(self) -> None:
+    def _end_text(self) -> None:
+        if not self._pieces:
+            return
         if text := " ".join("".join(self._pieces).split()):
-            self._open[-1].children.append(Node(TEXT, "", text, min(self._link_chars, len(text))))
+            block = self._add(TEXT)
+            block.text, block.link_chars = text, min(self._link_chars, len(text))
         self._pieces, self._link_chars = [], 0
 
-    def _open_node(self, node: Node, mark: _Mark | None) -> None:
-        self.end_text()
-        while node.tag in BLOCKS and self._open[-1].tag in ("p", *CLOSES.get(node.tag, ())):
-            self._close_from(len(self._open) - 1)
-        if len(self._open) < MAX_DEPTH:
-            self._open[-1].children.append(node)
-            self._open.append(node)
-            if mark:
-                self._marks[node] = mark
-
-    def _close_from(self, depth: int) -> None:
-        self.end_text()
-        del self._open[depth:]
-        if self._link_depth > depth:
+    def _add(self, tag: str, name: str = "") -> Node:
+        node = Node(tag, len(self._nodes), self._open[-1].at, name, end=len(self._nodes) + 1)
+        self._nodes.append(node)
+        self._open[-1].children.append(node)
+        return node
+
+    def _open_node(self, tag: str, name: str, mark: _Mark | None) -> None:
+        self._end_text()
+        while tag in BLOCKS and self._open[-1].tag in ("p", *CLOSES.get(tag, ())):
+            self._close_last()
+        self._open.append(self._add(tag, name))
+        self._open_tags[tag] += 1
+        if mark:
+            self._marks[self._open[-1]] = mark
+
+    def _close_last(self) -> None:
+        self._end_text()
+        node = self._open.pop()
+        node.end = len(self._nodes)
+        self._open_tags[node.tag] -= 1
+        if self._link_depth > len(self._open):
             self._link_depth = 0
 
     def _mark(self, tag: str, attributes: dict[str, str], names: str) -> _Mark | None:
-        style = attributes.get("style", "").replace(" ", "").lower()
-        hidden = "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
-        roles = attributes.get("role", "").lower().split()
-        if tag in FURNITURE_TAGS or not FURNITURE_ROLES.isdisjoint(roles) or hidden:
+        if tag in FURNITURE_TAGS or attributes and _is_declared(attributes):
             return _Mark.DECLARED
         if self._open[-1].tag == "pre" or tag in HEADINGS:
             return None
         if tag == "form" or attributes.get("aria-hidden") == "true":
             return _Mark.NAMED
-
-        spoken = attributes.get("aria-label", "") if tag in BLOCKS else ""
-        every = filter(None, [*names.split(), attributes.get("itemprop"), spoken])
-        telling = [words for words in map(_words, every) if words & _FURNITURE_NAMES]
-        if telling:
-            return _Mark.NAMED if any(words <= _PLAIN_NAMES for words in telling) else _Mark.HINTED
-        if tag == "article" and any(node.tag == "article" for node in self._open):
+        if tag == "article" and self._open_tags["article"]:
             return _Mark.NAMED
-        words = _words(names)
-        if (tag == "header" or "header" in words) and not words & ARTICLE_WORDS:
+        if attributes and (mark := _mark_by_names(tag, attributes, names)):
+            return mark
+        if tag == "header" or "header" in names.lower():
+            words = _words(names) | {tag}
             in_post = not POST_WORDS.isdisjoint(self._open[-1].name.split())
-            in_article = any(node.tag in ("article", "main") for node in self._open)
-            return None if in_post or in_article else _Mark.NAMED
+            in_article = self._open_tags["article"] or self._open_tags["main"]
+            if "header" in words and not (words & ARTICLE_WORDS or in_post or in_article):
+                return _Mark.NAMED
+        return None
+
+
+def _is_declared(attributes: Mapping[str, str]) -> bool:
+    style = attributes.get("style", "").replace(" ", "").lower()
+    hidden = "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
+    return hidden or not FURNITURE_ROLES.isdisjoint(attributes.get("role", "").lower().split())
+
+
+def _mark_by_names(tag: str, attributes: Mapping[str, str], names: str) -> _Mark | None:
+    """A class tends to give an element's role, but an id is often made from its heading."""
+    spoken = attributes.get("aria-label", "") if tag in BLOCKS else ""
+    every = filter(None, [*names.split(), attributes.get("itemprop"), spoken])
+    telling = {name: words for name in every if (words := _words(name)) & _FURNITURE_NAMES}
+    if not telling:
         return None
+    if any(words <= _PLAIN_NAMES for words in telling.values()):
+        return _Mark.NAMED
+    return _Mark.ANCHORED if [*telling] == [attributes.get("id")] else _Mark.HINTED

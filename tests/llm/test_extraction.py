@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import html
+import random
+import re
+from functools import cache
+from itertools import product
+
+import pyarrow.parquet as pq
 import pytest
 
-from capweave.llm.dom import Node, parse_page
-from capweave.llm.extraction import extract_main_text
-from capweave.llm.wrappers import TreeMatcher, extract_site
+from capweave.llm.pages.extraction import extract_main_text
+from capweave.llm.pages.shapes import TreeMatcher
 from tests.llm.corpus import Writer
 from tests.support import assert_rows, table
 
@@ -95,140 +101,176 @@ def site(layout, count, seed=0):
     return pages
 
 
-def extract(*markups):
-    return extract_site([Node.unpack(parse_page(markup).pack()) for markup in markups])
+def with_part(part, words, count, box="article"):
+    """Pages whose article goes on with some markup, in which ``{}`` is a varying sentence."""
+    pages = site(f"<div>{LINKS}</div><{box}><h1>{{title}}</h1>{{body}}PART</{box}>", count)
+    sentences = [Writer(n).sentence() for n in range(100, 100 + count)]
+    return [
+        (markup.replace("PART", part.format(own)), f"{article} {words.format(own)}")
+        for (markup, article), own in zip(pages, sentences)
+    ]
 
 
-@pytest.mark.parametrize("count", [2, 3, 20])
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_template_goes_and_the_article_stays(layout, count):
-    markups, articles = zip(*site(layout, count))
-    assert extract(*markups) == list(articles)
+def flooded(layout, copies):
+    (markup, article), *others = site(layout, 7)
+    end = " ".join(article.split()[-3:])
+    return [(markup.replace(end, f"{end} v{n}"), f"{article} v{n}") for n in range(copies)] + others
 
 
-@pytest.mark.parametrize("count", [1, 3, 20])
-@pytest.mark.parametrize("layout", DISGUISED)
-def test_an_article_that_looks_like_furniture_stays(layout, count):
-    markups, articles = zip(*site(DISGUISED[layout], count))
-    assert extract(*markups) == list(articles)
+def long_introductions():
+    writer, layout = Writer(3), "<div><h1>{}</h1><p>{}</p></div><div><p>{}<p>{}</div>"
+    parts = [[writer.sentence(), *(writer.paragraph() for _ in range(3))] for _ in range(6)]
+    return [(layout.format(*page), " ".join(page)) for page in parts]
 
 
-@pytest.mark.parametrize("count", [1, 20])
-@pytest.mark.parametrize("insert", INSERTS)
-def test_furniture_within_the_article_goes(insert, count):
-    markups, articles = zip(*site(f"<article><h1>{{title}}</h1>{{body}}{insert}</article>", count))
-    assert extract(*markups) == list(articles)
+def ending_in(pages, markup, words):
+    return [(page.replace("</p><div", f"{markup}</p><div"), f"{text} {words}") for page, text in pages]
 
 
-@pytest.mark.parametrize("name", ["comments", "comment-list", "userComments", "sidebar left"])
-def test_furniture_does_not_stand_in_for_a_missing_article(name):
-    markups, _ = zip(*site(f"<article></article><div class='{name}'>{{body}}</div>", 6))
-    assert extract(*markups) == [""] * 6
+# Parts of an article that look like furniture or template, and the words that they add to it.
+PARTS = {
+    "<section><h2>Immune responses</h2><p>{}</p></section>": "Immune responses {}",
+    "<div><h2>Age-related decline</h2><p>{}</p></div>": "Age-related decline {}",
+    "<section id=market-share><h2>Market</h2><p>{}</p></section>": "Market {}",
+    "<div id=market-share><p>{}</p></div>": "{}",
+    "<h2>Ingredients</h2><ul><li>{}</ul>": "Ingredients {}",
+    "<table><tr><th>Price<tr><td>{}</table>": "Price {}",
+    "<h2>Sources</h2><ol><li><a href=/s>{}</a></ol>": "Sources {}",
+}
+SINGLE_PAGES = [
+    ("<p>A&amp;B &lt;i&gt; &#233;&#x41;&eacute;\n\t x</p>", "A&B <i> éAé x"),
+    ("<p>un<b>brok</b>en<br>line<p>and <a href=/>link</a> too", "unbroken line and link too"),
+    ("<h2>a</h2><ul><li>b<li>c</ul><table><tr><td>d<td>e</table><pre>f\ng", "a b c d e f g"),
+    ("<p>a<!-- <p>b --><span hidden>c</span><svg><text>d</text></svg></p></div>", "a"),
+    ("plain 1 < 2 text", "plain 1 < 2 text"),
+    ("<![odd[x]]><?php y ?><p>a<script>never closed", "a"),
+    ("<div>a<noscript><div>b</div>c</noscript> d<svg/> e</div>", "a d e"),
+    ("<p title='x>y'>a <span class=ad><span>b</span>c</span>d", "a d"),
+    ("a &#" + "9" * 5_000 + ";", "a \ufffd"),
+    *((f"kept{unclosed * 100_000}", "kept") for unclosed in ("<a ", "<!--", "<a b='")),
+    ("<article><p>a</p><article><p>a reader's remark</p></article></article>", "a"),
+    ("<nav>only a menu</nav>", ""),
+    ("<p>a</p><section><h2>Related work</h2><p>b</p></section>", "a Related work b"),
+    ("<article><p>a</p><h2>Comments</h2><p>start with #</p>", "a Comments start with #"),
+    ("<div>" * 5_000 + "deep", "deep"),
+    ("<article>" + "<p>a</p><h2>b</h2>" * 20_000, " ".join("ab" * 20_000)),
+]
+WITH_INSERT = "<article><h1>{title}</h1>{body}INSERT</article>"
+LONG_NOTICE = f"<div><h1>{{title}}</h1>{{body}}<div>Visitor {{count}}. {NOTICE * 4}</div></div>"
+
+# Each is a host of its own: pages, and the text that must come of each.
+SITES = {
+    **{f"{name}, {n} pages": site(name, n) for name, n in product(LAYOUTS, (2, 3, 20))},
+    **{f"{name}, {n} pages": site(DISGUISED[name], n) for name, n in product(DISGUISED, (1, 3, 20))},
+    **{
+        f"{insert[:30]} goes, {n} pages": site(WITH_INSERT.replace("INSERT", insert), n)
+        for insert, n in product(INSERTS, (1, 20))
+    },
+    **{
+        f"{part[:30]} stays in {box}, {n} pages": with_part(part, PARTS[part], n, box)
+        for part, n, box in product(PARTS, (1, 4, 20), ("article", "div"))
+    },
+    **{
+        f"{name} is no article": [
+            (markup, "")
+            for markup, _ in site(f"<article></article><div class='{name}'>{{body}}</div>", 6)
+        ]
+        for name in ("comments", "comment-list", "userComments", "sidebar left")
+    },
+    **{f"{name}, {n} near copies": flooded(name, n) for name, n in product(LAYOUTS, (40, 300))},
+    **{f"{depth} deep": site("<div>" * depth + LAYOUTS["semantic"], 2) for depth in (99, 5_000)},
+    **{f"long notice, {n} pages": site(LONG_NOTICE, n) for n in range(2, 8)},
+    **{f"single page {n}": [page] for n, page in enumerate(SINGLE_PAGES)},
+    "several layouts and copies": [
+        *(page for n, layout in enumerate(LAYOUTS) for page in site(layout, 6, n)),
+        *site("nameless", 2, 1)[1:] * 30,
+    ],
+    "a frame for every page": [
+        (markup + "<div>" * depth + "<h6></h6>", article)
+        for depth, (markup, article) in enumerate(site("nameless", 6))
+    ],
+    "alone, so without alignment": [
+        (markup, f"{article} Send this to a friend") for markup, article in site("nameless", 1)
+    ],
+    "long introductions": long_introductions(),
+    "versions only": [ending_in(site("semantic", 1), f" v{n}", f"v{n}")[0] for n in range(8)],
+    "a common line": site("semantic", 2, 1) + ending_in(site("semantic", 10), "<p>Amen.", "Amen."),
+    "a line in every article": site(f"<div>{{title}}{{body}}<p>{NOTICE}</div>", 7),
+    "one in a hundred, unlike": site("semantic", 600) + site("nameless", 6, 1),
+    "one in a hundred, alike": site("notices with counters", 600) + site("nameless", 6, 1),
+}
+CRAWL = "page_id bigint, url string, html string, text string"
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_a_flood_of_near_copies_does_not_turn_their_article_into_template(layout):
-    (markup, article), *others = site(layout, 7)
-    ending = " ".join(article.split()[-3:])
-    versions = [(markup.replace(ending, f"{ending} v{n}"), f"{article} v{n}") for n in range(40)]
-    markups, articles = zip(*versions, *others)
-    assert extract(*markups) == list(articles)
+@pytest.fixture(scope="module")
+def extracted(spark):
+    rows = [
+        (n, f"http://{host}.net/", *page)
+        for host, pages in enumerate(SITES.values())
+        for n, page in enumerate(pages)
+    ]
+    found = extract_main_text(table(spark, CRAWL, rows).repartition(4)).collect()
+    return {(row.url, row.page_id): row.text for row in found}
 
 
-def test_a_site_may_have_several_layouts_and_copies_of_a_page():
-    pages = [page for n, layout in enumerate(LAYOUTS) for page in site(layout, 6, n)]
-    markups, articles = zip(*pages, *[pages[7]] * 30)
-    assert extract(*markups) == list(articles)
+@pytest.mark.parametrize(("host", "name"), enumerate(SITES))
+def test_the_template_goes_and_the_article_stays(extracted, host, name):
+    for n, (_, article) in enumerate(SITES[name]):
+        assert extracted[f"http://{host}.net/", n] == article
 
 
-def test_only_alignment_finds_a_template_without_markup():
-    (markup, article), *_ = site("nameless", 1)
-    assert extract(markup) == [f"{article} Send this to a friend"]
+def test_the_sample_articles_are_found_even_without_any_telling_tag_or_name(spark, medium_dir):
+    rows = []
+    for page in pq.read_table(f"{medium_dir}/pages.parquet").to_pylist():
+        inner = re.search("(?s)<article>(.*)</article>", page["html"])[1]
+        plain = re.sub("<[^>]*>", "", re.sub(r"</?(?:p|br|h\d|li)>", " ", inner))
+        article = " ".join(html.unescape(plain).split())
+        bare = re.sub(r"<(/?)(?:article|aside|div|footer|main|nav)\b[^>]*>", r"<\1div>", page["html"])
+        rows += [(0, page["url"], page["html"], article), (1, "http://bare.net/", bare, article)]
+    crawl = table(spark, CRAWL, rows)
+    assert_rows(extract_main_text(crawl), crawl.drop("html"))
 
 
-def test_a_long_introduction_beside_the_title_does_not_displace_the_body():
-    writer, layout = Writer(3), "<div><h1>{}</h1><p>{}</p></div><div><p>{}<p>{}</div>"
-    parts = [[writer.sentence(), *(writer.paragraph() for _ in range(3))] for _ in range(6)]
-    assert extract(*(layout.format(*page) for page in parts)) == list(map(" ".join, parts))
-
-
-def test_versions_of_one_article_and_a_common_line_are_kept():
-    markup, article = site("semantic", 1)[0]
-    versions = [markup.replace("</p><div", f" v{n}</p><div") for n in range(8)]
-    assert extract(*versions) == [f"{article} v{n}" for n in range(8)]
-    pages = site("semantic", 12)
-    pages[2:] = [(m.replace("</p><div", "<p>Amen.</p><div"), f"{a} Amen.") for m, a in pages[2:]]
-    assert extract(*(markup for markup, _ in pages)) == [article for _, article in pages]
-
-
-def test_simple_tree_matching_counts_the_nodes_that_match_in_order():
-    matcher = TreeMatcher()
-    left = matcher.shape(parse_page("<h1>a</h1><ul><li>b</ul><div><p>c</p><h2>d</h2></div>"))
-    right = matcher.shape(parse_page("<div><h2>d</h2><p>c</p></div><h1>a</h1><ul><li>b</ul>"))
-    assert matcher.match(left, right) == (6, {0: 1, 1: 2})
-    assert matcher.match(left, left)[0] == 11
-
-
-@pytest.mark.parametrize(
-    ("markup", "text"),
-    [
-        ("<p>A&amp;B &lt;i&gt; &#233;&#x41;&eacute;\n\t x</p>", "A&B <i> éAé x"),
-        ("<p>un<b>brok</b>en<br>line<p>and <a href=/>link</a> too", "unbroken line and link too"),
-        ("<h2>a</h2><ul><li>b<li>c</ul><table><tr><td>d<td>e</table><pre>f\ng", "a b c d e f g"),
-        ("<p>a<!-- <p>b --><span hidden>c</span><svg><text>d</text></svg></p></div>", "a"),
-        ("plain 1 < 2 text", "plain 1 < 2 text"),
-        ("<![odd[x]]><?php y ?><p>a<script>never closed", "a"),
-        ("<div>a<noscript><div>b</div>c</noscript> d<svg/> e</div>", "a d e"),
-        ("<p title='x>y'>a <span class=ad><span>b</span>c</span>d", "a d"),
-        ("a &#" + "9" * 5_000 + ";", "a \ufffd"),
-        *((f"kept{unclosed * 100_000}", "kept") for unclosed in ("<a ", "<!--", "<a b='")),
-        ("<article><p>a</p><article><p>a reader's remark</p></article></article>", "a"),
-        ("<nav>only a menu</nav>", ""),
-        ("<p>a</p><section><h2>Related work</h2><p>b</p></section>", "a Related work b"),
-        ("<article><p>a</p><h2>Comments</h2><p>start with #</p>", "a Comments start with #"),
-        ("<div>" * 5_000 + "deep", "deep"),
-        ("<article>" + "<p>a</p><h2>b</h2>" * 20_000, " ".join("ab" * 20_000)),
-    ],
-    ids=lambda value: value[:20],
-)
-def test_single_pages(markup, text):
-    assert extract(markup) == [text]
+def test_tree_matching_equals_the_plain_recursion():
+    dice = random.Random(0)
 
+    def random_tree(depth):
+        children = (random_tree(depth - 1) for _ in range(dice.randint(0, 5) if depth else 0))
+        return dice.choice("aab"), tuple(children)
 
-@pytest.mark.usefixtures("either_size")
-def test_a_hot_host_is_spread_over_tasks_and_odd_rows_get_a_row(spark):
-    pages = [(f"http://hot.net/{n}", *page) for n, page in enumerate(site("nameless", 150))]
-    pages += [(f"http://small.net/{n}", *page) for n, page in enumerate(site("table", 3, 1))]
-    pages += [(None, "<p>lost", "lost"), ("no url", None, ""), ("http://hot.net/", "", "")]
-    rows = [(n or None, *page) for n, page in enumerate(pages)]
-    rows += rows[5:7] + rows[9:10] * 45
-    crawl = table(spark, "page_id bigint, url string, html string, text string", rows)
-    assert_rows(extract_main_text(crawl, cohort_pages=20), crawl.drop("html"))
-    assert extract_main_text(crawl.limit(0)).isEmpty()
+    def written(tree):
+        return " ".join([f"{tree[0]}:{len(tree[1])}", *map(written, tree[1])])
 
+    def trees(left, right):
+        return 1 + rows(left[1], right[1]) if left[0] == right[0] else 0
 
-def crawl_of(spark, **hosts):
-    rows = [
-        (n, f"http://{host}.net/{n}", *page)
-        for host, pages in hosts.items()
-        for n, page in enumerate(pages)
-    ]
-    return table(spark, "page_id bigint, url string, html string, text string", rows)
+    @cache
+    def rows(ours, theirs):
+        if not ours or not theirs:
+            return 0
+        paired = trees(ours[0], theirs[0]) + rows(ours[1:], theirs[1:])
+        return max(paired, rows(ours[1:], theirs), rows(ours, theirs[1:]))
 
+    for _ in range(300):
+        left, right, matcher = random_tree(3), random_tree(3), TreeMatcher()
+        page, template = matcher.add(written(left)), matcher.add(written(right))
+        assert matcher.match(page, template) == trees(left, right)
+        shared = set(matcher.slots(page, template)) & set(matcher.slots(template, template))
+        assert len(shared) == max(trees(left, right), 1)
 
-def test_a_layout_on_one_page_in_a_hundred_loses_its_template(spark):
-    rare = site("nameless", 6, 1)
-    crawl = crawl_of(
-        spark, unlike=site("semantic", 600) + rare, alike=site("notices with counters", 600) + rare
-    )
-    assert_rows(extract_main_text(crawl), crawl.drop("html"))
 
+def test_siblings_match_however_far_they_are_shifted_or_nested():
+    matcher, row = TreeMatcher(), " a:0 b:0" * 500
+    shifted = matcher.add(f"body:1301{' x:0' * 300}{row} y:0"), matcher.add(f"body:1001{row} z:0")
+    assert matcher.match(*shifted) == 1001
+    assert matcher.match(*(matcher.add("div:1 " * 5000 + end) for end in ("a:0", "b:0"))) == 5000
 
-def test_a_host_counted_across_tasks_reads_as_it_does_in_one(spark):
-    layouts = [*LAYOUTS.values(), *DISGUISED.values(), f"<div>{{body}}<p>{NOTICE}</div>"]
-    hosts = {f"site{n}": [page[0] for page in site(one, 7, n)] for n, one in enumerate(layouts)}
-    for n, markups in enumerate(hosts.values()):
-        markups += [markups[0].replace("<p>", f"<p>v{v} ") for v in range(2 + n % 2 * 20)]
-    hosts["mixed"] = [markup for markups in hosts.values() for markup in markups]
-    crawl = crawl_of(spark, **{host: [(one, None) for one in own] for host, own in hosts.items()})
-    assert_rows(extract_main_text(crawl, 4), extract_main_text(crawl, len(hosts["mixed"])))
+
+@pytest.mark.usefixtures("either_size")
+def test_a_hot_host_and_odd_rows_each_get_a_row(spark):
+    pages = [(f"http://hot.net/{n}", *page) for n, page in enumerate(site("nameless", 150))]
+    pages += [(f"http://small.net/{n}", *page) for n, page in enumerate(site("table", 3, 1))]
+    pages += [(None, "<p>lost", "lost"), ("no url", None, ""), ("http://hot.net/", "", "")]
+    rows = [(n or None, *page) for n, page in enumerate(pages)]
+    crawl = table(spark, f"{CRAWL}, page int, blocks int", rows + rows[5:7] + rows[9:10] * 45)
+    assert_rows(extract_main_text(crawl), crawl.select("page_id", "url", "text"))
