@@ -4,28 +4,23 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Container, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
+from capweave.llm.pii import people
 from capweave.llm.pii.names import (
     FRENCH_STREET_TYPES,
     GERMAN_STREET_TYPES,
-    GIVEN_NAMES,
-    PARTICLES,
+    GIVEN,
     SPANISH_STREET_TYPES,
     STREET_TYPES,
     SURNAME_ENDINGS,
-    TITLES,
+    any_of,
 )
 
+# A word of a mailbox, which is replaced as the name is that it may spell.
+MAILBOX_WORD = re.compile(r"[^\W\d_]{2,}")
 
-def any_of(words: Iterable[str]) -> str:
-    """A pattern that matches each of the words."""
-    return f"(?:{'|'.join(map(re.escape, sorted(words, reverse=True)))})"
-
-
-_GIVEN = frozenset(name for names in GIVEN_NAMES.values() for name in names)
-_OPENERS = frozenset([*_GIVEN, *map(str.upper, _GIVEN), *TITLES])
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 # How an e-mail address is spelled to hide it from crawlers.
@@ -56,8 +51,7 @@ _ANY_NUMBER = "|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _NUMBER_PAT
 _NUMBER = re.compile(rf"(?=[0-9A-Za-f+(])(?<!\w)(?:{_ANY_NUMBER})(?!\w)")
 
 _PROPER = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+"
-_PARTICLES = rf"(?:{any_of(PARTICLES)} ){{0,2}}"
-_STREET_NAME = rf"{_PARTICLES}{_PROPER}(?:[ -]{_PROPER}){{0,2}}"
+_STREET_NAME = rf"{people.PARTICLES}{_PROPER}(?:[ -]{_PROPER}){{0,2}}"
 _GERMAN_TYPE = any_of([*GERMAN_STREET_TYPES, *(f" {word.title()}" for word in GERMAN_STREET_TYPES)])
 # A house number at the end must not be the start of a longer number.
 _LAST_NUMBER = r"[0-9]{1,4}[a-z]?(?!\w|[ .,:/-][0-9])"
@@ -68,9 +62,7 @@ _STREET_PATTERNS = (
     rf"{_PROPER}{_GERMAN_TYPE} {_LAST_NUMBER}",
 )
 _STREET = re.compile(rf"(?=[0-9A-ZÀ-Þ])\b(?:{'|'.join(_STREET_PATTERNS)})")
-_NAME_GAP = re.compile(f"(?: {_PARTICLES})?")
 _UNHYPHENATED = re.compile("[^-]+")
-_CAPITALISED = re.compile(r"(?<![\w@-])(?![a-z])[^\W\d_]+(?:['’-](?![a-z])[^\W\d_]+)*(?![\w@])")
 
 # Every text with a mention matches this. It suits a linear-time engine, which spares most texts
 # the patterns above.
@@ -78,32 +70,68 @@ CUE = "|".join(
     [
         r"@|at[\])]|(?:[0-9][ .()-]{0,3}){4}|[A-Z]{2}[0-9]{2}",
         r"[0-9A-Fa-f](?:::?|-[0-9A-Fa-f]{2}-)[0-9A-Fa-f]",
-        rf"{any_of(_OPENERS)}(?:[.-]| [^a-z]| {any_of(PARTICLES)} )",
+        people.CUE,
         rf" {any_of(STREET_TYPES)}\b|{any_of(SPANISH_STREET_TYPES)} ",
         rf"[0-9],? (?i:{any_of(FRENCH_STREET_TYPES)}) |(?i:{any_of(GERMAN_STREET_TYPES)}) [0-9]",
     ]
 )
 
 
+class Entity(NamedTuple):
+    """Something that gets one surrogate, with its gender if the text tells it."""
+
+    kind: str
+    value: str
+    gender: str | None = None
+
+
 class Mention(NamedTuple):
-    """A span of text. Mentions of one entity have the same ``kind`` and ``value``."""
+    """A span of text. Mentions of one thing have the same ``kind`` and ``value``."""
 
     start: int
     end: int
     kind: str
     value: str
+    gender: str | None = None
+
+    def entities(self) -> list[Entity]:
+        """What it is made of. An address consists of names and a domain, so it follows its owner."""
+        if self.kind != "email":
+            return [Entity(*self[2:])]
+        domain = Entity("domain", self.value.rpartition("@")[2])
+        return [*(name_entity(word)[0] for word in _mailbox_words([self])), domain]
+
+
+def name_entity(word: str) -> tuple[Entity, str]:
+    """The entity of a lower-case word of a name, and the ending that its surrogate keeps."""
+    if word in GIVEN:
+        return Entity("given_name", word.capitalize()), ""
+    ending = next((end for end in SURNAME_ENDINGS if word.endswith(end, 2)), "")
+    return Entity("name", word.removesuffix(ending)), ending
+
 
+def find_mentions(text: str, proper: Container[str] = ()) -> list[Mention]:
+    """All mentions in order. Of two that overlap, the earlier and then the longer one stays.
 
-def find_mentions(text: str) -> list[Mention]:
-    """All mentions in order. Of two that overlap, the earlier and then the longer one stays."""
-    found = [*_addresses(text), *_numbers(text), *_names(text)]
+    ``proper`` holds those of the doubtful openers (see ``survey``) that are no ordinary words.
+    """
     chosen: list[Mention] = []
-    for mention in sorted(found, key=lambda mention: (mention.start, -mention.end)):
+    for mention in sorted(_candidates(text, proper)[0], key=lambda one: (one.start, -one.end)):
         if not chosen or mention.start >= chosen[-1].end:
             chosen.append(mention)
     return chosen
 
 
+def survey(text: str) -> tuple[list[Entity], list[str]]:
+    """All entities that the text's mentions can consist of, and its doubtful openers.
+
+    Those are the words, in lower case, that open a name unless they are ordinary words.
+    """
+    mentions, openers = _candidates(text, None)
+    entities = (entity for mention in mentions for entity in mention.entities())
+    return [*dict.fromkeys(entities)], sorted(openers)
+
+
 def luhn_remainder(digits: str) -> int:
     """0 for a card number whose check digit is right."""
     weighted = (int(digit) << (place % 2) for place, digit in enumerate(reversed(digits)))
@@ -115,6 +143,16 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(one, 36)) for one in account[4:] + account[:4])) % 97
 
 
+def _candidates(text: str, proper: Container[str] | None) -> tuple[list[Mention], set[str]]:
+    """Mentions that may overlap, and the doubtful openers, which by default all count as proper."""
+    addresses, words = list(_addresses(text)), people.capitalised_words(text)
+    mailbox_words = set(_mailbox_words(addresses))
+    runs = list(people.find_runs(text, words, mailbox_words))
+    openers = {word for run in runs for word in run.openers}
+    parts = _name_parts(runs, openers if proper is None else proper, mailbox_words)
+    return [*addresses, *_numbers(text), *_names(words, parts)], openers
+
+
 def _addresses(text: str) -> Iterator[Mention]:
     for match in _EMAIL.finditer(text) if "@" in text or "at]" in text or "at)" in text else ():
         plain = SPELLED_DOT.sub(".", SPELLED_AT.sub("@", match["email"]))
@@ -155,50 +193,31 @@ def _canonical(kind: str, written: str) -> str | None:
     return plain[-10:] if kind == "phone" else plain
 
 
-def _names(text: str) -> Iterator[Mention]:
-    """Names introduced by a title or a known given name, and their parts wherever they recur."""
-    words = [word for word in _CAPITALISED.finditer(text) if word[0][0].isupper()]
-    parts: set[str] = set()
-    covered = 0
-    for at, word in enumerate(words):
-        # A given name within a name opens nothing new. Passing over it keeps the work linear.
-        if word.start() >= covered and not _OPENERS.isdisjoint(word[0].split("-")):
-            for part in _name_opened_by(words, at):
-                parts.update(part[0].lower().split("-"))
-                covered = part.end()
+def _mailbox_words(mentions: Sequence[Mention]) -> list[str]:
+    mailboxes = (one.value.rpartition("@")[0] for one in mentions if one.kind == "email")
+    return [word for mailbox in mailboxes for word in MAILBOX_WORD.findall(mailbox)]
+
+
+def _name_parts(
+    runs: Sequence[people.Run], proper: Container[str], mailbox_words: set[str]
+) -> dict[str, str | None]:
+    """The words to replace, each with its gender if it comes first after a title.
+
+    Listed given names are exchanged for one another. So where one is replaced all are, or two
+    people might come to share a name.
+    """
+    genders: dict[str, str | None] = {}
+    for run in runs:
+        for place, word in enumerate(run.name(proper)):
+            for part in word.split("-"):
+                genders[part] = genders.get(part) or (None if place else run.gender)
+    return genders if GIVEN.isdisjoint([*genders, *mailbox_words]) else dict.fromkeys(GIVEN) | genders
+
+
+def _names(words: Sequence[people.Word], parts: Mapping[str, str | None]) -> Iterator[Mention]:
+    """Every part of a name, wherever it recurs."""
     for word in words if parts else ():
-        for piece in _UNHYPHENATED.finditer(text, *word.span()):
-            lower = piece[0].lower()
-            if lower in parts and lower.capitalize() in _GIVEN:
-                yield Mention(*piece.span(), "given_name", lower.capitalize())
-            elif lower in parts:
-                endings = (end for end in SURNAME_ENDINGS if lower.endswith(end, 2))
-                stem = lower.removesuffix(ending := next(endings, ""))
-                yield Mention(piece.start(), piece.end() - len(ending), "surname", stem)
-
-
-def _name_opened_by(words: Sequence[re.Match[str]], at: int) -> list[re.Match[str]]:
-    """The parts of the name that starts at a title or given name, without initials or particles."""
-    opener = words[at][0]
-    titled = opener in TITLES
-    parts = [] if titled else [words[at]]
-    for place in range(at + 1, len(words)):
-        before, word = words[place - 1], words[place]
-        ends = word[0] in TITLES or word[0] == before[0] or parts and word[0] in STREET_TYPES
-        if ends or not _in_one_name(before, word):
-            break
-        if len(word[0]) > 1:
-            parts.append(word)
-        if opener.isupper() and len(parts) > 2:
-            break
-    if opener.isupper():
-        # In a passage of capitals, nothing tells a surname from any other word.
-        shouting = at > 0 and words[at - 1][0].isupper() and _in_one_name(words[at - 1], words[at])
-        return parts if len(parts) == 2 and parts[1][0].isupper() and not shouting else []
-    return parts if titled or len(parts) > 1 else []
-
-
-def _in_one_name(before: re.Match[str], word: re.Match[str]) -> bool:
-    abbreviated = len(before[0]) == 1 or before[0] in TITLES
-    start = before.end() + (abbreviated and word.string.startswith(".", before.end()))
-    return _NAME_GAP.fullmatch(word.string, start, word.start()) is not None
+        for piece in _UNHYPHENATED.finditer(word.string, *word.span()):
+            if (lower := piece[0].lower()) in parts:
+                (kind, value, _), ending = name_entity(lower)
+                yield Mention(piece.start(), piece.end() - len(ending), kind, value, parts[lower])

@@ -1,5 +1,8 @@
 """What the detector and the surrogate generator know about the names of people and streets."""
 
+import re
+from collections.abc import Iterable
+
 # Common given names by script and gender. A name is only ever exchanged within its own list.
 GIVEN_NAMES = {
     ("latin", "female"): (
@@ -22,8 +25,40 @@ GIVEN_NAMES = {
     ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
 }
 
-# Forms of address that announce a name.
-TITLES = "Dr Frau Herr Herrn Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+GIVEN = frozenset(name.lower() for listed in GIVEN_NAMES.values() for name in listed)
+
+# Forms of address that announce a name, with the gender that they tell.
+TITLES = {
+    **dict.fromkeys("Frau Madame Miss Mme Mrs Ms Señora Sra".split(), "female"),
+    **dict.fromkeys("Herr Herrn Monsieur Mr Señor Sr".split(), "male"),
+    **dict.fromkeys("Dr President Prof Professor Senator".split()),
+}
+
+# Words before the name of a letter's reader, and the last words above that of its writer.
+GREETINGS = "Bonjour Cher Chère Dear Estimada Estimado Hallo Hello Hi Hola Liebe Lieber".split()
+CLOSINGS = "atentamente cheers cordialement grüße grüßen regards saludos sincerely wishes".split()
+
+# Words that are no part of a name although they often open a sentence. Counts over a large corpus
+# would show that of most, but a small one has too few.
+COMMON_WORDS = (
+    "about after all also although and are as at because before but by did for from had has have he"
+    " her here his how however if in is it its later meanwhile my not now of on or our please she"
+    " since that the their then there these they this those to today tomorrow until was we were"
+    " what when where which while who why with yesterday you your"
+    " ask call contact meet see thank visit"
+    " am das dem den der die ein eine einem einen einer im mit und vom zum zur"
+    " au ce cette et la le les un une el en las una"
+    " monday tuesday wednesday thursday friday saturday sunday"
+    " colleagues customer everyone friends madam reader sir team world"
+).split()
+
+# Words which show that capitalised words name a place, a body or a document, and not a person.
+THING_WORDS = (
+    "Act Agreement Airport Award Bank City College Company Corp Council County Court Department East"
+    " Foundation Group Hospital Hotel Inc Institute Island Lake Licence License Los Ltd Ministry"
+    " Mount Museum National New North Policy Prize Project Republic River Saint San School Software"
+    " South Square Station Treaty Union United University"
+).split()
 
 # Small words between the parts of a name, or before the name of a street.
 PARTICLES = "bin da de del den der des di du la las le los van von".split()
@@ -47,3 +82,10 @@ LETTERS = {
     "CYRILLIC": ("аеиоуыя", "бвгдзклмнпрстфхш"),
     "GREEK": ("αεηιουω", "βγδζθκλμνπρτφχ"),
 }
+# The letters in which a made-up woman's name ends, and those in which any other does.
+LAST_LETTERS = {"LATIN": ("a", "dlmnrst"), "CYRILLIC": ("ая", "длмнрст"), "GREEK": ("αη", "λμνρτ")}
+
+
+def any_of(words: Iterable[str]) -> str:
+    """A pattern that matches each of the words."""
+    return f"(?:{'|'.join(map(re.escape, sorted(words, reverse=True)))})"

@@ -9,15 +9,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from capweave.functions.bloom import might_match
 from capweave.llm.batches import in_slices, spare_name, struct_array, whole_text
-from capweave.llm.pii.entities import CUE, find_mentions
-from capweave.llm.pii.surrogates import draw_surrogate, in_format_of
+from capweave.llm.pii.entities import CUE, find_mentions, survey
+from capweave.llm.pii.surrogates import address_of, draw_surrogate, in_format_of
 from capweave.operators.joins import stack
-from capweave.sources.scratch import materialize, release
+from capweave.sources.scratch import materialize, release, scratch_scope
 
 MAX_ATTEMPTS = 60
+# A word is ordinary unless more than so many texts open a name with it for each lower-case use.
+NAMES_PER_ORDINARY_USE = 4
+# A word in lower case that is no part of an address.
+ORDINARY_USE = r"(?<!\S)\p{Ll}++(?=[.,;:!?)]?(?:\s|\z))"
 
-_ENTITIES = pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()}))
+_FOUND = "entities array<struct<kind string, value string, gender string>>, openers array<string>"
+_ENTITIES = pa.list_(pa.struct(dict.fromkeys(("kind", "value", "gender"), pa.string())))
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
@@ -25,44 +31,49 @@ def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text") -> Da
 
     An entity gets the same surrogate in every text, however it is formatted, and no two entities
     get the same. ``n_replaced`` is added, replacing a column of that name. Every row comes back
-    once; null texts and texts without personal data are unchanged and are never shuffled.
+    once, repeats included, and no rows give none. Null texts and texts without any sign of personal
+    data are unchanged and are never shuffled. No personal data is left in scratch space.
     """
-    row, found, chosen, result = (spare_name() for _ in range(4))
-    entities = in_slices(_entities, "array<struct<kind string, value string>>", whole_text(text))
-    personal = docs.withColumns({found: entities, row: F.monotonically_increasing_id()})
-    personal = materialize(personal.where(F.size(found) > 0))
-
-    mentions = personal.select(row, F.inline(found))
-    surrogates = assign_surrogates(mentions.select("kind", "value"), key)
-    per_row = (
-        mentions.join(surrogates, ["kind", "value"])
-        .groupBy(row)
-        .agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias(chosen))
-    )
-    rewritten = (
-        personal.join(per_row, row)
-        .withColumn(result, in_slices(_rewrite, "text string, n bigint", whole_text(text), chosen))
-        .withColumns({text: F.col(result)["text"], "n_replaced": F.col(result)["n"]})
-        .drop(row, found, chosen, result)
-    )
-    clean = docs.where(F.size(entities) == 0).withColumn("n_replaced", F.lit(0).cast("long"))
-    return clean.union(rewritten)
+    row, found, chosen, proper, result = (spare_name() for _ in range(5))
+    finding = in_slices(_find, _FOUND, whole_text(text))
+    with scratch_scope() as spare:
+        personal = docs.withColumns({found: finding, row: F.monotonically_increasing_id()})
+        personal = materialize(personal.where(F.size(f"{found}.entities") > 0))
+
+        mentions = personal.select(row, F.inline(f"{found}.entities"))
+        surrogates = mentions.join(assign_surrogates(mentions, key), ["kind", "value"])
+        choices = F.collect_list(F.struct("kind", "value", "surrogate")).alias(chosen)
+        openers = personal.select(row, F.explode(f"{found}.openers").alias("word"))
+        opening = openers.join(_proper_words(openers, docs, text), "word")
+        rewrite = partial(_rewrite, key), "text string, n bigint", whole_text(text), chosen, proper
+        rewritten = spare(
+            materialize(
+                personal.join(surrogates.groupBy(row).agg(choices), row)
+                .join(opening.groupBy(row).agg(F.collect_list("word").alias(proper)), row, "left")
+                .withColumn(result, in_slices(*rewrite))
+                .withColumns({text: F.col(result)["text"], "n_replaced": F.col(result)["n"]})
+                .drop(row, found, chosen, proper, result)
+            )
+        )
+    clean = docs.where(F.size(finding["entities"]) == 0)
+    return clean.withColumn("n_replaced", F.lit(0).cast("long")).union(rewritten)
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
-    """The ``surrogate`` of each distinct ``kind`` and ``value``.
+    """The ``surrogate`` of each distinct ``kind`` and ``value``, for its commonest ``gender``.
 
     A draw collides if it is a real value in the corpus or the surrogate of another entity. The
-    loser draws again, so the outcome does not depend on the order of rows. Given names cannot
-    avoid real values; they are permuted within their lists instead.
+    loser draws again, so the outcome does not depend on the order of rows. Listed given names are
+    permuted within their lists instead.
     """
-    real = pending = materialize(entities.distinct())
+    usual = F.mode("gender", deterministic=True).alias("gender")
+    real = pending = materialize(entities.groupBy("kind", "value").agg(usual))
     settled: list[DataFrame] = []
     for attempt in range(MAX_ATTEMPTS):
-        draw = in_slices(partial(_draws, key, attempt), "string", "kind", "value")
+        draw = in_slices(partial(_draws, key, attempt), "string", "kind", "value", "gender")
         taken = stack(
             [
-                real.where("kind <> 'given_name'").toDF("kind", "surrogate"),
+                real.where("kind <> 'given_name'").selectExpr("kind", "value AS surrogate"),
                 *(table.select("kind", "surrogate") for table in settled),
             ]
         )
@@ -79,26 +90,43 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     raise RuntimeError(f"some entities found no free surrogate in {MAX_ATTEMPTS} attempts")
 
 
-def _entities(texts: pa.Array) -> pa.Array:
-    found: list[list[tuple[str, str]]] = [[] for _ in range(len(texts))]
+def _proper_words(openers: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """Each ``word`` among the openers that all texts together hardly ever write in lower case.
+
+    A Bloom filter of the openers keeps nearly all other words out of the count.
+    """
+    opened = materialize(openers.groupBy("word").agg(F.count("*").alias("names")))
+    if not (n_words := opened.count()):
+        return opened
+    words = F.regexp_extract_all(whole_text(text), F.lit(ORDINARY_USE), 0)
+    uses = docs.select(F.explode_outer(words).alias("word"))
+    counted = uses.where(might_match(opened.select("word"), ["word"], n_words)).groupBy("word").count()
+    rare = F.col("names") > NAMES_PER_ORDINARY_USE * F.coalesce("count", F.lit(0))
+    return materialize(opened.join(counted, "word", "left").where(rare).select("word"))
+
+
+def _find(texts: pa.Array) -> pa.Array:
+    entities, openers = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
     for at in pc.indices_nonzero(pc.match_substring_regex(texts, CUE)).to_pylist():
-        found[at] = sorted({(one.kind, one.value) for one in find_mentions(texts[at].as_py())})
-    return pa.array(found, _ENTITIES)
+        entities[at], openers[at] = survey(texts[at].as_py())
+    return struct_array(
+        entities=pa.array(entities, _ENTITIES), openers=pa.array(openers, pa.list_(pa.string()))
+    )
 
 
-def _draws(key: bytes, attempt: int, kinds: pa.Array, values: pa.Array) -> pa.Array:
-    entities = zip(kinds.to_pylist(), values.to_pylist())
+def _draws(key: bytes, attempt: int, *fields: pa.Array) -> pa.Array:
+    entities = zip(*(field.to_pylist() for field in fields))
     return pa.array([draw_surrogate(key, *entity, attempt) for entity in entities], pa.string())
 
 
-def _rewrite(texts: pa.Array, choices: pa.Array) -> pa.Array:
+def _rewrite(key: bytes, *columns: pa.Array) -> pa.Array:
     rewritten, counts = [], []
-    for text, chosen in zip(texts.to_pylist(), choices.to_pylist()):
+    for text, chosen, proper in zip(*(column.to_pylist() for column in columns)):
         surrogates = {(one["kind"], one["value"]): one["surrogate"] for one in chosen}
-        mentions, pieces, done = find_mentions(text), [], 0
-        for start, end, kind, value in mentions:
-            surrogate = in_format_of(text[start:end], kind, surrogates[kind, value])
-            pieces += [text[done:start], surrogate]
+        mentions, pieces, done = find_mentions(text, set(proper or ())), [], 0
+        for start, end, kind, value, _ in mentions:
+            new = address_of(key, value, surrogates) if kind == "email" else surrogates[kind, value]
+            pieces += [text[done:start], in_format_of(text[start:end], kind, new)]
             done = end
         rewritten.append("".join([*pieces, text[done:]]))
         counts.append(len(mentions))

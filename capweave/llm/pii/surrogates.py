@@ -8,15 +8,19 @@ import random
 import re
 import string
 import unicodedata
+from collections.abc import Mapping, Sequence
+from itertools import cycle
 
 from capweave.llm.pii import names
 from capweave.llm.pii.entities import (
+    MAILBOX_WORD,
     SPELLED_AT,
     SPELLED_DOT,
-    any_of,
     iban_remainder,
     luhn_remainder,
+    name_entity,
 )
+from capweave.llm.pii.names import any_of
 
 # After so many collisions, a surrogate is drawn from a wider range.
 ATTEMPTS_PER_WIDENING = 3
@@ -24,6 +28,7 @@ ATTEMPTS_PER_WIDENING = 3
 # A trunk prefix, or a country's calling code of one, three or else two digits.
 _CALLING_CODE = re.compile(r"[07]|(?:2[1-69]|3[578]|42|5[09]|6[7-9]|8[058]|9[679]).|..")
 
+_MAILBOX_PIECE = re.compile(f"{MAILBOX_WORD.pattern}|[a-z0-9]")
 _STREET_WORDS = [*names.FRENCH_STREET_TYPES, *names.SPANISH_STREET_TYPES, *names.PARTICLES]
 _STREET_PIECE = re.compile(
     rf"(?P<kept>(?:\b{any_of(_STREET_WORDS)}|{any_of(names.GERMAN_STREET_TYPES)}) )"
@@ -32,21 +37,20 @@ _STREET_PIECE = re.compile(
 )
 
 
-def draw_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
+def draw_surrogate(
+    key: bytes, kind: str, value: str, gender: str | None = None, attempt: int = 0
+) -> str:
     """The surrogate of an entity. Without the key, it cannot be traced back by guessing."""
     if kind == "given_name":
         return _given_name(key, value)
     chance, widening = _keyed(key, kind, value, attempt), attempt // ATTEMPTS_PER_WIDENING
     match kind:
-        case "surname":
-            # A last vowel often tells the gender of a name that is on no list.
-            ending = value[-1] if len(value) > 3 and value[-1] in names.GENDERED_VOWELS else ""
-            return _respell(value.removesuffix(ending) + value[-1] * widening, chance) + ending
+        case "name":
+            return _made_up_name(value, gender, widening, chance)
         case "street":
             return _street(value + value[-1] * widening, chance)
-        case "email":
-            mailbox, _, domain = value.rpartition("@")
-            return f"{_respell(mailbox + '0' * widening, chance)}@{_domain(key, domain)}"
+        case "domain":
+            return _domain(value, widening, chance)
         case "phone":
             return f"{chance.randint(200, 999)}{chance.randint(200, 999)}{_respell('0000', chance)}"
         case "world_phone" | "national_phone":
@@ -73,6 +77,25 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     raise ValueError(f"unknown kind of entity: {kind}")
 
 
+def address_of(key: bytes, address: str, surrogates: Mapping[tuple[str, str], str]) -> str:
+    """An e-mail address made of the surrogates of its words and its domain.
+
+    Digits and single letters are permuted, so different addresses stay different.
+    """
+    mailbox, _, domain = address.rpartition("@")
+    context = *MAILBOX_WORD.findall(mailbox), domain
+
+    def replaced(piece: re.Match[str]) -> str:
+        if len(piece[0]) > 1:
+            entity, ending = name_entity(piece[0])
+            return surrogates[entity[:2]].lower() + ending
+        alphabet = string.digits if piece[0].isdigit() else string.ascii_lowercase
+        return _next_on_ring(alphabet, piece[0], chance)
+
+    chance = _keyed(key, "mailbox", *context)
+    return f"{_MAILBOX_PIECE.sub(replaced, mailbox)}@{surrogates['domain', domain]}"
+
+
 def in_format_of(written: str, kind: str, surrogate: str) -> str:
     """Write a surrogate with the punctuation and the capitals of the mention that it replaces."""
     if kind == "ipv4":
@@ -87,11 +110,16 @@ def in_format_of(written: str, kind: str, surrogate: str) -> str:
         surrogate = surrogate.upper()
     if kind == "ipv6" and len(written) < len(surrogate):
         surrogate = ipaddress.IPv6Address(surrogate).compressed
-    spelled = kind in ("email", "surname", "street")
+    spelled = kind in ("email", "name", "street")
     if kind in ("ipv6", "given_name") or spelled and written.isupper():
         return surrogate.upper() if written.isupper() else surrogate
+    if kind == "email":
+        words = iter(MAILBOX_WORD.findall(written))
+        mailbox, _, domain = surrogate.partition("@")
+        cased = MAILBOX_WORD.sub(lambda new: _in_case_of(next(words, ""), new[0]), mailbox)
+        return f"{cased}@{domain}"
     if spelled:
-        model = written.partition("@")[0].ljust(len(surrogate))
+        model = written.ljust(len(surrogate))
         return "".join(new.upper() if old.isupper() else new for old, new in zip(model, surrogate))
     # Filling from the right leaves a leading country code, which is no part of the value, in place.
     left = list(surrogate)
@@ -102,11 +130,38 @@ def _keyed(key: bytes, *parts: object) -> random.Random:
     return random.Random(hmac.digest(key, "\0".join(map(str, parts)).encode(), "sha256"))
 
 
+def _in_case_of(written: str, word: str) -> str:
+    return word.upper() if written.isupper() else word.title() if written.istitle() else word
+
+
+def _next_on_ring(members: Sequence[str], member: str, chance: random.Random) -> str:
+    """Never the member itself, and never another member's."""
+    ring = chance.sample(members, len(members))
+    return ring[ring.index(member) - 1]
+
+
 def _given_name(key: bytes, name: str) -> str:
-    """The next name on a keyed ring of its list: never itself, and never another name's."""
     group, listed = next(item for item in names.GIVEN_NAMES.items() if name in item[1])
-    ring = _keyed(key, *group).sample(listed, len(listed))
-    return ring[ring.index(name) - 1]
+    return _next_on_ring(listed, name, _keyed(key, *group))
+
+
+def _made_up_name(name: str, gender: str | None, extra: int, chance: random.Random) -> str:
+    """Syllables of the name's script and length, which end as its gender suggests.
+
+    Where no title tells that, a last vowel often does and is kept. No listed name is ever drawn.
+    """
+    script = _script(name[0])
+    if script not in names.LETTERS:
+        return _respell(name + name[-1] * extra, chance)
+    (vowels, consonants), (female, other) = names.LETTERS[script], names.LAST_LETTERS[script]
+    own = name[-1] if len(name) > 3 and name[-1] in names.GENDERED_VOWELS else other
+    while True:
+        drawn = chance.choice({"female": female, "male": other}.get(gender, own))
+        sounds = cycle((consonants, vowels) if drawn in vowels else (vowels, consonants))
+        earlier = (name[0] * extra + name[:-1])[::-1]
+        drawn += "".join(chance.choice(next(sounds)) if old.isalpha() else old for old in earlier)
+        if drawn[::-1] not in names.GIVEN:
+            return drawn[::-1]
 
 
 def _street(address: str, chance: random.Random) -> str:
@@ -120,10 +175,10 @@ def _street(address: str, chance: random.Random) -> str:
     return _STREET_PIECE.sub(respelled, address)
 
 
-def _domain(key: bytes, domain: str) -> str:
+def _domain(domain: str, extra: int, chance: random.Random) -> str:
     """A host under a domain reserved for examples, so no surrogate is someone's mailbox."""
     name, _, ending = domain.rpartition(".")
-    host = _respell(name.partition(".")[0], _keyed(key, "domain", domain))
+    host = _respell(name.partition(".")[0] + "x" * extra, chance)
     return f"{host}.example.{ending if ending in ('org', 'net') else 'com'}"
 
 

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import random
 import re
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from capweave.llm.pii.entities import CUE, find_mentions, iban_remainder, luhn_remainder
-from capweave.llm.pii.names import GIVEN_NAMES
+from capweave.llm.pii.entities import CUE, find_mentions, iban_remainder, luhn_remainder, survey
+from capweave.llm.pii.names import GIVEN, GIVEN_NAMES
 from capweave.llm.pii.rewriting import assign_surrogates, replace_personal_data
-from capweave.llm.pii.surrogates import ATTEMPTS_PER_WIDENING, draw_surrogate, in_format_of
+from capweave.llm.pii.surrogates import (
+    ATTEMPTS_PER_WIDENING,
+    address_of,
+    draw_surrogate,
+    in_format_of,
+)
+from capweave.sources import scratch
 from tests.llm.corpus import ODD_TEXTS, Writer
 from tests.support import assert_rows, table
 
@@ -46,6 +55,8 @@ NAMES = {
     "Hans von der Quist kam. Quist ging": "Hans Quist Quist",
     "Anna-Lena Quist-Holloway, or just Holloway": "Anna Lena Quist Holloway Holloway",
     "signed JOHN HOLLOWAY, for Holloway": "JOHN HOLLOWAY Holloway",
+    "JOHN FENWICK OSRIC HOLLOWAY signed": "JOHN FENWICK OSRIC HOLLOWAY",
+    "Dear Osric, well met. Best regards,\nTamlin Quist": "Osric Tamlin Quist",
     "Ask Maria Quist. Then Go": "Maria Quist",
     "Maria Zelda Fenwick Quist spoke. Quist left": "Maria Zelda Fenwick Quist Quist",
     "Dr. A. B. C. D. E. Quist spoke": "Quist",
@@ -58,6 +69,7 @@ CLEAN = [
     "Order 1700000000000 and hash 1234567890123456abcdef; write to @team about std::vec::Vec.",
     "Anna went to New York. Paul Paul Paul said so, Dr and all.",
     "WE SAW PAUL TODAY. ANNA IS NOT HERE. The draw was 04-11-23-31-38-45, in 2 Steps.",
+    "Released under the Apache License, Version 2.0.",
     "Ein Umweg 3,5 km lang; look (at) this. On the Plaza Mayor we met.",
 ]
 
@@ -108,13 +120,76 @@ def test_an_entity_keeps_its_surrogate_in_any_format_but_not_under_another_key(s
 
 
 def test_collisions_are_drawn_again_until_all_surrogates_differ(spark):
-    crowded = [("surname", consonant + vowel) for consonant in "bcdfghjklmnp" for vowel in "aeiou"]
+    crowded = [("name", consonant + vowel) for consonant in "bcdfghjklmnp" for vowel in "aeiou"]
     assert len({draw_surrogate(KEY, *entity) for entity in crowded}) < len(crowded)
-    entities = table(spark, "kind string, value string", crowded * 2)
+    entities = table(spark, "kind string, value string, gender string", crowded * 2)
     chosen = {row.value: row.surrogate for row in assign_surrogates(entities, KEY).collect()}
     assert len(set(chosen.values())) == len(crowded)
     assert not set(chosen.values()) & set(chosen)
 
+    expected, taken = {}, set(chosen)
+    for attempt in range(60):
+        for value in sorted(chosen.keys() - expected.keys()):
+            if (drawn := draw_surrogate(KEY, "name", value, None, attempt)) not in taken:
+                expected[value] = drawn
+                taken.add(drawn)
+    assert chosen == expected
+
+
+def test_names_on_no_list_are_found_by_context_and_ordinary_words_are_not(spark):
+    given = "Ansgar Wenxiu Olufemi Ragnhild Tamsin Idris Yevgenia Kwabena Saoirse Björn".split()
+    family = "Brown Okonkwo Zhang O'Dwyer McAllister Lindqvist Baker Haddad Novák Green".split()
+    frames = [
+        "{g} {f} met the board.",
+        "Apparently {g} {f} had left.",
+        "We asked {g} van {f} about it.",
+        "{f}, {g[0]}. wrote the report.",
+        "From: {g} {f} <office@acme.org>",
+        "Hello {g}, how are you?",
+    ]
+    harmless = [
+        "Apparently Quarterly Results were good, and apparently quarterly results matter.",
+        "The Green Valley Bank opened in New Zealand on Monday Morning.",
+        "Brown Bread is what the baker calls brown bread, apparently.",
+        "Read Getting Started first; we read that getting started is easy.",
+    ] * 10
+    dice = random.Random(0)
+    people = [(dice.choice(given), dice.choice(family)) for _ in range(120)]
+    texts = [frames[n % 6].format(g=g, f=f) for n, (g, f) in enumerate(people)]
+    results = rewritten(spark, texts + harmless)
+
+    assert GIVEN.isdisjoint(map(str.lower, given))
+    assert sum(g not in text and f not in text for (g, f), text in zip(people, results)) >= 0.95 * 120
+    assert all(text.startswith("Apparently ") for text in results[1:120:6])
+    assert results[120:] == harmless
+
+
+def test_people_stay_apart_and_keep_their_gender_and_mailbox(spark):
+    other = draw_surrogate(KEY, "given_name", "John")
+    call, mail, elsewhere, couple = rewritten(
+        spark,
+        [
+            f"John Quist phoned {other} . Later John thanked {other}",
+            "Osric Quist <osric.quist@acme.org> John.Quist7@acme.org",
+            "osric.quist@acme.org",
+            "Mrs. Ragnhild Quist and Mr. Kwabena Quist",
+        ],
+    )
+    john, quist, _, callee, _, later, same_john, _, same_callee = call.split()
+    assert john == same_john != callee == same_callee and later == "Later"
+    osric, _, address, second = mail.split()
+    assert address == f"<{elsewhere}>" and elsewhere.startswith(f"{osric}.{quist}@".lower())
+    assert re.match(rf"{john}\.{quist}[0-689]@", second)
+    her, his = couple.split()[1::4]
+    assert re.fullmatch("(?i)([^aeiou][aeiou]){3}[^aeiou]a", her) and his[-1] not in "aeiou"
+
+
+def test_no_personal_data_is_left_in_scratch_space(spark, tmp_path):
+    with mock.patch.object(scratch, "scratch_root", lambda _: str(tmp_path)):
+        rewritten(spark, ["Osric Quist <a@b.org>"])
+    stored = str([pq.read_table(part).to_pylist() for part in tmp_path.rglob("part-*.parquet")])
+    assert "example.org" in stored and "quist" not in stored.lower()
+
 
 def test_given_names_are_permuted_within_their_lists():
     for names in GIVEN_NAMES.values():
@@ -127,7 +202,7 @@ def test_neighbouring_entities_are_told_apart_and_all_pass_the_cue():
     private_parts = [value.removesuffix(" Road") for value in SHAPES]
     assert [text[start:end] for start, end, *_ in find_mentions(text)] == private_parts
     assert find_mentions("BE68 5390 0754 7034 SWIFT BE68 5390 0754 7034 12")[1][:2] == (26, 45)
-    assert all(re.search(CUE, value) for value in [*SHAPES, *NAMES, "Mr. Ünal", "Анна Ким"])
+    assert all(pc.match_substring_regex([*SHAPES, *NAMES, "Mr. Ünal", "Анна Ким"], CUE).to_pylist())
 
 
 @pytest.mark.parametrize("text", NAMES)
@@ -140,22 +215,25 @@ def test_a_very_long_run_of_names_is_found_to_its_end():
 
 
 def test_a_name_on_no_list_keeps_its_last_vowel():
-    assert re.fullmatch("[a-z]{4}a", draw_surrogate(KEY, "surname", "zelda"))
-    assert re.fullmatch("[a-z]{4}o", draw_surrogate(KEY, "surname", "bruno"))
+    assert re.fullmatch("[a-z]{4}a", draw_surrogate(KEY, "name", "zelda"))
+    assert re.fullmatch("[a-z]{4}o", draw_surrogate(KEY, "name", "bruno"))
 
 
 def test_id_numbers_leave_their_reserved_range_once_it_is_crowded():
     attempts = range(ATTEMPTS_PER_WIDENING, 30)
-    assert len({draw_surrogate(KEY, "ssn", "078051120", attempt)[0] for attempt in attempts}) > 1
+    assert len({draw_surrogate(KEY, "ssn", "078051120", None, attempt)[0] for attempt in attempts}) > 1
 
 
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(" ".join([*SHAPES, *NAMES, *CLEAN]).split()), max_size=6))
 def test_the_cue_misses_no_mention_and_every_mention_can_be_rewritten(words):
     text = " ".join(words)
-    for start, end, kind, value in find_mentions(text):
+    entities, openers = survey(text)
+    drawn = {one[:2]: draw_surrogate(KEY, *one) for one in entities}
+    for start, end, kind, value, _ in find_mentions(text) + find_mentions(text, openers):
         assert pc.match_substring_regex(pa.scalar(text), CUE).as_py()
-        assert in_format_of(text[start:end], kind, draw_surrogate(KEY, kind, value))
+        surrogate = address_of(KEY, value, drawn) if kind == "email" else drawn[kind, value]
+        assert in_format_of(text[start:end], kind, surrogate)
 
 
 def test_clean_and_odd_rows_come_back_unchanged(spark):
