@@ -25,7 +25,7 @@ from capweave.llm.batches import spare_name, whole_text
 from capweave.llm.shingles import Similarity
 from capweave.operators.components import connected_components
 from capweave.operators.joins import broadcast_if_small, join_null_safe
-from capweave.sources.scratch import materialize, release
+from capweave.sources.scratch import materialize, release, scratch_scope
 
 SMALL_BUCKET = 8
 COUNTED_SHINGLES = 100_000
@@ -64,7 +64,7 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id that links reach, and ``kept`` says whether that is the
     row's own. A text that is null or has no words is linked with nothing. Repeated rows each get
     a row. Ids only name rows: one with a null id still passes links on, and is kept only if its
-    whole group has no id. Other columns are ignored.
+    whole group has no id. Other columns are ignored, and a table without rows gives none.
     """
     groups = _find_groups(docs, similarity, doc_id, text)
     rows = docs.select(F.col(doc_id).alias("id"), _digest(text).alias("digest"))
@@ -109,23 +109,20 @@ def _find_groups(docs: DataFrame, similarity: Similarity, doc_id: str, text: str
         F.col(doc_id).alias("id"), _digest(text).alias("digest"), whole_text(text).alias("text")
     )
     nodes = materialize(_distinct_texts(rows, similarity))
-    members = _shared_buckets(nodes, similarity)
-    texts = _texts_of(members, nodes, rows)
-    crowds = members.where(F.col("crowd") > SMALL_BUCKET)
+    with scratch_scope() as spare:
+        members = _shared_buckets(nodes, similarity)
+        texts = _texts_of(members, nodes, rows)
+        crowds = members.where(F.col("crowd") > SMALL_BUCKET)
 
-    proposals = _all_pairs(members.where(F.col("crowd") <= SMALL_BUCKET)).union(_stars(crowds))
-    links = _confirm(proposals, texts, similarity)
-    labels = connected_components(links, "a", "b")
+        pairs = _all_pairs(members.where(F.col("crowd") <= SMALL_BUCKET))
+        tried = materialize(_each_once(pairs.union(_stars(crowds))))
+        labels = connected_components(_confirm(tried, texts, similarity), "a", "b")
 
-    unsettled = materialize(_unsettled(crowds, labels))
-    if not unsettled.isEmpty():
-        entries = _prefix_entries(texts.join(unsettled, "node"), similarity)
-        labels = _settle(entries, labels, texts, similarity)
-        release(entries)
-
-    linked = materialize(_with_leaders(labels, texts))
-    release(members, texts, links, unsettled)
-    return _Groups(nodes, linked)
+        unsettled = materialize(_unsettled(crowds, labels))
+        if not unsettled.isEmpty():
+            entries = _prefix_entries(texts.join(unsettled, "node"), similarity)
+            labels = _settle(entries, labels, tried, texts, similarity)
+        return _Groups(nodes, spare(materialize(_with_leaders(labels, texts))))
 
 
 def _distinct_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -181,6 +178,13 @@ def _stars(crowds: DataFrame) -> DataFrame:
     return crowds.join(centres, "bucket").select("a", F.col("node").alias("b")).where("a <> b")
 
 
+def _each_once(proposals: DataFrame) -> DataFrame:
+    """Each pair in one direction only. Only a star has the greater node first, and keeps that."""
+    ends = proposals.groupBy(F.expr("least(a, b) AS low"), F.expr("greatest(a, b) AS high"))
+    turned = ends.agg(F.expr("max(a > b) AS turned"))
+    return turned.selectExpr("IF(turned, high, low) AS a", "IF(turned, low, high) AS b")
+
+
 def _confirm(proposals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The proposals that are links. A hub is on side ``a``, which is joined last to be split."""
 
@@ -190,13 +194,16 @@ def _confirm(proposals: DataFrame, texts: DataFrame, similarity: Similarity) ->
             pairs = pairs.join(texts.select("node", *columns).toDF(side, *names), side)
         return pairs
 
-    sketched = with_both(proposals.distinct(), "size", "registers")
+    sketched = with_both(proposals, "size", "registers")
     likely = sketched.where(similarity.sizes_allow(F.col("size_a"), F.col("size_b"))).where(
         similarity.sketches_allow("registers_a", "registers_b", "size_a", "size_b")
     )
     # Writing the survivors keeps the two Python steps apart, so a task needs one worker process.
-    spelled = with_both(materialize(likely.select("a", "b")), "text")
-    return materialize(spelled.where(similarity.texts_linked("text_a", "text_b")).select("a", "b"))
+    survivors = materialize(likely.select("a", "b"))
+    linked = with_both(survivors, "text").where(similarity.texts_linked("text_a", "text_b"))
+    links = materialize(linked.select("a", "b"))
+    release(survivors)
+    return links
 
 
 def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -240,18 +247,21 @@ def _limits(entries: DataFrame, *by: str) -> DataFrame:
 
 
 def _settle(
-    entries: DataFrame, labels: DataFrame, texts: DataFrame, similarity: Similarity
+    entries: DataFrame, labels: DataFrame, tried: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The labels once every entry has met all smaller sets of other components.
 
     The smaller sets take their turn in a random order, in portions that grow until none is left.
+    A pair comes up only in the turn of its smaller set, and not at all if it has been ``tried``.
     """
     turn, done = F.xxhash64("node") / 2.0**64 + 0.5, 0.0
+    known = tried.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     while done <= 1:
         placed = materialize(_with_component(entries, labels))
         upto = max(done * PORTION_GROWTH, done + FIRST_PARTNERS / max(_mean_partners(placed), 1))
         smaller = placed.where("size <= reach").where((done <= turn) & (turn < upto))
-        links = _confirm(_pairs_across_components(placed, smaller), texts, similarity)
+        pairs = _pairs_across_components(placed, smaller).distinct()
+        links = _confirm(pairs.join(known, ["a", "b"], "left_anti"), texts, similarity)
         if not links.isEmpty():
             labels = connected_components(links.union(labels), "a", "b")
         release(placed, links)
@@ -282,6 +292,7 @@ def _pairs_across_components(entries: DataFrame, smaller: DataFrame) -> DataFram
     )
     apart = facing.where("component <> side").drop("least_size", "most_reach")
     pairs = apart.join(partners, ["shingle", "side"]).where(_WITHIN_LIMITS)
+    pairs = pairs.where("least_size < size OR a < node")
     return pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
 
 

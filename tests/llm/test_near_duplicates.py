@@ -83,17 +83,18 @@ def test_the_threshold_itself_links(spark):
 
 
 def kept_and_proposed(spark, texts):
-    """The ids that are kept, and the number of pairs that each step proposed."""
+    """The ids that are kept, and the number of pairs that each step proposed; none comes twice."""
     docs = table(spark, DOCS, [(n, " ".join(words)) for n, words in enumerate(texts)])
     proposed, confirm = [], near_duplicates._confirm
 
     def counting(proposals, *others):
-        proposed.append(proposals.distinct().count())
+        proposed.append([frozenset(pair) for pair in proposals.collect()])
         return confirm(proposals, *others)
 
     with mock.patch.object(near_duplicates, "_confirm", counting):
         kept = near_duplicate_groups(docs, Similarity(2)).where("kept").collect()
-    return sorted(row.doc_id for row in kept), proposed
+    assert len({pair for step in proposed for pair in step}) == sum(map(len, proposed))
+    return sorted(row.doc_id for row in kept), [*map(len, proposed)]
 
 
 def test_large_families_and_common_passages_are_not_expanded_into_pairs(spark):
@@ -115,6 +116,14 @@ def test_a_family_without_a_centre_is_linked_long_before_all_its_pairs_are_tried
     assert sum(proposed) < 30 * len(texts)
 
 
+def test_a_family_just_short_of_the_threshold_loses_no_link(spark):
+    writer = Writer(5)
+    original = writer.words(100)
+    texts = [writer.edited(original, 5) for _ in range(200)]
+    expected = groups_of_all_pairs(enumerate(map(" ".join, texts)), 2)
+    assert kept_and_proposed(spark, texts)[0] == [row[0] for row in expected if row[3]]
+
+
 def test_null_ids_repeated_rows_and_no_rows(spark):
     rows = [(None, "a b"), (7, "A b"), (7, "A b"), (None, "c"), (None, None), (7, "d")]
     assert_rows(
