@@ -183,10 +183,11 @@ def _count_ratios(dealt: DataFrame, max_grams: int) -> Vocabulary:
         F.log((1 + toxic / prior) / (1 + clean / (1 - prior))).alias("ratio"),
         _g_statistic(toxic, clean, prior).alias("evidence"),
     )
-    best = judged.orderBy(F.desc("evidence"), "gram").limit(max_grams).toArrow()
+    telling = judged.where(F.col("evidence") >= MIN_EVIDENCE)
+    pool, limit = (telling, max_grams) if telling.count() >= MIN_GRAMS else (judged, MIN_GRAMS)
+    best = pool.orderBy(F.desc("evidence"), "gram").limit(min(limit, max_grams))
+    chosen = best.toArrow().sort_by("gram")
     release(counts)
-    telling = np.count_nonzero(best["evidence"].to_numpy() >= MIN_EVIDENCE)
-    chosen = best[: max(telling, MIN_GRAMS)].sort_by("gram")
     return Vocabulary(chosen["gram"].to_numpy(), chosen["ratio"].to_numpy())
 
 
