@@ -77,7 +77,7 @@ def mix_sources(
     and at most ``max_epochs`` times, so each stretch is met to within one document. Documents with
     a null or zero size, or an empty or null array of sources, are not taken. Rows with the same
     id, size and sources share their fate. Columns called ``copies`` or ``drawn_for`` are replaced.
-    More than ``MAX_PATTERNS`` different sets of sources are refused.
+    More than ``MAX_PATTERNS`` different sets of sources are refused. No rows give an empty mix.
     """
     spark = docs.sparkSession
     overlapping = isinstance(docs.schema[source].dataType, ArrayType)

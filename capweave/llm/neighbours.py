@@ -183,7 +183,8 @@ def largest_inner_products(
 
     Scores are exact, in double precision, and ties go to the smaller id. A vector with the query's
     id or another length is no candidate. Rows with a null id, and vectors that are null, zero or
-    not all finite, take no part. Repeated rows count once; other columns are ignored.
+    not all finite, take no part. Repeated rows count once; other columns are ignored. Without
+    queries or without vectors there are no rows.
     """
 
     def search(asked: pa.Table, indexed: pa.Table) -> pa.Table:

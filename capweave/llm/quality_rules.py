@@ -31,7 +31,8 @@ def with_quality_verdict(
 
     ``base_failed`` marks a text that is too short or too repetitive. Any other is ``kept`` if the
     model's calibrated probability is high enough. A null text has no words, so it fails. Columns
-    of the added names are replaced, and nothing is shuffled.
+    of the added names are replaced, and nothing is shuffled. Every row stays, repeats included; no
+    rows give none.
     """
     shared = share(docs.sparkSession, model)
 

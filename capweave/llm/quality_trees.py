@@ -92,6 +92,7 @@ def with_quality_score(
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` upwards.
 
     Columns of those names are replaced. A null text scores as an empty one. Nothing is shuffled.
+    Every row stays, repeats included; no rows give none.
     """
     scored = docs.withColumn("score", in_slices(forest.score, "double", whole_text(text)))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -84,7 +84,8 @@ def with_url_verdict(
     and among equally long ones an allow. ``aliases`` has a ``url`` and its ``target``, from
     ``declared_aliases`` or a crawler's log of redirects; neither needs to be among the pages.
     ``blocked_by`` is the first URL from which a block was inherited. A URL that is null or has no
-    host is allowed. Every row comes back once, and columns of the added names are replaced.
+    host is allowed. Every row comes back once, and columns of the added names are replaced. A
+    table without rows gives none.
     """
     edges = materialize(aliases.select("url", "target").distinct())
     ends = edges.select(F.explode(F.array("url", "target")))

@@ -7,6 +7,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from itertools import cycle
 
 import duckdb
 import numpy as np
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from capweave.llm import cli, jobs
 from capweave.sources.scratch import materialize
-from tests.llm.corpus import ODD_TEXTS, groups_of_all_pairs
+from tests.llm.corpus import ODD_TEXTS, groups_of_all_pairs, words_of
 from tests.support import assert_rows, lose_half_of_every_shuffle, physical_plan, table
 
 TABLES = ("documents", "labels", "pages", "embeddings", "conversations")
@@ -107,6 +108,27 @@ def test_secret_report(spark, tmp_path):
     )
 
 
+def test_the_mix_meets_targets_that_are_worked_out_by_hand(spark, medium_dir):
+    sources, totals = by_id(medium_dir, "documents", "source"), Counter()
+    sizes = {n: len(words_of(text)) for n, text in by_id(medium_dir, "documents", "text").items()}
+    for doc_id, size in sizes.items():
+        totals[sources[doc_id]] += size
+    weights, full = dict(zip(sorted(totals), cycle((5, 2, 1)))), set()
+    for _ in weights:
+        left = totals.total() - sum(3 * totals[source] for source in full)
+        unit = left / sum(weights[source] for source in weights.keys() - full)
+        full |= {source for source in weights if unit * weights[source] > 3 * totals[source]}
+    targets = {source: min(unit * weights[source], 3 * totals[source]) for source in weights}
+
+    rows = jobs.source_mix(spark, medium_dir).collect()
+    expected = [(n, sizes[n], totals[sources[n]], float(targets[sources[n]])) for n in sizes]
+    assert_rows([row[:4] for row in rows], expected)
+    assert all(row.taken in (0, row.size, 2 * row.size, 3 * row.size) for row in rows)
+    for source, target in targets.items():
+        own = [row for row in rows if row.source == source]
+        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own)
+
+
 def test_held_out_labels_are_predicted_but_never_learnt(spark, medium_dir, tmp_path):
     labels = by_id(medium_dir, "labels", "quality")
     held_out = {doc_id for doc_id in labels if zlib.crc32(str(doc_id).encode()) % 5 == 0}
@@ -153,13 +175,33 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_dir):
 def test_each_stage_takes_odd_rows_and_clashing_columns(spark, small_dir, name, stage):
     clashes = ("score", "kept", "n_replaced", "copies", "drawn_for", "document", "size")
     schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-    schema += "".join(f", {clash} string" for clash in clashes)
+    outputs = ("token_ids", "n_tokens", "decoded_sha256")
+    schema += "".join(f", {clash} string" for clash in (*clashes, "decoded", *outputs))
     texts = [*ODD_TEXTS, *by_id(small_dir, "documents", "text").values()][:30]
-    rows = [(n % 20 or None, text, None, None, None, *clashes) for n, text in enumerate(texts)]
+    extras = (*clashes, "decoded", *outputs)
+    rows = [(n % 20 or None, text, None, None, None, *extras) for n, text in enumerate(texts)]
     docs = table(spark, schema, rows * 2)
+
     result = stage(spark, docs, small_dir)
-    assert name == "bpe_tokens" or result.dtypes == docs.dtypes
-    assert_rows(result.select(*clashes).distinct(), [clashes])
+    found = result.collect()
+    copies = Counter(row[1] for row in found)
+
+    assert {tuple(row[name] for name in extras[:-3]) for row in found} == {extras[:-3]}
+    if name == "bpe_tokens":
+        assert result.columns[-3:] == list(outputs) and len(found) == 60
+        assert all(row.n_tokens == len(row.token_ids) for row in found)
+        assert [row.decoded_sha256 for row in found].count(hashlib.sha256().hexdigest()) == 6
+        return
+    assert result.dtypes == docs.dtypes and {row[5:] for row in found} == {extras}
+    if name == "quality_classifier":
+        assert set(copies.values()) == {2} and copies[None] == copies[""]
+    elif name == "near_duplicates":
+        assert all(count == (1 if words_of(text) else 2) for text, count in copies.items())
+        assert copies[None] == 2
+    elif name == "personal_data":
+        assert copies.total() == 60 and all(copies[text] == 2 for text in ODD_TEXTS)
+    else:
+        assert all(count % 2 == 0 and words_of(text) for text, count in copies.items())
 
 
 def test_the_last_stage_decodes_the_ids_that_it_returns(spark, small_dir):

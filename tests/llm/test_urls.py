@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from itertools import product
+
 import pytest
 
 from capweave.llm import urls
@@ -36,6 +39,33 @@ def test_the_longest_fitting_rule_wins(spark):
     assert_rows(judged.select("url", "host", "path", "rule", "verdict"), expected)
 
 
+def test_random_rules_and_aliases_against_a_plain_scan_and_search(spark):
+    dice = random.Random(0)
+    hosts, paths = ["a.org", "b.a.org", "ba.org", "a.net", "c.net"], ["/", "/x", "/x/1", "/y/2"]
+    pages = [f"http://{host}{path}?n={n}" for host, path, n in product(hosts, paths, range(6))]
+    stated = dice.sample(list(product([*hosts, "org"], paths[1:])), 7)
+    rules = [(dice.choice([ALLOW, BLOCK, BLOCK]), *rule) for rule in stated]
+    aliases = [tuple(dice.sample(pages, 2)) for _ in range(70)]
+
+    def own(url):
+        host, path = url.removeprefix("http://").split("/", 1)
+        fitting = [
+            (len(suffix + prefix), verdict == ALLOW, verdict)
+            for verdict, suffix, prefix in rules
+            if f".{host}".endswith(f".{suffix}") and f"/{path}".startswith(prefix)
+        ]
+        return max(fitting)[2] if fitting else None
+
+    groups = {url: {url} for url in pages}
+    for one, other in aliases:
+        groups.update(dict.fromkeys(merged := groups[one] | groups[other], merged))
+    inherited = {url: BLOCK if BLOCK in map(own, groups[url]) else ALLOW for url in pages}
+    assert any(inherited[url] == BLOCK and not own(url) for url in pages)
+
+    judged = judge(spark, pages, aliases, [(verdict, host + path) for verdict, host, path in rules])
+    assert_rows(judged.select("url", "verdict"), [(url, own(url) or inherited[url]) for url in pages])
+
+
 def test_an_allow_beats_an_equally_long_block(spark):
     rules = [(BLOCK, "a.net/"), (ALLOW, "net/ab"), (BLOCK, "net/ab")]
     judged = judge(spark, ["http://a.net/abc"], rules=rules)
