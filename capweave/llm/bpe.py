@@ -236,7 +236,7 @@ def with_decoded_text(
 def with_round_trip(
     docs: DataFrame, codec: BpeCodec, text: str = "text", packed: bool = False
 ) -> DataFrame:
-    """Add ``token_ids`` as ``with_token_ids`` does, ``n_tokens``, and what those ids ``decoded`` to.
+    """Add ``token_ids`` as ``with_token_ids`` does, ``n_tokens``, and their ``decoded`` text.
 
     Columns of those names are replaced. Both directions run in one Python process per task, where
     the two separate steps take one each, with a vocabulary of its own.

@@ -139,7 +139,7 @@ def audit_orders(counts: DataFrame, letters: str) -> DataFrame:
 
 def rank_interval(beginning: Sequence[int], n: int) -> range:
     """The Lehmer ranks of the orders of 0 to n - 1 that begin like this."""
-    digits = (one - sum(other < one for other in beginning[:at]) for at, one in enumerate(beginning))
+    digits = (one - sum(used < one for used in beginning[:at]) for at, one in enumerate(beginning))
     first = sum(digit * factorial(n - 1 - at) for at, digit in enumerate(digits))
     return range(first, first + factorial(n - len(beginning)))
 
@@ -174,7 +174,8 @@ def _steps(counts: DataFrame, letters: str) -> DataFrame:
     ]
     rank, order, step, bit = zip(*cells)
     steps = literal_table(counts.sparkSession, _rank=rank, filter_order=order, step=step, _bit=bit)
-    by_filter = counts.withColumn("_bit", F.explode(F.lit(sorted(set(bit))))).groupBy("part", "_bit")
+    each_filter = F.explode(F.lit(sorted(set(bit))))
+    by_filter = counts.withColumn("_bit", each_filter).groupBy("part", "_bit")
     return by_filter.agg(
         F.expr("sum(documents) AS _documents"),
         F.expr("sum(IF(mask & _bit > 0, documents, 0)) AS _fails"),

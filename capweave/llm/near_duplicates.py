@@ -247,7 +247,11 @@ def _limits(entries: DataFrame, *by: str) -> DataFrame:
 
 
 def _settle(
-    entries: DataFrame, labels: DataFrame, tried: DataFrame, texts: DataFrame, similarity: Similarity
+    entries: DataFrame,
+    labels: DataFrame,
+    tried: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
 ) -> DataFrame:
     """The labels once every entry has met all smaller sets of other components.
 

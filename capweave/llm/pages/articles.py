@@ -56,7 +56,7 @@ class Reading:
         allowed = RECURRING if _length(recurring) > VERSION_SHARE * _length(blocks) else VARYING
         return [node for node in blocks if self._verdicts[node.at] <= allowed]
 
-    def _without_menus(self, blocks: Sequence[Node], content: Sequence[Node], box: Node) -> list[Node]:
+    def _without_menus(self, blocks: list[Node], content: list[Node], box: Node) -> list[Node]:
         """Links count as the article's between its prose, and at its end under a heading or tag."""
         headings = innermost(self._nodes, HEADINGS)
         under_heading = {node for before, node in zip(blocks, blocks[1:]) if headings[before.at]}
@@ -68,7 +68,8 @@ class Reading:
         runs = [list(run) for _, run in groupby(content, is_link)]
         if runs and is_link(runs[0][0]):
             del runs[0]
-        if runs and is_link(runs[-1][0]) and box.tag != "article" and runs[-1][0] not in under_heading:
+        trailing = runs and is_link(runs[-1][0])
+        if trailing and box.tag != "article" and runs[-1][0] not in under_heading:
             del runs[-1]
         return [node for run in runs for node in run]
 
@@ -111,7 +112,8 @@ class Reading:
     def _way_to_title(self) -> set[int]:
         """The first varying heading of the highest rank, and the elements around it."""
         headings = (node for node in self._nodes if node.tag in ("h1", "h2"))
-        _, at = min(((node.tag, node.at) for node in headings if self._varying[node.at]), default=(0, 0))
+        varying = ((node.tag, node.at) for node in headings if self._varying[node.at])
+        _, at = min(varying, default=("", 0))
         way = set()
         while at:
             way.add(at)
@@ -150,7 +152,7 @@ class Reading:
         containers = [child for child in filled if child.tag in CONTAINERS]
         bodies = [child for child in containers if self._n_blocks[child.at] > HEADING_BLOCKS]
         ranked = [child for child in containers if child.tag == "main"]
-        ranked += [child for child in bodies if child.at in self._titled and shares[child] >= TITLED]
+        ranked += [body for body in bodies if body.at in self._titled and shares[body] >= TITLED]
         ranked += [child for child in containers if shares[child] >= DOMINANT]
         if not ranked:
             return None

@@ -32,7 +32,7 @@ EVERYWHERE = 0.85
 
 
 def learn_blocks(outlines: DataFrame) -> DataFrame:
-    """Per ``page``, a written row with its ``blocks``: ``at``, ``slot``, ``verdict`` and ``weight``.
+    """Per ``page``, a written row of ``blocks``: ``at``, ``slot``, ``verdict`` and ``weight``.
 
     ``outlines`` is a written table with a row for each distinct ``page`` and its ``host``. A block
     that both of its layouts have something to say about is listed twice. ``weight`` is all the
@@ -58,7 +58,8 @@ def learn_blocks(outlines: DataFrame) -> DataFrame:
             verdict=F.coalesce("verdict", F.lit(VARYING)),
             weight=F.expr("coalesce(IF(own, weight, NULL), 0F)"),
         )
-        return spare(materialize(weighed.groupBy("page").agg(F.collect_list(facts).alias("blocks"))))
+        by_page = weighed.groupBy("page").agg(F.collect_list(facts).alias("blocks"))
+        return spare(materialize(by_page))
 
 
 def _alignments(outlines: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ def _slots(shapes: pa.Array, templates: pa.Array, own: pa.Array) -> pa.Array:
     def align(shape: str, template: str, belongs: bool) -> list[int] | None:
         matcher = TreeMatcher()
         trees = matcher.add(shape), matcher.add(template)
-        return matcher.slots(*trees) if belongs or matcher.similarity(*trees) >= SAME_LAYOUT else None
+        aligns = belongs or matcher.similarity(*trees) >= SAME_LAYOUT
+        return matcher.slots(*trees) if aligns else None
 
     columns = (column.to_pylist() for column in (shapes, templates, own))
     return pa.array(map(align, *columns), pa.list_(pa.int64()))

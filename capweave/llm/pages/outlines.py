@@ -32,7 +32,7 @@ _NUMBER = re.compile(r"\d+")
 
 
 class Block(NamedTuple):
-    """A run of text: its node, its place in the shape, its hash, its length and that of its prose."""
+    """A run of text: its node, its place in the shape, its hash, its length and its prose."""
 
     at: int
     place: int

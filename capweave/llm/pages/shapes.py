@@ -111,7 +111,7 @@ class TreeMatcher:
     def _best_pairs(
         self, ours: Sequence[tuple[int, int]], theirs: Sequence[tuple[int, int]]
     ) -> Iterator[tuple[int, int]]:
-        """The places that a best matching pairs, by halving, in linear memory (Hirschberg, 1975)."""
+        """The places that a best matching pairs, in linear memory (Hirschberg, 1975)."""
         if len(ours) == 1 and theirs:
             [(own, tree)] = ours
             other, partner = max(theirs, key=lambda sibling: self._score(tree, sibling[1]))

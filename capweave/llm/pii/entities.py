@@ -95,7 +95,7 @@ class Mention(NamedTuple):
     gender: str | None = None
 
     def entities(self) -> list[Entity]:
-        """What it is made of. An address consists of names and a domain, so it follows its owner."""
+        """What it is made of. An address is names and a domain, so that it follows its owner."""
         if self.kind != "email":
             return [Entity(*self[2:])]
         domain = Entity("domain", self.value.rpartition("@")[2])
@@ -211,7 +211,8 @@ def _name_parts(
         for place, word in enumerate(run.name(proper)):
             for part in word.split("-"):
                 genders[part] = genders.get(part) or (None if place else run.gender)
-    return genders if GIVEN.isdisjoint([*genders, *mailbox_words]) else dict.fromkeys(GIVEN) | genders
+    any_listed = not GIVEN.isdisjoint([*genders, *mailbox_words])
+    return dict.fromkeys(GIVEN) | genders if any_listed else genders
 
 
 def _names(words: Sequence[people.Word], parts: Mapping[str, str | None]) -> Iterator[Mention]:

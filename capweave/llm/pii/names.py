@@ -54,10 +54,10 @@ COMMON_WORDS = (
 
 # Words which show that capitalised words name a place, a body or a document, and not a person.
 THING_WORDS = (
-    "Act Agreement Airport Award Bank City College Company Corp Council County Court Department East"
-    " Foundation Group Hospital Hotel Inc Institute Island Lake Licence License Los Ltd Ministry"
-    " Mount Museum National New North Policy Prize Project Republic River Saint San School Software"
-    " South Square Station Treaty Union United University"
+    "Act Agreement Airport Award Bank City College Company Corp Council County Court Department"
+    " East Foundation Group Hospital Hotel Inc Institute Island Lake Licence License Los Ltd"
+    " Ministry Mount Museum National New North Policy Prize Project Republic River Saint San School"
+    " Software South Square Station Treaty Union United University"
 ).split()
 
 # Small words between the parts of a name, or before the name of a street.

@@ -100,7 +100,8 @@ def _proper_words(openers: DataFrame, docs: DataFrame, text: str) -> DataFrame:
         return opened
     words = F.regexp_extract_all(whole_text(text), F.lit(ORDINARY_USE), 0)
     uses = docs.select(F.explode_outer(words).alias("word"))
-    counted = uses.where(might_match(opened.select("word"), ["word"], n_words)).groupBy("word").count()
+    likely = might_match(opened.select("word"), ["word"], n_words)
+    counted = uses.where(likely).groupBy("word").count()
     rare = F.col("names") > NAMES_PER_ORDINARY_USE * F.coalesce("count", F.lit(0))
     return materialize(opened.join(counted, "word", "left").where(rare).select("word"))
 

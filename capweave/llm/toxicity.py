@@ -158,7 +158,7 @@ def with_toxicity(
 
 
 def _count_ratios(dealt: DataFrame, max_grams: int) -> Vocabulary:
-    """The n-grams with most evidence, and the log ratio of their smoothed shares of both classes."""
+    """The n-grams with most evidence, and the log ratio of their smoothed shares of the classes."""
 
     def count(shard: pa.Table) -> pa.Table:
         texts, labels, parts = shard["text"].combine_chunks(), shard["label"].to_numpy(), []
@@ -172,7 +172,8 @@ def _count_ratios(dealt: DataFrame, max_grams: int) -> Vocabulary:
         by_gram = pa.concat_tables(parts).group_by("gram", use_threads=False)
         return by_gram.aggregate([("toxic", "sum"), ("clean", "sum")])
 
-    partial = dealt.groupBy("shard").applyInArrow(count, "gram long, toxic_sum long, clean_sum long")
+    schema = "gram bigint, toxic_sum bigint, clean_sum bigint"
+    partial = dealt.groupBy("shard").applyInArrow(count, schema)
     sums = F.sum("toxic_sum").alias("toxic_sum"), F.sum("clean_sum").alias("clean_sum")
     counts = materialize(partial.groupBy("gram").agg(*sums))
     all_toxic, all_clean = (1 + (total or 0) for total in counts.agg(*sums).first())

@@ -29,7 +29,8 @@ def test_the_search_finds_the_best_of_all_scripts():
     shapes = [
         ("".join(initials), "".join(faults))
         for length in range(3)
-        for initials, faults in product(product("suax", repeat=length), product("-tb", repeat=length))
+        for initials in product("suax", repeat=length)
+        for faults in product("-tb", repeat=length)
     ]
     dice = random.Random(0)
     for shape in shapes + [random_shape(dice, 3) for _ in range(25)]:

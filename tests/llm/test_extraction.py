@@ -124,7 +124,8 @@ def long_introductions():
 
 
 def ending_in(pages, markup, words):
-    return [(page.replace("</p><div", f"{markup}</p><div"), f"{text} {words}") for page, text in pages]
+    ending = f"{markup}</p><div"
+    return [(page.replace("</p><div", ending), f"{text} {words}") for page, text in pages]
 
 
 # Parts of an article that look like furniture or template, and the words that they add to it.
@@ -161,7 +162,7 @@ LONG_NOTICE = f"<div><h1>{{title}}</h1>{{body}}<div>Visitor {{count}}. {NOTICE *
 # Each is a host of its own: pages, and the text that must come of each.
 SITES = {
     **{f"{name}, {n} pages": site(name, n) for name, n in product(LAYOUTS, (2, 3, 20))},
-    **{f"{name}, {n} pages": site(DISGUISED[name], n) for name, n in product(DISGUISED, (1, 3, 20))},
+    **{f"{one}, {n} pages": site(DISGUISED[one], n) for one, n in product(DISGUISED, (1, 3, 20))},
     **{
         f"{insert[:30]} goes, {n} pages": site(WITH_INSERT.replace("INSERT", insert), n)
         for insert, n in product(INSERTS, (1, 20))
@@ -225,7 +226,8 @@ def test_the_sample_articles_are_found_even_without_any_telling_tag_or_name(spar
         inner = re.search("(?s)<article>(.*)</article>", page["html"])[1]
         plain = re.sub("<[^>]*>", "", re.sub(r"</?(?:p|br|h\d|li)>", " ", inner))
         article = " ".join(html.unescape(plain).split())
-        bare = re.sub(r"<(/?)(?:article|aside|div|footer|main|nav)\b[^>]*>", r"<\1div>", page["html"])
+        telling = r"<(/?)(?:article|aside|div|footer|main|nav)\b[^>]*>"
+        bare = re.sub(telling, r"<\1div>", page["html"])
         rows += [(0, page["url"], page["html"], article), (1, "http://bare.net/", bare, article)]
     crawl = table(spark, CRAWL, rows)
     assert_rows(extract_main_text(crawl), crawl.drop("html"))

@@ -159,7 +159,7 @@ def test_names_on_no_list_are_found_by_context_and_ordinary_words_are_not(spark)
     results = rewritten(spark, texts + harmless)
 
     assert GIVEN.isdisjoint(map(str.lower, given))
-    assert sum(g not in text and f not in text for (g, f), text in zip(people, results)) >= 0.95 * 120
+    assert mean(g not in text and f not in text for (g, f), text in zip(people, results)) >= 0.95
     assert all(text.startswith("Apparently ") for text in results[1:120:6])
     assert results[120:] == harmless
 
@@ -221,7 +221,7 @@ def test_a_name_on_no_list_keeps_its_last_vowel():
 
 def test_id_numbers_leave_their_reserved_range_once_it_is_crowded():
     attempts = range(ATTEMPTS_PER_WIDENING, 30)
-    assert len({draw_surrogate(KEY, "ssn", "078051120", None, attempt)[0] for attempt in attempts}) > 1
+    assert len({draw_surrogate(KEY, "ssn", "078051120", attempt=n)[0] for n in attempts}) > 1
 
 
 @settings(max_examples=500, deadline=None)

@@ -63,7 +63,8 @@ def test_random_rules_and_aliases_against_a_plain_scan_and_search(spark):
     assert any(inherited[url] == BLOCK and not own(url) for url in pages)
 
     judged = judge(spark, pages, aliases, [(verdict, host + path) for verdict, host, path in rules])
-    assert_rows(judged.select("url", "verdict"), [(url, own(url) or inherited[url]) for url in pages])
+    expected = [(url, own(url) or inherited[url]) for url in pages]
+    assert_rows(judged.select("url", "verdict"), expected)
 
 
 def test_an_allow_beats_an_equally_long_block(spark):
