@@ -34,8 +34,8 @@ def might_match(keys: DataFrame, probe: Sequence[ColumnOrName], n_keys: int) ->
         return F.lit(True)
     n_words = min(n_keys // KEYS_PER_WORD + 1, MAX_WORDS)
     blank = keys.sparkSession.range(n_words, numPartitions=1).select("id", F.lit(0))
-    marked = keys.select(*_place(F.xxhash64(*keys.columns), n_words)).union(blank).toDF("at", "bits")
-    words = marked.groupBy("at").agg(F.bit_or("bits").alias("bits"))
+    marked = keys.select(*_place(F.xxhash64(*keys.columns), n_words)).toDF("at", "bits")
+    words = marked.union(blank).groupBy("at").agg(F.bit_or("bits").alias("bits"))
     in_order = words.agg(F.sort_array(F.collect_list(F.struct("at", "bits")))["bits"]).scalar()
 
     alike = (as_column(one).cast(key.dataType) for one, key in zip(probe, keys.schema, strict=True))

@@ -45,7 +45,8 @@ def announced_adjustments(
     moves the divisor by the share of the index's cap that it changes. Without a divisor or a cap,
     ``divisor_before`` and ``divisor_after`` are null.
     """
-    holdings = materialize(_holdings(float_constituents(prices, membership, float_factors), divisors))
+    constituents = float_constituents(prices, membership, float_factors)
+    holdings = materialize(_holdings(constituents, divisors))
     changes = stack(
         [
             _additions(holdings.where("NOT at_start"), prices, float_factors),
@@ -56,7 +57,8 @@ def announced_adjustments(
         ]
     )
     totals = holdings.groupBy(*_PERIOD).agg(stats.total("start_cap").alias("float_cap"))
-    entries = materialize(changes.fillna(0, "cap_change").join(totals.join(divisors, _PERIOD), _PERIOD))
+    openings = totals.join(divisors, _PERIOD)
+    entries = materialize(changes.fillna(0, "cap_change").join(openings, _PERIOD))
     release(holdings)
     journal = with_running_totals(entries, _PERIOD, ["action", "permno"], {"moved": "cap_change"})
     return journal.selectExpr(

@@ -73,8 +73,9 @@ class MarketIndexStore:
         return LayeredTable(self.names.sparkSession, self.path, schema, ["month"], _last_revision)
 
     def _compute(self, prices: DataFrame) -> DataFrame:
-        panel = build_panel(with_lookback(prices, self.start, self.end), self.names, self.delistings)
-        return market_indices(with_prior_cap(panel)).withColumn("month", period_ordinal("date", "ME"))
+        in_window = with_lookback(prices, self.start, self.end)
+        panel = with_prior_cap(build_panel(in_window, self.names, self.delistings))
+        return market_indices(panel).withColumn("month", period_ordinal("date", "ME"))
 
     def _as_next_revision(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("revision", F.lit(self._table.snapshot().version + 1))

@@ -36,7 +36,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], min_std: float = 0
     The correlation is null if either side is constant on those rows, or has a sample standard
     deviation below ``min_std`` there. Every pair gets a row, also in a table without any.
     """
-    names, width = f"cast(array({', '.join(map(sql_text, columns))}) AS array<string>)", len(columns)
+    width = len(columns)
+    names = f"cast(array({', '.join(map(sql_text, columns))}) AS array<string>)"
     block_rows = max(BLOCK_CELLS // max(width, 1), 1)
 
     def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +120,8 @@ def _by_two_passes(column: np.ndarray, others: np.ndarray) -> np.ndarray:
         mean = origin + np.mean(values - origin, axis=0, where=both)
         return mean, np.where(both, values - mean, 0)
 
-    (mean_a, a), (mean_b, b) = centred(np.broadcast_to(column[:, None], both.shape)), centred(others)
+    mean_a, a = centred(np.broadcast_to(column[:, None], both.shape))
+    mean_b, b = centred(others)
     return np.stack([mean_a, mean_b, (a * a).sum(axis=0), (b * b).sum(axis=0), (a * b).sum(axis=0)])
 
 

@@ -45,8 +45,8 @@ class GroupSummary(Generic[State]):
     """How to summarise a group.
 
     ``partial`` gets the ``columns`` of one or more of its rows. ``merge`` may get states in any
-    order. ``finish`` gives a value for each field of ``returns``, such as ``"n bigint"``. States
-    are pickled, so they should be plain data such as numbers, tuples, counters or arrays.
+    order. ``finish`` gives the fields of ``returns``, such as ``"n bigint"``; absent ones are null.
+    States are pickled, so they should be plain data such as numbers, tuples, counters or arrays.
     """
 
     columns: Sequence[str]
@@ -85,7 +85,7 @@ def transform_groups(
     are. Otherwise a hot group's rows are dealt among several copies of its summary.
     """
     keys, summaries = _key_names(by), materialize(_summaries(df, by, summary))
-    shares = F.ceil(F.col("_rows") / HOT_GROUP_ROWS.of(df.sparkSession)).cast("int").alias("_shares")
+    shares = F.expr(f"int(ceil(_rows / {HOT_GROUP_ROWS.of(df.sparkSession)})) AS _shares")
     hot = summaries.select(*keys, shares).where("_shares > 1").orderBy(F.desc("_shares"), *keys)
     copies = summaries.select(*keys, "_summary", shares).selectExpr(
         *keys, "_summary", "explode(sequence(0, _shares - 1)) AS _salt"
@@ -209,4 +209,5 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
 
 
 def _without_nan(values: pa.Array) -> pa.Array:
-    return pc.if_else(values.is_nan(), None, values) if pa.types.is_floating(values.type) else values
+    floating = pa.types.is_floating(values.type)
+    return pc.if_else(values.is_nan(), None, values) if floating else values

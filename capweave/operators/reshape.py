@@ -26,7 +26,8 @@ def move_column(df: DataFrame, column: str, position: int = 0) -> DataFrame:
 def move_to_front(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Put these columns first, in the given order. The rest keep theirs."""
     require_columns(df, columns, "the table")
-    return df.select(*map(quoted, [*columns, *(name for name in df.columns if name not in columns)]))
+    others = (name for name in df.columns if name not in columns)
+    return df.select(*map(quoted, [*columns, *others]))
 
 
 def drop_repeated_columns(df: DataFrame) -> DataFrame:
@@ -35,7 +36,8 @@ def drop_repeated_columns(df: DataFrame) -> DataFrame:
     Like Spark, this ignores case. A name may hold any characters.
     """
     numbered = number_repeated_columns(df)
-    return numbered.select(*(quoted(new) for old, new in zip(df.columns, numbered.columns) if old == new))
+    firsts = (new for old, new in zip(df.columns, numbered.columns) if old == new)
+    return numbered.select(*map(quoted, firsts))
 
 
 def number_repeated_columns(df: DataFrame) -> DataFrame:
@@ -76,7 +78,11 @@ def pivot_wide(
 
 
 def pivot_on_found_keys(
-    df: DataFrame, index: Sequence[str], key: str, cell: Column, max_columns: int = MAX_PIVOT_COLUMNS
+    df: DataFrame,
+    index: Sequence[str],
+    key: str,
+    cell: Column,
+    max_columns: int = MAX_PIVOT_COLUMNS,
 ) -> DataFrame:
     """One row per ``index``, with a column for each key that occurs, named by it and in its order.
 

@@ -202,5 +202,7 @@ def first_and_latest_rows(spark: SparkSession, source_dir: str, n: int = 10) ->
     return move_to_front(head.union(tail), ["side", "place"])
 
 
-def _libraries(spark: SparkSession, source_dir: str, folders: Mapping[str, str] | None) -> Libraries:
+def _libraries(
+    spark: SparkSession, source_dir: str, folders: Mapping[str, str] | None
+) -> Libraries:
     return Libraries(spark, folders or {"prices": source_dir, "accounts": source_dir})

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from capweave.securities.updates import price_table
 from capweave.sources.layered import layered_path
 from capweave.sources.scratch import scratch_folder
-from capweave.sources.tables import read_source, table_bytes, table_path
+from capweave.sources.tables import read_source, table_bytes
 from capweave.streaming import queries
 from capweave.streaming.feeds import MAX_BATCH_BYTES, follow_table, state_partitions
 from capweave.streaming.sinks import StreamTarget
@@ -48,7 +48,7 @@ def stream_equal_weighted_index(
 
     One row per date, by the panel's rules but without its date limits.
     """
-    path = table_path(data_dir or scratch_folder(spark), "live_market_index")
+    path = layered_path(data_dir or scratch_folder(spark), "live_market_index")
     feed, target = _open(spark, source_dir, "msf", path, batch_bytes)
     queries.keep_equal_weighted_index(feed, *_lookups(spark, source_dir), target).awaitTermination()
     return queries.index_table(spark, path).read()

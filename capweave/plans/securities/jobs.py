@@ -152,7 +152,8 @@ def security_history_store(
     ``by_security.buckets``, with ``securities.history.load_by_security``.
     """
     store = BucketedStore(spark, f"{data_dir or scratch_folder(spark)}/by_security.buckets")
-    panel, spells = inputs.panel(spark, source_dir, start, end), inputs.membership(spark, source_dir)
+    panel = inputs.panel(spark, source_dir, start, end)
+    spells = inputs.membership(spark, source_dir)
     buckets = buckets or buckets_for(spark, table_bytes(spark, source_dir, "msf"))
     history.store_by_security(store, history.SecurityTables(panel, spells), buckets)
     return history.security_histories(*history.load_by_security(store))

@@ -1,4 +1,4 @@
-"""The panel and the index spells stored by security, and each security's past and future from them."""
+"""The panel and the index spells stored by security, and each row's past and future from them."""
 
 from __future__ import annotations
 

@@ -98,7 +98,8 @@ def version_report(table: UpsertTable) -> DataFrame:
         F.expr("sum(ret) AS returns"),
         F.sum(caps.plain_cap(shares=caps.single_shares())).alias("cap"),
     )
-    by_version = by_lifetime.selectExpr("*", "explode(sequence(first_version, last_version)) version")
+    each_version = F.explode(F.sequence("first_version", "last_version"))
+    by_version = by_lifetime.withColumn("version", each_version)
     return by_version.groupBy("version", "date").agg(
         F.expr("sum(n_rows) AS n_rows"),
         F.expr("sum(n_updated) AS n_updated"),

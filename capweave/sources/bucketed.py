@@ -40,7 +40,7 @@ class BucketedStore:
     ) -> None:
         """Store the next version. If any table fails, readers keep all the earlier ones.
 
-        A key's rows meet in one task, so they should be bounded, as a security's are by the calendar.
+        A key's rows meet in one task, so they should be bounded, as the calendar does a security's.
         """
         layouts = {}
         with self.log.draft() as draft:
@@ -51,7 +51,8 @@ class BucketedStore:
                 with self._catalog_name() as entry:
                     writer.saveAsTable(entry, "parquet", path=self.log.folder(f"{draft}/{name}"))
                 layouts[name] = {"columns": rows.schema.toNullable().toDDL(), "sort": sort}
-        self.log.commit(lambda _: {"folder": draft, "by": by, "buckets": buckets, "tables": layouts})
+        note = {"folder": draft, "by": by, "buckets": buckets, "tables": layouts}
+        self.log.commit(lambda _: note)
 
     def read(self, version: int | None = None) -> dict[str, DataFrame]:
         """All tables of one version by their names, by default of the latest."""

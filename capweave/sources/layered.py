@@ -157,9 +157,10 @@ class LayeredTable:
     def obsolete_folders(self, oldest_version: int | None = None) -> list[str]:
         """What no version from this one on needs, for the owner to remove while nobody writes."""
         latest = self.snapshot()
-        earlier = range(latest.version if oldest_version is None else oldest_version, latest.version)
+        earlier = () if oldest_version is None else range(oldest_version, latest.version)
         kept = [*map(self.snapshot, earlier), latest]
-        return self.log.folders_besides(layer.folder for one in kept for layer in one.layers)
+        needed = (layer for one in kept for layer in (*one.layers, one.added) if layer)
+        return self.log.folders_besides(layer.folder for layer in needed)
 
     def _compact(self, layers: Sequence[Layer]) -> None:
         if len(layers) < 2:
@@ -180,7 +181,8 @@ class LayeredTable:
 
     def _write(self, rows: DataFrame) -> dict[int, Layer]:
         typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        return layer_files.write_layers(self.log, rows.select(*typed, PART), self.key, self.file_rows)
+        rows = rows.select(*typed, F.col(PART).cast("long"))
+        return layer_files.write_layers(self.log, rows, self.key, self.file_rows)
 
     def _merged(self, layers: Sequence[Layer]) -> DataFrame:
         if self.merge is None or len(layers) < 2:
@@ -227,7 +229,7 @@ class UpsertTable(LayeredTable):
         layers = {layer: version for version, layer in added.items() if layer}
         if len(layers) < 2:
             first = F.lit(max(layers.values(), default=0))
-            return self._scan(list(layers)).withColumns({"first_version": first, "last_version": last})
+            return self._scan([*layers]).withColumns({"first_version": first, "last_version": last})
 
         largest, *others = sorted(layers, key=lambda layer: -layer.rows)
         first = F.lit(layers[largest]).alias("first_version")

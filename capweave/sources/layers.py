@@ -1,4 +1,4 @@
-"""Layers: folders of Parquet files that are sorted by a key, with the range of keys in each file."""
+"""Layers: folders of Parquet files that are sorted by a key, with each file's range of keys."""
 
 from __future__ import annotations
 
@@ -52,7 +52,8 @@ def write_layers(
         writer.option("maxRecordsPerFile", file_rows).partitionBy(PART).parquet(log.folder(draft))
 
         by_part = defaultdict(list)
-        for file in _file_ranges(log.spark.read.schema(rows.schema).parquet(log.folder(draft)), key):
+        written = log.spark.read.schema(rows.schema).parquet(log.folder(draft))
+        for file in _file_ranges(written, key):
             if not file.keyed:
                 raise ValueError(f"rows for {log.path} have a null in {', '.join(key)}")
             by_part[file[PART]].append(file)

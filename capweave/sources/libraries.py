@@ -33,7 +33,7 @@ class Libraries:
         self.spark, self.folders = spark, {name.lower(): str(folders[name]) for name in folders}
         plain = all(re.fullmatch(r"\w+", name, re.ASCII) for name in folders)
         if not plain or len(self.folders) < len(folders):
-            raise ValueError(f"libraries need distinct names of letters and digits: {list(folders)}")
+            raise ValueError(f"libraries need distinct names of letters and digits: {[*folders]}")
 
     def table_names(self, library: str) -> list[str]:
         """The names of a library's tables."""
@@ -100,7 +100,8 @@ class Libraries:
                 undo.callback(spark.sql, f"DROP DATABASE {namespace}")
                 for table in self.table_names(library):
                     if table.lower() in mentioned:
-                        entry, path = f"{namespace}.{quoted(table)}", locate_table(spark, folder, table)
+                        entry = f"{namespace}.{quoted(table)}"
+                        path = locate_table(spark, folder, table)
                         schema = read_table(spark, folder, table).schema
                         spark.catalog.createTable(entry, path, "parquet", schema)
                         undo.callback(spark.sql, f"DROP TABLE {entry}")

@@ -58,7 +58,8 @@ def locate_table(spark: SparkSession, folder: str, name: str, version: int | Non
 def table_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's tables."""
     entries = [os.path.splitext(entry) for entry in files.entries(spark, str(folder))]
-    stored = (name for name, kind in entries if kind == STORED and table_versions(spark, folder, name))
+    begun = (name for name, kind in entries if kind == STORED)
+    stored = (name for name in begun if len(table_versions(spark, folder, name)) > 0)
     return sorted({*stored, *(name for name, kind in entries if kind == DELIVERED)})
 
 
@@ -128,7 +129,7 @@ def restore_table(spark: SparkSession, folder: str, name: str, version: int) ->
 
 
 def obsolete_folders(spark: SparkSession, folder: str, name: str, keep: int = 1) -> list[str]:
-    """What the latest ``keep`` versions do not need, for the owner to remove while nobody writes."""
+    """What the latest ``keep`` versions do not need, for the owner to remove between writes."""
     versions = table_versions(spark, folder, name)
     kept = range(len(versions))[-max(keep, 1) :]
     return versions.folders_besides(versions[number]["folder"] for number in kept)

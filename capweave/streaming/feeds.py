@@ -36,14 +36,17 @@ def follow_table(
 
     Files are read where they lie, except that one which exceeds a batch is first cut into pieces
     under ``landing``. Both places are always followed. The first run fixes the size from which
-    files are cut, so that none is ever read from both.
+    files are cut, so that none is ever read from both. A stream does not resume on a table that has
+    been replaced by another version, whose rows it would count again.
     """
-    note = f"{landing}.json"
-    if files.read_note(spark, note) is None:
-        files.write_note(spark, note, {"largest_whole_file": batch_bytes})
-    oversized = F.col("_metadata.file_size") > files.read_note(spark, note)["largest_whole_file"]
+    path, note = locate_table(spark, source_dir, name), f"{landing}.json"
+    version = path.rpartition("/")[2]
+    files.create_note(spark, note, {"largest_whole_file": batch_bytes, "version": version})
+    first_run = files.read_note(spark, note)
+    if first_run["version"] != version:
+        raise RuntimeError(f"{name} was replaced since the stream began; use a new data folder")
+    oversized = F.col("_metadata.file_size") > first_run["largest_whole_file"]
 
-    path = locate_table(spark, source_dir, name)
     # A file stream takes a folder or a pattern, so a single file is given as a pattern.
     pattern = path if files.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
     files.create_folder(spark, landing)

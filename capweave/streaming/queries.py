@@ -21,9 +21,8 @@ from capweave.securities.collateral import AMOUNT
 from capweave.securities.panel import eligible_spells, panel_columns, with_attributes
 from capweave.securities.updates import price_table
 from capweave.sources import schemas
-from capweave.sources.layered import LayeredTable
+from capweave.sources.layered import LayeredTable, UpsertTable
 from capweave.sources.scratch import materialize, release
-from capweave.sources.versioned import VersionedTable
 from capweave.streaming.sinks import StreamTarget
 
 DELIVERY_COLUMNS = ("update_id", "issued_at")
@@ -46,9 +45,12 @@ def keep_equal_weighted_index(
     prices: DataFrame, names: DataFrame, delistings: DataFrame, target: StreamTarget
 ) -> StreamingQuery:
     """Keep the equal-weighted market index. The state is a few sums per date."""
+
+    def update(changed_dates: DataFrame, _batch_id: int) -> None:
+        index_table(changed_dates.sparkSession, target.path).append(changed_dates)
+
     panel = panel_columns(with_attributes(prices, materialize(eligible_spells(names)), delistings))
-    table = index_table(prices.sparkSession, target.path)
-    return target.start(equal_weighted_index(panel), table.write, "complete")
+    return target.start(equal_weighted_index(panel), update, "update")
 
 
 def append_panel_rows(
@@ -96,9 +98,9 @@ def keep_hourly_rates(trades: DataFrame, target: StreamTarget) -> StreamingQuery
     return target.start(parts, add)
 
 
-def index_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The table that ``keep_equal_weighted_index`` keeps."""
-    return VersionedTable(spark, path, schemas.EQUAL_WEIGHTED_INDEX)
+def index_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The table that ``keep_equal_weighted_index`` keeps. A date's latest row counts the most."""
+    return UpsertTable(spark, path, schemas.EQUAL_WEIGHTED_INDEX, ["date"], ["totcnt"])
 
 
 def panel_table(spark: SparkSession, path: str) -> LayeredTable:

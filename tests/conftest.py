@@ -32,7 +32,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

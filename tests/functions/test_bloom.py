@@ -36,7 +36,8 @@ def test_nothing_passes_without_keys(spark):
 @pytest.mark.usefixtures("as_if_huge")
 def test_most_rows_of_non_members_go_at_the_scan(spark, medium_dir):
     window = inputs.INDEX_START, inputs.EXTRACT_END
-    prices, spells = inputs.panel_sources(spark, medium_dir, *window)[0], inputs.membership(spark, medium_dir)
+    prices = inputs.panel_sources(spark, medium_dir, *window)[0]
+    spells = inputs.membership(spark, medium_dir)
     others = with_stays(prices, spells, how="left_anti")
     assert others.agg(F.avg(may_be_member(spells, *window).cast("int"))).first()[0] < 0.15
 

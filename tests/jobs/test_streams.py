@@ -14,11 +14,10 @@ from pyspark.sql import DataFrameWriter
 
 from capweave.plans.feeds import jobs
 from capweave.sources import files, layered
-from capweave.sources.layered import LayeredTable
-from capweave.sources.tables import read_source, table_bytes, table_path
-from capweave.sources.versioned import VersionedTable
+from capweave.sources.layered import LayeredTable, layered_path
+from capweave.sources.tables import read_source, store_table, table_bytes, table_path
 from capweave.streaming import queries
-from capweave.streaming.feeds import read_feed
+from capweave.streaming.feeds import follow_table, read_feed
 from capweave.streaming.sinks import StreamTarget
 from tests.awkward import awkward_tables
 from tests.by_hand import panel_rows
@@ -63,7 +62,7 @@ def as_folder(awkward_dir, tmp_path, name):
     ("job", "owner", "step", "call"),
     [
         (jobs.stream_price_upsert, LayeredTable, "append", 2),
-        (jobs.stream_equal_weighted_index, VersionedTable, "write", 2),
+        (jobs.stream_equal_weighted_index, LayeredTable, "append", 2),
         (jobs.stream_panel_enrichment, LayeredTable, "append", 2),
         (jobs.stream_hourly_weighted_rate, LayeredTable, "append", 3),
         (jobs.stream_hourly_weighted_rate, LayeredTable, "append", 4),
@@ -131,12 +130,12 @@ def test_batches_are_bounded_by_bytes_and_small_files_are_not_copied(spark, awkw
 
 
 def test_a_stop_in_mid_rewrite_leaves_the_previous_table_readable(spark, awkward_dir, tmp_path):
-    stored = queries.index_table(spark, table_path(tmp_path, "live_market_index"))
-    with stop_at_call(VersionedTable, "write", call=3), pytest.raises(StreamingQueryException):
+    stored = queries.index_table(spark, layered_path(tmp_path, "live_market_index"))
+    with stop_at_call(LayeredTable, "append", call=3), pytest.raises(StreamingQueryException):
         jobs.stream_equal_weighted_index(spark, awkward_dir, str(tmp_path))
     before = stored.read().collect()
 
-    stop = stop_at_call(DataFrameWriter, "parquet", call=2, after=True)
+    stop = stop_at_call(DataFrameWriter, "parquet", after=True)
     with stop, pytest.raises(StreamingQueryException):
         jobs.stream_equal_weighted_index(spark, awkward_dir, str(tmp_path))
 
@@ -144,6 +143,15 @@ def test_a_stop_in_mid_rewrite_leaves_the_previous_table_readable(spark, awkward
     assert_rows(stored.read(), before)
 
 
+def test_a_stream_does_not_resume_on_a_replaced_table(spark, awkward_dir, tmp_path):
+    prices, landing = read_source(spark, awkward_dir, "msf"), str(tmp_path / "landing")
+    store_table(prices, tmp_path, "msf")
+    follow_table(spark, str(tmp_path), "msf", landing, 2**30)
+    store_table(prices, tmp_path, "msf")
+    with pytest.raises(RuntimeError, match="msf was replaced"):
+        follow_table(spark, str(tmp_path), "msf", landing, 2**30)
+
+
 def test_a_running_stream_updates_its_table_as_late_files_arrive(spark, awkward_dir, tmp_path):
     trades, feed = read_source(spark, awkward_dir, "repo_trades"), str(tmp_path / "feed")
     trades.where("month(trade_ts) = 3").write.parquet(feed)

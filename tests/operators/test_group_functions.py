@@ -49,7 +49,8 @@ def test_rate_scores_equal_those_of_pandas(spark, small_dir):
             mean = np.average(used.rate, weights=used.start_leg_amount)
             gaps = [(used.rate - mean) ** power for power in (2, 3)]
             variance, third = np.average(gaps, axis=1, weights=used.start_leg_amount)
-            group["skew"], group["score"] = third / variance**1.5, (group.rate - mean) / variance**0.5
+            group = group.assign(skew=third / variance**1.5)
+            group = group.assign(score=(group.rate - mean) / variance**0.5)
         shown = group[["trade_id", "cusip", "rate", "n", "skew", "score"]].astype(object)
         expected += shown.where(shown.notna(), None).values.tolist()
     with session_settings(spark, SMALL_BATCHES):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from capweave.indices.market import value_weighted_index
 from capweave.operators.intervals import join_same_month, join_spells
 from capweave.operators.timeseries import with_calendar_lag, with_row_lags
 from capweave.plans.securities.jobs import security_history_store
@@ -21,7 +22,9 @@ pytestmark = pytest.mark.usefixtures("as_if_huge")
 
 ORDER = {"msf": ["date"], "msenames": ["namedt"], "msedelist": []}
 STUDIES = {
-    "names": lambda msf, msenames, **_: join_spells(msf, msenames, ["permno"], "namedt", "nameendt"),
+    "names": lambda msf, msenames, **_: join_spells(
+        msf, msenames, ["permno"], "namedt", "nameendt"
+    ),
     "events": lambda msf, msedelist, **_: join_same_month(msf, msedelist, ["permno"], "dlstdt"),
     "row lags": lambda msf, **_: with_row_lags(msf, ["prc"], ["permno"], ["date"], [1, -2]),
     "calendar lag": lambda msf, **_: with_calendar_lag(msf, "prc", ["permno"], "ME"),
@@ -51,6 +54,11 @@ def test_lags_and_joins_by_security_take_no_shuffle(sources, store, study):
     assert_rows(bucketed, plain)
 
 
+def test_a_market_index_shuffles_only_its_sums_per_date(store):
+    index = value_weighted_index(STUDIES["panel"](**store.read()))
+    assert "hashpartitioning(permno" not in physical_plan(index)
+
+
 def test_a_bucket_is_one_sorted_file_so_that_lags_need_no_sort(store):
     parts = list(Path(store.log.path).glob("data/*/msf/part-*"))
     assert len(parts) == 4

@@ -34,7 +34,8 @@ def test_same_named_tables_are_kept_apart_and_every_column_comes_back(spark, lib
 
 
 def test_a_stored_partitioned_table_and_its_dates(libraries):
-    notes = libraries.query("SELECT * FROM new.notes WHERE decade = 1990", date_columns=["day.text"])
+    query = "SELECT * FROM new.notes WHERE decade = 1990"
+    notes = libraries.query(query, date_columns=["day.text"])
     assert "PartitionFilters: [isnotnull(decade" in physical_plan(notes)
     assert_rows(notes, [(day("1999-01-29"), day("1999-02-01"), 1990)])
     assert_rows(libraries.table("new.notes", ["day.text"]), [("1999/2/1",)])

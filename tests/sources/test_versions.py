@@ -18,7 +18,8 @@ from tests.support import Stopped, assert_rows, stop_at_call
 
 def test_writers_side_by_side_each_get_a_number(spark, tmp_path):
     def count_up(_):
-        return CommitLog(spark, str(tmp_path)).commit(lambda note: {"n": note["n"] + 1 if note else 0})
+        log = CommitLog(spark, str(tmp_path))
+        return log.commit(lambda note: {"n": note["n"] + 1 if note else 0})
 
     with ThreadPoolExecutor(4) as pool:
         assert sorted(pool.map(count_up, range(11))) == list(range(11))
@@ -28,7 +29,7 @@ def test_writers_side_by_side_each_get_a_number(spark, tmp_path):
 def test_a_writer_that_is_overtaken_builds_on_the_winner(spark, tmp_path):
     def overtaken(note):
         if note is None:
-            assert files.create_note(spark, str(tmp_path / "log" / f"{0:010}.json"), {"by": "other"})
+            assert files.create_note(spark, f"{tmp_path}/log/{0:010}.json", {"by": "other"})
         return {"after": note}
 
     log = CommitLog(spark, str(tmp_path))
