@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from statistics import mean
 from unittest import mock
 
 import pyarrow as pa
