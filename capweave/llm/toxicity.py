@@ -9,8 +9,10 @@ n-grams, tasks fit a logistic regression on a shard each, and the weights are av
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,7 @@ MIN_GRAMS = 256
 USUAL_LENGTH = 1000
 
 _SIEVE_BITS = 20
+_SUMMED_RANGES = 32
 # Counts are added up as whole numbers of this, so that their order does not matter.
 _COUNT_UNIT = 2.0**-16
 
@@ -169,8 +172,7 @@ def _count_ratios(dealt: DataFrame, max_grams: int) -> Vocabulary:
             firsts = np.flatnonzero(np.diff(grams, prepend=-1))
             both, toxic = np.add.reduceat([units, units * labels[start + owners]], firsts, axis=1)
             parts.append(pa.table({"gram": grams[firsts], "toxic": toxic, "clean": both - toxic}))
-        by_gram = pa.concat_tables(parts).group_by("gram", use_threads=False)
-        return by_gram.aggregate([("toxic", "sum"), ("clean", "sum")])
+        return pa.concat_tables(_sums_by_gram(parts))
 
     schema = "gram bigint, toxic_sum bigint, clean_sum bigint"
     partial = dealt.groupBy("shard").applyInArrow(count, schema)
@@ -192,6 +194,16 @@ def _count_ratios(dealt: DataFrame, max_grams: int) -> Vocabulary:
     return Vocabulary(chosen["gram"].to_numpy(), chosen["ratio"].to_numpy())
 
 
+def _sums_by_gram(parts: Sequence[pa.Table]) -> Iterator[pa.Table]:
+    """Add up tables that are sorted by n-gram, a range at a time to keep the hash table small."""
+    bounds = np.linspace(0, 1 << GRAM_BITS, _SUMMED_RANGES + 1).astype(np.int64)
+    cuts = (pairwise(np.searchsorted(part["gram"].to_numpy(), bounds)) for part in parts)
+    for ranges in zip(*cuts):
+        rows = pa.concat_tables(part[start:stop] for part, (start, stop) in zip(parts, ranges))
+        by_gram = rows.group_by("gram", use_threads=False)
+        yield by_gram.aggregate([("toxic", "sum"), ("clean", "sum")])
+
+
 def _g_statistic(toxic: Column, clean: Column, prior: float) -> Column:
     """How far an n-gram's counts are from being shared out as those of all n-grams are."""
     cells = [(toxic, (toxic + clean) * prior), (clean, (toxic + clean) * (1 - prior))]
