@@ -1,172 +1,40 @@
-"""Largest inner products by collision counting.
-
-See Huang et al., *Query-aware locality-sensitive hashing for approximate nearest neighbor search*
-(2015). Each random projection keeps the vectors in a sorted array. A query opens a window around
-its own place in every array, and vectors that fall in enough windows are verified. Widening the
-windows stands in for hashing again at a larger radius. One extra coordinate puts all vectors on a
-sphere, where the largest inner product is the smallest distance (Neyshabur and Srebro, 2015).
-
-Vectors and queries are dealt into blocks of bounded size. A task indexes one block of vectors and
-answers one block of queries, and the best answers of all blocks are merged.
+"""Largest inner products of a set of queries among a table of vectors.
+
+Vectors are sorted into shells of like norm, and each shell is dealt into blocks of bounded size,
+which tasks index and search by collision counting. The blocks are searched in growing waves, the
+longest vectors first. After each wave, a query's k-th score so far is its floor. It skips the
+shells whose vectors are too short to reach that, and elsewhere widens its windows no further than
+the floor asks. See Huang et al., *Accurate and fast asymmetric locality-sensitive hashing scheme
+for maximum inner product search* (2018).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from statistics import NormalDist
+import sys
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Places in a sorted array are kept to one byte, and windows are rounded outwards to match.
-_CELLS = 256
-_FIRST_RADIUS = 0.25
-_FASTEST_GROWTH = 8.0
-_PILOT_QUERIES = 16
+from capweave.llm.collisions import CollisionIndex, Hashing
+from capweave.sources.scratch import materialize, release, scratch_scope
 
+# The norms of a shell differ by at most this factor, so the range of doubles has 8,400 shells.
+SHELL_RATIO = 2**0.25
+WAVE_GROWTH = 4
+# Far more than rounding can add to the logarithm of a score, in shells.
+_ROUNDING = 1e-6
 
-@dataclass(frozen=True)
-class Hashing:
-    """The index's settings.
 
-    A window reaches ``half_width`` times the radius to either side. A vector on the radius stays
-    below the collision threshold with the chance ``miss_rate``, and nearer ones far less often.
-    """
+class _Shell(NamedTuple):
+    """The rounded logarithm of some vectors' norms, and the blocks that hold them."""
 
-    projections: int = 160
-    half_width: float = 1.25
-    miss_rate: float = 0.05
-    growth: float = 1.07
-    seed: int = 0
-
-    @property
-    def collision_threshold(self) -> int:
-        """In how many windows a vector must fall to be verified."""
-        hit = 2 * NormalDist().cdf(self.half_width) - 1
-        collisions = NormalDist(self.projections * hit, (self.projections * hit * (1 - hit)) ** 0.5)
-        return math.floor(collisions.inv_cdf(self.miss_rate))
-
-    def next_radius(self, radius: float, collisions: int) -> float:
-        """Grow past the distance at which a vector is expected to have that many collisions."""
-        spread = NormalDist().inv_cdf(0.5 + 0.5 * (collisions + 0.5) / (self.projections + 1))
-        return radius * self.growth * min(max(self.half_width / spread, 1.0), _FASTEST_GROWTH)
-
-
-@dataclass
-class _Search:
-    """One query's progress: its radius, which vectors it has verified, and the best of them."""
-
-    id: int
-    query: np.ndarray
-    norm: float
-    centre: np.ndarray
-    radius: float = _FIRST_RADIUS
-    verified: np.ndarray | np.bool_ = np.False_
-    best: np.ndarray = field(default_factory=lambda: np.empty(0, np.intp))
-    scores: np.ndarray = field(default_factory=lambda: np.empty(0))
-
-
-class CollisionIndex:
-    """The sorted projections of one block of vectors."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, hashing: Hashing) -> None:
-        self._ids, self._vectors, self._hashing = ids, vectors, hashing
-        norms = np.hypot.reduce(np.abs(vectors), axis=1)
-        self._scale = norms.max()
-        lifted = np.column_stack([vectors / self._scale, np.sqrt(1 - (norms / self._scale) ** 2)])
-        generator = np.random.default_rng(hashing.seed)
-        self._directions = generator.standard_normal((hashing.projections, lifted.shape[1]))
-        projected = self._directions @ lifted.T
-        order = projected.argsort(axis=1)
-        self._sorted = np.take_along_axis(projected, order, axis=1)
-        self._cells = np.empty(order.shape, np.uint8)
-        np.put_along_axis(self._cells, order, self._cell(np.arange(len(ids))), axis=1)
-        self._buffer = np.empty_like(self._cells)
-        self._threshold = hashing.collision_threshold
-        self.verified = 0
-
-    def search(
-        self, ids: np.ndarray, queries: np.ndarray, k: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each query its id, and the ids and scores of the ``k`` best vectors but its own.
-
-        A query is finished once ``k`` verified vectors lie within its radius, since any one block
-        may hold all of its best.
-        A few queries go first, and the others start from a radius that those needed.
-        """
-        norms = np.hypot.reduce(np.abs(queries), axis=1)
-        centres = self._directions[:, :-1] @ (queries / norms[:, None]).T
-        searches = [_Search(*parts) for parts in zip(ids, queries, norms, centres.T)]
-        pilots, others = searches[:_PILOT_QUERIES], searches[_PILOT_QUERIES:]
-        self._finish(pilots, k)
-        usual_radius = np.quantile([search.radius for search in pilots], 0.25)
-        for search in others:
-            search.radius = usual_radius
-        self._finish(others, k)
-        for search in searches:
-            yield np.full(len(search.best), search.id), self._ids[search.best], search.scores
-
-    def _finish(self, pending: list[_Search], k: int) -> None:
-        while pending:
-            pending = [
-                search
-                for search, first, span in zip(pending, *self._windows(pending))
-                if not self._advance(search, self._collisions(first, span), k)
-            ]
-
-    def _advance(self, search: _Search, collisions: np.ndarray, k: int) -> bool:
-        """Verify the vectors that have newly passed the threshold, then finish or widen."""
-        others = self._ids != search.id
-        candidates = np.count_nonzero(others)
-        needed = min(k, candidates)
-        frequent = others & (collisions >= self._threshold)
-        self._verify(search, np.flatnonzero(frequent & ~search.verified), k)
-        search.verified = search.verified | frequent
-        distance = self._distance(search, needed)
-        if distance <= search.radius:
-            return True
-        count = np.partition(collisions[others].astype(np.int32), -needed)[-needed]
-        search.radius = min(self._hashing.next_radius(search.radius, int(count)), distance)
-        return False
-
-    def _cell(self, places: np.ndarray) -> np.ndarray:
-        return np.clip(places * _CELLS // len(self._ids), 0, _CELLS - 1).astype(np.uint8)
-
-    def _windows(self, searches: list[_Search]) -> tuple[np.ndarray, np.ndarray]:
-        """Per query and projection, the window's first cell and the number of cells after it."""
-        centres = np.column_stack([search.centre for search in searches])
-        reach = self._hashing.half_width * np.array([search.radius for search in searches])
-        starts = np.array([*map(np.searchsorted, self._sorted, centres - reach)])
-        stops = np.array([*map(np.searchsorted, self._sorted, centres + reach)])
-        first, last = self._cell(starts), self._cell(np.maximum(stops - 1, starts))
-        return first.T, (last - first).T
-
-    def _collisions(self, first: np.ndarray, span: np.ndarray) -> np.ndarray:
-        # Cells before the window wrap around to large bytes, so one comparison tests both ends.
-        np.subtract(self._cells, first[:, None], out=self._buffer)
-        np.less_equal(self._buffer, span[:, None], out=self._buffer.view(bool))
-        return self._buffer.sum(axis=0, dtype=np.min_scalar_type(len(first)))
-
-    def _verify(self, search: _Search, rows: np.ndarray, k: int) -> None:
-        self.verified += len(rows)
-        # A matrix product may round equal vectors differently, which would break their tie.
-        products = self._vectors[rows]
-        products *= search.query
-        scores = np.append(search.scores, products.sum(axis=1))
-        rows = np.append(search.best, rows)
-        order = np.lexsort((self._ids[rows], -scores))[:k]
-        search.best, search.scores = rows[order], scores[order]
-
-    def _distance(self, search: _Search, rank: int) -> float:
-        """How far the verified vector of that rank is from the query, on the sphere."""
-        if rank > len(search.best):
-            return math.inf
-        cosine = search.scores[rank - 1] / search.norm / self._scale if rank else 1.0
-        return math.sqrt(max(0.0, 2.0 - 2.0 * max(-1.0, cosine)))
+    level: int
+    blocks: range
 
 
 def largest_inner_products(
@@ -177,59 +45,128 @@ def largest_inner_products(
     vec_id: str = "vec_id",
     vector: str = "embedding",
     block_vectors: int = 8192,
-    block_queries: int = 1024,
+    block_queries: int = 32_768,
+    first_wave: int = 16,
 ) -> DataFrame:
     """Each query's ``k`` best vectors found, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
+    A task indexes about ``block_vectors`` vectors once, and answers up to about ``block_queries``
+    queries from that index. The first wave has ``first_wave`` blocks.
+
     Scores are exact, in double precision, and ties go to the smaller id. A vector with the query's
     id or another length is no candidate. Rows with a null id, and vectors that are null, zero or
     not all finite, take no part. Repeated rows count once; other columns are ignored. Without
     queries or without vectors there are no rows.
     """
-
-    def search(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if len(asked) and len(indexed):
-            index = CollisionIndex(*_as_arrays(indexed.sort_by("id")), hashing)
-            found += index.search(*_as_arrays(asked.sort_by("id")), k)
-        return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
-
-    asked, indexed = _usable(queries, vec_id, vector), _usable(vectors, vec_id, vector)
-    query_blocks = max(1, math.ceil(asked.count() / block_queries))
-    vector_blocks = max(1, math.ceil(indexed.count() / block_vectors))
-    tile = ("query_block", "vector_block", "length")
-    asked = asked.distinct().withColumns(
-        {"query_block": _own_block(query_blocks), "vector_block": _every_block(vector_blocks)}
-    )
-    indexed = indexed.distinct().withColumns(
-        {"query_block": _every_block(query_blocks), "vector_block": _own_block(vector_blocks)}
-    )
-    found = (
-        asked.groupBy(*tile)
-        .cogroup(indexed.groupBy(*tile))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    if min(k, block_vectors, block_queries, first_wave) < 1:
+        raise ValueError("k and the sizes of blocks and waves must be positive")
+    with scratch_scope() as spare:
+        asked, indexed = (materialize(_usable(df, vec_id, vector)) for df in (queries, vectors))
+        shells = _shells(indexed, block_vectors)
+        lanes = max(1, math.ceil(asked.count() / block_queries))
+        asked = asked.withColumn("lane", _dealt(F.lit(lanes)))
+        every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+        indexed = indexed.withColumns({"block": _own_block(shells), "lane": every_lane})
+
+        best = None
+        for wave in _waves(shells, first_wave):
+            visits = _visits(_with_floors(asked, best, k), wave)
+            found = _search(visits, _within(indexed, wave), k, hashing)
+            earlier, best = best, materialize(_best(found, best, k))
+            if earlier is not None:
+                release(earlier)
+        return spare(best)
 
 
 def _usable(df: DataFrame, vec_id: str, vector: str) -> DataFrame:
+    """The distinct usable vectors, each with the logarithm of its norm as its ``height``."""
     rows = df.select(
         F.col(vec_id).cast("long").alias("id"),
         F.col(vector).cast("array<double>").alias("vector"),
         F.size(vector).alias("length"),
     )
     finite = F.forall("vector", lambda part: F.abs(part) < math.inf)
-    return rows.where(F.isnotnull("id") & finite & F.exists("vector", lambda part: part != 0))
+    usable = rows.where(F.isnotnull("id") & finite & F.exists("vector", lambda part: part != 0))
+    norm = F.least(F.aggregate("vector", F.lit(0.0), F.hypot), F.lit(sys.float_info.max))
+    measured = usable.distinct().withColumn("height", F.log(SHELL_RATIO, norm))
+    return measured.withColumn("level", F.rint("height").cast("int"))
+
+
+def _shells(indexed: DataFrame, block_vectors: int) -> list[_Shell]:
+    """The shells from the outside in, with consecutive blocks. Without vectors there is one."""
+    shells, start = [], 0
+    for level, count in sorted(indexed.groupBy("level").count().collect(), reverse=True):
+        shells.append(_Shell(level, range(start, start + math.ceil(count / block_vectors))))
+        start = shells[-1].blocks.stop
+    return shells or [_Shell(0, range(1))]
+
+
+def _waves(shells: Sequence[_Shell], first_wave: int) -> Iterator[list[_Shell]]:
+    """The shells of each wave, cut down to the blocks that belong to it."""
+    start, stop = 0, first_wave
+    while start < shells[-1].blocks.stop:
+        cut = (range(max(one.blocks.start, start), min(one.blocks.stop, stop)) for one in shells)
+        yield [_Shell(shell.level, blocks) for shell, blocks in zip(shells, cut) if blocks]
+        start, stop = stop, stop * WAVE_GROWTH
 
 
-def _own_block(blocks: int) -> Column:
-    return F.pmod(F.hash("id", "vector"), F.lit(blocks))
+def _dealt(parts: Column) -> Column:
+    return F.pmod(F.hash("id", "vector"), parts)
 
 
-def _every_block(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+def _own_block(shells: Sequence[_Shell]) -> Column:
+    at = F.array_position(F.lit([shell.level for shell in shells]), F.col("level")).cast("int")
+    start = F.element_at(F.lit([shell.blocks.start for shell in shells]), at)
+    return start + _dealt(F.element_at(F.lit([len(shell.blocks) for shell in shells]), at))
+
+
+def _within(indexed: DataFrame, wave: Sequence[_Shell]) -> DataFrame:
+    of_shells = indexed.where(F.col("level").between(wave[-1].level, wave[0].level))
+    of_blocks = of_shells.where(F.col("block").between(wave[0].blocks[0], wave[-1].blocks[-1]))
+    return of_blocks.drop("height", "level")
+
+
+def _with_floors(asked: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
+    """Add the score that a vector must reach to be among each query's best."""
+    if best is None:
+        return asked.withColumn("floor", F.lit(-math.inf))
+    floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+    return asked.join(floors, "id", "left").fillna({"floor": -math.inf})
+
+
+def _visits(asked: DataFrame, wave: Sequence[_Shell]) -> DataFrame:
+    """Each query once for every block of the wave in which a vector could reach its floor.
+
+    No score exceeds the product of the norms, so these are the blocks down to some shell.
+    """
+    needed = F.log(SHELL_RATIO, "floor") - F.col("height") - 0.5 - _ROUNDING
+    levels = F.lit([shell.level for shell in wave])
+    reached = F.size(F.filter(levels, lambda level: needed.isNull() | (level >= needed)))
+    last_block = F.element_at(F.lit([shell.blocks[-1] for shell in wave]), F.col("reached"))
+    blocks = F.explode(F.sequence(F.lit(wave[0].blocks[0]), last_block))
+    hopeful = asked.withColumn("reached", reached).where("reached > 0")
+    return hopeful.select("id", "vector", "length", "floor", "lane", blocks.alias("block"))
+
+
+def _search(visits: DataFrame, indexed: DataFrame, k: int, hashing: Hashing) -> DataFrame:
+    def search(asked: pa.Table, block: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if len(asked) and len(block):
+            asked = asked.sort_by("id")
+            index = CollisionIndex(*_as_arrays(block.sort_by("id")), hashing)
+            found += index.search(*_as_arrays(asked), k, asked["floor"].to_numpy())
+        return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
+
+    tile = ("lane", "block", "length")
+    tiles = visits.groupBy(*tile).cogroup(indexed.groupBy(*tile))
+    return tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+
+
+def _best(found: DataFrame, earlier: DataFrame | None, k: int) -> DataFrame:
+    rivals = found if earlier is None else found.unionByName(earlier.drop("rank"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = rivals.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import namedtuple
 from math import inf, nan
 
 import numpy as np
@@ -9,10 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from capweave.llm import neighbours
-from capweave.llm.neighbours import CollisionIndex, Hashing, largest_inner_products
+from capweave.llm.collisions import CollisionIndex, Hashing, SortedProjections, Windows
+from capweave.llm.neighbours import largest_inner_products
+from capweave.sources import scratch
 from tests.support import assert_rows, physical_plan, table
 
 VECTORS = "vec_id bigint, embedding array<double>"
+Wave = namedtuple("Wave", "visits blocks plan")
 
 
 def cloud(kind, count, dice):
@@ -24,13 +28,28 @@ def cloud(kind, count, dice):
     return points * dice.lognormal(0, 1, (count, 1))
 
 
+@pytest.fixture
+def waves(monkeypatch):
+    """For each wave that is searched: its visits of a query to a block, its blocks and its plan."""
+    search, seen = neighbours._search, []
+
+    def recording(visits, indexed, *settings):
+        found = search(visits, indexed, *settings)
+        blocks = indexed.select("block").distinct().count()
+        seen.append(Wave(visits.count(), blocks, physical_plan(found)))
+        return found
+
+    monkeypatch.setattr(neighbours, "_search", recording)
+    return seen
+
+
 @pytest.mark.parametrize("kind", ["sphere", "clusters", "uneven norms"])
-def test_recall_is_high_and_scores_are_exact_across_blocks(spark, kind):
+def test_recall_is_high_and_scores_are_exact_across_blocks(spark, waves, kind):
     points = cloud(kind, 3000, np.random.default_rng(1))
     vectors = table(spark, VECTORS, list(enumerate(points.tolist())))
     queries = vectors.where("vec_id % 30 = 0")
     found = largest_inner_products(queries, vectors, 10, block_vectors=1200, block_queries=40)
-    assert "Cartesian" not in physical_plan(found) and "NestedLoop" not in physical_plan(found)
+    assert waves and not any("Cartesian" in one.plan or "NestedLoop" in one.plan for one in waves)
 
     rows, hits = sorted(found.collect()), 0
     assert [row[:2] for row in rows] == [(q, r + 1) for q in range(0, 3000, 30) for r in range(10)]
@@ -50,7 +69,7 @@ def test_neighbours_that_share_one_of_many_blocks_with_a_nearer_one_are_found(sp
         near = points[0] + spread * points[vec_id]
         points[vec_id] = near / np.linalg.norm(near)
     vectors = table(spark, VECTORS, list(enumerate(points.tolist())))
-    monkeypatch.setattr(neighbours, "_own_block", lambda blocks: F.pmod(F.hash("id"), F.lit(blocks)))
+    monkeypatch.setattr(neighbours, "_dealt", lambda parts: F.pmod(F.hash("id"), parts))
     found = largest_inner_products(vectors.where("vec_id = 0"), vectors, 20, block_vectors=40)
     assert {row.vec_id for row in found.collect()} == set(planted)
 
@@ -62,9 +81,57 @@ def test_only_a_small_share_of_the_vectors_is_verified():
     assert index.verified < 0.15 * 50 * 8000
 
 
-def test_ties_go_to_the_smaller_id_in_a_crowd_of_equal_vectors(spark):
+@pytest.mark.parametrize("size", [1, 63, 128, 1000])
+def test_widening_adds_up_to_the_collisions_of_the_whole_windows(size):
+    dice = np.random.default_rng(size)
+    projected, centres = dice.standard_normal((300, size)), dice.standard_normal(300)
+    arrays = SortedProjections(projected)
+    windows = Windows(arrays, centres)
+    for reach in [0.0, 0.01, 0.3, 0.3, 1.0, 20.0]:
+        windows.widen(reach)
+        at_once = Windows(arrays, centres)
+        at_once.widen(reach)
+        exact = (np.abs(projected - centres[:, None]) <= reach).sum(axis=0)
+        assert (windows.collisions == at_once.collisions).all()
+        assert (windows.collisions == exact if size <= 128 else windows.collisions >= exact).all()
+
+
+def test_a_floor_spares_verifications_and_loses_nothing_above_it():
+    points = cloud("sphere", 4000, np.random.default_rng(4))
+    ids, scores = np.arange(50), points[:50] @ points[50:].T
+    floors = np.sort(scores)[:, -2] - 1e-9
+    plain, floored = (CollisionIndex(np.arange(50, 4000), points[50:], Hashing()) for _ in "ab")
+    list(plain.search(ids, points[:50], 20))
+    found = [best for _, _, best in floored.search(ids, points[:50], 20, floors)]
+    assert floored.verified < plain.verified / 2
+    assert all((best >= floor).all() for best, floor in zip(found, floors))
+    assert sum(map(len, found)) >= 0.95 * 2 * 50
+
+
+def test_short_vectors_are_skipped_and_scratch_is_freed(spark, waves, tmp_path, monkeypatch):
+    points = cloud("uneven norms", 2000, np.random.default_rng(5))
+    vectors = table(spark, VECTORS, list(enumerate(points.tolist())))
+    monkeypatch.setattr(scratch, "scratch_root", lambda _: str(tmp_path))
+    found = largest_inner_products(vectors.where("vec_id < 20"), vectors, 3, block_vectors=40)
+    assert sum(wave.visits for wave in waves) < 0.3 * 20 * sum(wave.blocks for wave in waves)
+    scores = points[:20] @ points.T
+    np.fill_diagonal(scores, -inf)
+    assert found.count() == 60
+    assert all(row.score >= np.sort(scores[row.query_id])[-3] - 1e-9 for row in found.collect())
+    assert len(list(tmp_path.iterdir())) == 1
+
+
+def test_the_shortest_vectors_win_if_all_scores_are_negative(spark):
+    vectors = table(spark, VECTORS, [(0, [-1.0]), *((n, [2.0**n]) for n in range(1, 5))])
+    found = largest_inner_products(vectors.where("vec_id = 0"), vectors, 1, first_wave=2)
+    assert_rows(found, [(0, 1, 1, -2.0)])
+
+
+@pytest.mark.parametrize("first_wave", [1, 16])
+def test_ties_go_to_the_smaller_id_in_a_crowd_of_equal_vectors(spark, first_wave):
     vectors = table(spark, VECTORS, [(n, [0.1, 0.7, -0.3]) for n in range(500, 0, -1)])
-    found = largest_inner_products(vectors.where("vec_id = 2"), vectors, 3, block_vectors=100)
+    sizes = {"block_vectors": 100, "first_wave": first_wave}
+    found = largest_inner_products(vectors.where("vec_id = 2"), vectors, 3, **sizes)
     assert_rows(found.select("rank", "vec_id"), [(1, 1), (2, 3), (3, 4)])
 
 
