@@ -1,4 +1,4 @@
-"""The command line: list or run jobs, run the build, fill a source folder, or manage versions."""
+"""The command line: list or run jobs, build, fill a source folder, or manage its tables."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from capweave.plans.build.steps import build_report, run_build
 from capweave.plans.catalog import all_jobs
 from capweave.plans.extracts.pull import ACCOUNT_SOURCES, INDEX_SOURCES, Pull, pull_sources
 from capweave.plans.inputs import EXTRACT_END, EXTRACT_START, INDEX_START
+from capweave.securities.layout import bucket_sources
 from capweave.session import create_session
 from capweave.sources.database import Database
 from capweave.sources.imports import import_file
@@ -95,6 +96,12 @@ def _import(arguments: argparse.Namespace) -> None:
     import_file(create_session(arguments.master), arguments.file, arguments.table, arguments.source)
 
 
+def _bucket(arguments: argparse.Namespace) -> None:
+    spark = create_session(arguments.master)
+    for name in bucket_sources(spark, arguments.source, buckets=arguments.buckets):
+        print(f"bucketed\t{name}")
+
+
 def _versions(arguments: argparse.Namespace) -> None:
     table = create_session(arguments.master), arguments.source, arguments.table
     if arguments.restore is not None:
@@ -154,6 +161,10 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("file", help="Parquet file or folder, in which NaN means missing")
     own.set_defaults(command=_import)
 
+    bucket = commands.add_parser("bucket", parents=[common], help="lay the sources out by security")
+    bucket.add_argument("--buckets", type=int, help="how many; by default to suit the prices' size")
+    bucket.set_defaults(command=_bucket)
+
     versions = commands.add_parser("versions", parents=[common], help="list a table's versions")
     versions.add_argument("table", metavar="TABLE")
     versions.add_argument("--restore", type=int, help="first make this version the latest again")

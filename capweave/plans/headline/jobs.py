@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from capweave.functions.dates import Day
-from capweave.indices import approximations, membership, portfolio, tracking
+from capweave.indices import approximations, coverage, membership, portfolio, tracking
 from capweave.operators.correlations import correlation_matrix
 from capweave.operators.describe import describe
 from capweave.plans import inputs
-from capweave.plans.inputs import EXTRACT_END, INDEX_START
-from capweave.sources.scratch import materialize
-from capweave.sources.tables import read_source
+from capweave.plans.inputs import EXTRACT_END, EXTRACT_START, INDEX_START
+from capweave.securities.layout import bucket_sources
+from capweave.sources.scratch import materialize, scratch_folder
+from capweave.sources.tables import find_table, read_source
 
 
 def member_market_cap(
@@ -136,6 +137,28 @@ def self_financing_portfolio(
     return portfolio.self_financing_portfolio(*inputs.index_inputs(spark, source_dir, start, end))
 
 
+def index_market_coverage(
+    spark: SparkSession,
+    source_dir: str,
+    data_dir: str | None = None,
+    start: Day = EXTRACT_START,
+    end: Day = EXTRACT_END,
+    index_start: Day = INDEX_START,
+) -> DataFrame:
+    """Show what share of the market's value the index holds, and how far their returns differ.
+
+    One row per panel date. Market and portfolio each take a pass over the prices by security, so
+    sources that are not yet in buckets are first stored so in ``data_dir``. Other jobs that read
+    only those tables can then take that folder as their source.
+    """
+    if find_table(spark, source_dir, "msf").buckets is None:
+        data_dir = data_dir or scratch_folder(spark)
+        bucket_sources(spark, source_dir, data_dir)
+        source_dir = data_dir
+    panel = inputs.panel(spark, source_dir, start, end)
+    return coverage.market_coverage(panel, inputs.membership(spark, source_dir), index_start)
+
+
 def _both_methods(spark: SparkSession, source_dir: str, start: Day, end: Day) -> DataFrame:
     panel, spells = inputs.index_inputs(spark, source_dir, start, end)
     benchmark = inputs.benchmark(spark, source_dir, start, end)

@@ -5,10 +5,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from capweave.functions.columns import quoted, sql_text
+from capweave.sources import files
 from capweave.sources.commits import CommitLog
 
 BUCKET_BYTES = 256 << 20
@@ -16,14 +19,53 @@ BUCKET_BYTES = 256 << 20
 MAX_BUCKETS = 1 << 16
 
 
-class BucketedStore:
-    """Tables that share their buckets and are replaced together, as one version.
+class Buckets(NamedTuple):
+    """A ``number`` of files by the hash of ``by``, each sorted by that and then by ``order``.
 
-    Each bucket is one file, sorted by the key and then by the table's own order. Spark knows of
-    buckets only through its catalog, so a table is entered there for the moment in which it is
-    written or opened. The store's own notes hold the layout, and no metastore is needed.
+    A key's rows meet in one task, so they should be bounded, as the calendar does a security's.
+    Spark knows of buckets only through its catalog, so a table is entered there for the moment in
+    which it is written or opened. Notes hold the layout, and no metastore is needed.
     """
 
+    by: str
+    number: int
+    order: Sequence[str] = ()
+
+    @property
+    def sort(self) -> list[str]:
+        """The columns by which a file is sorted."""
+        return [self.by, *self.order]
+
+    def fits(self, schema: StructType) -> bool:
+        """True if a table has all those columns."""
+        return set(self.sort) <= set(schema.names)
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write a new folder, which any Parquet reader can open as well."""
+        # Partitions and buckets use the same hash, so that each task writes a single file.
+        writer = rows.repartition(self.number, self.by).write.bucketBy(self.number, self.by)
+        with _catalog_name(rows.sparkSession) as entry:
+            location = files.qualified(rows.sparkSession, path)
+            writer.sortBy(*self.sort).saveAsTable(entry, "parquet", path=location)
+
+    def open(self, spark: SparkSession, path: str, columns: str) -> DataFrame:
+        """Read such a folder with the ``columns`` that are declared in SQL."""
+        with _catalog_name(spark) as entry:
+            self.declare(spark, entry, path, columns)
+            return spark.table(entry)
+
+    def declare(self, spark: SparkSession, entry: str, path: str, columns: str) -> None:
+        """Enter such a folder in the catalog as an external table."""
+        spark.sql(f"""
+            CREATE TABLE {entry} ({columns}) USING parquet
+            CLUSTERED BY ({quoted(self.by)}) SORTED BY ({", ".join(map(quoted, self.sort))})
+            INTO {self.number} BUCKETS LOCATION {sql_text(files.qualified(spark, path))}
+        """)
+
+
+class BucketedStore:
+    """Tables that share their buckets and are replaced together, as one version."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.log = spark, CommitLog(spark, path)
 
@@ -38,19 +80,13 @@ class BucketedStore:
         order: Mapping[str, Sequence[str]],
         buckets: int,
     ) -> None:
-        """Store the next version. If any table fails, readers keep all the earlier ones.
-
-        A key's rows meet in one task, so they should be bounded, as the calendar does a security's.
-        """
+        """Store the next version. If any table fails, readers keep all the earlier ones."""
         layouts = {}
         with self.log.draft() as draft:
             for name, rows in tables.items():
-                sort = [by, *order.get(name, ())]
-                # Partitions and buckets use the same hash, so that each task writes a single file.
-                writer = rows.repartition(buckets, by).write.bucketBy(buckets, by).sortBy(*sort)
-                with self._catalog_name() as entry:
-                    writer.saveAsTable(entry, "parquet", path=self.log.folder(f"{draft}/{name}"))
-                layouts[name] = {"columns": rows.schema.toNullable().toDDL(), "sort": sort}
+                layout = Buckets(by, buckets, order.get(name, ()))
+                layout.write(rows, self.log.folder(f"{draft}/{name}"))
+                layouts[name] = {"columns": declared_columns(rows.schema), "sort": layout.sort}
         note = {"folder": draft, "by": by, "buckets": buckets, "tables": layouts}
         self.log.commit(lambda _: note)
 
@@ -60,26 +96,16 @@ class BucketedStore:
         if note is None:
             raise LookupError(f"nothing has been stored at {self.log.path}")
         tables = {}
-        for name, layout in note["tables"].items():
-            with self._catalog_name() as entry:
-                self.spark.sql(f"""
-                    CREATE TABLE {entry} ({layout["columns"]}) USING parquet
-                    CLUSTERED BY ({quoted(note["by"])})
-                    SORTED BY ({", ".join(map(quoted, layout["sort"]))})
-                    INTO {note["buckets"]} BUCKETS
-                    LOCATION {sql_text(self.log.folder(note["folder"] + "/" + name))}
-                """)
-                tables[name] = self.spark.table(entry)
+        for name, table in note["tables"].items():
+            layout = Buckets(note["by"], note["buckets"], table["sort"][1:])
+            path = self.log.folder(f"{note['folder']}/{name}")
+            tables[name] = layout.open(self.spark, path, table["columns"])
         return tables
 
-    @contextmanager
-    def _catalog_name(self) -> Iterator[str]:
-        """A name for an external table, whose files stay when the name is dropped."""
-        entry = f"capweave_{uuid.uuid4().hex}"
-        try:
-            yield entry
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
+
+def declared_columns(schema: StructType) -> str:
+    """A schema as the column list of a table in SQL."""
+    return schema.toNullable().toDDL()
 
 
 def buckets_for(spark: SparkSession, table_bytes: int) -> int:
@@ -89,3 +115,13 @@ def buckets_for(spark: SparkSession, table_bytes: int) -> int:
     """
     wanted = max(spark.sparkContext.defaultParallelism, table_bytes // BUCKET_BYTES)
     return min(1 << (wanted - 1).bit_length(), MAX_BUCKETS)
+
+
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table, whose files stay when the name is dropped."""
+    entry = f"capweave_{uuid.uuid4().hex}"
+    try:
+        yield entry
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {entry}")

@@ -16,7 +16,7 @@ from capweave.sources.imports import date_column
 from capweave.sources.schemas import require_columns
 from capweave.sources.scratch import scratch_folder
 from capweave.sources.sql import names_in, run_query
-from capweave.sources.tables import locate_table, read_table, table_names
+from capweave.sources.tables import find_table, read_table, table_names
 
 # All sessions of an application share one catalog.
 _CATALOG_IN_USE = threading.Lock()
@@ -101,9 +101,8 @@ class Libraries:
                 for table in self.table_names(library):
                     if table.lower() in mentioned:
                         entry = f"{namespace}.{quoted(table)}"
-                        path = locate_table(spark, folder, table)
                         schema = read_table(spark, folder, table).schema
-                        spark.catalog.createTable(entry, path, "parquet", schema)
+                        find_table(spark, folder, table).declare(spark, entry, schema)
                         undo.callback(spark.sql, f"DROP TABLE {entry}")
             yield
 

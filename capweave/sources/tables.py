@@ -3,6 +3,7 @@
 A table that others deliver is the file or folder ``<name>.parquet``, and is never written to. One
 that is stored here has numbered versions under ``<name>.versions``, each a plain Parquet folder.
 Readers switch to a new version only once it is complete, and the earlier ones stay as they were.
+A version may be laid out in buckets, of which every reader here then makes use.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from pyspark.sql.types import StructType
 
 from capweave.functions.dates import Day, as_date, in_date_range
 from capweave.sources import files
-from capweave.sources.commits import CommitLog
+from capweave.sources.bucketed import Buckets, declared_columns
+from capweave.sources.commits import CommitLog, Note
 from capweave.sources.schemas import SOURCES, require_columns
 from capweave.sources.scratch import scratch_folder
 
@@ -31,6 +33,29 @@ class AmbiguousTableError(RuntimeError):
     """A table was delivered anew after a version of it had been stored."""
 
 
+class Location(NamedTuple):
+    """Where a table's files lie, and their ``buckets`` if they have any."""
+
+    path: str
+    buckets: Buckets | None = None
+
+    def open(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """Read the columns of a schema. Buckets count only if those include all of theirs."""
+        if self._bucketed(schema):
+            return self.buckets.open(spark, self.path, declared_columns(schema))
+        return spark.read.schema(schema).parquet(self.path)
+
+    def declare(self, spark: SparkSession, entry: str, schema: StructType) -> None:
+        """Enter the files in the catalog as an external table."""
+        if self._bucketed(schema):
+            self.buckets.declare(spark, entry, self.path, declared_columns(schema))
+        else:
+            spark.catalog.createTable(entry, files.qualified(spark, self.path), "parquet", schema)
+
+    def _bucketed(self, schema: StructType) -> bool:
+        return self.buckets is not None and self.buckets.fits(schema)
+
+
 def table_path(folder: str, name: str) -> str:
     """Where the named table is delivered to a folder."""
     return f"{str(folder).rstrip('/')}/{name}{DELIVERED}"
@@ -41,18 +66,24 @@ def table_versions(spark: SparkSession, folder: str, name: str) -> CommitLog:
     return CommitLog(spark, f"{str(folder).rstrip('/')}/{name}{STORED}")
 
 
-def locate_table(spark: SparkSession, folder: str, name: str, version: int | None = None) -> str:
-    """The path that any Parquet reader can open: the latest stored version, or else the delivery.
+def find_table(spark: SparkSession, folder: str, name: str, version: int | None = None) -> Location:
+    """A stored version, by default the latest, or else the delivery.
 
-    If the delivery has changed in size since that version was stored, neither is taken silently.
+    If the delivery's files, size or time have changed since the latest version was begun, neither
+    is taken silently.
     """
     versions, delivery = table_versions(spark, folder, name), table_path(folder, name)
     note = versions.latest() if version is None else versions[version]
     if note is None:
-        return delivery
-    if version is None and _size(spark, delivery) not in (None, note["delivery_bytes"]):
+        return Location(delivery)
+    if version is None and files.fingerprint(spark, delivery) not in (None, note["delivery"]):
         raise AmbiguousTableError(f"{delivery} is newer than the stored table; import or move it")
-    return versions.folder(note["folder"])
+    return Location(versions.folder(note["folder"]), _buckets_of(note))
+
+
+def locate_table(spark: SparkSession, folder: str, name: str, version: int | None = None) -> str:
+    """The path of ``find_table``, which any Parquet reader can open."""
+    return find_table(spark, folder, name, version).path
 
 
 def table_names(spark: SparkSession, folder: str) -> list[str]:
@@ -65,7 +96,8 @@ def table_names(spark: SparkSession, folder: str) -> list[str]:
 
 def table_bytes(spark: SparkSession, folder: str, name: str) -> int:
     """A table's size in storage; 0 if it is not there."""
-    return _size(spark, locate_table(spark, folder, name)) or 0
+    found = files.fingerprint(spark, locate_table(spark, folder, name))
+    return found["bytes"] if found else 0
 
 
 def load_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
@@ -74,8 +106,8 @@ def load_table(spark: SparkSession, folder: str, name: str, schema: StructType)
     Without the check Spark would fill an absent column with nulls. One footer usually settles it;
     only if that falls short is the table listed a second time, to find any partition columns.
     """
-    path = locate_table(spark, folder, name)
-    declared = spark.read.schema(schema).parquet(path)
+    found = find_table(spark, folder, name)
+    path, declared = found.path, found.open(spark, schema)
     if files.parquet_columns(spark, path).issuperset(schema.names) or not declared.inputFiles():
         return declared
     require_columns(spark.read.parquet(path), schema.names, name)
@@ -93,24 +125,39 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read any table: a vendor's with its declared schema, and another with the one that it has."""
     if name in SOURCES:
         return read_source(spark, folder, name)
-    return spark.read.parquet(locate_table(spark, folder, name))
+    found = find_table(spark, folder, name)
+    plain = spark.read.parquet(found.path)
+    return found.open(spark, plain.schema) if found.buckets else plain
 
 
 def store_table(
-    df: DataFrame, folder: str | None, name: str, partition_by: Sequence[str] = ()
+    df: DataFrame,
+    folder: str | None,
+    name: str,
+    partition_by: Sequence[str] = (),
+    buckets: Buckets | None = None,
 ) -> DataFrame:
-    """Write a table's next version, and return the stored rows.
+    """Write a table's next version, in partitions or in buckets, and return the stored rows.
 
     They may be derived from the table itself. If the write fails, readers keep the earlier version.
-    Without a folder the table goes to scratch space and lasts as long as the application.
+    Without a folder the table goes to scratch space and lasts as long as the application. Without a
+    layout it keeps the buckets of its latest version, as long as it has their columns.
     """
+    if partition_by and buckets:
+        raise ValueError("a table has either partitions or buckets")
     spark = df.sparkSession
     folder = folder or scratch_folder(spark)
     versions = table_versions(spark, folder, name)
+    if not (partition_by or buckets) and (earlier := _buckets_of(versions.latest())):
+        buckets = earlier if earlier.fits(df.schema) else None
+    delivery = files.fingerprint(spark, table_path(folder, name))
     with versions.draft() as draft:
-        df.write.partitionBy(*partition_by).parquet(versions.folder(draft))
-    _publish(versions, draft, table_path(folder, name))
-    return spark.read.schema(df.schema).parquet(versions.folder(draft))
+        if buckets:
+            buckets.write(df, versions.folder(draft))
+        else:
+            df.write.partitionBy(*partition_by).parquet(versions.folder(draft))
+    versions.commit(lambda _: {"folder": draft, "buckets": buckets, "delivery": delivery})
+    return Location(versions.folder(draft), buckets).open(spark, df.schema)
 
 
 def store_by_decade(df: DataFrame, folder: str | None, name: str) -> DataFrame:
@@ -122,10 +169,11 @@ def store_by_decade(df: DataFrame, folder: str | None, name: str) -> DataFrame:
 def restore_table(spark: SparkSession, folder: str, name: str, version: int) -> None:
     """Make an earlier version the next one as well, without copying it."""
     versions = table_versions(spark, folder, name)
-    earlier = versions[version]["folder"]
-    if not files.exists(spark, versions.folder(earlier)):
+    earlier = versions[version]
+    if not files.exists(spark, versions.folder(earlier["folder"])):
         raise FileNotFoundError(f"version {version} of {name} has been removed")
-    _publish(versions, earlier, table_path(folder, name))
+    delivery = files.fingerprint(spark, table_path(folder, name))
+    versions.commit(lambda _: earlier | {"delivery": delivery})
 
 
 def obsolete_folders(spark: SparkSession, folder: str, name: str, keep: int = 1) -> list[str]:
@@ -157,11 +205,5 @@ def literal_table(spark: SparkSession, **columns: Sequence[Any]) -> DataFrame:
     return spark.createDataFrame(pa.table({name: list(cells) for name, cells in columns.items()}))
 
 
-def _publish(versions: CommitLog, written: str, delivery: str) -> None:
-    note = {"folder": written, "delivery_bytes": _size(versions.spark, delivery)}
-    versions.commit(lambda _: note)
-
-
-def _size(spark: SparkSession, path: str) -> int | None:
-    found = files.fingerprint(spark, path)
-    return found and found["bytes"]
+def _buckets_of(note: Note | None) -> Buckets | None:
+    return Buckets(*note["buckets"]) if note and note["buckets"] else None

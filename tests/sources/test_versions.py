@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest import mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 
 from capweave import cli
 from capweave.sources import files, tables
@@ -88,3 +93,30 @@ def test_a_later_delivery_is_not_hidden_by_a_stored_version(spark, tmp_path):
         read_table(spark, tmp_path, "t")
     store_table(spark.read.parquet(tables.table_path(tmp_path, "t")), tmp_path, "t")
     assert read_table(spark, tmp_path, "t").count() == 2
+
+
+def test_a_corrected_delivery_of_the_same_size_is_noticed(spark, tmp_path):
+    path = Path(tables.table_path(tmp_path, "t"))
+    pq.write_table(pa.table({"id": [1]}), path)
+    os.utime(path, (0, 0))
+    size = path.stat().st_size
+    store_table(read_table(spark, tmp_path, "t"), tmp_path, "t")
+    pq.write_table(pa.table({"id": [2]}), path)
+    assert path.stat().st_size == size
+    with pytest.raises(tables.AmbiguousTableError):
+        read_table(spark, tmp_path, "t")
+    tables.restore_table(spark, tmp_path, "t", 0)
+    assert_rows(read_table(spark, tmp_path, "t"), [(1,)])
+
+
+def test_a_delivery_that_arrives_during_a_write_is_noticed(spark, tmp_path):
+    write = DataFrameWriter.parquet
+
+    def write_and_deliver(writer, path):
+        write(writer, path)
+        pq.write_table(pa.table({"id": [7]}), tables.table_path(tmp_path, "t"))
+
+    with mock.patch.object(DataFrameWriter, "parquet", write_and_deliver):
+        store_table(spark.range(1), tmp_path, "t")
+    with pytest.raises(tables.AmbiguousTableError):
+        read_table(spark, tmp_path, "t")
