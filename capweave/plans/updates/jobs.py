@@ -49,6 +49,19 @@ def price_table_versions(
     return updates.version_report(table)
 
 
+def price_revision_log(
+    spark: SparkSession, source_dir: str, data_dir: str | None = None, since: int = 0
+) -> DataFrame:
+    """List what each monthly version of the prices added, corrected or withdrew.
+
+    One row per version after ``since``, security and date, with the columns that changed and the
+    return before and after. It tells whoever did a study on that version what has moved since.
+    """
+    table = _stored_prices(spark, source_dir, data_dir, "monthly_prices")
+    updates.publish_months(table, read_source(spark, source_dir, "msf_updates"))
+    return updates.revisions(table, since)
+
+
 def incremental_index_refresh(
     spark: SparkSession,
     source_dir: str,

@@ -80,6 +80,34 @@ def publish_months(table: UpsertTable, deliveries: DataFrame, hold_back: int = 0
         table.commit(layer, label=month)
 
 
+def revisions(table: UpsertTable, since: int = 0) -> DataFrame:
+    """What each version after ``since`` changed, with one row per version, security and date.
+
+    The ``change`` is that a row was ``added``, ``corrected`` or ``withdrawn``. A correction names
+    its ``changed_columns``. The return is given as it stood before and after. A delivery that
+    repeats the standing values, or withdraws a row that is not there, changes nothing.
+    """
+    standing = {side: F.when(~F.col(side)["withdrawn"], F.col(side)) for side in ("old", "new")}
+    old, new = F.col("old"), F.col("new")
+    differing = (F.when(~old[name].eqNullSafe(new[name]), name) for name in PRICES.names)
+    changed = F.when(old.isNotNull() & new.isNotNull(), F.concat_ws(",", *differing))
+    change = (
+        F.when(old.isNull() & new.isNotNull(), "added")
+        .when(old.isNotNull() & new.isNull(), "withdrawn")
+        .when(changed != "", "corrected")
+    )
+    described = table.changes(since).withColumns(standing | {name: new[name] for name in PRICE_KEY})
+    return described.select(
+        "version",
+        "permno",
+        "date",
+        change.alias("change"),
+        changed.alias("changed_columns"),
+        old["ret"].alias("old_ret"),
+        new["ret"].alias("new_ret"),
+    ).dropna(subset="change")
+
+
 def version_report(table: UpsertTable) -> DataFrame:
     """Per version and date: its standing rows, the delivered ones, their mean return and total cap.
 

@@ -224,12 +224,31 @@ class UpsertTable(LayeredTable):
 
         Every row that was ever shown comes once, with its ``first_version`` and ``last_version``.
         """
+        return self._lifetimes().drop("_replaced")
+
+    def changes(self, since: int) -> DataFrame:
+        """Each row that a version after ``since`` began to show, and the one whose place it took.
+
+        They come as ``version``, ``old`` and ``new``; ``old`` is null for a new key. Of the rows
+        that were there before, hardly any but those of the changed keys are shuffled. Changes are
+        known back to the last ``replace``.
+        """
+        if since < min(self._additions(), default=since):
+            raise LookupError(f"{self.log.path} was started afresh after version {since}")
+        return self._lifetimes().where(F.col("first_version") > since).select(
+            F.col("first_version").alias("version"),
+            F.col("_replaced").alias("old"),
+            F.struct(*self.schema.names).alias("new"),
+        )
+
+    def _lifetimes(self) -> DataFrame:
         added = self._additions()
         last = F.lit(max(added, default=0))
+        unrivalled = {"last_version": last, "_replaced": F.lit(None).cast(self.schema)}
         layers = {layer: version for version, layer in added.items() if layer}
         if len(layers) < 2:
             first = F.lit(max(layers.values(), default=0))
-            return self._scan([*layers]).withColumns({"first_version": first, "last_version": last})
+            return self._scan([*layers]).withColumns({"first_version": first, **unrivalled})
 
         largest, *others = sorted(layers, key=lambda layer: -layer.rows)
         first = F.lit(layers[largest]).alias("first_version")
@@ -240,8 +259,11 @@ class UpsertTable(LayeredTable):
         rank = F.struct(*self.precedence)
         wins = F.coalesce(rank > F.max(rank).over(before(by_age)), F.lit(True))
         shown = rivals.withColumn("_wins", wins).where("_wins").drop("_wins")
-        until = F.coalesce(F.lead("first_version").over(by_age) - 1, last)
-        return untouched.withColumn("last_version", last).union(shown.withColumn("_until", until))
+        neighbours = {
+            "last_version": F.coalesce(F.lead("first_version").over(by_age) - 1, last),
+            "_replaced": F.lag(F.struct(*self.schema.names)).over(by_age),
+        }
+        return untouched.withColumns(unrivalled).unionByName(shown.withColumns(neighbours))
 
     def _additions(self) -> dict[int, Layer | None]:
         added = {}
