@@ -22,7 +22,7 @@ _RUNS = 128
 _FIRST_RADIUS = 0.25
 _FASTEST_GROWTH = 8.0
 _PILOT_QUERIES = 16
-_FEW_BITMAPS = 24
+_FEW_BITMAPS = 16
 
 
 @dataclass(frozen=True)
@@ -60,37 +60,49 @@ class SortedProjections:
     """
 
     def __init__(self, projected: np.ndarray) -> None:
-        self.size = projected.shape[1]
-        run_length = math.ceil(self.size / _RUNS)
+        n_arrays, self.size = projected.shape
+        run_length, n_words = math.ceil(self.size / _RUNS), math.ceil(self.size / 64)
         starts = np.arange(0, self.size, run_length)
         ends = np.minimum(starts + run_length, self.size) - 1
-        self.lows, self.highs = np.empty((2, len(projected), len(starts)))
-        self.before = np.zeros((len(projected), len(starts) + 1, -(-self.size // 64)), "<u8")
+        lows, highs = np.empty((2, n_arrays, len(starts)))
+        runs = np.zeros((n_arrays, len(starts) + 1, n_words), "<u8")
         next_cut = np.arange(self.size) // run_length + 1
         for at, values in enumerate(projected):
             order = values.argsort()
-            self.lows[at], self.highs[at] = values[order[starts]], values[order[ends]]
+            lows[at], highs[at] = values[order[starts]], values[order[ends]]
             bits = np.uint64(1) << (order % 64).astype(np.uint64)
-            np.add.at(self.before[at].ravel(), next_cut * self.before.shape[2] + order // 64, bits)
-        np.bitwise_or.accumulate(self.before, axis=1, out=self.before)
+            np.add.at(runs[at].ravel(), next_cut * n_words + order // 64, bits)
+        self._before = np.bitwise_or.accumulate(runs, axis=1, out=runs).reshape(-1, n_words)
+        self._buffers = np.empty((2, n_arrays, n_words), "<u8")
+
+        # The arrays are shifted apart and laid end to end, so that one binary search serves all.
+        self._edge, self._each = np.abs(projected).max() + 1, np.arange(n_arrays)
+        self._shifts = 2 * self._edge * self._each
+        self._lows, self._highs = ((side + self._shifts[:, None]).ravel() for side in (lows, highs))
+
+    def between(self, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        """Per array, the bitmap of the runs that reach into a range; valid until the next call."""
+        lows, highs = np.clip([lows, highs], -self._edge, self._edge) + self._shifts
+        cuts = np.array([self._lows.searchsorted(highs, "right"), self._highs.searchsorted(lows)])
+        inside, below = self._before.take(cuts + self._each, 0, self._buffers, "clip")
+        inside ^= below
+        return inside
 
 
 class Windows:
     """A query's window in each sorted array, and in how many of them each vector lies."""
 
     def __init__(self, arrays: SortedProjections, centres: np.ndarray) -> None:
-        self._arrays, self._centres = arrays, centres[:, None]
-        self._inside: np.ndarray | np.uint64 = np.uint64(0)
+        self._arrays, self._centres = arrays, centres
+        self._inside = np.zeros((len(centres), math.ceil(arrays.size / 64)), "<u8")
         self.collisions = np.zeros(arrays.size, np.uint16)
 
     def widen(self, reach: float) -> None:
         """Move both ends out to this distance from the centre, and count the entries passed."""
-        arrays, each = self._arrays, np.arange(len(self._centres))
-        first = (arrays.highs < self._centres - reach).sum(axis=1)
-        stop = (arrays.lows <= self._centres + reach).sum(axis=1)
-        inside = arrays.before[each, stop] ^ arrays.before[each, first]
-        self.collisions += _bit_counts(inside ^ self._inside)[: arrays.size]
-        self._inside = inside
+        added = self._arrays.between(self._centres - reach, self._centres + reach)
+        added ^= self._inside
+        self._inside |= added
+        self.collisions += _bit_counts(added)[: self._arrays.size]
 
 
 @dataclass
@@ -177,14 +189,18 @@ class CollisionIndex:
 
 
 def _bit_counts(bitmaps: np.ndarray) -> np.ndarray:
-    """In how many rows each bit is set. Full adders turn three rows into a sum and a carry."""
+    """In how many rows each bit is set. Full adders overwrite three rows with a sum and a carry."""
     carries = []
     while len(bitmaps) > _FEW_BITMAPS:
         third = len(bitmaps) // 3
-        a, b, c = bitmaps[: 3 * third].reshape(3, third, -1)
-        odd = a ^ b
-        carries.append(a & b | odd & c)
-        bitmaps = np.concatenate([odd ^ c, bitmaps[3 * third :]])
+        total, carry, other = bitmaps[-3 * third :].reshape(3, third, -1)
+        carry ^= other
+        other ^= total
+        total ^= carry
+        carry |= other
+        carry ^= total
+        carries.append(carry)
+        bitmaps = bitmaps[: -2 * third]
     bits = np.unpackbits(bitmaps.view(np.uint8), axis=1, bitorder="little")
     ones = bits.sum(axis=0, dtype=np.uint8).astype(np.uint16)
     return ones + 2 * _bit_counts(np.concatenate(carries)) if carries else ones
