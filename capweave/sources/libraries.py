@@ -57,7 +57,7 @@ class Libraries:
         date_columns: Sequence[str] = (),
         limit: int | None = None,
     ) -> DataFrame:
-        """Run SQL text over the libraries, with values bound as ``sql.run_query`` does.
+        """Run a query over the libraries. As in ``sql.run_query``, it binds values and only reads.
 
         Spark itself resolves the names, so aliases, literals and comments that look like one are
         safe. ``date_columns`` of the result are turned into dates.
