@@ -219,12 +219,13 @@ class UpsertTable(LayeredTable):
         super().__init__(spark, path, schema, key, lambda rows, by: winners(rows, by, precedence))
         self.precedence = precedence
 
-    def history(self) -> DataFrame:
-        """All versions since the last ``replace``, from one pass over what each of them added.
+    def history(self, since: int | None = None) -> DataFrame:
+        """All versions from ``since`` on, by default from the last ``replace``, in one pass.
 
-        Every row that was ever shown comes once, with its ``first_version`` and ``last_version``.
+        Every row that they show comes once, with its ``first_version`` and ``last_version`` among
+        them. Only what those versions need is read, so the folders of earlier ones may be gone.
         """
-        return self._lifetimes().drop("_replaced")
+        return self._lifetimes(since).drop("_replaced")
 
     def changes(self, since: int) -> DataFrame:
         """Each row that a version after ``since`` began to show, and the one whose place it took.
@@ -233,19 +234,18 @@ class UpsertTable(LayeredTable):
         that were there before, hardly any but those of the changed keys are shuffled. Changes are
         known back to the last ``replace``.
         """
-        if since < min(self._additions(), default=since):
-            raise LookupError(f"{self.log.path} was started afresh after version {since}")
-        return self._lifetimes().where(F.col("first_version") > since).select(
+        return self._lifetimes(since).where(F.col("first_version") > since).select(
             F.col("first_version").alias("version"),
             F.col("_replaced").alias("old"),
             F.struct(*self.schema.names).alias("new"),
         )
 
-    def _lifetimes(self) -> DataFrame:
-        added = self._additions()
-        last = F.lit(max(added, default=0))
+    def _lifetimes(self, since: int | None) -> DataFrame:
+        start, *later = versions = self._versions_from(since)
+        last = F.lit(versions[-1].version)
         unrivalled = {"last_version": last, "_replaced": F.lit(None).cast(self.schema)}
-        layers = {layer: version for version, layer in added.items() if layer}
+        layers = dict.fromkeys(start.layers, start.version)
+        layers |= {one.added: one.version for one in later if one.added}
         if len(layers) < 2:
             first = F.lit(max(layers.values(), default=0))
             return self._scan([*layers]).withColumns({"first_version": first, **unrivalled})
@@ -255,7 +255,9 @@ class UpsertTable(LayeredTable):
         untouched, touched = (rows.select("*", first) for rows in self._split(largest, others))
         rivals = touched.unionByName(self._with_first_version({one: layers[one] for one in others}))
 
-        by_age = Window.partitionBy(*self.key).orderBy("first_version")
+        # The first version may have several layers, of whose rows it shows only the greatest.
+        greatest_first = map(F.desc, self.precedence)
+        by_age = Window.partitionBy(*self.key).orderBy("first_version", *greatest_first)
         rank = F.struct(*self.precedence)
         wins = F.coalesce(rank > F.max(rank).over(before(by_age)), F.lit(True))
         shown = rivals.withColumn("_wins", wins).where("_wins").drop("_wins")
@@ -265,13 +267,17 @@ class UpsertTable(LayeredTable):
         }
         return untouched.withColumns(unrivalled).unionByName(shown.withColumns(neighbours))
 
-    def _additions(self) -> dict[int, Layer | None]:
-        added = {}
+    def _versions_from(self, since: int | None) -> list[Snapshot]:
+        """That version, or else the last fresh start, and all later ones, as last compacted."""
+        found: dict[int, Snapshot] = {}
         for snapshot in map(Snapshot.of, reversed(self.log)):
-            added[snapshot.version] = snapshot.added
-            if snapshot.afresh:
+            found.setdefault(snapshot.version, snapshot)
+            if snapshot.afresh or snapshot.version == since:
                 break
-        return added
+        if since is not None and since not in found:
+            reason = "was started afresh after" if found and 0 <= since < min(found) else "has no"
+            raise LookupError(f"{self.log.path} {reason} version {since}")
+        return [*reversed(found.values())] or [Snapshot()]
 
     def _with_first_version(self, layers: dict[Layer, int]) -> DataFrame:
         versions = literal_table(

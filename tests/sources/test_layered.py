@@ -48,8 +48,35 @@ def test_every_version_reads_as_it_was_whatever_follows(spark, ages, monkeypatch
     for version, rows in enumerate(expected):
         assert_rows(ages.read(version), rows)
         assert_rows([row[:2] for row in history if row[2] <= version <= row[3]], rows)
-    with pytest.raises(LookupError, match="no version 5"):
-        ages.read(5)
+    for reader in (ages.read, ages.history, ages.changes):
+        with pytest.raises(LookupError, match="no version 5"):
+            reader(5)
+
+
+@pytest.mark.parametrize("since", [2, 3])
+def test_history_and_changes_since_a_version_need_no_obsolete_folder(spark, ages, since):
+    dice, best, shown = random.Random(2), {}, []
+    for version in range(6):
+        rows = [(dice.randrange(30), dice.randrange(20)) for _ in range(15)]
+        ages.append(table(spark, SCHEMA, rows))
+        shown.append(best := dict(sorted([*best.items(), *rows])))
+        if version in (2, 4):
+            ages.compact()
+
+    history, changes = ages.history(since), ages.changes(since)
+    obsolete = ages.obsolete_folders(oldest_version=since)
+    opened = {Path(file).parents[1].name for file in history.inputFiles() + changes.inputFiles()}
+    assert obsolete and opened.isdisjoint(Path(folder).name for folder in obsolete)
+    lifetimes = history.collect()
+    for version in range(since, 6):
+        alive = [row[:2] for row in lifetimes if row[2] <= version <= row[3]]
+        assert_rows(alive, shown[version].items())
+    expected = [
+        (version, key, shown[version - 1].get(key), age)
+        for version in range(since + 1, 6)
+        for key, age in shown[version].items() - shown[version - 1].items()
+    ]
+    assert_rows(changes.select("version", "new.id", "old.age", "new.age"), expected)
 
 
 def test_a_replacement_starts_the_history_afresh_and_frees_the_old_folders(spark, ages):
