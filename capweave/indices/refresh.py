@@ -1,4 +1,4 @@
-"""A stored table of both market indices that is refreshed month by month."""
+"""Redoing both market indices for just those months that changed prices affect."""
 
 from __future__ import annotations
 
@@ -14,10 +14,13 @@ from capweave.functions.dates import Day, in_date_range
 from capweave.functions.periods import first_day_of_month, period_ordinal
 from capweave.indices.market import market_indices, with_prior_cap, without_first_date
 from capweave.securities.panel import build_panel, with_lookback
-from capweave.sources.layered import LayeredTable
+from capweave.securities.updates import current_prices
+from capweave.sources.layered import LayeredTable, UpsertTable
 from capweave.sources.schemas import MARKET_INDICES
 from capweave.sources.tables import literal_table
 
+RESTATED = ("vwretd", "ewretd", "totcnt")
+
 
 @dataclass(frozen=True)
 class MarketIndexStore:
@@ -39,24 +42,19 @@ class MarketIndexStore:
 
     def build(self, prices: DataFrame) -> None:
         """Compute and store every month."""
-        self._table.replace(self._as_next_revision(self._compute(prices)))
+        indices = _indices(self._in_window(prices), self.names, self.delistings)
+        self._table.replace(self._as_next_revision(indices))
 
     def refresh(self, prices: DataFrame, changes: DataFrame) -> None:
         """Redo the months that ``changes`` affect, given the ``prices`` as they now stand.
 
-        A changed row affects its own month and, as a weight, the next. Only those months' prices
-        and the month before each are read, and only those months are written.
+        Only those months' prices and the month before each are read, and only those months are
+        written.
         """
-        month = period_ordinal("date", "ME")
-        changed = with_lookback(changes, self.start, self.end).agg(F.collect_set(month)).first()[0]
-        if not changed:
+        affected = affected_months(self._in_window(changes))
+        if not affected:
             return
-        affected = sorted({m + step for m in changed for step in (0, 1)})
-        needed = sorted({m - step for m in affected for step in (0, 1)})
-        # The plain range is implied by the list, but only a range can skip Parquet row groups.
-        bounds = first_day_of_month(needed[0]), first_day_of_month(needed[-1] + 1)
-        nearby = in_date_range("date", *bounds)
-        fresh = self._compute(prices.where(nearby & month.isin(needed))).where(month.isin(affected))
+        fresh = indices_of_months(self._in_window(prices), self.names, self.delistings, affected)
         # A row without a date withdraws a month's earlier rows even if it gets no new ones.
         redone = literal_table(prices.sparkSession, month=affected)
         rows = fresh.unionByName(redone, allowMissingColumns=True)
@@ -72,15 +70,61 @@ class MarketIndexStore:
         schema = StructType([*MARKET_INDICES]).add("month", "long").add("revision", "long")
         return LayeredTable(self.names.sparkSession, self.path, schema, ["month"], _last_revision)
 
-    def _compute(self, prices: DataFrame) -> DataFrame:
-        in_window = with_lookback(prices, self.start, self.end)
-        panel = with_prior_cap(build_panel(in_window, self.names, self.delistings))
-        return market_indices(panel).withColumn("month", period_ordinal("date", "ME"))
+    def _in_window(self, prices: DataFrame) -> DataFrame:
+        return with_lookback(prices, self.start, self.end)
 
     def _as_next_revision(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("revision", F.lit(self._table.snapshot().version + 1))
 
 
+def affected_months(changes: DataFrame) -> list[int]:
+    """The ordinals of each changed row's month, and of the next, for which it is a weight."""
+    changed = changes.agg(F.collect_set(period_ordinal("date", "ME"))).first()[0]
+    return sorted({month + step for month in changed for step in (0, 1)})
+
+
+def indices_of_months(
+    prices: DataFrame, names: DataFrame, delistings: DataFrame, months: Sequence[int]
+) -> DataFrame:
+    """Both indices in those months, from their prices and those of the month before each."""
+    needed = sorted({month - step for month in months for step in (0, 1)})
+    rows = prices.where(period_ordinal("date", "ME").isin(needed))
+    if needed:
+        # The plain range is implied by the list, but only a range can skip Parquet row groups.
+        bounds = first_day_of_month(needed[0]), first_day_of_month(needed[-1] + 1)
+        rows = rows.where(in_date_range("date", *bounds))
+    return _indices(rows, names, delistings).where(F.col("month").isin(list(months)))
+
+
+def restatements(
+    prices: UpsertTable, since: int, names: DataFrame, delistings: DataFrame
+) -> DataFrame:
+    """Both indices by an earlier version of the prices (``old_``) and by the latest (``new_``).
+
+    There is a row for each date of the months that later versions affect; in all others the two
+    agree, and are not computed. The side that lacks a date is null, and so is the change.
+    """
+    latest = prices.snapshot().version
+    months = affected_months(prices.changes(since).select("new.date"))
+
+    def side(prefix: str, version: int) -> DataFrame:
+        indices = indices_of_months(current_prices(prices, version), names, delistings, months)
+        return indices.selectExpr("date", *(f"{name} AS {prefix}_{name}" for name in RESTATED))
+
+    compared = (
+        column
+        for name in RESTATED
+        for column in (f"old_{name}", f"new_{name}", f"new_{name} - old_{name} AS {name}_change")
+    )
+    both = side("old", since).join(side("new", latest), "date", "full")
+    return both.selectExpr("date", *compared)
+
+
+def _indices(prices: DataFrame, names: DataFrame, delistings: DataFrame) -> DataFrame:
+    panel = with_prior_cap(build_panel(prices, names, delistings))
+    return market_indices(panel).withColumn("month", period_ordinal("date", "ME"))
+
+
 def _last_revision(rows: DataFrame, month: Sequence[str]) -> DataFrame:
     last = F.max("revision").over(Window.partitionBy(*month))
     return rows.withColumn("_last", last).where("revision = _last").drop("_last")

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from capweave.functions.dates import Day
-from capweave.indices.refresh import MarketIndexStore
-from capweave.plans.inputs import EXTRACT_START
+from capweave.indices.refresh import MarketIndexStore, restatements
+from capweave.plans.inputs import EXTRACT_END, EXTRACT_START
 from capweave.securities import updates
 from capweave.sources.layered import UpsertTable, layered_path
 from capweave.sources.scratch import scratch_folder
@@ -62,6 +62,21 @@ def price_revision_log(
     return updates.revisions(table, since)
 
 
+def index_restatements(
+    spark: SparkSession, source_dir: str, data_dir: str | None = None, as_of: Day = EXTRACT_END
+) -> DataFrame:
+    """Repeat the market indices on an earlier version of the prices, and show what was restated.
+
+    That version has the deliveries issued up to the end of the month of ``as_of``. One row per date
+    in the months that later deliveries affect, with both returns and the number of securities then
+    and now. It tells whoever published figures at the time whether they still stand.
+    """
+    table = _stored_prices(spark, source_dir, data_dir, "monthly_prices")
+    updates.publish_months(table, read_source(spark, source_dir, "msf_updates"))
+    lookups = (read_source(spark, source_dir, name) for name in ("msenames", "msedelist"))
+    return restatements(table, updates.version_of_month(table, as_of), *lookups)
+
+
 def incremental_index_refresh(
     spark: SparkSession,
     source_dir: str,

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capweave.functions import caps, stats
-from capweave.functions.periods import period_ordinal
-from capweave.sources.layered import UpsertTable, winners
+from capweave.functions.dates import Day, as_date
+from capweave.functions.periods import first_day_of_month, period_ordinal
+from capweave.sources.layered import Snapshot, UpsertTable, winners
 from capweave.sources.layers import Layer
 from capweave.sources.schemas import PRICE_DELIVERIES, PRICES
 
@@ -80,6 +81,14 @@ def publish_months(table: UpsertTable, deliveries: DataFrame, hold_back: int = 0
         table.commit(layer, label=month)
 
 
+def version_of_month(table: UpsertTable, day: Day) -> int:
+    """The last version that ``publish_months`` made up to a day's month, or else the history."""
+    for snapshot in map(Snapshot.of, reversed(table.log)):
+        if snapshot.label is None or first_day_of_month(snapshot.label) <= as_date(day):
+            return snapshot.version
+    raise LookupError(f"{table.log.path} has no version as early as {day}")
+
+
 def revisions(table: UpsertTable, since: int = 0) -> DataFrame:
     """What each version after ``since`` changed, with one row per version, security and date.
 

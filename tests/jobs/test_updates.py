@@ -5,20 +5,22 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from capweave.indices.refresh import MarketIndexStore
+from capweave.indices.refresh import MarketIndexStore, restatements
 from capweave.plans.catalog import sql_statement
 from capweave.plans.market.jobs import equal_weighted_index, value_weighted_index
 from capweave.plans.updates.jobs import incremental_index_refresh, price_updates_upsert
 from capweave.securities import updates
 from capweave.sources.layered import LayeredTable
-from capweave.sources.schemas import DELISTINGS, NAMES, PRICES
+from capweave.sources.schemas import DELISTINGS, NAMES, PRICE_DELIVERIES, PRICES
 from capweave.sources.tables import read_source, table_path
 from tests.awkward import awkward_tables
 from tests.support import (
     Stopped,
     assert_matches_statement,
     assert_rows,
+    day,
     duck,
+    physical_plan,
     stop_at_call,
     table,
     write_sources,
@@ -76,6 +78,33 @@ def test_only_the_changed_month_and_the_next_are_recomputed(store, prices):
     assert [row.vwretd for row in store.load().orderBy("date").collect()] == [0.1, 0.5, 0.5, 0.1]
 
 
+def test_restatements_cover_what_came_after_a_month(spark, store, prices, tmp_path):
+    def delivery(update_id, issued, date, **values):
+        stamp = {"update_id": update_id, "issued_at": f"{issued}T12:00", "withdrawn": not values}
+        return {**stamp, "permno": 1, "date": date, "shrout": 1, **values}
+
+    arrived = [
+        delivery(1, "2000-04-30", MONTHS[1], ret=0.2, altprc=1),
+        delivery(2, "2000-06-01", MONTHS[1], ret=0.5, altprc=None),
+        delivery(3, "2000-07-01", MONTHS[4]),
+    ]
+    versions = updates.price_table(spark, str(tmp_path / "prices"))
+    updates.load_history(versions, prices)
+    updates.publish_months(versions, table(spark, PRICE_DELIVERIES, arrived))
+    days = ["2000-03-31", "2000-04-01", "2000-05-31", "2000-06-01", "2030-01-01"]
+    assert [updates.version_of_month(versions, one) for one in days] == [0, 1, 1, 2, 3]
+
+    restated = restatements(versions, 1, store.names, store.delistings)
+    assert "1999-11-01" in physical_plan(restated)
+    expected = [
+        (day(MONTHS[1]), 0.2, 0.5, 0.3, 0.2, 0.5, 0.3, 1, 1, 0),
+        (day(MONTHS[2]), 0.1, None, None, 0.1, 0.1, 0.0, 1, 1, 0),
+        (day(MONTHS[4]), 0.1, None, None, 0.1, None, None, 1, None, None),
+    ]
+    assert_rows(restated, expected)
+    assert restatements(versions, 3, store.names, store.delistings).isEmpty()
+
+
 def test_withdrawing_the_earliest_months_moves_the_first_date(store, prices):
     store.refresh(prices.where("year(date) = 2000"), changes=prices.where("year(date) = 1999"))
     assert_rows(store.load().selectExpr("string(date)"), [(MONTHS[3],), (MONTHS[4],)])
