@@ -31,6 +31,8 @@ class Hashing:
 
     A window reaches ``half_width`` times the radius to either side. A vector on the radius stays
     below the collision threshold with the chance ``miss_rate``, and nearer ones far less often.
+    Windows are widened by the factor ``growth`` at least. For a smaller step of the radius they
+    stay, and the threshold falls so as to keep that chance.
     """
 
     projections: int = 320
@@ -39,17 +41,16 @@ class Hashing:
     growth: float = 1.07
     seed: int = 0
 
-    @property
-    def collision_threshold(self) -> int:
-        """In how many windows a vector must fall to be verified."""
-        hit = 2 * NormalDist().cdf(self.half_width) - 1
+    def collision_threshold(self, radius: float, reach: float) -> int:
+        """In how many windows of that reach a vector must fall to be verified."""
+        hit = 2 * NormalDist().cdf(reach / radius) - 1
         collisions = NormalDist(self.projections * hit, (self.projections * hit * (1 - hit)) ** 0.5)
         return math.floor(collisions.inv_cdf(self.miss_rate))
 
-    def next_radius(self, radius: float, collisions: int) -> float:
+    def next_radius(self, radius: float, reach: float, collisions: int) -> float:
         """Grow past the distance at which a vector is expected to have that many collisions."""
         spread = NormalDist().inv_cdf(0.5 + 0.5 * (collisions + 0.5) / (self.projections + 1))
-        return radius * self.growth * min(max(self.half_width / spread, 1.0), _FASTEST_GROWTH)
+        return self.growth * min(max(reach / spread, radius), _FASTEST_GROWTH * radius)
 
 
 class SortedProjections:
@@ -95,13 +96,14 @@ class Windows:
     def __init__(self, arrays: SortedProjections, centres: np.ndarray) -> None:
         self._arrays, self._centres = arrays, centres
         self._inside = np.zeros((len(centres), math.ceil(arrays.size / 64)), "<u8")
-        self.collisions = np.zeros(arrays.size, np.uint16)
+        self.reach, self.collisions = 0.0, np.zeros(arrays.size, np.uint16)
 
     def widen(self, reach: float) -> None:
         """Move both ends out to this distance from the centre, and count the entries passed."""
         added = self._arrays.between(self._centres - reach, self._centres + reach)
         added ^= self._inside
         self._inside |= added
+        self.reach = reach
         self.collisions += _bit_counts(added)[: self._arrays.size]
 
 
@@ -128,7 +130,6 @@ class CollisionIndex:
         generator = np.random.default_rng(hashing.seed)
         self._directions = generator.standard_normal((hashing.projections, lifted.shape[1]))
         self._arrays = SortedProjections(self._directions @ lifted.T)
-        self._threshold = hashing.collision_threshold
         self.verified = 0
 
     def search(
@@ -156,26 +157,28 @@ class CollisionIndex:
     def _finish(self, search: _Search, k: int, farthest: float) -> None:
         """Widen the windows, and verify the vectors as they pass the threshold."""
         windows = Windows(self._arrays, self._directions[:, :-1] @ (search.query / search.norm))
-        candidates = search.unverified.copy()
+        hashing, candidates = self._hashing, search.unverified.copy()
         needed = min(k, np.count_nonzero(candidates))
         while needed:
-            windows.widen(self._hashing.half_width * search.radius)
-            frequent = search.unverified & (windows.collisions >= self._threshold)
+            if (reach := hashing.half_width * search.radius) > hashing.growth * windows.reach:
+                windows.widen(reach)
+            threshold = hashing.collision_threshold(search.radius, windows.reach)
+            frequent = search.unverified & (windows.collisions >= threshold)
             self._verify(search, np.flatnonzero(frequent), k)
             if len(search.best) == needed:
                 farthest = min(farthest, self._distance(search.scores[-1], search.norm))
             if farthest <= search.radius:
                 return
             count = np.partition(windows.collisions[candidates].astype(np.int32), -needed)[-needed]
-            search.radius = min(self._hashing.next_radius(search.radius, int(count)), farthest)
+            wider = hashing.next_radius(search.radius, windows.reach, int(count))
+            search.radius = min(wider, farthest)
 
     def _verify(self, search: _Search, rows: np.ndarray, k: int) -> None:
         self.verified += len(rows)
         search.unverified[rows] = False
         # A matrix product may round equal vectors differently, which would break their tie.
-        products = self._vectors.take(rows, axis=0)
-        products *= search.query
-        scores = np.append(search.scores, products.sum(axis=1))
+        products = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), search.query)
+        scores = np.append(search.scores, products)
         rows = np.append(search.best, rows)
         if len(rows) > k:
             in_reach = ~(scores < np.partition(scores, -k)[-k])

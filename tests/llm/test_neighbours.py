@@ -96,6 +96,25 @@ def test_widening_adds_up_to_the_collisions_of_the_whole_windows(size):
         assert (windows.collisions == exact if size <= 128 else windows.collisions >= exact).all()
 
 
+@pytest.mark.parametrize("shortfall", [1.0, Hashing().growth])
+def test_the_threshold_keeps_the_miss_rate_in_windows_that_fall_short(shortfall):
+    hashing, radius = Hashing(), 0.9
+    reach = hashing.half_width * radius / shortfall
+    offsets = np.random.default_rng(6).normal(0, radius, (10_000, hashing.projections))
+    missed = (np.abs(offsets) <= reach).sum(axis=1) < hashing.collision_threshold(radius, reach)
+    assert hashing.miss_rate / 2 < missed.mean() <= hashing.miss_rate
+
+
+@pytest.mark.parametrize("length", [1, 2, 7, 64, 301])
+def test_equal_vectors_get_equal_scores_in_blocks_of_any_size(length):
+    vector, query = np.random.default_rng(length).standard_normal((2, 1, length))
+    scores = set()
+    for size in (1, 2, 3, 50, 400):
+        index = CollisionIndex(np.arange(size), vector.repeat(size, axis=0), Hashing())
+        scores.update(next(index.search(np.array([-1]), query, size))[2])
+    assert len(scores) == 1
+
+
 def test_a_floor_spares_verifications_and_loses_nothing_above_it():
     points = cloud("sphere", 4000, np.random.default_rng(4))
     ids, scores = np.arange(50), points[:50] @ points[50:].T
