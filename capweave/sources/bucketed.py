@@ -102,6 +102,10 @@ class BucketedStore:
             tables[name] = layout.open(self.spark, path, table["columns"])
         return tables
 
+    def obsolete_folders(self, keep: int = 1) -> list[str]:
+        """What the latest ``keep`` versions do not need, for the owner to remove between writes."""
+        return self.log.folders_besides(note["folder"] for note in self.log.last(keep))
+
 
 def declared_columns(schema: StructType) -> str:
     """A schema as the column list of a table in SQL."""

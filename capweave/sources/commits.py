@@ -48,6 +48,10 @@ class CommitLog(Sequence[Note]):
         count = len(self)
         return self[count - 1] if count else None
 
+    def last(self, count: int) -> list[Note]:
+        """So many of the latest notes, oldest first, and never without the one readers go by."""
+        return [self[number] for number in range(len(self))[-max(count, 1) :]]
+
     def folder(self, name: str) -> str:
         """The path of a folder. Notes hold only names, so a table can be copied or moved."""
         return f"{self.path}/data/{name}"

@@ -179,8 +179,7 @@ def restore_table(spark: SparkSession, folder: str, name: str, version: int) ->
 def obsolete_folders(spark: SparkSession, folder: str, name: str, keep: int = 1) -> list[str]:
     """What the latest ``keep`` versions do not need, for the owner to remove between writes."""
     versions = table_versions(spark, folder, name)
-    kept = range(len(versions))[-max(keep, 1) :]
-    return versions.folders_besides(versions[number]["folder"] for number in kept)
+    return versions.folders_besides(note["folder"] for note in versions.last(keep))
 
 
 def load_dates(

@@ -81,6 +81,15 @@ def test_a_failed_rebuild_leaves_all_earlier_tables(sources, store):
         assert_rows(rows, sources[name])
 
 
+def test_only_versions_that_are_not_kept_are_obsolete(spark, tmp_path):
+    versions = BucketedStore(spark, str(tmp_path))
+    assert versions.obsolete_folders() == []
+    for size in (1, 2):
+        versions.replace({"ids": spark.range(size)}, "id", {}, buckets=1)
+    first = versions.log.folder(versions.log[0]["folder"])
+    assert [versions.obsolete_folders(keep) for keep in (0, 1, 2)] == [[first], [first], []]
+
+
 def test_the_histories_are_derived_without_any_exchange(spark, awkward_dir):
     assert "Exchange" not in physical_plan(security_history_store(spark, awkward_dir))
 
