@@ -64,7 +64,9 @@ def with_book_values(
     books = _account_spells(standard_accounts(accounts), first_day, last_day).withColumnsRenamed(
         {"first_day": "books_from", "last_day": "books_to"}
     )
-    spells = owners.join(books, ["gvkey", "year"], "left").select(
+    # Spark sizes the yearly pieces by the accounts' file, a small fraction of what they grow to,
+    # and would broadcast them even when they are too large for that.
+    spells = owners.join(books.hint("merge"), ["gvkey", "year"], "left").select(
         "permno",
         F.greatest("first_day", "books_from").alias("first_day"),
         F.least("last_day", "books_to").alias("last_day"),
