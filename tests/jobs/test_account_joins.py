@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
+from capweave.indices import factors
+from capweave.plans.market.jobs import size_value_factors
 from capweave.plans.securities.jobs import linked_fundamentals_panel
 from capweave.session import session_settings
 from tests.support import assert_matches_statement, duck, physical_plan, write_sources
@@ -44,3 +47,11 @@ def test_the_linked_panel_does_not_broadcast_accounts(spark, old_accounts_dir):
     linked = linked_fundamentals_panel(spark, old_accounts_dir)
     assert joins_by_company(linked) == ["SortMergeJoin"]
     assert_matches_statement(linked, "linked_fundamentals_panel", duck(old_accounts_dir))
+
+
+def test_forming_portfolios_does_not_broadcast_accounts(spark, old_accounts_dir):
+    with mock.patch.object(factors, "materialize", wraps=factors.materialize) as materialize:
+        premiums = size_value_factors(spark, old_accounts_dir)
+    steps = [*(call.args[0] for call in materialize.call_args_list), premiums]
+    assert [join for step in steps for join in joins_by_company(step)] == ["SortMergeJoin"]
+    assert_matches_statement(premiums, "size_value_factors", duck(old_accounts_dir))
