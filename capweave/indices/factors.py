@@ -56,7 +56,10 @@ def size_value_groups(linked_panel: DataFrame) -> DataFrame:
 def size_value_factors(panel: DataFrame, groups: DataFrame) -> DataFrame:
     """Per date, the six returns weighted by last month's cap, and both premiums."""
     weighted = with_prior_cap(panel)
-    rows = join_spells(weighted, groups, ["permno"], "first_day", "last_day", how="inner")
+    # There is a spell per security and year. Spark sizes them by the compressed file of their
+    # figures, and would broadcast them even when they are many times too large for that.
+    spells = groups.hint("merge")
+    rows = join_spells(weighted, spells, ["permno"], "first_day", "last_day", how="inner")
 
     def portfolio(size: str, value: str) -> Column:
         held = (F.col("size") == size) & (F.col("value") == value)

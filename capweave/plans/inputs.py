@@ -40,6 +40,18 @@ def panel(
     return build_panel(*panel_sources(spark, source_dir, start, end), share_codes)
 
 
+def panel_by_security(
+    spark: SparkSession, source_dir: str, start: Day = EXTRACT_START, end: Day = EXTRACT_END
+) -> DataFrame:
+    """``panel`` for a job that shuffles the prices by security anyway.
+
+    Names and delistings are merged in after that shuffle. Broadcasting them would save nothing,
+    and would take memory that grows with the number of securities.
+    """
+    prices, names, delistings = panel_sources(spark, source_dir, start, end)
+    return build_panel(prices, names.hint("merge"), delistings.hint("merge"))
+
+
 def benchmark(
     spark: SparkSession, source_dir: str, start: Day = EXTRACT_START, end: Day = EXTRACT_END
 ) -> DataFrame:

@@ -124,7 +124,8 @@ def size_value_factors(
     One row per date. Book values are half a year old at formation, so they were public by then.
     """
     groups = factors.size_value_groups(linked_fundamentals_panel(spark, source_dir, start, end))
-    return factors.size_value_factors(inputs.panel(spark, source_dir, start, end), groups)
+    panel = inputs.panel_by_security(spark, source_dir, start, end)
+    return factors.size_value_factors(panel, groups)
 
 
 def cross_section_return_bands(

@@ -117,7 +117,7 @@ def linked_fundamentals_panel(
     One row per panel row. Accounts count from their fiscal year end, however old they grow.
     """
     linked = companies.with_book_values(
-        inputs.panel(spark, source_dir, start, end),
+        inputs.panel_by_security(spark, source_dir, start, end),
         read_source(spark, source_dir, "company_links"),
         read_source(spark, source_dir, "funda"),
         month_before(start),

@@ -75,7 +75,7 @@ def with_book_values(
         "book_equity",
     )
     real = spells.where("first_day <= last_day")
-    linked = join_spells(panel, real, ["permno"], "first_day", "last_day")
+    linked = join_spells(panel, real.hint("merge"), ["permno"], "first_day", "last_day")
     ratio = F.try_divide("book_equity", "market_cap")
     return linked.drop("first_day", "last_day").withColumn("book_to_market", ratio)
 
