price_table_versions: compact without reshuffling untouched rows

Symptom: Compacting a few deliveries into the price table read the whole table twice and shuffled all of it.
Evidence: The range shuffle ran the merge once for its bounds and once for the rows, 2,827,480 stored rows each time, and wrote 170 MB although those rows already lay in order.
Fix: When one layer holds most of the rows, its untouched rows are copied as they lie; only the merged rows are shuffled, and are added as a sorted run in files of their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 643 -> 552 s, shuffle 3.68 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 3.84 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2403 -> 1832 s, shuffle 22.09 -> 12.41 GB, spill 0.00 -> 0.00 GB, read 33.01 -> 23.27 GB, longest task 38 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 648 -> 527 s, shuffle 3.59 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 3.81 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -150,7 +150,8 @@ class LayeredTable:
     def compact(self) -> None:
         """Rewrite the latest version as one layer. Its number and every version's rows stay.
 
-        Others may go on appending meanwhile.
+        Others may go on appending meanwhile. Of a layer that holds most of the rows, those that no
+        other layer touches are copied in their order; only the rest is shuffled and sorted.
         """
         self._compact(self.snapshot().layers)
 
@@ -165,7 +166,12 @@ class LayeredTable:
     def _compact(self, layers: Sequence[Layer]) -> None:
         if len(layers) < 2:
             return
-        written = self._write(self._merged(layers).withColumn(PART, F.lit(0))).values()
+        largest, *others = sorted(layers, key=lambda layer: -layer.rows)
+        if self.merge and largest.rows > sum(layer.rows for layer in others):
+            untouched, merged = self._merge_touched(largest, others)
+        else:
+            untouched, merged = None, self._merged(layers)
+        written = self._write(merged.withColumn(PART, F.lit(0)), untouched).values()
 
         def following(latest: Snapshot) -> Snapshot:
             if not set(layers) <= set(latest.layers):
@@ -179,17 +185,22 @@ class LayeredTable:
     def _change(self, following: Callable[[Snapshot], Snapshot]) -> None:
         self.log.commit(lambda note: asdict(following(Snapshot.of(note))))
 
-    def _write(self, rows: DataFrame) -> dict[int, Layer]:
+    def _write(self, rows: DataFrame, in_order: DataFrame | None = None) -> dict[int, Layer]:
         typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
         rows = rows.select(*typed, F.col(PART).cast("long"))
-        return layer_files.write_layers(self.log, rows, self.key, self.file_rows)
+        return layer_files.write_layers(self.log, rows, self.key, self.file_rows, in_order)
 
     def _merged(self, layers: Sequence[Layer]) -> DataFrame:
         if self.merge is None or len(layers) < 2:
             return self._scan(layers)
         largest, *others = sorted(layers, key=lambda layer: -layer.rows)
-        untouched, touched = self._split(largest, others)
-        return untouched.unionByName(self.merge(touched.union(self._scan(others)), self.key))
+        untouched, merged = self._merge_touched(largest, others)
+        return untouched.unionByName(merged)
+
+    def _merge_touched(self, base: Layer, others: Sequence[Layer]) -> tuple[DataFrame, DataFrame]:
+        """The rows of ``base`` that need no merging, and all other rows, merged."""
+        untouched, touched = self._split(base, others)
+        return untouched, self.merge(touched.union(self._scan(others)), self.key)
 
     def _split(self, base: Layer, others: Sequence[Layer]) -> tuple[DataFrame, DataFrame]:
         """The rows whose key surely is in no other layer, which need no shuffle, and the rest."""

@@ -1,4 +1,4 @@
-"""Layers: folders of Parquet files that are sorted by a key, with each file's range of keys."""
+"""Layers: folders of Parquet files in runs sorted by a key, with each file's range of keys."""
 
 from __future__ import annotations
 
@@ -39,17 +39,28 @@ class Layer(NamedTuple):
 
 
 def write_layers(
-    log: CommitLog, rows: DataFrame, key: Sequence[str], file_rows: int
+    log: CommitLog,
+    rows: DataFrame,
+    key: Sequence[str],
+    file_rows: int,
+    in_order: DataFrame | None = None,
 ) -> dict[int, Layer]:
     """Write a layer for each ``PART`` that has rows, in one job. Readers do not see them yet.
 
     All key columns divide the rows among tasks, so a first one that is hot is split too. The ranges
     pass through the driver, one row for each file, as any listing of a table does.
+
+    Rows that come ``in_order`` from another layer are copied as they lie, with no shuffle or sort.
+    They make up a single layer together with ``rows``.
     """
     order = [PART, *key]
+    arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     with log.draft() as draft:
-        writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write
-        writer.option("maxRecordsPerFile", file_rows).partitionBy(PART).parquet(log.folder(draft))
+        if in_order is None:
+            writer, target = arranged.write.partitionBy(PART), draft
+        else:
+            writer, target = in_order.unionByName(arranged.drop(PART)).write, f"{draft}/{PART}=0"
+        writer.option("maxRecordsPerFile", file_rows).parquet(log.folder(target))
 
         by_part = defaultdict(list)
         written = log.spark.read.schema(rows.schema).parquet(log.folder(draft))

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import math
 import random
+from itertools import pairwise
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 from capweave.sources import files, layered, layers
 from capweave.sources.layered import LayeredTable, UpsertTable, layers_due
 from capweave.sources.layers import Layer
-from tests.support import Stopped, assert_rows, physical_plan, stop_at_call, table
+from tests.support import Stopped, assert_rows, physical_plan, rows_moved, stop_at_call, table
 
 SCHEMA = "id bigint, age int"
 
@@ -125,6 +127,31 @@ def test_rows_that_no_change_touches_are_not_shuffled(spark, ages):
     assert_rows(ages.read().groupBy("age").count(), [(0, 49_500), (1, 500)])
 
 
+def test_compaction_copies_untouched_rows_in_order_without_a_shuffle(spark, ages):
+    ages.replace(spark.range(50_000).selectExpr("id", "0 AS age"))
+    ages.append(spark.range(0, 50_100, 100).selectExpr("id", "1 AS age"))
+    with rows_moved(spark) as moved:
+        ages.compact()
+    assert 501 < moved["shuffled"] < 5_000
+    assert_rows(ages.read().groupBy("age").count(), [(0, 49_500), (1, 501)])
+
+    [layer] = ages.snapshot().layers
+    assert (layer.rows, layer.low, layer.high) == (50_001, 0, 50_000)
+    parts = Path(ages.log.folder(layer.folder)).glob("*.parquet")
+    ids = [pq.read_table(part)["id"].to_pylist() for part in parts]
+    assert sum(one > following for run in ids for one, following in pairwise(run)) < 8
+
+
+@pytest.mark.parametrize("changed", [[(1, None), (2, 5)], [(1, 1), (2, 1), (3, 1)]])
+def test_compaction_merges_copies_and_nulls_as_a_reader_does(spark, ages, changed):
+    ages.replace(table(spark, SCHEMA, [(1, 0), (1, 0), (2, None), (9, None), (9, None)]))
+    ages.append(table(spark, SCHEMA, changed * 2))
+    before = ages.read().collect()
+    ages.compact()
+    assert len(ages.snapshot().layers) == 1 and before.count((9, None)) == 2
+    assert_rows(ages.read(), before)
+
+
 def test_equal_batches_with_late_copies_read_and_write_equal_amounts(spark, ledger):
     read, written = [], []
     for batch in range(20):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import math
+import uuid
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -107,6 +109,24 @@ def lose_half_of_every_shuffle(spark) -> int:
     return lost
 
 
+@contextmanager
+def rows_moved(spark):
+    """Count the rows that the jobs of a block have ``read`` from files and ``shuffled``."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if tracker.getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def physical_plan(df) -> str:
     """The plan that Spark would start with, as text."""
     return df._jdf.queryExecution().executedPlan().toString()
