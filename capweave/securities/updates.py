price_table_versions: read untouched rows once for all versions

Symptom: The report scanned the whole price table twice, once as the history and once as the compacted latest version.
Evidence: Its last scan stage took in 5,895,559 rows for a table of 2,853,876, although a row that no delivery touches is the same in every version.
Fix: The latest version is still read whole, and its untouched rows now count for the earlier versions too. Of the earlier layers, only the range that deliveries reach is read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 643 -> 552 s, shuffle 3.68 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 3.84 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2403 -> 1832 s, shuffle 22.09 -> 12.41 GB, spill 0.00 -> 0.00 GB, read 33.01 -> 23.27 GB, longest task 38 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 648 -> 527 s, shuffle 3.59 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 3.81 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -120,13 +120,15 @@ def revisions(table: UpsertTable, since: int = 0) -> DataFrame:
 def version_report(table: UpsertTable) -> DataFrame:
     """Per version and date: its standing rows, the delivered ones, their mean return and total cap.
 
-    A row is read once for all the earlier versions that show it, and is added up with the others of
-    the same lifetime before those sums are handed to each version.
+    The latest version is read whole, and its untouched rows count for the earlier versions too. Of
+    those, only the rows of changed keys are read. Rows of the same lifetime are added up before
+    the sums are handed to each version.
     """
     latest = table.snapshot().version
-    earlier = table.history().where(F.col("first_version") < latest)
+    earlier = table.history(touched_only=True).where(F.col("first_version") < latest)
     earlier = earlier.withColumn("last_version", F.least("last_version", F.lit(latest - 1)))
-    now = table.read().withColumns(dict.fromkeys(["first_version", "last_version"], F.lit(latest)))
+    first = F.coalesce(table.untouched_since(), F.lit(latest))
+    now = table.read().withColumns({"first_version": first, "last_version": F.lit(latest)})
     standing = earlier.unionByName(now).where("NOT withdrawn")
     by_lifetime = standing.groupBy("date", "first_version", "last_version").agg(
         F.expr("count(*) AS n_rows"),

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -204,11 +204,15 @@ class LayeredTable:
 
     def _split(self, base: Layer, others: Sequence[Layer]) -> tuple[DataFrame, DataFrame]:
         """The rows whose key surely is in no other layer, which need no shuffle, and the rest."""
-        keys, n_keys = self._scan(others).select(*self.key), sum(layer.rows for layer in others)
-        near = layer_files.in_ranges(self.schema[self.key[0]], [layer_files.extent(others)])
-        touched, rows = near & might_match(keys, self.key, n_keys), self._scan([base])
+        touched, rows = self._touched_by(others), self._scan([base])
         return rows.where(~touched), rows.where(touched)
 
+    def _touched_by(self, layers: Sequence[Layer]) -> Column:
+        """True for every key of these layers, and for few others."""
+        keys, n_keys = self._scan(layers).select(*self.key), sum(layer.rows for layer in layers)
+        near = layer_files.in_ranges(self.schema[self.key[0]], [layer_files.extent(layers)])
+        return near & might_match(keys, self.key, n_keys)
+
     def _scan(self, layers: Sequence[Layer]) -> DataFrame:
         return self._open([self.log.folder(layer.folder) for layer in layers])
 
@@ -230,13 +234,26 @@ class UpsertTable(LayeredTable):
         super().__init__(spark, path, schema, key, lambda rows, by: winners(rows, by, precedence))
         self.precedence = precedence
 
-    def history(self, since: int | None = None) -> DataFrame:
+    def history(self, since: int | None = None, touched_only: bool = False) -> DataFrame:
         """All versions from ``since`` on, by default from the last ``replace``, in one pass.
 
         Every row that they show comes once, with its ``first_version`` and ``last_version`` among
         them. Only what those versions need is read, so the folders of earlier ones may be gone.
+        ``touched_only`` spares reading the rows for which ``untouched_since`` gives a version.
         """
-        return self._lifetimes(since).drop("_replaced")
+        rows = self._lifetimes(since)
+        return (rows.where("_touched") if touched_only else rows).drop("_replaced", "_touched")
+
+    def untouched_since(self, since: int | None = None) -> Column:
+        """For a row of the latest version, its ``first_version`` in ``history``.
+
+        It is null if the row's key may have had other rows, which only ``history`` can tell.
+        """
+        layers = _first_versions(self._versions_from(since))
+        if len(layers) < 2:
+            return F.lit(max(layers.values(), default=0))
+        largest, *others = sorted(layers, key=lambda layer: -layer.rows)
+        return F.when(~self._touched_by(others), layers[largest])
 
     def changes(self, since: int) -> DataFrame:
         """Each row that a version after ``since`` began to show, and the one whose place it took.
@@ -252,11 +269,13 @@ class UpsertTable(LayeredTable):
         )
 
     def _lifetimes(self, since: int | None) -> DataFrame:
-        start, *later = versions = self._versions_from(since)
-        last = F.lit(versions[-1].version)
-        unrivalled = {"last_version": last, "_replaced": F.lit(None).cast(self.schema)}
-        layers = dict.fromkeys(start.layers, start.version)
-        layers |= {one.added: one.version for one in later if one.added}
+        versions = self._versions_from(since)
+        layers, last = _first_versions(versions), F.lit(versions[-1].version)
+        unrivalled = {
+            "last_version": last,
+            "_replaced": F.lit(None).cast(self.schema),
+            "_touched": F.lit(False),
+        }
         if len(layers) < 2:
             first = F.lit(max(layers.values(), default=0))
             return self._scan([*layers]).withColumns({"first_version": first, **unrivalled})
@@ -275,6 +294,7 @@ class UpsertTable(LayeredTable):
         neighbours = {
             "last_version": F.coalesce(F.lead("first_version").over(by_age) - 1, last),
             "_replaced": F.lag(F.struct(*self.schema.names)).over(by_age),
+            "_touched": F.lit(True),
         }
         return untouched.withColumns(unrivalled).unionByName(shown.withColumns(neighbours))
 
@@ -319,3 +339,10 @@ def layers_due(layers: Sequence[Layer]) -> Sequence[Layer]:
         if layers[at].rows <= sum(layer.rows for layer in layers[at + 1 :]):
             return layers[at:]
     return ()
+
+
+def _first_versions(versions: Sequence[Snapshot]) -> dict[Layer, int]:
+    """The layers that make up these consecutive versions, each with the first that has it."""
+    start, *later = versions
+    layers = dict.fromkeys(start.layers, start.version)
+    return layers | {one.added: one.version for one in later if one.added}
