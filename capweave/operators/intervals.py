linked_fundamentals_panel: match links and accounts by decade

Symptom: Links and accounts caused 30 of the 71 MB shuffled, although they are a small part of the input.
Evidence: Both were cut at every new year before they met: 117,257 accounts became 936,032 pieces (15 MB), and 124,950 link pieces went through three shuffles.
Fix: Both are cut by decade instead. Only a security with more than 1,000 links is still settled year by year, which keeps its task as small as before. No table is broadcast; those securities are found with a Bloom filter of 20 KB.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 273 -> 252 s, shuffle 0.76 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.18 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 636 -> 632 MB; at 6 GB of input CPU 704 -> 592 s, shuffle 4.57 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.07 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 822 -> 709 MB; with hot keys, at 1 GB of input CPU 300 -> 264 s, shuffle 0.76 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 636 -> 632 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capweave.functions.columns import ColumnOrName, all_of, named, record, rows_of
@@ -107,14 +107,20 @@ def resolve_overlaps(
     return pieces.where("_rank IS NOT NULL").select(*spells.columns)
 
 
-def split_by_year(spells: DataFrame, start: str, end: str, name: str = "year") -> DataFrame:
-    """Cut spells at each new year, and add the year of each piece."""
+def split_by_year(
+    spells: DataFrame, start: str, end: str, name: str = "year", years: int | Column = 1
+) -> DataFrame:
+    """Cut spells into periods of so many ``years``, and add the first year of each piece's period.
+
+    Periods begin with the years that are multiples of their length, so 10 gives calendar decades.
+    """
     usable = spells.where(F.col(start) <= F.col(end))
-    yearly = usable.withColumn(name, F.explode(F.sequence(F.year(start), F.year(end))))
+    first = F.year(start) - F.pmod(F.year(start), F.lit(years))
+    yearly = usable.withColumn(name, F.explode(F.sequence(first, F.year(end), F.lit(years))))
     return yearly.withColumns(
         {
             start: F.greatest(start, F.make_date(name, F.lit(1), F.lit(1))),
-            end: F.least(end, F.make_date(name, F.lit(12), F.lit(31))),
+            end: F.least(end, F.make_date(F.col(name) + years - 1, F.lit(12), F.lit(31))),
         }
     )
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capweave.functions import caps
+from capweave.functions.bloom import might_match
 from capweave.functions.columns import record, rows_of
 from capweave.functions.dates import Day, date_literal
 from capweave.functions.series import is_first, so_far, timeline
@@ -19,6 +20,10 @@ STANDARD_LAYOUT = "indfmt = 'INDL' AND consol = 'C' AND datafmt = 'STD'"
 # Link types starting with L are researched links; C and P mark a company's primary security.
 USABLE_LINK = "startswith(linktype, 'L') AND linkprim IN ('C', 'P')"
 ACCOUNTS_UNIT = 1_000_000
+# Links and accounts meet by company and decade, so a link is compared with few accounts.
+DECADE_YEARS = 10
+# A security with more links than this is crowded. Their filter is sized for so many securities.
+CROWDED_LINKS, CROWDED_SECURITIES = 1_000, 10_000
 
 
 def standard_accounts(accounts: DataFrame) -> DataFrame:
@@ -64,8 +69,8 @@ def with_book_values(
     books = _account_spells(standard_accounts(accounts), first_day, last_day).withColumnsRenamed(
         {"first_day": "books_from", "last_day": "books_to"}
     )
-    # Spark sizes the yearly pieces by the accounts' file, a small fraction of what they grow to,
-    # and would broadcast them even when they are too large for that.
+    # Spark sizes the pieces by the accounts' file, a small fraction of what they grow to, and
+    # would broadcast them even when they are too large for that.
     spells = owners.join(books.hint("merge"), ["gvkey", "year"], "left").select(
         "permno",
         F.greatest("first_day", "books_from").alias("first_day"),
@@ -101,22 +106,23 @@ def _ties(rows: DataFrame, identifier: str) -> DataFrame:
     return pairs.selectExpr("permno", f"concat('{identifier} ', {identifier}) AS company")
 
 
-def _yearly_pieces(spells: DataFrame, first_day: Day, last_day: Day) -> DataFrame:
-    """Clip spells to the span, closing open ends, and cut them at each new year."""
+def _pieces(spells: DataFrame, first_day: Day, last_day: Day, years: int | Column) -> DataFrame:
+    """Clip spells to the span, closing open ends, and cut them into periods of ``years``."""
     clipped = spells.dropna(subset="first_day").withColumns(
         {
             "first_day": F.greatest("first_day", date_literal(first_day)),
             "last_day": F.least("last_day", date_literal(last_day)),
         }
     )
-    return split_by_year(clipped, "first_day", "last_day")
+    return split_by_year(clipped, "first_day", "last_day", years=years)
 
 
 def _owner_spells(links: DataFrame, first_day: Day, last_day: Day) -> DataFrame:
     """The one company a security belongs to on each day: primary, newest link, smallest key.
 
-    Within a year most pieces share their bounds, and only the best of those is kept. That bounds
-    the pieces to be compared even if one security has most of the links.
+    Each piece lies in the decade that begins with ``year``. A crowded security's links are cut by
+    single years. Within a year most pieces share their bounds, and only the best of those is kept.
+    That bounds the pieces to be compared even if one security has most of the links.
     """
     claim = record(secondary=F.col("linkprim") != "P", age=-F.unix_date("linkdt"), gvkey="gvkey")
     claims = links.dropna(subset="permno").select(
@@ -125,11 +131,14 @@ def _owner_spells(links: DataFrame, first_day: Day, last_day: Day) -> DataFrame:
         F.col("linkenddt").alias("last_day"),
         claim.alias("claim"),
     )
-    pieces = _yearly_pieces(claims, first_day, last_day)
+    crowded = claims.groupBy("permno").count().where(F.col("count") > CROWDED_LINKS).drop("count")
+    years = F.when(might_match(crowded, ["permno"], CROWDED_SECURITIES), 1).otherwise(DECADE_YEARS)
+    pieces = _pieces(claims.withColumn("years", years), first_day, last_day, F.col("years"))
     alike = pieces.groupBy("permno", "year", "first_day", "last_day")
     best = alike.agg(F.min("claim").alias("claim"))
     settled = resolve_overlaps(best, ["permno", "year"], "first_day", "last_day", ["claim"])
-    return settled.withColumn("gvkey", F.col("claim.gvkey")).drop("claim")
+    decade = F.col("year") - F.pmod("year", F.lit(DECADE_YEARS))
+    return settled.withColumns({"gvkey": F.col("claim.gvkey"), "year": decade}).drop("claim")
 
 
 def _account_spells(accounts: DataFrame, first_day: Day, last_day: Day) -> DataFrame:
@@ -151,4 +160,5 @@ def _account_spells(accounts: DataFrame, first_day: Day, last_day: Day) -> DataF
         datadate=F.lit(None),
         book_equity=F.lit(None),
     )
-    return _yearly_pieces(dated.select("gvkey", rows_of([filed, blank])), first_day, last_day)
+    spells = dated.select("gvkey", rows_of([filed, blank]))
+    return _pieces(spells, first_day, last_day, DECADE_YEARS)

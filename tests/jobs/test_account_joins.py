@@ -1,7 +1,8 @@
-"""Accounts grow to a row per company and year, so they must not pass through a broadcast."""
+"""Accounts grow with the companies, so they must be neither broadcast nor cut into many pieces."""
 
 from __future__ import annotations
 
+import random
 import re
 from unittest import mock
 
@@ -10,8 +11,10 @@ import pytest
 from capweave.indices import factors
 from capweave.plans.market.jobs import size_value_factors
 from capweave.plans.securities.jobs import linked_fundamentals_panel
+from capweave.securities import companies
 from capweave.session import session_settings
-from tests.support import assert_matches_statement, duck, physical_plan, write_sources
+from capweave.sources.tables import read_source
+from tests.support import assert_matches_statement, duck, physical_plan, rows_moved, write_sources
 
 DATES = ("1999-12-31", "2000-06-30", "2000-07-31", "2022-12-30")
 UNIT = {"permco": 1, "altprc": 1.0, "shrout": 1.0, "cfacshr": 1.0, "cfacpr": 1.0}
@@ -19,7 +22,7 @@ UNIT = {"permco": 1, "altprc": 1.0, "shrout": 1.0, "cfacshr": 1.0, "cfacpr": 1.0
 
 @pytest.fixture
 def old_accounts_dir(spark, tmp_path):
-    """Made-up companies whose accounts fit the broadcast limit as filed, but not year by year."""
+    """Made-up companies whose accounts fit the broadcast limit as filed, but not once cut up."""
     securities = range(1, 501)
     folder = write_sources(
         tmp_path,
@@ -55,3 +58,47 @@ def test_forming_portfolios_does_not_broadcast_accounts(spark, old_accounts_dir)
     steps = [*(call.args[0] for call in materialize.call_args_list), premiums]
     assert [join for step in steps for join in joins_by_company(step)] == ["SortMergeJoin"]
     assert_matches_statement(premiums, "size_value_factors", duck(old_accounts_dir))
+
+
+def test_long_links_and_old_accounts_are_shuffled_in_few_pieces(spark, old_accounts_dir):
+    with rows_moved(spark) as moved:
+        assert len(linked_fundamentals_panel(spark, old_accounts_dir).collect()) == 2_000
+    assert 2_000 < moved["shuffled"] < 30_000
+
+
+@pytest.fixture
+def tangled_dir(tmp_path):
+    """Made-up links that overlap, repeat and lack values. Security 1 has most of them."""
+    dice, years = random.Random(0), range(1978, 2003)
+    dates = [f"{year}-{day}" for year in years for day in ("01-01", "06-30", "12-31")]
+    permnos = [*[1] * (companies.CROWDED_LINKS + 1), *[*range(2, 12), None] * 4]
+    links = [
+        (str(dice.randrange(9)), n, "LC", dice.choice("PC"), *sorted(dice.sample(dates, 2)))
+        for n in permnos
+    ]
+    links += [("1", 2, "LC", "P", None, dates[-1]), ("2", 3, "LC", "C", dates[0], None)]
+    links += [(None, 4, "LC", "P", "1989-12-31", "1990-01-01")]
+    return write_sources(
+        tmp_path,
+        msf=[{"permno": n, "date": on, "prc": 2.0, **UNIT} for n in range(1, 13) for on in dates],
+        msenames=[(n, "1960-01-01", "2099-12-31", 10) for n in range(1, 13)],
+        company_links=links + links[-20:],
+        funda=[
+            (str(n), on, "INDL", "C", "STD", None, None, None, dice.choice([None, n + 1.0]), 0.5)
+            for n in range(1, 9)
+            for on in dice.sample(dates, 2 * n)
+        ],
+    )
+
+
+@pytest.mark.usefixtures("either_size")
+def test_odd_links_and_accounts_hold_across_the_turn_of_a_decade(spark, tangled_dir):
+    linked = linked_fundamentals_panel(spark, tangled_dir)
+    assert_matches_statement(linked, "linked_fundamentals_panel", duck(tangled_dir))
+
+
+def test_only_a_crowded_security_is_settled_year_by_year(spark, tangled_dir):
+    links = companies.usable_links(read_source(spark, tangled_dir, "company_links"))
+    spells = companies._owner_spells(links, "1965-01-01", "2022-12-31")
+    longer = {row.permno for row in spells.where("year(first_day) < year(last_day)").collect()}
+    assert longer == set(range(2, 12))
