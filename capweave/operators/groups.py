leave_one_out_sums: keep an issuer's only security out of the shuffle

Symptom: Every price row was shuffled by issuer and date, 69 MB for 64 MB of input.
Fix: Rows are first counted by issuer, year and month. Only the issuer years with several rows in a month go through the window, picked by a Bloom filter of at most 16 MiB. Hot groups are salted as before.
Effect: at 1 GB of input CPU 235 -> 208 s, shuffle 0.80 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.28 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 268 -> 67 MB; at 6 GB of input CPU 725 -> 584 s, shuffle 4.85 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.48 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 302 MB; with hot keys, at 1 GB of input CPU 219 -> 214 s, shuffle 0.79 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.34 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 268 -> 101 MB.

@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from capweave.functions.bloom import might_match
 from capweave.functions.columns import ColumnOrName, all_known, as_column, named
 from capweave.operators.joins import broadcast_by_date
 from capweave.operators.tuning import HOT_GROUP_ROWS
+from capweave.sources.scratch import materialize
 
 MAX_HOT_GROUPS = 100_000
 PROBES_PER_HOT_GROUP = 50
@@ -73,13 +75,36 @@ def with_sums_of_others(
 
 
 def with_leave_one_out_sum(
-    df: DataFrame, by: Sequence[str], value: ColumnOrName, name: str
+    df: DataFrame, by: Sequence[str], value: ColumnOrName, name: str, mostly_alone: bool = False
 ) -> DataFrame:
-    """Add the group's sum without the row's own value; null where that value is null."""
-    summed = with_sums_of_others(df, by, {name: value})
+    """Add the group's sum without the row's own value; null where that value is null.
+
+    ``mostly_alone`` suits monthly rows, grouped by ids and lastly a date, of which few share their
+    group. For two more scans, it keeps the others out of the shuffle. The result is the same.
+    """
+    if mostly_alone:
+        shared = _might_share_group(df, by)
+        # As in a group's sums, a value that is not finite gives NaN.
+        alone = df.where(~shared).withColumn(name, F.when(all_known(by), F.abs(value) * 0))
+        summed = with_sums_of_others(df.where(shared), by, {name: value}).unionByName(alone)
+    else:
+        summed = with_sums_of_others(df, by, {name: value})
     return summed.withColumn(name, F.when(as_column(value).isNotNull(), F.col(name)))
 
 
+def _might_share_group(df: DataFrame, by: Sequence[str]) -> Column:
+    """True in the years in which an id has several rows in one month, and for few other rows.
+
+    Counting by id and year shuffles one row for twelve monthly ones.
+    """
+    *ids, date = by
+    per_month = (F.count_if(F.month(date) == month) for month in range(1, 13))
+    years = df.where(all_known(by)).groupBy(*ids, F.year(date).alias("_year"))
+    fullest = years.agg(F.greatest(*per_month).alias("_rows"))
+    shared = materialize(fullest.where("_rows > 1").drop("_rows"))
+    return might_match(shared, [*ids, F.year(date)], shared.count())
+
+
 def _set_hot_groups_apart(
     df: DataFrame, by: Sequence[str], stages: Sequence[Mapping[str, Column]]
 ) -> DataFrame:

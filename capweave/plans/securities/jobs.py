@@ -105,7 +105,10 @@ def leave_one_out_sums(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     volumes = read_source(spark, source_dir, "msf").select("permno", "date", "permco", "vol")
     market = with_leave_one_out_sum(volumes, ["date"], "vol", "market_others_vol")
-    both = with_leave_one_out_sum(market, ["permco", "date"], "vol", "issuer_others_vol")
+    # Most issuers have a single security.
+    both = with_leave_one_out_sum(
+        market, ["permco", "date"], "vol", "issuer_others_vol", mostly_alone=True
+    )
     return both.select(*volumes.columns, "issuer_others_vol", "market_others_vol")
 
 
