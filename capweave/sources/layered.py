price_table_versions: find a row's layer without a regular expression

Symptom: Reading the deliveries' layers for the report was among the costliest stages, at only 571,059 rows.
Evidence: That stage took 7 s of CPU. For every row it worked out the layer's folder anew, with a pattern that backtracks over the whole file path.
Fix: The folder is cut from the path at its last slashes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 643 -> 552 s, shuffle 3.68 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 3.84 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2403 -> 1832 s, shuffle 22.09 -> 12.41 GB, spill 0.00 -> 0.00 GB, read 33.01 -> 23.27 GB, longest task 38 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 648 -> 527 s, shuffle 3.59 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 3.81 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -314,7 +314,7 @@ class UpsertTable(LayeredTable):
         versions = literal_table(
             self.spark, _folder=[layer.folder for layer in layers], _version=layers.values()
         )
-        folder = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)/[^/]+$", 1)
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
         rows = self._scan(list(layers)).withColumn("_folder", folder).join(versions, "_folder")
         return rows.select(*self.schema.names, F.expr("int(_version) AS first_version"))
 

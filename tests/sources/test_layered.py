@@ -81,6 +81,14 @@ def test_history_and_changes_since_a_version_need_no_obsolete_folder(spark, ages
     assert_rows(changes.select("version", "new.id", "old.age", "new.age"), expected)
 
 
+def test_history_tells_a_rows_layer_without_searching_its_path(spark, ages):
+    for rows in ([(1, None), (2, 1), (3, 1)], [(1, 2), (1, 2)], [(1, 3), (2, None)]):
+        ages.append(table(spark, SCHEMA, rows))
+    assert "regexp" not in physical_plan(ages.history())
+    expected = [(1, None, 0, 0), (1, 2, 1, 1), (1, 3, 2, 2), (2, 1, 0, 2), (3, 1, 0, 2)]
+    assert_rows(ages.history(), expected)
+
+
 def test_a_replacement_starts_the_history_afresh_and_frees_the_old_folders(spark, ages):
     ages.append(table(spark, SCHEMA, [(1, 5)]), label="first")
     ages.replace(ages.read().selectExpr("id + 1 AS id", "age"))
